@@ -1,0 +1,65 @@
+"""Small relational steps that many operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+MONEY = "decimal(28,4)"
+
+
+def named(**columns: Column | str) -> list[Column]:
+    """Columns or SQL expressions under the given names, for ``select`` and ``agg``."""
+    return [
+        F.expr(f"{column} AS `{name}`") if isinstance(column, str) else column.alias(name)
+        for name, column in columns.items()
+    ]
+
+
+def money_sum(amount: str) -> str:
+    """SQL for the exact sum of an amount, which is 0 if there is nothing to add."""
+    return f"cast(coalesce(sum({amount}), 0) AS {MONEY})"
+
+
+def sum_measures(rows: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    """Add up measures, given as name and SQL type, per group. An empty sum is 0."""
+    sums = {name: f"cast(coalesce(sum({name}), 0) AS {kind})" for name, kind in measures.items()}
+    return rows.groupBy(*by).agg(*named(**sums))
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, with nulls for the columns that one lacks."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row with the lowest ``row_id`` for each key.
+
+    Spark takes a filter on the first rank into every map task, so a key that is repeated a billion
+    times sends one row per task through the shuffle.
+    """
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy("row_id"))
+    return rows.withColumn("rank_in_key", rank).where("rank_in_key = 1").drop("rank_in_key")
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare a freshly aggregated lookup for a join whose other side may have a hot key.
+
+    Adaptive execution can only split a skewed join that reads both sides straight from a shuffle,
+    and an aggregate on the join key would be fused into the join's stage. Rebalancing ends that
+    stage first, which also shows Spark the lookup's real size in case it can be broadcast.
+    """
+    return lookup.hint("rebalance")
+
+
+def months_of(rows: DataFrame) -> DataFrame:
+    """The distinct months of a table, marked for broadcast: the calendar bounds their number."""
+    return F.broadcast(rows.select("month").distinct())
+
+
+def in_months_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows whose month occurs in another table."""
+    return rows.join(months_of(other), "month", "left_semi")

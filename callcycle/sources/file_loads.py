@@ -1,0 +1,116 @@
+"""Order files and plan workbooks from bytes to typed rows, each accepted or refused whole."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callcycle.functions import cells
+from callcycle.operators import parsing
+from callcycle.operators.relational import money_sum, named
+from callcycle.quality.extracts import CONTROL_MEASURES
+from callcycle.rules import DEFAULT_RULES, Rules
+from callcycle.sources.inbox import eligible
+from callcycle.sources.layouts import INBOX_LAYOUTS
+from callcycle.sources.scan import scan_files
+from callcycle.storage.scratch import keep
+
+
+@dataclass(frozen=True)
+class FileLoad:
+    """A ``verdict`` for every file, and the typed rows of those that are ``accepted``."""
+
+    verdicts: DataFrame
+    rows: DataFrame
+
+
+def load_order_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> FileLoad:
+    """Order extracts, each checked against its own footer and for missing and repeated values."""
+    conformed, raw = _read(files, "orders")
+    parsed = keep(parsing.parse_orders(raw, rules), "order_rows")
+    is_footer = f"outcome = '{parsing.FOOTER}'"
+    totals_agree = " AND ".join(
+        f"abs(sum(if({is_footer}, {measure}, NULL)) - {money_sum(f'if({is_footer}, 0, {measure})')})"
+        f" <= {rules.total_tolerance}"
+        for measure in CONTROL_MEASURES["order_log"]
+    )
+    content = parsed.groupBy(F.col("source_file").alias("file_path")).agg(
+        *named(
+            n_footers=f"count_if({is_footer})",
+            totals_agree=totals_agree,
+            incomplete=f"bool_or(outcome = '{parsing.MISSING_REQUIRED}')",
+            n_orders="count(order_id)",
+            n_keys="count(DISTINCT order_id)",
+            order_value=money_sum(f"if({is_footer}, 0, order_total)"),
+        )
+    )
+    verdict = """CASE WHEN fault IS NOT NULL THEN fault
+                      WHEN n_footers > 1 THEN 'many_footers'
+                      WHEN n_footers = 1 AND totals_agree IS NOT TRUE THEN 'totals_differ'
+                      WHEN incomplete THEN 'missing_required'
+                      WHEN n_keys < n_orders THEN 'repeated_key'
+                      WHEN n_footers = 1 THEN 'accepted' ELSE 'accepted_no_footer' END"""
+    verdicts = _judged(conformed.join(content, "file_path", "left"), verdict).selectExpr(
+        "file_path",
+        "verdict",
+        "accepted",
+        "if(accepted, coalesce(n_orders, 0), NULL) AS n_orders",
+        "if(accepted, coalesce(order_value, 0), NULL) AS order_value",
+    )
+    return _load(verdicts, parsed.where(f"NOT {is_footer}"))
+
+
+def load_plan_workbooks(files: DataFrame) -> FileLoad:
+    """Hand-made plans. A sound one has one month, each store once, and consistent reps.
+
+    The rep code's column is optional, but where it exists it must be filled in every row.
+    """
+    conformed, raw = _read(files, "plan")
+    dated = raw.withColumn("planned_date", cells.iso_day("planned_date"))
+    parsed = keep(parsing.parse_plan(dated, Rules(link_plan_by="name")), "plan_rows")
+    rows = parsed.withColumnRenamed("source_file", "file_path")
+    content = rows.groupBy("file_path").agg(
+        *named(
+            incomplete=f"bool_or(outcome = '{parsing.MISSING_REQUIRED}')",
+            uncoded="bool_or(rep_id IS NULL)",
+            mixed_months="last_day(min(planned_date)) < max(planned_date)",
+            repeats="count(DISTINCT store_id) < count(store_id)",
+        )
+    )
+    reps = (
+        rows.where("rep_id IS NOT NULL")
+        .groupBy("file_path", "rep_id")
+        .agg(*named(varies="min(rep_name) != max(rep_name) OR min(supervisor) != max(supervisor)"))
+        .groupBy("file_path")
+        .agg(*named(rep_conflict="bool_or(varies)"))
+    )
+    verdict = """CASE WHEN fault IS NOT NULL THEN fault
+                      WHEN incomplete THEN 'missing_required'
+                      WHEN uncoded AND columns['rep_code'] IS NOT NULL THEN 'missing_rep_code'
+                      WHEN mixed_months THEN 'mixed_months'
+                      WHEN repeats THEN 'repeated_key'
+                      WHEN rep_conflict THEN 'rep_conflict' ELSE 'accepted' END"""
+    facts = conformed.join(content, "file_path", "left").join(reps, "file_path", "left")
+    return _load(_judged(facts, verdict).select("file_path", "verdict", "accepted"), parsed)
+
+
+def _read(files: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    layouts = {kind: INBOX_LAYOUTS[kind]}
+    scan = scan_files(eligible(files, layouts), layouts)
+    conformed = scan.conformed_files()
+    return conformed, scan.named_rows(conformed, kind)
+
+
+def _judged(facts: DataFrame, verdict: str) -> DataFrame:
+    judged = facts.withColumn("verdict", F.expr(verdict))
+    return judged.withColumn("accepted", F.col("verdict").startswith("accepted"))
+
+
+def _load(verdicts: DataFrame, rows: DataFrame) -> FileLoad:
+    verdicts = keep(verdicts, "file_verdicts")
+    traced = rows.withColumnRenamed("source_file", "file_path").selectExpr(
+        "int(row_id) AS row_no", "* EXCEPT (row_id, outcome)"
+    )
+    return FileLoad(verdicts, traced.join(verdicts.where("accepted"), "file_path", "left_semi"))
