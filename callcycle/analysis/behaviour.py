@@ -116,6 +116,6 @@ def _tracked_visit_days(visits: DataFrame, plan: DataFrame, rules: Rules) -> Dat
     days = (
         visits.where(flags.is_counted_visit(rules))
         .groupBy(*STORE_MONTH, "visit_date")
-        .agg(*named(n_visits="count(*)"))
+        .agg(*named(n_visits="count(DISTINCT login)"))
     )
     return with_owner(days, plan, rules).where("tracked").withColumnRenamed("owner_rep_id", "rep_id")

@@ -17,6 +17,9 @@ _WHITE_SPACE = "".join(
 )
 # What exporting tools write in place of an empty cell.
 _PLACEHOLDERS = ("", "NAN", "NONE", "nan")
+# Most cells need no mending, and recognising that costs half as much as rewriting them.
+_TIDY_TEXT = r"\A[!-~\xa1-\xff]++(?: [!-~\xa1-\xff]++)*+\z"
+_TIDY_CODE = r"\A[1-9][0-9]*+\z"
 _DAY_FIRST = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
 _CLOCK = r"([0-9]{1,2}(?::[0-9]{1,2}){1,2})"
 
@@ -55,7 +58,8 @@ def trimmed(cell: str) -> Column:
 
 def text(cell: str, keep_case: bool = False) -> Column:
     """Trimmed, single-spaced, upper-cased text; blanks and placeholders are null."""
-    value = rf"trim(regexp_replace({cell}, r'(?U)\s+', ' '))"
+    respaced = rf"trim(regexp_replace({cell}, r'(?U)\s+', ' '))"
+    value = f"if({cell} RLIKE r'{_TIDY_TEXT}', {cell}, {respaced})"
     if not keep_case:
         value = f"upper({value})"
     for placeholder in _PLACEHOLDERS:
@@ -66,7 +70,8 @@ def text(cell: str, keep_case: bool = False) -> Column:
 
 def code(cell: str) -> Column:
     """A store or hierarchy code as bare digits, however a spreadsheet padded or decorated it."""
-    return F.expr(rf"nullif(regexp_replace({cell}, r'\A[^1-9]+|\.0+\z|[^0-9]', ''), '')")
+    stripped = rf"regexp_replace({cell}, r'\A[^1-9]+|\.0+\z|[^0-9]', '')"
+    return F.expr(f"nullif(if({cell} RLIKE r'{_TIDY_CODE}', {cell}, {stripped}), '')")
 
 
 def amount(cell: str) -> Column:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from callcycle.errors import DataQualityError
 from callcycle.functions import dates, daysets, labels
-from callcycle.operators.relational import named, stack
+from callcycle.operators.relational import local_table, named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 
 PERIOD_KEY = ["month", "scope", "start_date", "end_date"]
+DAY_SET = ["month", "days"]
 
 
 def dim_calendar(plan: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -59,8 +60,8 @@ def report_months(
     The cutoff is the last date that both daily feeds reach, and its month is the current one. If a
     feed is empty or that month has no plan there are no rows, which is an error in strict mode.
 
-    The result has at most ``rules.closed_months + 1`` rows and nearly everything joins to it, so
-    it is computed at once and returned as a local table.
+    Nearly everything joins to these few rows, so they are worked out at once, from one aggregated
+    row per calendar month, and returned as a local table.
     """
     dated = stack(
         [
@@ -69,38 +70,30 @@ def report_months(
             plan.select("month", "planned_date"),
         ]
     )
-    per_month = dated.groupBy("month").agg(
-        *named(
-            last_event="max(event_date)",
-            last_order="max(issue_date)",
-            month_end="last_day(max(planned_date))",
-            route_days=daysets.collect("planned_date"),
-        )
-    )
-    reach = per_month.agg(
-        *named(
-            both_feeds="count(last_event) > 0 AND count(last_order) > 0",
-            cutoff="least(max(last_event), max(last_order))",
-            planned="collect_list(struct(month_end, month, route_days)) FILTER (WHERE route_days > 0)",
-        )
-    )
-    newest_first = "sort_array(filter(planned, m -> m.month_end <= last_day(cutoff)), false)"
-    months = (
-        reach.withColumn("reported", F.slice(F.expr(newest_first), 1, rules.closed_months + 1))
-        .where("both_feeds AND get(reported, 0).month_end = last_day(cutoff)")
-        .selectExpr("cutoff", "inline(reported)")
-        .selectExpr(
-            "month",
-            "month_end < last_day(cutoff) AS closed",
-            "least(month_end, cutoff) AS as_of",
-            "cutoff",
-            "route_days",
-        )
+    reach = named(
+        last_event="max(event_date)",
+        last_order="max(issue_date)",
+        month_end="last_day(max(planned_date))",
+        route_days=daysets.collect("planned_date"),
     )
-    rows = months.toArrow()
-    if strict and rows.num_rows == 0:
+    newest_first = sorted(dated.groupBy("month").agg(*reach).collect(), reverse=True)
+    last_event = next((m.last_event for m in newest_first if m.last_event), None)
+    last_order = next((m.last_order for m in newest_first if m.last_order), None)
+
+    reported = []
+    if last_event and last_order:
+        cutoff = min(last_event, last_order)
+        current = cutoff.isoformat()[:7]
+        planned = [m for m in newest_first if m.route_days and m.month <= current]
+        if planned and planned[0].month == current:
+            reported = [
+                (m.month, m.month < current, min(m.month_end, cutoff), cutoff, m.route_days)
+                for m in planned[: rules.closed_months + 1]
+            ]
+    if strict and not reported:
         raise DataQualityError("a daily feed is empty, or the month that both reach has no plan")
-    return months.sparkSession.createDataFrame(rows, months.schema)
+    schema = "month string, closed boolean, as_of date, cutoff date, route_days bigint"
+    return local_table(plan.sparkSession, reported, schema)
 
 
 def route_days(months: DataFrame) -> DataFrame:
@@ -139,7 +132,8 @@ def report_periods(months: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         for index in range(len(rules.week_bands))
     )
     periods = days.selectExpr("*", listed).where("scope != 'span' OR first_band < band")
-    return _ranges(periods.selectExpr(*PERIOD_KEY, f"{target} AS target_pct", "future"))
+    periods = periods.withColumn("days", daysets.between("start_date", "end_date"))
+    return periods.selectExpr(*PERIOD_KEY, f"{target} AS target_pct", "future", "days")
 
 
 def total_periods(periods: DataFrame) -> DataFrame:
@@ -209,5 +203,18 @@ def week_weights(plan: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def _ranges(periods: DataFrame) -> DataFrame:
-    return periods.withColumn("days", daysets.between("start_date", "end_date"))
+def day_sets(periods: DataFrame) -> DataFrame:
+    """The distinct sets of days among the periods, for broadcast.
+
+    Several periods can cover the same days, as a month's first week and the month so far do.
+    Measures are computed once per set and then :func:`labelled`.
+    """
+    sets = periods.select("month", "days", daysets.through("end_date").alias("days_to_end"))
+    return F.broadcast(sets.distinct())
+
+
+def labelled(measures: DataFrame, periods: DataFrame) -> DataFrame:
+    """Rows per ``month`` and set of ``days``, once for each such period and with its columns."""
+    labels = [column for column in periods.columns if column != "days"]
+    others = [column for column in measures.columns if column not in DAY_SET]
+    return measures.join(F.broadcast(periods), DAY_SET).select(*labels, *others)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcycle.operators import kpis, revenue
-from callcycle.operators.relational import stack, sum_measures
+from callcycle.functions import daysets
+from callcycle.operators import calendar, kpis, revenue
+from callcycle.operators.relational import named, sum_measures
+from callcycle.operators.revenue import REP_DAY_SET
 from callcycle.rules import DEFAULT_RULES, Rules
 
 _ROUTE_MEASURES = """
@@ -29,34 +31,34 @@ def kpi_cube(
     plan: DataFrame,
     billing: revenue.Billing,
     periods: DataFrame,
-    by: str = "rep_id",
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The 19 measures per report period and group that has stores that month or worked in it.
+    """The 19 measures per report period and rep who has stores that month or worked in the period.
 
-    The three families of measures are stacked and summed in a single aggregation, so the cube is
-    shuffled once and no two tables of its size are ever joined.
-
-    Args:
-        by: A column that ``activity``, ``workdays`` and ``plan`` all have.
+    A rep with stores has a row for every period, with zeros where nothing happened. The three
+    families of measures are grouped by the same key, so merging them needs no further shuffle.
     """
-    period = kpis.period_columns(periods)
-    time_terms = (
-        workdays.join(F.broadcast(periods), "month")
-        .where("work_date BETWEEN start_date AND end_date")
-        .select(*period, by, "paired_visits", "seconds_sum")
+    routes = kpis.kpi_counts(kpis.clustered(activity), periods, ["rep_id"], rules)
+    time = (
+        kpis.clustered(workdays.withColumn("work_day", daysets.only("work_date")))
+        .join(calendar.day_sets(periods), "month")
+        .where("work_day & days != 0")
+        .groupBy(*REP_DAY_SET)
+        .agg(*named(paired_visits="sum(paired_visits)", seconds_sum="sum(seconds_sum)"))
     )
-    terms = stack(
-        [
-            kpis.kpi_terms(kpis.clustered(activity, by), periods, [by], rules),
-            time_terms,
-            revenue.sellin_terms(plan, billing, periods, by, rules),
-        ]
+    sums = (
+        revenue.sellin_sums(plan, billing, periods, rules)
+        .join(routes.select(*REP_DAY_SET, *_ROUTE_MEASURES).hint("merge"), REP_DAY_SET, "left")
+        .join(time, REP_DAY_SET, "full")
     )
-    return add_up(terms, [by, *period])
+    return _with_minutes(revenue.for_periods(sums, periods))
 
 
 def add_up(rows: DataFrame, by: list[str], **more_measures: str) -> DataFrame:
     """Sum cube rows to a coarser grouping, which must include the period's ``target_pct``."""
     sums = sum_measures(rows, by, SUMMED_MEASURES | more_measures)
-    return revenue.with_target(sums).withColumn("minutes_sum", F.expr("seconds_sum / 60"))
+    return _with_minutes(revenue.with_target(sums))
+
+
+def _with_minutes(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("minutes_sum", F.expr("seconds_sum / 60"))

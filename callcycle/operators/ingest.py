@@ -58,7 +58,7 @@ class Source:
 
     def parsed(self, landing: Landing, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Every landed row in force, typed and with its outcome."""
-        return self.parse(self.in_force(landing.read_for_parsing(self.table)), rules)
+        return self.parse(landing.read_for_parsing(self.table, self.in_force), rules)
 
     def load(self, landing: Landing, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """The accepted rows, straight from the landing table."""

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.functions import daysets, flags
+from callcycle.operators import calendar
+from callcycle.operators.calendar import DAY_SET
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.org import with_managers
-from callcycle.operators.relational import MONEY, named, stack, sum_measures
+from callcycle.operators.relational import MONEY, money_sum, named, stack, sum_measures
 from callcycle.rules import DEFAULT_RULES, Rules
 
 ADDITIVE_KPIS = {
@@ -54,25 +56,25 @@ def route_kpis(
         activity: From ``store_activity``, with the grouping columns.
         periods: From :mod:`callcycle.operators.calendar`; their columns are kept.
     """
-    terms = kpi_terms(activity, periods, by, rules)
+    counts = kpi_counts(activity, periods, by, rules)
     if not by:
-        terms = stack([terms, periods.drop("days")])
-    return with_rates(sum_measures(terms, [*period_columns(periods), *by], ADDITIVE_KPIS))
+        counts = sum_measures(stack([counts, periods.select(DAY_SET)]), DAY_SET, ADDITIVE_KPIS)
+    return with_rates(calendar.labelled(counts, periods))
 
 
-def kpi_terms(
+def kpi_counts(
     activity: DataFrame, periods: DataFrame, by: Sequence[str], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """What each store adds to the additive KPIs of each period that it bears on.
+    """The additive KPIs per group and set of days.
 
-    Sum these straight away: they then only ever exist inside one stage, and are never shuffled.
+    Each store meets the periods that it bears on and is added up within the same stage, so those
+    pairs are never stored or shuffled.
     """
     stores = activity.withColumn("planned_day", daysets.only("planned_date")).withColumn(
         "stray_days", F.expr("if(tracked, visit_days & ~planned_day, 0)")
     )
-    reach = periods.withColumn("days_to_end", daysets.through("end_date"))
     judged = (
-        stores.join(F.broadcast(reach), "month")
+        stores.join(calendar.day_sets(periods), "month")
         .where("(planned_day | stray_days) & days != 0")
         .withColumns(
             {
@@ -82,26 +84,26 @@ def kpi_terms(
             }
         )
     )
-    return judged.selectExpr(
-        *period_columns(periods),
-        *by,
-        "int(due) AS planned",
-        "int(due AND visited_on_day) AS visited_on_day",
-        "int(due AND visited) AS visited_to_date",
-        "int(due AND ordered) AS with_order",
-        "int(due AND visited AND ordered) AS visit_and_order",
-        "int(due AND NOT visited AND NOT ordered) AS no_contact",
-        "if(due AND ordered, value, NULL) AS order_value",
-        "if(due AND ordered, quantity, NULL) AS order_qty",
-        "int(due_by_phone) AS phone_planned",
-        "int(due_by_phone AND ordered) AS phone_with_order",
-        "if(due_by_phone AND ordered, value, NULL) AS phone_value",
-        "if(due_by_phone AND ordered, quantity, NULL) AS phone_qty",
-        "int(stray_days & days != 0) AS off_day",
+    return judged.groupBy(*by, *DAY_SET).agg(
+        *named(
+            planned="count_if(due)",
+            visited_on_day="count_if(due AND visited_on_day)",
+            visited_to_date="count_if(due AND visited)",
+            with_order="count_if(due AND ordered)",
+            visit_and_order="count_if(due AND visited AND ordered)",
+            no_contact="count_if(due AND NOT visited AND NOT ordered)",
+            order_value=money_sum("value", where="due AND ordered"),
+            order_qty=money_sum("quantity", where="due AND ordered"),
+            phone_planned="count_if(due_by_phone)",
+            phone_with_order="count_if(due_by_phone AND ordered)",
+            phone_value=money_sum("value", where="due_by_phone AND ordered"),
+            phone_qty=money_sum("quantity", where="due_by_phone AND ordered"),
+            off_day="count_if(stray_days & days != 0)",
+        )
     )
 
 
-def _judgement(rules: Rules) -> dict:
+def _judgement(rules: Rules) -> dict[str, Column]:
     """Whether a store is visited and has ordered, and for how much, under the order rule."""
     if rules.order_rule == "window":
         return {
@@ -118,11 +120,6 @@ def _judgement(rules: Rules) -> dict:
     }
 
 
-def period_columns(periods: DataFrame) -> list[str]:
-    """The columns that a period is reported under."""
-    return [column for column in periods.columns if column != "days"]
-
-
 def with_rates(counts: DataFrame) -> DataFrame:
     """Additive KPIs with the five that follow from them."""
     return counts.select(
@@ -132,16 +129,14 @@ def with_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def clustered(stores: DataFrame, by: str) -> DataFrame:
-    """Store rows arranged for a computation over many periods per month.
+def clustered(rows: DataFrame, by: str = "rep_id") -> DataFrame:
+    """Rows arranged for a computation over many periods per month.
 
-    With a group's stores side by side, each task adds them up before the shuffle, which then holds
-    about one row per group and period instead of one per store and period. Ranges, unlike hashes,
-    also divide a very large group between tasks. The task count is fixed because these rows are
-    small and the work per row is not, which would mislead adaptive coalescing.
+    With a group's month in one task, its rows are added up before the next shuffle, which then
+    holds a row per group and period instead of one per store and period. Unlike a repartition, a
+    rebalance still divides a very large group between tasks.
     """
-    tasks = int(stores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stores.repartitionByRange(tasks, by, "month", "store_id")
+    return rows.hint("rebalance", by, "month")
 
 
 def org_rollup(
@@ -151,12 +146,11 @@ def org_rollup(
 
     Stores are read once, per rep; the higher levels add up those rows.
     """
-    period = period_columns(periods)
-    terms = kpi_terms(activity, periods, ["rep_id"], rules)
-    per_rep = with_managers(sum_measures(terms, [*period, "rep_id"], ADDITIVE_KPIS), chains)
+    per_rep = with_managers(kpi_counts(activity, periods, ["rep_id"], rules), chains)
     groups = ", ".join(f"'{level}', {code}" for level, code in ORG_CODES.items())
     levels = per_rep.selectExpr("*", f"stack(5, {groups}, 'ALL', 'ALL') AS (org_level, org_code)")
-    return with_rates(sum_measures(levels, [*period, "org_level", "org_code"], ADDITIVE_KPIS))
+    counts = sum_measures(levels, [*DAY_SET, "org_level", "org_code"], ADDITIVE_KPIS)
+    return with_rates(calendar.labelled(counts, periods))
 
 
 def due_stores(

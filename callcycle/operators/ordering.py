@@ -17,6 +17,7 @@ from callcycle.storage.scratch import keep
 
 MAX_GROUP_ROWS_SETTING = "spark.callcycle.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
+_BUCKETS_PER_LIMIT = 4
 
 
 class GroupOrder:
@@ -29,9 +30,7 @@ class GroupOrder:
         self._group = list(group)
         self._order = list(order)
         self._window = Window.partitionBy(*group).orderBy(*order)
-        limit = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
-        crowded = rows.groupBy(*group).count().where(F.col("count") > int(limit)).drop("count")
-        self._crowded = None if crowded.isEmpty() else keep(crowded, "crowded_groups")
+        self._crowded = _crowded_groups(rows, self._group)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with their position in the group, from 1."""
@@ -85,3 +84,23 @@ class GroupOrder:
         return sorted_rows.join(shifts, slice_key).selectExpr(
             *rows.columns, f"slot + shift AS {name}"
         )
+
+
+def _crowded_groups(rows: DataFrame, group: list[str]) -> DataFrame | None:
+    """The groups with more rows than one task should sort; ``None`` if there can't be any.
+
+    Counting every group would cost a shuffle as large as the window's. Rows are first counted per
+    hash bucket, and groups are only counted within the buckets that overflow.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    n_rows = rows.count()
+    if n_rows <= limit:
+        return None
+    n_buckets = _BUCKETS_PER_LIMIT * n_rows // limit
+    keys = rows.select(*group, F.pmod(F.xxhash64(*group), F.lit(n_buckets)).alias("bucket"))
+    overflowing = keys.groupBy("bucket").count().where(f"count > {limit}")
+    if overflowing.isEmpty():
+        return None
+    suspects = keys.join(keep(overflowing, "crowded_buckets"), "bucket", "left_semi")
+    crowded = suspects.groupBy(*group).count().where(f"count > {limit}")
+    return keep(crowded.drop("count"), "crowded_groups")

@@ -13,7 +13,7 @@ UNASSIGNED = "NONE"
 
 
 def resolve_chains(positions: DataFrame, org_base: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each position's supervisor, manager and head, with the names at all four levels.
+    """Each position's supervisor, manager and head.
 
     The hierarchy is kept per store, and a rep's stores can disagree. Stores that are also planned
     for the rep decide (basis ``plan``); without any, all the rep's stores do (``base``). Unless
@@ -33,17 +33,16 @@ def resolve_chains(positions: DataFrame, org_base: DataFrame, plan: DataFrame) -
             )
         )
     )
-    chains = (
+    return (
         positions.selectExpr("rep_id AS n4_id")
         .join(votes, "n4_id", "left")
         .selectExpr(
-            "n4_id",
+            "n4_id AS rep_id",
             "coalesce(basis, 'none') AS basis",
             "coalesce(n_chains, 0) AS n_chains",
             *(f"if(n_chains = 1, {column}, NULL) AS {column}" for column in CHAIN_IDS),
         )
     )
-    return _with_names(chains, org_base).withColumnRenamed("n4_id", "rep_id")
 
 
 def level_names(org_base: DataFrame) -> DataFrame:
@@ -53,10 +52,10 @@ def level_names(org_base: DataFrame) -> DataFrame:
     return rows.where("code IS NOT NULL")
 
 
-def _with_names(chains: DataFrame, org_base: DataFrame) -> DataFrame:
-    """Name all four levels with one join; a code has the name of its first row."""
+def with_names(chains: DataFrame, org_base: DataFrame) -> DataFrame:
+    """Chains with the names at all four levels. A code has the name of its first row."""
     names = level_names(org_base).groupBy("level", "code").agg(*named(name="min_by(name, row_id)"))
-    codes = ", ".join(f"'{level}', {level}_id" for level in ORG_LEVELS)
+    codes = ", ".join(f"'{level}', {code}" for level, code in zip(ORG_LEVELS, [*CHAIN_IDS, "rep_id"]))
     per_level = {f"{n}_name": f"max(name) FILTER (WHERE level = '{n}')" for n in ORG_LEVELS}
     return (
         chains.selectExpr("*", f"stack(4, {codes}) AS (level, code)")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 MONEY = "decimal(28,4)"
 
@@ -19,9 +22,10 @@ def named(**columns: Column | str) -> list[Column]:
     ]
 
 
-def money_sum(amount: str) -> str:
+def money_sum(amount: str, where: str | None = None) -> str:
     """SQL for the exact sum of an amount, which is 0 if there is nothing to add."""
-    return f"cast(coalesce(sum({amount}), 0) AS {MONEY})"
+    total = f"sum({amount}) FILTER (WHERE {where})" if where else f"sum({amount})"
+    return f"cast(coalesce({total}, 0) AS {MONEY})"
 
 
 def sum_measures(rows: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
@@ -30,6 +34,13 @@ def sum_measures(rows: DataFrame, by: Sequence[str], measures: Mapping[str, str]
     return rows.groupBy(*by).agg(*named(**sums))
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a table. Arrow puts them in the plan itself, so reading them runs no Python."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, with nulls for the columns that one lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

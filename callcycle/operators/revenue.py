@@ -11,19 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.functions import dates, daysets
+from callcycle.operators import calendar
 from callcycle.operators.facts import STORE_MONTH
-from callcycle.operators.kpis import clustered, period_columns
-from callcycle.operators.relational import (
-    MONEY,
-    in_months_of,
-    money_sum,
-    months_of,
-    named,
-    stack,
-    sum_measures,
-)
+from callcycle.operators.kpis import clustered
+from callcycle.operators.relational import MONEY, in_months_of, money_sum, months_of, named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 
+REP_DAY_SET = ["rep_id", *calendar.DAY_SET]
 SELLIN_MEASURES = {
     "n_stores": "bigint",
     "budget": MONEY,
@@ -84,15 +78,30 @@ def invoice_days(invoices: DataFrame) -> DataFrame:
 
 
 def sellin_kpis(
-    plan: DataFrame,
-    billing: Billing,
-    periods: DataFrame,
-    by: str = "rep_id",
-    rules: Rules = DEFAULT_RULES,
+    plan: DataFrame, billing: Billing, periods: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Sell-in per report period and group, over all the month's planned stores of any channel."""
-    terms = sellin_terms(plan, billing, periods, by, rules)
-    return with_target(sum_measures(terms, [*period_columns(periods), by], SELLIN_MEASURES))
+    """Sell-in per report period and rep, over all the month's planned stores of any channel."""
+    return for_periods(sellin_sums(plan, billing, periods, rules), periods)
+
+
+def sellin_sums(
+    plan: DataFrame, billing: Billing, periods: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The sell-in measures per set of days, for every rep with stores in its month."""
+    owners = plan.select(*STORE_MONTH, "rep_id")
+    invoiced = _invoiced(owners, in_months_of(billing.invoices, billing.summary), periods)
+    grid = _monthly(owners, billing, rules).join(calendar.day_sets(periods), "month")
+    return grid.drop("days_to_end").join(invoiced.hint("merge"), REP_DAY_SET, "left")
+
+
+def for_periods(sums: DataFrame, periods: DataFrame) -> DataFrame:
+    """Measures per rep and set of days as rows per report period, with 0 for what is absent.
+
+    The backlog is today's snapshot, without dates to divide it by, so only months show it.
+    """
+    measures = (f"coalesce({name}, 0) AS {name}" for name in sums.drop(*REP_DAY_SET).columns)
+    labelled = calendar.labelled(sums.selectExpr(*REP_DAY_SET, *measures), periods)
+    return with_target(labelled.withColumn("backlog", F.expr("if(scope = 'month', backlog, 0)")))
 
 
 def with_target(sums: DataFrame) -> DataFrame:
@@ -100,59 +109,35 @@ def with_target(sums: DataFrame) -> DataFrame:
     return sums.withColumn("target", F.expr("double(budget * target_pct) / 100"))
 
 
-def sellin_terms(
-    plan: DataFrame, billing: Billing, periods: DataFrame, by: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Rows that add up to the sell-in measures of each period and group."""
-    owners = plan.select(*STORE_MONTH, by)
-    invoices = in_months_of(billing.invoices, billing.summary)
-    return stack(
-        [
-            _monthly_terms(owners, billing, periods, by, rules),
-            _invoice_terms(owners, invoices, periods, by),
-        ]
-    )
-
-
-def _monthly_terms(
-    owners: DataFrame, billing: Billing, periods: DataFrame, by: str, rules: Rules
-) -> DataFrame:
-    """Measures that hold for a whole month, added up per group before they meet the periods."""
+def _monthly(owners: DataFrame, billing: Billing, rules: Rules) -> DataFrame:
+    """The measures that hold for a rep's whole month."""
     budgets = store_budget(billing.targets, billing.summary, rules).select(*STORE_MONTH, "budget")
     backlog = in_months_of(billing.backlog, billing.summary).select(*STORE_MONTH, "backlog")
     amounts = named(budget=money_sum("budget"), backlog=money_sum("backlog"))
-    per_store = stack([budgets, backlog]).groupBy(*STORE_MONTH).agg(*amounts)
-    per_group = (
-        owners.join(per_store, STORE_MONTH, "left")
-        .groupBy(by, "month")
+    return (
+        stack([owners, budgets, backlog])
+        .groupBy(*STORE_MONTH)
+        .agg(*named(rep_id="max(rep_id)"), *amounts)
+        .where("rep_id IS NOT NULL")
+        .groupBy("rep_id", "month")
         .agg(*named(n_stores="count(*)"), *amounts)
     )
-    # The backlog is today's snapshot: it has no dates to divide it into shorter periods by.
-    return per_group.join(F.broadcast(periods), "month").selectExpr(
-        *period_columns(periods),
-        by,
-        "n_stores",
-        "budget",
-        "if(scope = 'month', backlog, NULL) AS backlog",
-    )
 
 
-def _invoice_terms(owners: DataFrame, invoices: DataFrame, periods: DataFrame, by: str) -> DataFrame:
-    """Each store's net revenue per period: returns can undo a store's having been invoiced."""
+def _invoiced(owners: DataFrame, invoices: DataFrame, periods: DataFrame) -> DataFrame:
+    """Revenue per rep and range of days, netted per store: a return can undo its being invoiced."""
     ledger = named(
         invoice_days=daysets.collect("invoice_date"),
         running=daysets.collect_running_totals("invoice_date", "revenue"),
     )
     stores = owners.join(invoice_days(invoices).groupBy(*STORE_MONTH).agg(*ledger), STORE_MONTH)
-    reach = periods.withColumns(
-        {"days_to_end": daysets.through("end_date"), "days_before": daysets.before("start_date")}
-    )
     at_end = daysets.total_over("running", "invoice_days", "days_to_end")
-    at_start = daysets.total_over("running", "invoice_days", "days_before")
+    before_start = daysets.total_over("running", "invoice_days", "(days_to_end - days)")
     return (
-        clustered(stores, by)
-        .join(F.broadcast(reach), "month")
+        clustered(stores)
+        .join(calendar.day_sets(periods), "month")
         .where("invoice_days & days != 0")
-        .withColumn("invoiced", (at_end - at_start).cast(MONEY))
-        .selectExpr(*period_columns(periods), by, "invoiced", "int(invoiced > 0) AS invoiced_stores")
+        .withColumn("net", at_end - before_start)
+        .groupBy(*REP_DAY_SET)
+        .agg(*named(invoiced=money_sum("net"), invoiced_stores="count_if(net > 0)"))
     )

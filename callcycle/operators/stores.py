@@ -25,7 +25,12 @@ def store_activity(
     Besides the month's totals, a row has the days with visits and with orders as day sets, and
     running totals of value and quantity. Activity is added up per day before it meets the plan,
     so even the busiest store brings at most 31 rows to the join.
+
+    With untimed visits, the planned day's ``minutes`` and ``n_checkins`` are left out.
     """
+    if "minutes" not in visits.columns:
+        timed = visits.withColumn("minutes", F.lit(None).cast("double"))
+        return store_activity(plan, timed, orders, rules).drop("minutes", "n_checkins")
     stores = plan.select(
         *STORE_MONTH, "rep_id", "planned_date", flags.is_tracked(rules).alias("tracked")
     )
@@ -51,7 +56,7 @@ def store_activity(
         running_qty=daysets.collect_running_totals("order_date", "quantity"),
     )
     return (
-        stores.join(_store_days(visits, orders, rules), STORE_MONTH, "left")
+        stores.join(_store_days(visits, orders, rules).hint("merge"), STORE_MONTH, "left")
         .withColumn("in_window", flags.is_in_window("order_date", rules))
         .groupBy(*stores.columns)
         .agg(*summary)

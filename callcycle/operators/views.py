@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from callcycle.functions import flags, labels
 from callcycle.operators import cube
 from callcycle.operators.calendar import PERIOD_KEY
-from callcycle.operators.kpis import RATES
+from callcycle.operators.kpis import ORG_CODES, RATES
 from callcycle.operators.ordering import GroupOrder
 from callcycle.operators.relational import MONEY, named
 from callcycle.rules import DEFAULT_RULES, Rules
@@ -27,11 +27,12 @@ TOTAL_MEASURES = """
 """.split()
 
 
-def dim_view(chains: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def dim_view(named_chains: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per view, with its supervisors and with names that are safe in URLs and paths."""
     scope = named(n3_ids="array_join(sort_array(collect_set(n3_id)), ',')", n_positions="count(*)")
     views = (
-        _positions_per_view(chains, rules)
+        _positions_per_view(named_chains, rules)
+        .withColumn("name", F.expr("decode(view_level, 'N1', n1_name, 'N2', n2_name, n3_name)"))
         .groupBy(*VIEW_KEY, labels.code_and_name("view_code", "name").alias("label"))
         .agg(*scope)
     )
@@ -55,14 +56,14 @@ def dealt_to_views(rows: DataFrame, reps: DataFrame) -> DataFrame:
 
 
 def _positions_per_view(chains: DataFrame, rules: Rules) -> DataFrame:
-    levels = [f"'{level}', {level}_id, {level}_name" for level in dict.fromkeys(rules.view_levels)]
-    stacked = f"stack({len(levels)}, {', '.join(levels)}) AS (view_level, view_code, name)"
-    return chains.selectExpr("n3_id", stacked).where("view_code IS NOT NULL")
+    levels = [f"'{level}', {ORG_CODES[level]}" for level in dict.fromkeys(rules.view_levels)]
+    stacked = f"stack({len(levels)}, {', '.join(levels)}) AS (view_level, view_code)"
+    return chains.selectExpr("*", stacked).where("view_code IS NOT NULL")
 
 
 def view_roster(
     plan: DataFrame,
-    chains: DataFrame,
+    named_chains: DataFrame,
     supervisors: DataFrame,
     app_users: DataFrame,
     months: DataFrame,
@@ -79,7 +80,7 @@ def view_roster(
     )
     reps = (
         portfolios.join(app_users, ["rep_id", "month"], "left")
-        .join(chains, "rep_id")
+        .join(named_chains, "rep_id")
         .join(supervisors, "n3_id")
         .selectExpr(
             *VIEW_MONTH,
@@ -97,13 +98,9 @@ def view_roster(
     return GroupOrder(reps, VIEW_MONTH, display_order).numbered(reps, "list_no")
 
 
-def view_kpis(rep_cube: DataFrame, roster: DataFrame, periods: DataFrame) -> DataFrame:
-    """The cube as each view sees it: one row per rostered rep and period, zeros if it has none."""
-    slots = roster.select(*VIEW_MONTH, "rep_id").join(F.broadcast(periods.drop("days")), "month")
-    measures = [*cube.CUBE_MEASURES, "seconds_sum"]
-    key = ["rep_id", *PERIOD_KEY]
-    filled = slots.join(rep_cube.select(*key, *measures), key, "left")
-    return filled.selectExpr(*slots.columns, *(f"coalesce({m}, 0) AS {m}" for m in measures))
+def view_kpis(rep_cube: DataFrame, roster: DataFrame) -> DataFrame:
+    """The cube as each view sees it: one row per rostered rep and period."""
+    return rep_cube.join(roster.select(*VIEW_MONTH, "rep_id"), ["rep_id", "month"])
 
 
 def view_totals(views: DataFrame, kpis: DataFrame, total_periods: DataFrame) -> DataFrame:
@@ -128,15 +125,16 @@ def view_totals(views: DataFrame, kpis: DataFrame, total_periods: DataFrame) ->
 
 
 def view_scorecards(
-    supervisor_cube: DataFrame, supervisors: DataFrame, rules: Rules = DEFAULT_RULES
+    rep_cube: DataFrame, chains: DataFrame, supervisors: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each view's execution and revenue ratios per period, with traffic lights.
 
     Measures are summed first and divided last; ratios are never averaged.
     """
-    sums = cube.add_up(
-        supervisor_cube.join(supervisors, "n3_id"), [*VIEW_KEY, *PERIOD_KEY, "target_pct"]
-    )
+    period = [*PERIOD_KEY, "target_pct"]
+    rostered = rep_cube.where("n_stores > 0").join(chains.select("rep_id", "n3_id"), "rep_id")
+    teams = cube.add_up(rostered, ["n3_id", *period])
+    sums = cube.add_up(teams.join(supervisors, "n3_id"), [*VIEW_KEY, *period])
     return sums.select(
         *VIEW_KEY,
         *PERIOD_KEY,

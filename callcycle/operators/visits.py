@@ -68,6 +68,22 @@ def store_visits(
     )
 
 
+def untimed_visits(events: DataFrame) -> DataFrame:
+    """Each event in the shape of a visit of its own, for questions that only ask who was where when.
+
+    Neither repeated lines nor the order of events can change those answers, so this needs no
+    shuffle and no de-duplication.
+    """
+    return events.selectExpr(
+        "login",
+        "store_id",
+        "event_date AS visit_date",
+        "month",
+        f"bigint(kind = '{CHECKIN}') AS n_checkins",
+        f"bigint(kind = '{CHECKOUT}') AS n_checkouts",
+    )
+
+
 def _with_stays(events: DataFrame, order: GroupOrder) -> DataFrame:
     """Events with the length of the stay that each one ends, if it ends one.
 

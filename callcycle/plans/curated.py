@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcycle.operators import kpis
+from callcycle.operators import calendar, kpis
 from callcycle.operators.org import with_managers
 from callcycle.operators.relational import MONEY, named, stack
 from callcycle.plans.model import Model
@@ -47,7 +47,7 @@ def additivity(model: Model) -> DataFrame:
     return integrity.additivity(
         month_totals(model),
         kpis.org_rollup(model.activity, model.chains, model.months_to_date, model.rules),
-        model.rep_daily,
+        kpis.route_kpis(model.activity, calendar.single_days(model.plan), ["rep_id"], model.rules),
         kpis.month_adherence(with_managers(due, model.chains), ["n3_id"]),
         model.fact_plan,
     )

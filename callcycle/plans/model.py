@@ -23,27 +23,34 @@ from callcycle.operators import (
     workdays,
 )
 from callcycle.operators.ordering import GroupOrder
-from callcycle.operators.parsing import PLAN_HISTORY
+from callcycle.operators.relational import local_table
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing
 from callcycle.storage.scratch import keep
 
 # Groups of tables that jobs tend to share together.
-MONTHS = ("plan", "events", "orders", "months")
+ACTIVITY = ("plan", "events", "orders", "months")
 VISITS = ("events", "event_order")
-ACTIVITY = (*MONTHS, "event_order")
-ORG = ("plan", "org_base", "chains")
-BILLING = ("summary", "targets", "backlog", "invoices")
-
-# Descriptive columns that no KPI reads. Parsing text is the costliest step of all, so a model read
-# straight from the landing zone leaves them out unless they are asked for.
-_DETAILS = {
-    *"source_file user_name store_name city state_code agent app_name banner".split(),
-    *"delivery_date gross_total discount_total n1_label n2_label n3_label n4_label".split(),
-    *PLAN_HISTORY,
+NAMED_ORG = ("plan", "org_base", "named_chains")
+BILLING = ("summary", "targets")
+
+# What the KPIs read from each source. Parsing text is the costliest step of all, so a model read
+# straight from the landing zone only has further columns where they are asked for as *details*.
+_CORE_COLUMNS = {
+    ingest.CHECKINS: "row_id login store_id ts kind event_date month",
+    ingest.ORDERS: "month store_id issue_date order_status order_total quantity",
+    ingest.PLAN: "month store_id rep_id channel planned_date",
+    ingest.POSITIONS: "rep_id login closed_on active",
+    ingest.ORG_BASE: "row_id store_id n1_id n1_name n2_id n2_name n3_id n3_name n4_id n4_name",
+    ingest.REGISTRY: "store_id store_name",
+    ingest.TARGETS: "month store_id metric amount",
+    ingest.SUMMARY: "month store_id rep_id budget backlog revenue",
+    ingest.BACKLOG: "month store_id backlog",
+    ingest.INVOICES: "month store_id invoice_date revenue",
 }
 STORE_NAMES = ("store_name", "city")
+REP_NAMES = ("row_id", "rep_name")
 
 
 def _table(build: Callable) -> property:
@@ -69,6 +76,7 @@ class Model:
 
     Args:
         load: Gives the accepted rows of a source. It is only called for sources that are used.
+        timed: Whether visits have durations and event counts. Most KPIs need neither.
     """
 
     def __init__(
@@ -76,10 +84,12 @@ class Model:
         spark: SparkSession,
         load: Callable[[ingest.Source], DataFrame],
         rules: Rules = DEFAULT_RULES,
+        timed: bool = True,
     ):
         self.spark = spark
         self.rules = rules
         self._load = load
+        self._timed = timed
         self._tables: dict[str, object] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._shared: set[str] = set()
@@ -91,11 +101,28 @@ class Model:
         folder: str,
         rules: Rules = DEFAULT_RULES,
         details: Iterable[str] | None = (),
+        timed: bool = True,
     ) -> Model:
-        """A model over the landing zone, with the named descriptive columns (``None`` for all)."""
+        """A model over the landing zone.
+
+        Args:
+            details: Columns to keep besides those that the KPIs read; ``None`` keeps all.
+            timed: If false, repeated check-in lines are left in and events are not paired, which
+                saves two shuffles and reading the notes. Rules with a minimum stay override it.
+        """
         landing = Landing(spark, folder)
-        unused = set() if details is None else _DETAILS - {*details, rules.value_column}
-        return cls(spark, lambda source: source.load(landing, rules).drop(*unused), rules)
+        timed = timed or rules.minimum_minutes is not None
+
+        def load(source: ingest.Source) -> DataFrame:
+            parsed = source.parsed(landing, rules)
+            with_repeats = source is ingest.CHECKINS and not timed
+            rows = ingest.usable(parsed) if with_repeats else source.accepted(parsed)
+            if details is None:
+                return rows
+            wanted = {*_CORE_COLUMNS[source].split(), *details, rules.value_column}
+            return rows.select([column for column in rows.columns if column in wanted])
+
+        return cls(spark, load, rules, timed)
 
     @classmethod
     def from_tables(
@@ -175,14 +202,24 @@ class Model:
 
     @_table
     def visits(self) -> DataFrame:
-        """One row per login, store and day."""
+        """One row per login, store and day; in an untimed model, one per event."""
+        if not self._timed:
+            return visits.untimed_visits(self.events)
         return visits.store_visits(self.events, self.rules, self.event_order)
 
     @_table
     def chains(self) -> DataFrame:
         """Each position's managers."""
+        if "named_chains" in self._shared:
+            return self.named_chains
         return org.resolve_chains(self.positions, self.org_base, self.plan)
 
+    @_table
+    def named_chains(self) -> DataFrame:
+        """Each position's managers, with their names and its own."""
+        chains = org.resolve_chains(self.positions, self.org_base, self.plan)
+        return org.with_names(chains, self.org_base)
+
     @_table
     def months(self) -> DataFrame:
         """The months that reports cover."""
@@ -190,8 +227,9 @@ class Model:
 
     @_table
     def periods(self) -> DataFrame:
-        """The days, weeks, months and spans that reports show."""
-        return calendar.report_periods(self.months, self.rules)
+        """The days, weeks, months and spans that reports show: about 150 per reported month."""
+        periods = calendar.report_periods(self.months, self.rules)
+        return local_table(self.spark, periods.collect(), periods.schema)
 
     @_table
     def months_to_date(self) -> DataFrame:
@@ -226,12 +264,14 @@ class Model:
     @_table
     def dim_rep(self) -> DataFrame:
         """Positions with labels and portfolios."""
-        return dimensions.dim_rep(self.positions, self.chains, self.plan, self.events, self.rules)
+        return dimensions.dim_rep(
+            self.positions, self.named_chains, self.plan, self.events, self.rules
+        )
 
     @_table
     def dim_view(self) -> DataFrame:
         """The people who get a report."""
-        return views.dim_view(self.chains, self.rules)
+        return views.dim_view(self.named_chains, self.rules)
 
     @_table
     def activity(self) -> DataFrame:
@@ -279,19 +319,11 @@ class Model:
     def roster(self) -> DataFrame:
         """Each view's reps with stores, per reported month."""
         return views.view_roster(
-            self.plan, self.chains, self.view_supervisors, self.app_users, self.months
+            self.plan, self.named_chains, self.view_supervisors, self.app_users, self.months
         )
 
     def rep_cube(self, periods: DataFrame) -> DataFrame:
         """The reporting cube per rep, for some or all of :attr:`periods`."""
         return cube.kpi_cube(
-            self.activity, self.workdays, self.plan, self.billing, periods, rules=self.rules
+            self.activity, self.workdays, self.plan, self.billing, periods, self.rules
         )
-
-    def supervisor_cube(self, periods: DataFrame) -> DataFrame:
-        """The reporting cube per supervisor, over the reps who have stores in the month."""
-        teams = self.chains.select("rep_id", "n3_id").where("n3_id IS NOT NULL")
-        with_stores = self.plan.select("rep_id", "month").distinct()
-        worked = self.workdays.join(with_stores, ["rep_id", "month"])
-        tables = [table.join(teams, "rep_id") for table in (self.activity, worked, self.plan)]
-        return cube.kpi_cube(*tables, self.billing, periods, by="n3_id", rules=self.rules)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from callcycle.operators import calendar, documents, store_lists, stores, timelines, views
 from callcycle.operators.relational import in_months_of, stack
 from callcycle.operators.views import VIEW_KEY, VIEW_MONTH
-from callcycle.plans.model import Model
+from callcycle.plans.model import ACTIVITY, BILLING, NAMED_ORG, VISITS, Model
 from callcycle.quality import audits
 from callcycle.quality.findings import as_findings, review
 from callcycle.session import concurrently
@@ -20,6 +20,8 @@ from callcycle.sources.listing import month_freshness
 from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
 
+# The model's tables that building reports reads more than once.
+SHARED_TABLES = (*ACTIVITY, *VISITS, *NAMED_ORG, *BILLING, "invoices", "visits", "periods", "view_reps")
 _HOURS = ["work_date", "n_stores", "first_checkin", "last_checkout", "paired_visits", "minutes_sum"]
 
 
@@ -69,7 +71,7 @@ def assemble(model: Model) -> Reports:
             lambda: model.share("view_supervisors", "view_reps", "dim_view", "roster"),
         ],
     )
-    kpis = views.view_kpis(rep_cube, model.roster, model.periods)
+    kpis = views.view_kpis(rep_cube, model.roster)
     total_periods = calendar.total_periods(model.periods)
     totals = keep(views.view_totals(model.dim_view, kpis, total_periods), "totals")
     route_days = F.broadcast(documents.route_day_labels(model.months, model.rules))

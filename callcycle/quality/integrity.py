@@ -91,7 +91,7 @@ def _monthly(table: DataFrame, table_name: str, **aggregates: str) -> DataFrame:
 def additivity(
     totals: DataFrame,
     org_rollup: DataFrame,
-    rep_daily: DataFrame,
+    daily: DataFrame,
     adherence: DataFrame,
     fact_plan: DataFrame,
 ) -> DataFrame:
@@ -102,11 +102,11 @@ def additivity(
     Args:
         totals: Ungrouped month-to-date KPIs, computed from the stores and not from the parts.
     """
-    to_date = rep_daily.join(F.broadcast(totals.select("month", "end_date")), "month")
+    to_date = daily.join(F.broadcast(totals.selectExpr("month", "end_date AS as_of")), "month")
     cut_rows = stack(
         [
             org_rollup.where(F.col("org_code") != UNASSIGNED).withColumnRenamed("org_level", "cut"),
-            to_date.where("route_date <= end_date").selectExpr(
+            to_date.where("end_date <= as_of").selectExpr(
                 "month", "'daily' AS cut", *_CUTS["daily"]
             ),
             adherence.selectExpr("month", "'adherence' AS cut", "visited_stores AS visited_to_date"),

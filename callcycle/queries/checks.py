@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callcycle.plans import curated, reviews
-from callcycle.plans.model import ACTIVITY, MONTHS, ORG, STORE_NAMES, VISITS, Model
+from callcycle.plans.model import ACTIVITY, NAMED_ORG, REP_NAMES, STORE_NAMES, VISITS, Model
 from callcycle.quality import billing, exceptions, integrity, organisation
 from callcycle.quality.findings import enforce, review
 from callcycle.sources.landing import Landing
@@ -16,7 +16,7 @@ from callcycle.storage.versions import Versions
 def visit_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """Visits that are unpaired, too short, too long, off plan, on a day off or by another rep."""
     model = Model.from_landing(spark, folder, details=STORE_NAMES)
-    model.share(*VISITS, "plan", "orders", "registry", "dim_store")
+    model.share(*VISITS, "plan", "dim_store")
     columns = "login store_id visit_date reason store_name minutes login_rep_id owner_rep_id"
     return exceptions.visit_exceptions(model.fact_visit, model.dim_store).select(columns.split())
 
@@ -29,28 +29,29 @@ def unmapped_logins(spark: SparkSession, folder: str) -> DataFrame:
 
 def reps_without_checkins(spark: SparkSession, folder: str) -> DataFrame:
     """Positions that never used the app, with the stores that go unmeasured as a result."""
-    model = Model.from_landing(spark, folder).share("plan", "org_base")
+    model = Model.from_landing(spark, folder, timed=False).share("plan", "org_base")
     return exceptions.reps_without_checkins(model.dim_rep)
 
 
 def orders_outside_window(spark: SparkSession, folder: str) -> DataFrame:
     """Valid orders of planned stores that were issued away from the planned day."""
-    model = Model.from_landing(spark, folder, details=["store_name"]).share("plan")
+    model = Model.from_landing(spark, folder, details=["order_id", "store_name"]).share("plan")
     return exceptions.orders_outside_window(model.fact_order)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write all exception lists, and return the quality metrics."""
-    model = Model.from_landing(spark, folder, details=[*STORE_NAMES, "user_name"])
-    model.share(*VISITS, *ORG, "orders", "positions", "registry", "fact_visit", "dim_store", "dim_rep")
+    model = Model.from_landing(spark, folder, details=[*STORE_NAMES, "user_name", "order_id"])
+    model.share(*VISITS, "plan", "org_base", "orders", "fact_visit", "dim_store", "dim_rep")
     return reviews.build_quality_report(model, scratch_folder(spark, "quality"))
 
 
 def check_org(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Reps and logins on which positions, hierarchy, plan and check-ins disagree."""
-    model = Model.from_landing(spark, folder).share(*MONTHS, *ORG, "positions")
+    model = Model.from_landing(spark, folder, details=["supervisor"], timed=False)
+    model.share(*ACTIVITY, *NAMED_ORG, "positions")
     found = organisation.org_disagreements(
-        model.positions, model.chains, model.plan, model.events, model.months
+        model.positions, model.named_chains, model.plan, model.events, model.months
     )
     if strict:
         enforce(organisation.org_findings(found))
@@ -59,8 +60,8 @@ def check_org(spark: SparkSession, folder: str, *, strict: bool = False) -> Data
 
 def rep_name_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Reps whose name in the plan differs from their name in the hierarchy."""
-    model = Model.from_landing(spark, folder).share("plan", "org_base")
-    return organisation.rep_name_drift(model.plan, model.chains)
+    model = Model.from_landing(spark, folder, details=REP_NAMES).share("plan", "org_base")
+    return organisation.rep_name_drift(model.plan, model.named_chains)
 
 
 def owner_mismatches(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +106,7 @@ def reconcile_sellin(spark: SparkSession, folder: str, *, strict: bool = False)
 
 def check_additivity(spark: SparkSession, folder: str) -> DataFrame:
     """Proof that KPIs per level and per day add up to each month's total; a mismatch raises."""
-    model = Model.from_landing(spark, folder).share(*ACTIVITY, *ORG, "positions", "visits", "activity")
+    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, "chains", "activity")
     comparison = keep(curated.additivity(model))
     enforce(integrity.mismatch_findings(comparison, "additivity"))
     return comparison
@@ -113,5 +114,5 @@ def check_additivity(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_model(spark: SparkSession, folder: str) -> DataFrame:
     """Proof that the facts neither lose nor multiply plan rows, events, orders or order value."""
-    model = Model.from_landing(spark, folder, details=STORE_NAMES)
-    return curated.conservation(model.share(*VISITS, *ORG, "orders", "registry", "dim_store"))
+    model = Model.from_landing(spark, folder, details=[*STORE_NAMES, "order_id"])
+    return curated.conservation(model.share(*VISITS, "plan", "orders", "chains", "dim_store"))

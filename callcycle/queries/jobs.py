@@ -12,7 +12,7 @@ from callcycle.functions import paths
 from callcycle.operators import ingest
 from callcycle.operators.visits import VISIT_KEY, store_visits
 from callcycle.plans import curated, incremental, refresh
-from callcycle.plans.model import ORG, VISITS, Model
+from callcycle.plans.model import NAMED_ORG, VISITS, Model
 from callcycle.rules import DEFAULT_RULES
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing
@@ -32,7 +32,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def curated_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Prove and write the nine curated tables, and return their sizes as read back."""
     model = Model.from_landing(spark, folder, details=None)
-    model.share(*VISITS, *ORG, "orders", "positions", "registry", "visits", "dim_store")
+    model.share(*VISITS, *NAMED_ORG, "orders", "positions", "visits", "dim_store")
     return curated.table_sizes(curated.build_curated(model, scratch_folder(spark, "curated")))
 
 

@@ -8,40 +8,42 @@ from callcycle.operators import calendar, kpis, revenue
 from callcycle.operators.calendar import PERIOD_KEY
 from callcycle.operators.cube import CUBE_MEASURES
 from callcycle.operators.org import with_managers
-from callcycle.plans.model import ACTIVITY, BILLING, ORG, VISITS, Model
+from callcycle.plans.model import ACTIVITY, BILLING, VISITS, Model
 from callcycle.rules import Rules
 
 
 def month_adherence(spark: SparkSession, folder: str) -> DataFrame:
     """Per reported month and supervisor, the share of the stores due so far that was visited."""
-    model = Model.from_landing(spark, folder).share(*ACTIVITY, *ORG)
+    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, "chains")
     due = kpis.due_stores(model.plan, model.visits, model.months)
     return kpis.month_adherence(with_managers(due, model.chains), ["n3_id"])
 
 
 def kpis_month_rule(spark: SparkSession, folder: str) -> DataFrame:
     """The 18 KPIs per rep and reported month, judging stores on the month so far."""
-    model = Model.from_landing(spark, folder).share(*ACTIVITY)
+    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY)
     return kpis.route_kpis(model.activity, model.months_to_date, ["rep_id"]).drop("end_date")
 
 
 def kpis_window_rule(spark: SparkSession, folder: str) -> DataFrame:
     """The 18 KPIs per supervisor and period, counting only the planned day and the order window."""
-    model = Model.from_landing(spark, folder, Rules(order_rule="window")).share(*ACTIVITY, *ORG)
+    model = Model.from_landing(spark, folder, Rules(order_rule="window"), timed=False)
+    model.share(*ACTIVITY, "chains")
     stores = kpis.clustered(with_managers(model.activity, model.chains), "n3_id")
     return kpis.route_kpis(stores, model.periods.select(*PERIOD_KEY, "days"), ["n3_id"], model.rules)
 
 
 def kpis_monday_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """The 18 KPIs per rep for the week so far on each route day, with weeks from Monday."""
-    model = Model.from_landing(spark, folder, Rules(week_mode="monday")).share(*ACTIVITY)
+    model = Model.from_landing(spark, folder, Rules(week_mode="monday"), timed=False)
+    model.share(*ACTIVITY)
     weeks = model.periods.where("scope = 'week'").select("month", "start_date", "end_date", "days")
     return kpis.route_kpis(model.activity, weeks, ["rep_id"])
 
 
 def kpis_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """The 18 KPIs per manager over all Mondays of a month so far, all Tuesdays, and so on."""
-    model = Model.from_landing(spark, folder).share(*ACTIVITY, *ORG)
+    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, "chains")
     stores = with_managers(model.activity, model.chains)
     result = kpis.route_kpis(stores, calendar.weekdays_to_date(model.months), ["n2_id"])
     return result.select("month", "weekday_no", "n2_id", "end_date", *kpis.KPIS)
@@ -49,7 +51,7 @@ def kpis_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 def org_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Month-to-date KPIs per rep, supervisor, manager and head, and overall."""
-    model = Model.from_landing(spark, folder).share(*ACTIVITY, *ORG)
+    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, "chains")
     return kpis.org_rollup(model.activity, model.chains, model.months_to_date).drop("end_date")
 
 
@@ -62,7 +64,7 @@ def rep_workday(spark: SparkSession, folder: str) -> DataFrame:
 
 def rep_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per route day and rep, that day's KPIs beside the hours worked."""
-    return Model.from_landing(spark, folder).share(*VISITS, "plan", "orders", "positions").rep_daily
+    return Model.from_landing(spark, folder).share(*VISITS, "plan", "orders", "visits").rep_daily
 
 
 def store_budget(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,12 +75,13 @@ def store_budget(spark: SparkSession, folder: str) -> DataFrame:
 
 def sellin_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Budget, target, net invoiced revenue and backlog per rep and period."""
-    model = Model.from_landing(spark, folder).share("plan", "months", *BILLING)
+    model = Model.from_landing(spark, folder, timed=False).share("plan", "periods", *BILLING)
     result = revenue.sellin_kpis(model.plan, model.billing, model.periods)
     return result.select(*PERIOD_KEY, "rep_id", *revenue.SELLIN_COLUMNS)
 
 
 def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The 19 execution, time and revenue measures per rep and period."""
-    model = Model.from_landing(spark, folder).share(*ACTIVITY, *BILLING, "positions")
+    model = Model.from_landing(spark, folder)
+    model.share(*ACTIVITY, *VISITS, *BILLING, "visits", "periods")
     return model.rep_cube(model.periods).select(*PERIOD_KEY, "rep_id", *CUBE_MEASURES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callcycle.operators import calendar, org, stores, timelines, visits
 from callcycle.operators.facts import STORE_MONTH
-from callcycle.plans.model import ACTIVITY, ORG, STORE_NAMES, VISITS, Model
+from callcycle.plans.model import ACTIVITY, REP_NAMES, STORE_NAMES, VISITS, Model
 from callcycle.quality.findings import as_findings, enforce
 from callcycle.storage.scratch import scratch_folder
 from callcycle.storage.versions import Versions
@@ -38,12 +38,13 @@ def fact_order(spark: SparkSession, folder: str) -> DataFrame:
     """Orders attributed to the store's planned rep, with their validity and timing."""
     columns = """order_id month store_id issue_date order_status order_total quantity on_plan
                  owner_rep_id planned_date tracked valid in_window"""
-    return Model.from_landing(spark, folder).share("plan").fact_order.select(columns.split())
+    model = Model.from_landing(spark, folder, details=["order_id"]).share("plan")
+    return model.fact_order.select(columns.split())
 
 
 def resolve_org_chain(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Each position's supervisor, manager and head. Strict mode needs exactly one chain for each."""
-    chains = Model.from_landing(spark, folder).chains
+    chains = Model.from_landing(spark, folder).share("org_base").named_chains
     if strict:
         enforce(as_findings(chains.where("n_chains != 1"), "no_chain", "rep_id"))
     return chains
@@ -51,7 +52,7 @@ def resolve_org_chain(spark: SparkSession, folder: str, *, strict: bool = False)
 
 def fact_plan(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Planned stores with their rep's managers. Strict mode needs a position for every rep."""
-    facts = Model.from_landing(spark, folder).share(*ORG).fact_plan
+    facts = Model.from_landing(spark, folder).share("plan", "chains").fact_plan
     if strict:
         enforce(as_findings(facts.where("NOT has_position"), "no_position", "rep_id"))
     columns = "month store_id rep_id channel planned_date tracked has_position n1_id n2_id n3_id"
@@ -60,25 +61,25 @@ def fact_plan(spark: SparkSession, folder: str, *, strict: bool = False) -> Data
 
 def link_plan_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Plan rows linked to positions by the rep's name alone, and whether their code agrees."""
-    model = Model.from_landing(spark, folder).share(*ORG)
+    model = Model.from_landing(spark, folder, details=REP_NAMES).share("plan", "org_base")
     columns = "month store_id rep_name verdict linked_rep_id n3_id agrees"
-    return org.link_by_name(model.plan, model.chains).select(columns.split())
+    return org.link_by_name(model.plan, model.named_chains).select(columns.split())
 
 
 def dim_store(spark: SparkSession, folder: str) -> DataFrame:
     """Every planned, visited or ordering store under its most trusted name."""
-    return Model.from_landing(spark, folder, details=STORE_NAMES).dim_store
+    return Model.from_landing(spark, folder, details=STORE_NAMES, timed=False).dim_store
 
 
 def dim_rep(spark: SparkSession, folder: str) -> DataFrame:
     """Every position with its labels, its use of the app and its portfolio."""
-    return Model.from_landing(spark, folder).share("plan", "org_base").dim_rep
+    return Model.from_landing(spark, folder, timed=False).share("plan", "org_base").dim_rep
 
 
 def dim_view(spark: SparkSession, folder: str) -> DataFrame:
     """Every head, manager and supervisor who gets a report, with its scope and file names."""
     columns = "view_level view_code label n3_ids n_positions slug folder"
-    return Model.from_landing(spark, folder).dim_view.select(columns.split())
+    return Model.from_landing(spark, folder).share("org_base").dim_view.select(columns.split())
 
 
 def dim_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,32 +94,32 @@ def week_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_months(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """How far both daily feeds reach, and the months that reports therefore cover."""
-    model = Model.from_landing(spark, folder)
+    model = Model.from_landing(spark, folder, timed=False)
     months = calendar.report_months(model.events, model.orders, model.plan, strict=strict)
     return months.drop("route_days")
 
 
 def report_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The days, weeks, months and spans that end on each route day, with their share of budget."""
-    return Model.from_landing(spark, folder).periods.drop("days")
+    return Model.from_landing(spark, folder, timed=False).periods.drop("days")
 
 
 def store_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each planned store's month of visits and orders, with its contact status."""
     model = Model.from_landing(spark, folder, details=STORE_NAMES)
-    return model.share(*VISITS, "plan", "orders", "registry").store_month
+    return model.share(*VISITS, "plan", "orders").store_month
 
 
 def store_situation(spark: SparkSession, folder: str) -> DataFrame:
     """Each planned store as served, open or upcoming on its month's reporting date."""
-    model = Model.from_landing(spark, folder).share(*ACTIVITY)
+    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY)
     columns = "month store_id rep_id planned_date tracked served_on situation"
     return stores.with_situation(model.activity, model.months).select(columns.split())
 
 
 def store_timelines(spark: SparkSession, folder: str) -> DataFrame:
     """Each planned store's visits, orders and invoices by day; also written as nested records."""
-    model = Model.from_landing(spark, folder).share(*VISITS, "plan", "orders", "invoices")
+    model = Model.from_landing(spark, folder).share(*VISITS, "plan")
     nested = timelines.nested_timelines(model.plan.select(STORE_MONTH), model.timeline_entries)
     with Versions(spark, scratch_folder(spark, "timelines")).new() as version:
         version.write("store_timelines", nested, ["month"])

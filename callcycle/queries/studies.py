@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callcycle.analysis import behaviour, estimates, propensity, territories
 from callcycle.operators import kpis
 from callcycle.operators.org import with_managers
-from callcycle.plans.model import ACTIVITY, ORG, VISITS, Model
+from callcycle.plans.model import ACTIVITY, VISITS, Model
 from callcycle.storage.scratch import keep, scratch_folder
 from callcycle.storage.versions import Versions
 
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Each reported month's headline KPIs under the default rules and three alternatives."""
-    model = Model.from_landing(spark, folder).share(*ACTIVITY, "visits")
+    model = Model.from_landing(spark, folder).share(*VISITS, *ACTIVITY, "visits")
     result = behaviour.kpis_per_rule_set(
         model.plan, model.visits, model.orders, model.months_to_date, behaviour.rule_variants()
     )
@@ -29,20 +29,20 @@ def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def app_usage_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per manager and month, adherence with and without the reps who never checked in."""
-    model = Model.from_landing(spark, folder).share(*ACTIVITY, *ORG, "positions")
+    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, "chains")
     due = with_managers(kpis.due_stores(model.plan, model.visits, model.months), model.chains)
     return behaviour.app_usage_impact(due, model.app_users, by="n2_id")
 
 
 def visit_timing(spark: SparkSession, folder: str) -> DataFrame:
     """Per rep and month, the visits made before, on and after the planned day."""
-    model = Model.from_landing(spark, folder).share(*VISITS, "plan")
+    model = Model.from_landing(spark, folder, timed=False)
     return behaviour.visit_timing(model.visits, model.plan)
 
 
 def visit_order_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Per rep and month, how often a visit is followed by an order by the next business day."""
-    model = Model.from_landing(spark, folder).share(*VISITS, "plan", "orders")
+    model = Model.from_landing(spark, folder, timed=False)
     return behaviour.visit_order_conversion(model.visits, model.orders, model.plan)
 
 
@@ -64,7 +64,7 @@ def approx_visit_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_week_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How invoiced revenue really spreads over the week bands, beside the configured weights."""
-    model = Model.from_landing(spark, folder).share("plan", "invoices", "months")
+    model = Model.from_landing(spark, folder, timed=False).share("plan", "months")
     return estimates.fitted_week_weights(model.invoices, model.plan, model.months)
 
 
@@ -73,7 +73,8 @@ def order_propensity(spark: SparkSession, folder: str) -> DataFrame:
 
     That month is held out, so the quality that is logged and saved with the model is a fair test.
     """
-    model = Model.from_landing(spark, folder, details=propensity.PLAN_FEATURES).share(*ACTIVITY)
+    model = Model.from_landing(spark, folder, details=propensity.PLAN_FEATURES, timed=False)
+    model.share(*ACTIVITY)
     held_out = max((row.month for row in model.months.collect() if row.closed), default=None)
     cases = keep(propensity.propensity_cases(model.plan, model.visits, model.orders), "cases")
     forecast = propensity.forecast_month(cases, held_out)

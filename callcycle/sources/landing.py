@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callcycle.storage.folders import Location
@@ -85,7 +87,7 @@ OPTIONAL_TABLES = frozenset(
 
 # Compressed bytes that are worth a task of their own, and that keep a core busy without help.
 _BYTES_WORTH_A_TASK = 256 * 1024
-_BYTES_FILLING_A_CORE = 8 * 1024 * 1024
+_BYTES_FILLING_A_CORE = 2 * 1024 * 1024
 
 
 def schema_of(table: str) -> str:
@@ -111,13 +113,15 @@ class Landing:
             return self.spark.range(0).selectExpr(*nulls)
         return self.spark.read.schema(schema_of(table)).parquet(self.path(table))
 
-    def read_for_parsing(self, table: str) -> DataFrame:
-        """A table, dealt out over the cores if it is too small for Spark to split.
+    def read_for_parsing(
+        self, table: str, select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """A table's selected rows, dealt out over the cores if it is too small for Spark to split.
 
         Parsing costs far more than reading, and a few megabytes of Parquet would otherwise be
         parsed by a single task. Larger tables are not shuffled.
         """
-        rows = self.read(table)
+        rows = select(self.read(table))
         location = Location(self.spark, self.path(table))
         size = location.size() if location.exists() else 0
         cores = self.spark.sparkContext.defaultParallelism
