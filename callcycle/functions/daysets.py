@@ -31,6 +31,11 @@ def between(first: str, last: str) -> Column:
     return through(last) - before(first)
 
 
+def starting(day: str, length: int) -> Column:
+    """A run of days from this date. Bits past the month's end are harmless: no date has them."""
+    return F.expr(f"shiftleft({2 ** min(length, 31) - 1}L, day({day}) - 1)")
+
+
 def collect(day: str) -> Column:
     """Aggregate: the set of a group's non-null dates."""
     return F.coalesce(F.bit_or(only(day)), F.lit(0))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcycle.functions import daysets, flags
+from callcycle.functions import flags
 from callcycle.operators import calendar
 from callcycle.operators.calendar import DAY_SET
 from callcycle.operators.facts import STORE_MONTH
@@ -70,56 +70,49 @@ def kpi_counts(
     Each store meets the periods that it bears on and is added up within the same stage, so those
     pairs are never stored or shuffled.
     """
-    stores = activity.withColumn("planned_day", daysets.only("planned_date")).withColumn(
-        "stray_days", F.expr("if(tracked, visit_days & ~planned_day, 0)")
+    # The days on which a store's visits and orders count for a period.
+    for_visits, for_orders = {
+        "month": ("days_to_end", "days_to_end"),
+        "window": ("planned_day", "window"),
+    }[rules.order_rule]
+    # A store has one row per order day, to add up its money. Only the first is counted as a store.
+    entries = activity.selectExpr(
+        "*",
+        "if(tracked, visit_days & ~planned_day, 0) AS stray_days",
+        "posexplode_outer(orders) AS (position, entry)",
     )
     judged = (
-        stores.join(calendar.day_sets(periods), "month")
+        entries.join(calendar.day_sets(periods), "month")
         .where("(planned_day | stray_days) & days != 0")
-        .withColumns(
-            {
-                "due": F.expr("tracked AND planned_day & days != 0"),
-                "due_by_phone": F.expr("NOT tracked AND planned_day & days != 0"),
-                **_judgement(rules),
-            }
+        .selectExpr(
+            "*",
+            "coalesce(position, 0) = 0 AS is_store",
+            "tracked AND planned_day & days != 0 AS due",
+            "NOT tracked AND planned_day & days != 0 AS due_by_phone",
+            f"visit_days & {for_visits} != 0 AS visited",
+            f"order_days & {for_orders} != 0 AS ordered",
+            f"entry.order_day & {for_orders} != 0 AS in_time",
         )
     )
     return judged.groupBy(*by, *DAY_SET).agg(
         *named(
-            planned="count_if(due)",
-            visited_on_day="count_if(due AND visited_on_day)",
-            visited_to_date="count_if(due AND visited)",
-            with_order="count_if(due AND ordered)",
-            visit_and_order="count_if(due AND visited AND ordered)",
-            no_contact="count_if(due AND NOT visited AND NOT ordered)",
-            order_value=money_sum("value", where="due AND ordered"),
-            order_qty=money_sum("quantity", where="due AND ordered"),
-            phone_planned="count_if(due_by_phone)",
-            phone_with_order="count_if(due_by_phone AND ordered)",
-            phone_value=money_sum("value", where="due_by_phone AND ordered"),
-            phone_qty=money_sum("quantity", where="due_by_phone AND ordered"),
-            off_day="count_if(stray_days & days != 0)",
+            planned="count_if(is_store AND due)",
+            visited_on_day="count_if(is_store AND due AND visited_on_day)",
+            visited_to_date="count_if(is_store AND due AND visited)",
+            with_order="count_if(is_store AND due AND ordered)",
+            visit_and_order="count_if(is_store AND due AND visited AND ordered)",
+            no_contact="count_if(is_store AND due AND NOT visited AND NOT ordered)",
+            order_value=money_sum("entry.value", where="due AND in_time"),
+            order_qty=money_sum("entry.quantity", where="due AND in_time"),
+            phone_planned="count_if(is_store AND due_by_phone)",
+            phone_with_order="count_if(is_store AND due_by_phone AND ordered)",
+            phone_value=money_sum("entry.value", where="due_by_phone AND in_time"),
+            phone_qty=money_sum("entry.quantity", where="due_by_phone AND in_time"),
+            off_day="count_if(is_store AND stray_days & days != 0)",
         )
     )
 
 
-def _judgement(rules: Rules) -> dict[str, Column]:
-    """Whether a store is visited and has ordered, and for how much, under the order rule."""
-    if rules.order_rule == "window":
-        return {
-            "visited": F.col("visited_on_day"),
-            "ordered": F.expr("window_orders > 0"),
-            "value": F.col("window_value"),
-            "quantity": F.col("window_qty"),
-        }
-    return {
-        "visited": F.expr("visit_days & days_to_end != 0"),
-        "ordered": F.expr("order_days & days_to_end != 0"),
-        "value": daysets.total_over("running_value", "order_days", "days_to_end"),
-        "quantity": daysets.total_over("running_qty", "order_days", "days_to_end"),
-    }
-
-
 def with_rates(counts: DataFrame) -> DataFrame:
     """Additive KPIs with the five that follow from them."""
     return counts.select(

@@ -7,98 +7,110 @@ from pyspark.sql import functions as F
 
 from callcycle.functions import daysets, flags
 from callcycle.operators.facts import STORE_MONTH
-from callcycle.operators.relational import money_sum, named, stack
+from callcycle.operators.relational import MONEY, money_sum, named
 from callcycle.rules import DEFAULT_RULES, Rules
 
-STORE_MONTH_COLUMNS = """
-    month store_id store_name rep_id planned_date tracked visited_on_day minutes n_checkins
-    days_visited off_days first_visit last_visit window_orders window_value window_qty
-    month_orders month_value month_qty store_status
-""".split()
-
 
 def store_activity(
     plan: DataFrame, visits: DataFrame, orders: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Counted visits and valid orders per planned store and month: all that any KPI needs.
 
-    Besides the month's totals, a row has the days with visits and with orders as day sets, and
-    running totals of value and quantity. Activity is added up per day before it meets the plan,
-    so even the busiest store brings at most 31 rows to the join.
-
-    With untimed visits, the planned day's ``minutes`` and ``n_checkins`` are left out.
+    A row has the days with visits and with orders as day sets, and ``orders`` with one entry per
+    day. Both feeds are reduced to this grain before they meet the plan, so the busiest store costs
+    the join no more than any other.
     """
-    if "minutes" not in visits.columns:
-        timed = visits.withColumn("minutes", F.lit(None).cast("double"))
-        return store_activity(plan, timed, orders, rules).drop("minutes", "n_checkins")
     stores = plan.select(
-        *STORE_MONTH, "rep_id", "planned_date", flags.is_tracked(rules).alias("tracked")
+        *STORE_MONTH,
+        "rep_id",
+        "planned_date",
+        *named(
+            tracked=flags.is_tracked(rules),
+            planned_day=daysets.only("planned_date"),
+            window=daysets.starting("planned_date", rules.window_days + 1),
+        ),
+    )
+    joined = stores.join(_visit_months(visits, rules).hint("merge"), STORE_MONTH, "left").join(
+        _order_months(orders, rules).hint("merge"), STORE_MONTH, "left"
+    )
+    return joined.selectExpr(
+        *stores.columns,
+        "first_visit",
+        "last_visit",
+        "coalesce(visit_days, 0) AS visit_days",
+        "tracked AND coalesce(visit_days, 0) & planned_day != 0 AS visited_on_day",
+        "first_order",
+        "coalesce(order_days, 0) AS order_days",
+        "coalesce(month_value, 0) AS month_value",
+        "coalesce(orders, array()) AS orders",
     )
-    on_day = "FILTER (WHERE visit_date = planned_date)"
-    summary = named(
-        visited_on_day=f"tracked AND count(*) {on_day} > 0",
-        minutes=f"max(minutes) {on_day}",
-        n_checkins=f"coalesce(sum(n_checkins) {on_day}, 0)",
-        days_visited="count(visit_date)",
-        off_days="count_if(visit_date != planned_date)",
+
+
+def _visit_months(visits: DataFrame, rules: Rules) -> DataFrame:
+    days = named(
         first_visit="min(visit_date)",
         last_visit="max(visit_date)",
-        first_order="min(order_date)",
-        window_orders="coalesce(sum(n_orders) FILTER (WHERE in_window), 0)",
-        window_value=money_sum("if(in_window, value, NULL)"),
-        window_qty=money_sum("if(in_window, quantity, NULL)"),
-        month_orders="coalesce(sum(n_orders), 0)",
-        month_value=money_sum("value"),
-        month_qty=money_sum("quantity"),
         visit_days=daysets.collect("visit_date"),
-        order_days=daysets.collect("order_date"),
-        running_value=daysets.collect_running_totals("order_date", "value"),
-        running_qty=daysets.collect_running_totals("order_date", "quantity"),
-    )
-    return (
-        stores.join(_store_days(visits, orders, rules).hint("merge"), STORE_MONTH, "left")
-        .withColumn("in_window", flags.is_in_window("order_date", rules))
-        .groupBy(*stores.columns)
-        .agg(*summary)
     )
+    return visits.where(flags.is_counted_visit(rules)).groupBy(*STORE_MONTH).agg(*days)
 
 
-def _store_days(visits: DataFrame, orders: DataFrame, rules: Rules) -> DataFrame:
-    """One row per store and active day; ``visit_date`` and ``order_date`` say what happened."""
-    counted = visits.where(flags.is_counted_visit(rules)).selectExpr(
-        *STORE_MONTH, "visit_date AS day", "minutes", "n_checkins", "false AS is_order"
+def _order_months(orders: DataFrame, rules: Rules) -> DataFrame:
+    per_day = named(
+        order_day=daysets.only("issue_date"),
+        n_orders="count(*)",
+        value=money_sum(rules.value_column),
+        quantity=money_sum("quantity"),
     )
-    valid = orders.where(flags.is_valid_order(rules)).selectExpr(
-        *STORE_MONTH,
-        "issue_date AS day",
-        f"{rules.value_column} AS value",
-        "quantity",
-        "true AS is_order",
-    )
-    totals = named(
-        visit_date="if(bool_and(is_order), NULL, day)",
-        order_date="if(bool_or(is_order), day, NULL)",
-        minutes="max(minutes)",
-        n_checkins="sum(n_checkins)",
-        n_orders="count_if(is_order)",
-        value="sum(value)",
-        quantity="sum(quantity)",
+    per_month = named(
+        first_order="min(issue_date)",
+        order_days="bit_or(order_day)",
+        month_value=money_sum("value"),
+        orders="collect_list(struct(order_day, n_orders, value, quantity))",
     )
-    return stack([counted, valid]).groupBy(*STORE_MONTH, "day").agg(*totals)
+    days = orders.where(flags.is_valid_order(rules)).groupBy(*STORE_MONTH, "issue_date")
+    return days.agg(*per_day).groupBy(*STORE_MONTH).agg(*per_month)
 
 
-def store_month(activity: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """Store activity as people read it: named, and with a contact status.
+def store_month(
+    activity: DataFrame, visits: DataFrame, dim_store: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Store activity as people read it: named, totalled, and with a contact status.
 
-    The status is 2 for a visit on the planned day plus 1 for an order in the window.
+    ``minutes`` and ``n_checkins`` describe the planned day. The status is 2 for a visit on that
+    day plus 1 for an order in the window.
     """
-    return (
+    planned_days = (
+        visits.where(flags.is_counted_visit(rules))
+        .groupBy("store_id", F.col("visit_date").alias("planned_date"))
+        .agg(*named(minutes="max(minutes)", n_checkins="sum(n_checkins)"))
+    )
+    stores = (
         activity.join(dim_store.select("store_id", "store_name"), "store_id", "left")
-        .withColumn("store_status", F.expr("2 * int(visited_on_day) + int(window_orders > 0)"))
-        .select(STORE_MONTH_COLUMNS)
+        .join(planned_days, ["store_id", "planned_date"], "left")
+        .withColumn("in_window", F.expr("filter(orders, day -> day.order_day & window != 0)"))
+    )
+    return stores.selectExpr(
+        *"month store_id store_name rep_id planned_date tracked visited_on_day minutes".split(),
+        "coalesce(n_checkins, 0) AS n_checkins",
+        "bigint(bit_count(visit_days)) AS days_visited",
+        "bigint(bit_count(visit_days & ~planned_day)) AS off_days",
+        "first_visit",
+        "last_visit",
+        f"{_array_sum('in_window.n_orders', 'bigint')} AS window_orders",
+        f"{_array_sum('in_window.value', MONEY)} AS window_value",
+        f"{_array_sum('in_window.quantity', MONEY)} AS window_qty",
+        f"{_array_sum('orders.n_orders', 'bigint')} AS month_orders",
+        "month_value",
+        f"{_array_sum('orders.quantity', MONEY)} AS month_qty",
+        "2 * int(visited_on_day) + int(order_days & window != 0) AS store_status",
     )
 
 
+def _array_sum(values: str, kind: str) -> str:
+    return f"aggregate({values}, cast(0 AS {kind}), (total, term) -> cast(total + term AS {kind}))"
+
+
 def with_situation(activity: DataFrame, months: DataFrame) -> DataFrame:
     """The stores of reported months as ``served``, ``open`` or ``upcoming`` on the reporting date.
 

@@ -32,7 +32,8 @@ from callcycle.storage.scratch import keep
 # Groups of tables that jobs tend to share together.
 ACTIVITY = ("plan", "events", "orders", "months")
 VISITS = ("events", "event_order")
-NAMED_ORG = ("plan", "org_base", "named_chains")
+ORG = ("plan", "positions", "org_base", "chains")
+NAMED_ORG = ("plan", "positions", "org_base", "named_chains")
 BILLING = ("summary", "targets")
 
 # What the KPIs read from each source. Parsing text is the costliest step of all, so a model read
@@ -281,7 +282,7 @@ class Model:
     @_table
     def store_month(self) -> DataFrame:
         """Each planned store's month, in the form that people read."""
-        return stores.store_month(self.activity, self.dim_store)
+        return stores.store_month(self.activity, self.visits, self.dim_store, self.rules)
 
     @_table
     def workdays(self) -> DataFrame:

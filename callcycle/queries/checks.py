@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callcycle.plans import curated, reviews
-from callcycle.plans.model import ACTIVITY, NAMED_ORG, REP_NAMES, STORE_NAMES, VISITS, Model
+from callcycle.plans.model import ACTIVITY, NAMED_ORG, ORG, REP_NAMES, STORE_NAMES, VISITS, Model
 from callcycle.quality import billing, exceptions, integrity, organisation
 from callcycle.quality.findings import enforce, review
 from callcycle.sources.landing import Landing
@@ -49,7 +49,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def check_org(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Reps and logins on which positions, hierarchy, plan and check-ins disagree."""
     model = Model.from_landing(spark, folder, details=["supervisor"], timed=False)
-    model.share(*ACTIVITY, *NAMED_ORG, "positions")
+    model.share(*ACTIVITY, *NAMED_ORG)
     found = organisation.org_disagreements(
         model.positions, model.named_chains, model.plan, model.events, model.months
     )
@@ -106,7 +106,7 @@ def reconcile_sellin(spark: SparkSession, folder: str, *, strict: bool = False)
 
 def check_additivity(spark: SparkSession, folder: str) -> DataFrame:
     """Proof that KPIs per level and per day add up to each month's total; a mismatch raises."""
-    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, "chains", "activity")
+    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, *ORG, "activity")
     comparison = keep(curated.additivity(model))
     enforce(integrity.mismatch_findings(comparison, "additivity"))
     return comparison
@@ -115,4 +115,4 @@ def check_additivity(spark: SparkSession, folder: str) -> DataFrame:
 def check_model(spark: SparkSession, folder: str) -> DataFrame:
     """Proof that the facts neither lose nor multiply plan rows, events, orders or order value."""
     model = Model.from_landing(spark, folder, details=[*STORE_NAMES, "order_id"])
-    return curated.conservation(model.share(*VISITS, "plan", "orders", "chains", "dim_store"))
+    return curated.conservation(model.share(*VISITS, "orders", *ORG, "dim_store"))

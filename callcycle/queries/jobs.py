@@ -32,7 +32,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def curated_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Prove and write the nine curated tables, and return their sizes as read back."""
     model = Model.from_landing(spark, folder, details=None)
-    model.share(*VISITS, *NAMED_ORG, "orders", "positions", "visits", "dim_store")
+    model.share(*VISITS, *NAMED_ORG, "orders", "visits", "dim_store")
     return curated.table_sizes(curated.build_curated(model, scratch_folder(spark, "curated")))
 
 

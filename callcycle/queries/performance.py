@@ -8,13 +8,13 @@ from callcycle.operators import calendar, kpis, revenue
 from callcycle.operators.calendar import PERIOD_KEY
 from callcycle.operators.cube import CUBE_MEASURES
 from callcycle.operators.org import with_managers
-from callcycle.plans.model import ACTIVITY, BILLING, VISITS, Model
+from callcycle.plans.model import ACTIVITY, BILLING, ORG, VISITS, Model
 from callcycle.rules import Rules
 
 
 def month_adherence(spark: SparkSession, folder: str) -> DataFrame:
     """Per reported month and supervisor, the share of the stores due so far that was visited."""
-    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, "chains")
+    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, *ORG)
     due = kpis.due_stores(model.plan, model.visits, model.months)
     return kpis.month_adherence(with_managers(due, model.chains), ["n3_id"])
 
@@ -28,7 +28,7 @@ def kpis_month_rule(spark: SparkSession, folder: str) -> DataFrame:
 def kpis_window_rule(spark: SparkSession, folder: str) -> DataFrame:
     """The 18 KPIs per supervisor and period, counting only the planned day and the order window."""
     model = Model.from_landing(spark, folder, Rules(order_rule="window"), timed=False)
-    model.share(*ACTIVITY, "chains")
+    model.share(*ACTIVITY, *ORG)
     stores = kpis.clustered(with_managers(model.activity, model.chains), "n3_id")
     return kpis.route_kpis(stores, model.periods.select(*PERIOD_KEY, "days"), ["n3_id"], model.rules)
 
@@ -43,7 +43,7 @@ def kpis_monday_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpis_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """The 18 KPIs per manager over all Mondays of a month so far, all Tuesdays, and so on."""
-    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, "chains")
+    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, *ORG)
     stores = with_managers(model.activity, model.chains)
     result = kpis.route_kpis(stores, calendar.weekdays_to_date(model.months), ["n2_id"])
     return result.select("month", "weekday_no", "n2_id", "end_date", *kpis.KPIS)
@@ -51,7 +51,7 @@ def kpis_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 def org_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Month-to-date KPIs per rep, supervisor, manager and head, and overall."""
-    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, "chains")
+    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, *ORG)
     return kpis.org_rollup(model.activity, model.chains, model.months_to_date).drop("end_date")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callcycle.operators import calendar, org, stores, timelines, visits
 from callcycle.operators.facts import STORE_MONTH
-from callcycle.plans.model import ACTIVITY, REP_NAMES, STORE_NAMES, VISITS, Model
+from callcycle.plans.model import ACTIVITY, ORG, REP_NAMES, STORE_NAMES, VISITS, Model
 from callcycle.quality.findings import as_findings, enforce
 from callcycle.storage.scratch import scratch_folder
 from callcycle.storage.versions import Versions
@@ -52,7 +52,7 @@ def resolve_org_chain(spark: SparkSession, folder: str, *, strict: bool = False)
 
 def fact_plan(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Planned stores with their rep's managers. Strict mode needs a position for every rep."""
-    facts = Model.from_landing(spark, folder).share("plan", "chains").fact_plan
+    facts = Model.from_landing(spark, folder).share(*ORG).fact_plan
     if strict:
         enforce(as_findings(facts.where("NOT has_position"), "no_position", "rep_id"))
     columns = "month store_id rep_id channel planned_date tracked has_position n1_id n2_id n3_id"

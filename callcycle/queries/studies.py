@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callcycle.analysis import behaviour, estimates, propensity, territories
 from callcycle.operators import kpis
 from callcycle.operators.org import with_managers
-from callcycle.plans.model import ACTIVITY, VISITS, Model
+from callcycle.plans.model import ACTIVITY, ORG, VISITS, Model
 from callcycle.storage.scratch import keep, scratch_folder
 from callcycle.storage.versions import Versions
 
@@ -29,7 +29,7 @@ def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def app_usage_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per manager and month, adherence with and without the reps who never checked in."""
-    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, "chains")
+    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, *ORG)
     due = with_managers(kpis.due_stores(model.plan, model.visits, model.months), model.chains)
     return behaviour.app_usage_impact(due, model.app_users, by="n2_id")
 
@@ -58,7 +58,7 @@ def approx_store_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_visit_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of time in store per month and manager."""
-    model = Model.from_landing(spark, folder).share(*VISITS, "positions", "chains")
+    model = Model.from_landing(spark, folder).share(*VISITS, *ORG)
     return estimates.visit_minutes(model.visits, model.positions, model.chains)
 
 

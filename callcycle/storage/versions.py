@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructType
 
 from callcycle.functions import labels
