@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcycle.functions import daysets
-from callcycle.operators import calendar, kpis, revenue
-from callcycle.operators.relational import named, sum_measures
+from callcycle.operators import kpis, revenue
+from callcycle.operators.relational import sum_measures
 from callcycle.operators.revenue import REP_DAY_SET
+from callcycle.operators.workdays import time_sums
 from callcycle.rules import DEFAULT_RULES, Rules
 
 _ROUTE_MEASURES = """
@@ -39,17 +39,10 @@ def kpi_cube(
     families of measures are grouped by the same key, so merging them needs no further shuffle.
     """
     routes = kpis.kpi_counts(kpis.clustered(activity), periods, ["rep_id"], rules)
-    time = (
-        kpis.clustered(workdays.withColumn("work_day", daysets.only("work_date")))
-        .join(calendar.day_sets(periods), "month")
-        .where("work_day & days != 0")
-        .groupBy(*REP_DAY_SET)
-        .agg(*named(paired_visits="sum(paired_visits)", seconds_sum="sum(seconds_sum)"))
-    )
     sums = (
         revenue.sellin_sums(plan, billing, periods, rules)
         .join(routes.select(*REP_DAY_SET, *_ROUTE_MEASURES).hint("merge"), REP_DAY_SET, "left")
-        .join(time, REP_DAY_SET, "full")
+        .join(time_sums(workdays, periods), REP_DAY_SET, "full")
     )
     return _with_minutes(revenue.for_periods(sums, periods))
 

@@ -107,6 +107,6 @@ def fill_rep_codes(plan: DataFrame, positions: DataFrame, org_base: DataFrame) -
     A name that links to no single position stands in for the code. Its stores stay in the totals,
     and the organisation checks report it as a rep without a position.
     """
-    linked = link_by_name(plan, resolve_chains(positions, org_base, plan))
+    linked = link_by_name(plan, with_names(resolve_chains(positions, org_base, plan), org_base))
     rep_id = F.coalesce("rep_id", "linked_rep_id", "rep_name")
     return linked.withColumn("rep_id", rep_id).select(plan.columns)

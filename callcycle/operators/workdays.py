@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from callcycle.functions import daysets
 from callcycle.operators import calendar, kpis
 from callcycle.operators.org import with_login_rep
 from callcycle.operators.relational import named
@@ -36,6 +37,17 @@ def rep_workday(visits: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def time_sums(workdays: DataFrame, periods: DataFrame) -> DataFrame:
+    """Paired visits and their seconds in store, per rep and set of days with any work."""
+    return (
+        kpis.clustered(workdays.withColumn("work_day", daysets.only("work_date")))
+        .join(calendar.day_sets(periods), "month")
+        .where("work_day & days != 0")
+        .groupBy("rep_id", *calendar.DAY_SET)
+        .agg(*named(paired_visits="sum(paired_visits)", seconds_sum="sum(seconds_sum)"))
+    )
+
+
 def rep_daily(
     activity: DataFrame, workdays: DataFrame, plan: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+from functools import partial
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callcycle.functions import cells
+from callcycle.operators.ordering import GroupOrder
+from callcycle.operators.relational import named
+from callcycle.quality.findings import as_findings, review
 from callcycle.session import concurrently
 from callcycle.sources import inbox
 from callcycle.sources.file_loads import FileLoad
-from callcycle.sources.layouts import INBOX_LAYOUTS
+from callcycle.sources.landing import COLUMNS, EXTRACT_CELLS
+from callcycle.sources.layouts import INBOX_LAYOUTS, LANDING_LAYOUTS
 from callcycle.sources.scan import Scan, scan_files
-from callcycle.storage.versions import Versions
+from callcycle.storage.scratch import keep
+from callcycle.storage.versions import Version, Versions
 
 CSV_KINDS = ("checkins", "orders")
 WORKBOOK_KINDS = ("plan", "positions", "targets")
@@ -42,3 +52,80 @@ def save_load(load: FileLoad, folder: str) -> DataFrame:
         ]
         concurrently(spark, writes)
     return version.read("rows")
+
+
+def land_files(files: DataFrame, folder: str, listed_at: datetime, strict: bool = False) -> Version:
+    """Turn delivered files of all kinds into a landing zone, as a new version under ``folder``.
+
+    The version's path is the input of every other job. Cells are landed as they are; only a file
+    that is unreadable or lacks a column is left out with a warning, or stops the job in strict mode.
+    The version's table ``files`` has each file's verdict.
+
+    Args:
+        files: Paths and bytes. Billing exports are told apart by their names: ``summary``,
+            ``backlog`` and ``invoices``.
+        listed_at: When the files were collected, on the clock of their modification times.
+    """
+    spark = files.sparkSession
+    export = r"'sellin/' || regexp_extract(file_path, r'([^/]*)\.\w+\z', 1)"
+    layout = F.expr(f"if(source_kind = 'sellin', {export}, source_kind)")
+    known = inbox.of_known_format(files.withColumn("source_kind", layout), LANDING_LAYOUTS)
+    scan, listing = concurrently(
+        spark, [lambda: scan_files(known, LANDING_LAYOUTS), lambda: _listing(known, listed_at)]
+    )
+    conformed = scan.conformed_files()
+    barred = conformed.where("fault IS NOT NULL").drop("columns")
+    review(as_findings(barred, "unusable_files", "file_path"), strict)
+    first_ids = listing.selectExpr("file_path AS source_file", "shiftleft(row_id, 32) AS first_id")
+    versions = Versions(spark, folder)
+    earlier = versions.latest()
+
+    def write_rows(kind: str) -> None:
+        table = LANDING_LAYOUTS[kind].table
+        raw = scan.named_rows(conformed, kind).join(first_ids, "source_file")
+        landed = {name: _landed(raw, name, as_type) for name, as_type in EXTRACT_CELLS[table].items()}
+        lineage = named(row_id="first_id + row_id", source_file="source_file")
+        version.write(f"{table}.parquet", raw.select(*lineage, *named(**landed)))
+
+    def write_listings() -> None:
+        listings = listing
+        if earlier:
+            previous = earlier.read("file_listing.parquet").where("row_id > 0")
+            listings = listing.union(previous.withColumn("row_id", -F.col("row_id")))
+        version.write("file_listing.parquet", listings)
+
+    def write_verdicts() -> None:
+        sizes = scan.records.groupBy("file_path").agg(*named(n_rows="count_if(row_no > 1)"))
+        verdicts = conformed.join(sizes, "file_path", "left").selectExpr(
+            "file_path",
+            "coalesce(fault, 'landed') AS verdict",
+            "if(fault IS NULL, n_rows, 0) AS landed_rows",
+        )
+        version.write("files", verdicts)
+
+    with versions.new() as version:
+        tables = (partial(write_rows, kind) for kind in LANDING_LAYOUTS)
+        concurrently(spark, [*tables, write_listings, write_verdicts])
+    return version
+
+
+def _listing(files: DataFrame, listed_at: datetime) -> DataFrame:
+    """The files as a listing whose ``row_id`` numbers them from the oldest."""
+    described = files.selectExpr(
+        f"TIMESTAMP_NTZ '{listed_at:%Y-%m-%d %H:%M:%S.%f}' AS listed_at",
+        "substring_index(source_kind, '/', 1) AS source_kind",
+        "file_path",
+        "bigint(length(file_bytes)) AS size_bytes",
+        "modified_at",
+        "md5(file_bytes) AS content_hash",
+    )
+    described = keep(described, "listing")
+    by_age = GroupOrder(described, ["listed_at"], ["modified_at", "file_path"])
+    return keep(by_age.numbered(described, "row_id").select(*COLUMNS["file_listing"]), "listing")
+
+
+def _landed(raw: DataFrame, name: str, as_type: str) -> Column:
+    """A cell in its landing column's type; null if the layout doesn't have it."""
+    if name not in raw.columns:
+        return F.lit(None).cast(as_type)
+    return cells.iso_day(name) if as_type == "date" else F.col(name).try_cast(as_type)

@@ -113,6 +113,7 @@ class Model:
         """
         landing = Landing(spark, folder)
         timed = timed or rules.minimum_minutes is not None
+        read_by_rules = (rules.value_column, "rep_name" if rules.link_plan_by == "name" else "rep_id")
 
         def load(source: ingest.Source) -> DataFrame:
             parsed = source.parsed(landing, rules)
@@ -120,7 +121,7 @@ class Model:
             rows = ingest.usable(parsed) if with_repeats else source.accepted(parsed)
             if details is None:
                 return rows
-            wanted = {*_CORE_COLUMNS[source].split(), *details, rules.value_column}
+            wanted = {*_CORE_COLUMNS[source].split(), *details, *read_by_rules}
             return rows.select([column for column in rows.columns if column in wanted])
 
         return cls(spark, load, rules, timed)

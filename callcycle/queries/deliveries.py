@@ -6,6 +6,8 @@ under ``inbox/``.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callcycle.plans import files, reviews
@@ -76,3 +78,9 @@ def load_plan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     columns = """file_path row_no month store_id rep_id rep_name supervisor channel planned_date
                  city sales_prev sales_curr"""
     return files.save_load(load, scratch_folder(spark, "plans")).select(columns.split())
+
+
+def land_inbox_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn the inbox into a landing zone, and tell how many rows each file brought, or why none."""
+    output = scratch_folder(spark, "landing")
+    return files.land_files(_inbox(spark, folder), output, datetime.now(UTC)).read("files")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callcycle.operators import calendar, kpis, revenue
+from callcycle.operators import calendar, kpis, revenue, workdays
 from callcycle.operators.calendar import PERIOD_KEY
 from callcycle.operators.cube import CUBE_MEASURES
 from callcycle.operators.org import with_managers
@@ -62,11 +62,24 @@ def rep_workday(spark: SparkSession, folder: str) -> DataFrame:
     return Model.from_landing(spark, folder).share(*VISITS).workdays.select(columns.split())
 
 
+def rep_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's measured visits and minutes in store, per reported month to date."""
+    model = Model.from_landing(spark, folder).share(*VISITS, "months")
+    sums = workdays.time_sums(model.workdays, model.months_to_date)
+    return sums.selectExpr("month", "rep_id", "paired_visits", "seconds_sum / 60 AS minutes_sum")
+
+
 def rep_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per route day and rep, that day's KPIs beside the hours worked."""
     return Model.from_landing(spark, folder).share(*VISITS, "plan", "orders", "visits").rep_daily
 
 
+def target_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's revenue target per month over all categories, months not yet billed included."""
+    targets = revenue.revenue_targets(Model.from_landing(spark, folder).targets)
+    return targets.select("month", "store_id", "budget")
+
+
 def store_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's monthly budget, from the target file or else the billing summary."""
     model = Model.from_landing(spark, folder).share("targets", "summary")

@@ -12,9 +12,9 @@ SELECT month, count(summary_rep_id) AS summary_stores, count(plan_rep_id) AS pla
        (SELECT count(*) FROM sellin_diffs d WHERE d.month = s.month AND measure = 'budget')
            AS budget_diffs,
        coalesce(sum(s.budget) FILTER (plan_rep_id IS NOT NULL), 0)::DECIMAL(28,4) AS summary_budget,
-       CASE WHEN month IN (SELECT month FROM revenue_targets)
+       CASE WHEN month IN (SELECT month FROM target_rollup)
             THEN coalesce(sum(t.budget) FILTER (plan_rep_id IS NOT NULL), 0)
        END::DECIMAL(28,4) AS target_budget
 FROM reconciled_stores s
-LEFT JOIN revenue_targets t USING (month, store_id)
+LEFT JOIN target_rollup t USING (month, store_id)
 GROUP BY month

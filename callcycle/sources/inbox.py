@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcycle.functions import paths
-from callcycle.operators.relational import named
+from callcycle.operators.relational import local_table, named
 from callcycle.sources.layouts import INBOX_LAYOUTS, Layout
 from callcycle.storage.folders import Location
 
@@ -25,9 +25,9 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     files = scan.selectExpr("path", "unix_millis(modificationTime) AS millis", "content")
     files = files.unionByName(_empty_files(scan))
-    root = unquote(re.sub(_SCHEME, "", Location(spark, folder).qualified())).rstrip("/")
-    decoded = F.expr(f"url_decode(replace(regexp_replace(path, r'{_SCHEME}', ''), '+', '%2B'))")
-    return files.withColumn("file_path", F.substr(decoded, F.lit(len(root) + 2))).select(
+    root = re.sub(_SCHEME, "", Location(spark, folder).qualified()).rstrip("/")
+    below_root = F.substr(F.regexp_replace("path", _SCHEME, ""), F.lit(len(root) + 2))
+    return files.withColumn("file_path", below_root).select(
         "file_path",
         *named(
             source_kind="split_part(file_path, '/', 2)",
@@ -40,14 +40,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _empty_files(scan: DataFrame) -> DataFrame:
     """The zero-byte files, which Spark lists but doesn't scan. An empty delivery must be seen."""
     spark = scan.sparkSession
-    listed = spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
+    listed = local_table(spark, [(unquote(url),) for url in scan.inputFiles()], "path string")
     location = F.regexp_replace("path", _SCHEME, "").alias("location")
     unscanned = listed.select("path", location).join(scan.select(location), "location", "left_anti")
     rows = [
-        (row.path, Location(spark, unquote(row.path)).modified_millis(), b"")
+        (row.path, Location(spark, row.path).modified_millis(), b"")
         for row in unscanned.toLocalIterator()
     ]
-    return spark.createDataFrame(rows, "path string, millis long, content binary")
+    return local_table(spark, rows, "path string, millis long, content binary")
 
 
 def eligible(files: DataFrame, layouts: Mapping[str, Layout] = INBOX_LAYOUTS) -> DataFrame:

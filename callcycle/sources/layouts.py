@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -112,3 +112,83 @@ INBOX_LAYOUTS = {
         },
     ),
 }
+
+# Check-in cells that no result shows. They are landed because they tell lines apart.
+_CHECKIN_EXTRAS = {
+    "store_address": "ENDEREÇO CLIENTE",
+    "event_note": "DESCRIÇÃO TIMELINE",
+    "latitude": "LATITUDE",
+    "longitude": "LONGITUDE",
+}
+# Everything that the landing zone is filled from: the inbox, the snapshots and the billing exports.
+LANDING_LAYOUTS = INBOX_LAYOUTS | {
+    "checkins": replace(
+        INBOX_LAYOUTS["checkins"],
+        headers=INBOX_LAYOUTS["checkins"].headers | _CHECKIN_EXTRAS,
+        optional=tuple(_CHECKIN_EXTRAS),
+    ),
+    "org": Layout(
+        "org_base",
+        (".xlsx",),
+        {
+            "store_code": "Cód. cliente",
+            "n1_code": "Cód. Head Vendas (N1)",
+            "n1_name": "Nome Head Vendas (N1)",
+            "n2_code": "Cód. Gerente Vendas (N2)",
+            "n2_name": "Nome Gerente Vendas (N2)",
+            "n3_code": "Cód. Executivo Vendas (N3)",
+            "n3_name": "Nome Executivo Vendas (N3)",
+            "n4_code": "Cód. Representante (N4)",
+            "n4_name": "Nome Representante (N4)",
+        },
+        sheet="Hierarquia Vendas",
+    ),
+    "registry": Layout(
+        "store_registry",
+        (".xlsx",),
+        {"store_code": "Cód. cliente", "store_name": "Cliente"},
+        sheet="Planilha1",
+    ),
+    "sellin/summary": Layout(
+        "sellin_summary",
+        (".xlsx",),
+        {
+            "year_month": "Ano mês",
+            "store_code": "Cód. cliente",
+            "store_name": "Cliente",
+            "banner": "Bandeira cliente",
+            "city": "Cidade",
+            "n1_label": "Nome Head Vendas (N1)",
+            "n2_label": "Nome Gerente Vendas (N2)",
+            "n3_label": "Nome Executivo Vendas (N3)",
+            "n4_label": "Nome Vendedor Novo (N4)",
+            "budget": "Receita Líquida Orçamento",
+            "backlog": "Receita Líquida Carteira Total",
+            "revenue": "Receita Líquida",
+            "revenue_last_year": "Receita Líquida LY",
+        },
+    ),
+    "sellin/backlog": Layout(
+        "sellin_backlog",
+        (".xlsx",),
+        {
+            "year_month": "Ano mês",
+            "order_no": "Número pedido",
+            "order_date": "Data Pedido",
+            "store_code": "Cód. cliente",
+            "backlog": "Receita Líquida Carteira Total",
+        },
+    ),
+    "sellin/invoices": Layout(
+        "sellin_invoices",
+        (".xlsx",),
+        {
+            "year_month": "Ano mês",
+            "order_no": "Número pedido",
+            "order_date": "Data Pedido",
+            "invoice_date": "Data Faturamento",
+            "store_code": "Cód. cliente",
+            "revenue": "Receita Líquida",
+        },
+    ),
+}

@@ -53,7 +53,8 @@ _DAMAGE = (
 def workbook_records(files: DataFrame, sheets: Mapping[str, str | None]) -> DataFrame:
     """The non-blank rows of one sheet per workbook, and a ``problem`` row for a damaged one.
 
-    Sheets are streamed in batches, so memory doesn't grow with their number of rows.
+    An empty row 0 stands for the sheet itself, so that a blank one is still seen. Sheets are
+    streamed in batches and never held whole.
 
     Args:
         sheets: The sheet to read for each ``source_kind``; ``None`` for the first tab.
@@ -81,6 +82,7 @@ def _records(content: bytes, sheet: str | None) -> Iterator[tuple]:
         if part is None:
             yield None, None, None, "missing_sheet"
             return
+        yield 0, [], [], None
         for row_no, row in book.rows(part):
             dense = [row.get(column, (None, None)) for column in range(1, max(row) + 1)]
             yield row_no, [value for _, value in dense], [kind for kind, _ in dense], None

@@ -33,8 +33,8 @@ class Location:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
     def qualified(self) -> str:
-        """The absolute, URL-encoded form in which Spark reports the paths of input files."""
-        return self._fs.makeQualified(self._path).toUri().toString()
+        """The absolute path, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
 
     def child_names(self) -> list[str]:
         """The names in the folder; none if it doesn't exist."""

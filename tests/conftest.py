@@ -1,12 +1,16 @@
 """Fixtures for all tests: one local session, and the folder of sample landing zones."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from callcycle.operators.ordering import MAX_GROUP_ROWS_SETTING
+from callcycle.plans import reports
+from callcycle.plans.model import Model
 from callcycle.session import session_builder
+from tests.builders import five_stores, write_landing
 from tests.support import settings
 
 
@@ -37,3 +41,22 @@ def any_group_size(request, spark):
     limit = {MAX_GROUP_ROWS_SETTING: 2} if request.param == "crowded groups" else {}
     with settings(spark, limit):
         yield
+
+
+@pytest.fixture
+def landing(tmp_path):
+    """Writes a landing zone from lists of rows, and returns its folder."""
+    return partial(write_landing, tmp_path / "landing")
+
+
+@pytest.fixture(scope="session")
+def scenario(tmp_path_factory) -> str:
+    """The landing zone of the five-store scenario."""
+    return write_landing(tmp_path_factory.mktemp("five-stores"), **five_stores())
+
+
+@pytest.fixture(scope="session")
+def model(spark, scenario) -> Model:
+    """The five-store scenario under the default rules."""
+    whole = Model.from_landing(spark, scenario, details=None)
+    return whole.share(*reports.SHARED_TABLES, "backlog", "registry", "activity", "dim_store")

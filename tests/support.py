@@ -4,11 +4,16 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from callcycle.storage.folders import Location
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
@@ -67,3 +72,33 @@ def rows(table: DataFrame, columns: str = "") -> list:
 def assert_row(table: DataFrame, where: str, **expected: object) -> None:
     """Exactly one row meets the condition, and it has these values."""
     assert [row.asDict() for row in table.where(where).select(*expected).collect()] == [expected]
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """Every Parquet file under a folder with its modification time, to show what was touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
+def text_lines(folder: Path | str) -> list[str]:
+    """The lines of a folder's part files, in the order of their names."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line for part in parts for line in part.read_text("utf-8").splitlines()]
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a job early."""
+
+
+@contextmanager
+def stopping_before_commit(path_part: str) -> Iterator[None]:
+    """Make the job in the block fail just before it commits a version whose path has this part."""
+    write_text = Location.write_text
+
+    def failing(location: Location, content: str) -> None:
+        if path_part in location.qualified():
+            raise Stopped("stopped before the commit")
+        write_text(location, content)
+
+    with patch.object(Location, "write_text", failing):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped before the commit"):
+            yield
