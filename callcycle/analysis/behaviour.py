@@ -118,4 +118,5 @@ def _tracked_visit_days(visits: DataFrame, plan: DataFrame, rules: Rules) -> Dat
         .groupBy(*STORE_MONTH, "visit_date")
         .agg(*named(n_visits="count(DISTINCT login)"))
     )
-    return with_owner(days, plan, rules).where("tracked").withColumnRenamed("owner_rep_id", "rep_id")
+    tracked = with_owner(days, plan, rules).where("tracked")
+    return tracked.withColumnRenamed("owner_rep_id", "rep_id")

@@ -45,7 +45,7 @@ def store_reach(events: DataFrame) -> DataFrame:
 
 
 def visit_minutes(visits: DataFrame, positions: DataFrame, chains: DataFrame) -> DataFrame:
-    """Estimated percentiles of time in store, per month and the visitor's manager, and for ``ALL``."""
+    """Estimated percentiles of time in store per month, by the visitor's manager and ``ALL``."""
     paired = with_login_rep(visits.where("minutes IS NOT NULL"), positions)
     fractions = [percentile / 100 for percentile in _PERCENTILES]
     return (

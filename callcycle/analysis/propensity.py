@@ -36,7 +36,7 @@ _SCORE_DIGITS = 6
 
 @dataclass(frozen=True)
 class Forecast:
-    """A month's ``scores``, from a ``model`` that is ``None`` if there was nothing to learn from."""
+    """A month's ``scores``, from a ``model`` that is ``None`` if there was no history."""
 
     scores: DataFrame
     model: PipelineModel | None
@@ -82,7 +82,7 @@ def propensity_cases(
 
 
 def forecast_month(cases: DataFrame, month: str | None) -> Forecast:
-    """Score one month's cases with a model fitted on the months before it; even odds without any."""
+    """Score a month's cases with a model fitted on earlier months; even odds without any."""
     training = cases.where(F.col("month") < month).withColumn("label", F.expr("double(ordered)"))
     wanted = cases.where(F.col("month") == month)
     if training.isEmpty():

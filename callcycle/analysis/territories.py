@@ -56,7 +56,8 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its lower end, at that end's own smallest neighbour."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "lower")
-    return edges.join(onward, "lower", "left").selectExpr("node", "coalesce(smallest, lower) AS lower")
+    extended = edges.join(onward, "lower", "left")
+    return extended.selectExpr("node", "coalesce(smallest, lower) AS lower")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ DAY_SET = ["month", "days"]
 def dim_calendar(plan: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every day of each planned month. A route day is a date planned for any store."""
     months = plan.groupBy("month").agg(
-        *named(first="trunc(min(planned_date), 'month')", route_days=daysets.collect("planned_date"))
+        F.trunc(F.min("planned_date"), "month").alias("first"),
+        daysets.collect("planned_date").alias("route_days"),
     )
     days = months.selectExpr("*", "explode(sequence(first, last_day(first))) AS cal_date")
     route_days = F.col("route_days")

@@ -76,7 +76,7 @@ class Source:
     def quarantine(self, parsed: DataFrame, raw: DataFrame) -> DataFrame:
         """The rejected rows with their raw cells, for whoever has to mend the file."""
         entries = ", ".join(f"'{cell}', string({cell})" for cell in EXTRACT_CELLS[self.table])
-        # Stored first, so that Spark sees when they are few and leaves the wide raw rows unshuffled.
+        # Stored first, so that Spark sees if they are few and needn't shuffle the wide raw rows.
         rejected = keep(self.rejected(parsed), "rejected")
         with_cells = rejected.join(raw.drop("source_file"), "row_id")
         return with_cells.selectExpr(*rejected.columns, f"map({entries}) AS raw_cells")

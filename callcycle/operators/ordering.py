@@ -71,7 +71,8 @@ class GroupOrder:
         sorted_rows = keep(
             rows.repartitionByRange(*sort_key)
             .sortWithinPartitions(*sort_key)
-            .withColumns({"slice": F.spark_partition_id(), "slot": F.monotonically_increasing_id()}),
+            .withColumn("slice", F.spark_partition_id())
+            .withColumn("slot", F.monotonically_increasing_id()),
             "sorted_groups",
         )
         slice_key = [*self._group, "slice"]

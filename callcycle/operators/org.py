@@ -55,7 +55,7 @@ def level_names(org_base: DataFrame) -> DataFrame:
 def with_names(chains: DataFrame, org_base: DataFrame) -> DataFrame:
     """Chains with the names at all four levels. A code has the name of its first row."""
     names = level_names(org_base).groupBy("level", "code").agg(*named(name="min_by(name, row_id)"))
-    codes = ", ".join(f"'{level}', {code}" for level, code in zip(ORG_LEVELS, [*CHAIN_IDS, "rep_id"]))
+    codes = "'n1', n1_id, 'n2', n2_id, 'n3', n3_id, 'n4', rep_id"
     per_level = {f"{n}_name": f"max(name) FILTER (WHERE level = '{n}')" for n in ORG_LEVELS}
     return (
         chains.selectExpr("*", f"stack(4, {codes}) AS (level, code)")

@@ -204,7 +204,9 @@ def _billing_rows(
     return rows.withColumns(derived).drop("label", "empty")
 
 
-def _typed(raw: DataFrame, deciding: Mapping[str, Column | str], **others: Column | str) -> DataFrame:
+def _typed(
+    raw: DataFrame, deciding: Mapping[str, Column | str], **others: Column | str
+) -> DataFrame:
     """Lineage and typed columns.
 
     The columns that decide a row's outcome pass through a one-row generator. Spark doesn't push

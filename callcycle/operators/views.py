@@ -146,7 +146,9 @@ def view_scorecards(
             pct_stores_invoiced=flags.percent("invoiced_stores", "n_stores"),
             mean_minutes="try_divide(minutes_sum, paired_visits)",
             to_go=f"cast(budget - invoiced AS {MONEY})",
-            adherence_band=flags.traffic_light("visited_to_date", "planned", rules.adherence_limits),
+            adherence_band=flags.traffic_light(
+                "visited_to_date", "planned", rules.adherence_limits
+            ),
             target_band=flags.traffic_light(
                 "100 * invoiced", "budget * target_pct", rules.target_limits
             ),

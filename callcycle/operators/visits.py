@@ -69,7 +69,7 @@ def store_visits(
 
 
 def untimed_visits(events: DataFrame) -> DataFrame:
-    """Each event in the shape of a visit of its own, for questions that only ask who was where when.
+    """Each event in the shape of a visit, for questions that only ask who was where on which day.
 
     Neither repeated lines nor the order of events can change those answers, so this needs no
     shuffle and no de-duplication.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -18,8 +19,8 @@ from callcycle.quality.findings import enforce
 from callcycle.session import concurrently
 from callcycle.storage.versions import Version, Versions
 
-MONTHLY_TABLES = ("fact_plan", "fact_visit", "fact_order", "dim_calendar", "store_month", "rep_daily")
-TIMELESS_TABLES = ("dim_store", "dim_rep", "dim_view")
+MONTHLY_TABLES = "fact_plan fact_visit fact_order dim_calendar store_month rep_daily".split()
+TIMELESS_TABLES = "dim_store dim_rep dim_view".split()
 
 
 def new_run_id() -> str:
@@ -53,11 +54,20 @@ def additivity(model: Model) -> DataFrame:
     )
 
 
-def write_tables(model: Model, version: Version, run_id: str) -> None:
-    """Write the nine tables, stamped with the run id and partitioned by month where they have one."""
+def prove(model: Model, *proofs: Callable[[Model], DataFrame]) -> None:
+    """Stop the job unless these proofs, such as :func:`conservation`, all hold."""
+
+    def check(proof: Callable[[Model], DataFrame]) -> None:
+        enforce(integrity.mismatch_findings(proof(model), proof.__name__))
+
+    concurrently(model.spark, (partial(check, proof) for proof in proofs))
+
+
+def write_tables(model: Model, version: Version) -> None:
+    """Write the nine tables, stamped with the version's run id and partitioned by month."""
 
     def write(name: str) -> None:
-        rows = getattr(model, name).withColumn("run_id", F.lit(run_id))
+        rows = getattr(model, name).withColumn("run_id", F.lit(version.notes["run_id"]))
         version.write(f"curated/{name}", rows, ["month"] if name in MONTHLY_TABLES else [])
 
     concurrently(model.spark, (partial(write, name) for name in MONTHLY_TABLES + TIMELESS_TABLES))
@@ -65,10 +75,9 @@ def write_tables(model: Model, version: Version, run_id: str) -> None:
 
 def build_curated(model: Model, folder: str) -> Version:
     """Replace all nine tables at once with a new version; nothing is written if a proof fails."""
-    enforce(integrity.mismatch_findings(conservation(model), "conservation"))
-    run_id = new_run_id()
-    with Versions(model.spark, folder).new(run_id=run_id) as version:
-        write_tables(model, version, run_id)
+    prove(model, conservation)
+    with Versions(model.spark, folder).new(run_id=new_run_id()) as version:
+        write_tables(model, version)
     return version
 
 
@@ -76,10 +85,10 @@ def table_sizes(version: Version) -> DataFrame:
     """Read the curated tables back: rows per table and month, with events and order value."""
 
     def sizes(name: str) -> DataFrame:
+        events = "sum(n_checkins + n_checkouts)" if name == "fact_visit" else "NULL"
+        value = "sum(order_total)" if name == "fact_order" else "NULL"
         measures = named(
-            n_rows="count(*)",
-            n_events="sum(n_checkins + n_checkouts)" if name == "fact_visit" else "bigint(NULL)",
-            order_value=f"cast({'sum(order_total)' if name == 'fact_order' else 'NULL'} AS {MONEY})",
+            n_rows="count(*)", n_events=f"bigint({events})", order_value=f"cast({value} AS {MONEY})"
         )
         rows = version.read(f"curated/{name}")
         if name in MONTHLY_TABLES:

@@ -32,7 +32,7 @@ def save_inventory(files: DataFrame, folder: str) -> DataFrame:
     return version.read("manifest")
 
 
-def scan_inbox(files: DataFrame, folder: str, kinds: tuple[str, ...] = tuple(INBOX_LAYOUTS)) -> Scan:
+def scan_inbox(files: DataFrame, folder: str, kinds: tuple[str, ...]) -> Scan:
     """Decode the eligible files of some kinds, and list the unreadable ones with the reason."""
     layouts = {kind: INBOX_LAYOUTS[kind] for kind in kinds}
     scan = scan_files(inbox.eligible(files, layouts), layouts)
@@ -58,8 +58,8 @@ def land_files(files: DataFrame, folder: str, listed_at: datetime, strict: bool
     """Turn delivered files of all kinds into a landing zone, as a new version under ``folder``.
 
     The version's path is the input of every other job. Cells are landed as they are; only a file
-    that is unreadable or lacks a column is left out with a warning, or stops the job in strict mode.
-    The version's table ``files`` has each file's verdict.
+    that is unreadable or lacks a column is left out with a warning, or stops the job in strict
+    mode. The version's table ``files`` has each file's verdict.
 
     Args:
         files: Paths and bytes. Billing exports are told apart by their names: ``summary``,
@@ -83,7 +83,7 @@ def land_files(files: DataFrame, folder: str, listed_at: datetime, strict: bool
     def write_rows(kind: str) -> None:
         table = LANDING_LAYOUTS[kind].table
         raw = scan.named_rows(conformed, kind).join(first_ids, "source_file")
-        landed = {name: _landed(raw, name, as_type) for name, as_type in EXTRACT_CELLS[table].items()}
+        landed = {name: _landed(raw, name, form) for name, form in EXTRACT_CELLS[table].items()}
         lineage = named(row_id="first_id + row_id", source_file="source_file")
         version.write(f"{table}.parquet", raw.select(*lineage, *named(**landed)))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +35,12 @@ VISITS = ("events", "event_order")
 ORG = ("plan", "positions", "org_base", "chains")
 NAMED_ORG = ("plan", "positions", "org_base", "named_chains")
 BILLING = ("summary", "targets")
+CUBE = (*ACTIVITY, *VISITS, *BILLING, "visits", "periods")
 
 # What the KPIs read from each source. Parsing text is the costliest step of all, so a model read
 # straight from the landing zone only has further columns where they are asked for as *details*.
 _CORE_COLUMNS = {
-    ingest.CHECKINS: "row_id login store_id ts kind event_date month",
+    ingest.CHECKINS: "login store_id kind event_date month",
     ingest.ORDERS: "month store_id issue_date order_status order_total quantity",
     ingest.PLAN: "month store_id rep_id channel planned_date",
     ingest.POSITIONS: "rep_id login closed_on active",
@@ -50,10 +51,20 @@ _CORE_COLUMNS = {
     ingest.BACKLOG: "month store_id backlog",
     ingest.INVOICES: "month store_id invoice_date revenue",
 }
-STORE_NAMES = ("store_name", "city")
+STORE_NAMES = ("store_name", "city", "ts")
 REP_NAMES = ("row_id", "rep_name")
 
 
+def _columns_read(source: ingest.Source, rules: Rules, timed: bool) -> list[str]:
+    """A source's core columns, and those that the rules and the pairing of events add."""
+    columns = [*_CORE_COLUMNS[source].split(), rules.value_column]
+    if source is ingest.CHECKINS and timed:
+        columns += ["row_id", "ts"]
+    if source is ingest.PLAN and rules.link_plan_by == "name":
+        columns += ["rep_name"]
+    return columns
+
+
 def _table(build: Callable) -> property:
     """A property that is built once, by whichever thread asks first, and stored if shared."""
 
@@ -62,9 +73,12 @@ def _table(build: Callable) -> property:
         name = build.__name__
         with model._locks.setdefault(name, threading.Lock()):
             if name not in model._tables:
-                table = build(model)
-                store = name in model._shared and isinstance(table, DataFrame)
-                model._tables[name] = keep(table, name) if store and not table.isLocal() else table
+                model._tables[name] = build(model)
+            if name in model._shared and name not in model._stored:
+                table = model._tables[name]
+                if isinstance(table, DataFrame) and not table.isLocal():
+                    model._tables[name] = keep(table, name)
+                model._stored.add(name)
         return model._tables[name]
 
     return property(get)
@@ -94,6 +108,7 @@ class Model:
         self._tables: dict[str, object] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._shared: set[str] = set()
+        self._stored: set[str] = set()
 
     @classmethod
     def from_landing(
@@ -113,7 +128,6 @@ class Model:
         """
         landing = Landing(spark, folder)
         timed = timed or rules.minimum_minutes is not None
-        read_by_rules = (rules.value_column, "rep_name" if rules.link_plan_by == "name" else "rep_id")
 
         def load(source: ingest.Source) -> DataFrame:
             parsed = source.parsed(landing, rules)
@@ -121,17 +135,22 @@ class Model:
             rows = ingest.usable(parsed) if with_repeats else source.accepted(parsed)
             if details is None:
                 return rows
-            wanted = {*_CORE_COLUMNS[source].split(), *details, *read_by_rules}
+            wanted = {*_columns_read(source, rules, timed), *details}
             return rows.select([column for column in rows.columns if column in wanted])
 
         return cls(spark, load, rules, timed)
 
-    @classmethod
-    def from_tables(
-        cls, spark: SparkSession, accepted: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES
-    ) -> Model:
-        """A model over typed tables, such as staged ones, keyed by their landing table's name."""
-        return cls(spark, lambda source: accepted[source.table], rules)
+    def under_hierarchy(self, org_base: DataFrame) -> Model:
+        """The same business under another hierarchy, reusing this model's plan and positions."""
+
+        def load(source: ingest.Source) -> DataFrame:
+            if source is ingest.PLAN:
+                return self.share("plan").plan
+            if source is ingest.POSITIONS:
+                return self.share("positions").positions
+            return org_base if source is ingest.ORG_BASE else self._load(source)
+
+        return Model(self.spark, load, self.rules, self._timed)
 
     def share(self, *names: str) -> Model:
         """Compute these tables now, side by side, and let all later steps read stored copies."""

@@ -9,10 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callcycle.functions import flags
 from callcycle.operators import calendar, documents, store_lists, stores, timelines, views
+from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.relational import in_months_of, stack
 from callcycle.operators.views import VIEW_KEY, VIEW_MONTH
-from callcycle.plans.model import ACTIVITY, BILLING, NAMED_ORG, VISITS, Model
+from callcycle.plans.model import CUBE, NAMED_ORG, Model
 from callcycle.quality import audits
 from callcycle.quality.findings import as_findings, review
 from callcycle.session import concurrently
@@ -21,7 +23,7 @@ from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
 
 # The model's tables that building reports reads more than once.
-SHARED_TABLES = (*ACTIVITY, *VISITS, *NAMED_ORG, *BILLING, "invoices", "visits", "periods", "view_reps")
+SHARED_TABLES = (*CUBE, *NAMED_ORG, "invoices", "view_reps")
 _HOURS = ["work_date", "n_stores", "first_checkin", "last_checkout", "paired_visits", "minutes_sum"]
 
 
@@ -50,10 +52,11 @@ class Reports:
 
 def listed_stores(model: Model) -> DataFrame:
     """The planned stores of the reported months, as store lists show them."""
-    planned = in_months_of(model.fact_plan, model.months)
-    stores_in_months = planned.select("store_id", "month", "rep_id", "planned_date", "tracked")
+    planned = in_months_of(model.plan, model.months).select(
+        *STORE_MONTH, "rep_id", "planned_date", flags.is_tracked(model.rules).alias("tracked")
+    )
     names = model.dim_store.select("store_id", "store_name", "city")
-    return stores_in_months.join(names, "store_id", "left")
+    return planned.join(names, "store_id", "left")
 
 
 def assemble(model: Model) -> Reports:
@@ -115,8 +118,9 @@ def failed_views(reports: Reports, model: Model) -> DataFrame:
     return stack(concurrently(model.spark, (partial(run, audit) for audit in faults)))
 
 
-def write_reports(reports: Reports, failed: DataFrame, version: Version) -> None:
-    """Write one folder per view that passed, and list and log those that are withheld."""
+def audit_and_write(reports: Reports, model: Model, version: Version) -> None:
+    """Write one folder per view that passes the audits, and list and log those withheld."""
+    failed = failed_views(reports, model)
     sound = reports.as_one_table().join(failed, VIEW_KEY, "left_anti")
     withheld = as_findings(failed, "failed_views", "view_level || ' ' || view_code")
     *_, version.notes["failed_views"] = concurrently(
@@ -130,14 +134,20 @@ def write_reports(reports: Reports, failed: DataFrame, version: Version) -> None
 
 
 def build_reports(model: Model, folder: str) -> Reports:
-    """Assemble, audit and write all reports as a new version, which has no view from earlier runs."""
+    """Assemble, audit and write all reports as a new version, free of earlier runs' views."""
     reports = assemble(model)
-    failed = failed_views(reports, model)
     with Versions(model.spark, folder).new() as version:
-        write_reports(reports, failed, version)
+        audit_and_write(reports, model, version)
     return reports
 
 
+def export_timelines(model: Model, folder: str) -> None:
+    """Write the nested timelines of every planned store and month, reported or not."""
+    nested = timelines.nested_timelines(model.plan.select(STORE_MONTH), model.timeline_entries)
+    with Versions(model.spark, folder).new() as version:
+        version.write("store_timelines", nested, ["month"])
+
+
 def export_store_lists(model: Model, folder: str) -> DataFrame:
     """Write each view's store list as CSV in its own folder, and return the numbered stores.
 
@@ -150,9 +160,9 @@ def export_store_lists(model: Model, folder: str) -> DataFrame:
     listed = keep(store_lists.numbered_stores(shown, model.view_reps), "numbered_stores")
     order = [*VIEW_MONTH, "list_no"]
     fields = [field.alias(name) for name, field in store_lists.export_fields().items()]
-    lines = listed.repartitionByRange(*order).sortWithinPartitions(*order).select(*VIEW_KEY, *fields)
+    lines = listed.repartitionByRange(*order).sortWithinPartitions(*order)
     with Versions(model.spark, folder).new() as version:
-        version.write_list("store_lists", lines, partition_by=VIEW_KEY)
+        version.write_csv("store_lists", lines.select(*VIEW_KEY, *fields), partition_by=VIEW_KEY)
     return listed
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from callcycle.operators import ingest
 from callcycle.operators.relational import stack
 from callcycle.plans.model import Model
-from callcycle.quality import billing, exceptions, extracts
+from callcycle.quality import billing, exceptions, extracts, organisation
 from callcycle.quality.findings import FATAL, WARNING, as_findings, enforce, review
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
@@ -27,7 +27,7 @@ _VISIT_LIST_COLUMNS = """
 
 
 def preflight(landing: Landing, rules: Rules = DEFAULT_RULES, strict: bool = False) -> DataFrame:
-    """Each branch's deliveries. In strict mode a missing source stops the job; a stale one warns."""
+    """Each branch's deliveries. In strict mode a missing one stops the job; a stale one warns."""
     deliveries = branch_deliveries(landing.read("file_listing"), rules)
     if strict:
         enforce(delivery_findings(deliveries))
@@ -80,6 +80,14 @@ def build_quality_report(model: Model, folder: str) -> DataFrame:
         return write_quality_report(model, version)
 
 
+def list_owner_mismatches(model: Model, folder: str) -> DataFrame:
+    """Write and return the planned stores that the hierarchy gives to another rep or lacks."""
+    mismatches = keep(organisation.owner_mismatches(model.plan, model.org_base), "mismatches")
+    with Versions(model.spark, folder).new() as version:
+        write_lists(version, {"owner_mismatches": mismatches})
+    return mismatches
+
+
 def billing_lists(model: Model) -> dict[str, DataFrame]:
     """The lists of billing disagreements, by file name."""
     return {

@@ -178,9 +178,9 @@ def billing_folders(parsed: Mapping[Source, DataFrame]) -> DataFrame:
     """
     n_exports = len(ingest.BILLING_EXPORTS)
     contents = stack(
-        parsed[source].selectExpr("source_file", "month", "note", f"{1 << bit} AS export").distinct()
+        parsed[source].selectExpr("source_file", "month", "note", f"{1 << bit} AS export")
         for bit, source in enumerate(ingest.BILLING_EXPORTS)
-    )
+    ).distinct()
     in_some_only = f"bit_count(exports) < {n_exports}"
     folders = (
         contents.groupBy(paths.parent("source_file").alias("folder"), "month", "note")
@@ -220,7 +220,7 @@ def billing_folder_findings(folders: DataFrame) -> DataFrame:
 
 
 def file_profile(source: Source, parsed: DataFrame) -> DataFrame:
-    """Every row of each plan, check-in or order file, accounted for as dropped, rejected or kept."""
+    """Every row of each plan, check-in or order file, counted as dropped, rejected or kept."""
     is_events = source is ingest.CHECKINS
     day = _FEED_DATES[source.table]
     order_total = "order_total" if source is ingest.ORDERS else "NULL"
@@ -289,5 +289,6 @@ def source_findings(
         conflicts = org_name_conflicts(source.accepted(parsed))
         found.append(as_findings(conflicts, "dependencies", "code"))
     if source is ingest.TARGETS:
-        found.append(as_findings(files_without_revenue(parsed), "no_revenue_targets", "source_file"))
+        useless = files_without_revenue(parsed)
+        found.append(as_findings(useless, "no_revenue_targets", "source_file"))
     return found

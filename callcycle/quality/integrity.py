@@ -42,11 +42,12 @@ def conservation(
         facts: The plan, visit and order facts made from them.
     """
     (plan, events, orders), (fact_plan, fact_visit, fact_order) = sources, facts
+    order_sums = {"rows": "count(*)", "order_value": "sum(order_total)"}
     expected = stack(
         [
             _monthly(plan, "fact_plan", rows="count(*)"),
             _monthly(events, "fact_visit", events="count(*)"),
-            _monthly(orders, "fact_order", rows="count(*)", order_value="sum(order_total)"),
+            _monthly(orders, "fact_order", **order_sums),
         ]
     )
     known = dim_store.selectExpr("store_id", "true AS known")
@@ -68,9 +69,7 @@ def conservation(
         [
             measured(fact_plan, "fact_plan", STORE_MONTH, rows="count(*)"),
             measured(fact_visit, "fact_visit", VISIT_KEY, events="sum(n_checkins + n_checkouts)"),
-            measured(
-                fact_order, "fact_order", ["order_id"], rows="count(*)", order_value="sum(order_total)"
-            ),
+            measured(fact_order, "fact_order", ["order_id"], **order_sums),
         ]
     )
     sides = stack(
@@ -109,7 +108,9 @@ def additivity(
             to_date.where("end_date <= as_of").selectExpr(
                 "month", "'daily' AS cut", *_CUTS["daily"]
             ),
-            adherence.selectExpr("month", "'adherence' AS cut", "visited_stores AS visited_to_date"),
+            adherence.selectExpr(
+                "month", "'adherence' AS cut", "visited_stores AS visited_to_date"
+            ),
         ]
     )
     measures = [*_LEVEL_MEASURES, "visited_to_date"]
@@ -118,6 +119,7 @@ def additivity(
 
     gaps = {level: f"bool_or({code} IS NULL)" for level, code in ORG_CODES.items()}
     unplaced = fact_plan.groupBy("month").agg(*named(**gaps))
+    skipped = unplaced.unpivot("month", list(gaps), "cut", "skipped")
     cases = [
         f"'{cut}', '{measure}', cast({measure} AS {MONEY})"
         for cut, cut_measures in _CUTS.items()
@@ -128,7 +130,7 @@ def additivity(
             "month", f"stack({len(cases)}, {', '.join(cases)}) AS (cut, measure, total_value)"
         )
         .join(F.broadcast(parts), ["month", "cut", "measure"], "left")
-        .join(F.broadcast(unplaced.unpivot("month", None, "cut", "skipped")), ["month", "cut"], "left")
+        .join(F.broadcast(skipped), ["month", "cut"], "left")
         .withColumn("parts_value", F.expr("coalesce(parts_value, 0)"))
         .selectExpr(
             "month",

@@ -10,7 +10,6 @@ from callcycle.quality import billing, exceptions, integrity, organisation
 from callcycle.quality.findings import enforce, review
 from callcycle.sources.landing import Landing
 from callcycle.storage.scratch import keep, scratch_folder
-from callcycle.storage.versions import Versions
 
 
 def visit_exceptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,10 +66,7 @@ def rep_name_drift(spark: SparkSession, folder: str) -> DataFrame:
 def owner_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Planned stores that the hierarchy gives to another rep or lacks; also written as CSV."""
     model = Model.from_landing(spark, folder)
-    mismatches = keep(organisation.owner_mismatches(model.plan, model.org_base))
-    with Versions(spark, scratch_folder(spark, "owners")).new() as version:
-        reviews.write_lists(version, {"owner_mismatches": mismatches})
-    return mismatches
+    return reviews.list_owner_mismatches(model, scratch_folder(spark, "owners"))
 
 
 def name_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +85,8 @@ def key_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def sellin_diffs(spark: SparkSession, folder: str) -> DataFrame:
     """Stores whose billing summary disagrees with the backlog, the invoices or the targets."""
-    return billing.sellin_diffs(Model.from_landing(spark, folder).share("summary", "targets").billing)
+    model = Model.from_landing(spark, folder).share("summary", "targets")
+    return billing.sellin_diffs(model.billing)
 
 
 def sellin_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ SQL_FOLDER = Path(__file__).parent / "sql"
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
 _TRIMMED = f"regexp_replace(@, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 _SPACED = f"regexp_replace({_TRIMMED}, '{_SPACE}+', ' ', 'g')"
+_DIGITS = r"regexp_replace(regexp_replace(@, '\.0+$', ''), '\D', '', 'g')"
 _DAY = r"\d{1,2}/\d{1,2}/\d{4}"
 
 
@@ -31,7 +32,7 @@ SHORTHANDS = {
     "trimmed": _TRIMMED,
     "as_text": _unless_placeholder(f"upper({_SPACED})"),
     "as_cased_text": _unless_placeholder(_SPACED),
-    "as_code": r"nullif(ltrim(regexp_replace(regexp_replace(@, '\.0+$', ''), '\D', '', 'g'), '0'), '')",
+    "as_code": f"nullif(ltrim({_DIGITS}, '0'), '')",
     "as_amount": _if_like(
         f"replace({_TRIMMED}, '.', '')",
         r"[+-]?\d+(,\d+)?",
@@ -51,7 +52,8 @@ SHORTHANDS = {
 
 def expected_sql(name: str, *more_folders: Path) -> str:
     """One self-contained statement for a query, with the files that it reads as its WITH clause."""
-    files = {path.stem: path for folder in (SQL_FOLDER, *more_folders) for path in folder.glob("*.sql")}
+    folders = (SQL_FOLDER, *more_folders)
+    files = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
     texts, reads, pending = {}, {}, [name]
     while pending:
         current = pending.pop()
@@ -59,7 +61,8 @@ def expected_sql(name: str, *more_folders: Path) -> str:
         mentioned = re.findall(r"\b(?:FROM|JOIN) (\w+)", texts[current])
         reads[current] = sorted(files.keys() & mentioned)
         pending += [other for other in reads[current] if other not in texts]
-    steps = [f"{step} AS MATERIALIZED (\n{texts[step]})" for step in TopologicalSorter(reads).static_order()]
+    in_order = TopologicalSorter(reads).static_order()
+    steps = [f"{step} AS MATERIALIZED (\n{texts[step]})" for step in in_order]
     statement = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
     return re.sub(
         rf"\b({'|'.join(SHORTHANDS)})\(([\w.]+)\)",

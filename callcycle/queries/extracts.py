@@ -47,7 +47,8 @@ def ingest_route_plan(spark: SparkSession, folder: str, *, strict: bool = False)
 
 def ingest_positions(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Rep positions with their app login and closing date."""
-    return _staged(spark, folder, ingest.POSITIONS, strict, "rep_id login app_name closed_on active")
+    columns = "rep_id login app_name closed_on active"
+    return _staged(spark, folder, ingest.POSITIONS, strict, columns)
 
 
 def ingest_org_base(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
@@ -58,7 +59,8 @@ def ingest_org_base(spark: SparkSession, folder: str, *, strict: bool = False) -
 
 def ingest_store_registry(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """The latest snapshot of store names, with repeats collapsed and conflicts flagged."""
-    return _staged(spark, folder, ingest.REGISTRY, strict, "store_id store_name n_rows name_conflict")
+    columns = "store_id store_name n_rows name_conflict"
+    return _staged(spark, folder, ingest.REGISTRY, strict, columns)
 
 
 def ingest_targets(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
@@ -89,7 +91,8 @@ def ingest_sellin_invoices(spark: SparkSession, folder: str, *, strict: bool = F
 def rejected_rows(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """The quarantine of all ten sources: each refused row with its reason."""
     output = scratch_folder(spark, "quarantine")
-    return staging.quarantine_sources(Landing(spark, folder), output, strict=strict).drop("raw_cells")
+    quarantine = staging.quarantine_sources(Landing(spark, folder), output, strict=strict)
+    return quarantine.drop("raw_cells")
 
 
 def ingest_profile(spark: SparkSession, folder: str) -> DataFrame:

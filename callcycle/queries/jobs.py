@@ -52,7 +52,7 @@ def _superseded(landing: Landing, source: ingest.Source) -> DataFrame:
 
 
 def replace_order_months(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the superseded orders, apply the live ones, and count the changes per branch and month."""
+    """Store the superseded orders, apply the live ones, and count changes per branch and month."""
     landing = Landing(spark, folder)
     table = incremental.order_month_table(spark, scratch_folder(spark, "orders"))
     incremental.replace_order_months(table, _superseded(landing, ingest.ORDERS))

@@ -8,7 +8,7 @@ from callcycle.operators import calendar, kpis, revenue, workdays
 from callcycle.operators.calendar import PERIOD_KEY
 from callcycle.operators.cube import CUBE_MEASURES
 from callcycle.operators.org import with_managers
-from callcycle.plans.model import ACTIVITY, BILLING, ORG, VISITS, Model
+from callcycle.plans.model import ACTIVITY, BILLING, CUBE, ORG, VISITS, Model
 from callcycle.rules import Rules
 
 
@@ -30,7 +30,8 @@ def kpis_window_rule(spark: SparkSession, folder: str) -> DataFrame:
     model = Model.from_landing(spark, folder, Rules(order_rule="window"), timed=False)
     model.share(*ACTIVITY, *ORG)
     stores = kpis.clustered(with_managers(model.activity, model.chains), "n3_id")
-    return kpis.route_kpis(stores, model.periods.select(*PERIOD_KEY, "days"), ["n3_id"], model.rules)
+    periods = model.periods.select(*PERIOD_KEY, "days")
+    return kpis.route_kpis(stores, periods, ["n3_id"], model.rules)
 
 
 def kpis_monday_weeks(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +96,5 @@ def sellin_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The 19 execution, time and revenue measures per rep and period."""
-    model = Model.from_landing(spark, folder)
-    model.share(*ACTIVITY, *VISITS, *BILLING, "visits", "periods")
+    model = Model.from_landing(spark, folder).share(*CUBE)
     return model.rep_cube(model.periods).select(*PERIOD_KEY, "rep_id", *CUBE_MEASURES)

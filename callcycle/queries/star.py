@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callcycle.operators import calendar, org, stores, timelines, visits
-from callcycle.operators.facts import STORE_MONTH
+from callcycle.operators import calendar, org, stores, visits
+from callcycle.plans import reports
 from callcycle.plans.model import ACTIVITY, ORG, REP_NAMES, STORE_NAMES, VISITS, Model
 from callcycle.quality.findings import as_findings, enforce
 from callcycle.storage.scratch import scratch_folder
-from callcycle.storage.versions import Versions
 
 
 def visit_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +18,7 @@ def visit_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """One visit per login, store and day, with its events, its longest stay and whether it counts."""
+    """One visit per login, store and day: its events, its longest stay and whether it counts."""
     model = Model.from_landing(spark, folder, details=["user_name"]).share(*VISITS)
     columns = """login store_id visit_date month user_name first_event last_event first_checkin
                  last_checkout n_checkins n_checkouts n_pairs minutes counted"""
@@ -43,7 +42,7 @@ def fact_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_org_chain(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
-    """Each position's supervisor, manager and head. Strict mode needs exactly one chain for each."""
+    """Each position's supervisor, manager and head. Strict mode needs one chain for each."""
     chains = Model.from_landing(spark, folder).share("org_base").named_chains
     if strict:
         enforce(as_findings(chains.where("n_chains != 1"), "no_chain", "rep_id"))
@@ -120,7 +119,5 @@ def store_situation(spark: SparkSession, folder: str) -> DataFrame:
 def store_timelines(spark: SparkSession, folder: str) -> DataFrame:
     """Each planned store's visits, orders and invoices by day; also written as nested records."""
     model = Model.from_landing(spark, folder).share(*VISITS, "plan")
-    nested = timelines.nested_timelines(model.plan.select(STORE_MONTH), model.timeline_entries)
-    with Versions(spark, scratch_folder(spark, "timelines")).new() as version:
-        version.write("store_timelines", nested, ["month"])
+    reports.export_timelines(model, scratch_folder(spark, "timelines"))
     return model.timeline_entries

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from callcycle.analysis import behaviour, estimates, propensity, territories
 from callcycle.operators import kpis
 from callcycle.operators.org import with_managers
+from callcycle.plans import forecasts
 from callcycle.plans.model import ACTIVITY, ORG, VISITS, Model
-from callcycle.storage.scratch import keep, scratch_folder
-from callcycle.storage.versions import Versions
-
-log = logging.getLogger(__name__)
+from callcycle.storage.scratch import scratch_folder
 
 
 def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,19 +65,6 @@ def fit_week_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's chance of ordering in the latest closed month, learned from earlier months.
-
-    That month is held out, so the quality that is logged and saved with the model is a fair test.
-    """
+    """Each store's chance of ordering in the latest closed month, learned from earlier months."""
     model = Model.from_landing(spark, folder, details=propensity.PLAN_FEATURES, timed=False)
-    model.share(*ACTIVITY)
-    held_out = max((row.month for row in model.months.collect() if row.closed), default=None)
-    cases = keep(propensity.propensity_cases(model.plan, model.visits, model.orders), "cases")
-    forecast = propensity.forecast_month(cases, held_out)
-    scores = keep(forecast.scores, "scores")
-    quality = propensity.held_out_quality(scores)
-    log.info("order propensity for %s: %s", held_out, quality)
-    with Versions(spark, scratch_folder(spark, "propensity")).new(quality=quality) as version:
-        if forecast.model:
-            forecast.model.save(f"{version.path}/model")
-    return scores
+    return forecasts.fit_order_propensity(model.share(*ACTIVITY), scratch_folder(spark, "forecast"))

@@ -6,7 +6,7 @@ unclosed quote. Here every file has its own header and a damaged file has to be
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.operators.relational import named
@@ -65,7 +65,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unquoted(field):
+def _unquoted(field: Column) -> Column:
     inside = F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)', 1)
     after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
     content = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)

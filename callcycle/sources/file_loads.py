@@ -31,19 +31,18 @@ def load_order_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> FileLoad
     conformed, raw = _read(files, "orders")
     parsed = keep(parsing.parse_orders(raw, rules), "order_rows")
     is_footer = f"outcome = '{parsing.FOOTER}'"
-    totals_agree = " AND ".join(
-        f"abs(sum(if({is_footer}, {measure}, NULL)) - {money_sum(f'if({is_footer}, 0, {measure})')})"
-        f" <= {rules.total_tolerance}"
+    gaps = [
+        f"sum(if({is_footer}, {measure}, NULL)) - {money_sum(measure, where=f'NOT {is_footer}')}"
         for measure in CONTROL_MEASURES["order_log"]
-    )
+    ]
     content = parsed.groupBy(F.col("source_file").alias("file_path")).agg(
         *named(
             n_footers=f"count_if({is_footer})",
-            totals_agree=totals_agree,
+            totals_agree=" AND ".join(f"abs({gap}) <= {rules.total_tolerance}" for gap in gaps),
             incomplete=f"bool_or(outcome = '{parsing.MISSING_REQUIRED}')",
             n_orders="count(order_id)",
             n_keys="count(DISTINCT order_id)",
-            order_value=money_sum(f"if({is_footer}, 0, order_total)"),
+            order_value=money_sum("order_total", where=f"NOT {is_footer}"),
         )
     )
     verdict = """CASE WHEN fault IS NOT NULL THEN fault

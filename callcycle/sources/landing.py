@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callcycle.operators.relational import local_table
 from callcycle.storage.folders import Location
 
+log = logging.getLogger(__name__)
+
 _DECIMAL = "decimal(18,4)"
 _LINEAGE = {"row_id": "bigint", "source_file": "string"}
 
@@ -109,8 +113,8 @@ class Landing:
     def read(self, table: str) -> DataFrame:
         """A table under its declared schema."""
         if table in OPTIONAL_TABLES and not Location(self.spark, self.path(table)).exists():
-            nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in COLUMNS[table].items()]
-            return self.spark.range(0).selectExpr(*nulls)
+            log.warning("%s is absent and reads as empty", self.path(table))
+            return local_table(self.spark, [], schema_of(table))
         return self.spark.read.schema(schema_of(table)).parquet(self.path(table))
 
     def read_for_parsing(

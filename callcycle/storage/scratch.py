@@ -32,7 +32,8 @@ def keep(rows: DataFrame, purpose: str = "table") -> DataFrame:
     columns, and gives Spark true sizes from which to choose its joins.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    # Dictionaries slow the write, and make a table look far smaller than it is in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

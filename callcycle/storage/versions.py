@@ -56,15 +56,19 @@ class Version:
         schema = StructType.fromJson(self.schemas[name])
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(schema.names)
 
-    def write_list(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write a list for spreadsheet users: UTF-8 CSV with semicolons and decimal commas."""
+    def write_list(self, name: str, rows: DataFrame) -> None:
+        """Write a list for spreadsheet users, with decimal commas and no text that would run."""
         shown = {}
         for column in rows.schema:
             if isinstance(column.dataType, FractionalType):
                 shown[column.name] = labels.decimal_comma(rows[column.name])
             elif isinstance(column.dataType, StringType):
                 shown[column.name] = labels.formula_guarded(rows[column.name])
-        writer = rows.withColumns(shown).write.partitionBy(*partition_by)
+        self.write_csv(name, rows.withColumns(shown))
+
+    def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write rows as they are and in their order: UTF-8 CSV with semicolons and a header."""
+        writer = rows.write.partitionBy(*partition_by)
         writer.csv(f"{self.path}/{name}", header=True, sep=";", escape='"', emptyValue="")
 
 

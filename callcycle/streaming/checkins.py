@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,7 +60,8 @@ class CheckinIngest:
             touched = self.events.read().join(dates.hint("broadcast"), dates.columns, "left_semi")
             self.activity.replace(daily_activity(touched), batch_id=batch_id)
 
-        concurrently(self._spark, [stage_and_count, lambda: self.quarantine.append(rejected, batch_id)])
+        quarantine = partial(self.quarantine.append, rejected, batch_id)
+        concurrently(self._spark, [stage_and_count, quarantine])
 
 
 class VisitStream:

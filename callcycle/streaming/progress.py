@@ -29,8 +29,9 @@ class PlanProgress:
             raise ValueError("live progress counts single events and can't apply a minimum stay")
         self._folder, self._rules = folder, rules
         self._stores = plan.where(flags.is_tracked(rules)).select(*STORE_MONTH, *ROUTE)
-        self._contacts = StoredTable(plan.sparkSession, f"{folder}/contacts", partition_by=["month"])
-        self.progress = StoredTable(plan.sparkSession, f"{folder}/progress", key=ROUTE)
+        spark = plan.sparkSession
+        self._contacts = StoredTable(spark, f"{folder}/contacts", partition_by=["month"])
+        self.progress = StoredTable(spark, f"{folder}/progress", key=ROUTE)
 
     def start(
         self, checkin_log: DataFrame, order_log: DataFrame, interval: str | None = None

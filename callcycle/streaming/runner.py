@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from callcycle.operators.relational import local_table
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing, schema_of
 from callcycle.storage.scratch import scratch_folder
@@ -40,8 +41,10 @@ def start(
     """
 
     def handle_once_computed(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's batch belongs to a session without adaptive execution. Appending it
+        # to an empty table brings it into the caller's, where hot keys and small files are handled.
         with cached(batch):
-            handle(batch, batch_id)
+            handle(local_table(stream.sparkSession, [], batch.schema).union(batch), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -90,7 +93,8 @@ def replay(
         return range(0) if first is None else range(first, last + 1)
 
     def deliver(table: str, ids: range, number: int) -> None:
-        low, high = (ids.start + (ids.stop - ids.start) * n // deliveries for n in (number, number + 1))
+        span = ids.stop - ids.start
+        low, high = (ids.start + span * step // deliveries for step in (number, number + 1))
         rows = landing.read_for_parsing(table).where(F.col("row_id").between(low, high - 1))
         rows.write.mode("append").parquet(f"{inbox}/{table}")
 

@@ -84,7 +84,8 @@ def planned(store, day, rep=101, month=10, channel="PRESENCIAL", **cells) -> dic
 
 
 def position(rep, login=None, **cells) -> dict:
-    return {"source_file": "shared/positions/all.xlsx", "rep_code": str(rep), "login": login} | cells
+    file = "shared/positions/all.xlsx"
+    return {"source_file": file, "rep_code": str(rep), "login": login} | cells
 
 
 def placed(store, rep, supervisor=2110, manager=21000, head=20, **cells) -> dict:
@@ -128,7 +129,8 @@ def invoice(number, store, day, revenue, **cells) -> dict:
 
 
 def _export(name: str, store) -> dict:
-    return {"source_file": f"b1/sellin/{name}.xlsx", "year_month": "2026/10", "store_code": str(store)}
+    file = f"b1/sellin/{name}.xlsx"
+    return {"source_file": file, "year_month": "2026/10", "store_code": str(store)}
 
 
 def listed(path, day=22, modified=datetime(2026, 10, 22, 8), content="h", size=1) -> dict:
@@ -152,7 +154,7 @@ def inbox_file(path: str, content: bytes) -> dict:
 
 
 def five_stores() -> dict[str, list[dict]]:
-    """October 2026, with data up to Wednesday the 7th: two reps, five planned stores, two others."""
+    """October 2026 up to Wednesday the 7th: two reps, five planned stores, two others."""
     return {
         "route_plan": [
             planned(1, 5),
@@ -211,7 +213,7 @@ def csv_bytes(records: Sequence[Sequence[object]]) -> bytes:
     return "\r\n".join(lines).encode("cp1252")
 
 
-def workbook_bytes(sheets: Mapping[str, Sequence[Sequence[object]] | str], strings: str = "") -> bytes:
+def workbook_bytes(sheets: Mapping[str, Sequence[Sequence] | str], strings: str = "") -> bytes:
     """A workbook from rows of text, numbers and dates, or from a sheet's raw row elements.
 
     Style 1 is a built-in date format, 2 a custom one, and 3 a currency with a ``d`` in its text.

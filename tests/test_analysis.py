@@ -11,10 +11,12 @@ from pyspark.ml import PipelineModel
 
 from callcycle.analysis import propensity, territories
 from callcycle.operators.relational import local_table
+from callcycle.plans.forecasts import fit_order_propensity
 from callcycle.plans.model import ACTIVITY, Model
 from callcycle.queries import studies
 from callcycle.queries.expected import expected_sql
 from callcycle.storage.scratch import keep
+from callcycle.storage.versions import Versions
 from tests.builders import IN, event, order, planned
 from tests.support import rows, run_sql
 
@@ -38,7 +40,8 @@ def test_store_reach_is_within_five_percent(spark, data_dir):
         for month in (row["month"], "(all)"):
             for state in (row["state_code"] or "(none)", "(all)"):
                 groups[month, state].append(row)
-    found = {(r.month, r.state_code): r for r in studies.approx_store_reach(spark, folder).collect()}
+    estimates = studies.approx_store_reach(spark, folder).collect()
+    found = {(row.month, row.state_code): row for row in estimates}
     assert found.keys() == groups.keys()
     for key, events in groups.items():
         assert found[key].n_events == len(events)
@@ -67,8 +70,9 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, data_dir):
 
 
 def test_the_forecast_holds_on_a_month_that_it_has_not_seen(spark, data_dir, tmp_path):
-    folder = data_dir / "sf0.01"
-    forecast = studies.order_propensity(spark, folder)
+    model = Model.from_landing(spark, data_dir / "sf0.01", details=None).share(*ACTIVITY)
+    forecast = fit_order_propensity(model, tmp_path)
+    saved = Versions(spark, tmp_path).latest()
     scores = forecast.collect()
     without_order = sorted(row.score for row in scores if not row.ordered)
     ranks = [
@@ -78,18 +82,16 @@ def test_the_forecast_holds_on_a_month_that_it_has_not_seen(spark, data_dir, tmp
     ]
     auc = fmean(ranks) / len(without_order)
     assert auc >= 0.60
-    assert fmean(r.score for r in scores) == pytest.approx(fmean(r.ordered for r in scores), abs=0.1)
-    assert propensity.held_out_quality(forecast)["auc"] == pytest.approx(auc, abs=0.01)
+    assert abs(fmean(row.score - row.ordered for row in scores)) <= 0.10
+    assert saved.notes["quality"]["auc"] == pytest.approx(auc, abs=0.01)
 
     month = scores[0].month
-    model = Model.from_landing(spark, folder, details=None).share(*ACTIVITY)
     past = (table.where(f"month < '{month}'") for table in (model.visits, model.orders))
     blind = propensity.forecast_month(keep(propensity.propensity_cases(model.plan, *past)), month)
     assert rows(blind.scores, "store_id score") == rows(forecast, "store_id score")
 
-    blind.model.save(str(tmp_path / "model"))
-    restored = PipelineModel.load(str(tmp_path / "model"))
-    assert restored.stages[-1].coefficients == blind.model.stages[-1].coefficients
+    weights = PipelineModel.load(f"{saved.path}/model").stages[-1].coefficients
+    assert list(weights) == pytest.approx(list(blind.model.stages[-1].coefficients))
 
 
 @pytest.mark.parametrize(

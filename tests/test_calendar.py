@@ -52,7 +52,12 @@ def test_other_bands_and_a_month_of_its_own_weights(model):
         week_weights={"A": 50, "B": 50},
         month_weights={"2026-10": {"A": 12.5, "B": 87.5}, "2026-11": {"A": 1, "B": 99}},
     )
-    assert periods_ending(model, 6, rules)[1:] == [("month", 1, 100), ("span", 1, 100), ("week", 6, 87.5)]
+    assert periods_ending(model, 6, rules) == [
+        ("day", 6, 0),
+        ("month", 1, 100),
+        ("span", 1, 100),
+        ("week", 6, 87.5),
+    ]
 
 
 @pytest.mark.parametrize("limit, first", [(12, 1), (3, 7), (0, 10)])

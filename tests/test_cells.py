@@ -81,7 +81,7 @@ CASES = {
     "code in label": (cells.code_in_label, {"A (012) ": "012", "A ( 12)": None, "A (1) B": None}),
     "folded": (
         cells.folded,
-        dict.fromkeys([" Cód.  cliente", "co\N{COMBINING ACUTE ACCENT}d.\ncliente"], "COD. CLIENTE"),
+        {" Cód.  cliente": "COD. CLIENTE", "co\N{COMBINING ACUTE ACCENT}d.\nloja": "COD. LOJA"},
     ),
     "slug": (labels.slug, {"21 - São João (N/S).": "21-sao-joao-n-s"}),
     "folder": (labels.folder_name, {'21 - A/B "C" JR. ': "21 - A-B -C- JR", "x" * 101: "x" * 100}),

@@ -5,7 +5,16 @@ from inspect import getmembers, isfunction
 
 import pytest
 
-from callcycle.queries import checks, deliveries, extracts, jobs, performance, reporting, star, studies
+from callcycle.queries import (
+    checks,
+    deliveries,
+    extracts,
+    jobs,
+    performance,
+    reporting,
+    star,
+    studies,
+)
 from callcycle.queries.expected import SQL_FOLDER, expected_sql
 from tests.support import assert_same_rows, run_sql
 
@@ -25,9 +34,14 @@ def folder(data_dir):
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
     """The selected queries, started a few at a time since each leaves most cores idle."""
-    selected = [t.callspec.params["name"] for t in request.session.items if t.module is request.module]
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in selected]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(lambda q: q(spark, folder).toArrow(), QUERIES[name]) for name in selected}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

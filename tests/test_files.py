@@ -51,7 +51,8 @@ def test_csv_round_trip(inbox_of):
         writer = csv.writer(text, delimiter=";", lineterminator=line_end, quoting=quoting)
         for row_no in range(1, chance.randint(2, 7)):
             size = width if row_no == 1 else chance.randint(1, width)
-            record = ["".join(chance.choices('aã€– ;"\n\r,\\', k=chance.randint(0, 4))) for _ in range(size)]
+            lengths = [chance.randint(0, 4) for _ in range(size)]
+            record = ["".join(chance.choices('aã€– ;"\n\r,\\', k=length)) for length in lengths]
             text.write(line_end * chance.randint(0, 2))
             writer.writerow(record)
             expected += [(path, row_no, *cell) for cell in enumerate(record, start=1) if cell[1]]
@@ -86,7 +87,7 @@ def test_a_damaged_file_is_listed_and_spoils_no_other(spark, inbox_of, tmp_path)
     }
     contents = {path: content for path, (content, _) in damaged.items()}
     sound = {"b/orders/ok.csv": b"a", "b/plan/ok.xlsx": book}
-    scan = files.scan_inbox(inbox_of(contents | sound), tmp_path / "scan")
+    scan = files.scan_inbox(inbox_of(contents | sound), tmp_path / "scan", ("orders", "plan"))
     assert rows(scan.cells(), "file_path") == sorted(sound)
     listed = Versions(spark, tmp_path / "scan").latest().read("unreadable_files")
     assert dict(rows(listed)) == {path: reason for path, (_, reason) in damaged.items()}
@@ -94,7 +95,8 @@ def test_a_damaged_file_is_listed_and_spoils_no_other(spark, inbox_of, tmp_path)
 
 def test_workbook_cells(inbox_of):
     strings = """<si><t> plain\n</t></si>
-        <si><r><t>ri</t></r><r><t>ch_x000D_</t></r><rPh><t>reading aid</t></rPh></si><si><t/></si>"""
+        <si><r><t>ri</t></r><r><t>ch_x000D_</t></r><rPh><t>reading aid</t></rPh></si>
+        <si><t/></si>"""
     sheet = """
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="AB1" t="s"><v>1</v></c></row>
         <row r="2"><c r="A2" s="1"/><c r="B2" t="s"><v>2</v></c></row>
@@ -113,7 +115,7 @@ def test_workbook_cells(inbox_of):
 
 
 def test_drifting_headers(inbox_of):
-    headers = ["x", "Base\n(n4) codigo vend./rca", "LOGIN APP", "Novo login aplicativo", "XNOME APP"]
+    headers = ["x", "Base\n(n4) codigo vend./rca", "LOGIN APP", "O login aplicativo", "XNOME APP"]
     contents = {
         "b/positions/a.xlsx": workbook_bytes({"Hierarquia": [headers]}),
         "b/positions/blank.xlsx": workbook_bytes({"Hierarquia": []}),
@@ -182,8 +184,12 @@ def write_files(folder, contents):
 
 
 def test_a_real_folder_reads_like_the_table(spark, inbox_of, tmp_path):
-    eligible = {"b/orders/a b+100% (1).csv": b"a;b", "b/orders/empty +.csv": b"", "b/plan/ç.xlsx": b"x"}
-    others = ["b/orders/~$a.csv", "b/orders/old/a.csv", "b/orders/a.CSV", "b/plan/a.xlsm", "b/x/a.csv"]
+    eligible = {
+        "b/orders/a b+100% (1).csv": b"a;b",
+        "b/orders/empty +.csv": b"",
+        "b/plan/ç.xlsx": b"x",
+    }
+    others = "b/orders/~$a.csv b/orders/old/a.csv b/orders/a.CSV b/plan/a.xlsm b/x/a.csv".split()
     contents = eligible | dict.fromkeys(others, b"x")
     write_files(tmp_path / "my zone" / "inbox", contents)
     from_folder = rows(deliveries.source_inventory(spark, tmp_path / "my zone"))
@@ -204,8 +210,8 @@ def test_landed_files_give_the_same_cube_as_their_tables(spark, scenario, tmp_pa
         delivered = inbox.read_folder(spark, tmp_path / "in")
         return files.land_files(delivered, tmp_path / "out", datetime(2026, 11, day), strict)
 
-    first = land(3, strict=True)
-    assert rows(performance.kpi_cube(spark, first.path)) == rows(performance.kpi_cube(spark, scenario))
+    landed_cube = performance.kpi_cube(spark, land(3, strict=True).path)
+    assert rows(landed_cube) == rows(performance.kpi_cube(spark, scenario))
 
     write_files(tmp_path / "in", {"b1/orders/11.csv": b"not;an;extract"})
     with pytest.raises(DataQualityError, match="bad_header"):

@@ -109,7 +109,7 @@ def test_any_date_set_matches_counting_store_by_store(spark, landing, order_rule
     plan = {n: (chance.choice(month), chance.randint(1, 6), n % 5 > 0) for n in range(1, 61)}
     seen = [(chance.randint(1, 70), chance.choice(month)) for _ in range(150)] * 2
     seen += [(store, day) for store, (day, *_) in plan.items() if store % 3 == 0]
-    sold = [(chance.randint(1, 70), chance.choice(month), chance.randint(-5, 90)) for _ in range(150)]
+    sold = [(chance.randint(1, 70), chance.choice(month), value) for value in range(-10, 140)]
     day_sets = {f"set{n}": chance.sample(month, chance.randint(1, 12)) for n in range(12)}
 
     expected = defaultdict(Counter)
@@ -162,7 +162,8 @@ def test_cube_revenue(model):
     cube = keep(model.rep_cube(model.periods))
 
     def check(rep, scope, day, **expected):
-        assert_row(cube, f"(rep_id, scope, day(end_date)) = ('{rep}', '{scope}', {day})", **expected)
+        cell = f"rep_id = '{rep}' AND scope = '{scope}' AND day(end_date) = {day}"
+        assert_row(cube, cell, **expected)
 
     check(101, "month", 6, n_stores=4, budget=400, target=120, invoiced=80, invoiced_stores=2)
     check(101, "month", 6, backlog=40, planned=3, visited_on_day=2, with_order=1, order_value=100)
@@ -197,5 +198,5 @@ def test_the_budget_source_is_chosen_per_month(spark, landing):
         ("2026-10", "1", 90, "targets"),
         ("2026-10", "2", 50, "targets"),
     ]
-    from_summary = revenue.store_budget(model.targets, model.summary, Rules(budget_source="summary"))
-    assert rows(from_summary, "budget") == [0, 7, 9]
+    rules = Rules(budget_source="summary")
+    assert rows(revenue.store_budget(model.targets, model.summary, rules), "budget") == [0, 7, 9]

@@ -90,7 +90,11 @@ def test_nothing_curated_is_written_if_a_proof_fails(spark, scenario, tmp_path,
 
 def test_kpis_that_do_not_add_up_stop_the_run(spark, scenario, monkeypatch):
     org_rollup = kpis.org_rollup
-    monkeypatch.setattr(kpis, "org_rollup", lambda *args: org_rollup(*args).where("org_code != '2310'"))
+
+    def without_a_supervisor(*inputs):
+        return org_rollup(*inputs).where("org_code != '2310'")
+
+    monkeypatch.setattr(kpis, "org_rollup", without_a_supervisor)
     with pytest.raises(DataQualityError, match='"cut":"N3"'):
         checks.check_additivity(spark, scenario)
 
@@ -100,7 +104,10 @@ def test_billing_disagreements_are_listed_and_only_warn(spark, landing, tmp_path
     tables["sellin_backlog"] += [open_order(8, 3, 7), open_order(9, 1, 0.05)]
     tables["sellin_summary"].append(billed(1, year_month="2026/09", source_file="b2/sellin/s.xlsx"))
     tables["store_targets"] = [target(store, 100) for store in (1, 2, 4, 5, 77)]
-    summary = reviews.reconcile_billing(Landing(spark, landing(**tables)), tmp_path / "out", strict=True)
-    assert_row(summary, "true", off_plan_revenue=500, backlog_diffs=1, budget_diffs=2, target_budget=400)
-    assert "2026-10;3;backlog;true;0,0000;7,0000" in text_lines(tmp_path / "out/version=1/lists/sellin_diffs")
+    zone = Landing(spark, landing(**tables))
+    summary = reviews.reconcile_billing(zone, tmp_path / "out", strict=True)
+    columns = "off_plan_revenue backlog_diffs budget_diffs target_budget"
+    assert rows(summary, columns) == [(500, 1, 2, 400)]
+    differences = text_lines(tmp_path / "out/version=1/lists/sellin_diffs")
+    assert "2026-10;3;backlog;true;0,0000;7,0000" in differences
     assert "sellin_without_plan" in caplog.text

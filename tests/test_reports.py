@@ -16,7 +16,7 @@ from callcycle.quality import audits
 from callcycle.sources.landing import Landing
 from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Versions
-from tests.builders import IN, event, five_stores, placed, planned, position, registered
+from tests.builders import IN, event, five_stores, order, placed, planned, position, registered
 from tests.support import assert_row, rows, settings, text_lines
 
 
@@ -35,8 +35,10 @@ def test_a_report_holds_only_its_own_view(spark, model, tmp_path):
         return own.where(F.col("section") == name).select(f"{name}.*")
 
     assert rows(section("stores"), "store_id") == list("1234")
-    assert {rep for name in ("roster", "kpis", "hours") for rep in rows(section(name), "rep_id")} == {"101"}
-    assert rows(section("days"), "label future") == [("05/10", False), ("06/10", False), ("09/10", True)]
+    for name in ("roster", "kpis", "hours"):
+        assert set(rows(section(name), "rep_id")) == {"101"}
+    future = dict(rows(section("days"), "label future"))
+    assert future == {"05/10": False, "06/10": False, "09/10": True}
     assert_row(section("totals"), "true", total_date=date(2026, 10, 6), planned=3, budget=400)
 
 
@@ -70,19 +72,18 @@ def with_stale_timelines(built):
     ],
 )
 def test_a_fault_withholds_only_its_own_view(spark, model, built, tmp_path, spoil, failed_audits):
-    spoilt = spoil(built)
-    failed = reports.failed_views(spoilt, model)
-    assert rows(failed, "view_code audit") == [("2110", audit) for audit in failed_audits]
     with Versions(spark, tmp_path).new() as version:
-        reports.write_reports(spoilt, failed, version)
+        reports.audit_and_write(spoil(built), model, version)
+    failed = version.read("failed_views")
+    assert rows(failed, "view_code audit") == [("2110", audit) for audit in failed_audits]
     written = {path.name for path in Path(version.path).glob("reports/*/view_code=*")}
     assert written == {f"view_code={code}" for code in (20, 21000, 23000, 2310)}
 
 
 def test_inflated_and_missing_supervisors_are_reported(model, built):
     parts = built.totals.where("view_code != '2310'").withColumn("planned", in_2110("planned", 99))
-    found = audits.level_sums(built.totals, parts, model.view_supervisors).where("measure = 'planned'")
-    assert rows(found, "view_code verdict") == [
+    found = audits.level_sums(built.totals, parts, model.view_supervisors)
+    assert rows(found.where("measure = 'planned'"), "view_code verdict") == [
         ("20", "missing"),
         ("21000", "mismatch"),
         ("23000", "missing"),
@@ -105,7 +106,8 @@ def test_closed_months_show_the_reps_and_names_of_their_time(spark, landing, any
 
 def test_a_long_timeline_continues_in_further_parts(spark, landing, any_group_size):
     calls = [event(1, day, "9:00", IN, login=f"L{n}") for day in (6, 5) for n in range(4)]
-    model = Model.from_landing(spark, landing(route_plan=[planned(1, 5), planned(2, 5)], checkin_log=calls))
+    folder = landing(route_plan=[planned(1, 5), planned(2, 5)], checkin_log=calls)
+    model = Model.from_landing(spark, folder)
     nested = timelines.nested_timelines(model.plan, model.timeline_entries, entries_per_record=5)
     assert rows(nested, "store_id part visits.day_of_month orders") == [
         ("1", 1, [5, 5, 5, 5, 6], []),
@@ -116,12 +118,14 @@ def test_a_long_timeline_continues_in_further_parts(spark, landing, any_group_si
 
 def test_store_lists_are_written_in_order(spark, landing, tmp_path, any_group_size):
     names = [registered(1, "Zé"), registered(2, '=A;"B"'), registered(4, "-")]
-    model = Model.from_landing(spark, landing(**five_stores() | {"store_registry": names}), details=None)
+    tables = five_stores() | {"store_registry": names}
+    tables["order_log"] += [order(7, 3, 5, "-1.234,565"), order(8, 2, 5, "-0,004")]
+    model = Model.from_landing(spark, landing(**tables), details=None)
     listed = reports.export_store_lists(model.share("plan", "chains"), tmp_path / "lists")
     lines = [
         '2;"\'=A;""B""";101;05/10/2026;served;0,00',
         "1;ZÉ;101;05/10/2026;served;100,00",
-        "3;;101;06/10/2026;served;0,00",
+        "3;;101;06/10/2026;served;-1234,57",
         "4;'-;101;09/10/2026;upcoming;70,00",
     ]
     folder = tmp_path / "lists/version=1/store_lists/view_level=N3/view_code=2110"
@@ -141,7 +145,8 @@ def test_store_lists_are_written_in_order(spark, landing, tmp_path, any_group_si
     ],
 )
 def test_search(spark, model, search, found, deep_pages):
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": 0 if deep_pages else 1000}):
+    shallow_ranks = 0 if deep_pages else 1000
+    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": shallow_ranks}):
         page = store_lists.search_stores(reports.listed_stores(model), model.view_reps, **search)
         assert rows(page.where("view_level = 'N1'"), "list_no store_id n_matches") == found
 

@@ -80,7 +80,8 @@ def test_scans_read_only_the_cells_that_are_used(spark, scenario):
     untimed = Model.from_landing(spark, scenario, timed=False)
     assert scanned(untimed.events) == {"login", "event_time", "store_code", "event_kind"}
     statuses = ingest.ORDERS.load(Landing(spark, scenario)).select("order_status")
-    assert scanned(statuses) == {"order_no", "store_code", "issue_date", "order_total", "order_status"}
+    deciding = {"order_no", "store_code", "issue_date", "order_total"}
+    assert scanned(statuses) == deciding | {"order_status"}
 
 
 def test_a_deciding_cell_is_parsed_once(spark, scenario):

@@ -151,7 +151,10 @@ def test_a_strict_quarantine_names_the_file_and_quotes_a_row(spark, landing):
 
 def test_billing_folders(spark, landing):
     def exports(folder, month, tables=("summary", "backlog", "invoices")):
-        return [(f"sellin_{t}", {"source_file": f"{folder}/{t}", "year_month": month}) for t in tables]
+        return [
+            (f"sellin_{table}", {"source_file": f"{folder}/{table}", "year_month": month})
+            for table in tables
+        ]
 
     contents = [
         *exports("a/sellin", "2026/10"),

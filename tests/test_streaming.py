@@ -21,7 +21,8 @@ def deliver(spark, tmp_path):
             folder = tmp_path / table
             file = folder / f"{len(list(folder.glob('*')))}.parquet"
             write_table(file, table, [row | {"row_id": n} for n, row in numbered.items()])
-        job.start(*(read_arrivals(spark, table, tmp_path / table) for table in tables)).awaitTermination()
+        streams = [read_arrivals(spark, table, tmp_path / table) for table in tables]
+        job.start(*streams).awaitTermination()
 
     return run
 
@@ -62,7 +63,8 @@ def test_late_events_revise_a_visit(spark, deliver, tmp_path):
 
 def test_the_last_landed_order_version_wins_whenever_it_arrives(spark, deliver, tmp_path):
     job = OrderStream(spark, tmp_path / "job")
-    deliver(job, order_log={9: order(1, 1, 5, 30, "Cancelado"), 4: order(2, 1, 5, 5), 5: footer(5, 1)})
+    cancelled = order(1, 1, 5, 30, "Cancelado")
+    deliver(job, order_log={9: cancelled, 4: order(2, 1, 5, 5), 5: footer(5, 1)})
     with stopping_before_commit("/orders/"):
         deliver(job, order_log={1: order(1, 1, 5, 10, None), 10: order(1, 1, 5, "junk")})
     deliver(job, order_log={})
@@ -79,10 +81,11 @@ def test_progress_follows_both_feeds(spark, landing, deliver, tmp_path):
     def progress():
         return rows(job.progress.read().drop("planned_date", "rep_id"))
 
-    deliver(job, checkin_log={}, order_log={1: order(1, 1, 6, 10), 2: order(2, 2, 5, 10, "Cancelado")})
+    cancelled, its_repeat = order(2, 2, 5, 10, "Cancelado"), order(2, 2, 5, 10)
+    deliver(job, checkin_log={}, order_log={1: order(1, 1, 6, 10), 2: cancelled})
     assert progress() == [(1, 0, 0, 0, 1), (2, 0, 1, 0, 1)]
     on_day, off_day, saturday = (event(*when, "9:00", IN) for when in [(1, 5), (2, 6), (4, 10)])
     with stopping_before_commit("/progress/"):
-        deliver(job, checkin_log={1: on_day, 2: off_day, 3: saturday}, order_log={3: order(2, 2, 5, 1)})
+        deliver(job, checkin_log={1: on_day, 2: off_day, 3: saturday}, order_log={3: its_repeat})
     deliver(job, checkin_log={}, order_log={})
     assert progress() == [(1, 0, 0, 0, 1), (2, 1, 1, 1, 1)]

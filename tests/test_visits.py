@@ -14,7 +14,7 @@ from callcycle.plans.model import Model
 from tests.builders import IN, OUT, event
 from tests.support import assert_row, rows
 
-EVENTS = "row_id bigint, login string, store_id string, ts timestamp_ntz, kind string, event_date date"
+EVENTS = "row_id int, login string, store_id string, ts timestamp_ntz, kind string, event_date date"
 
 
 def stays_by_walking(events: list[tuple]) -> list[float]:
