@@ -18,7 +18,8 @@ _WHITE_SPACE = "".join(
 # What exporting tools write in place of an empty cell.
 _PLACEHOLDERS = ("", "NAN", "NONE", "nan")
 # Most cells need no mending, and recognising that costs half as much as rewriting them.
-_TIDY_TEXT = r"\A[!-~\xa1-\xff]++(?: [!-~\xa1-\xff]++)*+\z"
+_WORD = r"[!-~\x{a1}-\x{167f}\x{2010}-\x{2027}\x{2060}-\x{2fff}]++"
+_TIDY_TEXT = rf"\A{_WORD}(?: {_WORD})*+\z"
 _TIDY_CODE = r"\A[1-9][0-9]*+\z"
 _DAY_FIRST = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
 _CLOCK = r"([0-9]{1,2}(?::[0-9]{1,2}){1,2})"
@@ -58,7 +59,9 @@ def trimmed(cell: str) -> Column:
 
 def text(cell: str, keep_case: bool = False) -> Column:
     """Trimmed, single-spaced, upper-cased text; blanks and placeholders are null."""
-    respaced = rf"trim(regexp_replace({cell}, r'(?U)\s+', ' '))"
+    # Splitting compiles to half the code of a replacement. With that, the widest source's parser
+    # stays under the 8,000 bytes beyond which the JVM only interprets a method.
+    respaced = rf"trim(array_join(split({cell}, r'(?U)\s+'), ' '))"
     value = f"if({cell} RLIKE r'{_TIDY_TEXT}', {cell}, {respaced})"
     if not keep_case:
         value = f"upper({value})"

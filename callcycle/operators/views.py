@@ -50,11 +50,6 @@ def view_reps(chains: DataFrame, supervisors: DataFrame) -> DataFrame:
     return chains.select("rep_id", "n3_id").join(supervisors, "n3_id")
 
 
-def dealt_to_views(rows: DataFrame, reps: DataFrame) -> DataFrame:
-    """Rows with a ``rep_id``, once for each view that holds the rep (see :func:`view_reps`)."""
-    return rows.join(reps.select(*VIEW_KEY, "rep_id"), "rep_id")
-
-
 def _positions_per_view(chains: DataFrame, rules: Rules) -> DataFrame:
     levels = [f"'{level}', {ORG_CODES[level]}" for level in dict.fromkeys(rules.view_levels)]
     stacked = f"stack({len(levels)}, {', '.join(levels)}) AS (view_level, view_code)"

@@ -141,6 +141,14 @@ def build_reports(model: Model, folder: str) -> Reports:
     return reports
 
 
+def store_datasets(model: Model, store_months: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store-month rows dealt out to the model's views, and the views in which the audit fails."""
+    datasets = store_months.join(model.view_reps, "rep_id")
+    entitled = audits.entitled_stores(model.fact_plan, model.view_supervisors, store_months)
+    failed = keep(audits.isolation(datasets, entitled).select(VIEW_KEY), "failed_views")
+    return datasets.drop("n3_id"), failed
+
+
 def export_timelines(model: Model, folder: str) -> None:
     """Write the nested timelines of every planned store and month, reported or not."""
     nested = timelines.nested_timelines(model.plan.select(STORE_MONTH), model.timeline_entries)

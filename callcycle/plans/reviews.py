@@ -12,7 +12,7 @@ from callcycle.operators import ingest
 from callcycle.operators.relational import stack
 from callcycle.plans.model import Model
 from callcycle.quality import billing, exceptions, extracts, organisation
-from callcycle.quality.findings import FATAL, WARNING, as_findings, enforce, review
+from callcycle.quality.findings import FATAL, WARNING, as_findings, review
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing
@@ -28,9 +28,8 @@ _VISIT_LIST_COLUMNS = """
 
 def preflight(landing: Landing, rules: Rules = DEFAULT_RULES, strict: bool = False) -> DataFrame:
     """Each branch's deliveries. In strict mode a missing one stops the job; a stale one warns."""
-    deliveries = branch_deliveries(landing.read("file_listing"), rules)
-    if strict:
-        enforce(delivery_findings(deliveries))
+    deliveries = keep(branch_deliveries(landing.read("file_listing"), rules), "deliveries")
+    review(delivery_findings(deliveries), strict)
     return deliveries
 
 

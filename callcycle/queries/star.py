@@ -100,7 +100,8 @@ def report_months(spark: SparkSession, folder: str, *, strict: bool = False) ->
 
 def report_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The days, weeks, months and spans that end on each route day, with their share of budget."""
-    return Model.from_landing(spark, folder, timed=False).periods.drop("days")
+    months = Model.from_landing(spark, folder, timed=False).months
+    return calendar.report_periods(months).drop("days")
 
 
 def store_month(spark: SparkSession, folder: str) -> DataFrame:

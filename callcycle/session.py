@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A full refresh compiles several hundred stages; the default cache holds a hundred classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM interprets longer methods, which is slower than not fusing the stage at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Adaptive execution renders the whole plan again after every stage.
     "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column operation triples the time to build a plan.

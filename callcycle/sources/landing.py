@@ -127,10 +127,11 @@ class Landing:
         """
         rows = select(self.read(table))
         location = Location(self.spark, self.path(table))
-        size = location.size() if location.exists() else 0
         cores = self.spark.sparkContext.defaultParallelism
+        large = cores * _BYTES_FILLING_A_CORE
+        size = location.size(up_to=large) if location.exists() else 0
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        if tasks < 2 or size >= cores * _BYTES_FILLING_A_CORE:
+        if tasks < 2 or size == large:
             return rows
         unique_column = next(iter(COLUMNS[table]))
         return rows.repartition(tasks, unique_column)

@@ -96,17 +96,18 @@ class Scan:
     def named_rows(self, conformed_files: DataFrame, kind: str) -> DataFrame:
         """The data rows of one kind's sound files, under the columns of its landing table.
 
-        ``row_id`` is the row's number within its file.
+        ``row_id`` is the row's number within its file. Rows are dealt out evenly, so that one large
+        file is not parsed by one task.
         """
-        sound = conformed_files.where("fault IS NULL").select("file_path", "columns")
-        fields = [
-            f"try_element_at(cells, columns['{field}']) AS {field}"
-            for field in self.layouts[kind].headers
-        ]
+        names = list(self.layouts[kind].headers)
+        column_numbers = [f"columns['{name}'] AS {name}_column" for name in names]
+        sound = conformed_files.where("fault IS NULL").selectExpr("file_path", *column_numbers)
+        fields = [f"try_element_at(cells, {name}_column) AS {name}" for name in names]
         return (
             self.records.where((F.col("source_kind") == kind) & (F.col("row_no") > 1))
             .join(sound, "file_path")
             .selectExpr("bigint(row_no) AS row_id", "file_path AS source_file", *fields)
+            .hint("rebalance", "source_file", "row_id")
         )
 
 
@@ -117,7 +118,7 @@ def scan_files(files: DataFrame, layouts: Mapping[str, Layout] = INBOX_LAYOUTS)
     decoded = []
     if csv_kinds:
         lines = csv_lines(files.where(F.col("source_kind").isin(csv_kinds)))
-        decoded.append(csv_records(lines.hint("rebalance")))
+        decoded.append(csv_records(lines.hint("rebalance", "file_path", "row_no")))
     if sheets:
         workbooks = files.where(F.col("source_kind").isin(list(sheets)))
         decoded.append(workbook_records(workbooks, sheets))
@@ -128,7 +129,7 @@ def scan_files(files: DataFrame, layouts: Mapping[str, Layout] = INBOX_LAYOUTS)
     summary = named(
         problem=f"coalesce(max(problem), if({overlong}, 'overlong_record', NULL))",
         headers="coalesce(max(cells) FILTER (WHERE row_no = 1), array())",
-        has_cells="bool_or(array_size(array_compact(cells)) > 0)",
+        has_cells="count(array_max(cells)) > 0",
     )
     judged = keep(records.groupBy("file_path", "source_kind").agg(*summary), "scanned_files")
     unreadable = judged.where("problem IS NOT NULL").select("file_path")

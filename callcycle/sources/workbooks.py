@@ -38,6 +38,7 @@ _RECORDS = pa.schema(
 _ROWS_PER_BATCH = 10_000
 # The number formats that the file format reserves for dates.
 _BUILT_IN_DATE_FORMATS = {14, 15, 16, 17, 22}
+_ESCAPE = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -100,6 +101,8 @@ class _Workbook:
             target = posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
             parts[link.attrib["Id"]] = parts[link.attrib["Type"].rpartition("/")[2]] = target
         book = self._xml("xl/workbook.xml")
+        # Finding cells by their exact tag is several times faster than with a wildcard.
+        self._namespace = book.tag.removesuffix("workbook")
         self.sheets = {
             tab.attrib["name"]: parts[link_id]
             for tab in book.iterfind("{*}sheets/{*}sheet")
@@ -109,7 +112,7 @@ class _Workbook:
         from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
         self._day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
         shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        self._strings = [_text(item) for item in shared]
+        self._strings = [self._text(item) for item in shared]
         self._date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
 
     def rows(self, part: str) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
@@ -117,8 +120,9 @@ class _Workbook:
         row_no = 0
         for row in self._elements(part, "row"):
             row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
-            for cell in row.iterfind("{*}c"):
-                column = _column_number(cell.attrib["r"]) if "r" in cell.attrib else column + 1
+            for cell in row.findall(f"{self._namespace}c"):
+                letters = cell.get("r", "").rstrip("0123456789")
+                column = _column_number(letters) if letters else column + 1
                 kind, value = self._value(cell)
                 if value:
                     cells[column] = kind, value
@@ -126,9 +130,9 @@ class _Workbook:
                 yield row_no, cells
 
     def _value(self, cell: ElementTree.Element) -> tuple[str, str | None]:
-        stored_as, value = cell.get("t", "n"), cell.findtext("{*}v")
+        stored_as, value = cell.get("t", "n"), cell.findtext(f"{self._namespace}v")
         if stored_as == "inlineStr":
-            return "text", "".join(map(_text, cell.iterfind("{*}is")))
+            return "text", "".join(map(self._text, cell.findall(f"{self._namespace}is")))
         if not value or stored_as not in ("s", "d", "n"):
             return "text", value
         if stored_as == "s":
@@ -140,24 +144,24 @@ class _Workbook:
                 return "date", (self._day_zero + timedelta(days=float(value))).isoformat()
         return "number", value
 
+    def _text(self, item: ElementTree.Element) -> str:
+        """A string's text, whether plain or in styled runs, with escaped characters restored."""
+        runs = [item, *item.findall(f"{self._namespace}r")]
+        text = "".join([run.findtext(f"{self._namespace}t", "") for run in runs])
+        return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
+
     def _xml(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _elements(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
+        tag = self._namespace + name
         with self._archive.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
-                if element.tag.rpartition("}")[2] == tag:
+                if element.tag == tag:
                     yield element
                     element.clear()
 
 
-def _text(item: ElementTree.Element) -> str:
-    """A string item's text, whether plain or in styled runs, with escaped characters restored."""
-    pieces = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    text = "".join(piece.text or "" for piece in pieces)
-    return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
-
-
 def _date_styles(styles: ElementTree.Element) -> set[int]:
     """The positions of the cell styles that show a day or a year."""
     formats = set(_BUILT_IN_DATE_FORMATS)
@@ -169,9 +173,11 @@ def _date_styles(styles: ElementTree.Element) -> set[int]:
     return {position for position, format_id in enumerate(used) if format_id in formats}
 
 
-def _column_number(address: str) -> int:
-    """The column of an address such as ``AB12``, from 1."""
-    letters = address.rstrip("0123456789")
-    if not re.fullmatch("[A-Z]{1,3}", letters):
-        raise ValueError(f"not a cell address: {address}")
-    return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters)))
+def _column_number(letters: str) -> int:
+    """The position of a column such as ``AB``, from 1."""
+    if len(letters) > 3 or not (letters.isascii() and letters.isalpha() and letters.isupper()):
+        raise ValueError(f"not a column: {letters}")
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number

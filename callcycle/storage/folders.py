@@ -24,9 +24,12 @@ class Location:
         """Whether anything matches the path as a glob pattern."""
         return bool(self._fs.globStatus(self._path))
 
-    def size(self) -> int:
-        """The bytes of the file, or of all files under the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def size(self, up_to: int) -> int:
+        """The bytes of the file or folder, or ``up_to`` as soon as the listing reaches that."""
+        files, total = self._fs.listFiles(self._path, True), 0
+        while total < up_to and files.hasNext():
+            total += files.next().getLen()
+        return min(total, up_to)
 
     def modified_millis(self) -> int:
         """When it was last changed, in milliseconds since the epoch."""

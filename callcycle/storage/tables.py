@@ -63,6 +63,15 @@ class StoredTable:
             rows = rows.where("replaced_in IS NULL OR version >= replaced_in")
         return rows.where("NOT deleted").select(columns)
 
+    def read_months(self, other: DataFrame) -> DataFrame:
+        """The rows of the months that occur in another table, without opening the other months.
+
+        The months are fetched first, because Spark only prunes partitions through a join when the
+        other side has a selective filter of its own.
+        """
+        months = [row.month for row in other.select("month").distinct().collect()]
+        return self.read().where(F.col("month").isin(months))
+
     def rewrite(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._commit("base", rows)

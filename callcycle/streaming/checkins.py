@@ -5,10 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callcycle.operators import ingest
-from callcycle.operators.relational import first_per_key, in_months_of, named, splittable
+from callcycle.operators.relational import first_per_key, named, splittable
 from callcycle.operators.visits import store_visits
 from callcycle.plans.incremental import visit_table
 from callcycle.rules import CHECKIN, CHECKOUT, DEFAULT_RULES, Rules
@@ -56,8 +57,8 @@ class CheckinIngest:
         def stage_and_count() -> None:
             self.events.append(accepted, batch_id)
             # Distinct counts don't add, so the dates that got new events are counted afresh.
-            dates = accepted.select("month", "event_date").distinct()
-            touched = self.events.read().join(dates.hint("broadcast"), dates.columns, "left_semi")
+            dates = F.broadcast(accepted.select("event_date").distinct())
+            touched = self.events.read_months(accepted).join(dates, "event_date", "left_semi")
             self.activity.replace(daily_activity(touched), batch_id=batch_id)
 
         quarantine = partial(self.quarantine.append, rejected, batch_id)
@@ -87,7 +88,7 @@ class VisitStream:
     def _apply(self, lines: DataFrame, batch_id: int) -> None:
         self._lines.append(lines, batch_id)
         touched = lines.select("store_id", "login", "event_date").distinct()
-        history = in_months_of(self._lines.read(), lines)
+        history = self._lines.read_months(lines)
         of_touched = history.join(splittable(touched), touched.columns, "left_semi")
         with runner.cached(first_per_key(of_touched, ["line_digest"])) as events:
             self.visits.replace(store_visits(events, self._rules), batch_id=batch_id)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callcycle.functions import dates, flags
 from callcycle.operators import ingest
 from callcycle.operators.facts import STORE_MONTH
-from callcycle.operators.relational import in_months_of, named, splittable, stack
+from callcycle.operators.relational import named, splittable, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.storage.tables import StoredTable
 from callcycle.streaming import runner
@@ -69,7 +69,7 @@ class PlanProgress:
         found = matched.where(in_time.otherwise(F.expr("day = planned_date"))).drop("day")
         with runner.cached(found) as contacts:
             self._contacts.append(contacts, batch_id)
-            rows = stack([self._stores, in_months_of(self._contacts.read(), contacts)])
+            rows = stack([self._stores, self._contacts.read_months(contacts)])
             # The first batch lists every route; later ones only recount those with news.
             if batch_id > 0:
                 rows = rows.join(splittable(contacts.select(ROUTE).distinct()), ROUTE, "left_semi")

@@ -11,6 +11,7 @@ from callcycle.operators import facts, ingest, kpis
 from callcycle.plans.model import Model
 from callcycle.sources.landing import Landing
 from callcycle.storage.scratch import keep
+from callcycle.storage.tables import StoredTable
 from tests.support import settings
 
 # Nothing is small enough to broadcast, and a partition of a few kilobytes counts as large.
@@ -84,6 +85,24 @@ def test_scans_read_only_the_cells_that_are_used(spark, scenario):
     assert scanned(statuses) == deciding | {"order_status"}
 
 
+def test_a_stored_table_only_opens_the_months_asked_for(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, key=["id", "month"], partition_by=["month"])
+    content = spark.range(4).selectExpr("id", "'2026-0' || (id + 1) AS month")
+    table.rewrite(content)
+    table.replace(content)
+    plan = plan_of(table.read_months(content.where("id = 2")), "formatted")
+    filters = re.findall(r"PartitionFilters: (.*)", plan)
+    assert len(filters) == 2 and all("2026-03" in conditions for conditions in filters)
+
+
+@pytest.mark.parametrize("source", ingest.SOURCES, ids=lambda source: source.table)
+def test_parsers_are_small_enough_for_the_jvm_to_compile(spark, scenario, source):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        code = plan_of(source.parsed(Landing(spark, scenario)), "codegen")
+    # The limit is 8,000 bytes; the rest is room for a join in the same stage.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 7500
+
+
 def test_a_deciding_cell_is_parsed_once(spark, scenario):
     plan = plan_of(ingest.CHECKINS.load(Landing(spark, scenario)))
     assert plan.count("regexp_replace(event_time") == 1
