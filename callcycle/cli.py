@@ -39,7 +39,6 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
-    rules = Rules.from_json(options.rules.read_text("utf-8")) if options.rules else DEFAULT_RULES
     publication = Publication(
         destination=options.destination or f"{options.output}/published",
         mode=options.publish,
@@ -47,11 +46,24 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
         live_enabled=options.enable_live,
     )
     run = full_refresh(
-        spark, options.input, options.output, rules, options.strict, options.force, publication
+        spark,
+        options.input,
+        options.output,
+        options.rules,
+        strict=options.strict,
+        force=options.force,
+        publication=publication,
     )
     return run.results.path
 
 
+def _rules_file(path: str) -> Rules:
+    try:
+        return Rules.from_json(Path(path).read_text("utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="callcycle", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -66,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.set_defaults(run=_refresh)
     refresh.add_argument("input", help="a landing zone")
     refresh.add_argument("output")
-    refresh.add_argument("--rules", type=Path, help="a JSON file of rules that differ from default")
+    refresh.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="a JSON file")
     refresh.add_argument("--strict", action="store_true", help="stop on bad rows or files")
     refresh.add_argument("--force", action="store_true", help="parse unchanged files again")
     refresh.add_argument("--publish", choices=MODES, default="plan")

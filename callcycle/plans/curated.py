@@ -51,6 +51,7 @@ def additivity(model: Model) -> DataFrame:
         kpis.route_kpis(model.activity, calendar.single_days(model.plan), ["rep_id"], model.rules),
         kpis.month_adherence(with_managers(due, model.chains), ["n3_id"]),
         model.fact_plan,
+        model.rules,
     )
 
 

@@ -13,6 +13,7 @@ from callcycle.operators.org import UNASSIGNED
 from callcycle.operators.relational import MONEY, money_sum, named, stack
 from callcycle.operators.visits import VISIT_KEY
 from callcycle.quality.findings import as_findings
+from callcycle.rules import DEFAULT_RULES, Rules
 
 TOLERANCE = Decimal("0.01")
 _LEVEL_MEASURES = """
@@ -93,10 +94,12 @@ def additivity(
     daily: DataFrame,
     adherence: DataFrame,
     fact_plan: DataFrame,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Per reported month, whether the KPIs of each level and of the days add up to the total.
 
-    A level at which some planned store has no manager is ``skipped``.
+    A level at which some planned store has no manager is ``skipped``. Adherence counts visits on
+    any day, so it is only compared with the total under the month rule.
 
     Args:
         totals: Ungrouped month-to-date KPIs, computed from the stores and not from the parts.
@@ -123,6 +126,7 @@ def additivity(
     cases = [
         f"'{cut}', '{measure}', cast({measure} AS {MONEY})"
         for cut, cut_measures in _CUTS.items()
+        if cut != "adherence" or rules.order_rule == "month"
         for measure in cut_measures
     ]
     return (

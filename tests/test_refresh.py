@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from callcycle import DataQualityError
+from callcycle import DataQualityError, Rules
 from callcycle.cli import main
 from callcycle.operators import facts, kpis
 from callcycle.plans import curated, reviews
-from callcycle.plans.model import Model
+from callcycle.plans.model import ACTIVITY, ORG, Model
 from callcycle.plans.publishing import read_published
 from callcycle.plans.refresh import full_refresh
 from callcycle.quality import integrity
@@ -50,6 +50,40 @@ def test_a_run_after_a_stop_completes_and_reuses_parsed_files(spark, scenario, t
     assert not (tmp_path / "published").exists()
 
 
+def test_a_run_under_other_rules_passes_its_own_proofs_and_audits(spark, landing, tmp_path):
+    rules = Rules(
+        minimum_minutes=2,
+        order_rule="window",
+        window_days=3,
+        value_column="gross_total",
+        invalid_statuses=(),
+        holidays=(),
+        week_mode="monday",
+        budget_source="summary",
+        link_plan_by="name",
+        view_levels=("N1", "N2"),
+    )
+    tables = five_stores()
+    tables["route_plan"] = [row | {"rep_code": None} for row in tables["route_plan"]]
+    tables["order_log"][0]["gross_total"] = "120"
+    run = full_refresh(spark, landing(**tables), tmp_path / "out", rules)
+    assert_row(run.totals(), "true", planned=3, visited_to_date=1, with_order=2, order_value=1169)
+    assert set(rows(run.results.read("reports"), "view_code")) == {"20", "21000", "23000"}
+
+
+def test_a_bad_rules_file_is_a_usage_error(tmp_path, capsys):
+    (tmp_path / "rules.json").write_text('{"week_weights": {"S1": 100}}')
+    with pytest.raises(SystemExit):
+        main(["refresh", "in", "out", "--rules", str(tmp_path / "rules.json")])
+    assert "each week band" in capsys.readouterr().err
+
+
+def test_visits_on_other_days_are_no_mismatch_under_the_window_rule(spark, scenario):
+    model = Model.from_landing(spark, scenario, Rules(order_rule="window"), timed=False)
+    found = curated.additivity(model.share(*ACTIVITY, *ORG, "activity"))
+    assert set(rows(found, "verdict")) == {"ok"}
+
+
 def test_a_strict_run_ends_with_an_error_and_no_results(spark, scenario, tmp_path):
     assert main(["refresh", scenario, str(tmp_path), "--strict"]) == 1
     (summary,) = summaries(tmp_path)
