@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from callcycle.functions import dates, flags
 from callcycle.operators import kpis
 from callcycle.operators.facts import STORE_MONTH, with_owner
-from callcycle.operators.relational import named, stack
 from callcycle.operators.stores import store_activity
+from callcycle.relational import named, stack
 from callcycle.rules import CHECKIN, DEFAULT_RULES, Rules
 
 

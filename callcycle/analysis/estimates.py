@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callcycle.functions import dates
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.org import with_login_rep, with_managers
-from callcycle.operators.relational import in_months_of, named
+from callcycle.relational import in_months_of, named
 from callcycle.rules import DEFAULT_RULES, Rules
 
 # 2**14 registers give a standard error of 0.8% in 8 KB.

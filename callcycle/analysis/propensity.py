@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callcycle.functions import dates, flags
 from callcycle.operators.facts import STORE_MONTH
-from callcycle.operators.relational import named, stack
+from callcycle.relational import named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 
 # This year's plan columns can include the month being predicted, so only last year's are used.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from callcycle.operators.relational import named, splittable
+from callcycle.relational import named, splittable
 from callcycle.storage.scratch import keep
 
 

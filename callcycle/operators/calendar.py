@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from callcycle.errors import DataQualityError
 from callcycle.functions import dates, daysets, labels
-from callcycle.operators.relational import local_table, named, stack
+from callcycle.relational import local_table, named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 
 PERIOD_KEY = ["month", "scope", "start_date", "end_date"]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.operators import kpis, revenue
-from callcycle.operators.relational import sum_measures
 from callcycle.operators.revenue import REP_DAY_SET
 from callcycle.operators.workdays import time_sums
+from callcycle.relational import sum_measures
 from callcycle.rules import DEFAULT_RULES, Rules
 
 _ROUTE_MEASURES = """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.functions import flags, labels
-from callcycle.operators.relational import named, splittable, stack
+from callcycle.relational import named, splittable, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callcycle.functions import dates, flags
 from callcycle.operators.org import CHAIN_IDS, with_login_rep
-from callcycle.operators.relational import months_of
+from callcycle.relational import months_of
 from callcycle.rules import DEFAULT_RULES, Rules
 
 STORE_MONTH = ["store_id", "month"]

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from callcycle.functions import cells
 from callcycle.operators import parsing
-from callcycle.operators.relational import money_sum, named
-from callcycle.quality.extracts import CONTROL_MEASURES
+from callcycle.relational import money_sum, named
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.sources.inbox import eligible
 from callcycle.sources.layouts import INBOX_LAYOUTS
@@ -33,7 +32,7 @@ def load_order_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> FileLoad
     is_footer = f"outcome = '{parsing.FOOTER}'"
     gaps = [
         f"sum(if({is_footer}, {measure}, NULL)) - {money_sum(measure, where=f'NOT {is_footer}')}"
-        for measure in CONTROL_MEASURES["order_log"]
+        for measure in parsing.CONTROL_MEASURES["order_log"]
     ]
     content = parsed.groupBy(F.col("source_file").alias("file_path")).agg(
         *named(

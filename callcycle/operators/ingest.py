@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.functions import paths
 from callcycle.operators import parsing
-from callcycle.operators.relational import first_per_key, named, splittable
+from callcycle.relational import first_per_key, named, splittable
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.sources.landing import EXTRACT_CELLS, Landing
 from callcycle.sources.snapshots import snapshot_rows
@@ -50,6 +51,9 @@ class Source:
     parse: Callable[[DataFrame, Rules], DataFrame]
     is_snapshot: bool = False
 
+    # When a usable row loses to the one that is kept for its key.
+    _LOSES: ClassVar[str] = "row_id != kept_row_id"
+
     def in_force(self, raw: DataFrame) -> DataFrame:
         """The raw rows that count today: no superseded files and no older snapshots."""
         if self.is_snapshot:
@@ -70,8 +74,11 @@ class Source:
 
     def rejected(self, parsed: DataFrame) -> DataFrame:
         """The rows refused, each with its reason and, if a repeat, the row kept instead."""
-        repeats = self._repeats(usable(parsed)).withColumn("outcome", F.lit(REPEATED_KEY))
-        return self._reasons(faulty(parsed), "NULL").union(self._reasons(repeats, "kept_row_id"))
+        judged = parsed.join(splittable(self._contested(parsed)), list(self.key), "left")
+        loses = F.expr(f"outcome = '{parsing.USABLE}' AND {self._LOSES}")
+        outcome = F.when(loses, REPEATED_KEY).otherwise(F.col("outcome"))
+        refused = judged.withColumn("outcome", outcome)
+        return self._reasons(refused.where(F.col("outcome").isin(REPEATED_KEY, *parsing.FAULTS)))
 
     def quarantine(self, parsed: DataFrame, raw: DataFrame) -> DataFrame:
         """The rejected rows with their raw cells, for whoever has to mend the file."""
@@ -81,22 +88,18 @@ class Source:
         with_cells = rejected.join(raw.drop("source_file"), "row_id")
         return with_cells.selectExpr(*rejected.columns, f"map({entries}) AS raw_cells")
 
-    def _repeats(self, rows: DataFrame) -> DataFrame:
-        """The usable rows that lose to an earlier one, with its id as ``kept_row_id``."""
-        contested = (
-            rows.groupBy(*self.key)
-            .agg(*named(kept_row_id="min(row_id)", n_rows="count(*)"))
-            .where("n_rows > 1")
-        )
-        return rows.join(splittable(contested), list(self.key)).where("row_id != kept_row_id")
+    def _contested(self, parsed: DataFrame) -> DataFrame:
+        """The keys that several rows claim, with the winner as ``kept_row_id``."""
+        claims = named(kept_row_id="min(row_id)", n_rows="count(*)")
+        return usable(parsed).groupBy(*self.key).agg(*claims).where("n_rows > 1")
 
-    def _reasons(self, rows: DataFrame, kept_row_id: str) -> DataFrame:
+    def _reasons(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             f"'{self.table}' AS source_table",
             "row_id",
             "source_file",
             "outcome AS reason",
-            f"bigint({kept_row_id}) AS kept_row_id",
+            f"if(outcome = '{REPEATED_KEY}', kept_row_id, NULL) AS kept_row_id",
         )
 
 
@@ -104,12 +107,15 @@ class _EventSource(Source):
     """Cumulative extracts repeat whole lines by design, so a repeat is dropped, not rejected."""
 
     def rejected(self, parsed: DataFrame) -> DataFrame:
-        return self._reasons(first_per_key(faulty(parsed), self.key), "NULL")
+        distinct_lines = first_per_key(faulty(parsed), self.key)
+        return self._reasons(distinct_lines.withColumn("kept_row_id", F.lit(None).cast("long")))
 
 
 class _RegistrySource(Source):
     """A store may be listed many times, as long as it is under one name."""
 
+    _LOSES = "row_id != kept_row_id AND NOT store_name <=> kept_name"
+
     def accepted(self, parsed: DataFrame) -> DataFrame:
         columns = named(
             row_id="min(row_id)",
@@ -120,10 +126,9 @@ class _RegistrySource(Source):
         )
         return usable(parsed).groupBy("store_id").agg(*columns)
 
-    def _repeats(self, rows: DataFrame) -> DataFrame:
-        conflicts = self.accepted(rows).where("name_conflict")
-        kept = conflicts.selectExpr("store_id", "row_id AS kept_row_id", "store_name AS kept_name")
-        return rows.join(splittable(kept), "store_id").where("NOT store_name <=> kept_name")
+    def _contested(self, parsed: DataFrame) -> DataFrame:
+        conflicts = self.accepted(parsed).where("name_conflict")
+        return conflicts.selectExpr("store_id", "row_id AS kept_row_id", "store_name AS kept_name")
 
 
 CHECKINS = _EventSource("checkin_log", ("line_digest",), parsing.parse_checkins)

@@ -17,7 +17,7 @@ from callcycle.operators import calendar
 from callcycle.operators.calendar import DAY_SET
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.org import with_managers
-from callcycle.operators.relational import MONEY, money_sum, named, stack, sum_measures
+from callcycle.relational import MONEY, money_sum, named, stack, sum_measures
 from callcycle.rules import DEFAULT_RULES, Rules
 
 ADDITIVE_KPIS = {

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callcycle.operators.relational import named
+from callcycle.relational import named
 from callcycle.storage.scratch import keep
 
 MAX_GROUP_ROWS_SETTING = "spark.callcycle.maxGroupRows"

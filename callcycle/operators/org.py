@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.operators.parsing import ORG_LEVELS
-from callcycle.operators.relational import named, splittable
+from callcycle.relational import named, splittable
 
 CHAIN_IDS = ["n1_id", "n2_id", "n3_id"]
 UNASSIGNED = "NONE"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.functions import cells, dates
-from callcycle.operators.relational import named
+from callcycle.relational import named
 from callcycle.rules import DEFAULT_RULES, EVENT_KINDS, Rules
 from callcycle.sources.landing import EXTRACT_CELLS
 
@@ -28,6 +28,13 @@ FAULTS = (STRAY_ROW, MISSING_REQUIRED, UNKNOWN_VALUE)
 TARGET_METRICS = {"VALOR (R$)": "revenue", "VOLUME (KG)": "weight"}
 # How a billing export starts its total row and its note on the filters used.
 _TOTAL_LABEL, _NOTE_LABEL = "Total", "Filtros aplicados"
+# Per table: the columns that its files total in a footer.
+CONTROL_MEASURES = {
+    "order_log": ("order_total", "quantity", "gross_total"),
+    "sellin_summary": ("budget", "backlog", "revenue", "revenue_last_year"),
+    "sellin_backlog": ("backlog",),
+    "sellin_invoices": ("revenue",),
+}
 
 ORG_LEVELS = ("n1", "n2", "n3", "n4")
 PLAN_HISTORY = tuple(

@@ -14,7 +14,7 @@ from callcycle.functions import dates, daysets
 from callcycle.operators import calendar
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.kpis import clustered
-from callcycle.operators.relational import MONEY, in_months_of, money_sum, months_of, named, stack
+from callcycle.relational import MONEY, in_months_of, money_sum, months_of, named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 
 REP_DAY_SET = ["rep_id", *calendar.DAY_SET]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callcycle.functions import daysets, flags
 from callcycle.operators.facts import STORE_MONTH
-from callcycle.operators.relational import MONEY, money_sum, named
+from callcycle.relational import MONEY, money_sum, named
 from callcycle.rules import DEFAULT_RULES, Rules
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from callcycle.functions import flags
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.ordering import GroupOrder
-from callcycle.operators.relational import named, stack
 from callcycle.operators.revenue import invoice_days
+from callcycle.relational import named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.storage.scratch import keep
 

@@ -14,7 +14,7 @@ from callcycle.operators import cube
 from callcycle.operators.calendar import PERIOD_KEY
 from callcycle.operators.kpis import ORG_CODES, RATES
 from callcycle.operators.ordering import GroupOrder
-from callcycle.operators.relational import MONEY, named
+from callcycle.relational import MONEY, named
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.storage.scratch import keep
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from callcycle.functions import dates, flags
 from callcycle.operators.ordering import GroupOrder
-from callcycle.operators.relational import named
+from callcycle.relational import named
 from callcycle.rules import CHECKIN, CHECKOUT, DEFAULT_RULES, Rules
 
 VISIT_KEY = ["login", "store_id", "visit_date"]

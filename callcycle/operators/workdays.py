@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from callcycle.functions import daysets
 from callcycle.operators import calendar, kpis
 from callcycle.operators.org import with_login_rep
-from callcycle.operators.relational import named
+from callcycle.relational import named
 from callcycle.rules import DEFAULT_RULES, Rules
 
 

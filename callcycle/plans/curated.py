@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from callcycle.operators import calendar, kpis
 from callcycle.operators.org import with_managers
-from callcycle.operators.relational import MONEY, named, stack
 from callcycle.plans.model import Model
 from callcycle.quality import integrity
 from callcycle.quality.findings import enforce
+from callcycle.relational import MONEY, named, stack
 from callcycle.session import concurrently
 from callcycle.storage.versions import Version, Versions
 

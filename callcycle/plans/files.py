@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.functions import cells
+from callcycle.operators.file_loads import FileLoad
 from callcycle.operators.ordering import GroupOrder
-from callcycle.operators.relational import named
 from callcycle.quality.findings import as_findings, review
+from callcycle.relational import named
 from callcycle.session import concurrently
 from callcycle.sources import inbox
-from callcycle.sources.file_loads import FileLoad
 from callcycle.sources.landing import COLUMNS, EXTRACT_CELLS
 from callcycle.sources.layouts import INBOX_LAYOUTS, LANDING_LAYOUTS
 from callcycle.sources.scan import Scan, scan_files

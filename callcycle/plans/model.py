@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from callcycle.operators import (
     workdays,
 )
 from callcycle.operators.ordering import GroupOrder
-from callcycle.operators.relational import local_table
+from callcycle.relational import local_table
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing
@@ -140,15 +140,11 @@ class Model:
 
         return cls(spark, load, rules, timed)
 
-    def under_hierarchy(self, org_base: DataFrame) -> Model:
-        """The same business under another hierarchy, reusing this model's plan and positions."""
+    def with_sources(self, accepted: Mapping[ingest.Source, DataFrame]) -> Model:
+        """A new model with some sources replaced, such as the hierarchy by an earlier one."""
 
         def load(source: ingest.Source) -> DataFrame:
-            if source is ingest.PLAN:
-                return self.share("plan").plan
-            if source is ingest.POSITIONS:
-                return self.share("positions").positions
-            return org_base if source is ingest.ORG_BASE else self._load(source)
+            return accepted[source] if source in accepted else self._load(source)
 
         return Model(self.spark, load, self.rules, self._timed)
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from callcycle.functions import flags
 from callcycle.operators import calendar, documents, store_lists, stores, timelines, views
 from callcycle.operators.facts import STORE_MONTH
-from callcycle.operators.relational import in_months_of, stack
 from callcycle.operators.views import VIEW_KEY, VIEW_MONTH
 from callcycle.plans.model import CUBE, NAMED_ORG, Model
 from callcycle.quality import audits
 from callcycle.quality.findings import as_findings, review
+from callcycle.relational import in_months_of, stack
 from callcycle.session import concurrently
 from callcycle.sources.listing import month_freshness
 from callcycle.storage.scratch import keep

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.operators import ingest
-from callcycle.operators.relational import stack
 from callcycle.plans.model import Model
 from callcycle.quality import billing, exceptions, extracts, organisation
 from callcycle.quality.findings import FATAL, WARNING, as_findings, review
+from callcycle.relational import stack
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing
@@ -24,6 +24,7 @@ _VISIT_LIST_COLUMNS = """
     visit_date login user_name store_id store_name n_checkins n_checkouts n_pairs minutes
     first_event last_event login_rep_id owner_rep_id
 """.split()
+_SUMMARY_LABELS = "store_name banner city n1_label n2_label n3_label n4_label".split()
 
 
 def preflight(landing: Landing, rules: Rules = DEFAULT_RULES, strict: bool = False) -> DataFrame:
@@ -103,22 +104,27 @@ def reconcile_billing(
     Disagreements only warn. Strict mode stops on a misplaced month or a wrong total row.
     """
     spark = landing.spark
-    model = Model.from_landing(spark, landing.folder, rules)
-
-    def check_files() -> list[dict]:
-        parsed = {source: source.parsed(landing, rules) for source in ingest.BILLING_EXPORTS}
-        totals = stack(extracts.control_totals(*export, rules) for export in parsed.items())
-        folders = extracts.billing_folder_findings(extracts.billing_folders(parsed))
-        return review(folders.union(extracts.control_total_findings(totals)), strict)
-
-    file_findings, _ = concurrently(
-        spark, [check_files, lambda: model.share("plan", "summary", "targets")]
-    )
+    others = Model.from_landing(spark, landing.folder, rules)
+
+    def parse(export: ingest.Source) -> DataFrame:
+        return keep(export.parsed(landing, rules).drop(*_SUMMARY_LABELS), export.table)
+
+    parses = [partial(parse, export) for export in ingest.BILLING_EXPORTS]
+    *exports, _ = concurrently(spark, [*parses, lambda: others.share("plan", "targets")])
+    parsed = dict(zip(ingest.BILLING_EXPORTS, exports))
+    accepted = {export: export.accepted(rows) for export, rows in parsed.items()}
+    accepted |= {ingest.PLAN: others.plan, ingest.TARGETS: others.targets}
+    model = others.with_sources(accepted).share("summary")
+
+    totals = stack(extracts.control_totals(*export, rules) for export in parsed.items())
+    found = [
+        extracts.billing_folder_findings(extracts.billing_folders(parsed)),
+        extracts.control_total_findings(totals),
+        billing.unplanned_month_findings(model.summary, model.plan, "sellin"),
+    ]
     lists = billing_lists(model)
-    unplanned = billing.unplanned_month_findings(model.summary, model.plan, "sellin")
-    month_findings, *kept = concurrently(
-        spark, [partial(review, unplanned, strict), *(partial(keep, r) for r in lists.values())]
-    )
-    with Versions(spark, folder).new(findings=file_findings + month_findings) as version:
+    keeps = [partial(keep, rows, name) for name, rows in lists.items()]
+    findings, *kept = concurrently(spark, [partial(review, stack(found), strict), *keeps])
+    with Versions(spark, folder).new(findings=findings) as version:
         write_lists(version, dict(zip(lists, kept)))
     return billing.monthly_reconciliation(model.billing, model.plan, *kept)

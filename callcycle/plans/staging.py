@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from callcycle.operators import ingest
 from callcycle.operators.ingest import Source
-from callcycle.operators.relational import stack
 from callcycle.quality import extracts
 from callcycle.quality.findings import enforce, review
+from callcycle.relational import stack
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing

@@ -11,16 +11,11 @@ from callcycle.functions import paths
 from callcycle.operators import ingest, parsing
 from callcycle.operators.ingest import Source
 from callcycle.operators.org import level_names
-from callcycle.operators.relational import (
-    MONEY,
-    first_per_key,
-    money_sum,
-    named,
-    splittable,
-    stack,
-)
+from callcycle.operators.parsing import CONTROL_MEASURES
 from callcycle.quality.findings import FATAL, WARNING, as_findings
+from callcycle.relational import MONEY, first_per_key, money_sum, named, stack
 from callcycle.rules import DEFAULT_RULES, EVENT_KINDS, Rules
+from callcycle.storage.scratch import keep
 
 # Per table: the column with a closed list, the values that the source system uses, and how serious
 # another value is.
@@ -34,13 +29,6 @@ DOMAINS = {
         WARNING,
     ),
 }
-# Per table: the columns that its files total in a footer.
-CONTROL_MEASURES = {
-    "order_log": ("order_total", "quantity", "gross_total"),
-    "sellin_summary": ("budget", "backlog", "revenue", "revenue_last_year"),
-    "sellin_backlog": ("backlog",),
-    "sellin_invoices": ("revenue",),
-}
 # Sources of which a branch delivers each month in exactly one file.
 MONTHLY_SOURCES = (*ingest.FEEDS, ingest.TARGETS)
 _FEED_DATES = {"checkin_log": "event_date", "order_log": "issue_date", "route_plan": "planned_date"}
@@ -105,20 +93,17 @@ def month_clashes(source: Source, parsed: DataFrame) -> DataFrame:
         .agg(*named(n_rows="count(month)", branch=paths.branch("source_file")))
         .where("n_rows > 0")
     )
-    files_per_month = file_months.groupBy("branch", "month").agg(*named(n_files="count(n_rows)"))
+    # These windows run over one row per file and month, not over the files' rows.
+    files_with_month = F.count("*").over(Window.partitionBy("branch", "month"))
     months_in_file = F.count("*").over(Window.partitionBy("source_file"))
     mixed = months_in_file > 1 if source is ingest.PLAN else F.lit(False)
     findings = "array(if(n_files > 1, 'shared_month', NULL), if(mixed, 'mixed_months', NULL))"
-    return (
-        file_months.withColumn("mixed", mixed)
-        .join(splittable(files_per_month), ["branch", "month"])
-        .selectExpr(
-            f"'{source.table}' AS source_table",
-            "source_file",
-            "month",
-            f"explode(array_compact({findings})) AS finding",
-            "n_rows",
-        )
+    return file_months.withColumns({"n_files": files_with_month, "mixed": mixed}).selectExpr(
+        f"'{source.table}' AS source_table",
+        "source_file",
+        "month",
+        f"explode(array_compact({findings})) AS finding",
+        "n_rows",
     )
 
 
@@ -198,8 +183,9 @@ def billing_folders(parsed: Mapping[Source, DataFrame]) -> DataFrame:
         )
         .withColumn("closed", F.col("name").rlike(r"\A[0-9]{4}-[0-9]{2}\z"))
     )
+    folders = keep(folders, "billing_folders")
     parents = folders.selectExpr("folder AS parent", "months AS parent_months")
-    return folders.join(splittable(parents), "parent", "left").selectExpr(
+    return folders.join(parents, "parent", "left").selectExpr(
         "folder",
         "closed",
         "n_exports",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.errors import DataQualityError
-from callcycle.operators.relational import named
+from callcycle.relational import named
 
 FATAL, WARNING = "fatal", "warning"
 _EXAMPLES = 5

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.kpis import ORG_CODES
 from callcycle.operators.org import UNASSIGNED
-from callcycle.operators.relational import MONEY, money_sum, named, stack
 from callcycle.operators.visits import VISIT_KEY
 from callcycle.quality.findings import as_findings
+from callcycle.relational import MONEY, money_sum, named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 
 TOLERANCE = Decimal("0.01")

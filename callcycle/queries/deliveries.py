@@ -10,9 +10,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callcycle.operators import file_loads
 from callcycle.plans import files, reviews
 from callcycle.plans.model import Model
-from callcycle.sources import file_loads, inbox, listing
+from callcycle.sources import inbox, listing
 from callcycle.sources.landing import Landing
 from callcycle.sources.scan import scan_files
 from callcycle.storage.folders import Location

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callcycle.operators import ingest
 from callcycle.operators.parsing import PLAN_HISTORY
-from callcycle.operators.relational import stack
 from callcycle.plans import staging
 from callcycle.quality import extracts
 from callcycle.quality.findings import enforce
+from callcycle.relational import stack
 from callcycle.sources.landing import Landing
 from callcycle.sources.snapshots import snapshot_files
 from callcycle.storage.scratch import scratch_folder

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcycle.operators.relational import named
+from callcycle.relational import named
 
 # Windows-1252 is Latin-1 but for these bytes, five of which it leaves undefined.
 _HIGH_BYTES = {chr(byte): bytes([byte]).decode("cp1252", "ignore") for byte in range(0x80, 0xA0)}

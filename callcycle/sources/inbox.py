@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcycle.functions import paths
-from callcycle.operators.relational import local_table, named
+from callcycle.relational import local_table, named
 from callcycle.sources.layouts import INBOX_LAYOUTS, Layout
 from callcycle.storage.folders import Location
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callcycle.operators.relational import local_table
+from callcycle.relational import local_table
 from callcycle.storage.folders import Location
 
 log = logging.getLogger(__name__)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcycle.functions import cells
-from callcycle.operators.relational import named, stack
+from callcycle.relational import named, stack
 from callcycle.sources.csv_records import csv_lines, csv_records
 from callcycle.sources.layouts import INBOX_LAYOUTS, Layout
 from callcycle.sources.workbooks import workbook_records

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.functions import paths
-from callcycle.operators.relational import named
+from callcycle.relational import named
 
 
 def snapshot_rows(raw: DataFrame, age: int = 0) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callcycle.operators.relational import splittable
+from callcycle.relational import splittable
 from callcycle.storage.versions import Version, Versions
 
 # Rows go straight into the version's folder, so that Spark reads its number as a partition column.

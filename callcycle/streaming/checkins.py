@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callcycle.operators import ingest
-from callcycle.operators.relational import first_per_key, named, splittable
 from callcycle.operators.visits import store_visits
 from callcycle.plans.incremental import visit_table
+from callcycle.relational import first_per_key, named, splittable
 from callcycle.rules import CHECKIN, CHECKOUT, DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.storage.tables import StoredTable

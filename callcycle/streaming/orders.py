@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callcycle.functions import flags
 from callcycle.operators import ingest
-from callcycle.operators.relational import named
+from callcycle.relational import named
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.storage.tables import StoredTable
 from callcycle.streaming import runner

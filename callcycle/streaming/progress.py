@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callcycle.functions import dates, flags
 from callcycle.operators import ingest
 from callcycle.operators.facts import STORE_MONTH
-from callcycle.operators.relational import named, splittable, stack
+from callcycle.relational import named, splittable, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.storage.tables import StoredTable
 from callcycle.streaming import runner

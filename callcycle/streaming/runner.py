@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callcycle.operators.relational import local_table
+from callcycle.relational import local_table
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing, schema_of
 from callcycle.storage.scratch import scratch_folder

@@ -1,8 +1,10 @@
 """Helpers for comparing results and for changing session settings."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from inspect import signature
 from pathlib import Path
 from unittest.mock import patch
 
@@ -85,6 +87,25 @@ def text_lines(folder: Path | str) -> list[str]:
     return [line for part in parts for line in part.read_text("utf-8").splitlines()]
 
 
+@contextmanager
+def started_ahead(request, test_name: str, run: Callable) -> Iterator[dict[tuple, Future]]:
+    """Start the work of a parametrized test's selected cases, a few at a time.
+
+    A small query leaves most cores idle, so this takes a fraction of the time of running them in
+    turn. The futures are keyed by the cases' parameters, in the order that ``run`` names them.
+    """
+    cases = [
+        tuple(test.callspec.params[name] for name in signature(run).parameters)
+        for test in request.session.items
+        if test.originalname == test_name
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {case: pool.submit(run, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 class Stopped(Exception):
     """Stands for whatever ends a job early."""
 

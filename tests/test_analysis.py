@@ -10,11 +10,11 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from callcycle.analysis import propensity, territories
-from callcycle.operators.relational import local_table
 from callcycle.plans.forecasts import fit_order_propensity
 from callcycle.plans.model import ACTIVITY, Model
 from callcycle.queries import studies
 from callcycle.queries.expected import expected_sql
+from callcycle.relational import local_table
 from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Versions
 from tests.builders import IN, event, order, planned

@@ -7,9 +7,9 @@ import pytest
 from callcycle import DataQualityError, Rules, WeekBand
 from callcycle.functions import dates
 from callcycle.operators import calendar
-from callcycle.operators.relational import local_table
 from callcycle.plans.model import Model
 from callcycle.queries import star
+from callcycle.relational import local_table
 from tests.builders import IN, event, order, planned
 from tests.support import assert_row, rows
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callcycle.functions import cells, labels, paths
-from callcycle.operators.relational import local_table
+from callcycle.relational import local_table
 from tests.support import settings
 
 CASES = {

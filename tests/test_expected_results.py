@@ -1,6 +1,5 @@
 """Every query whose result SQL can state, against that SQL, on the sample landing zone."""
 
-from concurrent.futures import ThreadPoolExecutor
 from inspect import getmembers, isfunction
 
 import pytest
@@ -16,7 +15,7 @@ from callcycle.queries import (
     studies,
 )
 from callcycle.queries.expected import SQL_FOLDER, expected_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, started_ahead
 
 QUERIES = {
     name: query
@@ -33,20 +32,15 @@ def folder(data_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
-    """The selected queries, started a few at a time since each leaves most cores idle."""
-
     def run(name):
         return QUERIES[name](spark, folder).toArrow()
 
-    selected = [test for test in request.session.items if test.module is request.module]
-    names = [test.callspec.params["name"] for test in selected]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with started_ahead(request, "test_query_matches_its_sql", run) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(results, folder, name):
-    found = results[name].result()
+    found = results[(name,)].result()
     assert found.num_rows > 0
     assert_same_rows(found, run_sql(expected_sql(name), folder))

@@ -9,9 +9,10 @@ from datetime import UTC, date, datetime
 import pytest
 
 from callcycle import DataQualityError
+from callcycle.operators import file_loads
 from callcycle.plans import files
 from callcycle.queries import deliveries, performance
-from callcycle.sources import file_loads, inbox
+from callcycle.sources import inbox
 from callcycle.sources.landing import Landing
 from callcycle.sources.layouts import INBOX_LAYOUTS, LANDING_LAYOUTS
 from callcycle.sources.scan import scan_files

@@ -8,8 +8,8 @@ import pytest
 
 from callcycle import Rules
 from callcycle.operators import calendar, kpis, revenue, stores
-from callcycle.operators.relational import local_table
 from callcycle.plans.model import Model
+from callcycle.relational import local_table
 from callcycle.storage.scratch import keep
 from tests.builders import IN, billed, event, five_stores, order, planned, target
 from tests.support import assert_row, rows

@@ -6,7 +6,7 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from callcycle.operators.ordering import GroupOrder
-from callcycle.operators.relational import local_table
+from callcycle.relational import local_table
 from tests.support import rows, settings
 
 

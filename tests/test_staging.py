@@ -7,8 +7,8 @@ import pytest
 
 from callcycle import DataQualityError
 from callcycle.operators import ingest
+from callcycle.operators.parsing import CONTROL_MEASURES
 from callcycle.plans.staging import stage_sources
-from callcycle.quality.extracts import CONTROL_MEASURES
 from callcycle.queries import deliveries, extracts
 from callcycle.sources.landing import Landing
 from tests import builders as make

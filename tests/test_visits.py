@@ -9,8 +9,8 @@ import pytest
 from callcycle import Rules
 from callcycle.functions import flags
 from callcycle.operators import visits
-from callcycle.operators.relational import local_table
 from callcycle.plans.model import Model
+from callcycle.relational import local_table
 from tests.builders import IN, OUT, event
 from tests.support import assert_row, rows
 
