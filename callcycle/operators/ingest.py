@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callcycle.functions import paths
 from callcycle.operators import parsing
-from callcycle.relational import first_per_key, named, splittable
+from callcycle.relational import first_per_key, named
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.sources.landing import EXTRACT_CELLS, Landing
 from callcycle.sources.snapshots import snapshot_rows
@@ -73,8 +73,12 @@ class Source:
         return first_per_key(usable(parsed), self.key).drop(*_WORKING_COLUMNS)
 
     def rejected(self, parsed: DataFrame) -> DataFrame:
-        """The rows refused, each with its reason and, if a repeat, the row kept instead."""
-        judged = parsed.join(splittable(self._contested(parsed)), list(self.key), "left")
+        """The rows refused, each with its reason and, if a repeat, the row kept instead.
+
+        Contested keys, like rejected rows, are normally few. Storing them lets Spark see that and
+        broadcast them, instead of shuffling the whole source to meet them.
+        """
+        judged = parsed.join(keep(self._contested(parsed), "contested"), list(self.key), "left")
         loses = F.expr(f"outcome = '{parsing.USABLE}' AND {self._LOSES}")
         outcome = F.when(loses, REPEATED_KEY).otherwise(F.col("outcome"))
         refused = judged.withColumn("outcome", outcome)
@@ -83,7 +87,6 @@ class Source:
     def quarantine(self, parsed: DataFrame, raw: DataFrame) -> DataFrame:
         """The rejected rows with their raw cells, for whoever has to mend the file."""
         entries = ", ".join(f"'{cell}', string({cell})" for cell in EXTRACT_CELLS[self.table])
-        # Stored first, so that Spark sees if they are few and needn't shuffle the wide raw rows.
         rejected = keep(self.rejected(parsed), "rejected")
         with_cells = rejected.join(raw.drop("source_file"), "row_id")
         return with_cells.selectExpr(*rejected.columns, f"map({entries}) AS raw_cells")

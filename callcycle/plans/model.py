@@ -30,7 +30,8 @@ from callcycle.sources.landing import Landing
 from callcycle.storage.scratch import keep
 
 # Groups of tables that jobs tend to share together.
-ACTIVITY = ("plan", "events", "orders", "months")
+ATTENDANCE = ("plan", "events", "months")
+ACTIVITY = (*ATTENDANCE, "orders")
 VISITS = ("events", "event_order")
 ORG = ("plan", "positions", "org_base", "chains")
 NAMED_ORG = ("plan", "positions", "org_base", "named_chains")

@@ -32,6 +32,7 @@ DOMAINS = {
 # Sources of which a branch delivers each month in exactly one file.
 MONTHLY_SOURCES = (*ingest.FEEDS, ingest.TARGETS)
 _FEED_DATES = {"checkin_log": "event_date", "order_log": "issue_date", "route_plan": "planned_date"}
+_PRIVATE_CELLS = ("store_address", "event_note", "latitude", "longitude", "tax_id")
 _IS_FOOTER = f"outcome = '{parsing.FOOTER}'"
 
 
@@ -253,8 +254,9 @@ def file_profile(source: Source, parsed: DataFrame) -> DataFrame:
 
 
 def reject_findings(quarantine: DataFrame) -> DataFrame:
-    """Every rejected row is fatal."""
-    return as_findings(quarantine, "rejected_rows", "source_file")
+    """Every rejected row is fatal. Findings get logged, so they omit its private cells."""
+    public = F.map_filter("raw_cells", lambda name, _: ~name.isin(*_PRIVATE_CELLS))
+    return as_findings(quarantine.withColumn("raw_cells", public), "rejected_rows", "source_file")
 
 
 def source_findings(

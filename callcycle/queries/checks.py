@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callcycle.plans import curated, reviews
-from callcycle.plans.model import ACTIVITY, NAMED_ORG, ORG, REP_NAMES, STORE_NAMES, VISITS, Model
+from callcycle.plans.model import (
+    ACTIVITY,
+    ATTENDANCE,
+    NAMED_ORG,
+    ORG,
+    REP_NAMES,
+    STORE_NAMES,
+    VISITS,
+    Model,
+)
 from callcycle.quality import billing, exceptions, integrity, organisation
 from callcycle.quality.findings import enforce, review
 from callcycle.sources.landing import Landing
@@ -48,7 +57,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def check_org(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Reps and logins on which positions, hierarchy, plan and check-ins disagree."""
     model = Model.from_landing(spark, folder, details=["supervisor"], timed=False)
-    model.share(*ACTIVITY, *NAMED_ORG)
+    model.share(*ATTENDANCE, *NAMED_ORG)
     found = organisation.org_disagreements(
         model.positions, model.named_chains, model.plan, model.events, model.months
     )

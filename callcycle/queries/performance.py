@@ -8,13 +8,13 @@ from callcycle.operators import calendar, kpis, revenue, workdays
 from callcycle.operators.calendar import PERIOD_KEY
 from callcycle.operators.cube import CUBE_MEASURES
 from callcycle.operators.org import with_managers
-from callcycle.plans.model import ACTIVITY, BILLING, CUBE, ORG, VISITS, Model
+from callcycle.plans.model import ACTIVITY, ATTENDANCE, BILLING, CUBE, ORG, VISITS, Model
 from callcycle.rules import Rules
 
 
 def month_adherence(spark: SparkSession, folder: str) -> DataFrame:
     """Per reported month and supervisor, the share of the stores due so far that was visited."""
-    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, *ORG)
+    model = Model.from_landing(spark, folder, timed=False).share(*ATTENDANCE, *ORG)
     due = kpis.due_stores(model.plan, model.visits, model.months)
     return kpis.month_adherence(with_managers(due, model.chains), ["n3_id"])
 

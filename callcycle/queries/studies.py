@@ -8,7 +8,7 @@ from callcycle.analysis import behaviour, estimates, propensity, territories
 from callcycle.operators import kpis
 from callcycle.operators.org import with_managers
 from callcycle.plans import forecasts
-from callcycle.plans.model import ACTIVITY, ORG, VISITS, Model
+from callcycle.plans.model import ACTIVITY, ATTENDANCE, ORG, VISITS, Model
 from callcycle.storage.scratch import scratch_folder
 
 
@@ -25,7 +25,7 @@ def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def app_usage_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per manager and month, adherence with and without the reps who never checked in."""
-    model = Model.from_landing(spark, folder, timed=False).share(*ACTIVITY, *ORG)
+    model = Model.from_landing(spark, folder, timed=False).share(*ATTENDANCE, *ORG)
     due = with_managers(kpis.due_stores(model.plan, model.visits, model.months), model.chains)
     return behaviour.app_usage_impact(due, model.app_users, by="n2_id")
 

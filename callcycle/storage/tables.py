@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callcycle.relational import splittable
+from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
 
 # Rows go straight into the version's folder, so that Spark reads its number as a partition column.
@@ -59,7 +59,8 @@ class StoredTable:
                 .groupBy(*self.key)
                 .agg(F.max("version").alias("replaced_in"))
             )
-            rows = rows.join(splittable(replaced), self.key, "left")
+            # Stored, so that Spark sees when these keys are few and leaves the table unshuffled.
+            rows = rows.join(keep(replaced, "replaced_keys"), self.key, "left")
             rows = rows.where("replaced_in IS NULL OR version >= replaced_in")
         return rows.where("NOT deleted").select(columns)
 

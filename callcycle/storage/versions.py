@@ -22,6 +22,13 @@ from callcycle.storage.folders import Location
 
 _MARKER = "_COMMITTED.json"
 _FOLDER = re.compile(r"version=([0-9]+)")
+_CSV_OPTIONS = {
+    "header": True,
+    "sep": ";",
+    "escape": '"',
+    "emptyValue": "",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
 
 
 @dataclass
@@ -68,8 +75,7 @@ class Version:
 
     def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write rows as they are and in their order: UTF-8 CSV with semicolons and a header."""
-        writer = rows.write.partitionBy(*partition_by)
-        writer.csv(f"{self.path}/{name}", header=True, sep=";", escape='"', emptyValue="")
+        rows.write.options(**_CSV_OPTIONS).partitionBy(*partition_by).csv(f"{self.path}/{name}")
 
 
 class Versions:

@@ -85,14 +85,15 @@ def test_scans_read_only_the_cells_that_are_used(spark, scenario):
     assert scanned(statuses) == deciding | {"order_status"}
 
 
-def test_a_stored_table_only_opens_the_months_asked_for(spark, tmp_path):
+def test_a_stored_table_is_read_by_month_and_without_a_shuffle(spark, tmp_path):
     table = StoredTable(spark, tmp_path, key=["id", "month"], partition_by=["month"])
     content = spark.range(4).selectExpr("id", "'2026-0' || (id + 1) AS month")
     table.rewrite(content)
     table.replace(content)
     plan = plan_of(table.read_months(content.where("id = 2")), "formatted")
-    filters = re.findall(r"PartitionFilters: (.*)", plan)
-    assert len(filters) == 2 and all("2026-03" in conditions for conditions in filters)
+    (conditions,) = re.findall(r"PartitionFilters: (.*)", plan)
+    assert "2026-03" in conditions
+    assert "hashpartitioning" not in plan
 
 
 @pytest.mark.parametrize("source", ingest.SOURCES, ids=lambda source: source.table)

@@ -144,9 +144,10 @@ def test_strict_mode_stops_before_writing(stage, tmp_path, source, check, raw_ro
 
 
 def test_a_strict_quarantine_names_the_file_and_quotes_a_row(spark, landing):
-    folder = landing(order_log=[order(1, 1, 5, "R$ 5"), order(2, 1, 5, "R$ 6")])
-    with pytest.raises(DataQualityError, match=r"b1/orders/10.csv: 2, such as .*R\$ 5"):
+    folder = landing(order_log=[order(1, 1, 5, "R$ 5", tax_id="ZZ1"), order(2, 1, 5, "R$ 6")])
+    with pytest.raises(DataQualityError, match=r"b1/orders/10.csv: 2, such as .*R\$ 5") as stop:
         extracts.rejected_rows(spark, folder, strict=True)
+    assert "ZZ1" not in str(stop.value)
 
 
 def test_billing_folders(spark, landing):

@@ -61,6 +61,23 @@ def test_late_events_revise_a_visit(spark, deliver, tmp_path):
     assert visits() == [("1", 2, 15), ("2", 1, None)]
 
 
+def test_a_running_stream_takes_one_event_per_batch_in_any_order(spark, tmp_path, any_group_size):
+    # At equal times the landing order decides: in, out, in, and then the later check-out.
+    landed = [(4, "9:10", OUT), (2, "9:00", OUT), (3, "09:00", IN), (1, "9:00", IN)]
+    for number, (row_id, clock, kind) in enumerate(landed):
+        row = event(1, 5, clock, kind, row_id=row_id)
+        write_table(tmp_path / "arrivals" / f"{number}.parquet", "checkin_log", [row])
+    job = VisitStream(spark, tmp_path / "job")
+    stream = read_arrivals(spark, "checkin_log", tmp_path / "arrivals", max_files_per_batch=1)
+    query = job.start(stream, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.visits.version() == len(landed)
+    assert rows(job.visits.read(), "n_pairs minutes") == [(2, 10)]
+
+
 def test_the_last_landed_order_version_wins_whenever_it_arrives(spark, deliver, tmp_path):
     job = OrderStream(spark, tmp_path / "job")
     cancelled = order(1, 1, 5, 30, "Cancelado")
