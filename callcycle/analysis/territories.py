@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from callcycle.graph import connected_components
 from callcycle.relational import named, splittable
 from callcycle.storage.scratch import keep
 
@@ -34,43 +35,3 @@ def territory_groups(plan: DataFrame) -> DataFrame:
     return reps.join(splittable(sizes), "territory_id").select(
         "rep_id", "territory_id", "n_reps", "n_stores"
     )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire edges (``node`` > ``lower``) until every node points at its component's smallest.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The edges never grow in number, and a chain of length n needs
-    about log n passes. It runs until it is done.
-    """
-    while True:
-        edges = keep(_small_star(_large_star(edges)), "edges")
-        if _are_stars(edges):
-            return edges
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return splittable(edges.groupBy("node").agg(*named(smallest="min(lower)")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each edge past its lower end, at that end's own smallest neighbour."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("node", "lower")
-    extended = edges.join(onward, "lower", "left")
-    return extended.selectExpr("node", "coalesce(smallest, lower) AS lower")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node, and all its lower neighbours, to the smallest of them."""
-    return (
-        edges.join(_smallest_neighbours(edges), "node")
-        .selectExpr("if(lower = smallest, node, lower) AS node", "smallest AS lower")
-        .distinct()
-    )
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node either points at exactly one other or is only pointed at."""
-    ends = edges.selectExpr("stack(2, node, true, lower, false) AS (node, points)")
-    tangled = ends.groupBy("node").agg(*named(tangled="bool_or(points) AND count(*) > 1"))
-    return tangled.where("tangled").isEmpty()

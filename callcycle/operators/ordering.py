@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callcycle.relational import named
+from callcycle.relational import local_table, named, unused_name
 from callcycle.storage.scratch import keep
 
 MAX_GROUP_ROWS_SETTING = "spark.callcycle.maxGroupRows"
@@ -87,6 +87,24 @@ class GroupOrder:
         )
 
 
+def row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 without gaps, sorting across tasks. Tied rows come in any order."""
+    part = unused_name("part", rows)
+    # The input partition breaks ties, so that a large run of equal rows is spread over tasks too.
+    ranges = rows.withColumn(part, F.spark_partition_id()).repartitionByRange(*order, part)
+    places = {part: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sorted_rows = keep(ranges.sortWithinPartitions(*order).withColumns(places), "sorted_rows")
+    extents = sorted_rows.groupBy(part).agg(F.min(name), F.count("*")).collect()
+    shifts, rows_before = [], 0
+    for number, first, size in sorted(extents):
+        shifts.append((number, rows_before - first))
+        rows_before += size
+    shift = unused_name("shift", sorted_rows)
+    per_partition = local_table(rows.sparkSession, shifts, f"{part} int, {shift} long")
+    shifted = sorted_rows.join(F.broadcast(per_partition), part)
+    return shifted.withColumn(name, F.col(name) + F.col(shift)).drop(part, shift)
+
+
 def _crowded_groups(rows: DataFrame, group: list[str]) -> DataFrame | None:
     """The groups with more rows than one task should sort; ``None`` if there can't be any.
 

@@ -22,6 +22,14 @@ def named(**columns: Column | str) -> list[Column]:
     ]
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the tables, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def money_sum(amount: str, where: str | None = None) -> str:
     """SQL for the exact sum of an amount, which is 0 if there is nothing to add."""
     total = f"sum({amount}) FILTER (WHERE {where})" if where else f"sum({amount})"

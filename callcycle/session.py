@@ -33,6 +33,11 @@ def session_builder(app_name: str = "callcycle") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks share a shuffle in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 

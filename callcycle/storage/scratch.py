@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,5 +45,5 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="callcycle-"))
-    return context.getCheckpointDir()
+    # In local mode all tasks run in this process, so they do share this machine's folders.
+    return Path(tempfile.gettempdir()).as_uri()
