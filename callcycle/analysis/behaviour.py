@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.functions import dates, flags
-from callcycle.operators import kpis
+from callcycle.operators import kpis, stores
+from callcycle.operators.calendar import DAY_SET, labelled
 from callcycle.operators.facts import STORE_MONTH, with_owner
-from callcycle.operators.stores import store_activity
-from callcycle.relational import named, stack
+from callcycle.relational import named, stack, sum_measures
 from callcycle.rules import CHECKIN, DEFAULT_RULES, Rules
 
 
@@ -33,13 +33,22 @@ def kpis_per_rule_set(
     periods: DataFrame,
     rule_sets: Mapping[str, Rules],
 ) -> DataFrame:
-    """The overall KPIs of each period, with the same visits and orders judged by each rule set."""
-    return stack(
-        kpis.route_kpis(store_activity(plan, visits, orders, rules), periods, rules=rules).select(
-            F.lit(name).alias("rule_set"), "*"
-        )
-        for name, rules in rule_sets.items()
-    )
+    """The overall KPIs of each period under each rule set, from one pass over visits and orders.
+
+    Raises:
+        ValueError: If the rule sets differ in ``order_rule``, which changes what the KPIs mean.
+    """
+    variants = list(rule_sets.values())
+    if len({rules.order_rule for rules in variants}) != 1:
+        raise ValueError("rule sets can only be compared under one order rule")
+    visited, ordered = stores.visit_months(visits, *variants), stores.order_months(orders, *variants)
+    activity = stores.store_activity(plan, visited, ordered, *variants)
+    counts = kpis.kpi_counts(activity, periods, ["rule_no"], variants[0])
+    numbers = F.explode(F.lit(list(range(len(variants))))).alias("rule_no")
+    every_case = stack([counts, periods.select(*DAY_SET, numbers)])
+    sums = sum_measures(every_case, ["rule_no", *DAY_SET], kpis.ADDITIVE_KPIS)
+    sums = sums.withColumn("rule_set", F.get(F.lit(list(rule_sets)), "rule_no")).drop("rule_no")
+    return kpis.with_rates(labelled(sums, periods))
 
 
 def app_usage_impact(due: DataFrame, app_users: DataFrame, by: str) -> DataFrame:

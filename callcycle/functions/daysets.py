@@ -49,16 +49,28 @@ def dates(days: str, any_day: str) -> Column:
     )
 
 
-def collect_running_totals(day: str, amount: str) -> Column:
-    """Aggregate over at most one row per date: 0, then the total after each non-null date."""
-    entry = f"if({day} IS NULL, NULL, struct({day} AS day, coalesce({amount}, 0) AS amount))"
+def collect_running_totals(day: str, **amounts: tuple[str, str]) -> Column:
+    """Aggregate over at most one row per date: zeros, then the totals after each non-null date.
+
+    Args:
+        amounts: For each field of the totals, the SQL of its amount and of its type.
+    """
+    terms = ", ".join(f"{amount} AS {name}" for name, (amount, _) in amounts.items())
+    zeros = ", ".join(f"cast(0 AS {kind}) AS {name}" for name, (_, kind) in amounts.items())
+    sums = ", ".join(
+        f"cast(element_at(totals, -1).{name} + entry.{name} AS {kind}) AS {name}"
+        for name, (_, kind) in amounts.items()
+    )
     return F.expr(
-        f"aggregate(sort_array(collect_list({entry})), array(cast(0 AS decimal(28,4))),"
-        " (totals, entry) -> array_append("
-        "totals, cast(element_at(totals, -1) + entry.amount AS decimal(28,4))))"
+        f"aggregate(sort_array(collect_list(nvl2({day}, struct({day}, {terms}), NULL))),"
+        f" array(struct({zeros})), (totals, entry) -> concat(totals, array(struct({sums}))))"
     )
 
 
-def total_over(totals: str, days: str, leading_days: str) -> Column:
-    """The running total reached within ``leading_days``, a set that starts on day 1."""
-    return F.expr(f"{totals}[bit_count({days} & {leading_days})]")
+def total_between(totals: str, field: str, days: str, earlier_days: str, days_to_end: str) -> str:
+    """SQL for what a field of the running totals gains between two sets that start on day 1."""
+    at_start, at_end = (
+        f"{totals}[bit_count({days} & ({leading}))].{field}"
+        for leading in (earlier_days, days_to_end)
+    )
+    return f"({at_end} - {at_start})"

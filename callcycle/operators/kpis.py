@@ -17,6 +17,7 @@ from callcycle.operators import calendar
 from callcycle.operators.calendar import DAY_SET
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.org import with_managers
+from callcycle.operators.stores import window_total
 from callcycle.relational import MONEY, money_sum, named, stack, sum_measures
 from callcycle.rules import DEFAULT_RULES, Rules
 
@@ -70,45 +71,41 @@ def kpi_counts(
     Each store meets the periods that it bears on and is added up within the same stage, so those
     pairs are never stored or shuffled.
     """
-    # The days on which a store's visits and orders count for a period.
-    for_visits, for_orders = {
-        "month": ("days_to_end", "days_to_end"),
-        "window": ("planned_day", "window"),
-    }[rules.order_rule]
-    # A store has one row per order day, to add up its money. Only the first is counted as a store.
-    entries = activity.selectExpr(
-        "*",
-        "if(tracked, visit_days & ~planned_day, 0) AS stray_days",
-        "posexplode_outer(orders) AS (position, entry)",
-    )
+    # The days on which a store's visits and orders count for a period, and its totals over them.
+    if rules.order_rule == "month":
+        for_visits = for_orders = "days_to_end"
+        reached = "order_totals[bit_count(order_days & days_to_end)]"
+        value, quantity = f"{reached}.value", f"{reached}.qty"
+    else:
+        for_visits, for_orders = "planned_day", "window"
+        value, quantity = window_total("value"), window_total("qty")
     judged = (
-        entries.join(calendar.day_sets(periods), "month")
+        activity.selectExpr("*", "if(tracked, visit_days & ~planned_day, 0) AS stray_days")
+        .join(calendar.day_sets(periods), "month")
         .where("(planned_day | stray_days) & days != 0")
         .selectExpr(
             "*",
-            "coalesce(position, 0) = 0 AS is_store",
             "tracked AND planned_day & days != 0 AS due",
             "NOT tracked AND planned_day & days != 0 AS due_by_phone",
             f"visit_days & {for_visits} != 0 AS visited",
             f"order_days & {for_orders} != 0 AS ordered",
-            f"entry.order_day & {for_orders} != 0 AS in_time",
         )
     )
     return judged.groupBy(*by, *DAY_SET).agg(
         *named(
-            planned="count_if(is_store AND due)",
-            visited_on_day="count_if(is_store AND due AND visited_on_day)",
-            visited_to_date="count_if(is_store AND due AND visited)",
-            with_order="count_if(is_store AND due AND ordered)",
-            visit_and_order="count_if(is_store AND due AND visited AND ordered)",
-            no_contact="count_if(is_store AND due AND NOT visited AND NOT ordered)",
-            order_value=money_sum("entry.value", where="due AND in_time"),
-            order_qty=money_sum("entry.quantity", where="due AND in_time"),
-            phone_planned="count_if(is_store AND due_by_phone)",
-            phone_with_order="count_if(is_store AND due_by_phone AND ordered)",
-            phone_value=money_sum("entry.value", where="due_by_phone AND in_time"),
-            phone_qty=money_sum("entry.quantity", where="due_by_phone AND in_time"),
-            off_day="count_if(is_store AND stray_days & days != 0)",
+            planned="count_if(due)",
+            visited_on_day="count_if(due AND visited_on_day)",
+            visited_to_date="count_if(due AND visited)",
+            with_order="count_if(due AND ordered)",
+            visit_and_order="count_if(due AND visited AND ordered)",
+            no_contact="count_if(due AND NOT visited AND NOT ordered)",
+            order_value=money_sum(value, where="due AND ordered"),
+            order_qty=money_sum(quantity, where="due AND ordered"),
+            phone_planned="count_if(due_by_phone)",
+            phone_with_order="count_if(due_by_phone AND ordered)",
+            phone_value=money_sum(value, where="due_by_phone AND ordered"),
+            phone_qty=money_sum(quantity, where="due_by_phone AND ordered"),
+            off_day="count_if(stray_days & days != 0)",
         )
     )
 
@@ -147,19 +144,14 @@ def org_rollup(
 
 
 def due_stores(
-    plan: DataFrame, visits: DataFrame, months: DataFrame, rules: Rules = DEFAULT_RULES
+    plan: DataFrame, visit_months: DataFrame, months: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per reported month and rep: tracked stores due so far, and how many had any visit by then."""
-    first_visits = (
-        visits.where(flags.is_counted_visit(rules))
-        .groupBy(*STORE_MONTH)
-        .agg(*named(first_visit="min(visit_date)"))
-    )
     return (
         plan.where(flags.is_tracked(rules))
         .join(F.broadcast(months.select("month", "as_of")), "month")
         .where("planned_date <= as_of")
-        .join(first_visits, STORE_MONTH, "left")
+        .join(visit_months, STORE_MONTH, "left")
         .groupBy("rep_id", "month")
         .agg(*named(due_stores="count(*)", visited_stores="count_if(first_visit <= as_of)"))
     )

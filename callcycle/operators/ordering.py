@@ -109,7 +109,8 @@ def _crowded_groups(rows: DataFrame, group: list[str]) -> DataFrame | None:
     """The groups with more rows than one task should sort; ``None`` if there can't be any.
 
     Counting every group would cost a shuffle as large as the window's. Rows are first counted per
-    hash bucket, and groups are only counted within the buckets that overflow.
+    hash bucket, and groups are only counted within the buckets that overflow, of which there is
+    at most one per task's worth of rows.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     n_rows = rows.count()
@@ -117,9 +118,9 @@ def _crowded_groups(rows: DataFrame, group: list[str]) -> DataFrame | None:
         return None
     n_buckets = _BUCKETS_PER_LIMIT * n_rows // limit
     keys = rows.select(*group, F.pmod(F.xxhash64(*group), F.lit(n_buckets)).alias("bucket"))
-    overflowing = keys.groupBy("bucket").count().where(f"count > {limit}")
-    if overflowing.isEmpty():
+    overflowing = keys.groupBy("bucket").count().where(f"count > {limit}").collect()
+    if not overflowing:
         return None
-    suspects = keys.join(keep(overflowing, "crowded_buckets"), "bucket", "left_semi")
+    suspects = keys.where(F.col("bucket").isin([row.bucket for row in overflowing]))
     crowded = suspects.groupBy(*group).count().where(f"count > {limit}")
     return keep(crowded.drop("count"), "crowded_groups")

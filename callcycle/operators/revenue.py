@@ -128,16 +128,17 @@ def _invoiced(owners: DataFrame, invoices: DataFrame, periods: DataFrame) -> Dat
     """Revenue per rep and range of days, netted per store: a return can undo its being invoiced."""
     ledger = named(
         invoice_days=daysets.collect("invoice_date"),
-        running=daysets.collect_running_totals("invoice_date", "revenue"),
+        running=daysets.collect_running_totals("invoice_date", net=("revenue", MONEY)),
     )
     stores = owners.join(invoice_days(invoices).groupBy(*STORE_MONTH).agg(*ledger), STORE_MONTH)
-    at_end = daysets.total_over("running", "invoice_days", "days_to_end")
-    before_start = daysets.total_over("running", "invoice_days", "(days_to_end - days)")
+    net = daysets.total_between(
+        "running", "net", "invoice_days", "days_to_end - days", "days_to_end"
+    )
     return (
         clustered(stores)
         .join(calendar.day_sets(periods), "month")
         .where("invoice_days & days != 0")
-        .withColumn("net", at_end - before_start)
+        .withColumn("net", F.expr(net))
         .groupBy(*REP_DAY_SET)
         .agg(*named(invoiced=money_sum("net"), invoiced_stores="count_if(net > 0)"))
     )

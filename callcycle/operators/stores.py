@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.functions import daysets, flags
@@ -10,66 +12,94 @@ from callcycle.operators.facts import STORE_MONTH
 from callcycle.relational import MONEY, money_sum, named
 from callcycle.rules import DEFAULT_RULES, Rules
 
+_VISIT_COLUMNS = ("first_visit", "last_visit", "visit_days")
+_ORDER_COLUMNS = ("first_order", "order_days", "order_totals")
+
+
+def _with_suffixes(rule_sets: Sequence[Rules]) -> list[tuple[str, Rules]]:
+    """Each rule set with the ending of its columns' names; the first has none."""
+    return [(f"_{n}" if n else "", rules) for n, rules in enumerate(rule_sets or [DEFAULT_RULES])]
+
+
+def visit_months(visits: DataFrame, *rule_sets: Rules) -> DataFrame:
+    """Per store and month: the ``last_event``, and the days with visits that count.
+
+    One pass judges the visits by any number of rule sets.
+    """
+    summary = {"last_event": "max(visit_date)"}
+    for suffix, rules in _with_suffixes(rule_sets):
+        day = f"counted_day{suffix}"
+        visits = visits.withColumn(day, F.when(flags.is_counted_visit(rules), F.col("visit_date")))
+        aggregates = (F.min(day), F.max(day), daysets.collect(day))
+        summary |= {name + suffix: value for name, value in zip(_VISIT_COLUMNS, aggregates)}
+    return visits.groupBy(*STORE_MONTH).agg(*named(**summary))
+
+
+def order_months(orders: DataFrame, *rule_sets: Rules) -> DataFrame:
+    """Per store and month: the ``last_order``, and the days and running totals of valid orders.
+
+    One pass judges the orders by any number of rule sets.
+    """
+    per_day, per_month = {}, {"last_order": "max(issue_date)"}
+    for suffix, rules in _with_suffixes(rule_sets):
+        valid, day = f"valid{suffix}", f"if(n_orders{suffix} > 0, issue_date, NULL)"
+        orders = orders.withColumn(valid, flags.is_valid_order(rules))
+        sums = {
+            "n_orders": (f"count_if({valid})", "bigint"),
+            "value": (money_sum(rules.value_column, where=valid), MONEY),
+            "qty": (money_sum("quantity", where=valid), MONEY),
+        }
+        per_day |= {name + suffix: total for name, (total, _) in sums.items()}
+        amounts = {name: (name + suffix, kind) for name, (_, kind) in sums.items()}
+        running = daysets.collect_running_totals(day, **amounts)
+        aggregates = (f"min({day})", daysets.collect(day), running)
+        per_month |= {name + suffix: value for name, value in zip(_ORDER_COLUMNS, aggregates)}
+    days = orders.groupBy(*STORE_MONTH, "issue_date").agg(*named(**per_day))
+    return days.groupBy(*STORE_MONTH).agg(*named(**per_month))
+
 
 def store_activity(
-    plan: DataFrame, visits: DataFrame, orders: DataFrame, rules: Rules = DEFAULT_RULES
+    plan: DataFrame, visited: DataFrame, ordered: DataFrame, *rule_sets: Rules
 ) -> DataFrame:
-    """Counted visits and valid orders per planned store and month: all that any KPI needs.
+    """Each planned store's month under each rule set (``rule_no``): all that any KPI needs.
+
+    Both feeds come reduced to this grain, so the busiest store costs no more than any other.
 
-    A row has the days with visits and with orders as day sets, and ``orders`` with one entry per
-    day. Both feeds are reduced to this grain before they meet the plan, so the busiest store costs
-    the join no more than any other.
+    Args:
+        visited, ordered: From :func:`visit_months` and :func:`order_months`, for these rule sets.
     """
-    stores = plan.select(
-        *STORE_MONTH,
-        "rep_id",
-        "planned_date",
-        *named(
+
+    def judged(number: int, suffix: str, rules: Rules) -> Column:
+        facts = named(
+            rule_no=F.lit(number),
             tracked=flags.is_tracked(rules),
             planned_day=daysets.only("planned_date"),
             window=daysets.starting("planned_date", rules.window_days + 1),
-        ),
-    )
-    joined = stores.join(_visit_months(visits, rules).hint("merge"), STORE_MONTH, "left").join(
-        _order_months(orders, rules).hint("merge"), STORE_MONTH, "left"
-    )
-    return joined.selectExpr(
-        *stores.columns,
-        "first_visit",
-        "last_visit",
-        "coalesce(visit_days, 0) AS visit_days",
-        "tracked AND coalesce(visit_days, 0) & planned_day != 0 AS visited_on_day",
-        "first_order",
-        "coalesce(order_days, 0) AS order_days",
-        "coalesce(month_value, 0) AS month_value",
-        "coalesce(orders, array()) AS orders",
-    )
-
+            **{name: name + suffix for name in (*_VISIT_COLUMNS, *_ORDER_COLUMNS)},
+        )
+        return F.struct(*facts)
 
-def _visit_months(visits: DataFrame, rules: Rules) -> DataFrame:
-    days = named(
-        first_visit="min(visit_date)",
-        last_visit="max(visit_date)",
-        visit_days=daysets.collect("visit_date"),
+    variants = [judged(number, *pair) for number, pair in enumerate(_with_suffixes(rule_sets))]
+    joined = plan.join(visited, STORE_MONTH, "left").join(ordered, STORE_MONTH, "left")
+    variant = F.explode(F.array(*variants)) if len(variants) > 1 else variants[0]
+    return (
+        joined.withColumn("variant", variant)
+        .select(*STORE_MONTH, "rep_id", "planned_date", "variant.*")
+        .fillna(0, ["visit_days", "order_days"])
+        .selectExpr(
+            "*",
+            "tracked AND visit_days & planned_day != 0 AS visited_on_day",
+            "coalesce(element_at(order_totals, -1).value, 0) AS month_value",
+        )
     )
-    return visits.where(flags.is_counted_visit(rules)).groupBy(*STORE_MONTH).agg(*days)
 
 
-def _order_months(orders: DataFrame, rules: Rules) -> DataFrame:
-    per_day = named(
-        order_day=daysets.only("issue_date"),
-        n_orders="count(*)",
-        value=money_sum(rules.value_column),
-        quantity=money_sum("quantity"),
+def window_total(field: str) -> str:
+    """SQL for a store's ``n_orders``, ``value`` or ``qty`` in its window; null without orders."""
+    earlier_days = "planned_day - 1"
+    return daysets.total_between(
+        "order_totals", field, "order_days", earlier_days, f"{earlier_days} + window"
     )
-    per_month = named(
-        first_order="min(issue_date)",
-        order_days="bit_or(order_day)",
-        month_value=money_sum("value"),
-        orders="collect_list(struct(order_day, n_orders, value, quantity))",
-    )
-    days = orders.where(flags.is_valid_order(rules)).groupBy(*STORE_MONTH, "issue_date")
-    return days.agg(*per_day).groupBy(*STORE_MONTH).agg(*per_month)
 
 
 def store_month(
@@ -88,7 +118,7 @@ def store_month(
     stores = (
         activity.join(dim_store.select("store_id", "store_name"), "store_id", "left")
         .join(planned_days, ["store_id", "planned_date"], "left")
-        .withColumn("in_window", F.expr("filter(orders, day -> day.order_day & window != 0)"))
+        .withColumn("month_totals", F.element_at("order_totals", -1))
     )
     return stores.selectExpr(
         *"month store_id store_name rep_id planned_date tracked visited_on_day minutes".split(),
@@ -97,20 +127,16 @@ def store_month(
         "bigint(bit_count(visit_days & ~planned_day)) AS off_days",
         "first_visit",
         "last_visit",
-        f"{_array_sum('in_window.n_orders', 'bigint')} AS window_orders",
-        f"{_array_sum('in_window.value', MONEY)} AS window_value",
-        f"{_array_sum('in_window.quantity', MONEY)} AS window_qty",
-        f"{_array_sum('orders.n_orders', 'bigint')} AS month_orders",
+        f"coalesce({window_total('n_orders')}, 0) AS window_orders",
+        f"cast(coalesce({window_total('value')}, 0) AS {MONEY}) AS window_value",
+        f"cast(coalesce({window_total('qty')}, 0) AS {MONEY}) AS window_qty",
+        "coalesce(month_totals.n_orders, 0) AS month_orders",
         "month_value",
-        f"{_array_sum('orders.quantity', MONEY)} AS month_qty",
+        "coalesce(month_totals.qty, 0) AS month_qty",
         "2 * int(visited_on_day) + int(order_days & window != 0) AS store_status",
     )
 
 
-def _array_sum(values: str, kind: str) -> str:
-    return f"aggregate({values}, cast(0 AS {kind}), (total, term) -> cast(total + term AS {kind}))"
-
-
 def with_situation(activity: DataFrame, months: DataFrame) -> DataFrame:
     """The stores of reported months as ``served``, ``open`` or ``upcoming`` on the reporting date.
 

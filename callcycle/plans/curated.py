@@ -44,7 +44,7 @@ def month_totals(model: Model) -> DataFrame:
 
 def additivity(model: Model) -> DataFrame:
     """The model's KPIs per level and per day measured against its month totals."""
-    due = kpis.due_stores(model.plan, model.visits, model.months, model.rules)
+    due = kpis.due_stores(model.plan, model.visit_months, model.months, model.rules)
     return integrity.additivity(
         month_totals(model),
         kpis.org_rollup(model.activity, model.chains, model.months_to_date, model.rules),

@@ -30,8 +30,8 @@ from callcycle.sources.landing import Landing
 from callcycle.storage.scratch import keep
 
 # Groups of tables that jobs tend to share together.
-ATTENDANCE = ("plan", "events", "months")
-ACTIVITY = (*ATTENDANCE, "orders")
+ATTENDANCE = ("plan", "visit_months", "months")
+ACTIVITY = (*ATTENDANCE, "order_months")
 VISITS = ("events", "event_order")
 ORG = ("plan", "positions", "org_base", "chains")
 NAMED_ORG = ("plan", "positions", "org_base", "named_chains")
@@ -225,6 +225,18 @@ class Model:
             return visits.untimed_visits(self.events)
         return visits.store_visits(self.events, self.rules, self.event_order)
 
+    @_table
+    def visit_months(self) -> DataFrame:
+        """The days on which each store was visited. Events are only paired for a minimum stay."""
+        needs_stays = self.rules.minimum_minutes is not None
+        calls = self.visits if needs_stays else visits.untimed_visits(self.events)
+        return stores.visit_months(calls, self.rules)
+
+    @_table
+    def order_months(self) -> DataFrame:
+        """The days on which each store ordered, with running totals."""
+        return stores.order_months(self.orders, self.rules)
+
     @_table
     def chains(self) -> DataFrame:
         """Each position's managers."""
@@ -241,7 +253,12 @@ class Model:
     @_table
     def months(self) -> DataFrame:
         """The months that reports cover."""
-        return calendar.report_months(self.events, self.orders, self.plan, self.rules)
+        events, orders = self.events, self.orders
+        if "visit_months" in self._shared:
+            events = self.visit_months.withColumnRenamed("last_event", "event_date")
+        if "order_months" in self._shared:
+            orders = self.order_months.withColumnRenamed("last_order", "issue_date")
+        return calendar.report_months(events, orders, self.plan, self.rules)
 
     @_table
     def periods(self) -> DataFrame:
@@ -294,7 +311,7 @@ class Model:
     @_table
     def activity(self) -> DataFrame:
         """Each planned store's month, in the form that KPIs are computed from."""
-        return stores.store_activity(self.plan, self.visits, self.orders, self.rules)
+        return stores.store_activity(self.plan, self.visit_months, self.order_months, self.rules)
 
     @_table
     def store_month(self) -> DataFrame:

@@ -23,7 +23,7 @@ from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
 
 # The model's tables that building reports reads more than once.
-SHARED_TABLES = (*CUBE, *NAMED_ORG, "invoices", "view_reps")
+SHARED_TABLES = (*CUBE, *NAMED_ORG, "orders", "invoices", "view_reps")
 _HOURS = ["work_date", "n_stores", "first_checkin", "last_checkout", "paired_visits", "minutes_sum"]
 
 

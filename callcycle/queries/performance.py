@@ -15,7 +15,7 @@ from callcycle.rules import Rules
 def month_adherence(spark: SparkSession, folder: str) -> DataFrame:
     """Per reported month and supervisor, the share of the stores due so far that was visited."""
     model = Model.from_landing(spark, folder, timed=False).share(*ATTENDANCE, *ORG)
-    due = kpis.due_stores(model.plan, model.visits, model.months)
+    due = kpis.due_stores(model.plan, model.visit_months, model.months)
     return kpis.month_adherence(with_managers(due, model.chains), ["n3_id"])
 
 

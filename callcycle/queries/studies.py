@@ -8,13 +8,13 @@ from callcycle.analysis import behaviour, estimates, propensity, territories
 from callcycle.operators import kpis
 from callcycle.operators.org import with_managers
 from callcycle.plans import forecasts
-from callcycle.plans.model import ACTIVITY, ATTENDANCE, ORG, VISITS, Model
+from callcycle.plans.model import ATTENDANCE, ORG, VISITS, Model
 from callcycle.storage.scratch import scratch_folder
 
 
 def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Each reported month's headline KPIs under the default rules and three alternatives."""
-    model = Model.from_landing(spark, folder).share(*VISITS, *ACTIVITY, "visits")
+    model = Model.from_landing(spark, folder).share(*VISITS, "plan", "orders")
     result = behaviour.kpis_per_rule_set(
         model.plan, model.visits, model.orders, model.months_to_date, behaviour.rule_variants()
     )
@@ -26,8 +26,8 @@ def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
 def app_usage_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per manager and month, adherence with and without the reps who never checked in."""
     model = Model.from_landing(spark, folder, timed=False).share(*ATTENDANCE, *ORG)
-    due = with_managers(kpis.due_stores(model.plan, model.visits, model.months), model.chains)
-    return behaviour.app_usage_impact(due, model.app_users, by="n2_id")
+    due = kpis.due_stores(model.plan, model.visit_months, model.months)
+    return behaviour.app_usage_impact(with_managers(due, model.chains), model.app_users, by="n2_id")
 
 
 def visit_timing(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,4 +67,5 @@ def fit_week_weights(spark: SparkSession, folder: str) -> DataFrame:
 def order_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's chance of ordering in the latest closed month, learned from earlier months."""
     model = Model.from_landing(spark, folder, details=propensity.PLAN_FEATURES, timed=False)
-    return forecasts.fit_order_propensity(model.share(*ACTIVITY), scratch_folder(spark, "forecast"))
+    model.share(*ATTENDANCE, "orders")
+    return forecasts.fit_order_propensity(model, scratch_folder(spark, "forecast"))

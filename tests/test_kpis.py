@@ -67,7 +67,7 @@ def test_window_rule(spark, model):
 @pytest.mark.parametrize("day, due, visited", [(5, 2, 1), (7, 3, 3)])
 def test_adherence(spark, model, day, due, visited):
     months = local_table(spark, [("2026-10", date(2026, 10, day))], "month string, as_of date")
-    found = kpis.month_adherence(kpis.due_stores(model.plan, model.visits, months))
+    found = kpis.month_adherence(kpis.due_stores(model.plan, model.visit_months, months))
     assert rows(found, "due_stores visited_stores") == [(due, visited)]
 
 
