@@ -13,7 +13,7 @@ from callcycle.relational import named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.storage.scratch import keep
 
-ENTRIES_PER_RECORD = 10_000
+ENTRY_COLUMNS = "month store_id kind entry_no day_of_month n_records minutes amount".split()
 _CENTS = "decimal(28,2)"
 
 
@@ -24,7 +24,7 @@ def timeline_entries(
     invoices: DataFrame,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """One numbered entry per counted visit, per day with valid orders and per day with invoices."""
+    """A planned store's counted visits, and its days with valid orders or invoices, with its rep."""
     visited = visits.where(flags.is_counted_visit(rules)).selectExpr(
         *STORE_MONTH,
         "'visit' AS kind",
@@ -46,36 +46,35 @@ def timeline_entries(
         "n_invoices AS n_records",
         f"cast(revenue AS {_CENTS}) AS amount",
     )
-    planned = stack([visited, ordered, invoiced]).join(plan.select(STORE_MONTH), STORE_MONTH)
-    entries = keep(planned, "timeline_entries")
-    order = GroupOrder(entries, [*STORE_MONTH, "kind"], ["day_of_month", "login"])
-    return order.numbered(entries, "entry_no").select(
-        "month", "store_id", "kind", "entry_no", "day_of_month", "n_records", "minutes", "amount"
-    )
+    owners = plan.select(*STORE_MONTH, "rep_id")
+    return stack([visited, ordered, invoiced]).join(owners, STORE_MONTH)
 
 
-def nested_timelines(
-    stores: DataFrame, entries: DataFrame, entries_per_record: int = ENTRIES_PER_RECORD
-) -> DataFrame:
-    """Stores with their ``visits``, ``orders`` and ``invoices`` as ordered lists, empty if idle.
+def numbered_entries(entries: DataFrame) -> DataFrame:
+    """Entries with ``entry_no`` within their store, month and kind, in place of the login."""
+    entries = keep(entries, "timeline_entries")
+    order = GroupOrder(entries, [*STORE_MONTH, "kind"], ["day_of_month", "login"])
+    return order.numbered(entries, "entry_no").select(*ENTRY_COLUMNS, "rep_id")
 
-    A store has one record, with ``part`` 1. Only a depot that every rep calls at can outgrow it,
-    and its list then continues in further parts, so that no record is unbounded.
-    """
 
-    def in_order(kind: str, detail: str) -> str:
-        entry = f"struct(entry_no, day_of_month, n_records, {detail})"
-        return f"sort_array(collect_list({entry}) FILTER (WHERE kind = '{kind}'))"
+def nested_timelines(stores: DataFrame, entries: DataFrame) -> DataFrame:
+    """One record per store and month with ordered ``visits``, ``orders`` and ``invoices``.
 
-    lists = {
-        "visits": in_order("visit", "minutes"),
-        "orders": in_order("order", "amount"),
-        "invoices": in_order("invoice", "amount"),
+    Lists are gathered and sorted day by day, in as many tasks, so that the task that makes a busy
+    depot's record only joins 31 finished lists. They are empty where nothing happened.
+    """
+    details = {"visit": "minutes", "order": "amount", "invoice": "amount"}
+    per_day = {
+        f"{kind}s": f"""sort_array(collect_list(struct(entry_no, day_of_month, n_records, {detail}))
+                                   FILTER (WHERE kind = '{kind}'))"""
+        for kind, detail in details.items()
     }
-    part = F.expr(f"1 + (entry_no - 1) div {entries_per_record}")
-    records = entries.groupBy(*STORE_MONTH, part.alias("part")).agg(*named(**lists))
+    records = (
+        entries.groupBy(*STORE_MONTH, "day_of_month")
+        .agg(*named(**per_day))
+        .groupBy(*STORE_MONTH)
+        .agg(F.sort_array(F.collect_list(F.struct("day_of_month", *per_day))).alias("days"))
+    )
     return stores.join(records, STORE_MONTH, "left").selectExpr(
-        *stores.columns,
-        "coalesce(part, 1) AS part",
-        *(f"coalesce({name}, array()) AS {name}" for name in lists),
+        *stores.columns, *(f"coalesce(flatten(days.{name}), array()) AS {name}" for name in per_day)
     )

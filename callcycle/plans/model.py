@@ -331,9 +331,8 @@ class Model:
     @_table
     def timeline_entries(self) -> DataFrame:
         """What happened at each planned store, day by day."""
-        return timelines.timeline_entries(
-            self.plan, self.visits, self.orders, self.invoices, self.rules
-        )
+        feeds = (self.visits, self.orders, self.invoices)
+        return timelines.numbered_entries(timelines.timeline_entries(self.plan, *feeds, self.rules))
 
     @_table
     def app_users(self) -> DataFrame:

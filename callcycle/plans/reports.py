@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +25,21 @@ SHARED_TABLES = (*CUBE, *NAMED_ORG, "orders", "invoices", "view_reps")
 _HOURS = ["work_date", "n_stores", "first_checkin", "last_checkout", "paired_visits", "minutes_sum"]
 
 
+@dataclass(frozen=True)
+class Figures:
+    """What reports and documents show, computed once per rep or store and stored."""
+
+    cube: DataFrame
+    stores: DataFrame
+    entries: DataFrame
+
+
 @dataclass(frozen=True)
 class Reports:
-    """The sections of all reports. Every row has the key of the view that it is delivered to."""
+    """The sections of all reports. Every row has the key of the view that it is delivered to.
+
+    The stores' timelines are the flat rows of ``entries``, so no row grows with a store's activity.
+    """
 
     totals: DataFrame
     days: DataFrame
@@ -37,6 +47,7 @@ class Reports:
     kpis: DataFrame
     hours: DataFrame
     stores: DataFrame
+    entries: DataFrame
 
     def as_one_table(self) -> DataFrame:
         """All sections in one table: ``section`` names the one struct column that a row fills."""
@@ -59,22 +70,23 @@ def listed_stores(model: Model) -> DataFrame:
     return planned.join(names, "store_id", "left")
 
 
-def assemble(model: Model) -> Reports:
-    """Compute every figure once, per rep or store, and then deal the rows out to the views."""
-
-    def stores_with_timelines() -> DataFrame:
-        nested = timelines.nested_timelines(listed_stores(model), model.timeline_entries)
-        return keep(nested, "stores")
-
-    rep_cube, nested, _ = concurrently(
+def compute_figures(model: Model) -> Figures:
+    """The figures of the reported months, side by side with the tables that place them in views."""
+    *figures, _ = concurrently(
         model.spark,
         [
             lambda: keep(model.rep_cube(model.periods), "cube"),
-            stores_with_timelines,
+            lambda: keep(listed_stores(model), "stores"),
+            lambda: keep(in_months_of(model.timeline_entries, model.months), "entries"),
             lambda: model.share("view_supervisors", "view_reps", "dim_view", "roster"),
         ],
     )
-    kpis = views.view_kpis(rep_cube, model.roster)
+    return Figures(*figures)
+
+
+def assemble(model: Model, figures: Figures) -> Reports:
+    """Deal the figures out to the views."""
+    kpis = views.view_kpis(figures.cube, model.roster)
     total_periods = calendar.total_periods(model.periods)
     totals = keep(views.view_totals(model.dim_view, kpis, total_periods), "totals")
     route_days = F.broadcast(documents.route_day_labels(model.months, model.rules))
@@ -85,37 +97,32 @@ def assemble(model: Model) -> Reports:
         roster=model.roster,
         kpis=kpis,
         hours=rostered.join(model.workdays.select("rep_id", "month", *_HOURS), ["rep_id", "month"]),
-        stores=nested.join(model.view_reps, "rep_id"),
+        stores=figures.stores.join(model.view_reps, "rep_id"),
+        entries=figures.entries.join(model.view_reps, "rep_id"),
     )
 
 
 def failed_views(reports: Reports, model: Model) -> DataFrame:
     """The views that fail an audit, once per failed ``audit``."""
     supervisors, rules = model.view_supervisors, model.rules
-
-    def leaks() -> DataFrame:
-        entitled = audits.entitled_stores(model.fact_plan, supervisors, model.months)
-        return audits.isolation(stack([reports.stores, reports.roster]), entitled)
-
+    entitled = audits.entitled_stores(model.fact_plan, supervisors, model.months)
+    delivered = stack([reports.stores, reports.entries, reports.roster])
+    recount = audits.detail_recount(
+        reports.kpis, reports.stores, reports.entries, model.summary, rules
+    )
     faults = {
-        "isolation": leaks,
-        "kpi_rows": lambda: audits.incomplete_kpis(reports.kpis, reports.roster, model.periods),
-        "store_count": lambda: audits.miscounted_stores(reports.totals, reports.stores),
-        "detail": lambda: audits.detail_recount(
-            reports.kpis, reports.stores, model.summary, rules
-        ).where("NOT agrees"),
-        "levels": lambda: audits.level_sums(
-            reports.totals, reports.totals, supervisors, rules
-        ).where("verdict != 'ok'"),
+        "isolation": audits.isolation(delivered, entitled),
+        "kpi_rows": audits.incomplete_kpis(reports.kpis, reports.roster, model.periods),
+        "store_count": audits.miscounted_stores(reports.totals, reports.stores),
+        "detail": recount.where("NOT agrees"),
     }
-    if "N3" not in rules.view_levels:
-        del faults["levels"]
-
-    def run(audit: str) -> DataFrame:
-        failed = faults[audit]().select(VIEW_KEY).distinct()
-        return keep(failed.withColumn("audit", F.lit(audit)), "failed_views")
-
-    return stack(concurrently(model.spark, (partial(run, audit) for audit in faults)))
+    if "N3" in rules.view_levels:
+        sums = audits.level_sums(reports.totals, reports.totals, supervisors, rules)
+        faults["levels"] = sums.where("verdict != 'ok'")
+    failed = stack(
+        rows.select(*VIEW_KEY, F.lit(audit).alias("audit")) for audit, rows in faults.items()
+    )
+    return keep(failed.distinct(), "failed_views")
 
 
 def audit_and_write(reports: Reports, model: Model, version: Version) -> None:
@@ -135,7 +142,7 @@ def audit_and_write(reports: Reports, model: Model, version: Version) -> None:
 
 def build_reports(model: Model, folder: str) -> Reports:
     """Assemble, audit and write all reports as a new version, free of earlier runs' views."""
-    reports = assemble(model)
+    reports = assemble(model, compute_figures(model))
     with Versions(model.spark, folder).new() as version:
         audit_and_write(reports, model, version)
     return reports
@@ -174,34 +181,26 @@ def export_store_lists(model: Model, folder: str) -> DataFrame:
     return listed
 
 
-def export_documents(model: Model, listings: DataFrame, folder: str) -> DataFrame:
-    """Write each view's dashboard documents as JSON lines in its own folder, and return them."""
+def dashboard_documents(model: Model, figures: Figures, listings: DataFrame) -> DataFrame:
+    """Every view's JSON documents, each month stamped with how fresh its sources are."""
     freshness = month_freshness(model.plan, model.events, model.orders, model.invoices, listings)
-
-    def reps() -> DataFrame:
-        return documents.rep_documents(model.roster, model.rep_cube(model.periods), model.workdays)
-
-    def store_pages() -> DataFrame:
-        listed, entries = concurrently(
-            model.spark,
-            [
-                lambda: store_lists.numbered_stores(listed_stores(model), model.view_reps),
-                lambda: model.timeline_entries,
-            ],
-        )
-        return documents.store_documents(timelines.nested_timelines(listed, entries))
-
-    def headings() -> DataFrame:
-        return documents.heading_documents(
+    sections = [
+        lambda: documents.heading_documents(
             model.dim_view, model.months, model.periods, freshness, model.rules
-        )
+        ),
+        lambda: documents.rep_documents(model.roster, figures.cube, model.workdays),
+        lambda: documents.store_documents(
+            store_lists.numbered_stores(figures.stores, model.view_reps)
+        ),
+        lambda: documents.timeline_documents(figures.entries, model.view_reps),
+    ]
+    return stack(concurrently(model.spark, sections))
 
-    def stored(build: Callable[[], DataFrame]) -> DataFrame:
-        return keep(build(), "documents")
 
-    sections = (partial(stored, build) for build in (headings, reps, store_pages))
-    result = stack(concurrently(model.spark, sections))
-    order = [*VIEW_KEY, "month", "section", "page", "part"]
+def export_documents(model: Model, listings: DataFrame, folder: str) -> DataFrame:
+    """Write each view's dashboard documents as JSON lines in its own folder, and return them."""
+    result = keep(dashboard_documents(model, compute_figures(model), listings), "documents")
+    order = documents.DOCUMENT_KEY
     lines = result.repartitionByRange(*order).sortWithinPartitions(*order)
     with Versions(model.spark, folder).new() as version:
         writer = lines.select(*VIEW_KEY, "document").write.partitionBy(*VIEW_KEY)

@@ -121,4 +121,4 @@ def store_timelines(spark: SparkSession, folder: str) -> DataFrame:
     """Each planned store's visits, orders and invoices by day; also written as nested records."""
     model = Model.from_landing(spark, folder).share(*VISITS, "plan")
     reports.export_timelines(model, scratch_folder(spark, "timelines"))
-    return model.timeline_entries
+    return model.timeline_entries.drop("rep_id")

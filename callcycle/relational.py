@@ -36,6 +36,15 @@ def money_sum(amount: str, where: str | None = None) -> str:
     return f"cast(coalesce({total}, 0) AS {MONEY})"
 
 
+def row_hash(columns: Iterable[str]) -> Column:
+    """A hash of some columns, nulls included, wide enough that a table's sum can't overflow.
+
+    That sum is a digest of the table that needs no sorting.
+    """
+    values = (value for name in columns for value in (F.col(name), F.isnull(name)))
+    return F.xxhash64(*values).cast("decimal(28,0)")
+
+
 def sum_measures(rows: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """Add up measures, given as name and SQL type, per group. An empty sum is 0."""
     sums = {name: f"cast(coalesce(sum({name}), 0) AS {kind})" for name, kind in measures.items()}
@@ -80,5 +89,7 @@ def months_of(rows: DataFrame) -> DataFrame:
 
 
 def in_months_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows whose month occurs in another table."""
+    """The rows whose month occurs in another table; a local one becomes a filter on the scan."""
+    if other.isLocal():
+        return rows.where(F.col("month").isin([row.month for row in other.collect()]))
     return rows.join(months_of(other), "month", "left_semi")

@@ -5,6 +5,8 @@ They go through the session's Hadoop configuration, so any path that Spark can r
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -56,6 +58,12 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def move_to(self, target: Location) -> None:
+        """Give it a new path on the same storage, where nothing may be yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.qualified()} to {target.qualified()}")
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
@@ -66,7 +74,7 @@ class Location:
 
     def write_text(self, content: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
-        draft = self._path.suffix(".draft")
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(content.encode())

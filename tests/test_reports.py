@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from callcycle import Rules
-from callcycle.operators import store_lists, timelines
+from callcycle.operators import ingest, store_lists, timelines
+from callcycle.operators.views import VIEW_KEY
 from callcycle.plans import reports
 from callcycle.plans.model import Model
 from callcycle.quality import audits
@@ -22,7 +23,8 @@ from tests.support import assert_row, rows, settings, text_lines
 
 @pytest.fixture(scope="module")
 def built(model):
-    return reports.Reports(*map(keep, vars(reports.assemble(model)).values()))
+    assembled = reports.assemble(model, reports.compute_figures(model))
+    return reports.Reports(*map(keep, vars(assembled).values()))
 
 
 def test_a_report_holds_only_its_own_view(spark, model, tmp_path):
@@ -35,7 +37,7 @@ def test_a_report_holds_only_its_own_view(spark, model, tmp_path):
         return own.where(F.col("section") == name).select(f"{name}.*")
 
     assert rows(section("stores"), "store_id") == list("1234")
-    for name in ("roster", "kpis", "hours"):
+    for name in ("roster", "kpis", "hours", "entries"):
         assert set(rows(section(name), "rep_id")) == {"101"}
     future = dict(rows(section("days"), "label future"))
     assert future == {"05/10": False, "06/10": False, "09/10": True}
@@ -60,7 +62,12 @@ def with_lost_kpi_row(built):
 
 
 def with_stale_timelines(built):
-    return replace(built, stores=built.stores.withColumn("visits", in_2110("visits", "array()")))
+    return replace(built, entries=built.entries.where("view_code != '2110' OR kind != 'visit'"))
+
+
+def with_foreign_entries(built):
+    foreign = built.entries.where("view_code = '2310'").withColumn("view_code", F.lit("2110"))
+    return replace(built, entries=built.entries.union(foreign))
 
 
 @pytest.mark.parametrize(
@@ -69,6 +76,7 @@ def with_stale_timelines(built):
         (with_leak, ["detail", "isolation", "store_count"]),
         (with_lost_kpi_row, ["kpi_rows"]),
         (with_stale_timelines, ["detail"]),
+        (with_foreign_entries, ["isolation"]),
     ],
 )
 def test_a_fault_withholds_only_its_own_view(spark, model, built, tmp_path, spoil, failed_audits):
@@ -104,18 +112,26 @@ def test_closed_months_show_the_reps_and_names_of_their_time(spark, landing, any
     ]
 
 
-def test_a_long_timeline_continues_in_further_parts(spark, landing, any_group_size):
-    calls = [event(1, day, "9:00", IN, login=f"L{n}") for day in (6, 5) for n in range(4)]
+def test_a_depot_with_twelve_thousand_visits_has_one_whole_record(spark, landing, any_group_size):
+    calls = [event(1, day, "9:00", IN, login=f"L{n}") for day in (6, 5) for n in range(6000)]
     folder = landing(route_plan=[planned(1, 5), planned(2, 5)], checkin_log=calls)
     model = Model.from_landing(spark, folder)
-    nested = timelines.nested_timelines(model.plan, model.timeline_entries, entries_per_record=5)
-    assert rows(nested, "store_id part visits.day_of_month orders") == [
-        ("1", 1, [5, 5, 5, 5, 6], []),
-        ("1", 2, [6, 6, 6], []),
-        ("2", 1, [], []),
+    nested = timelines.nested_timelines(model.plan, model.timeline_entries)
+    assert rows(nested, "store_id visits.entry_no visits.day_of_month orders") == [
+        ("1", list(range(1, 12_001)), [5] * 6000 + [6] * 6000, []),
+        ("2", [], [], []),
     ]
 
 
+def test_a_second_build_has_no_report_of_a_vanished_view(spark, model, built, tmp_path):
+    with Versions(spark, tmp_path).new() as first:
+        first.write("reports", built.as_one_table(), VIEW_KEY)
+    one_team = model.with_sources({ingest.POSITIONS: model.positions.where("rep_id = '101'")})
+    reports.build_reports(one_team.share(*reports.SHARED_TABLES), tmp_path)
+    folders = Path(Versions(spark, tmp_path).latest().path).glob("reports/*/view_code=*")
+    assert {path.name for path in folders} == {f"view_code={code}" for code in (20, 21000, 2110)}
+
+
 def test_store_lists_are_written_in_order(spark, landing, tmp_path, any_group_size):
     names = [registered(1, "Zé"), registered(2, '=A;"B"'), registered(4, "-")]
     tables = five_stores() | {"store_registry": names}
@@ -154,13 +170,13 @@ def test_search(spark, model, search, found, deep_pages):
 def test_documents_carry_the_whole_report(spark, scenario, model, built, tmp_path):
     reports.export_documents(model, Landing(spark, scenario).read("file_listing"), tmp_path)
     lines = text_lines(tmp_path / "version=1/documents/view_level=N3/view_code=2110")
-    month, rep, stores = (json.loads(line)["content"] for line in lines)
+    month, rep, stores, timeline = (json.loads(line)["content"] for line in lines)
 
     assert (month["title"], month["view"]["name"]) == ("outubro/2026", "Supervisor 2110")
     assert [day["weekday"] for day in month["days"]] == ["seg", "ter", "sex"]
     assert rep["hours"][0] == {"work_date": "2026-10-05", "start": "09:00", "end": "15:05"}
     assert [store["name"] for store in stores] == [f"Store {n}" for n in range(1, 5)]
-    assert [entry["amount"] for entry in stores[0]["invoices"]] == [50, -10]
+    assert [(e["store_id"], e["amount"]) for e in timeline[:2]] == [("1", 50), ("1", -10)]
 
     cube = built.kpis.where("view_code = '2110'").collect()
     periods = [(p["scope"], p["start_date"], p["end_date"]) for p in month["periods"]]
