@@ -6,8 +6,19 @@ They go through the session's Hadoop configuration, so any path that Spark can r
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``url`` of every file that a scan has listed. The list itself stays inside Spark."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    urls = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(urls, strings).toDF(), spark).toDF("url")
 
 
 class Location:
@@ -53,10 +64,22 @@ class Location:
 
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the application ends."""
+        self._make_new_folder()
+        self._fs.deleteOnExit(self._path)
+
+    @contextmanager
+    def passing_folder(self) -> Iterator[None]:
+        """Create a new folder that is removed again when the block ends."""
+        self._make_new_folder()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)
+
+    def _make_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self._path.toString())
         self.make_folder()
-        self._fs.deleteOnExit(self._path)
 
     def move_to(self, target: Location) -> None:
         """Give it a new path on the same storage, where nothing may be yet."""

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from callcycle.storage.folders import Location
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -23,7 +27,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             folder = f"{shared.rstrip('/')}/callcycle-{uuid.uuid4().hex}"
             Location(spark, folder).make_temporary_folder()
             _application_folders[shared] = folder
-    return f"{_application_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_passing_folder.get() or _application_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in a block when it ends, as an endless job must."""
+    folder = scratch_folder(spark, "passing")
+    token = _passing_folder.set(folder)
+    try:
+        with Location(spark, folder).passing_folder():
+            yield
+    finally:
+        _passing_folder.reset(token)
 
 
 def keep(rows: DataFrame, purpose: str = "table") -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,14 +14,23 @@ from callcycle.storage.versions import Version, Versions
 
 # Rows go straight into the version's folder, so that Spark reads its number as a partition column.
 _ROWS = "."
+CHANGES_PER_FOLD = 6
+
+
+class Batch(NamedTuple):
+    """One batch of the stream that a checkpoint belongs to."""
+
+    stream_id: str
+    number: int
 
 
 class StoredTable:
     """A base version followed by the changes committed since.
 
     A change costs only the rows it touches and appears whole or not at all. ``key`` is the unit
-    of replacement: a single visit, all rows of a file, or a branch's month. Reads get slower as
-    changes pile up, until :meth:`compact` folds them into a new base.
+    of replacement: a single visit, all rows of a file, or a branch's month. Every few changes are
+    folded into one, every few such folds again, and so on. The versions that a read opens, and the
+    times that a row is rewritten, therefore only grow with the logarithm of the table's age.
     """
 
     def __init__(
@@ -40,80 +50,106 @@ class StoredTable:
         latest = self._versions.latest()
         return latest.number if latest else None
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream's batch is already in the table, as after a restart that replays it."""
-        batches = (version.notes["batch_id"] for version in self._versions.newest_first())
-        return batch_id <= next((batch for batch in batches if batch is not None), -1)
-
     def read(self) -> DataFrame:
         """The table as of now; later commits don't affect the returned rows."""
-        *changes, base = live = self._live_versions()
-        schema = StructType.fromJson(base.schemas[_ROWS])
-        columns = [name for name in schema.names if name != "deleted"]
-        reader = self.spark.read.option("basePath", self._versions.root)
-        rows = reader.schema(schema.add("version", "long")).parquet(*(v.path for v in live))
-        replacing = [version.number for version in changes if version.notes["change"] == "replace"]
-        if replacing:
-            replaced = (
-                rows.where(F.col("version").isin(replacing))
-                .groupBy(*self.key)
-                .agg(F.max("version").alias("replaced_in"))
-            )
-            # Stored, so that Spark sees when these keys are few and leaves the table unshuffled.
-            rows = rows.join(keep(replaced, "replaced_keys"), self.key, "left")
-            rows = rows.where("replaced_in IS NULL OR version >= replaced_in")
-        return rows.where("NOT deleted").select(columns)
+        return self._in_force(F.lit(True))
 
-    def read_months(self, other: DataFrame) -> DataFrame:
-        """The rows of the months that occur in another table, without opening the other months.
+    def read_partitions(self, other: DataFrame) -> DataFrame:
+        """The rows of the months or dates that occur in another table, without opening the others.
 
-        The months are fetched first, because Spark only prunes partitions through a join when the
-        other side has a selective filter of its own.
+        They are fetched first, because Spark only prunes partitions through a join when the other
+        side has a selective filter of its own. A key must not move between partitions.
         """
-        months = [row.month for row in other.select("month").distinct().collect()]
-        return self.read().where(F.col("month").isin(months))
+        (column,) = self._partition_by
+        wanted = [value for (value,) in other.select(column).distinct().collect()]
+        return self._in_force(F.col(column).isin(wanted))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._commit("base", rows)
+        self._commit(_marked(rows, "add"), parent=None)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. A batch that is already in the table is not added again."""
-        self._commit("append", rows, batch_id=batch_id)
+        self._change(_marked(rows, "add"), batch)
 
     def replace(
-        self, rows: DataFrame, delete: DataFrame | None = None, batch_id: int | None = None
+        self, rows: DataFrame, delete: DataFrame | None = None, batch: Batch | None = None
     ) -> None:
         """Put rows in place of all stored ones under their keys, and under those of ``delete``."""
-        self._commit("replace", rows, delete, batch_id)
+        change = _marked(rows, "replace")
+        if delete is not None:
+            tombstones = _marked(delete.select(self.key), "delete")
+            change = change.unionByName(tombstones, allowMissingColumns=True)
+        self._change(change, batch)
 
     def compact(self) -> None:
-        """Fold all changes into a new base, after which earlier versions are no longer read."""
+        """Fold everything into a new base, after which earlier versions are no longer read."""
         self.rewrite(self.read())
 
+    def _change(self, rows: DataFrame, batch: Batch | None) -> None:
+        last = self._last_batch()
+        if batch and last:
+            if batch.stream_id != last.stream_id:
+                raise RuntimeError(
+                    f"{self._versions.root} was written by a stream with another checkpoint;"
+                    " restore that checkpoint or start again in a new folder"
+                )
+            if batch.number <= last.number:
+                return
+        self._commit(rows, self.version(), batch=batch)
+        while due := self._due_for_folding():
+            folded, parent = self._resolved(due, F.lit(True)), due[-1].notes["parent"]
+            if parent is None:
+                folded = folded.where("effect != 'delete'")
+            self._commit(folded, parent, folds=due[0].notes["folds"] + 1)
+
     def _commit(
-        self,
-        change: str,
-        rows: DataFrame,
-        delete: DataFrame | None = None,
-        batch_id: int | None = None,
+        self, rows: DataFrame, parent: int | None, folds: int = 0, batch: Batch | None = None
     ) -> None:
-        if batch_id is not None and self.has_batch(batch_id):
-            return
-        rows = rows.withColumn("deleted", F.lit(False))
-        if delete is not None:
-            tombstones = delete.selectExpr(*self.key, "true AS deleted")
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        with self._versions.new(change=change, batch_id=batch_id) as version:
+        batch = batch or self._last_batch()
+        with self._versions.new(parent=parent, folds=folds, batch=batch) as version:
             version.write(_ROWS, rows, self._partition_by)
 
+    def _last_batch(self) -> Batch | None:
+        latest = self._versions.latest()
+        return Batch(*latest.notes["batch"]) if latest and latest.notes["batch"] else None
+
+    def _due_for_folding(self) -> list[Version]:
+        live = self._live_versions()
+        peers = [version for version in live if version.notes["folds"] == live[0].notes["folds"]]
+        return live[: len(peers)] if len(peers) >= CHANGES_PER_FOLD else []
+
     def _live_versions(self) -> list[Version]:
         """The versions that make up the table, newest first, down to its base."""
-        live = []
-        for version in self._versions.newest_first():
-            live.append(version)
-            if version.notes["change"] == "base":
-                break
-        if not live:
+        if not (latest := self._versions.latest()):
             raise FileNotFoundError(f"no table has been committed at {self._versions.root}")
+        live = [latest]
+        while parent := live[-1].notes["parent"]:
+            live.append(self._versions.get(parent))
         return live
+
+    def _in_force(self, wanted: Column) -> DataFrame:
+        rows = self._resolved(self._live_versions(), wanted)
+        return rows.where("effect != 'delete'").drop("effect")
+
+    def _resolved(self, versions: list[Version], wanted: Column) -> DataFrame:
+        """The versions' rows and tombstones, less those whose key a later one of them replaces."""
+        schema = StructType.fromJson(versions[-1].schemas[_ROWS])
+        columns = list(schema.names)
+        reader = self.spark.read.option("basePath", self._versions.root)
+        rows = reader.schema(schema.add("version", "long")).parquet(*(v.path for v in versions))
+        rows = rows.where(wanted)
+        if self.key and len(versions) > 1:
+            replaced = (
+                rows.where(f"version > {versions[-1].number} AND effect != 'add'")
+                .groupBy(*self.key)
+                .agg(F.max("version").alias("replaced_in"))
+            )
+            # Stored, so that Spark sees when these keys are few and leaves the table unshuffled.
+            rows = rows.join(keep(replaced, "replaced_keys"), self.key, "left")
+            rows = rows.where("replaced_in IS NULL OR version >= replaced_in")
+        return rows.select(columns)
+
+
+def _marked(rows: DataFrame, effect: str) -> DataFrame:
+    return rows.withColumn("effect", F.lit(effect))

@@ -2,14 +2,16 @@
 
 Each run writes a new numbered folder and commits it by adding one marker file. Readers take the
 newest committed folder, so they never see half a result and a stopped run needs no cleaning up.
-An output has one writer at a time. Old versions are left to the storage's retention policy.
+An output has one writer at a time. Old versions are left to the storage's retention policy,
+which must spare those that the newest one has ``carried`` parts from.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -18,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import FractionalType, StringType, StructType
 
 from callcycle.functions import labels
+from callcycle.relational import local_table, stack
 from callcycle.storage.folders import Location
 
 _MARKER = "_COMMITTED.json"
+_WHOLE = ""
 _FOLDER = re.compile(r"version=([0-9]+)")
 _CSV_OPTIONS = {
     "header": True,
@@ -33,13 +37,17 @@ _CSV_OPTIONS = {
 
 @dataclass
 class Version:
-    """One run's folder of named tables and lists, with notes that are saved in its marker."""
+    """One run's folder of named tables and lists, with notes that are saved in its marker.
+
+    ``carried`` names, per table, the unchanged parts that stay in the folder of an earlier version.
+    """
 
     spark: SparkSession
     root: str
     number: int
     notes: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
+    carried: dict[str, dict[str, int]] = field(default_factory=dict)
 
     @property
     def path(self) -> str:
@@ -61,7 +69,28 @@ class Version:
     def read(self, name: str) -> DataFrame:
         """A table with the columns and types that it was written with, even if it is empty."""
         schema = StructType.fromJson(self.schemas[name])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(schema.names)
+        parts = defaultdict(list)
+        for part, number in self.carried.get(name, {}).items():
+            parts[self._table_path(name, number)].append(part)
+        if name not in self.carried or Location(self.spark, f"{self.path}/{name}").exists():
+            parts[f"{self.path}/{name}"].append(_WHOLE)
+        scans = [
+            self.spark.read.load([f"{base}/{p}" for p in held], "parquet", schema, basePath=base)
+            for base, held in parts.items()
+        ]
+        return stack(scans or [local_table(self.spark, [], schema)]).select(schema.names)
+
+    def carry_over(self, name: str, earlier: Version, months: Iterable[str] | None = None) -> None:
+        """Adopt an earlier version's table, or some of its months, without copying anything."""
+        self.schemas.setdefault(name, earlier.schemas[name])
+        adopted = self.carried.setdefault(name, {})
+        for part in [_WHOLE] if months is None else [f"month={month}" for month in months]:
+            number = earlier.carried.get(name, {}).get(part, earlier.number)
+            if Location(self.spark, f"{self._table_path(name, number)}/{part}").exists():
+                adopted[part] = number
+
+    def _table_path(self, name: str, number: int) -> str:
+        return f"{self.root}/version={number}/{name}"
 
     def write_list(self, name: str, rows: DataFrame) -> None:
         """Write a list for spreadsheet users, with decimal commas and no text that would run."""
@@ -85,16 +114,16 @@ class Versions:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def newest_first(self) -> Iterator[Version]:
-        """The committed versions, starting with the one in force."""
-        for number in sorted(self._numbers(), reverse=True):
-            marker = Location(self.spark, f"{self.root}/version={number}/{_MARKER}")
-            if marker.exists():
-                yield Version(self.spark, self.root, number, **json.loads(marker.read_text()))
+    def get(self, number: int) -> Version | None:
+        """The version with this number, if it was committed."""
+        marker = Location(self.spark, f"{self.root}/version={number}/{_MARKER}")
+        if not marker.exists():
+            return None
+        return Version(self.spark, self.root, number, **json.loads(marker.read_text()))
 
     def latest(self) -> Version | None:
         """The version in force, if any run has finished."""
-        return next(self.newest_first(), None)
+        return next(filter(None, map(self.get, sorted(self._numbers(), reverse=True))), None)
 
     @contextmanager
     def new(self, **notes: Any) -> Iterator[Version]:
@@ -102,8 +131,8 @@ class Versions:
         version = Version(self.spark, self.root, max(self._numbers(), default=0) + 1, notes)
         Location(self.spark, version.path).make_folder()
         yield version
-        marker = json.dumps({"notes": version.notes, "schemas": version.schemas}, default=str)
-        Location(self.spark, f"{version.path}/{_MARKER}").write_text(marker)
+        saved = {"notes": version.notes, "schemas": version.schemas, "carried": version.carried}
+        Location(self.spark, f"{version.path}/{_MARKER}").write_text(json.dumps(saved, default=str))
 
     def _numbers(self) -> list[int]:
         names = Location(self.spark, self.root).child_names()

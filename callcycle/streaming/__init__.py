@@ -2,5 +2,6 @@
 
 Extracts are cumulative and arrive days or months late, so no stream sets a watermark: a late row
 revises the result instead of being dropped. Every write is tagged with its batch, so a stream
-that is restarted from its checkpoint neither loses nor doubles a row.
+that is restarted from its checkpoint neither loses nor doubles a row, and one that has lost its
+checkpoint stops with an error.
 """

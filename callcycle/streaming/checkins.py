@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callcycle.operators import ingest
+from callcycle.operators import ingest, parsing
 from callcycle.operators.visits import store_visits
 from callcycle.plans.incremental import visit_table
 from callcycle.relational import first_per_key, named, splittable
 from callcycle.rules import CHECKIN, CHECKOUT, DEFAULT_RULES, Rules
 from callcycle.session import concurrently
-from callcycle.storage.tables import StoredTable
+from callcycle.storage.tables import Batch, StoredTable
 from callcycle.streaming import runner
 
 
@@ -35,33 +35,36 @@ class CheckinIngest:
     """Stages check-ins continuously into ``events`` and ``quarantine``, and keeps ``activity``.
 
     A repeated line is dropped however late it comes, so the stream's state holds a 32-byte digest
-    of every line seen. Use the RocksDB state store when that outgrows memory.
+    of every line seen, on the executors' disks. A batch reads back only its own dates' events.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self._spark, self._folder, self._rules = spark, folder, rules
-        self.events = StoredTable(spark, f"{folder}/events", partition_by=["month"])
+        self.events = StoredTable(spark, f"{folder}/events", partition_by=["event_date"])
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         self.activity = StoredTable(spark, f"{folder}/activity", key=["event_date"])
 
     def start(self, checkin_log: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw check-in rows."""
-        parsed = ingest.CHECKINS.parse(ingest.CHECKINS.in_force(checkin_log), self._rules)
-        lines = parsed.dropDuplicates(["line_digest"])
+        raw, raw_cells = ingest.CHECKINS.in_force(checkin_log), ingest.CHECKINS.raw_cells()
+        parsed = parsing.parse_checkins(raw, self._rules, raw_cells=raw_cells)
+        if_faulty = F.when(F.col("outcome").isin(*parsing.FAULTS), F.col("raw_cells"))
+        lines = parsed.withColumn("raw_cells", if_faulty).dropDuplicates(["line_digest"])
         return runner.start(lines, self._apply, self._folder, interval)
 
-    def _apply(self, lines: DataFrame, batch_id: int) -> None:
-        accepted = ingest.usable(lines).drop("outcome", "line_digest")
-        rejected = ingest.faulty(lines).withColumnRenamed("outcome", "reason").drop("line_digest")
+    def _apply(self, lines: DataFrame, batch: Batch) -> None:
+        accepted = ingest.usable(lines).drop("outcome", "line_digest", "raw_cells")
+        rejected = ingest.faulty(lines).selectExpr(
+            "row_id", "source_file", "outcome AS reason", "raw_cells"
+        )
 
         def stage_and_count() -> None:
-            self.events.append(accepted, batch_id)
+            self.events.append(accepted, batch)
             # Distinct counts don't add, so the dates that got new events are counted afresh.
-            dates = F.broadcast(accepted.select("event_date").distinct())
-            touched = self.events.read_months(accepted).join(dates, "event_date", "left_semi")
-            self.activity.replace(daily_activity(touched), batch_id=batch_id)
+            touched = self.events.read_partitions(accepted)
+            self.activity.replace(daily_activity(touched), batch=batch)
 
-        quarantine = partial(self.quarantine.append, rejected, batch_id)
+        quarantine = partial(self.quarantine.append, rejected, batch)
         concurrently(self._spark, [stage_and_count, quarantine])
 
 
@@ -69,12 +72,12 @@ class VisitStream:
     """Keeps ``visits`` current. A visit that gets a new event is rebuilt from all its events.
 
     Pairs depend on event time and not on arrival, so a late check-in can create a stay or shorten
-    one. Past events therefore stay in a table, of which a batch reads only its own months.
+    one. Past events therefore stay in a table, of which a batch reads only its own dates.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self._folder, self._rules = folder, rules
-        self._lines = StoredTable(spark, f"{folder}/lines", partition_by=["month"])
+        self._lines = StoredTable(spark, f"{folder}/lines", partition_by=["event_date"])
         self.visits = visit_table(spark, f"{folder}/visits")
 
     def start(self, checkin_log: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -85,10 +88,10 @@ class VisitStream:
         )
         return runner.start(lines, self._apply, self._folder, interval)
 
-    def _apply(self, lines: DataFrame, batch_id: int) -> None:
-        self._lines.append(lines, batch_id)
+    def _apply(self, lines: DataFrame, batch: Batch) -> None:
+        self._lines.append(lines, batch)
         touched = lines.select("store_id", "login", "event_date").distinct()
-        history = self._lines.read_months(lines)
+        history = self._lines.read_partitions(lines)
         of_touched = history.join(splittable(touched), touched.columns, "left_semi")
         with runner.cached(first_per_key(of_touched, ["line_digest"])) as events:
-            self.visits.replace(store_visits(events, self._rules), batch_id=batch_id)
+            self.visits.replace(store_visits(events, self._rules), batch=batch)

@@ -9,7 +9,7 @@ from callcycle.functions import flags
 from callcycle.operators import ingest
 from callcycle.relational import named
 from callcycle.rules import DEFAULT_RULES, Rules
-from callcycle.storage.tables import StoredTable
+from callcycle.storage.tables import Batch, StoredTable
 from callcycle.streaming import runner
 
 
@@ -43,5 +43,5 @@ class OrderStream:
         changed = latest_orders(order_log, self._rules)
         return runner.start(changed, self._apply, self._folder, interval)
 
-    def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.orders.replace(changed, batch_id=batch_id)
+    def _apply(self, changed: DataFrame, batch: Batch) -> None:
+        self.orders.replace(changed, batch=batch)

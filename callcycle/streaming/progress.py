@@ -11,7 +11,7 @@ from callcycle.operators import ingest
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.relational import named, splittable, stack
 from callcycle.rules import DEFAULT_RULES, Rules
-from callcycle.storage.tables import StoredTable
+from callcycle.storage.tables import Batch, StoredTable
 from callcycle.streaming import runner
 
 ROUTE = ["planned_date", "rep_id"]
@@ -30,7 +30,7 @@ class PlanProgress:
         self._folder, self._rules = folder, rules
         self._stores = plan.where(flags.is_tracked(rules)).select(*STORE_MONTH, *ROUTE)
         spark = plan.sparkSession
-        self._contacts = StoredTable(spark, f"{folder}/contacts", partition_by=["month"])
+        self._contacts = StoredTable(spark, f"{folder}/contacts", partition_by=["planned_date"])
         self.progress = StoredTable(spark, f"{folder}/progress", key=ROUTE)
 
     def start(
@@ -63,17 +63,21 @@ class PlanProgress:
             .selectExpr(*STORE_MONTH, "issue_date AS day", "true AS is_order")
         )
 
-    def _apply(self, activity: DataFrame, batch_id: int) -> None:
+    def _apply(self, activity: DataFrame, batch: Batch) -> None:
         in_time = F.when(F.col("is_order"), flags.is_in_window("day", self._rules))
-        matched = self._stores.join(activity.distinct(), STORE_MONTH)
+        months = [row.month for row in activity.select("month").distinct().collect()]
+        stores = self._stores.where(F.col("month").isin(months))
+        matched = stores.join(activity.distinct(), STORE_MONTH)
         found = matched.where(in_time.otherwise(F.expr("day = planned_date"))).drop("day")
-        with runner.cached(found) as contacts:
-            self._contacts.append(contacts, batch_id)
-            rows = stack([self._stores, self._contacts.read_months(contacts)])
+        with runner.cached(found.distinct()) as contacts:
+            self._contacts.append(contacts, batch)
+            known = self._contacts.read_partitions(contacts)
             # The first batch lists every route; later ones only recount those with news.
-            if batch_id > 0:
-                rows = rows.join(splittable(contacts.select(ROUTE).distinct()), ROUTE, "left_semi")
-            self.progress.replace(_count_routes(rows), batch_id=batch_id)
+            rows = stack([self._stores, known])
+            if batch.number > 0:
+                routes = splittable(contacts.select(ROUTE).distinct())
+                rows = stack([stores, known]).join(routes, ROUTE, "left_semi")
+            self.progress.replace(_count_routes(rows), batch=batch)
 
 
 def _count_routes(stores_and_contacts: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -13,9 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 from callcycle.relational import local_table
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing, schema_of
-from callcycle.storage.scratch import scratch_folder
+from callcycle.storage.folders import Location
+from callcycle.storage.scratch import passing_scratch, scratch_folder
+from callcycle.storage.tables import Batch
 
 REPLAY_DELIVERIES = 3
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves its own changes instead of a snapshot of all state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
 
 
 def read_arrivals(
@@ -30,30 +42,42 @@ def read_arrivals(
 
 def start(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, Batch], None],
     folder: str,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Run a handler on each batch, resuming from the checkpoint under ``folder``.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running; without one it stops when
-    it has caught up.
+    it has caught up. State is kept in RocksDB, off the heap, unless the session names another store.
     """
+    spark, checkpoint = stream.sparkSession, f"{folder}/checkpoint"
 
-    def handle_once_computed(batch: DataFrame, batch_id: int) -> None:
+    def handle_once_computed(rows: DataFrame, number: int) -> None:
+        stream_id = json.loads(Location(spark, f"{checkpoint}/metadata").read_text())["id"]
         # A stateful stream's batch belongs to a session without adaptive execution. Appending it
         # to an empty table brings it into the caller's, where hot keys and small files are handled.
-        with cached(batch):
-            handle(local_table(stream.sparkSession, [], batch.schema).union(batch), batch_id)
+        with cached(rows), passing_scratch(spark):
+            handle(local_table(spark, [], rows.schema).union(rows), Batch(stream_id, number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(**trigger)
-        .foreachBatch(handle_once_computed)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    with _state_defaults(spark):
+        return writer.trigger(**trigger).foreachBatch(handle_once_computed).start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks; a query copies them when it starts."""
+    with _starting:
+        lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Streams end with what the batch operators give, whatever the batches and restarts."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from callcycle.operators import ingest
 from callcycle.sources.landing import Landing
@@ -37,7 +38,7 @@ def test_checkins_are_staged_once_across_batches_and_restarts(spark, deliver, tm
     deliver(job, checkin_log={})
 
     assert job.events.read().count() == 3
-    assert rows(job.quarantine.read(), "reason") == ["unknown_value"]
+    assert rows(job.quarantine.read(), "reason raw_cells.event_kind") == [("unknown_value", "PAUSA")]
     assert rows(job.activity.read(), "n_checkins n_checkouts n_logins n_stores") == [
         (1, 0, 1, 1),
         (1, 1, 1, 2),
@@ -91,6 +92,28 @@ def test_the_last_landed_order_version_wins_whenever_it_arrives(spark, deliver,
     ]
 
 
+def test_state_is_off_the_heap_and_a_lost_checkpoint_is_an_error(spark, deliver, tmp_path):
+    job = OrderStream(spark, tmp_path / "job")
+    deliver(job, order_log={1: order(1, 1, 5, 10)})
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+    without_checkpoint = OrderStream(spark, tmp_path / "elsewhere")
+    without_checkpoint.orders = job.orders
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        deliver(without_checkpoint, order_log={2: order(2, 1, 5, 10)})
+
+
+def test_a_batch_opens_only_its_own_dates(spark, deliver, tmp_path):
+    job = VisitStream(spark, tmp_path / "job")
+    deliver(job, checkin_log={1: event(1, 5, "9:00", IN), 2: event(1, 6, "9:00", IN)})
+    # Deliberately damaged, so that reading the 5th would fail.
+    (of_the_fifth,) = tmp_path.glob("job/lines/*/event_date=2026-10-05/*.parquet")
+    of_the_fifth.write_bytes(b"not Parquet")
+    deliver(job, checkin_log={3: event(1, 6, "9:30", OUT)})
+    assert rows(job.visits.read(), "minutes") == [30, None]
+
+
 def test_progress_follows_both_feeds(spark, landing, deliver, tmp_path):
     plan = [planned(1, 5), planned(2, 5), planned(3, 5, channel="TELEFONE"), planned(4, 10)]
     job = PlanProgress(ingest.PLAN.load(Landing(spark, landing(route_plan=plan))), tmp_path / "job")
