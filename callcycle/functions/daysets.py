@@ -63,7 +63,7 @@ def collect_running_totals(day: str, **amounts: tuple[str, str]) -> Column:
     )
     return F.expr(
         f"aggregate(sort_array(collect_list(nvl2({day}, struct({day}, {terms}), NULL))),"
-        f" array(struct({zeros})), (totals, entry) -> concat(totals, array(struct({sums}))))"
+        f" array(struct({zeros})), (totals, entry) -> array_append(totals, struct({sums})))"
     )
 
 

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 COMPANY_WIDE_BRANCH = "shared"
 
 
+def from_url(url: str) -> Column:
+    """A path that Spark reports with percent escapes, as it is written without them."""
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
 def branch(path: str) -> Column:
     """The branch that delivered the file."""
     return F.substring_index(path, "/", 1)
@@ -33,6 +38,17 @@ def is_lock_file(path: str) -> Column:
     return last_segment(path).startswith("~$")
 
 
+def is_in_place(path: str, may_have_month: Column) -> Column:
+    """Whether the file lies where a run should find it, and not in some archive folder.
+
+    That is directly in its kind's folder or, where allowed, in a ``yyyy-MM`` folder below that. A
+    superseded file lies in ``_versions`` beside its successor.
+    """
+    ending = r"(_versions/)?[^/]*\z"
+    in_month_folder = F.col(path).rlike(rf"\A[^/]*/[^/]*/[0-9]{{4}}-[0-9]{{2}}/{ending}")
+    return F.col(path).rlike(rf"\A[^/]*/[^/]*/{ending}") | may_have_month & in_month_folder
+
+
 def snapshot_ending(path: str) -> Column:
     """The part of the path where a snapshot has its ``_yyyyMMdd.xlsx``."""
     return F.right(path, F.lit(len("_yyyyMMdd.xlsx")))

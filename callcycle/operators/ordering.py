@@ -105,6 +105,38 @@ def row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return shifted.withColumn(name, F.col(name) + F.col(shift)).drop(part, shift)
 
 
+def spaced_numbers(keys: DataFrame, earlier: DataFrame | None, limit: int) -> DataFrame:
+    """Give a column of distinct keys a ``number`` below ``limit`` that rises with the key.
+
+    Keys keep their ``earlier`` numbers, and new ones take the gaps that were left between those.
+    Only when a gap has no room are all keys numbered afresh.
+    """
+    (key,) = keys.columns
+    if earlier is None:
+        ranked = row_numbers(keys, [key], "rank")
+        return ranked.selectExpr(key, f"(rank + 1) * {limit // (ranked.count() + 1)} AS number")
+    ranked = row_numbers(keys.join(earlier, key, "left"), [key], "rank")
+    placed = row_numbers(ranked, [F.isnull("number"), key], "place")
+    n_keys, n_known = placed.selectExpr("count(*)", "count(number)").first()
+    known = placed.where("number IS NOT NULL")
+    # A gap is named by the number of known keys before it.
+    below = known.selectExpr("place + 1 AS gap", "rank AS low_rank", "number AS low")
+    above = known.selectExpr("place AS gap", "rank AS high_rank", "number AS high")
+    new = keep(
+        placed.where("number IS NULL")
+        .selectExpr(key, "rank", f"rank - (place - {n_known}) AS gap")
+        .join(below, "gap", "left")
+        .join(above, "gap", "left")
+        .fillna({"low_rank": -1, "low": 0, "high_rank": n_keys, "high": limit})
+        .selectExpr("*", "(high - low) div (high_rank - low_rank) AS room")
+    )
+    if not new.where("room = 0").isEmpty():
+        return spaced_numbers(keys, None, limit)
+    # Later keys tend to follow the latest, so most of a gap is left above it.
+    number = "low + (rank - low_rank) * greatest(room div 16, 1) AS number"
+    return known.select(key, "number").union(new.selectExpr(key, number))
+
+
 def _crowded_groups(rows: DataFrame, group: list[str]) -> DataFrame | None:
     """The groups with more rows than one task should sort; ``None`` if there can't be any.
 

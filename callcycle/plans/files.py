@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -10,19 +11,21 @@ from pyspark.sql import functions as F
 
 from callcycle.functions import cells
 from callcycle.operators.file_loads import FileLoad
-from callcycle.operators.ordering import GroupOrder
+from callcycle.operators.ordering import spaced_numbers
 from callcycle.quality.findings import as_findings, review
-from callcycle.relational import named
+from callcycle.relational import named, stack
 from callcycle.session import concurrently
 from callcycle.sources import inbox
-from callcycle.sources.landing import COLUMNS, EXTRACT_CELLS
-from callcycle.sources.layouts import INBOX_LAYOUTS, LANDING_LAYOUTS
+from callcycle.sources.landing import COLUMNS, EXTRACT_CELLS, OPTIONAL_TABLES
+from callcycle.sources.layouts import INBOX_LAYOUTS, LANDING_LAYOUTS, Layout
 from callcycle.sources.scan import Scan, scan_files
 from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
 
 CSV_KINDS = ("checkins", "orders")
 WORKBOOK_KINDS = ("plan", "positions", "targets")
+# A row id is its file's number, followed by this many bits for its line.
+_LINE_BITS = 32
 
 
 def save_inventory(files: DataFrame, folder: str) -> DataFrame:
@@ -54,78 +57,118 @@ def save_load(load: FileLoad, folder: str) -> DataFrame:
     return version.read("rows")
 
 
-def land_files(files: DataFrame, folder: str, listed_at: datetime, strict: bool = False) -> Version:
+def land_files(
+    files: DataFrame,
+    folder: str,
+    listed_at: datetime,
+    strict: bool = False,
+    layouts: Mapping[str, Layout] = LANDING_LAYOUTS,
+) -> Version:
     """Turn delivered files of all kinds into a landing zone, as a new version under ``folder``.
 
-    The version's path is the input of every other job. Cells are landed as they are; only a file
-    that is unreadable or lacks a column is left out with a warning, or stops the job in strict
-    mode. The version's table ``files`` has each file's verdict.
+    The version's path is the input of every other job. Its table ``files`` gives every file a
+    verdict: ``landed``, ``lock_file``, ``unknown_file``, ``misplaced``, ``unreadable`` or
+    ``bad_header``. Text is landed as it is. A date or amount that can't be read lands as null and is
+    listed in ``unreadable_cells``. In strict mode such a cell stops the job, as does any file that
+    is left out, lock files aside.
+
+    Row ids follow the order of paths and lines, and a file keeps its ids from landing to landing.
 
     Args:
-        files: Paths and bytes. Billing exports are told apart by their names: ``summary``,
-            ``backlog`` and ``invoices``.
         listed_at: When the files were collected, on the clock of their modification times.
     """
-    spark = files.sparkSession
-    export = r"'sellin/' || regexp_extract(file_path, r'([^/]*)\.\w+\z', 1)"
-    layout = F.expr(f"if(source_kind = 'sellin', {export}, source_kind)")
-    known = inbox.of_known_format(files.withColumn("source_kind", layout), LANDING_LAYOUTS)
-    scan, listing = concurrently(
-        spark, [lambda: scan_files(known, LANDING_LAYOUTS), lambda: _listing(known, listed_at)]
+    spark, versions = files.sparkSession, Versions(files.sparkSession, folder)
+    sorted_out = inbox.sorted_out(files, layouts)
+    in_place = sorted_out.where("left_out IS NULL")
+
+    def decode() -> tuple[Scan, DataFrame]:
+        scan = scan_files(in_place, layouts)
+        return scan, scan.conformed_files()
+
+    list_files = partial(_listing, in_place, listed_at, versions.latest())
+    (scan, conformed), listings = concurrently(spark, [decode, list_files])
+    sound_kinds = conformed.where("fault IS NULL").select("source_kind").distinct().collect()
+    raw = {
+        layout.table: scan.named_rows(conformed, kind)
+        for kind, layout in layouts.items()
+        if (kind,) in sound_kinds or layout.table not in OPTIONAL_TABLES
+    }
+    bad_cells = keep(stack(_unreadable_cells(raw)), "unreadable_cells")
+    verdicts = keep(_verdicts(sorted_out, scan, conformed, bad_cells), "file_verdicts")
+    left_out = verdicts.where("verdict NOT IN ('landed', 'lock_file')")
+    found = [
+        as_findings(left_out, "unusable_files", "file_path"),
+        as_findings(bad_cells, "unreadable_cells", "file_path"),
+    ]
+    first_ids = listings.where("row_id > 0").selectExpr(
+        "file_path AS source_file", f"shiftleft(row_id, {_LINE_BITS}) AS first_id"
     )
-    conformed = scan.conformed_files()
-    barred = conformed.where("fault IS NOT NULL").drop("columns")
-    review(as_findings(barred, "unusable_files", "file_path"), strict)
-    first_ids = listing.selectExpr("file_path AS source_file", "shiftleft(row_id, 32) AS first_id")
-    versions = Versions(spark, folder)
-    earlier = versions.latest()
-
-    def write_rows(kind: str) -> None:
-        table = LANDING_LAYOUTS[kind].table
-        raw = scan.named_rows(conformed, kind).join(first_ids, "source_file")
-        landed = {name: _landed(raw, name, form) for name, form in EXTRACT_CELLS[table].items()}
-        lineage = named(row_id="first_id + row_id", source_file="source_file")
-        version.write(f"{table}.parquet", raw.select(*lineage, *named(**landed)))
-
-    def write_listings() -> None:
-        listings = listing
-        if earlier:
-            previous = earlier.read("file_listing.parquet").where("row_id > 0")
-            listings = listing.union(previous.withColumn("row_id", -F.col("row_id")))
-        version.write("file_listing.parquet", listings)
-
-    def write_verdicts() -> None:
-        sizes = scan.records.groupBy("file_path").agg(*named(n_rows="count_if(row_no > 1)"))
-        verdicts = conformed.join(sizes, "file_path", "left").selectExpr(
-            "file_path",
-            "coalesce(fault, 'landed') AS verdict",
-            "if(fault IS NULL, n_rows, 0) AS landed_rows",
-        )
-        version.write("files", verdicts)
-
-    with versions.new() as version:
-        tables = (partial(write_rows, kind) for kind in LANDING_LAYOUTS)
-        concurrently(spark, [*tables, write_listings, write_verdicts])
+
+    def write_rows(table: str) -> None:
+        rows = raw[table].join(first_ids, "source_file")
+        rows = rows.withColumn("row_id", F.expr("first_id + row_id"))
+        landed = {name: _landed(rows, name, form) for name, form in COLUMNS[table].items()}
+        version.write(f"{table}.parquet", rows.select(named(**landed)))
+
+    with versions.new(findings=review(stack(found), strict)) as version:
+        lists = {"file_listing.parquet": listings, "files": verdicts, "unreadable_cells": bad_cells}
+        writes = [partial(version.write, *entry) for entry in lists.items()]
+        concurrently(spark, [*writes, *(partial(write_rows, table) for table in raw)])
     return version
 
 
-def _listing(files: DataFrame, listed_at: datetime) -> DataFrame:
-    """The files as a listing whose ``row_id`` numbers them from the oldest."""
-    described = files.selectExpr(
-        f"TIMESTAMP_NTZ '{listed_at:%Y-%m-%d %H:%M:%S.%f}' AS listed_at",
-        "substring_index(source_kind, '/', 1) AS source_kind",
-        "file_path",
-        "bigint(length(file_bytes)) AS size_bytes",
-        "modified_at",
-        "md5(file_bytes) AS content_hash",
+def _listing(files: DataFrame, listed_at: datetime, earlier: Version | None) -> DataFrame:
+    """This landing's listing, with file numbers as ``row_id``, and the last, with those negated."""
+    described = named(
+        listed_at=f"TIMESTAMP_NTZ '{listed_at:%Y-%m-%d %H:%M:%S.%f}'",
+        source_kind="substring_index(source_kind, '/', 1)",
+        size_bytes=inbox.file_size(files),
+        content_hash="md5(file_bytes)",
     )
-    described = keep(described, "listing")
-    by_age = GroupOrder(described, ["listed_at"], ["modified_at", "file_path"])
-    return keep(by_age.numbered(described, "row_id").select(*COLUMNS["file_listing"]), "listing")
+    listing = keep(files.select("file_path", "modified_at", *described), "listing")
+    previous = [earlier.read("file_listing.parquet").where("row_id > 0")] if earlier else []
+    known = previous[0].selectExpr("file_path", "row_id AS number") if earlier else None
+    numbers = spaced_numbers(listing.select("file_path"), known, limit=1 << 63 - _LINE_BITS)
+    current = listing.join(numbers.withColumnRenamed("number", "row_id"), "file_path")
+    both = stack([current, *(rows.withColumn("row_id", -F.col("row_id")) for rows in previous)])
+    return keep(both.select(*COLUMNS["file_listing"]), "listings")
+
+
+def _verdicts(files: DataFrame, scan: Scan, conformed: DataFrame, bad_cells: DataFrame) -> DataFrame:
+    facts = [
+        files.selectExpr("file_path", "left_out AS fault"),
+        conformed.select("file_path", "fault"),
+        scan.records.groupBy("file_path").agg(*named(n_rows="count_if(row_no > 1)")),
+        bad_cells.groupBy("file_path").agg(*named(n_cells="count(*)")),
+    ]
+    verdict = named(
+        verdict="coalesce(max(fault), 'landed')",
+        landed_rows="if(count(fault) = 0, sum(n_rows), 0)",
+        unreadable_cells="coalesce(sum(n_cells), 0)",
+    )
+    return stack(facts).groupBy("file_path").agg(*verdict)
+
+
+def _unreadable_cells(raw: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    """Per table with dates or amounts, the cells that hold something else."""
+    for table, rows in raw.items():
+        faults = [
+            F.when(
+                (cells.trimmed(name) != "") & _landed(rows, name, form).isNull(),
+                F.struct(*named(field=F.lit(name), cell=name)),
+            )
+            for name, form in EXTRACT_CELLS[table].items()
+            if form != "string"
+        ]
+        if faults:
+            place = named(file_path="source_file", row_no="row_id")
+            yield rows.select(*place, F.inline(F.array_compact(F.array(*faults))))
 
 
 def _landed(raw: DataFrame, name: str, as_type: str) -> Column:
-    """A cell in its landing column's type; null if the layout doesn't have it."""
+    """A cell in its landing column's type; a date may also be typed day first."""
     if name not in raw.columns:
         return F.lit(None).cast(as_type)
-    return cells.iso_day(name) if as_type == "date" else F.col(name).try_cast(as_type)
+    if as_type == "date":
+        return F.coalesce(cells.iso_day(name), cells.day(name))
+    return F.col(name).try_cast(as_type)

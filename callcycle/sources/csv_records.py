@@ -6,10 +6,14 @@ unclosed quote. Here every file has its own header and a damaged file has to be
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callcycle.relational import named
+from callcycle.functions import paths
+from callcycle.relational import local_table, named, stack
+from callcycle.storage.scratch import keep
 
 # Windows-1252 is Latin-1 but for these bytes, five of which it leaves undefined.
 _HIGH_BYTES = {chr(byte): bytes([byte]).decode("cp1252", "ignore") for byte in range(0x80, 0xA0)}
@@ -23,14 +27,29 @@ _LINE_ENDS = r"(?:\r?\n)*+"
 # A record, or else all that is left of the file, which only happens after an unclosed quote.
 _RECORD = rf"(?s)\G{_LINE_ENDS}(?!\z)({_FIELD}(?:;{_FIELD})*+(?=\r?\n|\z)|.++)"
 _WELL_FORMED = rf"\A{_FIELD}(?:;{_FIELD})*+\z"
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+
+WHOLE_FILE_SETTING = "spark.callcycle.maxWholeCsvBytes"
+DEFAULT_WHOLE_FILE_BYTES = 64 << 20
 
 
 def csv_lines(files: DataFrame) -> DataFrame:
     """Each file's records as text, numbered from 1; a file without any gives one null line.
 
-    Finding where records end needs a pass from the start of the file. All other work is left to
-    :func:`csv_records`, which can run on a large file's lines in parallel.
+    One task finds a small file's records, and a large file with a ``location`` is read in ranges.
+    The records are the same either way. All other work is left to :func:`csv_records`.
     """
+    if "location" not in files.columns:
+        return _lines_of_whole_files(files)
+    limit = int(files.sparkSession.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    is_large = F.coalesce(F.col("size_bytes") > limit, F.lit(False))
+    # Fewer than the tasks that will read them.
+    large = files.where(is_large).select("location", "file_path", "source_kind").collect()
+    whole = _lines_of_whole_files(files.where(~is_large))
+    return whole.unionByName(_lines_by_ranges(files.sparkSession, large)) if large else whole
+
+
+def _lines_of_whole_files(files: DataFrame) -> DataFrame:
     text = F.decode("file_bytes", "ISO-8859-1")
     lines = F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 1))
     return files.select("file_path", "source_kind", lines.alias("position", "line")).selectExpr(
@@ -38,6 +57,77 @@ def csv_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _lines_by_ranges(spark: SparkSession, files: list[Row]) -> DataFrame:
+    """Read physical lines in parallel, and join those that a quoted line break has parted.
+
+    A range doesn't know if it starts inside quotes, so it is worked out for both cases. One summary
+    row per range then settles which case holds, and how many records came before.
+    """
+    names = local_table(spark, files, "location string, file_path string, source_kind string")
+    exact_paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", file.location) for file in files]
+    pieces = spark.read.text(exact_paths, lineSep="\n").select(
+        *named(
+            location=paths.from_url("_metadata.file_path"),
+            start="_metadata.file_block_start",
+            place=F.monotonically_increasing_id(),
+            piece="decode(binary(value), 'ISO-8859-1')",
+        )
+    )
+    piece, in_range = F.col("piece"), ["location", "start"]
+    ends_open = {
+        "from_outside": piece.contains('"') & ~piece.rlike(_WELL_FORMED),
+        "from_inside": ~F.concat(F.lit('"'), piece).rlike(_WELL_FORMED),
+    }
+    pieces = keep(_with_quote_states(pieces.withColumns(ends_open), in_range, "place"), "csv_pieces")
+
+    has_text = r"piece NOT IN ('', '\r')"
+    ranges = pieces.groupBy(*in_range).agg(
+        *named(**{case: f"max_by({case}, place)" for case in ends_open}),
+        *named(**{f"n_{case}": f"count_if({has_text} AND NOT was_{case})" for case in ends_open}),
+    )
+    in_file = "OVER (PARTITION BY location ORDER BY start"
+    n_records = "if(was_from_outside, n_from_inside, n_from_outside)"
+    settled = _with_quote_states(ranges, ["location"], "start").selectExpr(
+        *in_range,
+        "was_from_outside AS starts_inside",
+        f"sum({n_records}) {in_file}) - {n_records} AS records_before",
+        f"if(first(from_outside) {in_file} DESC), sum({n_records}) OVER (PARTITION BY location), 0)"
+        " AS unclosed_record",
+    )
+    continues = "if(starts_inside, was_from_inside, was_from_outside)"
+    starts_so_far = f"count_if(NOT {continues}) OVER (PARTITION BY location, start ORDER BY place)"
+    line = r"array_join(sort_array(collect_list(struct(start, place, piece))).piece, '\n')"
+    records = (
+        pieces.join(settled, in_range)
+        .where(f"{has_text} OR {continues}")
+        .withColumn("row_no", F.expr(f"int(records_before + {starts_so_far})"))
+        # Its first line is enough to refuse a file whose last record never closes its quote.
+        .where(f"row_no != unclosed_record OR NOT {continues}")
+        .groupBy("location", "row_no")
+        .agg(*named(line=rf"regexp_replace({line}, r'\r\z', '')"))
+    )
+    blank = names.join(pieces.where(has_text).select("location").distinct(), "location", "left_anti")
+    return stack([records.join(F.broadcast(names), "location"), blank]).drop("location")
+
+
+def _with_quote_states(steps: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Chain steps that tell if they end inside quotes, starting ``from_outside`` or ``from_inside``.
+
+    Afterwards those two hold for the group's steps so far, and ``was_...`` for those before. A step
+    keeps the state, flips it or fixes it, so the state is the last fixed one, flipped as often since.
+    """
+    in_order = Window.partitionBy(*group).orderBy(order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
+    fixed = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
+    cases = {"from_outside": False, "from_inside": True}
+    return (
+        steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
+        .withColumns({case: F.coalesce(fixed, F.lit(at)) != flipped for case, at in cases.items()})
+        .withColumns({f"was_{case}": F.lag(case, 1, at).over(in_order) for case, at in cases.items()})
+    )
+
+
 def csv_records(lines: DataFrame) -> DataFrame:
     """Lines as arrays of unquoted ``cells`` (null where empty), or with their ``problem``."""
     line = F.col("line")

@@ -4,27 +4,32 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcycle.functions import paths
-from callcycle.relational import local_table, named
+from callcycle.relational import first_per_key, local_table, named, stack
+from callcycle.sources.landing import Landing
 from callcycle.sources.layouts import INBOX_LAYOUTS, Layout
-from callcycle.storage.folders import Location
+from callcycle.storage.folders import Location, listed_files
 
 _SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*:/*"
+# The most that fits in one cell.
+_MAX_CELL_BYTES = 2_000_000_000
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder laid out as ``branch/kind/name``, in the form of the ``inbox_files`` table.
 
-    Times are in UTC. Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark.
+    Times are in UTC. Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark. Each
+    file also has its ``size_bytes`` and ``location``, by which a large CSV file is read in ranges;
+    its ``file_bytes`` are null beyond 2 GB.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    files = scan.selectExpr("path", "unix_millis(modificationTime) AS millis", "content")
-    files = files.unionByName(_empty_files(scan))
+    described = scan.withColumn("millis", F.unix_millis("modificationTime"))
+    fits = F.col("length") <= _MAX_CELL_BYTES
+    files = stack([described.where(fits), described.where(~fits).drop("content"), _empty_files(scan)])
     root = re.sub(_SCHEME, "", Location(spark, folder).qualified()).rstrip("/")
     below_root = F.substr(F.regexp_replace("path", _SCHEME, ""), F.lit(len(root) + 2))
     return files.withColumn("file_path", below_root).select(
@@ -33,42 +38,87 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
             source_kind="split_part(file_path, '/', 2)",
             modified_at="timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01')",
             file_bytes="content",
+            size_bytes="length",
+            location="path",
         ),
     )
 
 
 def _empty_files(scan: DataFrame) -> DataFrame:
-    """The zero-byte files, which Spark lists but doesn't scan. An empty delivery must be seen."""
+    """The zero-byte files, which Spark lists but doesn't scan. An empty delivery must be seen.
+
+    They are rare, and only they are fetched to ask the storage for their times.
+    """
     spark = scan.sparkSession
-    listed = local_table(spark, [(unquote(url),) for url in scan.inputFiles()], "path string")
-    location = F.regexp_replace("path", _SCHEME, "").alias("location")
-    unscanned = listed.select("path", location).join(scan.select(location), "location", "left_anti")
+    bare = F.regexp_replace("path", _SCHEME, "").alias("bare")
+    listed = listed_files(scan).select(paths.from_url("url").alias("path"))
+    unscanned = listed.select("path", bare).join(scan.select(bare), "bare", "left_anti")
     rows = [
-        (row.path, Location(spark, row.path).modified_millis(), b"")
+        (row.path, Location(spark, row.path).modified_millis(), 0, b"")
         for row in unscanned.toLocalIterator()
     ]
-    return local_table(spark, rows, "path string, millis long, content binary")
+    return local_table(spark, rows, "path string, millis long, length long, content binary")
+
+
+def waiting_files(landing: Landing) -> DataFrame:
+    """A landing zone's ``inbox_files`` table or, where it has none, the files under ``inbox/``."""
+    if landing.has("inbox_files"):
+        return landing.read_for_parsing("inbox_files")
+    return read_folder(landing.spark, f"{landing.folder}/inbox")
+
+
+def whole_delivery(landing: Landing) -> DataFrame:
+    """The waiting files, and the first row of ``inbox_supplement`` for every further path."""
+    files = waiting_files(landing)
+    if not landing.has("inbox_supplement"):
+        return files
+    supplement = first_per_key(landing.read("inbox_supplement"), ["file_path"]).drop("row_id")
+    return stack([files, supplement.join(files.select("file_path"), "file_path", "left_anti")])
+
+
+def file_size(files: DataFrame) -> Column:
+    """Each file's bytes, counted only if no listing has told their number."""
+    known = ["size_bytes"] if "size_bytes" in files.columns else []
+    return F.coalesce(*known, F.length("file_bytes").cast("long"))
 
 
 def eligible(files: DataFrame, layouts: Mapping[str, Layout] = INBOX_LAYOUTS) -> DataFrame:
     """The files to read: directly in their kind's folder, of its format, and not lock files."""
-    return of_known_format(files, layouts).where("size(split(file_path, '/')) = 3")
+    in_folder = files.where("size(split(file_path, '/')) = 3")
+    return in_folder.where(_has_format(layouts) & ~paths.is_lock_file("file_path"))
+
+
+def sorted_out(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Files with their layout as ``source_kind``, and why they are ``left_out``, if they are.
+
+    Billing exports share a kind and are told apart by their exact names.
+    """
+    is_billing = F.col("source_kind") == "sellin"
+    export = F.expr(r"'sellin/' || regexp_extract(file_path, r'([^/]*)\.\w+\z', 1)")
+    placed = files.withColumns(
+        {
+            "in_place": paths.is_in_place("file_path", may_have_month=is_billing),
+            "source_kind": F.when(is_billing, export).otherwise(F.col("source_kind")),
+        }
+    )
+    reason = (
+        F.when(paths.is_lock_file("file_path"), "lock_file")
+        .when(~_has_format(layouts), "unknown_file")
+        .when(~F.col("in_place"), "misplaced")
+    )
+    return placed.withColumn("left_out", reason).drop("in_place")
 
 
-def of_known_format(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """The files whose name ends as their kind's should, lock files aside."""
+def _has_format(layouts: Mapping[str, Layout]) -> Column:
     formats = [kind + ending for kind, layout in layouts.items() for ending in layout.extensions]
     file_format = F.expr(r"source_kind || regexp_extract(file_path, r'\.[^./]*\z', 0)")
-    known = F.col("source_kind").isin(list(layouts)) & file_format.isin(formats)
-    return files.where(known & ~paths.is_lock_file("file_path"))
+    return F.col("source_kind").isin(list(layouts)) & file_format.isin(formats)
 
 
 def inventory(files: DataFrame) -> DataFrame:
     """The eligible files with their size, time and content hash, empty and corrupt ones too."""
-    return eligible(files).selectExpr(
+    return eligible(files).select(
         "file_path",
         "source_kind",
-        "bigint(length(file_bytes)) AS size_bytes",
-        "modified_at",
-        "md5(file_bytes) AS content_md5",
+        *named(size_bytes=file_size(files), modified_at="modified_at", content_md5="md5(file_bytes)"),
     )

@@ -62,8 +62,13 @@ EXTRACT_CELLS = {
         revenue=_DECIMAL,
     ),
 }
+_DELIVERED_FILE = _columns(
+    "file_path source_kind modified_at file_bytes", modified_at="timestamp_ntz", file_bytes="binary"
+)
 COLUMNS = {
     **{table: _LINEAGE | cells for table, cells in EXTRACT_CELLS.items()},
+    # A line's cells under unlisted headers are kept as JSON, since they too tell lines apart.
+    "checkin_log": _LINEAGE | EXTRACT_CELLS["checkin_log"] | {"other_cells": "string"},
     "file_listing": _columns(
         "row_id listed_at source_kind file_path size_bytes modified_at content_hash",
         row_id="bigint",
@@ -71,23 +76,19 @@ COLUMNS = {
         size_bytes="bigint",
         modified_at="timestamp_ntz",
     ),
-    "inbox_files": _columns(
-        "file_path source_kind modified_at file_bytes",
-        modified_at="timestamp_ntz",
-        file_bytes="binary",
-    ),
+    "inbox_files": _DELIVERED_FILE,
+    "inbox_supplement": {"row_id": "bigint"} | _DELIVERED_FILE,
 }
-# A business can run without these; an absent one reads as empty.
-OPTIONAL_TABLES = frozenset(
-    {
-        "store_registry",
-        "store_targets",
-        "sellin_summary",
-        "sellin_backlog",
-        "sellin_invoices",
-        "file_listing",
-    }
-)
+# The tables of the sources that a business can run without.
+SIDE_TABLES = {
+    "positions": ("rep_positions",),
+    "hierarchy": ("org_base",),
+    "registry": ("store_registry",),
+    "targets": ("store_targets",),
+    "billing": ("sellin_summary", "sellin_backlog", "sellin_invoices"),
+}
+# An absent one of these reads as empty.
+OPTIONAL_TABLES = frozenset({"file_listing", "inbox_supplement"}).union(*SIDE_TABLES.values())
 
 # Compressed bytes that are worth a task of their own, and that keep a core busy without help.
 _BYTES_WORTH_A_TASK = 256 * 1024
@@ -110,9 +111,13 @@ class Landing:
         """Where a table is stored."""
         return f"{self.folder}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        """Whether a table was landed at all, with or without rows."""
+        return Location(self.spark, self.path(table)).exists()
+
     def read(self, table: str) -> DataFrame:
         """A table under its declared schema."""
-        if table in OPTIONAL_TABLES and not Location(self.spark, self.path(table)).exists():
+        if table in OPTIONAL_TABLES and not self.has(table):
             log.warning("%s is absent and reads as empty", self.path(table))
             return local_table(self.spark, [], schema_of(table))
         return self.spark.read.schema(schema_of(table)).parquet(self.path(table))

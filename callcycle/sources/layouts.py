@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 
 
@@ -113,20 +114,8 @@ INBOX_LAYOUTS = {
     ),
 }
 
-# Check-in cells that no result shows. They are landed because they tell lines apart.
-_CHECKIN_EXTRAS = {
-    "store_address": "ENDEREÇO CLIENTE",
-    "event_note": "DESCRIÇÃO TIMELINE",
-    "latitude": "LATITUDE",
-    "longitude": "LONGITUDE",
-}
 # Everything that the landing zone is filled from: the inbox, the snapshots and the billing exports.
 LANDING_LAYOUTS = INBOX_LAYOUTS | {
-    "checkins": replace(
-        INBOX_LAYOUTS["checkins"],
-        headers=INBOX_LAYOUTS["checkins"].headers | _CHECKIN_EXTRAS,
-        optional=tuple(_CHECKIN_EXTRAS),
-    ),
     "org": Layout(
         "org_base",
         (".xlsx",),
@@ -192,3 +181,27 @@ LANDING_LAYOUTS = INBOX_LAYOUTS | {
         },
     ),
 }
+
+
+def layouts_from_json(document: str) -> dict[str, Layout]:
+    """The landing layouts with some sheets, headers or optional fields changed.
+
+    For example: ``{"plan": {"sheet": "Roteiro", "headers": {"sales_curr": "Net Sales 27"}}}``. A
+    list in place of a header names several that are all accepted.
+    """
+    layouts = dict(LANDING_LAYOUTS)
+    for kind, changes in json.loads(document).items():
+        if kind not in layouts or not changes.keys() <= {"sheet", "headers", "optional"}:
+            raise ValueError(f"unknown kind of file or setting: {kind} {sorted(changes)}")
+        layout, renamed = layouts[kind], changes.get("headers", {})
+        optional = tuple(changes.get("optional", layout.optional))
+        if unknown := {*renamed, *optional} - layout.headers.keys():
+            raise ValueError(f"{kind} has no such fields: {sorted(unknown)}")
+        headers = {field: h if isinstance(h, str) else tuple(h) for field, h in renamed.items()}
+        layouts[kind] = replace(
+            layout,
+            sheet=changes.get("sheet", layout.sheet),
+            headers=layout.headers | headers,
+            optional=optional,
+        )
+    return layouts

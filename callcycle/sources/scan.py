@@ -74,7 +74,10 @@ class Scan:
         )
 
     def conformed_files(self) -> DataFrame:
-        """Each file with a map from field to ``columns``, or with the ``fault`` that bars it."""
+        """Each file with a map from field to ``columns``, or with the ``fault`` that bars it.
+
+        ``unlisted`` has the folded header of each column that is no field, and null for the others.
+        """
         mapped = (
             self.header_map()
             .groupBy("file_path")
@@ -85,9 +88,19 @@ class Scan:
                 )
             )
         )
-        conformed = self.files.join(mapped, "file_path", "left").selectExpr(
+        unlisted = F.transform(
+            "headers",
+            lambda header, position: F.when(
+                F.array_position(F.map_values("columns"), position + 1) == 0,
+                cells.folded(F.coalesce(header, F.lit(""))),
+            ),
+        )
+        files = self.files.join(mapped, "file_path", "left").withColumn("unlisted", unlisted)
+        conformed = files.selectExpr(
             "file_path",
+            "source_kind",
             "columns",
+            "unlisted",
             """CASE WHEN problem IS NOT NULL THEN 'unreadable'
                     WHEN conforms IS NOT TRUE THEN 'bad_header' END AS fault""",
         )
@@ -96,16 +109,20 @@ class Scan:
     def named_rows(self, conformed_files: DataFrame, kind: str) -> DataFrame:
         """The data rows of one kind's sound files, under the columns of its landing table.
 
-        ``row_id`` is the row's number within its file. Rows are dealt out evenly, so that one large
+        ``row_id`` is the row's number within its file, and ``other_cells`` has its non-empty cells
+        under unlisted headers, whatever their order. Rows are dealt out evenly, so that one large
         file is not parsed by one task.
         """
         names = list(self.layouts[kind].headers)
         column_numbers = [f"columns['{name}'] AS {name}_column" for name in names]
-        sound = conformed_files.where("fault IS NULL").selectExpr("file_path", *column_numbers)
+        sound = conformed_files.where("fault IS NULL")
         fields = [f"try_element_at(cells, {name}_column) AS {name}" for name in names]
+        others = """filter(zip_with(unlisted, cells, (header, cell) -> array(header, cell)),
+                           pair -> pair[0] IS NOT NULL AND pair[1] IS NOT NULL)"""
+        fields.append(f"to_json(sort_array({others})) AS other_cells")
         return (
             self.records.where((F.col("source_kind") == kind) & (F.col("row_no") > 1))
-            .join(sound, "file_path")
+            .join(sound.selectExpr("file_path", "unlisted", *column_numbers), "file_path")
             .selectExpr("bigint(row_no) AS row_id", "file_path AS source_file", *fields)
             .hint("rebalance", "source_file", "row_id")
         )

@@ -1,9 +1,10 @@
 """Small landing zones and files for tests. Every name, login and figure in them is made up."""
 
 import io
+import os
 import zipfile
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from callcycle.sources.landing import COLUMNS
+from callcycle.sources.layouts import LANDING_LAYOUTS
 
 IN, OUT = "CHECKIN", "CHECKOUT"
 _ARROW_TYPES = {
@@ -207,6 +209,36 @@ def five_stores() -> dict[str, list[dict]]:
     }
 
 
+def file_of(kind: str, raw_rows: Sequence[Mapping], without=(), layouts=LANDING_LAYOUTS) -> bytes:
+    """Landing rows as the file that they could have come from, with its columns reversed."""
+    layout = layouts[kind]
+    fields = [field for field in reversed(layout.headers) if field not in without]
+    headers = [layout.headers[field] for field in fields]
+    records = [[names if isinstance(names, str) else names[0] for names in headers]]
+    records += [[row.get(field) for field in fields] for row in raw_rows]
+    if ".csv" in layout.extensions:
+        return csv_bytes(records)
+    return workbook_bytes({layout.sheet or "First": records})
+
+
+def files_of(tables: Mapping[str, Sequence[Mapping]], layouts=LANDING_LAYOUTS) -> dict[str, bytes]:
+    """One file for each table, under the path that its first row names."""
+    return {
+        tables[layout.table][0]["source_file"]: file_of(kind, tables[layout.table], (), layouts)
+        for kind, layout in layouts.items()
+        if layout.table in tables
+    }
+
+
+def write_files(folder: Path, contents: Mapping[str, bytes]) -> None:
+    """Deliver files into a real folder."""
+    modified = datetime(2026, 11, 2, 8, tzinfo=UTC).timestamp()
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+        os.utime(folder / path, (modified, modified))
+
+
 def csv_bytes(records: Sequence[Sequence[object]]) -> bytes:
     """Records without special characters as a legacy extract."""
     lines = (";".join("" if cell is None else str(cell) for cell in record) for record in records)

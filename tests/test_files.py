@@ -2,9 +2,10 @@
 
 import csv
 import io
-import os
 import random
-from datetime import UTC, date, datetime
+from datetime import date, datetime
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -12,14 +13,16 @@ from callcycle import DataQualityError
 from callcycle.operators import file_loads
 from callcycle.plans import files
 from callcycle.queries import deliveries, performance
-from callcycle.sources import inbox
+from callcycle.sources import csv_records, inbox
+from callcycle.sources.csv_records import WHOLE_FILE_SETTING
 from callcycle.sources.landing import Landing
-from callcycle.sources.layouts import INBOX_LAYOUTS, LANDING_LAYOUTS
+from callcycle.sources.layouts import INBOX_LAYOUTS
 from callcycle.sources.scan import scan_files
+from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Versions
 from tests import builders as make
-from tests.builders import csv_bytes, footer, order, planned, workbook_bytes
-from tests.support import rows
+from tests.builders import file_of, footer, order, planned, workbook_bytes, write_files
+from tests.support import rows, settings
 
 
 @pytest.fixture
@@ -31,18 +34,6 @@ def inbox_of(spark, landing):
     return build
 
 
-def file_of(kind, raw_rows, without=()):
-    """Landing rows as the file that they could have come from, with its columns reversed."""
-    layout = LANDING_LAYOUTS[kind]
-    fields = [field for field in reversed(layout.headers) if field not in without]
-    headers = [layout.headers[field] for field in fields]
-    records = [[names if isinstance(names, str) else names[0] for names in headers]]
-    records += [[row.get(field) for field in fields] for row in raw_rows]
-    if ".csv" in layout.extensions:
-        return csv_bytes(records)
-    return workbook_bytes({layout.sheet or "First": records})
-
-
 def test_csv_round_trip(inbox_of):
     chance, contents, expected = random.Random(5), {}, []
     for number in range(80):
@@ -176,14 +167,6 @@ def test_plan_workbooks_are_accepted_or_refused_whole(inbox_of):
     ]
 
 
-def write_files(folder, contents):
-    modified = datetime(2026, 11, 2, 8, tzinfo=UTC).timestamp()
-    for path, content in contents.items():
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(content)
-        os.utime(folder / path, (modified, modified))
-
-
 def test_a_real_folder_reads_like_the_table(spark, inbox_of, tmp_path):
     eligible = {
         "b/orders/a b+100% (1).csv": b"a;b",
@@ -198,14 +181,40 @@ def test_a_real_folder_reads_like_the_table(spark, inbox_of, tmp_path):
     assert from_folder == rows(inbox.inventory(inbox_of(contents)))
 
 
-def test_landed_files_give_the_same_cube_as_their_tables(spark, scenario, tmp_path):
-    tables = make.five_stores()
-    contents = {
-        tables[layout.table][0]["source_file"]: file_of(kind, tables[layout.table])
-        for kind, layout in LANDING_LAYOUTS.items()
-        if layout.table in tables
+def test_csv_files_give_the_same_cells_and_verdicts_when_read_in_ranges(spark, tmp_path):
+    chance = random.Random(8)
+    fields = ["", "a", "€ã", '5" nail', '"x;y"', '"two\nlines"', '"\r\n\n""\n"', '"\n"tail', '";\n;"']
+
+    def extract(n_records: int) -> bytes:
+        line_ends = chance.choices(["\n", "\r\n", "\n\r\n"], k=n_records)
+        return "".join(";".join(chance.choices(fields, k=3)) + end for end in line_ends).encode("cp1252")
+
+    contents = {f"b/orders/{n} [+100%].csv": extract(60).rstrip(b"\r\n" * n) for n in range(3)}
+    damaged = {
+        "empty_file": b"\r\n" * 200,
+        "overlong_record": extract(30) + b"1;2;3;4",
+        "unclosed_quote": extract(20) + b'1;"' + b"2\n" * 300,
+        "undefined_byte": extract(30) + b"\x81",
     }
-    write_files(tmp_path / "in", contents)
+    write_files(tmp_path, contents | {f"b/orders/{n}.csv": content for n, content in damaged.items()})
+    whole = scan_files(inbox.read_folder(spark, tmp_path))
+    with settings(spark, {WHOLE_FILE_SETTING: 0, "spark.sql.files.maxPartitionBytes": 300}):
+        with patch.object(csv_records, "keep", partial(keep_and_reset_range_size, spark)):
+            in_ranges = scan_files(inbox.read_folder(spark, tmp_path))
+    assert rows(in_ranges.cells()) == rows(whole.cells())
+    assert rows(in_ranges.unreadable(), "reason") == list(damaged)
+
+
+def keep_and_reset_range_size(spark, pieces, purpose):
+    """Only the CSV files are to be read in tiny ranges, and not the scratch tables as well."""
+    kept = keep(pieces, purpose)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert kept.select("start").distinct().count() > 3
+    return kept
+
+
+def test_landed_files_give_the_same_cube_as_their_tables(spark, scenario, tmp_path):
+    write_files(tmp_path / "in", make.files_of(make.five_stores()))
 
     def land(day, strict):
         delivered = inbox.read_folder(spark, tmp_path / "in")
