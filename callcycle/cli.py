@@ -1,11 +1,12 @@
-"""The command line for scheduled runs: ``land`` delivered files, then ``refresh`` everything."""
+"""The command line for scheduled runs: ``land`` delivered files, ``refresh``, or ``run`` both."""
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -13,10 +14,11 @@ from pyspark.sql import SparkSession
 from callcycle.errors import DataQualityError, PublishError
 from callcycle.plans.files import land_files
 from callcycle.plans.publishing import MODES, Publication
-from callcycle.plans.refresh import full_refresh
+from callcycle.plans.refresh import full_refresh, refresh_from_files
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import session_builder
 from callcycle.sources.inbox import read_folder
+from callcycle.sources.layouts import LANDING_LAYOUTS, layouts_from_json
 
 log = logging.getLogger(__name__)
 
@@ -35,53 +37,56 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> str:
     files = read_folder(spark, options.input)
-    return land_files(files, options.output, datetime.now(UTC), options.strict).path
+    return land_files(files, options.output, datetime.now(UTC), options.strict, options.layouts).path
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
+    return full_refresh(spark, options.input, options.output, **_run_settings(options)).results.path
+
+
+def _land_and_refresh(spark: SparkSession, options: argparse.Namespace) -> str:
+    files, settings = read_folder(spark, options.input), _run_settings(options)
+    return refresh_from_files(files, options.output, layouts=options.layouts, **settings).results.path
+
+
+def _run_settings(options: argparse.Namespace) -> dict:
     publication = Publication(
         destination=options.destination or f"{options.output}/published",
         mode=options.publish,
         rehearsal_destination=f"{options.output}/rehearsal",
         live_enabled=options.enable_live,
     )
-    run = full_refresh(
-        spark,
-        options.input,
-        options.output,
-        options.rules,
-        strict=options.strict,
-        force=options.force,
-        publication=publication,
-    )
-    return run.results.path
+    chosen = {name: getattr(options, name) for name in ("rules", "strict", "force")}
+    return chosen | {"publication": publication}
 
 
-def _rules_file(path: str) -> Rules:
+def _json_file(parse: Callable[[str], object], path: str) -> object:
     try:
-        return Rules.from_json(Path(path).read_text("utf-8"))
+        return parse(Path(path).read_text("utf-8"))
     except (OSError, TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
+    common, landing, refreshing = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    common.add_argument("input", help="deliveries as branch/kind/name; for refresh, a landing zone")
+    common.add_argument("output")
+    common.add_argument("--strict", action="store_true", help="stop on bad rows or files")
+
+    layouts, rules = partial(_json_file, layouts_from_json), partial(_json_file, Rules.from_json)
+    landing.add_argument("--layouts", type=layouts, default=LANDING_LAYOUTS, help="a JSON file")
+    refreshing.add_argument("--rules", type=rules, default=DEFAULT_RULES, help="a JSON file")
+    refreshing.add_argument("--force", action="store_true", help="redo what hasn't changed")
+    refreshing.add_argument("--publish", choices=MODES, default="plan")
+    refreshing.add_argument("--destination", help="where the managers' folders are")
+    refreshing.add_argument("--enable-live", action="store_true", help="required by --publish live")
+
     parser = argparse.ArgumentParser(prog="callcycle", description=__doc__)
     commands = parser.add_subparsers(required=True)
-
-    land = commands.add_parser("land", help="turn CSV and workbook files into a landing zone")
-    land.set_defaults(run=_land)
-    land.add_argument("input", help="a folder laid out as branch/kind/name")
-    land.add_argument("output")
-    land.add_argument("--strict", action="store_true", help="stop on a file that can't be landed")
-
-    refresh = commands.add_parser("refresh", help="build tables, reports and quality lists")
-    refresh.set_defaults(run=_refresh)
-    refresh.add_argument("input", help="a landing zone")
-    refresh.add_argument("output")
-    refresh.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="a JSON file")
-    refresh.add_argument("--strict", action="store_true", help="stop on bad rows or files")
-    refresh.add_argument("--force", action="store_true", help="parse unchanged files again")
-    refresh.add_argument("--publish", choices=MODES, default="plan")
-    refresh.add_argument("--destination", help="where the managers' folders are")
-    refresh.add_argument("--enable-live", action="store_true", help="required by --publish live")
+    for name, run, options, purpose in [
+        ("land", _land, [landing], "turn CSV and workbook files into a landing zone"),
+        ("refresh", _refresh, [refreshing], "build tables, reports, documents and quality lists"),
+        ("run", _land_and_refresh, [landing, refreshing], "land and refresh in one go"),
+    ]:
+        commands.add_parser(name, parents=[common, *options], help=purpose).set_defaults(run=run)
     return parser

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.operators import kpis, revenue
+from callcycle.operators.calendar import PERIOD_KEY
+from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.revenue import REP_DAY_SET
 from callcycle.operators.workdays import time_sums
-from callcycle.relational import sum_measures
+from callcycle.relational import named, sum_measures
 from callcycle.rules import DEFAULT_RULES, Rules
 
 _ROUTE_MEASURES = """
@@ -47,6 +49,32 @@ def kpi_cube(
     return _with_minutes(revenue.for_periods(sums, periods))
 
 
+def portfolio_coverage(linked_plan: DataFrame, events: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per rep and month: the stores planned without a rep code, those with a name, and their events."""
+    uncoded = "count(name_link)" if "name_link" in linked_plan.columns else "0L"
+    counts = named(uncoded_stores=uncoded, named_stores="count(registered)", n_events="sum(count)")
+    return (
+        linked_plan.join(events.groupBy(*STORE_MONTH).count(), STORE_MONTH, "left")
+        .join(registry.selectExpr("store_id", "store_name AS registered"), "store_id", "left")
+        .groupBy("rep_id", "month")
+        .agg(*counts)
+    )
+
+
+def rep_totals(
+    rep_cube: DataFrame, total_periods: DataFrame, chains: DataFrame, portfolios: DataFrame
+) -> DataFrame:
+    """The cube's headline row for each rep and month, with the supervisor and portfolio counts."""
+    counts = portfolios.drop("rep_id", "month").columns
+    return (
+        rep_cube.join(F.broadcast(total_periods.select(PERIOD_KEY)), PERIOD_KEY, "left_semi")
+        .join(portfolios, ["rep_id", "month"], "left")
+        .join(chains.select("rep_id", "n3_id"), "rep_id", "left")
+        .fillna(0, counts)
+        .select("month", "rep_id", "end_date", "n3_id", *counts, *CUBE_MEASURES)
+    )
+
+
 def add_up(rows: DataFrame, by: list[str], **more_measures: str) -> DataFrame:
     """Sum cube rows to a coarser grouping, which must include the period's ``target_pct``."""
     sums = sum_measures(rows, by, SUMMED_MEASURES | more_measures)

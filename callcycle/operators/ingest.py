@@ -5,16 +5,15 @@ Where a key is delivered twice, the row that landed first is kept and the others
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcycle.functions import paths
+from callcycle.functions import cells, paths
 from callcycle.operators import parsing
-from callcycle.relational import first_per_key, named
+from callcycle.relational import first_per_key, named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.sources.landing import EXTRACT_CELLS, Landing
 from callcycle.sources.snapshots import snapshot_rows
@@ -51,9 +50,6 @@ class Source:
     parse: Callable[[DataFrame, Rules], DataFrame]
     is_snapshot: bool = False
 
-    # When a usable row loses to the one that is kept for its key.
-    _LOSES: ClassVar[str] = "row_id != kept_row_id"
-
     def in_force(self, raw: DataFrame) -> DataFrame:
         """The raw rows that count today: no superseded files and no older snapshots."""
         if self.is_snapshot:
@@ -72,52 +68,30 @@ class Source:
         """One typed row per key."""
         return first_per_key(usable(parsed), self.key).drop(*_WORKING_COLUMNS)
 
-    def rejected(self, parsed: DataFrame) -> DataFrame:
-        """The rows refused, each with its reason and, if a repeat, the row kept instead.
-
-        Contested keys, like rejected rows, are normally few. Storing them lets Spark see that and
-        broadcast them, instead of shuffling the whole source to meet them.
-        """
-        judged = parsed.join(keep(self._contested(parsed), "contested"), list(self.key), "left")
-        loses = F.expr(f"outcome = '{parsing.USABLE}' AND {self._LOSES}")
-        outcome = F.when(loses, REPEATED_KEY).otherwise(F.col("outcome"))
-        refused = judged.withColumn("outcome", outcome)
-        return self._reasons(refused.where(F.col("outcome").isin(REPEATED_KEY, *parsing.FAULTS)))
-
-    def quarantine(self, parsed: DataFrame, raw: DataFrame) -> DataFrame:
-        """The rejected rows with their raw cells, for whoever has to mend the file."""
+    def raw_cells(self) -> Column:
+        """A landed row's cells by name, for whoever has to mend the file."""
         entries = ", ".join(f"'{cell}', string({cell})" for cell in EXTRACT_CELLS[self.table])
-        rejected = keep(self.rejected(parsed), "rejected")
-        with_cells = rejected.join(raw.drop("source_file"), "row_id")
-        return with_cells.selectExpr(*rejected.columns, f"map({entries}) AS raw_cells")
-
-    def _contested(self, parsed: DataFrame) -> DataFrame:
-        """The keys that several rows claim, with the winner as ``kept_row_id``."""
-        claims = named(kept_row_id="min(row_id)", n_rows="count(*)")
-        return usable(parsed).groupBy(*self.key).agg(*claims).where("n_rows > 1")
-
-    def _reasons(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            f"'{self.table}' AS source_table",
-            "row_id",
-            "source_file",
-            "outcome AS reason",
-            f"if(outcome = '{REPEATED_KEY}', kept_row_id, NULL) AS kept_row_id",
-        )
+        return F.expr(f"map({entries})")
+
+    def claims(self, parsed: DataFrame) -> DataFrame:
+        """The rows that could be rejected, with the ``key`` that each contests, if any."""
+        key = f"if(outcome = '{parsing.USABLE}', concat_ws('\\n', {', '.join(self.key)}), NULL)"
+        candidates = parsed.where(F.col("outcome").isin(parsing.USABLE, *parsing.FAULTS))
+        return candidates.withColumns({"key": F.expr(key), "variant": F.col("row_id")})
 
 
 class _EventSource(Source):
     """Cumulative extracts repeat whole lines by design, so a repeat is dropped, not rejected."""
 
-    def rejected(self, parsed: DataFrame) -> DataFrame:
-        distinct_lines = first_per_key(faulty(parsed), self.key)
-        return self._reasons(distinct_lines.withColumn("kept_row_id", F.lit(None).cast("long")))
+    def claims(self, parsed: DataFrame) -> DataFrame:
+        return faulty(parsed).withColumns({"key": F.hex("line_digest"), "variant": F.col("row_id")})
 
 
 class _RegistrySource(Source):
     """A store may be listed many times, as long as it is under one name."""
 
-    _LOSES = "row_id != kept_row_id AND NOT store_name <=> kept_name"
+    def claims(self, parsed: DataFrame) -> DataFrame:
+        return super().claims(parsed).withColumn("variant", F.xxhash64("store_name"))
 
     def accepted(self, parsed: DataFrame) -> DataFrame:
         columns = named(
@@ -129,14 +103,21 @@ class _RegistrySource(Source):
         )
         return usable(parsed).groupBy("store_id").agg(*columns)
 
-    def _contested(self, parsed: DataFrame) -> DataFrame:
-        conflicts = self.accepted(parsed).where("name_conflict")
-        return conflicts.selectExpr("store_id", "row_id AS kept_row_id", "store_name AS kept_name")
+
+def _parse_plan_files(raw: DataFrame, rules: Rules) -> DataFrame:
+    """Parse whole plan files: with automatic linking, one rep code makes all its file's needed."""
+    plan = parsing.parse_plan(raw, rules)
+    if rules.link_plan_by != "auto":
+        return plan
+    coded = raw.where(cells.code("rep_code").isNotNull()).selectExpr("source_file", "true AS coded")
+    outcome = F.expr(f"if(coded AND rep_id IS NULL, '{parsing.MISSING_REQUIRED}', outcome)")
+    judged = plan.join(keep(coded.distinct(), "coded_files"), "source_file", "left")
+    return judged.withColumn("outcome", outcome).select(plan.columns)
 
 
 CHECKINS = _EventSource("checkin_log", ("line_digest",), parsing.parse_checkins)
 ORDERS = Source("order_log", ("order_id",), parsing.parse_orders)
-PLAN = Source("route_plan", ("store_id", "month"), parsing.parse_plan)
+PLAN = Source("route_plan", ("store_id", "month"), _parse_plan_files)
 POSITIONS = Source("rep_positions", ("rep_id",), parsing.parse_positions)
 ORG_BASE = Source("org_base", ("store_id",), parsing.parse_org_base, is_snapshot=True)
 REGISTRY = _RegistrySource(
@@ -154,3 +135,42 @@ INVOICES = Source(
 FEEDS = (CHECKINS, ORDERS, PLAN)
 BILLING_EXPORTS = (SUMMARY, BACKLOG, INVOICES)
 SOURCES = (*FEEDS, POSITIONS, ORG_BASE, REGISTRY, TARGETS, *BILLING_EXPORTS)
+
+
+def rejected(parsed: Mapping[Source, DataFrame]) -> DataFrame:
+    """The refused rows of any sources, each with its reason and, if a repeat, the row kept instead.
+
+    All sources are judged in one pass. Contested keys are normally few, and storing them lets Spark
+    see that and broadcast them, instead of shuffling every row to meet them.
+    """
+    claims = stack(
+        source.claims(rows).select(
+            *named(source_table=F.lit(source.table)), *"row_id source_file outcome key variant".split()
+        )
+        for source, rows in parsed.items()
+    )
+    winners = named(kept_row_id="min(row_id)", kept="min_by(variant, row_id)", n_rows="count(*)")
+    contested = claims.where("key IS NOT NULL").groupBy("key", "source_table").agg(*winners)
+    is_usable = f"outcome = '{parsing.USABLE}'"
+    return (
+        claims.join(keep(contested.where("n_rows > 1"), "contested"), ["key", "source_table"], "left")
+        .where(f"if({is_usable}, variant != kept, row_id = coalesce(kept_row_id, row_id))")
+        .selectExpr(
+            "source_table",
+            "row_id",
+            "source_file",
+            f"if({is_usable}, '{REPEATED_KEY}', outcome) AS reason",
+            f"if({is_usable}, kept_row_id, NULL) AS kept_row_id",
+        )
+    )
+
+
+def quarantine(parsed: Mapping[Source, DataFrame], landing: Landing) -> DataFrame:
+    """The rejected rows with their ``raw_cells``."""
+    refused = keep(rejected(parsed), "rejected")
+    return stack(
+        refused.where(F.col("source_table") == source.table)
+        .join(landing.read(source.table).drop("source_file"), "row_id")
+        .select(*refused.columns, source.raw_cells().alias("raw_cells"))
+        for source in parsed
+    )

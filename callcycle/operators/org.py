@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callcycle.operators.parsing import ORG_LEVELS
 from callcycle.relational import named, splittable
+from callcycle.rules import Rules
 
 CHAIN_IDS = ["n1_id", "n2_id", "n3_id"]
 UNASSIGNED = "NONE"
@@ -101,12 +102,15 @@ def link_by_name(plan: DataFrame, chains: DataFrame) -> DataFrame:
     return linked.withColumn("agrees", F.expr("linked_rep_id = rep_id"))
 
 
-def fill_rep_codes(plan: DataFrame, positions: DataFrame, org_base: DataFrame) -> DataFrame:
+def fill_rep_codes(plan: DataFrame, named_chains: DataFrame, rules: Rules) -> DataFrame:
     """The plan with missing rep codes taken from the position of the same name.
 
-    A name that links to no single position stands in for the code. Its stores stay in the totals,
-    and the organisation checks report it as a rep without a position.
+    ``name_link`` is the verdict on those rows, and null on the others. Stores whose name links to no
+    single position stay in the totals: under ``NONE`` if linking is automatic, else under the name.
     """
-    linked = link_by_name(plan, with_names(resolve_chains(positions, org_base, plan), org_base))
-    rep_id = F.coalesce("rep_id", "linked_rep_id", "rep_name")
-    return linked.withColumn("rep_id", rep_id).select(plan.columns)
+    unlinked = F.lit(UNASSIGNED) if rules.link_plan_by == "auto" else F.col("rep_name")
+    filled = {
+        "rep_id": F.coalesce("rep_id", "linked_rep_id", unlinked),
+        "name_link": F.when(F.isnull("rep_id"), F.col("verdict")),
+    }
+    return link_by_name(plan, named_chains).withColumns(filled).select(*plan.columns, "name_link")

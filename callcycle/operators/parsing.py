@@ -24,8 +24,6 @@ FOOTER, NOTE, BLANK, TEST_LOGIN = "footer", "note", "blank", "test_login"
 STRAY_ROW, MISSING_REQUIRED, UNKNOWN_VALUE = "stray_row", "missing_required", "unknown_value"
 FAULTS = (STRAY_ROW, MISSING_REQUIRED, UNKNOWN_VALUE)
 
-# The target file's types, with the metric that each measures.
-TARGET_METRICS = {"VALOR (R$)": "revenue", "VOLUME (KG)": "weight"}
 # How a billing export starts its total row and its note on the filters used.
 _TOTAL_LABEL, _NOTE_LABEL = "Total", "Filtros aplicados"
 # Per table: the columns that its files total in a footer.
@@ -42,13 +40,13 @@ PLAN_HISTORY = tuple(
 )
 
 
-def parse_checkins(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Check-in and check-out events.
+def parse_checkins(raw: DataFrame, rules: Rules = DEFAULT_RULES, **carried: Column) -> DataFrame:
+    """Check-in and check-out events, with any further columns that are made from the raw cells.
 
     ``line_digest`` stands for the whole raw line, so that repeats can be found without shuffling
     notes of thousands of characters.
     """
-    line = f"to_json(array({', '.join(EXTRACT_CELLS['checkin_log'])}))"
+    line = f"to_json(array({', '.join(EXTRACT_CELLS['checkin_log'])}, other_cells))"
     required = {
         "ts": cells.time("event_time"),
         "login": cells.text("login"),
@@ -61,6 +59,7 @@ def parse_checkins(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         user_name=cells.text("user_name", keep_case=True),
         **_texts("store_name", "city", "state_code"),
         line_digest=f"unhex(sha2({line}, 256))",
+        **carried,
     )
     ignored = [login.upper() for login in rules.ignored_logins]
     outcome = _outcome(
@@ -93,7 +92,7 @@ def parse_orders(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def parse_plan(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Planned stores. The rep code may be absent only if the rules link plans by name."""
+    """Planned stores. The rep code may only be absent if the rules can link plans by name."""
     fields = {
         "store_id": cells.code("store_code"),
         "rep_id": cells.code("rep_code"),
@@ -151,7 +150,7 @@ def parse_targets(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "amount": "amount",
     }
     metric = F.coalesce(
-        *(F.when(F.col("target_type") == kind, name) for kind, name in TARGET_METRICS.items())
+        *(F.when(F.col("target_type") == kind, name) for kind, name in rules.target_types.items())
     )
     outcome = _outcome(_missing(required), F.when(metric.isNull(), UNKNOWN_VALUE))
     return _typed(raw, required).withColumns({"metric": metric, "outcome": outcome})

@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Collection
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcycle.operators import calendar, kpis
+from callcycle.operators import calendar, facts, kpis
+from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.org import with_managers
+from callcycle.operators.visits import store_visits
 from callcycle.plans.model import Model
 from callcycle.quality import integrity
 from callcycle.quality.findings import enforce
-from callcycle.relational import MONEY, named, stack
+from callcycle.relational import MONEY, local_table, named, row_hash, stack, sum_measures
 from callcycle.session import concurrently
+from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
 
 MONTHLY_TABLES = "fact_plan fact_visit fact_order dim_calendar store_month rep_daily".split()
 TIMELESS_TABLES = "dim_store dim_rep dim_view".split()
+# The inputs whose rows decide each table's. The small dimensions are judged on their own rows.
+_INPUTS = {
+    "fact_plan": ["fact_plan"],
+    "fact_visit": ["plan", "events", "positions"],
+    "fact_order": ["plan", "orders"],
+    "dim_calendar": ["plan"],
+    "store_month": ["plan", "events", "orders", "planned_names"],
+    "rep_daily": ["plan", "events", "orders", "positions"],
+    **{name: [name] for name in TIMELESS_TABLES},
+}
+_MODEL_INPUTS = ["plan", "events", "orders", "positions", "fact_plan", *TIMELESS_TABLES]
+_ALL = "ALL"
+_SIDES = ("old", "new")
 
 
 def new_run_id() -> str:
@@ -28,13 +45,17 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
 
-def conservation(model: Model) -> DataFrame:
-    """The model's facts measured against their sources."""
-    return integrity.conservation(
-        (model.plan, model.events, model.orders),
-        (model.fact_plan, model.fact_visit, model.fact_order),
-        model.dim_store,
-    )
+def conservation(model: Model, months: Collection[str] | None = None) -> DataFrame:
+    """The model's facts measured against their sources, in all months or in some."""
+    sources = (model.plan, model.events, model.orders)
+    made = (model.fact_plan, model.fact_visit, model.fact_order)
+    if months is not None:
+        sources, made = (tuple(_of_months(t, months) for t in side) for side in (sources, made))
+    return integrity.conservation(sources, made, model.dim_store)
+
+
+def _of_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
+    return rows.where(F.col("month").isin(sorted(months)))
 
 
 def month_totals(model: Model) -> DataFrame:
@@ -55,31 +76,137 @@ def additivity(model: Model) -> DataFrame:
     )
 
 
-def prove(model: Model, *proofs: Callable[[Model], DataFrame]) -> None:
-    """Stop the job unless these proofs, such as :func:`conservation`, all hold."""
-
-    def check(proof: Callable[[Model], DataFrame]) -> None:
-        enforce(integrity.mismatch_findings(proof(model), proof.__name__))
+def prove_additivity(model: Model) -> None:
+    """Stop the job unless the KPIs of every level and of the days add up to the totals."""
+    enforce(integrity.mismatch_findings(additivity(model), "additivity"))
+
+
+class Update:
+    """What must be written to turn an earlier version of the nine tables into a model's.
+
+    Each month of each table is signed with digests of the very rows that it is made from, and with
+    the rules. A month whose signature stands is not rebuilt, and its visits aren't paired again.
+    """
+
+    def __init__(self, model: Model, earlier: Version | None):
+        self._model = model
+        self._earlier = earlier if earlier and "signatures" in earlier.notes else None
+        model.build_with(fact_visit=self._fact_visit, visits=lambda _: model.fact_visit)
+
+    @cached_property
+    def digests(self) -> dict[str, dict[str, str]]:
+        """For each input, a digest per month, or under ``ALL`` if it has no months."""
+        model = self._model
+        names = model.dim_store.select("store_id", "store_name")
+        inputs = {name: getattr(model, name) for name in _MODEL_INPUTS}
+        inputs["planned_names"] = model.plan.select(STORE_MONTH).join(names, "store_id")
+        hashes = stack(
+            rows.select(
+                *named(
+                    name=F.lit(name),
+                    month="month" if "month" in rows.columns else F.lit(_ALL),
+                    hash=row_hash(rows.columns),
+                )
+            )
+            for name, rows in inputs.items()
+        )
+        found = {name: {} for name in inputs}
+        for name, month, digest in hashes.groupBy("name", "month").sum("hash").collect():
+            found[name][month] = str(digest)
+        return found
+
+    def stale(self, table: str) -> set[str]:
+        """The table's months that are new, changed or gone; ``ALL`` for a changed dimension."""
+        before = self._earlier.notes["signatures"][table] if self._earlier else {}
+        return {month for month, _ in self._signatures(table).items() ^ before.items()}
+
+    def prove(self) -> None:
+        """Stop the job unless the months about to be written neither lose nor multiply anything."""
+        months = set().union(*map(self.stale, MONTHLY_TABLES))
+        enforce(integrity.mismatch_findings(conservation(self._model, months), "conservation"))
+
+    def write(self, version: Version) -> None:
+        """Write what is stale, stamped with the version's run id, and carry the rest over."""
+
+        def write_table(table: str) -> None:
+            name, stale, monthly = f"curated/{table}", self.stale(table), table in MONTHLY_TABLES
+            if stale or not self._earlier:
+                rows = getattr(self._model, table).withColumn("run_id", run_id)
+                version.write(name, _of_months(rows, stale) if monthly else rows, ["month"] * monthly)
+            if self._earlier and (monthly or not stale):
+                kept = self._signatures(table).keys() - stale
+                version.carry_over(name, self._earlier, kept if monthly else None)
+
+        run_id = F.lit(version.notes["run_id"])
+        signatures = {table: self._signatures(table) for table in _INPUTS}
+        version.notes.update(digests=self.digests, signatures=signatures)
+        concurrently(version.spark, (partial(write_table, table) for table in _INPUTS))
+
+    def _signatures(self, table: str) -> dict[str, str]:
+        inputs = [self.digests[name] for name in _INPUTS[table]]
+        months = set().union(*inputs) - {_ALL} if table in MONTHLY_TABLES else {_ALL}
+
+        def signature(month: str) -> str:
+            digests = [found.get(month) or found.get(_ALL) for found in inputs]
+            return hashlib.sha256(f"{self._model.rules.fingerprint()}{digests}".encode()).hexdigest()
+
+        return {month: signature(month) for month in months}
+
+    def _fact_visit(self, model: Model) -> DataFrame:
+        events, kept = model.events, []
+        if self._earlier:
+            stale = self.stale("fact_visit")
+            stored = self._earlier.read("curated/fact_visit").drop("run_id")
+            events = _of_months(events, stale)
+            kept.append(_of_months(stored, self._signatures("fact_visit").keys() - stale))
+        visits = store_visits(events, model.rules)
+        fresh = facts.fact_visit(visits, model.plan, model.positions, model.rules)
+        return stack([keep(fresh, "fact_visit"), *kept])
 
-    concurrently(model.spark, (partial(check, proof) for proof in proofs))
 
+def build_curated(model: Model, folder: str) -> Version:
+    """Bring all nine tables up to date in one commit, rebuilding only the months that changed.
+
+    Nothing is written if a proof fails, or if the tables are up to date already.
+    """
+    versions = Versions(model.spark, folder)
+    earlier = versions.latest()
+    update = Update(model, earlier)
+    if earlier and not any(map(update.stale, _INPUTS)):
+        return earlier
+    update.prove()
+    with versions.new(run_id=new_run_id()) as version:
+        update.write(version)
+    return version
 
-def write_tables(model: Model, version: Version) -> None:
-    """Write the nine tables, stamped with the version's run id and partitioned by month."""
 
-    def write(name: str) -> None:
-        rows = getattr(model, name).withColumn("run_id", F.lit(version.notes["run_id"]))
-        version.write(f"curated/{name}", rows, ["month"] if name in MONTHLY_TABLES else [])
+def restatement(before: Version, after: Version) -> DataFrame:
+    """Per month, whether its check-ins or orders changed, and its stored figures on both sides."""
+    old, new = (version.notes["digests"] for version in (before, after))
+    feeds = ("events", "orders")
+    changed = {month for feed in feeds for month, _ in old[feed].items() ^ new[feed].items()}
+    months = {month for digests in (old, new) for name in (*feeds, "plan") for month in digests[name]}
 
-    concurrently(model.spark, (partial(write, name) for name in MONTHLY_TABLES + TIMELESS_TABLES))
+    def stores(version: Version, side: str) -> DataFrame:
+        figures = f"struct(* EXCEPT (store_name, run_id)) AS {side}"
+        return version.read("curated/store_month").selectExpr(*STORE_MONTH, figures)
 
+    def visits(version: Version, side: str) -> DataFrame:
+        return version.read("curated/fact_visit").selectExpr("month", f"int(counted) {side}_visits")
 
-def build_curated(model: Model, folder: str) -> Version:
-    """Replace all nine tables at once with a new version; nothing is written if a proof fails."""
-    prove(model, conservation)
-    with Versions(model.spark, folder).new(run_id=new_run_id()) as version:
-        write_tables(model, version)
-    return version
+    compared = stores(before, "old").join(stores(after, "new"), STORE_MONTH, "full")
+    per_store = compared.selectExpr(
+        "month",
+        "int(NOT old <=> new) AS changed_stores",
+        *(f"int({side}.tracked AND {side}.days_visited > 0) {side}_visited" for side in _SIDES),
+        *(f"{side}.month_value AS {side}_value" for side in _SIDES),
+    )
+    every_month = local_table(after.spark, [(month,) for month in months], "month string")
+    counts = "changed_stores old_visits new_visits old_visited new_visited".split()
+    measures = dict.fromkeys(counts, "bigint") | dict.fromkeys(["old_value", "new_value"], MONEY)
+    rows = stack([per_store, visits(before, "old"), visits(after, "new"), every_month])
+    action = F.when(F.col("month").isin(sorted(changed)), "rebuilt").otherwise("kept")
+    return sum_measures(rows, ["month"], measures).select("month", action.alias("action"), *measures)
 
 
 def table_sizes(version: Version) -> DataFrame:

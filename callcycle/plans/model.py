@@ -61,7 +61,7 @@ def _columns_read(source: ingest.Source, rules: Rules, timed: bool) -> list[str]
     columns = [*_CORE_COLUMNS[source].split(), rules.value_column]
     if source is ingest.CHECKINS and timed:
         columns += ["row_id", "ts"]
-    if source is ingest.PLAN and rules.link_plan_by == "name":
+    if source is ingest.PLAN and rules.link_plan_by != "code":
         columns += ["rep_name"]
     return columns
 
@@ -74,7 +74,7 @@ def _table(build: Callable) -> property:
         name = build.__name__
         with model._locks.setdefault(name, threading.Lock()):
             if name not in model._tables:
-                model._tables[name] = build(model)
+                model._tables[name] = model._recipes.get(name, build)(model)
             if name in model._shared and name not in model._stored:
                 table = model._tables[name]
                 if isinstance(table, DataFrame) and not table.isLocal():
@@ -107,6 +107,7 @@ class Model:
         self._load = load
         self._timed = timed
         self._tables: dict[str, object] = {}
+        self._recipes: dict[str, Callable[[Model], DataFrame]] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._shared: set[str] = set()
         self._stored: set[str] = set()
@@ -149,6 +150,10 @@ class Model:
 
         return Model(self.spark, load, self.rules, self._timed)
 
+    def build_with(self, **recipes: Callable[[Model], DataFrame]) -> None:
+        """Make some tables in another way, such as from stored results, once they are needed."""
+        self._recipes.update(recipes)
+
     def share(self, *names: str) -> Model:
         """Compute these tables now, side by side, and let all later steps read stored copies."""
         self._shared.update(names)
@@ -169,9 +174,9 @@ class Model:
     def plan(self) -> DataFrame:
         """One row per planned store and month."""
         plan = self._load(ingest.PLAN)
-        if self.rules.link_plan_by == "name":
-            return keep(org.fill_rep_codes(plan, self.positions, self.org_base), "linked_plan")
-        return plan
+        if self.rules.link_plan_by == "code":
+            return plan
+        return keep(org.fill_rep_codes(plan, self.named_chains, self.rules), "linked_plan")
 
     @_table
     def positions(self) -> DataFrame:
@@ -242,13 +247,17 @@ class Model:
         """Each position's managers."""
         if "named_chains" in self._shared:
             return self.named_chains
-        return org.resolve_chains(self.positions, self.org_base, self.plan)
+        return self._resolve_chains()
 
     @_table
     def named_chains(self) -> DataFrame:
         """Each position's managers, with their names and its own."""
-        chains = org.resolve_chains(self.positions, self.org_base, self.plan)
-        return org.with_names(chains, self.org_base)
+        return org.with_names(self._resolve_chains(), self.org_base)
+
+    def _resolve_chains(self) -> DataFrame:
+        """Only plan rows that came with a rep code have a say in that rep's chain."""
+        coded = self.plan if self.rules.link_plan_by == "code" else self._load(ingest.PLAN)
+        return org.resolve_chains(self.positions, self.org_base, coded)
 
     @_table
     def months(self) -> DataFrame:

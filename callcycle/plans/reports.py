@@ -125,9 +125,8 @@ def failed_views(reports: Reports, model: Model) -> DataFrame:
     return keep(failed.distinct(), "failed_views")
 
 
-def audit_and_write(reports: Reports, model: Model, version: Version) -> None:
-    """Write one folder per view that passes the audits, and list and log those withheld."""
-    failed = failed_views(reports, model)
+def write_reports(reports: Reports, failed: DataFrame, version: Version) -> None:
+    """Write one folder per view that passed the audits, and list and log those withheld."""
     sound = reports.as_one_table().join(failed, VIEW_KEY, "left_anti")
     withheld = as_findings(failed, "failed_views", "view_level || ' ' || view_code")
     *_, version.notes["failed_views"] = concurrently(
@@ -144,7 +143,7 @@ def build_reports(model: Model, folder: str) -> Reports:
     """Assemble, audit and write all reports as a new version, free of earlier runs' views."""
     reports = assemble(model, compute_figures(model))
     with Versions(model.spark, folder).new() as version:
-        audit_and_write(reports, model, version)
+        write_reports(reports, failed_views(reports, model), version)
     return reports
 
 

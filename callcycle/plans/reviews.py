@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callcycle.errors import DataQualityError
 from callcycle.operators import ingest
 from callcycle.plans.model import Model
 from callcycle.quality import billing, exceptions, extracts, organisation
@@ -15,7 +16,7 @@ from callcycle.quality.findings import FATAL, WARNING, as_findings, review
 from callcycle.relational import stack
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
-from callcycle.sources.landing import Landing
+from callcycle.sources.landing import SIDE_TABLES, Landing
 from callcycle.sources.listing import branch_deliveries
 from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
@@ -34,6 +35,14 @@ def preflight(landing: Landing, rules: Rules = DEFAULT_RULES, strict: bool = Fal
     return deliveries
 
 
+def require_sources(landing: Landing, rules: Rules = DEFAULT_RULES) -> list[str]:
+    """Name the side sources that were never landed, and stop the job if one is mandatory."""
+    absent = [name for name, tables in SIDE_TABLES.items() if not all(map(landing.has, tables))]
+    if missed := [name for name in absent if name in rules.mandatory_sources]:
+        raise DataQualityError(f"mandatory sources are absent: {', '.join(missed)}")
+    return absent
+
+
 def delivery_findings(deliveries: DataFrame) -> DataFrame:
     """The missing and stale deliveries as findings."""
     severity = F.when(F.col("verdict") == "missing", FATAL).otherwise(WARNING)
@@ -116,10 +125,9 @@ def reconcile_billing(
     accepted |= {ingest.PLAN: others.plan, ingest.TARGETS: others.targets}
     model = others.with_sources(accepted).share("summary")
 
-    totals = stack(extracts.control_totals(*export, rules) for export in parsed.items())
     found = [
         extracts.billing_folder_findings(extracts.billing_folders(parsed)),
-        extracts.control_total_findings(totals),
+        extracts.control_total_findings(extracts.control_totals(parsed, rules)),
         billing.unplanned_month_findings(model.summary, model.plan, "sellin"),
     ]
     lists = billing_lists(model)

@@ -33,19 +33,16 @@ class Staged:
 
     def quarantine(self) -> DataFrame:
         """The rejected rows of all staged sources, with file, reason and raw cells."""
-        return stack(self._tables("quarantine"))
+        return self.version.read("quarantine")
 
     def profile(self) -> DataFrame:
         """Rows read, dropped and kept, per plan, check-in and order file."""
-        return stack(self._tables("profile"))
+        return self.version.read("profile")
 
     def findings(self) -> DataFrame:
         """Everything that the checks found, rejected rows included."""
-        return stack([*self._tables("findings"), extracts.reject_findings(self.quarantine())])
-
-    def _tables(self, folder: str) -> list[DataFrame]:
-        names = sorted(name for name in self.version.schemas if name.startswith(f"{folder}/"))
-        return [self.version.read(name) for name in names]
+        on_files = [self.version.read("findings")] if "findings" in self.version.schemas else []
+        return stack([*on_files, extracts.reject_findings(self.quarantine())])
 
 
 def parse_sources(
@@ -84,45 +81,39 @@ def stage_parsed(
     """:func:`stage_sources` for rows that are already parsed."""
     spark = landing.spark
 
-    def findings_on(source: Source) -> list[DataFrame]:
-        found = extracts.source_findings(source, parsed[source], rules)
-        if source.is_snapshot:
-            files = snapshot_files(source.table, landing.read(source.table))
-            found.append(extracts.snapshot_findings(files))
-        if source is ingest.SUMMARY and all(export in parsed for export in ingest.BILLING_EXPORTS):
-            found.append(extracts.billing_folder_findings(extracts.billing_folders(parsed)))
+    def file_findings() -> list[DataFrame]:
+        found = list(extracts.source_findings(parsed, rules))
+        for table in (source.table for source in parsed if source.is_snapshot):
+            found.append(extracts.snapshot_findings(snapshot_files(table, landing.read(table))))
         return found
 
-    def quarantine_of(source: Source) -> DataFrame:
-        return source.quarantine(parsed[source], landing.read(source.table))
-
     if strict:
-        rejects = stack(concurrently(spark, (partial(quarantine_of, source) for source in parsed)))
-        checked = [found for source in parsed for found in findings_on(source)]
-        enforce(stack([extracts.reject_findings(rejects), *checked]))
+        rejects = extracts.reject_findings(ingest.quarantine(parsed, landing))
+        enforce(stack([rejects, *file_findings()]))
 
     with Versions(spark, folder).new() as version:
+        staged = Staged(version)
 
         def write_accepted(source: Source) -> None:
             rows = source.accepted(parsed[source])
             version.write(f"accepted/{source.table}", rows, ["month"] * ("month" in rows.columns))
 
-        def write_quarantine(source: Source) -> None:
-            version.write(f"quarantine/{source.table}", quarantine_of(source))
+        def write_rows_and_profile() -> None:
+            concurrently(spark, (partial(write_accepted, source) for source in parsed))
+            if feeds := {source: parsed[source] for source in ingest.FEEDS if source in parsed}:
+                accepted = {source: staged.accepted(source) for source in feeds}
+                version.write("profile", extracts.file_profile(feeds, accepted))
 
-        def write_findings(source: Source) -> None:
-            if found := findings_on(source):
-                version.write(f"findings/{source.table}", stack(found))
+        def write_findings() -> None:
+            if found := file_findings():
+                version.write("findings", stack(found))
 
-        def write_profile(source: Source) -> None:
-            if source in ingest.FEEDS:
-                profile = extracts.file_profile(source, parsed[source])
-                version.write(f"profile/{source.table}", profile)
+        def write_quarantine() -> None:
+            version.write("quarantine", ingest.quarantine(parsed, landing))
 
-        steps = (write_accepted, write_quarantine, write_findings, write_profile)
-        concurrently(spark, (partial(step, source) for step in steps for source in parsed))
-        version.notes["findings"] = review(Staged(version).findings(), strict=False)
-    return Staged(version)
+        concurrently(spark, [write_rows_and_profile, write_findings, write_quarantine])
+        version.notes["findings"] = review(staged.findings(), strict=False)
+    return staged
 
 
 def quarantine_sources(
@@ -132,13 +123,9 @@ def quarantine_sources(
 
     In strict mode the job then fails if there is any row in it.
     """
+    parsed = {source: source.parsed(landing, rules) for source in ingest.SOURCES}
     with Versions(landing.spark, folder).new() as version:
-
-        def write(source: Source) -> None:
-            rows = source.quarantine(source.parsed(landing, rules), landing.read(source.table))
-            version.write(f"quarantine/{source.table}", rows)
-
-        concurrently(landing.spark, (partial(write, source) for source in ingest.SOURCES))
+        version.write("quarantine", ingest.quarantine(parsed, landing))
     quarantine = Staged(version).quarantine()
     if strict:
         enforce(extracts.reject_findings(quarantine))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,18 +17,11 @@ from callcycle.relational import MONEY, first_per_key, money_sum, named, stack
 from callcycle.rules import DEFAULT_RULES, EVENT_KINDS, Rules
 from callcycle.storage.scratch import keep
 
-# Per table: the column with a closed list, the values that the source system uses, and how serious
-# another value is.
-DOMAINS = {
-    "checkin_log": ("kind", EVENT_KINDS, FATAL),
-    "store_targets": ("target_type", tuple(parsing.TARGET_METRICS), FATAL),
-    "route_plan": ("channel", ("PRESENCIAL", "TELEFONE"), WARNING),
-    "order_log": (
-        "order_status",
-        ("Aberto", "Fatur. Parcial", "Faturado", "Fatur. + Canc.", "Bloqueado", "Cancelado"),
-        WARNING,
-    ),
-}
+Parsed = Mapping[Source, DataFrame]
+
+# The sources that have a column with a closed list, and those that state their totals in a footer.
+LISTED_SOURCES = (*ingest.FEEDS, ingest.TARGETS)
+TOTALLED_SOURCES = (ingest.ORDERS, *ingest.BILLING_EXPORTS)
 # Sources of which a branch delivers each month in exactly one file.
 MONTHLY_SOURCES = (*ingest.FEEDS, ingest.TARGETS)
 _FEED_DATES = {"checkin_log": "event_date", "order_log": "issue_date", "route_plan": "planned_date"}
@@ -36,37 +29,52 @@ _PRIVATE_CELLS = ("store_address", "event_note", "latitude", "longitude", "tax_i
 _IS_FOOTER = f"outcome = '{parsing.FOOTER}'"
 
 
-def unexpected_values(source: Source, parsed: DataFrame) -> DataFrame:
-    """Each value outside the source's closed list, with the number of rows that have it."""
-    column, expected, severity = DOMAINS[source.table]
-    rows = parsed.where(f"NOT {_IS_FOOTER}") if source.table in CONTROL_MEASURES else parsed
-    return (
-        rows.where(~F.col(column).isin(*expected))
-        .groupBy(*named(source_table=F.lit(source.table), found_value=F.col(column)))
-        .agg(*named(n_rows="count(*)", severity=F.lit(severity)))
-    )
+def _tagged(source: Source, rows: DataFrame, *columns: str) -> DataFrame:
+    """Some columns under the source's name. Each check stacks its sources and aggregates once."""
+    return rows.selectExpr(f"'{source.table}' AS source_table", "source_file", *columns)
+
+
+def unexpected_values(parsed: Parsed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each value outside its source's closed list, with the number of rows that have it."""
+    domains = {
+        ingest.CHECKINS: ("kind", EVENT_KINDS, FATAL),
+        ingest.TARGETS: ("target_type", rules.target_types, FATAL),
+        ingest.PLAN: ("channel", rules.expected_channels, WARNING),
+        ingest.ORDERS: ("order_status", rules.expected_statuses, WARNING),
+    }
 
+    def outside(source: Source, rows: DataFrame) -> DataFrame:
+        column, expected, severity = domains[source]
+        strays = rows.where(f"NOT {_IS_FOOTER}").where(~F.col(column).isin(list(expected)))
+        return _tagged(source, strays, f"{column} AS found_value", f"'{severity}' AS severity")
 
-def control_totals(source: Source, parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    values = stack(outside(*pair) for pair in parsed.items()).where("found_value IS NOT NULL")
+    counts = values.groupBy("source_table", "found_value", "severity").agg(*named(n_rows="count(*)"))
+    return counts.select("source_table", "found_value", "n_rows", "severity")
+
+
+def control_totals(parsed: Parsed, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each file's column sums against its own footer, which exposes a truncated extract."""
-    measures = CONTROL_MEASURES[source.table]
-    values = ", ".join(f"'{measure}', {measure}" for measure in measures)
+
+    def amounts(source: Source, rows: DataFrame) -> DataFrame:
+        # Billing exports leave the total of an empty column blank; order footers never do.
+        blank = 0 if source in ingest.BILLING_EXPORTS else "NULL"
+        pairs = [f"'{name}', coalesce({name}, {blank})" for name in CONTROL_MEASURES[source.table]]
+        stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (measure, value)"
+        return _tagged(source, rows, "outcome", stacked)
+
     is_data = f"outcome IN ('{parsing.USABLE}', '{parsing.MISSING_REQUIRED}')"
-    # Billing exports leave the total of an empty column blank; order footers never do.
-    stated = "coalesce(value, 0)" if source in ingest.BILLING_EXPORTS else "value"
     sums = named(
         row_sum=money_sum(f"if({is_data}, value, NULL)"),
         n_footers=f"count_if({_IS_FOOTER})",
-        stated=f"cast(max({stated}) FILTER (WHERE {_IS_FOOTER}) AS {MONEY})",
+        stated=f"cast(max(value) FILTER (WHERE {_IS_FOOTER}) AS {MONEY})",
     )
     return (
-        parsed.selectExpr(
-            "source_file", "outcome", f"stack({len(measures)}, {values}) AS (measure, value)"
-        )
-        .groupBy("source_file", "measure")
+        stack(amounts(*pair) for pair in parsed.items())
+        .groupBy("source_table", "source_file", "measure")
         .agg(*sums)
         .selectExpr(
-            f"'{source.table}' AS source_table",
+            "source_table",
             "source_file",
             "measure",
             "row_sum",
@@ -86,21 +94,21 @@ def control_total_findings(totals: DataFrame) -> DataFrame:
     return as_findings(totals.where("verdict != 'ok'"), "control_totals", "source_file", severity)
 
 
-def month_clashes(source: Source, parsed: DataFrame) -> DataFrame:
+def month_clashes(parsed: Parsed) -> DataFrame:
     """Months that a branch delivered in two files, and plan files that hold several months."""
-    rows = parsed.where(f"NOT {_IS_FOOTER}") if source.table in CONTROL_MEASURES else parsed
+    rows = stack(_tagged(s, rows.where(f"NOT {_IS_FOOTER}"), "month") for s, rows in parsed.items())
     file_months = (
-        rows.groupBy("source_file", "month")
+        rows.groupBy("source_table", "source_file", "month")
         .agg(*named(n_rows="count(month)", branch=paths.branch("source_file")))
         .where("n_rows > 0")
     )
     # These windows run over one row per file and month, not over the files' rows.
-    files_with_month = F.count("*").over(Window.partitionBy("branch", "month"))
-    months_in_file = F.count("*").over(Window.partitionBy("source_file"))
-    mixed = months_in_file > 1 if source is ingest.PLAN else F.lit(False)
+    files_with_month = F.count("*").over(Window.partitionBy("source_table", "branch", "month"))
+    months_in_file = F.count("*").over(Window.partitionBy("source_table", "source_file"))
+    mixed = (months_in_file > 1) & (F.col("source_table") == ingest.PLAN.table)
     findings = "array(if(n_files > 1, 'shared_month', NULL), if(mixed, 'mixed_months', NULL))"
     return file_months.withColumns({"n_files": files_with_month, "mixed": mixed}).selectExpr(
-        f"'{source.table}' AS source_table",
+        "source_table",
         "source_file",
         "month",
         f"explode(array_compact({findings})) AS finding",
@@ -157,7 +165,7 @@ def files_without_revenue(parsed_targets: DataFrame) -> DataFrame:
     return parsed_targets.groupBy("source_file").agg(*counts).where("revenue_rows = 0")
 
 
-def billing_folders(parsed: Mapping[Source, DataFrame]) -> DataFrame:
+def billing_folders(parsed: Parsed) -> DataFrame:
     """Whether each billing folder holds three exports of one and the same month and filter.
 
     A branch's root folder has the current month, and its ``yyyy-MM`` subfolders closed months.
@@ -206,50 +214,38 @@ def billing_folder_findings(folders: DataFrame) -> DataFrame:
     return as_findings(folders.where("verdict != 'ok'"), "billing_folders", "folder", severity)
 
 
-def file_profile(source: Source, parsed: DataFrame) -> DataFrame:
+def file_profile(parsed: Parsed, accepted: Parsed) -> DataFrame:
     """Every row of each plan, check-in or order file, counted as dropped, rejected or kept."""
-    is_events = source is ingest.CHECKINS
-    day = _FEED_DATES[source.table]
-    order_total = "order_total" if source is ingest.ORDERS else "NULL"
-    read = parsed.groupBy("source_file").agg(
-        *named(rows_read="count(*)", footers=f"count_if({_IS_FOOTER})")
-    )
-    # Check-in lines lose their repeats before they are judged; other rows after.
-    firsts = first_per_key(parsed if is_events else ingest.usable(parsed), source.key)
-    if_kept = f"FILTER (WHERE outcome = '{parsing.USABLE}')"
-    kept = firsts.groupBy("source_file").agg(
-        *named(
-            n_firsts="count(*)",
-            test_rows=f"count_if(outcome = '{parsing.TEST_LOGIN}')",
-            kept=f"count(*) {if_kept}",
-            first_date=f"min({day}) {if_kept}",
-            last_date=f"max({day}) {if_kept}",
-            n_months=f"count(DISTINCT month) {if_kept}",
-            n_stores=f"count(DISTINCT store_id) {if_kept}",
-            order_value=f"sum({order_total})",
-        )
+
+    def roles(source: Source, rows: DataFrame) -> Iterator[DataFrame]:
+        value = "order_total" if source is ingest.ORDERS else f"cast(NULL AS {MONEY})"
+        details = (f"{_FEED_DATES[source.table]} AS day", "month", "store_id", f"{value} AS value")
+        yield _tagged(source, rows, "'read' AS role", "outcome")
+        yield _tagged(source, accepted[source], "'kept' AS role", *details)
+        if source is ingest.CHECKINS:
+            # Check-in lines lose their repeats before they are judged; other rows after.
+            unusable = first_per_key(rows.where(f"outcome != '{parsing.USABLE}'"), source.key)
+            yield _tagged(source, unusable, "'set_aside' AS role", "outcome")
+
+    counts = named(
+        rows_read="count_if(role = 'read')",
+        footers=f"count_if({_IS_FOOTER})",
+        set_aside="count_if(role = 'set_aside')",
+        test_rows=f"count_if(role = 'set_aside' AND outcome = '{parsing.TEST_LOGIN}')",
+        kept="count_if(role = 'kept')",
+        first_date="min(day)",
+        last_date="max(day)",
+        n_months="count(DISTINCT month)",
+        n_stores="count(DISTINCT store_id)",
+        order_value=f"if(source_table = '{ingest.ORDERS.table}', {money_sum('value')}, NULL)",
     )
-    counts = ["n_firsts", "test_rows", "kept", "n_months", "n_stores"]
-    repeats = "rows_read - n_firsts" if is_events else "0L"
-    order_value = "coalesce(order_value, 0)" if source is ingest.ORDERS else "NULL"
-    return (
-        read.join(kept, "source_file", "left")
-        .fillna(0, counts)
-        .selectExpr(
-            f"'{source.table}' AS source_table",
-            "source_file",
-            "rows_read",
-            f"{repeats} AS repeats",
-            "test_rows",
-            "footers",
-            f"rows_read - ({repeats}) - test_rows - footers - kept AS rejected",
-            "kept",
-            "first_date",
-            "last_date",
-            "n_months",
-            "n_stores",
-            f"cast({order_value} AS {MONEY}) AS order_value",
-        )
+    repeats = f"if(source_table = '{ingest.CHECKINS.table}', rows_read - kept - set_aside, 0)"
+    rows = stack(part for pair in parsed.items() for part in roles(*pair))
+    files = rows.groupBy("source_table", "source_file").agg(*counts)
+    return files.withColumn("repeats", F.expr(repeats)).selectExpr(
+        *"source_table source_file rows_read repeats test_rows footers".split(),
+        "rows_read - repeats - test_rows - footers - kept AS rejected",
+        *"kept first_date last_date n_months n_stores order_value".split(),
     )
 
 
@@ -259,24 +255,24 @@ def reject_findings(quarantine: DataFrame) -> DataFrame:
     return as_findings(quarantine.withColumn("raw_cells", public), "rejected_rows", "source_file")
 
 
-def source_findings(
-    source: Source, parsed: DataFrame, rules: Rules = DEFAULT_RULES
-) -> list[DataFrame]:
-    """The findings of every check in this module that applies to a source on its own."""
-    found = []
-    if source.table in DOMAINS:
-        unexpected = unexpected_values(source, parsed)
-        found.append(as_findings(unexpected, "domains", "source_table", F.col("severity")))
-    if source.table in CONTROL_MEASURES:
-        found.append(control_total_findings(control_totals(source, parsed, rules)))
-    if source in MONTHLY_SOURCES:
-        found.append(month_clash_findings(month_clashes(source, parsed)))
-    if source is ingest.PLAN:
-        found.append(as_findings(rep_conflicts(source.accepted(parsed)), "dependencies", "code"))
-    if source is ingest.ORG_BASE:
-        conflicts = org_name_conflicts(source.accepted(parsed))
-        found.append(as_findings(conflicts, "dependencies", "code"))
-    if source is ingest.TARGETS:
-        useless = files_without_revenue(parsed)
-        found.append(as_findings(useless, "no_revenue_targets", "source_file"))
-    return found
+def source_findings(parsed: Parsed, rules: Rules = DEFAULT_RULES) -> Iterator[DataFrame]:
+    """The findings of every check in this module that applies to these sources."""
+
+    def among(sources: Iterable[Source]) -> Parsed:
+        return {source: parsed[source] for source in sources if source in parsed}
+
+    if listed := among(LISTED_SOURCES):
+        unexpected = unexpected_values(listed, rules)
+        yield as_findings(unexpected, "domains", "source_table", F.col("severity"))
+    if totalled := among(TOTALLED_SOURCES):
+        yield control_total_findings(control_totals(totalled, rules))
+    if monthly := among(MONTHLY_SOURCES):
+        yield month_clash_findings(month_clashes(monthly))
+    if len(among(ingest.BILLING_EXPORTS)) == len(ingest.BILLING_EXPORTS):
+        yield billing_folder_findings(billing_folders(parsed))
+    for source, conflicts in ((ingest.PLAN, rep_conflicts), (ingest.ORG_BASE, org_name_conflicts)):
+        if source in parsed:
+            yield as_findings(conflicts(source.accepted(parsed[source])), "dependencies", "code")
+    if ingest.TARGETS in parsed:
+        useless = files_without_revenue(parsed[ingest.TARGETS])
+        yield as_findings(useless, "no_revenue_targets", "source_file")

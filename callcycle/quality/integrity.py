@@ -57,13 +57,17 @@ def conservation(
         per_key = fact.groupBy(*key).agg(
             *named(copies="count(*)", a_month="min(month)", a_store="min(store_id)", **sums)
         )
-        rows = per_key.selectExpr("a_month AS month", "a_store AS store_id", "copies", *sums)
+        totals = {measure: f"sum({measure})" for measure in sums}
+        # Added up per store first, so that a depot brings one row a month to the join.
+        per_store = per_key.groupBy(*named(store_id="a_store", month="a_month")).agg(
+            *named(n_keys="count(*)", repeated_keys="count_if(copies > 1)", **totals)
+        )
         return _monthly(
-            rows.join(known, "store_id", "left"),
+            per_store.join(known, "store_id", "left"),
             name,
-            **{measure: f"sum({measure})" for measure in sums},
-            repeated_keys="count_if(copies > 1)",
-            unknown_stores="count_if(known IS NULL)",
+            **totals,
+            repeated_keys="sum(repeated_keys)",
+            unknown_stores="sum(if(known, 0, n_keys))",
         )
 
     found = stack(

@@ -16,15 +16,11 @@ from callcycle.plans.model import Model
 from callcycle.sources import inbox, listing
 from callcycle.sources.landing import Landing
 from callcycle.sources.scan import scan_files
-from callcycle.storage.folders import Location
 from callcycle.storage.scratch import scratch_folder
 
 
 def _inbox(spark: SparkSession, folder: str) -> DataFrame:
-    landing = Landing(spark, folder)
-    if Location(spark, landing.path("inbox_files")).exists():
-        return landing.read_for_parsing("inbox_files")
-    return inbox.read_folder(spark, f"{landing.folder}/inbox")
+    return inbox.waiting_files(Landing(spark, folder))
 
 
 def preflight_sources(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
@@ -82,6 +78,6 @@ def load_plan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_inbox_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn the inbox into a landing zone, and tell how many rows each file brought, or why none."""
-    output = scratch_folder(spark, "landing")
-    return files.land_files(_inbox(spark, folder), output, datetime.now(UTC)).read("files")
+    """Land the whole delivery, and tell how many rows each file brought, or why none."""
+    delivery, output = inbox.whole_delivery(Landing(spark, folder)), scratch_folder(spark, "landing")
+    return files.land_files(delivery, output, datetime.now(UTC)).read("files")

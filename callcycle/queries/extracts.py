@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callcycle.operators import ingest
@@ -23,6 +25,10 @@ def _staged(
     return staged.accepted(source).select(columns.split())
 
 
+def _parsed(spark: SparkSession, folder: str, sources: Iterable[ingest.Source]) -> extracts.Parsed:
+    return {source: source.parsed(Landing(spark, folder)) for source in sources}
+
+
 def ingest_checkins(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Check-in extracts as typed events, without repeated lines, bad rows and test logins."""
     columns = """row_id source_file month event_date ts login user_name store_id store_name city
@@ -97,8 +103,9 @@ def rejected_rows(spark: SparkSession, folder: str, *, strict: bool = False) ->
 
 def ingest_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per plan, check-in and order file: rows read, dropped by reason, and kept."""
-    landing = Landing(spark, folder)
-    return stack(extracts.file_profile(source, source.parsed(landing)) for source in ingest.FEEDS)
+    parsed = staging.parse_sources(Landing(spark, folder), ingest.FEEDS)
+    accepted = {source: source.accepted(rows) for source, rows in parsed.items()}
+    return extracts.file_profile(parsed, accepted)
 
 
 def latest_snapshot(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
@@ -113,9 +120,7 @@ def latest_snapshot(spark: SparkSession, folder: str, *, strict: bool = False) -
 
 def sellin_month_sets(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Whether each billing folder has a complete, consistent set of exports for its month."""
-    landing = Landing(spark, folder)
-    parsed = {source: source.parsed(landing) for source in ingest.BILLING_EXPORTS}
-    folders = extracts.billing_folders(parsed)
+    folders = extracts.billing_folders(_parsed(spark, folder, ingest.BILLING_EXPORTS))
     if strict:
         enforce(extracts.billing_folder_findings(folders))
     return folders
@@ -123,9 +128,7 @@ def sellin_month_sets(spark: SparkSession, folder: str, *, strict: bool = False)
 
 def check_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Event kinds, target types, channels and order statuses outside their expected lists."""
-    landing = Landing(spark, folder)
-    sources = [source for source in ingest.SOURCES if source.table in extracts.DOMAINS]
-    return stack(extracts.unexpected_values(source, source.parsed(landing)) for source in sources)
+    return extracts.unexpected_values(_parsed(spark, folder, extracts.LISTED_SOURCES))
 
 
 def check_dependencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,9 +145,7 @@ def check_dependencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_control_totals(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Every order and billing file's sums against its own footer."""
-    landing = Landing(spark, folder)
-    sources = (ingest.ORDERS, *ingest.BILLING_EXPORTS)
-    totals = stack(extracts.control_totals(source, source.parsed(landing)) for source in sources)
+    totals = extracts.control_totals(_parsed(spark, folder, extracts.TOTALLED_SOURCES))
     if strict:
         enforce(extracts.control_total_findings(totals))
     return totals
@@ -152,9 +153,7 @@ def check_control_totals(spark: SparkSession, folder: str, *, strict: bool = Fal
 
 def check_month_ownership(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Months that a branch delivered in two files, and plan files that span months."""
-    landing = Landing(spark, folder)
-    sources = extracts.MONTHLY_SOURCES
-    clashes = stack(extracts.month_clashes(source, source.parsed(landing)) for source in sources)
+    clashes = extracts.month_clashes(_parsed(spark, folder, extracts.MONTHLY_SOURCES))
     if strict:
         enforce(extracts.month_clash_findings(clashes))
     return clashes

@@ -6,15 +6,19 @@ store that earlier state and then bring it up to date; the streaming ones replay
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callcycle.functions import paths
 from callcycle.operators import ingest
 from callcycle.operators.visits import VISIT_KEY, store_visits
 from callcycle.plans import curated, incremental, refresh
-from callcycle.plans.model import NAMED_ORG, VISITS, Model
+from callcycle.plans.model import NAMED_ORG, Model
+from callcycle.plans.publishing import Publication
 from callcycle.rules import DEFAULT_RULES
 from callcycle.session import concurrently
+from callcycle.sources import inbox
 from callcycle.sources.landing import Landing
 from callcycle.sources.listing import delivered_files
 from callcycle.storage.scratch import keep, scratch_folder
@@ -23,19 +27,48 @@ from callcycle.streaming.orders import OrderStream
 from callcycle.streaming.progress import PlanProgress
 from callcycle.streaming.runner import replay
 
+_CURATED_INPUTS = (*NAMED_ORG, "events", "orders", "dim_store", "dim_rep")
+
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole daily refresh, and return its totals per reported month."""
     return refresh.full_refresh(spark, folder, scratch_folder(spark, "refresh")).totals()
 
 
+def refresh_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Run everything on the delivered files alone, and return each rep's totals per month."""
+    files = inbox.whole_delivery(Landing(spark, folder))
+    return refresh.refresh_from_files(files, scratch_folder(spark, "refresh")).rep_totals()
+
+
+def publish_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily refresh, publish its documents as a rehearsal, and return its saved summary."""
+    output = scratch_folder(spark, "refresh")
+    rehearsal = Publication(f"{output}/published", "rehearsal", f"{output}/rehearsal")
+    return refresh.full_refresh(spark, folder, output, publication=rehearsal).summary.metrics()
+
+
 def curated_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Prove and write the nine curated tables, and return their sizes as read back."""
-    model = Model.from_landing(spark, folder, details=None)
-    model.share(*VISITS, *NAMED_ORG, "orders", "visits", "dim_store")
+    model = Model.from_landing(spark, folder, details=None).share(*_CURATED_INPUTS)
     return curated.table_sizes(curated.build_curated(model, scratch_folder(spark, "curated")))
 
 
+def refresh_changed_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the curated tables as first extracted, update them, and show each month's restatement."""
+    landing, output = Landing(spark, folder), scratch_folder(spark, "curated")
+    latest = Model.from_landing(spark, folder, details=None)
+    first_extracts = {
+        source: source.accepted(
+            source.parse(incremental.earlier_extracts(landing, source), DEFAULT_RULES)
+        )
+        for source in (ingest.CHECKINS, ingest.ORDERS)
+    }
+    models = [latest.with_sources(first_extracts), latest]
+    concurrently(spark, (partial(model.share, *_CURATED_INPUTS) for model in models))
+    return curated.restatement(*(curated.build_curated(model, output) for model in models))
+
+
 def restage_changed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the previous listing, refresh to the latest, and tell what that did with each file."""
     landing = Landing(spark, folder)

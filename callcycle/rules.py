@@ -16,6 +16,7 @@ EVENT_KINDS = (CHECKIN, CHECKOUT)
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 NAME_SOURCES = ("registry", "plan", "feeds")
 VIEW_LEVELS = ("N1", "N2", "N3")
+SIDE_SOURCES = ("positions", "hierarchy", "registry", "targets", "billing")
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,11 @@ class Rules:
         week_weights: The percentage of a month's budget expected in each band.
         month_weights: Weight sets for single months (``yyyy-MM``), replacing the default whole.
         budget_source: ``"targets"`` prefers the target file; ``"summary"`` never uses it.
-        link_plan_by: ``"code"``, or ``"name"`` for plans that come without rep codes.
+        expected_channels, expected_statuses: The values that the source systems use; others warn.
+        target_types: The target file's types, each with its metric, ``revenue`` or ``weight``.
+        mandatory_sources: The ``SIDE_SOURCES`` whose absence stops a run instead of warning.
+        link_plan_by: ``"code"`` rejects plan rows without a rep code. ``"auto"`` links the rows of
+            a file without any code by the rep's name, and ``"name"`` any row without one.
         name_precedence: Sources of a store's name, most trusted first; others are not used.
         positions_without_login: Active positions that are allowed to have no app login.
         view_levels: The levels of the hierarchy whose people get a report.
@@ -85,6 +90,20 @@ class Rules:
     month_weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
     budget_source: str = "targets"
 
+    expected_channels: tuple[str, ...] = ("PRESENCIAL", "TELEFONE")
+    expected_statuses: tuple[str, ...] = (
+        "Aberto",
+        "Fatur. Parcial",
+        "Faturado",
+        "Fatur. + Canc.",
+        "Bloqueado",
+        "Cancelado",
+    )
+    target_types: Mapping[str, str] = field(
+        default_factory=lambda: {"VALOR (R$)": "revenue", "VOLUME (KG)": "weight"}
+    )
+    mandatory_sources: tuple[str, ...] = ("positions",)
+
     link_plan_by: str = "code"
     name_precedence: tuple[str, ...] = NAME_SOURCES
     positions_without_login: tuple[str, ...] = ()
@@ -105,11 +124,13 @@ class Rules:
         _require_among("order_rule", [self.order_rule], ("month", "window"))
         _require_among("week_mode", [self.week_mode], ("bands", "monday"))
         _require_among("budget_source", [self.budget_source], ("targets", "summary"))
-        _require_among("link_plan_by", [self.link_plan_by], ("code", "name"))
+        _require_among("link_plan_by", [self.link_plan_by], ("code", "auto", "name"))
+        _require_among("target_types", self.target_types.values(), ("revenue", "weight"))
+        _require_among("mandatory_sources", self.mandatory_sources, SIDE_SOURCES)
         _require_among("name_precedence", self.name_precedence, NAME_SOURCES)
         _require_among("view_levels", self.view_levels, VIEW_LEVELS)
-        if not self.counting_events or not self.view_levels:
-            raise ValueError("counting_events and view_levels can't be empty")
+        if not self.counting_events or not self.view_levels or not self.target_types:
+            raise ValueError("counting_events, view_levels and target_types can't be empty")
         if self.window_days < 0 or self.closed_months < 0:
             raise ValueError("window_days and closed_months can't be negative")
         self._check_weeks()

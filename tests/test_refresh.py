@@ -1,6 +1,7 @@
 """The daily run, its proofs and its command line."""
 
 import json
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,15 +11,26 @@ from callcycle import DataQualityError, Rules
 from callcycle.cli import main
 from callcycle.operators import facts, kpis
 from callcycle.plans import curated, reviews
-from callcycle.plans.model import ACTIVITY, ORG, Model
-from callcycle.plans.publishing import read_published
+from callcycle.plans.model import ACTIVITY, NAMED_ORG, ORG, Model
+from callcycle.plans.publishing import Publication, read_published
 from callcycle.plans.refresh import full_refresh
 from callcycle.quality import integrity
 from callcycle.queries import checks
 from callcycle.sources.landing import Landing
 from callcycle.storage.versions import Versions
-from tests.builders import billed, five_stores, open_order, target
-from tests.support import assert_row, rows, stopping_before_commit, text_lines
+from tests.builders import (
+    IN,
+    OUT,
+    billed,
+    event,
+    five_stores,
+    listed,
+    open_order,
+    order,
+    planned,
+    target,
+)
+from tests.support import assert_row, data_files, rows, stopping_before_commit, text_lines
 
 
 def summaries(output):
@@ -46,10 +58,87 @@ def test_a_run_after_a_stop_completes_and_reuses_parsed_files(spark, scenario, t
     lists = Path(results.path) / "lists"
     assert [len(text_lines(lists / f"visits_{why}")) for why in ("unpaired", "long")] == [3, 1]
     assert text_lines(lists / "orders_outside_window")[1].endswith(";3;Aberto;70,0000")
-    assert read_published(spark, tmp_path / "rehearsal").count() == results.read("reports").count()
+    assert read_published(spark, tmp_path / "rehearsal").count() == 4 * 5
     assert not (tmp_path / "published").exists()
 
 
+def test_a_two_month_run_publishes_stamped_documents_and_redoes_only_changes(spark, landing, tmp_path):
+    tables, output = two_months(), tmp_path / "out"
+    rehearsal = Publication(output / "live", "rehearsal", output / "trial")
+    metrics = full_refresh(spark, landing(**tables), output, publication=rehearsal).summary.metrics()
+    assert rows(metrics.where("subject = 'N3/2110'"), "month metric_value as_of newest_file") == [
+        ("2026-09", 4, date(2026, 9, 30), datetime(2026, 10, 1, 7, 0, 0, 1)),
+        ("2026-10", 4, date(2026, 10, 7), datetime(2026, 10, 22, 8)),
+    ]
+    assert_row(metrics, "subject = 'checkins' AND metric = 'rows_off_plan'", metric_value=2)
+    assert_row(metrics, "metric = 'off_plan_revenue'", month="2026-10", metric_value=500)
+    assert_row(metrics, "metric = 'target_budget'", section="billing", metric_value=None)
+    assert_row(metrics, "section = 'org'", subject="ALL", metric="no_login", metric_value=1)
+    assert_row(metrics, "section = 'rejected'", subject="checkin_log", metric="unknown_value")
+    folder = output / "trial/view_level=N3/folder=2110 - SUPERVISOR 2110/dataset=current"
+    assert [(d["month"], d["section"]) for d in map(json.loads, text_lines(folder))] == [
+        (month, section)
+        for month in ("2026-09", "2026-10")
+        for section in ("month", "rep", "stores", "timeline")
+    ]
+
+    tables["checkin_log"].append(event(2, 7, "10:20", OUT))
+    second = full_refresh(spark, landing(**tables), output, publication=rehearsal)
+    assert written_parts(second.results) == {
+        f"{table}/month=2026-10" for table in ("fact_visit", "store_month", "rep_daily")
+    }
+    visits = second.results.read("curated/fact_visit").where("minutes > 15")
+    assert rows(visits, "month minutes") == [("2026-09", 45), ("2026-10", 20), ("2026-10", 30)]
+    assert summaries(output)[1]["publication"]["views"] == {"replaced": 3, "unchanged": 2}
+
+
+def two_months():
+    tables = five_stores()
+    tables["route_plan"].append(planned(1, 8, month=9))
+    september = [("9:00", IN), ("9:45", OUT), ("9:50", "PAUSA")]
+    tables["checkin_log"] += [event(1, 8, *when, month=9) for when in september]
+    tables["file_listing"].append(
+        listed("b1/checkins/9.csv", modified=datetime(2026, 10, 1, 7, 0, 0, 1))
+    )
+    return tables
+
+
+def written_parts(version):
+    root = Path(version.path, "curated")
+    return {str(file.parent.relative_to(root)) for file in data_files(root)}
+
+
+def test_curated_tables_are_rebuilt_only_where_their_inputs_changed(spark, landing, tmp_path):
+    tables = two_months()
+
+    def build(folder="updated"):
+        model = Model.from_landing(spark, landing(**tables), details=None)
+        model.share(*NAMED_ORG, "events", "orders", "dim_store", "dim_rep")
+        return curated.build_curated(model, tmp_path / folder)
+
+    first = build()
+    assert build().number == first.number
+
+    tables["order_log"].append(order(9, 1, 9, 25, month=9))
+    tables["store_registry"][1]["store_name"] = "Renamed"
+    tables["org_base"][-1]["n2_code"] = "21000"
+    second = build()
+    assert written_parts(second) == {
+        *(f"{table}/month=2026-09" for table in ("fact_order", "store_month", "rep_daily")),
+        *(f"{table}/month=2026-10" for table in ("fact_plan", "store_month")),
+        *curated.TIMELESS_TABLES,
+    }
+    assert rows(curated.restatement(first, second)) == [
+        ("2026-09", "rebuilt", 1, 1, 1, 1, 1, 0, 25),
+        ("2026-10", "kept", 0, 4, 4, 3, 3, 200, 200),
+    ]
+
+    tables |= {name: five_stores()[name] for name in ("route_plan", "checkin_log", "order_log")}
+    updated, fresh = build(), build("fresh")
+    for name in fresh.schemas:
+        assert rows(updated.read(name).drop("run_id")) == rows(fresh.read(name).drop("run_id"))
+
+
 def test_a_run_under_other_rules_passes_its_own_proofs_and_audits(spark, landing, tmp_path):
     rules = Rules(
         minimum_minutes=2,

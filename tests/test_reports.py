@@ -81,7 +81,7 @@ def with_foreign_entries(built):
 )
 def test_a_fault_withholds_only_its_own_view(spark, model, built, tmp_path, spoil, failed_audits):
     with Versions(spark, tmp_path).new() as version:
-        reports.audit_and_write(spoil(built), model, version)
+        reports.write_reports(spoil(built), reports.failed_views(spoil(built), model), version)
     failed = version.read("failed_views")
     assert rows(failed, "view_code audit") == [("2110", audit) for audit in failed_audits]
     written = {path.name for path in Path(version.path).glob("reports/*/view_code=*")}

@@ -3,16 +3,20 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from callcycle.operators import facts, ingest, kpis
+from callcycle.operators import facts, ingest, kpis, timelines
 from callcycle.plans.model import Model
+from callcycle.quality import exceptions, integrity
+from callcycle.queries import performance
+from callcycle.skew import HotKeys
 from callcycle.sources.landing import Landing
 from callcycle.storage.scratch import keep
 from callcycle.storage.tables import StoredTable
-from tests.support import settings
+from tests.support import rows, settings
 
 # Nothing is small enough to broadcast, and a partition of a few kilobytes counts as large.
 AS_IF_LARGE = {
@@ -52,12 +56,63 @@ def test_a_hot_store_and_a_hot_login_are_split_in_the_visit_fact(model, many):
     assert re.findall(r"Join\(skew=true\) \[(\w+)#", plan) == ["login", "store_id"]
 
 
+@pytest.fixture
+def depot_visits(many):
+    """Unpaired visits, a third of them to one store."""
+    return keep(
+        many.selectExpr(
+            third_on_one_key("store_id"),
+            "string(id) AS login",
+            "DATE '2026-10-05' AS visit_date",
+            "'2026-10' AS month",
+            *(f"1L AS {name}" for name in ("n_checkins", "n_checkouts")),
+            *(f"bigint(NULL) AS {name}" for name in ("seconds", "minutes")),
+            *(f"'1' AS {name}" for name in ("login_rep_id", "owner_rep_id")),
+            *(f"true AS {name}" for name in ("on_plan", "business_day")),
+        )
+    )
+
+
+def test_the_depot_is_split_in_exception_lists_and_timelines(model, depot_visits):
+    listed = exceptions.visit_exceptions(depot_visits, model.dim_store)
+    entries = timelines.timeline_entries(model.plan, depot_visits, model.orders, model.invoices)
+    for table in (listed, entries):
+        assert re.findall(r"Join\(skew=true\) \[(\w+)#", executed_plan(table)) == ["store_id"]
+
+
+def test_the_depot_is_one_row_before_the_conservation_proof_joins_it(model, depot_visits):
+    sources = (model.plan, model.events, model.orders)
+    made = (model.fact_plan, depot_visits, model.fact_order)
+    plan = plan_of(integrity.conservation(sources, made, model.dim_store))
+    joins = re.findall(r"Join \[store_id#\d+\], .*\n.*Sort.*\n.*Exchange.*\n(.*)", plan)
+    assert len(joins) == 3 and all("Aggregate(keys=[a_store" in side for side in joins)
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(many):
+    table = keep(many.selectExpr("id", third_on_one_key("key")))
+    lookup = many.selectExpr("string(id) AS key", "id AS found").where("found % 2 = 0")
+    hot = HotKeys(table, ["key"])
+    parts = table.groupBy("key", hot.salt(["key"], ["id"])).count()
+    assert parts.agg(F.max("count")).first()[0] < 60_000 / 32
+    joined = hot.join(table, lookup, ["key"], ["id"], "left")
+    assert rows(joined) == rows(table.join(lookup, "key", "left"))
+
+
+@pytest.mark.parametrize("query", ["month_adherence", "kpis_month_rule", "org_rollup"])
+def test_untimed_kpis_store_no_events_and_fan_out_no_store(spark, scenario, query):
+    with patch("callcycle.plans.model.keep", wraps=keep) as storing:
+        plan = plan_of(getattr(performance, query)(spark, scenario))
+    stored = {column for call in storing.call_args_list for column in call.args[0].columns}
+    assert "visit_days" in stored and not stored & {"event_date", "visit_date", "issue_date"}
+    assert "explode" not in plan
+
+
 def test_a_much_repeated_key_is_cut_down_before_the_shuffle_and_split_after(many):
     columns = ["id AS row_id", "'f' AS source_file", "'usable' AS outcome"]
     parsed = keep(many.selectExpr(*columns, third_on_one_key("order_id")))
     accepted = executed_plan(ingest.ORDERS.accepted(parsed))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", accepted)
-    assert "skew=true" in executed_plan(ingest.ORDERS.rejected(parsed))
+    assert "skew=true" in executed_plan(ingest.rejected({ingest.ORDERS: parsed}))
 
 
 def test_a_hot_rep_is_divided_between_tasks(many):
@@ -90,7 +145,7 @@ def test_a_stored_table_is_read_by_month_and_without_a_shuffle(spark, tmp_path):
     content = spark.range(4).selectExpr("id", "'2026-0' || (id + 1) AS month")
     table.rewrite(content)
     table.replace(content)
-    plan = plan_of(table.read_months(content.where("id = 2")), "formatted")
+    plan = plan_of(table.read_partitions(content.where("id = 2")), "formatted")
     (conditions,) = re.findall(r"PartitionFilters: (.*)", plan)
     assert "2026-03" in conditions
     assert "hashpartitioning" not in plan
