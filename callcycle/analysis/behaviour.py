@@ -41,7 +41,8 @@ def kpis_per_rule_set(
     variants = list(rule_sets.values())
     if len({rules.order_rule for rules in variants}) != 1:
         raise ValueError("rule sets can only be compared under one order rule")
-    visited, ordered = stores.visit_months(visits, *variants), stores.order_months(orders, *variants)
+    visited = stores.visit_months(visits, *variants)
+    ordered = stores.order_months(orders, *variants)
     activity = stores.store_activity(plan, visited, ordered, *variants)
     counts = kpis.kpi_counts(activity, periods, ["rule_no"], variants[0])
     numbers = F.explode(F.lit(list(range(len(variants))))).alias("rule_no")

@@ -37,7 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> str:
     files = read_folder(spark, options.input)
-    return land_files(files, options.output, datetime.now(UTC), options.strict, options.layouts).path
+    landed = land_files(files, options.output, datetime.now(UTC), options.strict, options.layouts)
+    return landed.path
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -46,7 +47,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _land_and_refresh(spark: SparkSession, options: argparse.Namespace) -> str:
     files, settings = read_folder(spark, options.input), _run_settings(options)
-    return refresh_from_files(files, options.output, layouts=options.layouts, **settings).results.path
+    run = refresh_from_files(files, options.output, layouts=options.layouts, **settings)
+    return run.results.path
 
 
 def _run_settings(options: argparse.Namespace) -> dict:

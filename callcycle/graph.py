@@ -10,7 +10,7 @@ from callcycle.storage.scratch import keep
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire stored edges (``node`` > ``lower``) until each node points at its component's smallest.
+    """Rewire stored edges (``node`` > ``lower``) until all point at their component's smallest.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The edges never grow in number, a hub's edges are spread over

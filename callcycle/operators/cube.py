@@ -50,7 +50,7 @@ def kpi_cube(
 
 
 def portfolio_coverage(linked_plan: DataFrame, events: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per rep and month: the stores planned without a rep code, those with a name, and their events."""
+    """Per rep and month: stores planned without a rep code, stores with a name, and events."""
     uncoded = "count(name_link)" if "name_link" in linked_plan.columns else "0L"
     counts = named(uncoded_stores=uncoded, named_stores="count(registered)", n_events="sum(count)")
     return (

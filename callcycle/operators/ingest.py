@@ -22,6 +22,7 @@ from callcycle.storage.scratch import keep
 REPEATED_KEY = "repeated_key"
 # Columns that only serve to judge a row, and that accepted rows no longer need.
 _WORKING_COLUMNS = ("outcome", "line_digest", "note", "target_type")
+_CLAIM_COLUMNS = ("row_id", "source_file", "outcome", "key", "variant")
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -74,7 +75,10 @@ class Source:
         return F.expr(f"map({entries})")
 
     def claims(self, parsed: DataFrame) -> DataFrame:
-        """The rows that could be rejected, with the ``key`` that each contests, if any."""
+        """The rows that could be rejected, with the ``key`` that each contests, if any.
+
+        A usable row loses unless it has the ``variant`` of the first row with its key.
+        """
         key = f"if(outcome = '{parsing.USABLE}', concat_ws('\\n', {', '.join(self.key)}), NULL)"
         candidates = parsed.where(F.col("outcome").isin(parsing.USABLE, *parsing.FAULTS))
         return candidates.withColumns({"key": F.expr(key), "variant": F.col("row_id")})
@@ -144,16 +148,16 @@ def rejected(parsed: Mapping[Source, DataFrame]) -> DataFrame:
     see that and broadcast them, instead of shuffling every row to meet them.
     """
     claims = stack(
-        source.claims(rows).select(
-            *named(source_table=F.lit(source.table)), *"row_id source_file outcome key variant".split()
-        )
+        source.claims(rows).select(F.lit(source.table).alias("source_table"), *_CLAIM_COLUMNS)
         for source, rows in parsed.items()
     )
     winners = named(kept_row_id="min(row_id)", kept="min_by(variant, row_id)", n_rows="count(*)")
-    contested = claims.where("key IS NOT NULL").groupBy("key", "source_table").agg(*winners)
+    key = ["key", "source_table"]
+    claimed = claims.where("key IS NOT NULL").groupBy(*key).agg(*winners)
+    contested = keep(claimed.where("n_rows > 1"), "contested")
     is_usable = f"outcome = '{parsing.USABLE}'"
     return (
-        claims.join(keep(contested.where("n_rows > 1"), "contested"), ["key", "source_table"], "left")
+        claims.join(contested, key, "left")
         .where(f"if({is_usable}, variant != kept, row_id = coalesce(kept_row_id, row_id))")
         .selectExpr(
             "source_table",

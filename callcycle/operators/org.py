@@ -105,7 +105,7 @@ def link_by_name(plan: DataFrame, chains: DataFrame) -> DataFrame:
 def fill_rep_codes(plan: DataFrame, named_chains: DataFrame, rules: Rules) -> DataFrame:
     """The plan with missing rep codes taken from the position of the same name.
 
-    ``name_link`` is the verdict on those rows, and null on the others. Stores whose name links to no
+    ``name_link`` is the verdict on those rows, and null on the others. Stores that link to no
     single position stay in the totals: under ``NONE`` if linking is automatic, else under the name.
     """
     unlinked = F.lit(UNASSIGNED) if rules.link_plan_by == "auto" else F.col("rep_name")

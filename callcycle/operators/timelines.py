@@ -24,7 +24,7 @@ def timeline_entries(
     invoices: DataFrame,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """A planned store's counted visits, and its days with valid orders or invoices, with its rep."""
+    """Each planned store's counted visits and days with valid orders or invoices, with its rep."""
     visited = visits.where(flags.is_counted_visit(rules)).selectExpr(
         *STORE_MONTH,
         "'visit' AS kind",

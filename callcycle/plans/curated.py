@@ -132,7 +132,10 @@ class Update:
             name, stale, monthly = f"curated/{table}", self.stale(table), table in MONTHLY_TABLES
             if stale or not self._earlier:
                 rows = getattr(self._model, table).withColumn("run_id", run_id)
-                version.write(name, _of_months(rows, stale) if monthly else rows, ["month"] * monthly)
+                if monthly:
+                    version.write(name, _of_months(rows, stale), ["month"])
+                else:
+                    version.write(name, rows)
             if self._earlier and (monthly or not stale):
                 kept = self._signatures(table).keys() - stale
                 version.carry_over(name, self._earlier, kept if monthly else None)
@@ -143,12 +146,13 @@ class Update:
         concurrently(version.spark, (partial(write_table, table) for table in _INPUTS))
 
     def _signatures(self, table: str) -> dict[str, str]:
+        rules = self._model.rules.fingerprint()
         inputs = [self.digests[name] for name in _INPUTS[table]]
         months = set().union(*inputs) - {_ALL} if table in MONTHLY_TABLES else {_ALL}
 
         def signature(month: str) -> str:
             digests = [found.get(month) or found.get(_ALL) for found in inputs]
-            return hashlib.sha256(f"{self._model.rules.fingerprint()}{digests}".encode()).hexdigest()
+            return hashlib.sha256(f"{rules} {digests}".encode()).hexdigest()
 
         return {month: signature(month) for month in months}
 
@@ -185,7 +189,7 @@ def restatement(before: Version, after: Version) -> DataFrame:
     old, new = (version.notes["digests"] for version in (before, after))
     feeds = ("events", "orders")
     changed = {month for feed in feeds for month, _ in old[feed].items() ^ new[feed].items()}
-    months = {month for digests in (old, new) for name in (*feeds, "plan") for month in digests[name]}
+    months = {month for side in (old, new) for name in (*feeds, "plan") for month in side[name]}
 
     def stores(version: Version, side: str) -> DataFrame:
         figures = f"struct(* EXCEPT (store_name, run_id)) AS {side}"
@@ -206,7 +210,8 @@ def restatement(before: Version, after: Version) -> DataFrame:
     measures = dict.fromkeys(counts, "bigint") | dict.fromkeys(["old_value", "new_value"], MONEY)
     rows = stack([per_store, visits(before, "old"), visits(after, "new"), every_month])
     action = F.when(F.col("month").isin(sorted(changed)), "rebuilt").otherwise("kept")
-    return sum_measures(rows, ["month"], measures).select("month", action.alias("action"), *measures)
+    sums = sum_measures(rows, ["month"], measures)
+    return sums.select("month", action.alias("action"), *measures)
 
 
 def table_sizes(version: Version) -> DataFrame:

@@ -68,9 +68,9 @@ def land_files(
 
     The version's path is the input of every other job. Its table ``files`` gives every file a
     verdict: ``landed``, ``lock_file``, ``unknown_file``, ``misplaced``, ``unreadable`` or
-    ``bad_header``. Text is landed as it is. A date or amount that can't be read lands as null and is
-    listed in ``unreadable_cells``. In strict mode such a cell stops the job, as does any file that
-    is left out, lock files aside.
+    ``bad_header``. Text is landed as it is. A date or amount that can't be read lands as null and
+    is listed in ``unreadable_cells``. In strict mode such a cell stops the job, as does any file
+    that is left out, lock files aside.
 
     Row ids follow the order of paths and lines, and a file keeps its ids from landing to landing.
 
@@ -134,7 +134,9 @@ def _listing(files: DataFrame, listed_at: datetime, earlier: Version | None) ->
     return keep(both.select(*COLUMNS["file_listing"]), "listings")
 
 
-def _verdicts(files: DataFrame, scan: Scan, conformed: DataFrame, bad_cells: DataFrame) -> DataFrame:
+def _verdicts(
+    files: DataFrame, scan: Scan, conformed: DataFrame, bad_cells: DataFrame
+) -> DataFrame:
     facts = [
         files.selectExpr("file_path", "left_out AS fault"),
         conformed.select("file_path", "fault"),

@@ -49,8 +49,8 @@ def unexpected_values(parsed: Parsed, rules: Rules = DEFAULT_RULES) -> DataFrame
         return _tagged(source, strays, f"{column} AS found_value", f"'{severity}' AS severity")
 
     values = stack(outside(*pair) for pair in parsed.items()).where("found_value IS NOT NULL")
-    counts = values.groupBy("source_table", "found_value", "severity").agg(*named(n_rows="count(*)"))
-    return counts.select("source_table", "found_value", "n_rows", "severity")
+    counts = values.groupBy("source_table", "found_value", "severity").count()
+    return counts.selectExpr("source_table", "found_value", "count AS n_rows", "severity")
 
 
 def control_totals(parsed: Parsed, rules: Rules = DEFAULT_RULES) -> DataFrame:

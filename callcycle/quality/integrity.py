@@ -109,9 +109,11 @@ def additivity(
         totals: Ungrouped month-to-date KPIs, computed from the stores and not from the parts.
     """
     to_date = daily.join(F.broadcast(totals.selectExpr("month", "end_date AS as_of")), "month")
+    # Stores whose rep is unknown form a group of their own, so the rep level always adds up.
+    placed = f"org_code != '{UNASSIGNED}' OR org_level = 'N4'"
     cut_rows = stack(
         [
-            org_rollup.where(F.col("org_code") != UNASSIGNED).withColumnRenamed("org_level", "cut"),
+            org_rollup.where(placed).withColumnRenamed("org_level", "cut"),
             to_date.where("end_date <= as_of").selectExpr(
                 "month", "'daily' AS cut", *_CUTS["daily"]
             ),

@@ -79,5 +79,6 @@ def load_plan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_inbox_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land the whole delivery, and tell how many rows each file brought, or why none."""
-    delivery, output = inbox.whole_delivery(Landing(spark, folder)), scratch_folder(spark, "landing")
+    delivery = inbox.whole_delivery(Landing(spark, folder))
+    output = scratch_folder(spark, "landing")
     return files.land_files(delivery, output, datetime.now(UTC)).read("files")

@@ -55,7 +55,7 @@ def curated_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_changed_months(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the curated tables as first extracted, update them, and show each month's restatement."""
+    """Store the curated tables as first extracted, update them, and show how each month moved."""
     landing, output = Landing(spark, folder), scratch_folder(spark, "curated")
     latest = Model.from_landing(spark, folder, details=None)
     first_extracts = {

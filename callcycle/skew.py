@@ -54,7 +54,7 @@ class HotKeys:
         spread_by: Sequence[str],
         how: str = "inner",
     ) -> DataFrame:
-        """An inner or left join in which each part of a hot key meets its own copy of the lookup."""
+        """An inner or left join in which each part of a hot key meets its own lookup row."""
         if not self:
             return rows.join(lookup, list(key), how)
         salt = unused_name("salt", rows, lookup)

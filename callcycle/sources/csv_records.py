@@ -78,7 +78,7 @@ def _lines_by_ranges(spark: SparkSession, files: list[Row]) -> DataFrame:
         "from_outside": piece.contains('"') & ~piece.rlike(_WELL_FORMED),
         "from_inside": ~F.concat(F.lit('"'), piece).rlike(_WELL_FORMED),
     }
-    pieces = keep(_with_quote_states(pieces.withColumns(ends_open), in_range, "place"), "csv_pieces")
+    pieces = keep(_with_quote_states(pieces.withColumns(ends_open), in_range, "place"), "pieces")
 
     has_text = r"piece NOT IN ('', '\r')"
     ranges = pieces.groupBy(*in_range).agg(
@@ -106,15 +106,15 @@ def _lines_by_ranges(spark: SparkSession, files: list[Row]) -> DataFrame:
         .groupBy("location", "row_no")
         .agg(*named(line=rf"regexp_replace({line}, r'\r\z', '')"))
     )
-    blank = names.join(pieces.where(has_text).select("location").distinct(), "location", "left_anti")
+    blank = names.join(pieces.where(has_text).select("location").distinct(), "location", "anti")
     return stack([records.join(F.broadcast(names), "location"), blank]).drop("location")
 
 
 def _with_quote_states(steps: DataFrame, group: list[str], order: str) -> DataFrame:
-    """Chain steps that tell if they end inside quotes, starting ``from_outside`` or ``from_inside``.
+    """Chain steps that tell if they end inside quotes, ``from_outside`` and ``from_inside`` them.
 
     Afterwards those two hold for the group's steps so far, and ``was_...`` for those before. A step
-    keeps the state, flips it or fixes it, so the state is the last fixed one, flipped as often since.
+    keeps the state, flips it or fixes it, so only the last fix and the flips since then matter.
     """
     in_order = Window.partitionBy(*group).orderBy(order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
@@ -124,7 +124,7 @@ def _with_quote_states(steps: DataFrame, group: list[str], order: str) -> DataFr
     return (
         steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
         .withColumns({case: F.coalesce(fixed, F.lit(at)) != flipped for case, at in cases.items()})
-        .withColumns({f"was_{case}": F.lag(case, 1, at).over(in_order) for case, at in cases.items()})
+        .withColumns({f"was_{c}": F.lag(c, default=at).over(in_order) for c, at in cases.items()})
     )
 
 

@@ -29,7 +29,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     described = scan.withColumn("millis", F.unix_millis("modificationTime"))
     fits = F.col("length") <= _MAX_CELL_BYTES
-    files = stack([described.where(fits), described.where(~fits).drop("content"), _empty_files(scan)])
+    huge = described.where(~fits).drop("content")
+    files = stack([described.where(fits), huge, _empty_files(scan)])
     root = re.sub(_SCHEME, "", Location(spark, folder).qualified()).rstrip("/")
     below_root = F.substr(F.regexp_replace("path", _SCHEME, ""), F.lit(len(root) + 2))
     return files.withColumn("file_path", below_root).select(
@@ -120,5 +121,7 @@ def inventory(files: DataFrame) -> DataFrame:
     return eligible(files).select(
         "file_path",
         "source_kind",
-        *named(size_bytes=file_size(files), modified_at="modified_at", content_md5="md5(file_bytes)"),
+        file_size(files).alias("size_bytes"),
+        "modified_at",
+        F.md5("file_bytes").alias("content_md5"),
     )

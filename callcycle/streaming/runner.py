@@ -49,7 +49,7 @@ def start(
     """Run a handler on each batch, resuming from the checkpoint under ``folder``.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running; without one it stops when
-    it has caught up. State is kept in RocksDB, off the heap, unless the session names another store.
+    it has caught up. State is kept off the heap in RocksDB, unless the session names another store.
     """
     spark, checkpoint = stream.sparkSession, f"{folder}/checkpoint"
 

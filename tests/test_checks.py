@@ -20,7 +20,7 @@ def suspicious(tmp_path_factory):
     return make.write_landing(
         tmp_path_factory.mktemp("suspicious"),
         route_plan=[*(planned(n, 5) for n in range(1, 8)), planned(8, 5, 103, channel="TELEFONE")],
-        rep_positions=[position(101, "AAA"), position(102, "BBB"), position(103, "CCC"), position(104)],
+        rep_positions=[*map(position, range(101, 105), ["AAA", "BBB", "CCC", None])],
         org_base=[placed(8, 103)],
         store_registry=[registered(2, "Quick stop")],
         checkin_log=[
@@ -47,7 +47,8 @@ def suspicious(tmp_path_factory):
 
 
 def test_each_reason_for_suspicion_and_none_at_exactly_1_or_120_minutes(spark, suspicious):
-    assert rows(checks.visit_exceptions(spark, suspicious), "store_id reason minutes store_name") == [
+    found = checks.visit_exceptions(spark, suspicious)
+    assert rows(found, "store_id reason minutes store_name") == [
         ("1", "unpaired", None, None),
         ("2", "short", 0.5, "QUICK STOP"),
         ("4", "long", 120.5, None),
@@ -139,7 +140,8 @@ def test_each_verdict_of_linking_by_name(spark, landing):
         rep_positions=[position(1), position(2), position(3, closed_on=date(2026, 1, 1))],
         org_base=[placed(1, 1, n4_name="João"), *(placed(n, n, n4_name="[VAGO]") for n in (2, 3))],
     )
-    assert rows(star.link_plan_by_name(spark, folder), "store_id verdict linked_rep_id n3_id agrees") == [
+    linked = star.link_plan_by_name(spark, folder)
+    assert rows(linked, "store_id verdict linked_rep_id n3_id agrees") == [
         ("1", "linked", "1", "2110", True),
         ("2", "linked", "1", "2110", False),
         ("3", "unknown", None, None, None),
@@ -200,14 +202,14 @@ def test_sellin_coverage_compares_rep_codes_as_text_in_shared_months(spark, land
 
 
 def test_a_late_row_moves_the_stamp_of_its_own_month(spark, landing):
-    stamps = {"plan/9.xlsx": 1, "checkins/10.csv": 8, "orders/10.csv": 9, "sellin/invoices.xlsx": 20}
+    days = {"plan/9.xlsx": 1, "checkins/10.csv": 8, "orders/10.csv": 9, "sellin/invoices.xlsx": 20}
     folder = landing(
         route_plan=[planned(1, 7, month=9), planned(1, 7, month=8)],
         checkin_log=[event(1, 30, "9:00", IN, month=9, source_file="b1/checkins/10.csv")],
         order_log=[order(1, 1, 6, 1), order(2, 1, 2, 1)],
         sellin_invoices=[make.invoice(1, 1, 5, 1, invoice_date=date(2026, 11, 2))],
         file_listing=[
-            *(make.listed(f"b1/{name}", modified=datetime(2026, 10, n)) for name, n in stamps.items()),
+            *(make.listed(f"b1/{name}", modified=datetime(2026, 10, days[name])) for name in days),
             make.listed("b1/plan/8.xlsx", day=21),
         ],
     )

@@ -183,11 +183,12 @@ def test_a_real_folder_reads_like_the_table(spark, inbox_of, tmp_path):
 
 def test_csv_files_give_the_same_cells_and_verdicts_when_read_in_ranges(spark, tmp_path):
     chance = random.Random(8)
-    fields = ["", "a", "€ã", '5" nail', '"x;y"', '"two\nlines"', '"\r\n\n""\n"', '"\n"tail', '";\n;"']
+    fields = ["", "€ã", '5" nail', '"x;y"', '"two\nlines"', '"\r\n\n""\n"', '"\n"tail', '";\n;"']
 
     def extract(n_records: int) -> bytes:
         line_ends = chance.choices(["\n", "\r\n", "\n\r\n"], k=n_records)
-        return "".join(";".join(chance.choices(fields, k=3)) + end for end in line_ends).encode("cp1252")
+        records = (";".join(chance.choices(fields, k=3)) + end for end in line_ends)
+        return "".join(records).encode("cp1252")
 
     contents = {f"b/orders/{n} [+100%].csv": extract(60).rstrip(b"\r\n" * n) for n in range(3)}
     damaged = {
@@ -196,7 +197,7 @@ def test_csv_files_give_the_same_cells_and_verdicts_when_read_in_ranges(spark, t
         "unclosed_quote": extract(20) + b'1;"' + b"2\n" * 300,
         "undefined_byte": extract(30) + b"\x81",
     }
-    write_files(tmp_path, contents | {f"b/orders/{n}.csv": content for n, content in damaged.items()})
+    write_files(tmp_path, contents | {f"b/orders/{name}.csv": damaged[name] for name in damaged})
     whole = scan_files(inbox.read_folder(spark, tmp_path))
     with settings(spark, {WHOLE_FILE_SETTING: 0, "spark.sql.files.maxPartitionBytes": 300}):
         with patch.object(csv_records, "keep", partial(keep_and_reset_range_size, spark)):

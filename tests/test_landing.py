@@ -63,7 +63,7 @@ def test_every_file_gets_a_verdict_and_an_archived_copy_never_counts(land):
 def test_lines_are_repeats_only_if_equal_under_unlisted_headers_too(land):
     fields = LANDING_LAYOUTS["checkins"].headers
     headers, line = list(fields.values()), list(map(make.event(1, 5, "9:00", IN).get, fields))
-    first = [[*headers, "Aparelho", "Rede"], [*line, "A", "4G"], [*line, "B", "4G"], [*line, "A", ""]]
+    first = [[*headers, "Aparelho", "Rede"], [*line, "A", "4G"], [*line, "B", "4G"], [*line, "A"]]
     second = [["rede", *headers, " APARELHO", "Extra"], ["4G", *line, "A", ""], ["A", *line, "4G"]]
     landed = land({f"b/checkins/{n}.csv": make.csv_bytes(r) for n, r in enumerate([first, second])})
     events = accepted(landed, ingest.CHECKINS)
@@ -90,7 +90,8 @@ def test_typed_dates_are_read_and_unreadable_cells_are_listed(land):
 
 def test_an_unchanged_file_keeps_its_row_ids_and_paths_stay_in_order(land):
     def row_ids(*names):
-        landed = land({f"b/orders/{n[0]}.csv": file_of("orders", [order(n, 1, 5, 1)]) for n in names})
+        contents = {f"b/orders/{n[0]}.csv": file_of("orders", [order(n, 1, 5, 1)]) for n in names}
+        landed = land(contents)
         return dict(rows(landed.read("order_log.parquet"), "order_no row_id"))
 
     before, after = row_ids("b", "d"), row_ids("a", "b again", "c", "e")
@@ -141,7 +142,8 @@ def test_next_years_plan_without_codes_runs_from_a_folder_to_kpis(spark, tmp_pat
     results = Versions(spark, tmp_path / "out/runs").latest()
     assert_row(results.read("month_totals"), "true", planned=3, visited_to_date=3, n_events=9)
     assert rows(results.read("curated/fact_plan"), "rep_id") == ["101"] * 3 + ["136", "NONE"]
-    assert_row(results.read("findings"), "check = 'unlinked_rep_names'", subject="NOBODY", severity="fatal")
+    findings = results.read("findings")
+    assert_row(findings, "check = 'unlinked_rep_names'", subject="NOBODY", severity="fatal")
 
 
 def test_without_positions_a_run_stops_unless_they_are_optional(spark, tmp_path):

@@ -62,10 +62,11 @@ def test_a_run_after_a_stop_completes_and_reuses_parsed_files(spark, scenario, t
     assert not (tmp_path / "published").exists()
 
 
-def test_a_two_month_run_publishes_stamped_documents_and_redoes_only_changes(spark, landing, tmp_path):
+def test_two_months_are_published_with_stamps_and_only_changes_are_redone(spark, landing, tmp_path):
     tables, output = two_months(), tmp_path / "out"
     rehearsal = Publication(output / "live", "rehearsal", output / "trial")
-    metrics = full_refresh(spark, landing(**tables), output, publication=rehearsal).summary.metrics()
+    first = full_refresh(spark, landing(**tables), output, publication=rehearsal)
+    metrics = first.summary.metrics()
     assert rows(metrics.where("subject = 'N3/2110'"), "month metric_value as_of newest_file") == [
         ("2026-09", 4, date(2026, 9, 30), datetime(2026, 10, 1, 7, 0, 0, 1)),
         ("2026-10", 4, date(2026, 10, 7), datetime(2026, 10, 22, 8)),

@@ -38,7 +38,8 @@ def test_checkins_are_staged_once_across_batches_and_restarts(spark, deliver, tm
     deliver(job, checkin_log={})
 
     assert job.events.read().count() == 3
-    assert rows(job.quarantine.read(), "reason raw_cells.event_kind") == [("unknown_value", "PAUSA")]
+    quarantine = job.quarantine.read()
+    assert rows(quarantine, "reason raw_cells.event_kind") == [("unknown_value", "PAUSA")]
     assert rows(job.activity.read(), "n_checkins n_checkouts n_logins n_stores") == [
         (1, 0, 1, 1),
         (1, 1, 1, 2),
