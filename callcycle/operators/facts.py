@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callcycle.functions import dates, flags
 from callcycle.operators.org import CHAIN_IDS, with_login_rep
-from callcycle.relational import months_of
+from callcycle.relational import is_month_of
 from callcycle.rules import DEFAULT_RULES, Rules
 
 STORE_MONTH = ["store_id", "month"]
@@ -35,19 +35,13 @@ def fact_visit(
 
     The calendar only covers planned months, so holidays are unknown outside them.
     """
-    planned_months = months_of(plan).withColumn("in_calendar", F.lit(True))
-    known_holiday = dates.is_holiday("visit_date", rules) & F.isnotnull("in_calendar")
+    known_holiday = dates.is_holiday("visit_date", rules) & is_month_of(plan)
     day_flags = {
         "on_planned_day": F.expr("visit_date <=> planned_date"),
         "business_day": ~dates.is_weekend("visit_date") & ~known_holiday,
         "excluded_day": dates.is_day_off("visit_date", rules),
     }
-    return (
-        with_login_rep(with_owner(visits, plan, rules), positions)
-        .join(planned_months, "month", "left")
-        .withColumns(day_flags)
-        .drop("in_calendar")
-    )
+    return with_login_rep(with_owner(visits, plan, rules), positions).withColumns(day_flags)
 
 
 def fact_order(orders: DataFrame, plan: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcycle.functions import dates, daysets
 from callcycle.operators import calendar
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.kpis import clustered
-from callcycle.relational import MONEY, in_months_of, money_sum, months_of, named, stack
+from callcycle.relational import MONEY, in_months_of, is_month_of, money_sum, named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 
 REP_DAY_SET = ["rep_id", *calendar.DAY_SET]
@@ -44,9 +44,9 @@ def revenue_targets(targets: DataFrame) -> DataFrame:
     return revenue.groupBy(*STORE_MONTH).agg(*named(budget=money_sum("amount")))
 
 
-def target_months(targets: DataFrame) -> DataFrame:
-    """The months for which any store has a revenue target."""
-    return months_of(targets.where("metric = 'revenue'"))
+def has_targets(targets: DataFrame) -> Column:
+    """Whether any store has a revenue target for a row's month."""
+    return is_month_of(targets, where="metric = 'revenue'")
 
 
 def store_budget(targets: DataFrame, summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -63,7 +63,7 @@ def store_budget(targets: DataFrame, summary: DataFrame, rules: Rules = DEFAULT_
     if rules.budget_source == "summary":
         return from_summary
     from_targets = revenue_targets(in_months_of(targets, summary))
-    return from_summary.join(target_months(targets), "month", "left_anti").unionByName(
+    return from_summary.where(~has_targets(targets)).unionByName(
         from_targets.withColumn("budget_source", F.lit("targets"))
     )
 

@@ -148,9 +148,9 @@ def build_reports(model: Model, folder: str) -> Reports:
 
 
 def store_datasets(model: Model, store_months: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store-month rows dealt out to the model's views, and the views in which the audit fails."""
+    """The reported months' store rows dealt out to the views, and the views that fail the audit."""
     datasets = store_months.join(model.view_reps, "rep_id")
-    entitled = audits.entitled_stores(model.fact_plan, model.view_supervisors, store_months)
+    entitled = audits.entitled_stores(model.fact_plan, model.view_supervisors, model.months)
     failed = keep(audits.isolation(datasets, entitled).select(VIEW_KEY), "failed_views")
     return datasets.drop("n3_id"), failed
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MONEY = "decimal(28,4)"
+_MONTHS: WeakKeyDictionary[DataFrame, dict[str, list[str]]] = WeakKeyDictionary()
 
 
 def named(**columns: Column | str) -> list[Column]:
@@ -83,13 +85,21 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
-def months_of(rows: DataFrame) -> DataFrame:
-    """The distinct months of a table, marked for broadcast: the calendar bounds their number."""
-    return F.broadcast(rows.select("month").distinct())
+def months_of(rows: DataFrame, where: str = "true") -> list[str]:
+    """The distinct months of a table, fetched once per table: the calendar bounds their number."""
+    known = _MONTHS.setdefault(rows, {})
+    if where not in known:
+        months = rows.where(where).select("month")
+        found = (months if rows.isLocal() else months.distinct()).collect()
+        known[where] = sorted({month for (month,) in found} - {None})
+    return known[where]
+
+
+def is_month_of(other: DataFrame, where: str = "true") -> Column:
+    """Whether a row's month occurs in another table. Unlike a join, this prunes partitions."""
+    return F.col("month").isin(months_of(other, where))
 
 
 def in_months_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows whose month occurs in another table; a local one becomes a filter on the scan."""
-    if other.isLocal():
-        return rows.where(F.col("month").isin([row.month for row in other.collect()]))
-    return rows.join(months_of(other), "month", "left_semi")
+    """The rows whose month occurs in another table."""
+    return rows.where(is_month_of(other))

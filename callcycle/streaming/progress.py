@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callcycle.functions import dates, flags
 from callcycle.operators import ingest
 from callcycle.operators.facts import STORE_MONTH
-from callcycle.relational import named, splittable, stack
+from callcycle.relational import in_months_of, named, splittable, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.storage.tables import Batch, StoredTable
 from callcycle.streaming import runner
@@ -65,8 +65,7 @@ class PlanProgress:
 
     def _apply(self, activity: DataFrame, batch: Batch) -> None:
         in_time = F.when(F.col("is_order"), flags.is_in_window("day", self._rules))
-        months = [row.month for row in activity.select("month").distinct().collect()]
-        stores = self._stores.where(F.col("month").isin(months))
+        stores = in_months_of(self._stores, activity)
         matched = stores.join(activity.distinct(), STORE_MONTH)
         found = matched.where(in_time.otherwise(F.expr("day = planned_date"))).drop("day")
         with runner.cached(found.distinct()) as contacts:

@@ -2,6 +2,8 @@
 
 from inspect import getmembers, isfunction
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from callcycle.queries import (
@@ -15,6 +17,7 @@ from callcycle.queries import (
     studies,
 )
 from callcycle.queries.expected import SQL_FOLDER, expected_sql
+from callcycle.sources.landing import EXTRACT_CELLS
 from tests.support import assert_same_rows, run_sql, started_ahead
 
 QUERIES = {
@@ -44,3 +47,43 @@ def test_query_matches_its_sql(results, folder, name):
     found = results[(name,)].result()
     assert found.num_rows > 0
     assert_same_rows(found, run_sql(expected_sql(name), folder))
+
+
+def write_as_first_extracted(folder, target) -> None:
+    """Copy a landing zone, with each superseded feed file live in place of its successor."""
+    for name in EXTRACT_CELLS:
+        table = pq.read_table(folder / f"{name}.parquet")
+        if name in ("checkin_log", "order_log"):
+            paths = table["source_file"].to_pylist()
+            live_paths = [path.replace("/_versions/", "/") for path in paths]
+            replaced = {live for path, live in zip(paths, live_paths) if path != live}
+            table = table.set_column(1, "source_file", pa.array(live_paths))
+            table = table.filter([path not in replaced for path in paths])
+        pq.write_table(table, target / f"{name}.parquet")
+
+
+def test_restated_months_match_the_sql_of_both_deliveries(spark, folder, tmp_path):
+    write_as_first_extracted(folder, tmp_path)
+    found = jobs.refresh_changed_months(spark, folder).collect()
+    assert {row.action for row in found} == {"kept", "rebuilt"}
+    names = ("ingest_checkins", "ingest_orders", "fact_visit", "store_month")
+    sides = [
+        [run_sql(expected_sql(name), tables).to_pylist() for name in names]
+        for tables in (tmp_path, folder)
+    ]
+
+    def figures(tables, month):
+        events, orders, visits, stores = ([r for r in t if r["month"] == month] for t in tables)
+        return (
+            [{row["row_id"] for row in feed} for feed in (events, orders)],
+            {tuple((store | {"store_name": None}).values()) for store in stores},
+            sum(visit["counted"] for visit in visits),
+            sum(store["tracked"] and store["days_visited"] > 0 for store in stores),
+            sum(store["month_value"] for store in stores),
+        )
+
+    assert {row.month for row in found} == {r["month"] for side in sides for t in side for r in t}
+    for row in found:
+        feeds, stores, visits, visited, value = zip(*(figures(side, row.month) for side in sides))
+        action = "kept" if feeds[0] == feeds[1] else "rebuilt"
+        assert row[1:] == (action, len(stores[1] - stores[0]), *visits, *visited, *value)
