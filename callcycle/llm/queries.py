@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from callcycle.llm import bpe, chat, embedding_dedup, mixing, quality, simhash, warc, winnowing
@@ -139,30 +139,24 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def revision_likeness(revisions: DataFrame) -> DataFrame:
-    """How much of each ``text``'s fingerprint is in its ``edited_text`` and in the ``next_text``."""
-    fingerprinted = revisions.select(
-        "doc_id",
-        *named(
-            n_chars=F.length(or_empty("text")).cast("long"),
-            edited_sha256=F.sha2(or_empty("edited_text"), 256),
-            own=winnowing.fingerprint("text"),
-            edited=winnowing.fingerprint("edited_text"),
-            next=winnowing.fingerprint("next_text"),
-        ),
-    )
-    return fingerprinted.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        *named(
-            fingerprint=winnowing.digest("own"),
-            edited_fingerprint=winnowing.digest("edited"),
-            near_edited=winnowing.resemblance("own", "edited"),
-            near_next=winnowing.resemblance("own", "next"),
-            n_marks="size(own)",
-        ),
-    )
+def revision_likeness(revisions: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add how like each ``text``'s fingerprint is to its ``edited_text``'s and to the next row's.
+
+    Args:
+        in_order: Says which row is next. That row's fingerprint is passed on, not made again.
+    """
+    marks = {"own": winnowing.fingerprint("text"), "edited": winnowing.fingerprint("edited_text")}
+    paired = revisions.withColumns(marks).withColumn("next", F.lead("own").over(in_order))
+    results = {
+        "n_chars": F.length(or_empty("text")).cast("long"),
+        "edited_sha256": F.sha2(or_empty("edited_text"), 256),
+        "fingerprint": winnowing.digest("own"),
+        "edited_fingerprint": winnowing.digest("edited"),
+        "near_edited": winnowing.resemblance("own", "edited"),
+        "near_next": winnowing.resemblance("own", "next"),
+        "n_marks": F.size("own"),
+    }
+    return paired.withColumns(results).drop(*marks, "next")
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

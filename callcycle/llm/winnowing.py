@@ -45,10 +45,8 @@ def fingerprint(text: Column | str, gram: int = 5, window: int = 4, token: str =
 def resemblance(marks: Column | str, other: Column | str) -> Column:
     """The Jaccard similarity of two fingerprints' hashes, from 0 to 1; 1 if both are empty."""
     ours, theirs = _hashes(marks), _hashes(other)
-    shared = F.try_divide(
-        F.size(F.array_intersect(ours, theirs)), F.size(F.array_union(ours, theirs))
-    )
-    return F.coalesce(shared, F.lit(1.0))
+    shared = F.size(F.array_intersect(ours, theirs)) / F.size(F.array_union(ours, theirs))
+    return F.when(F.size(ours) + F.size(theirs) == 0, 1.0).otherwise(shared)
 
 
 def matching_positions(marks: Column | str, other: Column | str) -> Column:
@@ -89,7 +87,7 @@ def _rolling_hashes(tokens: Column, gram: int) -> Column:
     def rolled(so_far: Column, before: Column) -> Column:
         leaving, entering = _rotated(tokens[before], gram), tokens[before + gram]
         hashed = _rotated(F.element_at(so_far, -1), 1).bitwiseXOR(leaving).bitwiseXOR(entering)
-        return F.concat(so_far, F.array(hashed))
+        return F.array_append(so_far, hashed)
 
     def run(start: Column) -> Column:
         first = F.array(afresh(start))
