@@ -35,12 +35,15 @@ def in_blocks(
     return keep(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
-def tiles(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+def tiles(blocks: DataFrame, pairs: DataFrame, paired: DataFrame) -> DataFrame:
     """The units of comparison: each block with itself, and the pairs of ``block`` and ``partner``.
 
+    Args:
+        paired: The blocks that can occur in a pair. Only they are shuffled.
+
     Returns:
         The columns of the first block, then ``partner`` and its members as ``others``.
     """
-    partners = blocks.selectExpr("block AS partner", "members AS others")
-    within = blocks.where("size(members) > 1").selectExpr("*", "block AS partner", "members AS others")
-    return within.unionByName(pairs.join(blocks, "block").join(partners, "partner"))
+    as_partner = ["block AS partner", "members AS others"]
+    across = pairs.join(paired, "block").join(paired.selectExpr(*as_partner), "partner")
+    return blocks.where("size(members) > 1").selectExpr("*", *as_partner).unionByName(across)

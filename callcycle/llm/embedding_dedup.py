@@ -72,10 +72,12 @@ def near_duplicate_groups(
 
     distinct = comparable.groupBy("label", "embedding").agg(*named(copies="count(*)"))
     sketch = F.arrow_udf(screen.sketch, _SKETCH)("embedding")
+    # Rows find their point again by 128 bits of hash, so their vectors aren't shuffled twice.
+    identity = {f"hash_{n}": F.xxhash64(F.lit(n), "label", "embedding") for n in range(2)}
     points = keep(
         distinct.withColumn("sketch", sketch)
         .selectExpr("*", "sketch.*", "size(embedding) AS dimension")
-        .withColumn("point", F.monotonically_increasing_id())
+        .withColumns({"point": F.monotonically_increasing_id(), **identity})
         .drop("sketch"),
         "points",
     )
@@ -83,11 +85,11 @@ def near_duplicate_groups(
     roots = component_roots(tallies.where("node != lower").select("node", "lower"))
     totals = tallies.groupBy("node").agg(*named(n_links="sum(n_links)")).join(roots, "node", "left")
     per_point = points.join(totals, F.col("point") == F.col("node"), "left").select(
-        "label",
-        "embedding",
+        *identity,
         *named(n_links="coalesce(n_links, 0) + copies - 1", root="coalesce(lower, point)"),
     )
-    members = salted_join(comparable, per_point, ["label", "embedding"], ["vec_id"])
+    named_rows = keep(comparable.select("vec_id", *named(**identity)), "vector_identities")
+    members = salted_join(named_rows, per_point, list(identity), ["vec_id"])
     grouped = with_component_id(members.select("vec_id", "n_links", "root"), "vec_id")
     alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return grouped.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
@@ -98,10 +100,10 @@ def _tallies(points: DataFrame, screen: _Screen) -> DataFrame:
     cell = ["label", "dimension", "band", "cell"]
     entries = points.select("*", F.posexplode("cells").alias("band", "cell"))
     blocks = in_blocks(entries, cell, "point", F.struct("point", "code", "factors"), BLOCK_SIZE)
-    divided = blocks.where("divided").select(*cell, "block")
-    neighbours = divided.join(divided.withColumnRenamed("block", "partner"), cell)
+    divided = blocks.where("divided")
+    neighbours = divided.select(*cell, "block").join(divided.selectExpr(*cell, "block partner"), cell)
     pairs = neighbours.where("block < partner").select("block", "partner")
-    work = tiles(blocks.select("block", "band", "dimension", "members"), pairs)
+    work = tiles(blocks, pairs, divided).drop("label", "cell", "divided")
     suspects = work.mapInArrow(screen.suspects, _SUSPECTS)
     fetched = suspects.join(points.select("point", "code", "factors", "embedding", "copies"), "point")
     return fetched.groupBy("block", "partner").applyInArrow(

@@ -138,7 +138,7 @@ def _links(distinct: DataFrame, max_distance: int) -> DataFrame:
             members, others = map(Ragged.from_lists, batch.columns)
             yield from _verified_edges(members, others, max_distance)
 
-    candidates = tiles(blocks, _blocks_sharing_a_variant(blocks, width))
+    candidates = tiles(blocks, _blocks_sharing_a_variant(blocks, width), paired=blocks)
     return candidates.select("members", "others").mapInArrow(verify, EDGES)
 
 
