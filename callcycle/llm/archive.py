@@ -105,7 +105,7 @@ class Archive:
         Location(spark, f"{folder}/{_MANIFEST}").write_text(json.dumps({"buckets": n_buckets}))
 
     def records(self) -> DataFrame:
-        """Each whole ``record``, with the full ``payload`` that it holds or, as a revisit, refers to.
+        """Each whole ``record``, with the full ``payload`` that it holds or revisits.
 
         Every payload is hashed again, and the job fails if one is missing or isn't what its address
         says. The records of a very common payload are rebuilt by several tasks.

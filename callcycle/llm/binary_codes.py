@@ -39,7 +39,9 @@ class BinaryCoder:
         """The estimated inner product of each coded vector with each of the others."""
         return self._restore(codes, factors, 0) @ self._restore(others, other_factors, 1).T
 
-    def deviations(self, factors: np.ndarray, other_factors: np.ndarray, least: float) -> np.ndarray:
+    def deviations(
+        self, factors: np.ndarray, other_factors: np.ndarray, least: float
+    ) -> np.ndarray:
         """A bound on each estimate's standard deviation if the true product is at least ``least``.
 
         Each code's error is at right angles to its vector, so little of it lies along a similar

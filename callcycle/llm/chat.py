@@ -91,8 +91,8 @@ def format_conversations(events: DataFrame, template: ChatTemplate = DEFAULT_TEM
     """Per conversation: ``conv_id``, the ``formatted`` text and its ``loss_mask``.
 
     The mask lists the ``start`` (from 0) and ``length``, in UTF-8 bytes, of each text of a trained
-    role. Ordinary conversations take one shuffle. The log of a very busy one is folded across tasks,
-    turn by turn, and only its final messages meet, as its result is one string (of under 2 GB).
+    role. Ordinary conversations take one shuffle. The log of a very busy one is folded across
+    tasks, turn by turn, and only its final messages meet, as its result is one string (under 2 GB).
     """
     busy = HotKeys(events, ["conv_id"])
     is_busy = busy.contain(["conv_id"])
@@ -103,7 +103,7 @@ def format_conversations(events: DataFrame, template: ChatTemplate = DEFAULT_TEM
 
 
 def final_messages(events: DataFrame) -> DataFrame:
-    """Fold a log into ``conv_id``, ``turn``, ``message`` (its number in the turn), role and text."""
+    """Fold a log into ``conv_id``, ``turn``, ``message`` (its number there), role and text."""
     log = events.select(
         "conv_id",
         "turn",

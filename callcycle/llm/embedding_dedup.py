@@ -1,8 +1,8 @@
 """Groups of near-duplicate embeddings, screened by binary codes and confirmed exactly.
 
 1. Equal vectors of a label become one point, which is stored with its codes and their factors.
-2. Points of a label meet in the cells given by bands of their code bits. Bands widen as labels grow,
-   so cells stay small, and there are enough of them for a near pair to share one.
+2. Points of a label meet in the cells given by bands of their code bits. Bands widen as labels
+   grow, so cells stay small, and there are enough of them for a near pair to share one.
 3. Only codes are sent to the cells. An estimate whose confidence bound stays under the threshold
    settles its pair.
 4. The vectors of the points that still have an open pair are fetched, and those pairs are
@@ -67,7 +67,8 @@ def near_duplicate_groups(
         " AND forall(embedding, x -> abs(x) < double('infinity'))"
     ).eqNullSafe(True)
     comparable = rows.where(usable)
-    largest = rows.where("label IS NOT NULL").groupBy("label").count().agg(F.max("count")).first()[0]
+    label_sizes = rows.where("label IS NOT NULL").groupBy("label").count()
+    largest = label_sizes.agg(F.max("count")).first()[0]
     screen = _Screen(threshold, confidence, band_miss, seed, largest or 0)
 
     distinct = comparable.groupBy("label", "embedding").agg(*named(copies="count(*)"))
@@ -101,11 +102,13 @@ def _tallies(points: DataFrame, screen: _Screen) -> DataFrame:
     entries = points.select("*", F.posexplode("cells").alias("band", "cell"))
     blocks = in_blocks(entries, cell, "point", F.struct("point", "code", "factors"), BLOCK_SIZE)
     divided = blocks.where("divided")
-    neighbours = divided.select(*cell, "block").join(divided.selectExpr(*cell, "block partner"), cell)
+    partners = divided.selectExpr(*cell, "block AS partner")
+    neighbours = divided.select(*cell, "block").join(partners, cell)
     pairs = neighbours.where("block < partner").select("block", "partner")
     work = tiles(blocks, pairs, divided).drop("label", "cell", "divided")
     suspects = work.mapInArrow(screen.suspects, _SUSPECTS)
-    fetched = suspects.join(points.select("point", "code", "factors", "embedding", "copies"), "point")
+    exact = points.select("point", "code", "factors", "embedding", "copies")
+    fetched = suspects.join(exact, "point")
     return fetched.groupBy("block", "partner").applyInArrow(
         lambda tile: screen.recompute(tile), _TALLIES
     )

@@ -54,7 +54,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def with_component_id(members: DataFrame, id_column: str) -> DataFrame:
-    """Replace each row's ``root`` by ``component_id``, the smallest id of the rows that share it."""
+    """Replace each row's ``root`` by ``component_id``, the smallest id among its rows."""
     members = keep(members, "members")
     smallest = members.groupBy("root").agg(F.min(id_column).alias("component_id"))
     return salted_join(members, smallest, ["root"], [id_column]).drop("root")

@@ -85,7 +85,7 @@ class Splitter:
         return self._pattern.findall(text)
 
     def _split_by_library(self, text: str) -> list[str]:
-        """Several times slower, but with the very Unicode tables that the vocabulary is used with."""
+        """Several times slower, but with the Unicode tables that the vocabulary is used with."""
         if self._folds:
             text = self._normalizer.normalize_str(text)
         return [text[start:end] for _, (start, end) in self._pre_tokenizer.pre_tokenize_str(text)]

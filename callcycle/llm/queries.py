@@ -161,7 +161,8 @@ def revision_likeness(revisions: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links and group among the near-duplicates of its label."""
-    return embedding_dedup.near_duplicate_groups(read_table(spark, folder, "embeddings"), MIN_COSINE)
+    vectors = read_table(spark, folder, "embeddings")
+    return embedding_dedup.near_duplicate_groups(vectors, MIN_COSINE)
 
 
 def chat_round_trip(messages: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def _boosted_paths(
         while nodes:
             path, rows = nodes.pop()
             if path:
-                yield tuple(sorted(path))
+                yield _as_rule(path)
             if len(path) < depth and (split := _best_split(statistics, names, rows, errors)):
                 for above in (False, True):
                     condition = Condition(split[0], above, split[1])
@@ -128,6 +128,12 @@ def _boosted_paths(
                 log_odds[_holds(path, statistics)] += _LEARNING_RATE * step
 
 
+def _as_rule(path: Sequence[Condition]) -> Rule:
+    """A path without the conditions that a later, tighter one on the same statistic implies."""
+    tightest = {(condition.statistic, condition.above): condition for condition in path}
+    return tuple(sorted(tightest.values()))
+
+
 def _best_split(
     statistics: dict[str, np.ndarray], names: Sequence[str], rows: np.ndarray, errors: np.ndarray
 ) -> tuple[str, float] | None:

@@ -60,8 +60,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id linked to it.
 
-    Texts without words link like any others. Repeated rows each get a row. A null id names no group,
-    so ``component_id`` is null only if the group has no id at all. Other columns are ignored.
+    Texts without words link like any others. Repeated rows each get a row. A null id names no
+    group, so ``component_id`` is null only if the group has no id. Other columns are ignored.
     """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return fingerprint_groups(keep(prints, "fingerprints"), max_distance)
@@ -75,9 +75,8 @@ def fingerprint_groups(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     roots = component_roots(keep(_links(distinct, max_distance), "links"))
     lookup = roots.withColumnRenamed("node", "fingerprint")
     members = salted_join(prints, lookup, ["fingerprint"], ["doc_id"], "left")
-    return with_component_id(
-        members.selectExpr("doc_id", "fingerprint", "coalesce(lower, fingerprint) AS root"), "doc_id"
-    )
+    rooted = members.selectExpr("doc_id", "fingerprint", "coalesce(lower, fingerprint) AS root")
+    return with_component_id(rooted, "doc_id")
 
 
 def drop_near_duplicates(
@@ -131,7 +130,8 @@ def _links(distinct: DataFrame, max_distance: int) -> DataFrame:
         for number in range(n_segments)
     ]
     segments = distinct.select("*", F.posexplode(F.array(*values)).alias("segment", "value"))
-    blocks = in_blocks(segments, ["segment", "value"], "fingerprint", F.col("fingerprint"), BLOCK_SIZE)
+    bucket = ["segment", "value"]
+    blocks = in_blocks(segments, bucket, "fingerprint", F.col("fingerprint"), BLOCK_SIZE)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

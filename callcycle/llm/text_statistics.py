@@ -87,7 +87,8 @@ def _character_statistics(text: pa.Scalar) -> dict[str, float]:
     classes = Counter()
     for code_point, count in zip(*(part.tolist() for part in np.unique_counts(code_points))):
         character = chr(code_point)
-        classes[character if character in _PROSE_MARKS else unicodedata.category(character)] += count
+        kind = character if character in _PROSE_MARKS else unicodedata.category(character)
+        classes[kind] += count
     letters = sum(count for name, count in classes.items() if name[0] in "LM")
     symbols = sum(count for name, count in classes.items() if name[0] in "PS")
     return {

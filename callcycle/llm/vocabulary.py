@@ -98,7 +98,7 @@ def _spellings(ids: dict[str, int], specials: dict[str, int], word_end: str) ->
 
 
 def _check_merge_order(left: np.ndarray, right: np.ndarray, merged: np.ndarray, n_ids: int) -> None:
-    """Merging all of a word's equal pairs at once is only right if no merge enables an earlier one."""
+    """Merging a word's equal pairs at once is only right if no merge enables an earlier one."""
     ranks = np.arange(len(merged))
     made_at = np.full(n_ids, -1)
     np.maximum.at(made_at, merged, ranks)

@@ -50,7 +50,7 @@ def resemblance(marks: Column | str, other: Column | str) -> Column:
 
 
 def matching_positions(marks: Column | str, other: Column | str) -> Column:
-    """The positions of the marks whose hash the other fingerprint has too, to locate shared text."""
+    """Where shared text lies: the positions of the marks whose hash the other has too."""
 
     def found_in(known: Column) -> Column:
         shared = F.filter(marks, lambda mark: _in_sorted(known, mark["hash"]))

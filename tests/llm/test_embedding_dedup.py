@@ -47,7 +47,8 @@ def test_clusters_chains_and_copies_match_all_pairs(spark, monkeypatch, block_si
     cluster = centre + chance.normal(scale=0.03, size=(400, 24))
     arc = [3 * (np.cos(angle) * centre + np.sin(angle) * across) for angle in np.arange(1, 5, 0.19)]
     vectors = np.vstack([cluster, arc, [cluster[0]] * 400, chance.normal(size=(400, 24))])
-    ids, labels = chance.permutation(len(vectors)).tolist(), [n % 9 // 8 for n in range(len(vectors))]
+    ids = chance.permutation(len(vectors)).tolist()
+    labels = [int(n % 9 == 8) for n in range(len(vectors))]
     table = local_table(spark, zip(ids, vectors.tolist(), labels), VECTORS)
     assert rows(embedding_dedup.near_duplicate_groups(table)) == all_pairs(ids, vectors, labels)
 
@@ -67,5 +68,6 @@ def test_odd_vectors_link_with_nothing(spark):
 
 
 def test_the_sample_matches_all_pairs(spark, data_dir):
-    expected = all_pairs(*zip(*(row.values() for row in sample_rows(data_dir, "embeddings", "sf0.1"))))
+    sample = sample_rows(data_dir, "embeddings", "sf0.1")
+    expected = all_pairs(*zip(*(row.values() for row in sample)))
     assert rows(queries.embedding_groups(spark, str(data_dir / "sf0.1"))) == expected

@@ -47,7 +47,8 @@ def test_a_conjunction_is_learnt_from_noisy_labels_and_compiles(spark):
     truth = (statistics["a"] > 0.6) & (statistics["b"] <= 0.5)
     model = fit_rules(statistics, (truth ^ (chance.random(4000) < 0.05)) * 1.0, penalty=5e-3)
     assert len(model.weights) <= 10
-    assert {condition.statistic for condition in max(model.weights, key=model.weights.get)} >= {*"ab"}
+    strongest = max(model.weights, key=model.weights.get)
+    assert {condition.statistic for condition in strongest} >= {"a", "b"}
     corners = [(a, b, 0.5, 0.5) for a in (0.3, 0.9) for b in (0.2, 0.8)]
     table = local_table(spark, corners, "a double, b double, c double, d double")
     scored = table.withColumn("likely", model.probability(F.struct(*"abcd")) > 0.5)

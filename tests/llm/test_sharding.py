@@ -57,7 +57,8 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     for shard in range(2):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
         assert len(files) > 1
-        assert [s for file in files for s in pq.read_table(file)["slot"].to_pylist()] == [*range(250)]
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(250))
 
 
 def test_the_sample_is_dealt_evenly(spark, data_dir):

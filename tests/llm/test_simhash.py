@@ -30,13 +30,14 @@ def all_pairs(prints: dict[int, int], max_distance: int) -> dict[int, int]:
 @pytest.mark.parametrize("step", [simhash.BYTES_PER_STEP, 3])
 def test_fingerprints_match_the_plain_version(spark, monkeypatch, step):
     monkeypatch.setattr(simhash, "BYTES_PER_STEP", step)
-    texts = [None, "", " \t", "One", "one   TWO        ", "É é\xa0x\x1cy\x0bz", "a b c d", prose(1, 5000)]
+    texts = [None, "", " \t", "One", "one   TWO        ", "É é\xa0x\x1cy\x0bz", "a b c d"]
+    texts.append(prose(1, 5000))
     table = local_table(spark, enumerate(texts), "doc_id long, text string")
     for doc_id, row in by_id(table.withColumn("print", simhash.fingerprint("text"))).items():
         assert row.print % 2**64 == plain_simhash(texts[doc_id])
 
 
-@pytest.mark.parametrize(("max_distance", "block_size"), [(3, simhash.BLOCK_SIZE), (3, 16), (5, 16)])
+@pytest.mark.parametrize("max_distance, block_size", [(3, simhash.BLOCK_SIZE), (3, 16), (5, 16)])
 def test_groups_match_all_pairs(spark, monkeypatch, max_distance, block_size):
     monkeypatch.setattr(simhash, "BLOCK_SIZE", block_size)
     monkeypatch.setattr(groups, "EDGES_PER_TASK", block_size * 10)
@@ -78,7 +79,8 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_sample_matches_all_pairs(spark, data_dir):
-    prints = {doc["doc_id"]: plain_simhash(doc["text"]) for doc in sample_rows(data_dir, "documents")}
+    docs = sample_rows(data_dir, "documents")
+    prints = {doc["doc_id"]: plain_simhash(doc["text"]) for doc in docs}
     roots = all_pairs(prints, 3)
     assert len(set(roots.values())) < len(roots)
     expected = [(doc_id, f"{prints[doc_id]:016x}", roots[doc_id]) for doc_id in sorted(prints)]

@@ -23,7 +23,8 @@ def plain_marks(text: str | None, gram: int, window: int) -> list[tuple[int, int
         return (rotated + 2**63) % 2**64 - 2**63
 
     hashes = [gram_hash(start) for start in range(max(1, len(tokens) - gram + 1))]
-    windows = (range(len(hashes))[at : at + window] for at in range(max(1, len(hashes) - window + 1)))
+    starts = range(max(1, len(hashes) - window + 1))
+    windows = (range(len(hashes))[start : start + window] for start in starts)
     chosen = {min(places, key=lambda at: (hashes[at], -at)) for places in windows}
     return [(at, hashes[at]) for at in sorted(chosen)]
 
@@ -32,7 +33,7 @@ def plain_marks(text: str | None, gram: int, window: int) -> list[tuple[int, int
 def test_marks_match_the_plain_version(spark, gram, window):
     chance = random.Random(0)
     ties = [" ".join(chance.choices("ab", k=60)), "a " * 40]
-    texts = [None, "", " \n", "é\xa0x 😀", *ties, *(prose(n, n) for n in range(1, 45)), prose(0, 40_000)]
+    texts = [None, "", " \n", "é\xa0x 😀", *ties, *(prose(n, n) for n in [*range(1, 45), 40_000])]
     table = local_table(spark, enumerate(texts), "doc_id long, text string")
     marked = table.withColumn("marks", winnowing.fingerprint("text", gram, window))
     assert_native(marked)
