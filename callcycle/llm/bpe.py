@@ -28,14 +28,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        ids, counts = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
-        for batch in vocabulary.splitter.batches(texts.to_pylist()):
-            symbols, survives = merge(batch.distinct, vocabulary)
-            per_distinct = Ragged.from_lengths(symbols[survives.values], survives.sums())
-            in_order = per_distinct.take(batch.pieces.values)
-            ids.append(in_order.values)
-            np.add.at(counts, batch.text_of_piece, np.diff(in_order.offsets[batch.pieces.offsets]))
-        return Ragged.from_lengths(np.concatenate(ids), counts).to_lists()
+        return _encode(texts, vocabulary).to_lists()
 
     # Without this mark, Spark would encode again for every Python function that reads the ids.
     return bpe_encode.asNondeterministic()(readable(text))
@@ -50,9 +43,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def bpe_decode(lists: pa.Array) -> pa.Array:
-        rows = Ragged.from_lists(lists)
-        texts = [_spell(rows[index], vocabulary.spellings) for index in range(len(rows))]
-        return pa.array(texts, pa.string())
+        return _decode(Ragged.from_lists(lists), vocabulary)
 
     return bpe_decode(ids)
 
@@ -62,13 +53,45 @@ def packed(ids: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def pack_ids(lists: pa.Array) -> pa.Array:
-        rows = Ragged.from_lists(lists)
-        blobs = [rows[index].astype("<u4").tobytes() for index in range(len(rows))]
-        return pa.array(blobs, pa.binary())
+        return _pack(Ragged.from_lists(lists))
 
     return pack_ids(ids)
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of the text's ``ids``, those ids ``packed``, and what they are ``decoded`` to.
+
+    This needs one Python process per task, where the three functions side by side would need two.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, packed: binary, decoded: string>")
+    def bpe_encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, vocabulary)
+        fields = [ids.to_lists(), _pack(ids), _decode(ids, vocabulary)]
+        return pa.StructArray.from_arrays(fields, ["ids", "packed", "decoded"])
+
+    return bpe_encode_and_decode(readable(text))
+
+
+def _encode(texts: pa.Array, vocabulary: Vocabulary) -> Ragged:
+    ids, counts = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
+    for batch in vocabulary.splitter.batches(texts.to_pylist()):
+        symbols, survives = merge(batch.distinct, vocabulary)
+        per_distinct = Ragged.from_lengths(symbols[survives.values], survives.sums())
+        in_order = per_distinct.take(batch.pieces.values)
+        ids.append(in_order.values)
+        np.add.at(counts, batch.text_of_piece, np.diff(in_order.offsets[batch.pieces.offsets]))
+    return Ragged.from_lengths(np.concatenate(ids), counts)
+
+
+def _decode(ids: Ragged, vocabulary: Vocabulary) -> pa.Array:
+    return pa.array([_spell(row, vocabulary.spellings) for row in ids], pa.string())
+
+
+def _pack(ids: Ragged) -> pa.Array:
+    return pa.array([row.astype("<u4").tobytes() for row in ids], pa.binary())
+
+
 def _spell(ids: np.ndarray, spellings: Ragged) -> str:
     known = ids[(ids >= 0) & (ids < len(spellings))].astype(np.int64)
     steps = range(0, len(known), _IDS_PER_STEP)

@@ -80,15 +80,15 @@ def _place_in_files() -> Column:
 
 def encoded(docs: DataFrame) -> DataFrame:
     """Each row's ``token_ids``, with their count and digests of them and of the decoded text."""
-    vocabulary = Vocabulary.named(ENCODING_VOCABULARY)
-    return docs.select("doc_id", bpe.encode("text", vocabulary).alias("token_ids")).select(
+    tokens = bpe.round_trip("text", Vocabulary.named(ENCODING_VOCABULARY))
+    return docs.select("doc_id", tokens.alias("tokens")).select(
         "doc_id",
         *named(
-            n_tokens="bigint(size(token_ids))",
-            ids_sha256=F.sha2(bpe.packed("token_ids"), 256),
-            decoded_sha256=F.sha2(bpe.decode("token_ids", vocabulary), 256),
+            n_tokens="bigint(size(tokens.ids))",
+            ids_sha256="sha2(tokens.packed, 256)",
+            decoded_sha256="sha2(tokens.decoded, 256)",
+            token_ids="tokens.ids",
         ),
-        "token_ids",
     )
 
 
