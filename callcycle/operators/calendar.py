@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from callcycle.errors import DataQualityError
 from callcycle.functions import dates, daysets, labels
-from callcycle.relational import local_table, named, stack
+from callcycle.relational import as_local, local_table, named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 
 PERIOD_KEY = ["month", "scope", "start_date", "end_date"]
@@ -154,7 +154,7 @@ def total_periods(periods: DataFrame) -> DataFrame:
 
 def months_to_date(months: DataFrame) -> DataFrame:
     """One period per reported month, from day 1 to the date it is reported as of."""
-    return months.select("month", *named(end_date="as_of", days=daysets.through("as_of")))
+    return as_local(months.select("month", *named(end_date="as_of", days=daysets.through("as_of"))))
 
 
 def single_days(plan: DataFrame) -> DataFrame:
@@ -211,7 +211,7 @@ def day_sets(periods: DataFrame) -> DataFrame:
     Measures are computed once per set and then :func:`labelled`.
     """
     sets = periods.select("month", "days", daysets.through("end_date").alias("days_to_end"))
-    return F.broadcast(sets.distinct())
+    return F.broadcast(as_local(sets, distinct=True) if periods.isLocal() else sets.distinct())
 
 
 def labelled(measures: DataFrame, periods: DataFrame) -> DataFrame:

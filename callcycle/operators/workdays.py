@@ -49,10 +49,10 @@ def time_sums(workdays: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def rep_daily(
-    activity: DataFrame, workdays: DataFrame, plan: DataFrame, rules: Rules = DEFAULT_RULES
+    activity: DataFrame, workdays: DataFrame, route_days: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per route day and rep, that day's KPIs beside the hours worked, if any."""
-    daily = kpis.route_kpis(activity, calendar.single_days(plan), ["rep_id"], rules)
+    daily = kpis.route_kpis(activity, route_days, ["rep_id"], rules)
     hours = ["n_stores", "first_checkin", "last_checkout", "paired_visits", "mean_minutes"]
     worked = workdays.selectExpr("rep_id", "month", "work_date AS end_date", *hours)
     return daily.join(worked, ["rep_id", "month", "end_date"], "left").selectExpr(

@@ -11,7 +11,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcycle.operators import calendar, facts, kpis
+from callcycle.operators import facts, kpis
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.org import with_managers
 from callcycle.operators.visits import store_visits
@@ -58,18 +58,13 @@ def _of_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
     return rows.where(F.col("month").isin(sorted(months)))
 
 
-def month_totals(model: Model) -> DataFrame:
-    """The KPIs of each reported month to date, over all planned stores."""
-    return kpis.route_kpis(model.activity, model.months_to_date, rules=model.rules)
-
-
 def additivity(model: Model) -> DataFrame:
     """The model's KPIs per level and per day measured against its month totals."""
     due = kpis.due_stores(model.plan, model.visit_months, model.months, model.rules)
     return integrity.additivity(
-        month_totals(model),
+        model.month_totals,
         kpis.org_rollup(model.activity, model.chains, model.months_to_date, model.rules),
-        kpis.route_kpis(model.activity, calendar.single_days(model.plan), ["rep_id"], model.rules),
+        kpis.route_kpis(model.activity, model.route_days, ["rep_id"], model.rules),
         kpis.month_adherence(with_managers(due, model.chains), ["n3_id"]),
         model.fact_plan,
         model.rules,

@@ -14,6 +14,7 @@ from callcycle.operators import (
     dimensions,
     facts,
     ingest,
+    kpis,
     org,
     revenue,
     stores,
@@ -23,7 +24,7 @@ from callcycle.operators import (
     workdays,
 )
 from callcycle.operators.ordering import GroupOrder
-from callcycle.relational import local_table
+from callcycle.relational import as_local
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing
@@ -272,8 +273,12 @@ class Model:
     @_table
     def periods(self) -> DataFrame:
         """The days, weeks, months and spans that reports show: about 150 per reported month."""
-        periods = calendar.report_periods(self.months, self.rules)
-        return local_table(self.spark, periods.collect(), periods.schema)
+        return as_local(calendar.report_periods(self.months, self.rules))
+
+    @_table
+    def route_days(self) -> DataFrame:
+        """Every route day of every planned month as a period."""
+        return as_local(calendar.single_days(self.plan))
 
     @_table
     def months_to_date(self) -> DataFrame:
@@ -322,6 +327,11 @@ class Model:
         """Each planned store's month, in the form that KPIs are computed from."""
         return stores.store_activity(self.plan, self.visit_months, self.order_months, self.rules)
 
+    @_table
+    def month_totals(self) -> DataFrame:
+        """The KPIs of each reported month to date, over all planned stores."""
+        return as_local(kpis.route_kpis(self.activity, self.months_to_date, rules=self.rules))
+
     @_table
     def store_month(self) -> DataFrame:
         """Each planned store's month, in the form that people read."""
@@ -335,7 +345,7 @@ class Model:
     @_table
     def rep_daily(self) -> DataFrame:
         """Daily KPIs and hours per rep."""
-        return workdays.rep_daily(self.activity, self.workdays, self.plan, self.rules)
+        return workdays.rep_daily(self.activity, self.workdays, self.route_days, self.rules)
 
     @_table
     def timeline_entries(self) -> DataFrame:

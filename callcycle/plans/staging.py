@@ -96,7 +96,10 @@ def stage_parsed(
 
         def write_accepted(source: Source) -> None:
             rows = source.accepted(parsed[source])
-            version.write(f"accepted/{source.table}", rows, ["month"] * ("month" in rows.columns))
+            # Sorted files let readers skip months, without the second shuffle that folders need.
+            if "month" in rows.columns:
+                rows = rows.sortWithinPartitions("month")
+            version.write(f"accepted/{source.table}", rows)
 
         def write_rows_and_profile() -> None:
             concurrently(spark, (partial(write_accepted, source) for source in parsed))

@@ -60,6 +60,12 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def as_local(rows: DataFrame, distinct: bool = False) -> DataFrame:
+    """Fetch a table that the calendar bounds, so that using it again costs no job."""
+    fetched = dict.fromkeys(rows.collect()) if distinct else rows.collect()
+    return local_table(rows.sparkSession, fetched, rows.schema)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, with nulls for the columns that one lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
