@@ -58,7 +58,8 @@ def test_a_run_after_a_stop_completes_and_reuses_parsed_files(spark, scenario, t
     lists = Path(results.path) / "lists"
     assert [len(text_lines(lists / f"visits_{why}")) for why in ("unpaired", "long")] == [3, 1]
     assert text_lines(lists / "orders_outside_window")[1].endswith(";3;Aberto;70,0000")
-    assert read_published(spark, tmp_path / "rehearsal").count() == 4 * 5
+    published = rows(read_published(spark, tmp_path / "rehearsal"), "document")
+    assert published and published == rows(results.read("documents"), "document")
     assert not (tmp_path / "published").exists()
 
 
