@@ -3,9 +3,11 @@
 from inspect import getmembers, isfunction
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from callcycle.plans.refresh import refresh_from_files
 from callcycle.queries import (
     checks,
     deliveries,
@@ -17,7 +19,9 @@ from callcycle.queries import (
     studies,
 )
 from callcycle.queries.expected import SQL_FOLDER, expected_sql
-from callcycle.sources.landing import EXTRACT_CELLS
+from callcycle.sources.inbox import whole_delivery
+from callcycle.sources.landing import EXTRACT_CELLS, Landing
+from tests.builders import write_landing
 from tests.support import assert_same_rows, run_sql, started_ahead
 
 QUERIES = {
@@ -87,3 +91,30 @@ def test_restated_months_match_the_sql_of_both_deliveries(spark, folder, tmp_pat
         feeds, stores, visits, visited, value = zip(*(figures(side, row.month) for side in sides))
         action = "kept" if feeds[0] == feeds[1] else "rebuilt"
         assert row[1:] == (action, len(stores[1] - stores[0]), *visits, *visited, *value)
+
+
+def test_a_run_from_files_matches_the_sql_of_what_it_landed(spark, folder, tmp_path):
+    run = refresh_from_files(whole_delivery(Landing(spark, folder)), tmp_path / "out")
+    landed, unlinked = tmp_path / "out/landing/version=1", "999999"
+    chains = run_sql(expected_sql("resolve_org_chain"), landed).to_pylist()
+
+    def code_of(name):
+        holders = [c["rep_id"] for c in chains if c["n4_name"] == " ".join(name.upper().split())]
+        return holders[0] if len(holders) == 1 else unlinked
+
+    # The SQL knows neither unlisted cells nor plans without codes, so both are filled in for it.
+    tables = {name: pq.read_table(landed / f"{name}.parquet").to_pylist() for name in EXTRACT_CELLS}
+    coded_files = {row["source_file"] for row in tables["route_plan"] if row["rep_code"]}
+    for row in tables["route_plan"]:
+        if row["source_file"] not in coded_files:
+            row["rep_code"] = code_of(row["rep_name"] or "")
+    for row in tables["checkin_log"]:
+        row["event_note"] = row["other_cells"]
+    cube = run_sql(expected_sql("kpi_cube"), write_landing(tmp_path / "filled", **tables))
+
+    found = run.rep_totals().replace("NONE", unlinked, "rep_id").toArrow()
+    assert sum(found["uncoded_stores"].to_pylist()) > 0
+    shared = [name for name in found.column_names if name in cube.column_names]
+    total_dates = found["end_date"].unique()
+    at_total = (pc.field("scope") == "month") & pc.field("end_date").isin(total_dates)
+    assert_same_rows(found.select(shared), cube.filter(at_total).select(shared))
