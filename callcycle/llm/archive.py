@@ -61,8 +61,8 @@ class Archive:
 
         Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id
         is a response and the others revisit it. Ties go by URL and null ids come last. Null html is
-        empty, and a null URL is ``about:blank``. A repeated row gives the same record again. Other
-        columns are ignored.
+        empty, and a null URL is ``about:blank``. A repeated row gives the same record again. Long
+        pages are kept whole, other columns are ignored, and no pages make an empty archive.
         """
         payload = or_empty("html").cast("binary")
         described = named(

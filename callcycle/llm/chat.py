@@ -11,7 +11,7 @@ place in the log), ``kind``, ``role`` and ``text``. The kinds are:
 A null kind is ``message`` and other kinds are ignored. A null role or text is empty. Null turns
 and sequence numbers come last, and ties are ordered by kind, role and text. An event that repeats
 its turn's ``seq`` is a redelivery and counts once. Null ``conv_id`` is one conversation. Other
-columns are ignored, and a conversation without any message left has no row.
+columns are ignored, and a conversation without any message left has no row. Texts are never cut.
 """
 
 from __future__ import annotations

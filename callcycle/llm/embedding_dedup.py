@@ -49,7 +49,7 @@ def near_duplicate_groups(
     Vectors link if their labels and lengths are equal and their cosine reaches the threshold. A row
     links with nothing if its label is null, or its vector is null, empty, zero, or holds a null or
     non-finite component. Repeated rows are separate vectors. A null id names no group. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives an empty result.
 
     Args:
         confidence: Standard deviations by which an estimate must fall short to settle its pair.

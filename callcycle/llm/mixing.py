@@ -7,7 +7,8 @@ The steps are separate so that weights can come from anywhere::
     mixed = mix(docs, rates)
 
 A null source is a source like any other. A repeated row counts, and is emitted, once for each time
-it occurs. An empty table gives an empty mix.
+it occurs. A document is taken whole or not at all, however long it is. An empty table gives an
+empty mix.
 """
 
 from __future__ import annotations

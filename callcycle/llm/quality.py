@@ -1,6 +1,7 @@
 """A document quality classifier that learns a few readable rules from labelled examples.
 
 A score depends on the text alone, so equal texts score the same, and a null text as an empty one.
+Long texts are measured whole, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

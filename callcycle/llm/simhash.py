@@ -7,7 +7,7 @@ distance is then verified.
 
 Copies share one fingerprint, and fingerprints share one index entry per segment value, so the join
 yields pairs of blocks and not of documents. Each task reduces its verified links to a spanning
-forest. No bucket is capped, and no link is lost.
+forest. No bucket is capped, and no link is lost. An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -33,3 +33,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     for every element, which is quadratic in the length of a text.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def count_below(sorted_values: Column, value: Column) -> Column:
+    """How many elements of a sorted array are below a value, by binary search; 0 for null."""
+    return F.aggregate(
+        F.lit([1 << power for power in reversed(range(31))]),
+        F.lit(0),
+        lambda n, step: F.when(F.get(sorted_values, n + step - 1) < value, n + step).otherwise(n),
+    )

@@ -3,7 +3,8 @@
 A fingerprint is a list of marks: the position and hash of the smallest k-gram in each window of
 consecutive k-grams. Two texts that share a passage of ``gram + window - 1`` tokens are certain to
 share a mark inside it, wherever it lies in each. All functions here are SQL expressions over one
-row, with work in proportion to its length, so fingerprinting needs no shuffle.
+row, with work in proportion to its length, so fingerprinting needs no shuffle, and other rows and
+columns have no effect on it.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callcycle.llm.text import WORD, let, or_empty
+from callcycle.llm.text import WORD, count_below, let, or_empty
 
 # SQL arrays can only grow by being copied, so the hash is rolled in short runs.
 _GRAMS_PER_RUN = 8
@@ -53,7 +54,7 @@ def matching_positions(marks: Column | str, other: Column | str) -> Column:
     """Where shared text lies: the positions of the marks whose hash the other has too."""
 
     def found_in(known: Column) -> Column:
-        shared = F.filter(marks, lambda mark: _in_sorted(known, mark["hash"]))
+        shared = F.filter(marks, lambda m: F.get(known, count_below(known, m["hash"])) == m["hash"])
         return shared["position"]
 
     return let(F.sort_array(_hashes(other)), found_in)
@@ -112,13 +113,3 @@ def _window_minima(grams: Column, window: int) -> Column:
     return F.transform(
         positions, lambda at: F.struct(at.alias("position"), grams[at].alias("hash"))
     )
-
-
-def _in_sorted(values: Column, wanted: Column) -> Column:
-    """Binary search in a sorted array."""
-    n_smaller = F.aggregate(
-        F.lit([1 << power for power in reversed(range(31))]),
-        F.lit(0),
-        lambda n, step: F.when(F.get(values, n + step - 1) < wanted, n + step).otherwise(n),
-    )
-    return F.get(values, n_smaller).eqNullSafe(wanted)
