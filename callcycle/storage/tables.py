@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callcycle.relational import local_table
+from callcycle.storage.folders import Location
 from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
 
@@ -52,17 +54,17 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of now; later commits don't affect the returned rows."""
-        return self._in_force(F.lit(True))
+        return _in_force(self._resolved(self._live_versions()))
 
     def read_partitions(self, other: DataFrame) -> DataFrame:
         """The rows of the months or dates that occur in another table, without opening the others.
 
-        They are fetched first, because Spark only prunes partitions through a join when the other
-        side has a selective filter of its own. A key must not move between partitions.
+        Their folders are named outright, so the others aren't even listed. A key must not move
+        between partitions.
         """
         (column,) = self._partition_by
-        wanted = [value for (value,) in other.select(column).distinct().collect()]
-        return self._in_force(F.col(column).isin(wanted))
+        wanted = ",".join(str(value) for (value,) in other.select(column).distinct().collect())
+        return _in_force(self._resolved(self._live_versions(), f"/{column}={{{wanted}}}"))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -98,7 +100,7 @@ class StoredTable:
                 return
         self._commit(rows, self.version(), batch=batch)
         while due := self._due_for_folding():
-            folded, parent = self._resolved(due, F.lit(True)), due[-1].notes["parent"]
+            folded, parent = self._resolved(due), due[-1].notes["parent"]
             if parent is None:
                 folded = folded.where("effect != 'delete'")
             self._commit(folded, parent, folds=due[0].notes["folds"] + 1)
@@ -128,17 +130,15 @@ class StoredTable:
             live.append(self._versions.get(parent))
         return live
 
-    def _in_force(self, wanted: Column) -> DataFrame:
-        rows = self._resolved(self._live_versions(), wanted)
-        return rows.where("effect != 'delete'").drop("effect")
-
-    def _resolved(self, versions: list[Version], wanted: Column) -> DataFrame:
+    def _resolved(self, versions: list[Version], folders: str = "") -> DataFrame:
         """The versions' rows and tombstones, less those whose key a later one of them replaces."""
         schema = StructType.fromJson(versions[-1].schemas[_ROWS])
-        columns = list(schema.names)
-        reader = self.spark.read.option("basePath", self._versions.root)
-        rows = reader.schema(schema.add("version", "long")).parquet(*(v.path for v in versions))
-        rows = rows.where(wanted)
+        columns, root = list(schema.names), self._versions.root
+        pattern = f"{root}/version={{{','.join(str(v.number) for v in versions)}}}{folders}"
+        if not Location(self.spark, pattern).has_matches():
+            return local_table(self.spark, [], schema)
+        reader = self.spark.read.option("basePath", root).schema(schema.add("version", "long"))
+        rows = reader.parquet(pattern)
         if self.key and len(versions) > 1:
             replaced = (
                 rows.where(f"version > {versions[-1].number} AND effect != 'add'")
@@ -151,5 +151,9 @@ class StoredTable:
         return rows.select(columns)
 
 
+def _in_force(resolved: DataFrame) -> DataFrame:
+    return resolved.where("effect != 'delete'").drop("effect")
+
+
 def _marked(rows: DataFrame, effect: str) -> DataFrame:
     return rows.withColumn("effect", F.lit(effect))

@@ -145,10 +145,10 @@ def test_a_stored_table_is_read_by_month_and_without_a_shuffle(spark, tmp_path):
     content = spark.range(4).selectExpr("id", "'2026-0' || (id + 1) AS month")
     table.rewrite(content)
     table.replace(content)
-    plan = plan_of(table.read_partitions(content.where("id = 2")), "formatted")
-    (conditions,) = re.findall(r"PartitionFilters: (.*)", plan)
-    assert "2026-03" in conditions
-    assert "hashpartitioning" not in plan
+    march = table.read_partitions(content.where("id = 2"))
+    assert set(re.findall(r"month=([\d-]+)", " ".join(march.inputFiles()))) == {"2026-03"}
+    assert "hashpartitioning" not in plan_of(march, "formatted")
+    assert rows(march) == [(2, "2026-03")] and table.read_partitions(content.limit(0)).isEmpty()
 
 
 @pytest.mark.parametrize("source", ingest.SOURCES, ids=lambda source: source.table)
