@@ -43,7 +43,7 @@ def kpi_cube(
     routes = kpis.kpi_counts(kpis.clustered(activity), periods, ["rep_id"], rules)
     sums = (
         revenue.sellin_sums(plan, billing, periods, rules)
-        .join(routes.select(*REP_DAY_SET, *_ROUTE_MEASURES).hint("merge"), REP_DAY_SET, "left")
+        .join(routes.select(*REP_DAY_SET, *_ROUTE_MEASURES), REP_DAY_SET, "left")
         .join(time_sums(workdays, periods), REP_DAY_SET, "full")
     )
     return _with_minutes(revenue.for_periods(sums, periods))

@@ -91,7 +91,7 @@ def sellin_sums(
     owners = plan.select(*STORE_MONTH, "rep_id")
     invoiced = _invoiced(owners, in_months_of(billing.invoices, billing.summary), periods)
     grid = _monthly(owners, billing, rules).join(calendar.day_sets(periods), "month")
-    return grid.drop("days_to_end").join(invoiced.hint("merge"), REP_DAY_SET, "left")
+    return grid.drop("days_to_end").join(invoiced, REP_DAY_SET, "left")
 
 
 def for_periods(sums: DataFrame, periods: DataFrame) -> DataFrame:
