@@ -7,7 +7,9 @@ distance is then verified.
 
 Copies share one fingerprint, and fingerprints share one index entry per segment value, so the join
 yields pairs of blocks and not of documents. Each task reduces its verified links to a spanning
-forest. No bucket is capped, and no link is lost. An empty table gives an empty result.
+forest. Where very many fingerprints share a segment value, they are indexed again with their bits
+dealt into other segments. No bucket is capped, and no link is lost. An empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -27,13 +29,16 @@ from callcycle.llm.blocks import in_blocks, tiles
 from callcycle.llm.groups import EDGES, component_roots, spanning_edges, with_component_id
 from callcycle.llm.ragged import Ragged, slices_by_cost
 from callcycle.llm.text import or_empty
-from callcycle.relational import unused_name
+from callcycle.relational import named, stack, unused_name
 from callcycle.skew import salted_join
 from callcycle.storage.scratch import keep
 
 HASH_SEED = 42
 BLOCK_SIZE = 1024
+CROWD_SIZE = 8192
+N_CUTS = 3
 BYTES_PER_STEP = 1 << 20
+_BUCKET = ["segment", "value"]
 _PAIRS_PER_STEP = 1 << 19
 _SPACE = re.compile(rb"\s")
 
@@ -98,6 +103,32 @@ def drop_near_duplicates(
     return kept.drop(rank).union(docs.where("doc_id IS NULL"))
 
 
+def candidate_tiles(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Lists of ``members`` and ``others`` in which each near pair of stored fingerprints meets.
+
+    A segment value with over ``CROWD_SIZE`` fingerprints is a crowd. Any way of cutting the bits
+    finds all near pairs, so pairs with both ends in crowds are left to the next cut, which spreads
+    the bits that they agree on over all segments. The last cut compares whatever remains.
+    """
+    n_segments = max(2, max_distance // 2 + 1)
+    width = math.ceil(64 / n_segments)
+    found = []
+    for cut in range(N_CUTS):
+        blocks = _segment_blocks(distinct, n_segments, width, cut)
+        sizes = blocks.where("divided").groupBy(_BUCKET).agg(*named(size="sum(size(members))"))
+        crowds = sizes.where(F.col("size") > CROWD_SIZE)
+        if cut == N_CUTS - 1 or crowds.count() == 0:
+            found.append(tiles(blocks, _blocks_sharing_a_variant(blocks, blocks, width), blocks))
+            break
+        crowded, ordinary = (blocks.join(crowds, _BUCKET, how) for how in ("semi", "anti"))
+        sides = [(ordinary, blocks), (crowded, ordinary)]
+        pairs = stack(_blocks_sharing_a_variant(zeros, ones, width) for zeros, ones in sides)
+        found.append(tiles(ordinary, pairs, blocks))
+        members = crowded.select(F.explode("members").alias("fingerprint"))
+        distinct = keep(members.distinct(), "crowded_fingerprints")
+    return stack(part.select("members", "others") for part in found)
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
     votes, n_shingles = np.zeros(64, np.int64), 0
     for shingles in _shingles(text, shingle_words):
@@ -123,33 +154,40 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
 
 def _links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Edges that connect the same fingerprints as all pairs within the distance would."""
-    n_segments = max(2, max_distance // 2 + 1)
-    width = math.ceil(64 / n_segments)
-    values = [
-        F.shiftrightunsigned("fingerprint", number * width).bitwiseAND((1 << width) - 1)
-        for number in range(n_segments)
-    ]
-    segments = distinct.select("*", F.posexplode(F.array(*values)).alias("segment", "value"))
-    bucket = ["segment", "value"]
-    blocks = in_blocks(segments, bucket, "fingerprint", F.col("fingerprint"), BLOCK_SIZE)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members, others = map(Ragged.from_lists, batch.columns)
             yield from _verified_edges(members, others, max_distance)
 
-    candidates = tiles(blocks, _blocks_sharing_a_variant(blocks, width), paired=blocks)
-    return candidates.select("members", "others").mapInArrow(verify, EDGES)
+    return candidate_tiles(distinct, max_distance).mapInArrow(verify, EDGES)
+
+
+def _segment_blocks(distinct: DataFrame, n_segments: int, width: int, cut: int) -> DataFrame:
+    """The fingerprints of each segment value. Cuts after the first shuffle the bits beforehand."""
+    if cut:
+        order = enumerate(np.random.default_rng(cut).permutation(64))
+        bits = " | ".join(f"shiftleft(shiftright(fingerprint, {b}) & 1, {at})" for at, b in order)
+    else:
+        bits = "fingerprint"
+    values = [
+        F.shiftrightunsigned("bits", number * width).bitwiseAND((1 << width) - 1)
+        for number in range(n_segments)
+    ]
+    segments = distinct.withColumn("bits", F.expr(bits)).select(
+        "fingerprint", F.posexplode(F.array(*values)).alias(*_BUCKET)
+    )
+    return in_blocks(segments, _BUCKET, "fingerprint", F.col("fingerprint"), BLOCK_SIZE)
 
 
-def _blocks_sharing_a_variant(blocks: DataFrame, width: int) -> DataFrame:
+def _blocks_sharing_a_variant(zeros: DataFrame, ones: DataFrame, width: int) -> DataFrame:
     """Each pair of blocks whose segment values differ in at most one bit, once.
 
-    Values that differ in a wildcard's bit have a 0 there on one side of the join and a 1 on the
-    other. A wildcard just beyond the segment stands for equal values.
+    Values that differ in a wildcard's bit have a 0 there in the block from ``zeros`` and a 1 in
+    its partner from ``ones``. A wildcard just beyond the segment stands for equal values.
     """
 
-    def variants(bit: int, name: str) -> DataFrame:
+    def variants(blocks: DataFrame, bit: int, name: str) -> DataFrame:
         return (
             blocks.select("*", F.explode(F.lit(list(range(width + 1)))).alias("wildcard"))
             .where(f"if(wildcard < {width}, getbit(value, wildcard) = {bit}, divided)")
@@ -160,7 +198,7 @@ def _blocks_sharing_a_variant(blocks: DataFrame, width: int) -> DataFrame:
             )
         )
 
-    matches = variants(0, "block").join(variants(1, "partner"), "signature")
+    matches = variants(zeros, 0, "block").join(variants(ones, 1, "partner"), "signature")
     values_differ = F.shiftright("signature", 40) % 64 < width
     return matches.where(values_differ | (F.col("block") < F.col("partner"))).drop("signature")
 

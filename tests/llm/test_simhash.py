@@ -37,9 +37,18 @@ def test_fingerprints_match_the_plain_version(spark, monkeypatch, step):
         assert row.print % 2**64 == plain_simhash(texts[doc_id])
 
 
-@pytest.mark.parametrize("max_distance, block_size", [(3, simhash.BLOCK_SIZE), (3, 16), (5, 16)])
-def test_groups_match_all_pairs(spark, monkeypatch, max_distance, block_size):
+@pytest.mark.parametrize(
+    "max_distance, block_size, crowd_size",
+    [
+        (3, simhash.BLOCK_SIZE, simhash.CROWD_SIZE),
+        (3, 16, simhash.CROWD_SIZE),
+        (5, 16, simhash.CROWD_SIZE),
+        (3, 16, 20),
+    ],
+)
+def test_groups_match_all_pairs(spark, monkeypatch, max_distance, block_size, crowd_size):
     monkeypatch.setattr(simhash, "BLOCK_SIZE", block_size)
+    monkeypatch.setattr(simhash, "CROWD_SIZE", crowd_size)
     monkeypatch.setattr(groups, "EDGES_PER_TASK", block_size * 10)
     chance = random.Random(3)
 
@@ -61,6 +70,29 @@ def test_groups_match_all_pairs(spark, monkeypatch, max_distance, block_size):
     assert found == sorted(all_pairs(prints, max_distance).items())
 
 
+def test_a_crowd_is_not_compared_all_with_all_and_loses_no_pair(spark):
+    chance = np.random.default_rng(4)
+    # Two crowds whose upper halves are one bit apart, and a small bucket beside each.
+    sizes = {0b0001: 300, 0b0011: 9000, 0b0111: 9000, 0b1111: 300}
+    halves = [upper << 32 | chance.integers(1 << 26, size=n) for upper, n in sizes.items()]
+    prints = np.unique(np.concatenate(halves))
+
+    def near_pairs(members: np.ndarray, others: np.ndarray) -> set[frozenset]:
+        return {
+            frozenset((one, other))
+            for one in members
+            for other in others[np.bitwise_count(one ^ others) <= 3]
+            if one != other
+        }
+
+    table = local_table(spark, zip(prints.tolist()), "fingerprint long")
+    tiles = [tuple(map(np.array, row)) for row in simhash.candidate_tiles(table, 3).collect()]
+    expected = near_pairs(prints, prints)
+    assert len({frozenset(one >> 32 for one in pair) for pair in expected}) >= 7
+    assert set().union(*(near_pairs(*tile) for tile in tiles)) == expected
+    assert sum(len(members) * len(others) for members, others in tiles) < len(prints) ** 2 / 40
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(5, 3000)
     docs = [(4, text), (2, text.upper()), (2, text.upper()), (7, text + " more"), (9, prose(6, 50))]
