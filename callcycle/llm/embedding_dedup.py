@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from callcycle.llm.binary_codes import BinaryCoder
 from callcycle.llm.blocks import in_blocks, tiles
-from callcycle.llm.groups import component_roots, smallest_reachable, with_component_id
+from callcycle.llm.groups import component_roots, smallest_reachable_in_tile, with_component_id
 from callcycle.llm.ragged import Ragged
 from callcycle.relational import named
 from callcycle.skew import salted_join
@@ -166,13 +166,11 @@ class _Screen:
         for vector, norm, row in zip(ours, our_norms, links):
             row[row] = theirs[row] @ vector / (their_norms[row] * norm) >= self._threshold
 
-        first, second = np.nonzero(links)
-        sides = ((members, first, others, second), (others, second, members, first))
-        nodes, roots = smallest_reachable(_points(members)[first], _points(others)[second])
+        nodes, roots = smallest_reachable_in_tile(_points(members), _points(others), links)
         n_links = np.zeros(len(nodes), np.int64)
-        for side, ends, opposite, opposite_ends in sides:
-            places = np.searchsorted(nodes, _points(side))[ends]
-            np.add.at(n_links, places, opposite.field("copies").to_numpy()[opposite_ends])
+        for side, opposite, flags in ((members, others, links), (others, members, links.T)):
+            counts = np.einsum("ij,j->i", flags, opposite.field("copies").to_numpy())
+            n_links[np.searchsorted(nodes, _points(side)[counts > 0])] += counts[counts > 0]
         return pa.table({"node": nodes, "lower": roots, "n_links": n_links})
 
     def _open_pairs(

@@ -32,6 +32,27 @@ def smallest_reachable(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarra
     return nodes, nodes[parents]
 
 
+def smallest_reachable_in_tile(
+    rows: np.ndarray, columns: np.ndarray, links: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`smallest_reachable` for a matrix that flags the links between two lists of nodes.
+
+    Each node's first link nearly always connects a dense tile, so of the other links only those
+    between nodes that are still apart are ever listed.
+    """
+    linked_rows, linked_columns = links.any(axis=1), links.any(axis=0)
+    rows, columns = rows[linked_rows], columns[linked_columns]
+    if not len(rows):
+        return smallest_reachable(rows, columns)
+    links = links[linked_rows].compress(linked_columns, axis=1)
+    first = np.append(rows, rows[links.argmax(axis=0)])
+    second = np.append(columns[links.argmax(axis=1)], columns)
+    nodes, roots = smallest_reachable(first, second)
+    row_roots, column_roots = (roots[np.searchsorted(nodes, side)] for side in (rows, columns))
+    at_row, at_column = np.nonzero(links & (row_roots[:, None] != column_roots))
+    return smallest_reachable(np.append(nodes, rows[at_row]), np.append(roots, columns[at_column]))
+
+
 def spanning_edges(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
     """At most one edge per node that connect exactly what the links connect."""
     nodes, roots = smallest_reachable(first, second)
