@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,15 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A-Z in lower case and every other character as it is; null is empty."""
+    text = or_empty(text)
+    # Translating is many times slower, and only needed where lower() could change more than A-Z.
+    may_have_other_capitals = text.rlike(r"[^\x00-\x7F\xDF-\xFF]")
+    exact = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(may_have_other_capitals, exact).otherwise(F.lower(text))
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words; 0 for null."""
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
