@@ -11,8 +11,21 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from callcycle.llm import bpe, chat, embedding_dedup, mixing, quality, simhash, warc, winnowing
+from callcycle.llm import (
+    bpe,
+    chat,
+    embedding_dedup,
+    licenses,
+    mixing,
+    quality,
+    simhash,
+    spelling,
+    warc,
+    winnowing,
+)
 from callcycle.llm.archive import Archive, page_id_of
+from callcycle.llm.divergence import TermProfiles
+from callcycle.llm.license_templates import BASE_TEMPLATES
 from callcycle.llm.rule_ensemble import RuleEnsemble
 from callcycle.llm.sharding import assign_shards
 from callcycle.llm.text import or_empty, word_count
@@ -33,6 +46,11 @@ RECORD_OVERHEAD_BYTES = 16
 MIN_COSINE = 0.98
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
+MIN_WORD_LENGTH = 6
+MIN_WORD_COUNT = 5
+FORM_DOMINANCE = 5
+MIN_TERM_DOCUMENTS = 3
+TOP_TERMS = 200
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -211,3 +229,74 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
             refers_to=page_id_of(warc.header_field(record, "WARC-Refers-To")),
         )
     )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence labels and best score, and where the base phrases stand in it."""
+    scanned = licenses.with_licenses(read_table(spark, folder, "documents"))
+    base_names = [template.name for template in BASE_TEMPLATES]
+    base = F.filter("licenses.matches", lambda match: match.template.isin(base_names))
+    return scanned.select("doc_id", "licenses.*", base.alias("base")).select(
+        "doc_id",
+        "n_words",
+        *named(
+            n_base="bigint(size(base))",
+            first_word="array_min(base.start)",
+            last_word="array_max(base.start)",
+            base_labels="array_join(sort_array(array_distinct(base.label)), ',')",
+            labels="array_join(sort_array(array_distinct(matches.label)), ',')",
+            score="coalesce(array_max(matches.score), 0D)",
+        ),
+    )
+
+
+def spelling_groups(occurrences: DataFrame) -> DataFrame:
+    """The usual form and the group of every long and frequent ``word`` among some occurrences."""
+    vocabulary = spelling.vocabulary(occurrences, MIN_WORD_LENGTH, MIN_WORD_COUNT)
+    return spelling.variant_groups(vocabulary, FORM_DOMINANCE)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and source: the other sources by distance, and the terms that set it apart."""
+    profiles = TermProfiles.of(read_table(spark, folder, "documents"), MIN_TERM_DOCUMENTS)
+
+    def part(rows: DataFrame, name: str, item: str) -> DataFrame:
+        return rows.select("lang", "source", *named(part=F.lit(name), item=item), "value", "rank")
+
+    pairs = part(profiles.source_pairs(), "pair", "other")
+    return pairs.union(part(profiles.overused_terms(TOP_TERMS), "term", "term"))
+
+
+# What source_divergence returns, stated term by term in DuckDB SQL.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), terms AS (
+    SELECT lang, term,
+           1 + 1000000000 * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 3
+), shares AS (
+    SELECT lang, source, term, q, count(doc) AS n,
+           1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM (SELECT DISTINCT lang, source FROM docs)
+    LEFT JOIN terms USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, source, term, q
+), parts AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+           sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b
+      ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source != b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200
+"""

@@ -20,6 +20,11 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^ \t-\r]+", text or "")
 
 
+def ascii_lowered(text: str | None) -> str:
+    """The text with only A-Z in lower case."""
+    return (text or "").encode().lower().decode()
+
+
 def prose(seed: int, n_words: int) -> str:
     """Made-up sentences of made-up words."""
     chance = random.Random(seed)
