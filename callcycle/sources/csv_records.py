@@ -6,14 +6,12 @@ unclosed quote. Here every file has its own header and a damaged file has to be
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callcycle.functions import paths
-from callcycle.relational import local_table, named, stack
-from callcycle.storage.scratch import keep
+from callcycle.relational import named, stack
+from callcycle.sources.inbox import read_contents
+from callcycle.storage.files import byte_ranges, with_whole_lines
 
 # Windows-1252 is Latin-1 but for these bytes, five of which it leaves undefined.
 _HIGH_BYTES = {chr(byte): bytes([byte]).decode("cp1252", "ignore") for byte in range(0x80, 0xA0)}
@@ -27,104 +25,104 @@ _LINE_ENDS = r"(?:\r?\n)*+"
 # A record, or else all that is left of the file, which only happens after an unclosed quote.
 _RECORD = rf"(?s)\G{_LINE_ENDS}(?!\z)({_FIELD}(?:;{_FIELD})*+(?=\r?\n|\z)|.++)"
 _WELL_FORMED = rf"\A{_FIELD}(?:;{_FIELD})*+\z"
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
-WHOLE_FILE_SETTING = "spark.callcycle.maxWholeCsvBytes"
-DEFAULT_WHOLE_FILE_BYTES = 64 << 20
+RANGE_SETTING = "spark.callcycle.csvRangeBytes"
+DEFAULT_RANGE_BYTES = 16 << 20
+_FILE = ["file_path", "source_kind", "location", "size_bytes"]
 
 
 def csv_lines(files: DataFrame) -> DataFrame:
     """Each file's records as text, numbered from 1; a file without any gives one null line.
 
-    One task finds a small file's records, and a large file with a ``location`` is read in ranges.
-    The records are the same either way. All other work is left to :func:`csv_records`.
+    A file on storage is cut into blocks between records, which tasks read byte for byte. One
+    pattern finds the records of a block and of a whole file, so the block size changes no result.
+    All other work is left to :func:`csv_records`.
     """
-    if "location" not in files.columns:
-        return _lines_of_whole_files(files)
-    limit = int(files.sparkSession.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    is_large = F.coalesce(F.col("size_bytes") > limit, F.lit(False))
-    # Fewer than the tasks that will read them.
-    large = files.where(is_large).select("location", "file_path", "source_kind").collect()
-    whole = _lines_of_whole_files(files.where(~is_large))
-    return whole.unionByName(_lines_by_ranges(files.sparkSession, large)) if large else whole
-
-
-def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    text = F.decode("file_bytes", "ISO-8859-1")
-    lines = F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 1))
-    return files.select("file_path", "source_kind", lines.alias("position", "line")).selectExpr(
-        "file_path", "source_kind", "position + 1 AS row_no", "line"
+    blocks = read_contents(files, _whole_files, _blocks_on_storage)
+    records = F.posexplode_outer(_records("content")).alias("position", "line")
+    return blocks.select("file_path", "source_kind", "records_before", records).selectExpr(
+        "file_path", "source_kind", "int(records_before + position + 1) AS row_no", "line"
     )
 
 
-def _lines_by_ranges(spark: SparkSession, files: list[Row]) -> DataFrame:
-    """Read physical lines in parallel, and join those that a quoted line break has parted.
+def _records(content: Column | str) -> Column:
+    return F.regexp_extract_all(F.decode(content, "ISO-8859-1"), F.lit(_RECORD), 1)
+
+
+def _reopened() -> Column:
+    """Content that begins inside quotes, made to stand alone."""
+    return F.concat(F.lit(b'"'), "content")
+
+
+def _whole_files(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_path", "source_kind", "0L records_before", "file_bytes content")
+
+
+def _blocks_on_storage(files: DataFrame) -> DataFrame:
+    size = int(files.sparkSession.conf.get(RANGE_SETTING, str(DEFAULT_RANGE_BYTES)))
+    ranges = byte_ranges(files.select(_FILE), size)
+    whole = ranges.where(f"size_bytes <= {size}").withColumn("records_before", F.lit(0))
+    divided = _between_records(ranges.where(f"size_bytes > {size}"))
+    blocks = with_whole_lines(stack([whole, divided]))
+    content = F.when(F.col("reopens"), _reopened()).otherwise(F.col("content"))
+    return blocks.select("file_path", "source_kind", "records_before", content.alias("content"))
+
 
-    A range doesn't know if it starts inside quotes, so it is worked out for both cases. One summary
-    row per range then settles which case holds, and how many records came before.
+def _between_records(ranges: DataFrame) -> DataFrame:
+    """Move the ranges' bounds out of any quoted line breaks, and count the records before each.
+
+    A range doesn't know if it starts inside quotes, so it is summed up for both cases. These
+    summaries, one row per range, then settle which case holds.
     """
-    names = local_table(spark, files, "location string, file_path string, source_kind string")
-    exact_paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", file.location) for file in files]
-    pieces = spark.read.text(exact_paths, lineSep="\n").select(
-        *named(
-            location=paths.from_url("_metadata.file_path"),
-            start="_metadata.file_block_start",
-            place=F.monotonically_increasing_id(),
-            piece="decode(binary(value), 'ISO-8859-1')",
-        )
-    )
-    piece, in_range = F.col("piece"), ["location", "start"]
-    ends_open = {
-        "from_outside": piece.contains('"') & ~piece.rlike(_WELL_FORMED),
-        "from_inside": ~F.concat(F.lit('"'), piece).rlike(_WELL_FORMED),
-    }
-    pieces = keep(_with_quote_states(pieces.withColumns(ends_open), in_range, "place"), "pieces")
-
-    has_text = r"piece NOT IN ('', '\r')"
-    ranges = pieces.groupBy(*in_range).agg(
-        *named(**{case: f"max_by({case}, place)" for case in ends_open}),
-        *named(**{f"n_{case}": f"count_if({has_text} AND NOT was_{case})" for case in ends_open}),
+
+    def ends_open(records: str) -> Column:
+        return F.try_element_at(records, F.lit(-1)).rlike(_WELL_FORMED).eqNullSafe(False)
+
+    cases = named(outside=_records("content"), inside=_records(_reopened()))
+    summary = named(
+        from_outside=ends_open("outside"),
+        from_inside=ends_open("inside"),
+        n_outside="size(outside)",
+        n_inside="size(inside) - 1",
+        next_record="offset + length(inside[0])",
     )
+    summaries = with_whole_lines(ranges).select("*", *cases).select(*ranges.columns, *summary)
     in_file = "OVER (PARTITION BY location ORDER BY start"
-    n_records = "if(was_from_outside, n_from_inside, n_from_outside)"
-    settled = _with_quote_states(ranges, ["location"], "start").selectExpr(
-        *in_range,
-        "was_from_outside AS starts_inside",
-        f"sum({n_records}) {in_file}) - {n_records} AS records_before",
-        f"if(first(from_outside) {in_file} DESC), sum({n_records}) OVER (PARTITION BY location), 0)"
-        " AS unclosed_record",
+    settled = (
+        _with_quote_states(summaries)
+        .withColumn("n_records", F.expr("if(starts_inside, n_inside, n_outside)"))
+        .selectExpr(
+            "*",
+            f"sum(n_records) {in_file}) - n_records AS records_before",
+            "start = 0 AND max(n_records) OVER (PARTITION BY location) = 0 AS opens_blank_file",
+            f"first(ends_inside) {in_file} DESC) AS never_closes",
+        )
     )
-    continues = "if(starts_inside, was_from_inside, was_from_outside)"
-    starts_so_far = f"count_if(NOT {continues}) OVER (PARTITION BY location, start ORDER BY place)"
-    line = r"array_join(sort_array(collect_list(struct(start, place, piece))).piece, '\n')"
-    records = (
-        pieces.join(settled, in_range)
-        .where(f"{has_text} OR {continues}")
-        .withColumn("row_no", F.expr(f"int(records_before + {starts_so_far})"))
-        # Its first line is enough to refuse a file whose last record never closes its quote.
-        .where(f"row_no != unclosed_record OR NOT {continues}")
-        .groupBy("location", "row_no")
-        .agg(*named(line=rf"regexp_replace({line}, r'\r\z', '')"))
+    # A quote that never closes would make one record of the rest of its file. That file is refused
+    # whatever its records are, so its ranges stay as they were and are only searched for faults.
+    return (
+        settled.withColumn("reopens", F.expr("never_closes AND starts_inside"))
+        .where("n_records > 0 OR reopens OR opens_blank_file")
+        .withColumn("begin", F.expr("if(starts_inside AND NOT reopens, next_record, start)"))
+        .withColumn("end", F.expr(f"coalesce(lead(begin) {in_file}), size_bytes)"))
+        .selectExpr(*_FILE, "begin AS start", "end AS stop", "records_before", "reopens")
     )
-    blank = names.join(pieces.where(has_text).select("location").distinct(), "location", "anti")
-    return stack([records.join(F.broadcast(names), "location"), blank]).drop("location")
 
 
-def _with_quote_states(steps: DataFrame, group: list[str], order: str) -> DataFrame:
-    """Chain steps that tell if they end inside quotes, ``from_outside`` and ``from_inside`` them.
+def _with_quote_states(ranges: DataFrame) -> DataFrame:
+    """Chain ranges that tell if they end inside quotes, ``from_outside`` and ``from_inside`` them.
 
-    Afterwards those two hold for the group's steps so far, and ``was_...`` for those before. A step
-    keeps the state, flips it or fixes it, so only the last fix and the flips since then matter.
+    A range keeps the state, flips it or fixes it, so only the last fix and the flips since then
+    decide whether it really ``ends_inside``, and the next one ``starts_inside``.
     """
-    in_order = Window.partitionBy(*group).orderBy(order)
+    in_order = Window.partitionBy("location").orderBy("start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
     fixed = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
-    cases = {"from_outside": False, "from_inside": True}
     return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-        .withColumns({case: F.coalesce(fixed, F.lit(at)) != flipped for case, at in cases.items()})
-        .withColumns({f"was_{c}": F.lag(c, default=at).over(in_order) for c, at in cases.items()})
+        ranges.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(fixed, F.lit(False)) != flipped)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_order))
     )
 
 

@@ -1,64 +1,43 @@
-"""Delivered files as a table of paths and bytes, and the inventory of those that a run reads."""
+"""Delivered files as a table, and the inventory of those that a run reads.
+
+A file's content is either in its row, as ``file_bytes``, or on storage, at its ``location``.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcycle.functions import paths
-from callcycle.relational import first_per_key, local_table, named, stack
+from callcycle.relational import first_per_key, named, stack
 from callcycle.sources.landing import Landing
 from callcycle.sources.layouts import INBOX_LAYOUTS, Layout
-from callcycle.storage.folders import Location, listed_files
+from callcycle.storage.files import list_files, with_md5
+from callcycle.storage.scratch import keep
 
-_SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*:/*"
-# The most that fits in one cell.
-_MAX_CELL_BYTES = 2_000_000_000
+Reader = Callable[[DataFrame], DataFrame]
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder laid out as ``branch/kind/name``, in the form of the ``inbox_files`` table.
+    """Every file of a folder laid out as ``branch/kind/name``, of any name and size.
 
-    Times are in UTC. Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark. Each
-    file also has its ``size_bytes`` and ``location``, by which a large CSV file is read in ranges;
-    its ``file_bytes`` are null beyond 2 GB.
+    The columns are those of ``inbox_files``, with ``location`` and ``size_bytes`` in place of the
+    bytes. Times are in UTC. The listing is taken now and stored, so all steps see the same files.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    described = scan.withColumn("millis", F.unix_millis("modificationTime"))
-    fits = F.col("length") <= _MAX_CELL_BYTES
-    huge = described.where(~fits).drop("content")
-    files = stack([described.where(fits), huge, _empty_files(scan)])
-    root = re.sub(_SCHEME, "", Location(spark, folder).qualified()).rstrip("/")
-    below_root = F.substr(F.regexp_replace("path", _SCHEME, ""), F.lit(len(root) + 2))
-    return files.withColumn("file_path", below_root).select(
-        "file_path",
-        *named(
-            source_kind="split_part(file_path, '/', 2)",
-            modified_at="timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01')",
-            file_bytes="content",
-            size_bytes="length",
-            location="path",
-        ),
-    )
+    kind = F.expr("split_part(file_path, '/', 2)")
+    return keep(list_files(spark, str(folder)).withColumn("source_kind", kind), "delivered_files")
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """The zero-byte files, which Spark lists but doesn't scan. An empty delivery must be seen.
-
-    They are rare, and only they are fetched to ask the storage for their times.
-    """
-    spark = scan.sparkSession
-    bare = F.regexp_replace("path", _SCHEME, "").alias("bare")
-    listed = listed_files(scan).select(paths.from_url("url").alias("path"))
-    unscanned = listed.select("path", bare).join(scan.select(bare), "bare", "left_anti")
-    rows = [
-        (row.path, Location(spark, row.path).modified_millis(), 0, b"")
-        for row in unscanned.toLocalIterator()
-    ]
-    return local_table(spark, rows, "path string, millis long, length long, content binary")
+def read_contents(files: DataFrame, in_rows: Reader, on_storage: Reader) -> DataFrame:
+    """Give each file to the reader for the place where its content is."""
+    if "location" not in files.columns:
+        return in_rows(files)
+    parts = [on_storage(files.where("location IS NOT NULL").drop("file_bytes"))]
+    if "file_bytes" in files.columns:
+        parts.append(in_rows(files.where("location IS NULL")))
+    return stack(parts)
 
 
 def waiting_files(landing: Landing) -> DataFrame:
@@ -77,10 +56,15 @@ def whole_delivery(landing: Landing) -> DataFrame:
     return stack([files, supplement.join(files.select("file_path"), "file_path", "left_anti")])
 
 
-def file_size(files: DataFrame) -> Column:
-    """Each file's bytes, counted only if no listing has told their number."""
-    known = ["size_bytes"] if "size_bytes" in files.columns else []
-    return F.coalesce(*known, F.length("file_bytes").cast("long"))
+def fingerprinted(files: DataFrame) -> DataFrame:
+    """Each file's path, kind, size and time, with the MD5 of all its bytes."""
+
+    def hash_cells(files: DataFrame) -> DataFrame:
+        measured = named(size_bytes="bigint(length(file_bytes))", content_md5="md5(file_bytes)")
+        return files.select("file_path", "source_kind", "modified_at", *measured)
+
+    hashed = read_contents(files, hash_cells, with_md5)
+    return hashed.select("file_path", "source_kind", "size_bytes", "modified_at", "content_md5")
 
 
 def eligible(files: DataFrame, layouts: Mapping[str, Layout] = INBOX_LAYOUTS) -> DataFrame:
@@ -118,10 +102,4 @@ def _has_format(layouts: Mapping[str, Layout]) -> Column:
 
 def inventory(files: DataFrame) -> DataFrame:
     """The eligible files with their size, time and content hash, empty and corrupt ones too."""
-    return eligible(files).select(
-        "file_path",
-        "source_kind",
-        file_size(files).alias("size_bytes"),
-        "modified_at",
-        F.md5("file_bytes").alias("content_md5"),
-    )
+    return fingerprinted(eligible(files))

@@ -14,7 +14,7 @@ class Layout:
         table: The landing table that its rows belong in.
         extensions: The endings of its file names.
         headers: For each field, its header, or the several that it goes by.
-        sheet: The workbook sheet to read; without one, the first.
+        sheet: The workbook sheet to read, or several to try in turn; without one, the first.
         optional: Fields whose column may be absent.
         by_prefix: Fields whose header goes on with free text, such as the month's name.
         by_suffix: Whether every header may have further words in front.
@@ -23,11 +23,16 @@ class Layout:
     table: str
     extensions: tuple[str, ...]
     headers: dict[str, str | tuple[str, ...]]
-    sheet: str | None = None
+    sheet: str | tuple[str, ...] | None = None
     optional: tuple[str, ...] = ()
     by_prefix: tuple[str, ...] = ()
     by_suffix: bool = False
 
+    @property
+    def sheets(self) -> tuple[str, ...]:
+        """The sheet names to try, in order."""
+        return (self.sheet,) if isinstance(self.sheet, str) else self.sheet or ()
+
 
 # The files that branches drop into the inbox, with the headers that their source systems write.
 INBOX_LAYOUTS = {
@@ -187,7 +192,7 @@ def layouts_from_json(document: str) -> dict[str, Layout]:
     """The landing layouts with some sheets, headers or optional fields changed.
 
     For example: ``{"plan": {"sheet": "Roteiro", "headers": {"sales_curr": "Net Sales 27"}}}``. A
-    list in place of a header names several that are all accepted.
+    list in place of a header or sheet names several that are all accepted.
     """
     layouts = dict(LANDING_LAYOUTS)
     for kind, changes in json.loads(document).items():
@@ -197,11 +202,14 @@ def layouts_from_json(document: str) -> dict[str, Layout]:
         optional = tuple(changes.get("optional", layout.optional))
         if unknown := {*renamed, *optional} - layout.headers.keys():
             raise ValueError(f"{kind} has no such fields: {sorted(unknown)}")
-        headers = {field: h if isinstance(h, str) else tuple(h) for field, h in renamed.items()}
         layouts[kind] = replace(
             layout,
-            sheet=changes.get("sheet", layout.sheet),
-            headers=layout.headers | headers,
+            sheet=_frozen(changes.get("sheet", layout.sheet)),
+            headers=layout.headers | {field: _frozen(names) for field, names in renamed.items()},
             optional=optional,
         )
     return layouts
+
+
+def _frozen(names: str | list[str] | None) -> str | tuple[str, ...] | None:
+    return tuple(names) if isinstance(names, list) else names

@@ -131,7 +131,7 @@ class Scan:
 def scan_files(files: DataFrame, layouts: Mapping[str, Layout] = INBOX_LAYOUTS) -> Scan:
     """Decode the files of the layouts' kinds, once. A damaged file doesn't affect the others."""
     csv_kinds = [kind for kind, layout in layouts.items() if ".csv" in layout.extensions]
-    sheets = {kind: layout.sheet for kind, layout in layouts.items() if kind not in csv_kinds}
+    sheets = {kind: layout.sheets for kind, layout in layouts.items() if kind not in csv_kinds}
     decoded = []
     if csv_kinds:
         lines = csv_lines(files.where(F.col("source_kind").isin(csv_kinds)))

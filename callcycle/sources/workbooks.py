@@ -1,7 +1,7 @@
 """Spreadsheet workbooks (xlsx, xlsm) from bytes to rows of typed cells.
 
-Spark can't unzip, so this is the one step that runs Python on the executors. It only decodes:
-headers, types and validation are all handled by Spark afterwards.
+Spark can't unzip, so this step runs Python on the executors. It only decodes: headers,
+types and validation are all handled by Spark afterwards.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from itertools import islice
 from xml.etree import ElementTree
@@ -22,6 +22,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from callcycle.sources.inbox import read_contents
+from callcycle.storage.files import dealt_out, open_file
+
 # The decoder travels with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -51,14 +54,14 @@ _DAMAGE = (
 )
 
 
-def workbook_records(files: DataFrame, sheets: Mapping[str, str | None]) -> DataFrame:
+def workbook_records(files: DataFrame, sheets: Mapping[str, Sequence[str]]) -> DataFrame:
     """The non-blank rows of one sheet per workbook, and a ``problem`` row for a damaged one.
 
     An empty row 0 stands for the sheet itself, so that a blank one is still seen. Sheets are
     streamed in batches and never held whole.
 
     Args:
-        sheets: The sheet to read for each ``source_kind``; ``None`` for the first tab.
+        sheets: For each ``source_kind``, the sheet names to try in turn; none for the first tab.
     """
     sheets = dict(sheets)
 
@@ -67,19 +70,31 @@ def workbook_records(files: DataFrame, sheets: Mapping[str, str | None]) -> Data
             (path.as_py(), kind.as_py(), *record)
             for batch in batches
             for path, kind, content in zip(*batch.columns)
-            for record in _records(content.as_py(), sheets[kind.as_py()])
+            for record in _records(_bytes_of(content.as_py()), sheets[kind.as_py()])
         )
         while chunk := list(islice(records, _ROWS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_RECORDS)
 
-    contents = files.select("file_path", "source_kind", "file_bytes")
-    return contents.mapInArrow(decode, from_arrow_schema(_RECORDS))
+    names, schema = ("file_path", "source_kind"), from_arrow_schema(_RECORDS)
+    return read_contents(
+        files,
+        lambda held: held.select(*names, "file_bytes").mapInArrow(decode, schema),
+        lambda stored: dealt_out(stored.select(*names, "location")).mapInArrow(decode, schema),
+    )
+
+
+def _bytes_of(content_or_location: bytes | str) -> bytes:
+    """A stored workbook is fetched before it is opened, so that no outage is taken for damage."""
+    if not isinstance(content_or_location, str):
+        return content_or_location
+    with open_file(content_or_location) as stream:
+        return stream.read()
 
 
-def _records(content: bytes, sheet: str | None) -> Iterator[tuple]:
+def _records(content: bytes, sheets: Sequence[str]) -> Iterator[tuple]:
     try:
         book = _Workbook(content)
-        part = book.sheets.get(sheet or next(iter(book.sheets), None))
+        part = next(filter(None, map(book.sheets.get, sheets or book.sheets)), None)
         if part is None:
             yield None, None, None, "missing_sheet"
             return

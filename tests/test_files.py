@@ -1,24 +1,24 @@
 """Delivered files from bytes to rows. The damaged files are made up for the tests."""
 
+import codecs
 import csv
+import hashlib
 import io
 import random
 from datetime import date, datetime
-from functools import partial
-from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PythonException
 
 from callcycle import DataQualityError
 from callcycle.operators import file_loads
 from callcycle.plans import files
 from callcycle.queries import deliveries, performance
-from callcycle.sources import csv_records, inbox
-from callcycle.sources.csv_records import WHOLE_FILE_SETTING
+from callcycle.sources import inbox
+from callcycle.sources.csv_records import DEFAULT_RANGE_BYTES, RANGE_SETTING
 from callcycle.sources.landing import Landing
 from callcycle.sources.layouts import INBOX_LAYOUTS
 from callcycle.sources.scan import scan_files
-from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Versions
 from tests import builders as make
 from tests.builders import file_of, footer, order, planned, workbook_bytes, write_files
@@ -172,6 +172,8 @@ def test_a_real_folder_reads_like_the_table(spark, inbox_of, tmp_path):
         "b/orders/a b+100% (1).csv": b"a;b",
         "b/orders/empty +.csv": b"",
         "b/plan/ç.xlsx": b"x",
+        "b/orders/_late.csv": b"late",
+        "_b/orders/.hidden.csv": b"hidden",
     }
     others = "b/orders/~$a.csv b/orders/old/a.csv b/orders/a.CSV b/plan/a.xlsm b/x/a.csv".split()
     contents = eligible | dict.fromkeys(others, b"x")
@@ -181,7 +183,19 @@ def test_a_real_folder_reads_like_the_table(spark, inbox_of, tmp_path):
     assert from_folder == rows(inbox.inventory(inbox_of(contents)))
 
 
-def test_csv_files_give_the_same_cells_and_verdicts_when_read_in_ranges(spark, tmp_path):
+def test_a_file_too_large_for_a_cell_has_its_hash(spark, tmp_path):
+    write_files(tmp_path, {"b/orders/huge.csv": b"a;b"})
+    with open(tmp_path / "b/orders/huge.csv", "r+b") as sparse:
+        sparse.truncate(2**31 + 1)
+        expected = hashlib.file_digest(sparse, "md5").hexdigest()
+    found = inbox.inventory(inbox.read_folder(spark, tmp_path))
+    assert rows(found, "size_bytes content_md5") == [(2**31 + 1, expected)]
+
+
+@pytest.mark.parametrize("range_bytes", [3, 41, 300, DEFAULT_RANGE_BYTES])
+def test_csv_files_give_the_same_cells_and_verdicts_when_read_in_ranges(
+    spark, inbox_of, tmp_path, range_bytes
+):
     chance = random.Random(8)
     fields = ["", "€ã", '5" nail', '"x;y"', '"two\nlines"', '"\r\n\n""\n"', '"\n"tail', '";\n;"']
 
@@ -190,28 +204,31 @@ def test_csv_files_give_the_same_cells_and_verdicts_when_read_in_ranges(spark, t
         records = (";".join(chance.choices(fields, k=3)) + end for end in line_ends)
         return "".join(records).encode("cp1252")
 
-    contents = {f"b/orders/{n} [+100%].csv": extract(60).rstrip(b"\r\n" * n) for n in range(3)}
+    sound = {f"{n} [+100%]": extract(60).rstrip(b"\r\n" * n) for n in range(3)}
+    sound |= {"_marked": codecs.BOM_UTF8 + b"a;b\n1;2\r", ".late": b"\n" * 50 + extract(5)}
     damaged = {
         "empty_file": b"\r\n" * 200,
         "overlong_record": extract(30) + b"1;2;3;4",
         "unclosed_quote": extract(20) + b'1;"' + b"2\n" * 300,
         "undefined_byte": extract(30) + b"\x81",
+        "undefined_byte in an open quote": b'1;"' + b"2\n" * 300 + b"\x81",
     }
-    write_files(tmp_path, contents | {f"b/orders/{name}.csv": damaged[name] for name in damaged})
-    whole = scan_files(inbox.read_folder(spark, tmp_path))
-    with settings(spark, {WHOLE_FILE_SETTING: 0, "spark.sql.files.maxPartitionBytes": 300}):
-        with patch.object(csv_records, "keep", partial(keep_and_reset_range_size, spark)):
-            in_ranges = scan_files(inbox.read_folder(spark, tmp_path))
-    assert rows(in_ranges.cells()) == rows(whole.cells())
-    assert rows(in_ranges.unreadable(), "reason") == list(damaged)
-
-
-def keep_and_reset_range_size(spark, pieces, purpose):
-    """Only the CSV files are to be read in tiny ranges, and not the scratch tables as well."""
-    kept = keep(pieces, purpose)
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert kept.select("start").distinct().count() > 3
-    return kept
+    contents = {f"b/orders/{name}.csv": content for name, content in (sound | damaged).items()}
+    write_files(tmp_path / "in", contents)
+    with settings(spark, {RANGE_SETTING: range_bytes}):
+        in_ranges = scan_files(inbox.read_folder(spark, tmp_path / "in"))
+    cells = rows(in_ranges.cells())
+    assert cells == rows(scan_files(inbox_of(contents)).cells())
+    assert [cell[-1] for cell in cells if "_marked" in cell[0]] == ["ï»¿a", "b", "1", "2\r"]
+    assert rows(in_ranges.unreadable(), "reason") == [name.split()[0] for name in damaged]
+
+
+def test_a_file_that_grows_while_it_is_read_stops_the_job(spark, tmp_path):
+    write_files(tmp_path, {"b/orders/o.csv": b"a;b"})
+    listed = inbox.read_folder(spark, tmp_path)
+    write_files(tmp_path, {"b/orders/o.csv": b"a;b\n1;2"})
+    with pytest.raises(PythonException, match="has changed since it was listed"):
+        scan_files(listed)
 
 
 def test_landed_files_give_the_same_cube_as_their_tables(spark, scenario, tmp_path):
