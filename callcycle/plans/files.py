@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from callcycle.functions import cells
 from callcycle.operators.file_loads import FileLoad
 from callcycle.operators.ordering import spaced_numbers
+from callcycle.provenance import code_version, digest_of
 from callcycle.quality.findings import as_findings, review
-from callcycle.relational import named, stack
+from callcycle.relational import Tally, local_table, named, stack
 from callcycle.session import concurrently
 from callcycle.sources import inbox
-from callcycle.sources.landing import COLUMNS, EXTRACT_CELLS, OPTIONAL_TABLES
+from callcycle.sources.landing import COLUMNS, EXTRACT_CELLS, OPTIONAL_TABLES, schema_of
 from callcycle.sources.layouts import INBOX_LAYOUTS, LANDING_LAYOUTS, Layout
 from callcycle.sources.scan import Scan, scan_files
+from callcycle.storage.linked import LinkedTable
 from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
 
@@ -26,6 +29,10 @@ CSV_KINDS = ("checkins", "orders")
 WORKBOOK_KINDS = ("plan", "positions", "targets")
 # A row id is its file's number, followed by this many bits for its line.
 _LINE_BITS = 32
+# The code that decides what a file's bytes land as.
+_READER = """functions/cells.py plans/files.py sources/csv_records.py sources/scan.py
+             sources/workbooks.py""".split()
+_BAD_CELLS = "file_path string, row_no long, field string, cell string"
 
 
 def save_inventory(files: DataFrame, folder: str) -> DataFrame:
@@ -63,6 +70,7 @@ def land_files(
     listed_at: datetime,
     strict: bool = False,
     layouts: Mapping[str, Layout] = LANDING_LAYOUTS,
+    force: bool = False,
 ) -> Version:
     """Turn delivered files of all kinds into a landing zone, as a new version under ``folder``.
 
@@ -73,82 +81,183 @@ def land_files(
     that is left out, lock files aside.
 
     Row ids follow the order of paths and lines, and a file keeps its ids from landing to landing.
+    Every file is hashed, but one is only ``decoded`` if its bytes, its layout or the reader's code
+    changed; otherwise its rows and its verdict stay as they are.
 
     Args:
         listed_at: When the files were collected, on the clock of their modification times.
+        force: Decode every file.
     """
     spark, versions = files.sparkSession, Versions(files.sparkSession, folder)
+    earlier = versions.latest()
+    base = earlier if earlier and earlier.links and not force else None
+    settings = {
+        "layouts": {kind: asdict(layout) for kind, layout in layouts.items()},
+        "reader": code_version(*_READER),
+    }
     sorted_out = inbox.sorted_out(files, layouts)
     in_place = sorted_out.where("left_out IS NULL")
+    list_files = partial(_listing, in_place, settings, earlier, base)
+    if base:
+        listing = list_files()
+        due = listing.where("decoded")
+        changed = in_place.join(due, "file_path", "left_semi")
+        decoded = _Decoded({}, [], []) if due.isEmpty() else _Decoded.of(changed, layouts)
+    else:
+        listing, decoded = concurrently(spark, [list_files, lambda: _Decoded.of(in_place, layouts)])
 
-    def decode() -> tuple[Scan, DataFrame]:
-        scan = scan_files(in_place, layouts)
-        return scan, scan.conformed_files()
-
-    list_files = partial(_listing, in_place, listed_at, versions.latest())
-    (scan, conformed), listings = concurrently(spark, [decode, list_files])
-    sound_kinds = conformed.where("fault IS NULL").select("source_kind").distinct().collect()
-    raw = {
-        layout.table: scan.named_rows(conformed, kind)
-        for kind, layout in layouts.items()
-        if (kind,) in sound_kinds or layout.table not in OPTIONAL_TABLES
-    }
-    bad_cells = keep(stack(_unreadable_cells(raw)), "unreadable_cells")
-    verdicts = keep(_verdicts(sorted_out, scan, conformed, bad_cells), "file_verdicts")
+    bad_cells = [local_table(spark, [], _BAD_CELLS), *decoded.bad_cells]
+    if base:
+        unchanged = listing.where("NOT decoded")
+        bad_cells.append(base.read("unreadable_cells").join(unchanged, "file_path", "left_semi"))
+    tally = Tally(
+        _verdicts(sorted_out, listing, decoded),
+        landed="collect_set(if(verdict = 'landed', source_table, NULL))",
+    )
+    verdicts = keep(tally.rows, "file_verdicts")
     left_out = verdicts.where("verdict NOT IN ('landed', 'lock_file')")
     found = [
-        as_findings(left_out, "unusable_files", "file_path"),
-        as_findings(bad_cells, "unreadable_cells", "file_path"),
+        as_findings(left_out.select("file_path", "verdict"), "unusable_files", "file_path"),
+        as_findings(stack(bad_cells), "unreadable_cells", "file_path"),
     ]
-    first_ids = listings.where("row_id > 0").selectExpr(
-        "file_path AS source_file", f"shiftleft(row_id, {_LINE_BITS}) AS first_id"
+    tables = {layout.table for layout in layouts.values()} - OPTIONAL_TABLES
+    with versions.new(findings=review(stack(found), strict), built_with=settings) as version:
+        lists = {
+            "file_listing.parquet": _two_listings(listing, listed_at, earlier),
+            "files": verdicts,
+            "unreadable_cells": stack(bad_cells),
+        }
+        writes = [partial(version.write, *entry) for entry in lists.items()]
+        for table in tables.union(tally.values()["landed"]):
+            writes.append(partial(_write_rows, version, base, table, listing, decoded))
+        concurrently(spark, writes)
+    return version
+
+
+@dataclass(frozen=True)
+class _Decoded:
+    """The raw rows of each table that has a sound file, and what was found out about the files."""
+
+    rows: dict[str, DataFrame]
+    facts: list[DataFrame]
+    bad_cells: list[DataFrame]
+
+    @classmethod
+    def of(cls, files: DataFrame, layouts: Mapping[str, Layout]) -> _Decoded:
+        scan = scan_files(files, layouts)
+        conformed = scan.conformed_files()
+        kinds = conformed.where("fault IS NULL").select("source_kind").distinct().collect()
+        rows = {layouts[kind].table: scan.named_rows(conformed, kind) for (kind,) in kinds}
+        faults = list(_unreadable_cells(rows))
+        bad_cells = [keep(stack(faults), "unreadable_cells")] if faults else []
+        facts = [
+            conformed.select("file_path", "fault"),
+            scan.records.selectExpr("file_path", "bigint(row_no > 1) AS n_rows"),
+            *(found.selectExpr("file_path", "1L AS n_cells") for found in bad_cells),
+        ]
+        return cls(rows, facts, bad_cells)
+
+
+def _listing(
+    files: DataFrame, settings: dict, earlier: Version | None, base: Version | None
+) -> DataFrame:
+    """The files with their number and fingerprint, and whether they are to be ``decoded``.
+
+    The others have what ``base`` knows of them.
+    """
+    hashed = keep(inbox.fingerprinted(files), "hashed_files")
+    known = earlier and _latest_listing(earlier).selectExpr("file_path", "row_id AS number")
+    numbers = spaced_numbers(hashed.select("file_path"), known, limit=1 << 63 - _LINE_BITS)
+
+    def described(kind: str, layout: dict) -> tuple:
+        table = layout["table"]
+        next_commit = base.links[table]["number"] + 1 if base and table in base.links else 0
+        return kind, table, digest_of(layout, settings["reader"], COLUMNS[table]), next_commit
+
+    kinds = local_table(
+        files.sparkSession,
+        [described(*entry) for entry in settings["layouts"].items()],
+        "source_kind string, source_table string, reading string, stored_in int",
+    )
+    listing = (
+        hashed.join(numbers, "file_path")
+        .join(F.broadcast(kinds), "source_kind")
+        .withColumn("fingerprint", F.expr("md5(concat_ws(' ', content_md5, number, reading))"))
+        .withColumn("decoded", F.lit(True))
     )
+    if base:
+        before = base.read("files").selectExpr(
+            "file_path",
+            "fingerprint",
+            "stored_in AS was_stored_in",
+            "nullif(verdict, 'landed') AS fault",
+            "landed_rows AS n_rows",
+            "unreadable_cells AS n_cells",
+        )
+        listing = listing.join(before, ["file_path", "fingerprint"], "left").withColumns(
+            {
+                "decoded": F.isnull("was_stored_in"),
+                "stored_in": F.coalesce("was_stored_in", "stored_in"),
+            }
+        )
+    return keep(listing, "listing")
 
-    def write_rows(table: str) -> None:
-        rows = raw[table].join(first_ids, "source_file")
-        rows = rows.withColumn("row_id", F.expr("first_id + row_id"))
-        landed = {name: _landed(rows, name, form) for name, form in COLUMNS[table].items()}
-        version.write(f"{table}.parquet", rows.select(named(**landed)))
 
-    with versions.new(findings=review(stack(found), strict)) as version:
-        lists = {"file_listing.parquet": listings, "files": verdicts, "unreadable_cells": bad_cells}
-        writes = [partial(version.write, *entry) for entry in lists.items()]
-        concurrently(spark, [*writes, *(partial(write_rows, table) for table in raw)])
-    return version
+def _latest_listing(version: Version) -> DataFrame:
+    return version.read("file_listing.parquet").where("row_id > 0")
 
 
-def _listing(files: DataFrame, listed_at: datetime, earlier: Version | None) -> DataFrame:
+def _two_listings(listing: DataFrame, listed_at: datetime, earlier: Version | None) -> DataFrame:
     """This landing's listing, with file numbers as ``row_id``, and the last, with those negated."""
     described = named(
+        row_id="number",
         listed_at=f"TIMESTAMP_NTZ '{listed_at:%Y-%m-%d %H:%M:%S.%f}'",
         source_kind="substring_index(source_kind, '/', 1)",
-        size_bytes=inbox.file_size(files),
-        content_hash="md5(file_bytes)",
+        content_hash="content_md5",
     )
-    listing = keep(files.select("file_path", "modified_at", *described), "listing")
-    previous = [earlier.read("file_listing.parquet").where("row_id > 0")] if earlier else []
-    known = previous[0].selectExpr("file_path", "row_id AS number") if earlier else None
-    numbers = spaced_numbers(listing.select("file_path"), known, limit=1 << 63 - _LINE_BITS)
-    current = listing.join(numbers.withColumnRenamed("number", "row_id"), "file_path")
-    both = stack([current, *(rows.withColumn("row_id", -F.col("row_id")) for rows in previous)])
-    return keep(both.select(*COLUMNS["file_listing"]), "listings")
+    listings = [listing.select("file_path", "size_bytes", "modified_at", *described)]
+    if earlier:
+        listings.append(_latest_listing(earlier).withColumn("row_id", -F.col("row_id")))
+    return stack(listings).select(*COLUMNS["file_listing"])
 
 
-def _verdicts(
-    files: DataFrame, scan: Scan, conformed: DataFrame, bad_cells: DataFrame
-) -> DataFrame:
-    facts = [
-        files.selectExpr("file_path", "left_out AS fault"),
-        conformed.select("file_path", "fault"),
-        scan.records.groupBy("file_path").agg(*named(n_rows="count_if(row_no > 1)")),
-        bad_cells.groupBy("file_path").agg(*named(n_cells="count(*)")),
-    ]
+def _verdicts(files: DataFrame, listing: DataFrame, decoded: _Decoded) -> DataFrame:
+    listed = ["source_table", "fingerprint", "stored_in", "decoded"]
+    every_file = files.selectExpr("file_path", "left_out AS fault", "0L n_rows", "0L n_cells")
     verdict = named(
         verdict="coalesce(max(fault), 'landed')",
         landed_rows="if(count(fault) = 0, sum(n_rows), 0)",
-        unreadable_cells="coalesce(sum(n_cells), 0)",
+        unreadable_cells="sum(n_cells)",
+        **{name: f"max({name})" for name in listed},
+    )
+    return stack([every_file, listing, *decoded.facts]).groupBy("file_path").agg(*verdict)
+
+
+def _write_rows(
+    version: Version, base: Version | None, table: str, listing: DataFrame, decoded: _Decoded
+) -> None:
+    """Put the decoded files' rows into a table, and take out those of changed or vanished ones."""
+    stored = LinkedTable.continued(version, table, base, key=["source_file"])
+    rows = local_table(version.spark, [], schema_of(table))
+    if table in decoded.rows:
+        first_ids = listing.selectExpr(
+            "file_path AS source_file", f"shiftleft(number, {_LINE_BITS}) AS first_id"
+        )
+        raw = decoded.rows[table].join(first_ids, "source_file")
+        raw = raw.withColumn("row_id", F.expr("first_id + row_id"))
+        landed = {name: _landed(raw, name, form) for name, form in COLUMNS[table].items()}
+        rows = raw.select(named(**landed))
+    if not stored.version():
+        stored.rewrite(rows)
+        return
+    gone = (
+        base.read("files")
+        .where(F.col("source_table") == table)
+        .join(listing.where("NOT decoded"), "file_path", "left_anti")
+        .selectExpr("file_path AS source_file")
     )
-    return stack(facts).groupBy("file_path").agg(*verdict)
+    if table in decoded.rows or not gone.isEmpty():
+        stored.replace(rows, delete=gone)
 
 
 def _unreadable_cells(raw: Mapping[str, DataFrame]) -> Iterator[DataFrame]:

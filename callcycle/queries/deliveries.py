@@ -81,4 +81,5 @@ def land_inbox_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land the whole delivery, and tell how many rows each file brought, or why none."""
     delivery = inbox.whole_delivery(Landing(spark, folder))
     output = scratch_folder(spark, "landing")
-    return files.land_files(delivery, output, datetime.now(UTC)).read("files")
+    verdicts = files.land_files(delivery, output, datetime.now(UTC)).read("files")
+    return verdicts.select("file_path", "verdict", "landed_rows", "unreadable_cells")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,8 +43,28 @@ def row_hash(columns: Iterable[str]) -> Column:
 
     That sum is a digest of the table that needs no sorting.
     """
-    values = (value for name in columns for value in (F.col(name), F.isnull(name)))
-    return F.xxhash64(*values).cast("decimal(28,0)")
+    values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)
+    return F.expr(f"cast(xxhash64({values}) AS decimal(28,0))")
+
+
+class Tally:
+    """Aggregates taken from ``rows`` on their way to a write, which cost no job of their own.
+
+    No shuffle may follow them: Spark counts each task of a job's last stage exactly once, but an
+    earlier stage again whenever a lost executor makes it rerun.
+    """
+
+    def __init__(self, rows: DataFrame, **aggregates: Column | str):
+        self._observation = Observation()
+        self._source, self._aggregates = rows, named(**aggregates)
+        self.rows = rows.observe(self._observation, *self._aggregates)
+
+    def values(self) -> dict:
+        """The aggregates by name, once the write has ended."""
+        # Spark drops the observation along with any part of a plan that turns out to be empty.
+        if self._observation._jo.getRow().length() == 0:
+            return self._source.agg(*self._aggregates).first().asDict()
+        return self._observation.get
 
 
 def sum_measures(rows: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
@@ -101,6 +121,17 @@ def months_of(rows: DataFrame, where: str = "true") -> list[str]:
     return known[where]
 
 
+def with_known_months(rows: DataFrame, months: Iterable[str]) -> DataFrame:
+    """The rows, whose months :func:`months_of` then tells without reading them."""
+    _MONTHS.setdefault(rows, {})["true"] = sorted(months)
+    return rows
+
+
+def of_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
+    """The rows of some months."""
+    return rows.where(F.col("month").isin(sorted(months)))
+
+
 def is_month_of(other: DataFrame, where: str = "true") -> Column:
     """Whether a row's month occurs in another table. Unlike a join, this prunes partitions."""
     return F.col("month").isin(months_of(other, where))

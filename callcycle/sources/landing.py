@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from callcycle.relational import local_table
+from callcycle.functions import paths
+from callcycle.relational import local_table, named, row_hash, stack
 from callcycle.storage.folders import Location
+from callcycle.storage.linked import LinkedTable
+from callcycle.storage.versions import Version
 
 log = logging.getLogger(__name__)
 
+FILE_KEY = ["source_table", "source_file"]
 _DECIMAL = "decimal(18,4)"
 _LINEAGE = {"row_id": "bigint", "source_file": "string"}
 
@@ -101,36 +107,92 @@ def schema_of(table: str) -> str:
 
 
 class Landing:
-    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, or a version that ``land_files`` made.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Args:
+        withdrawn: The ``FILE_KEY`` of extracts that are to be read as if they had never landed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, withdrawn: DataFrame | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._withdrawn = withdrawn
+
+    @cached_property
+    def _version(self) -> Version | None:
+        version = Version.at(self.spark, self.folder)
+        return version if version and version.links else None
+
+    def settings(self) -> dict:
+        """The layouts and the reader version that the files were decoded with, if known."""
+        return self._version.notes["built_with"] if self._version else {}
 
     def path(self, table: str) -> str:
         """Where a table is stored."""
+        if self._is_linked(table):
+            return f"{self._version.root}/{table}"
         return f"{self.folder}/{table}.parquet"
 
     def has(self, table: str) -> bool:
         """Whether a table was landed at all, with or without rows."""
         return Location(self.spark, self.path(table)).exists()
 
-    def read(self, table: str) -> DataFrame:
-        """A table under its declared schema."""
-        if table in OPTIONAL_TABLES and not self.has(table):
+    def read(self, table: str, since: int = 0) -> DataFrame:
+        """A table under its declared schema.
+
+        Args:
+            since: Files whose ``stored_in`` is lower aren't wanted, and may be left unread.
+        """
+        if self._is_linked(table):
+            rows = LinkedTable(self._version, table).read(since)
+        elif table in OPTIONAL_TABLES and not self.has(table):
             log.warning("%s is absent and reads as empty", self.path(table))
-            return local_table(self.spark, [], schema_of(table))
-        return self.spark.read.schema(schema_of(table)).parquet(self.path(table))
+            rows = local_table(self.spark, [], schema_of(table))
+        else:
+            rows = self.spark.read.schema(schema_of(table)).parquet(self.path(table))
+        if self._withdrawn is None or table not in EXTRACT_CELLS:
+            return rows
+        withdrawn = self._withdrawn.where(F.col("source_table") == table)
+        return rows.join(withdrawn, "source_file", "left_anti").select(rows.columns)
+
+    def live_files(self, tables: Sequence[str]) -> DataFrame:
+        """The extracts with rows in some tables, unless superseded, with ``stored_in``.
+
+        Their ``fingerprint`` changes with any landed cell or row id. ``land_files`` has recorded
+        it; the tables of any other tool are scanned for it, since nothing else vouches for them.
+        """
+        if self._version:
+            landed = self._version.read("files").where("landed_rows > 0")
+            files = landed.withColumnRenamed("file_path", "source_file")
+            if self._withdrawn is not None:
+                files = files.join(self._withdrawn, FILE_KEY, "left_anti")
+        else:
+            hashes = stack(
+                self.read(table).select(
+                    "source_file", *named(source_table=F.lit(table), hash=row_hash(COLUMNS[table]))
+                )
+                for table in tables
+            )
+            digest = named(fingerprint="concat_ws(':', count(*), sum(hash))", stored_in="0")
+            files = hashes.groupBy(*FILE_KEY).agg(*digest)
+        wanted = F.col("source_table").isin(list(tables)) & ~paths.is_superseded("source_file")
+        return files.where(wanted).select(*FILE_KEY, "fingerprint", "stored_in")
+
+    def _is_linked(self, table: str) -> bool:
+        return bool(self._version) and table in self._version.links
 
     def read_for_parsing(
-        self, table: str, select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        table: str,
+        select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        since: int = 0,
     ) -> DataFrame:
         """A table's selected rows, dealt out over the cores if it is too small for Spark to split.
 
         Parsing costs far more than reading, and a few megabytes of Parquet would otherwise be
         parsed by a single task. Larger tables are not shuffled.
         """
-        rows = select(self.read(table))
+        rows = select(self.read(table, since))
         location = Location(self.spark, self.path(table))
         cores = self.spark.sparkContext.defaultParallelism
         large = cores * _BYTES_FILLING_A_CORE

@@ -49,12 +49,16 @@ class StoredTable:
 
     def version(self) -> int | None:
         """The number of the last commit; ``None`` if the table doesn't exist yet."""
-        latest = self._versions.latest()
+        latest = self._latest()
         return latest.number if latest else None
 
-    def read(self) -> DataFrame:
-        """The table as of now; later commits don't affect the returned rows."""
-        return _in_force(self._resolved(self._live_versions()))
+    def read(self, since: int = 0) -> DataFrame:
+        """The table as of now; later commits don't affect the returned rows.
+
+        Args:
+            since: A commit's number. Rows that were last written before it may be left out.
+        """
+        return _in_force(self._resolved([v for v in self._live_versions() if v.number >= since]))
 
     def read_partitions(self, other: DataFrame) -> DataFrame:
         """The rows of the months or dates that occur in another table, without opening the others.
@@ -107,13 +111,17 @@ class StoredTable:
 
     def _commit(
         self, rows: DataFrame, parent: int | None, folds: int = 0, batch: Batch | None = None
-    ) -> None:
+    ) -> int:
         batch = batch or self._last_batch()
         with self._versions.new(parent=parent, folds=folds, batch=batch) as version:
             version.write(_ROWS, rows, self._partition_by)
+        return version.number
+
+    def _latest(self) -> Version | None:
+        return self._versions.latest()
 
     def _last_batch(self) -> Batch | None:
-        latest = self._versions.latest()
+        latest = self._latest()
         return Batch(*latest.notes["batch"]) if latest and latest.notes["batch"] else None
 
     def _due_for_folding(self) -> list[Version]:
@@ -123,7 +131,7 @@ class StoredTable:
 
     def _live_versions(self) -> list[Version]:
         """The versions that make up the table, newest first, down to its base."""
-        if not (latest := self._versions.latest()):
+        if not (latest := self._latest()):
             raise FileNotFoundError(f"no table has been committed at {self._versions.root}")
         live = [latest]
         while parent := live[-1].notes["parent"]:

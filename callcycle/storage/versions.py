@@ -17,22 +17,14 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import FractionalType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from callcycle.functions import labels
 from callcycle.relational import local_table, stack
 from callcycle.storage.folders import Location
 
 _MARKER = "_COMMITTED.json"
-_WHOLE = ""
+_WHOLE, _MONTH = "", "month="
 _FOLDER = re.compile(r"version=([0-9]+)")
-_CSV_OPTIONS = {
-    "header": True,
-    "sep": ";",
-    "escape": '"',
-    "emptyValue": "",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-}
 
 
 @dataclass
@@ -40,6 +32,7 @@ class Version:
     """One run's folder of named tables and lists, with notes that are saved in its marker.
 
     ``carried`` names, per table, the unchanged parts that stay in the folder of an earlier version.
+    ``links`` names the state of each :class:`~callcycle.storage.linked.LinkedTable`.
     """
 
     spark: SparkSession
@@ -48,6 +41,14 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     carried: dict[str, dict[str, int]] = field(default_factory=dict)
+    links: dict[str, dict] = field(default_factory=dict)
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Version | None:
+        """The version that has this folder, if it is one and was committed."""
+        root, _, name = path.rpartition("/")
+        match = _FOLDER.fullmatch(name)
+        return match and Versions(spark, root or ".").get(int(match[1]))
 
     @property
     def path(self) -> str:
@@ -83,29 +84,26 @@ class Version:
     def carry_over(self, name: str, earlier: Version, months: Iterable[str] | None = None) -> None:
         """Adopt an earlier version's table, or some of its months, without copying anything."""
         self.schemas.setdefault(name, earlier.schemas[name])
-        adopted = self.carried.setdefault(name, {})
-        for part in [_WHOLE] if months is None else [f"month={month}" for month in months]:
-            number = earlier.carried.get(name, {}).get(part, earlier.number)
-            if Location(self.spark, f"{self._table_path(name, number)}/{part}").exists():
-                adopted[part] = number
+        wanted = {_WHOLE} if months is None else {f"{_MONTH}{month}" for month in months}
+        held = earlier._holders(name)
+        self.carried[name] = {part: held[part] for part in sorted(wanted & held.keys())}
+
+    def folders(self, name: str) -> dict[str | None, str]:
+        """Where each month of a table is stored; under ``None``, a table without month folders."""
+        return {
+            part.removeprefix(_MONTH) or None: f"{self._table_path(name, n)}/{part}".rstrip("/")
+            for part, n in self._holders(name).items()
+        }
+
+    def _holders(self, name: str) -> dict[str, int]:
+        children = Location(self.spark, f"{self.path}/{name}").child_names()
+        own = [child for child in children if child.startswith(_MONTH)]
+        own += [_WHOLE] * any(child.startswith("part-") for child in children)
+        return self.carried.get(name, {}) | dict.fromkeys(own, self.number)
 
     def _table_path(self, name: str, number: int) -> str:
         return f"{self.root}/version={number}/{name}"
 
-    def write_list(self, name: str, rows: DataFrame) -> None:
-        """Write a list for spreadsheet users, with decimal commas and no text that would run."""
-        shown = {}
-        for column in rows.schema:
-            if isinstance(column.dataType, FractionalType):
-                shown[column.name] = labels.decimal_comma(rows[column.name])
-            elif isinstance(column.dataType, StringType):
-                shown[column.name] = labels.formula_guarded(rows[column.name])
-        self.write_csv(name, rows.withColumns(shown))
-
-    def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write rows as they are and in their order: UTF-8 CSV with semicolons and a header."""
-        rows.write.options(**_CSV_OPTIONS).partitionBy(*partition_by).csv(f"{self.path}/{name}")
-
 
 class Versions:
     """The numbered versions under one output folder."""
@@ -125,13 +123,17 @@ class Versions:
         """The version in force, if any run has finished."""
         return next(filter(None, map(self.get, sorted(self._numbers(), reverse=True))), None)
 
+    def committed(self) -> list[Version]:
+        """All versions that are still there, oldest first."""
+        return list(filter(None, map(self.get, sorted(self._numbers()))))
+
     @contextmanager
     def new(self, **notes: Any) -> Iterator[Version]:
         """Start a version, and commit it if the block ends without an error."""
         version = Version(self.spark, self.root, max(self._numbers(), default=0) + 1, notes)
         Location(self.spark, version.path).make_folder()
         yield version
-        saved = {"notes": version.notes, "schemas": version.schemas, "carried": version.carried}
+        saved = {name: getattr(version, name) for name in ("notes", "schemas", "carried", "links")}
         Location(self.spark, f"{version.path}/{_MARKER}").write_text(json.dumps(saved, default=str))
 
     def _numbers(self) -> list[int]:

@@ -1,6 +1,7 @@
 """Helpers for comparing results and for changing session settings."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -106,6 +107,23 @@ def started_ahead(request, test_name: str, run: Callable) -> Iterator[dict[tuple
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives the ids of the Spark jobs that the block has run, once it has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def json_rows(table: DataFrame) -> list[str]:
+    """Rows of any types, nested ones too, in a form that can be compared."""
+    return rows(table.selectExpr("to_json(struct(*)) AS row"))
+
+
 class Stopped(Exception):
     """Stands for whatever ends a job early."""
 

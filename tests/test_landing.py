@@ -9,18 +9,20 @@ from callcycle import DataQualityError, Rules
 from callcycle.cli import main
 from callcycle.operators import ingest
 from callcycle.operators.ordering import spaced_numbers
+from callcycle.plans import files
 from callcycle.plans.files import land_files
 from callcycle.plans.model import Model
 from callcycle.plans.refresh import refresh_from_files
+from callcycle.provenance import logic_of
 from callcycle.quality import extracts
 from callcycle.relational import local_table
 from callcycle.sources.inbox import read_folder
-from callcycle.sources.landing import Landing
+from callcycle.sources.landing import Landing, schema_of
 from callcycle.sources.layouts import LANDING_LAYOUTS, layouts_from_json
 from callcycle.storage.versions import Versions
 from tests import builders as make
 from tests.builders import IN, file_of, files_of, five_stores, order, planned, write_files
-from tests.support import assert_row, rows
+from tests.support import assert_row, rows, stopping_before_commit
 
 
 @pytest.fixture
@@ -42,6 +44,8 @@ def test_every_file_gets_a_verdict_and_an_archived_copy_never_counts(land):
     delivery = {
         "b/orders/o.csv": (file_of("orders", [order(1, 1, 5, 40, "Cancelado")]), "landed"),
         "b/orders/archive/o.csv": (file_of("orders", [order(1, 1, 5, 100)]), "misplaced"),
+        "b/orders/_late.csv": (file_of("orders", [order("", "", 5, 0)]), "landed"),
+        "b/orders/_versions/o.csv": (file_of("orders", [order(1, 1, 5, 7)]), "landed"),
         "b/orders/2026-10/o.csv": (b"", "misplaced"),
         "b/orders/empty.csv": (b"", "unreadable"),
         "b/orders/other.csv": (b"a;b", "bad_header"),
@@ -92,13 +96,80 @@ def test_an_unchanged_file_keeps_its_row_ids_and_paths_stay_in_order(land):
     def row_ids(*names):
         contents = {f"b/orders/{n[0]}.csv": file_of("orders", [order(n, 1, 5, 1)]) for n in names}
         landed = land(contents)
-        return dict(rows(landed.read("order_log.parquet"), "order_no row_id"))
+        return dict(rows(Landing(landed.spark, landed.path).read("order_log"), "order_no row_id"))
 
     before, after = row_ids("b", "d"), row_ids("a", "b again", "c", "e")
     assert after["d"] == before["d"]
     assert sorted(after, key=after.get) == ["a", "b again", "c", "d", "e"]
 
 
+def decoded(version):
+    return rows(version.read("files").where("decoded"), "file_path")
+
+
+def test_only_changed_files_are_decoded_and_the_others_keep_their_verdicts(spark, tmp_path):
+    def land(contents, folder="updated"):
+        table = [tuple(make.inbox_file(*file).values()) for file in contents.items()]
+        delivered = local_table(spark, table, schema_of("inbox_files"))
+        return land_files(delivered, tmp_path / folder, datetime(2026, 11, 3))
+
+    def orders(*numbers):
+        return file_of("orders", [order(number, 1, 5, 1) for number in numbers])
+
+    steady = files_of({"store_targets": [make.target(1, "R$ 5")]})
+    steady |= {"b/orders/a.csv": orders(1), "b/orders/bad.csv": b"a;b"}
+    vanishing = {"b/orders/c.csv": orders(3)} | files_of({"rep_positions": [make.position(1)]})
+    first = land(steady | vanishing | {"b/orders/b.csv": orders(2)})
+    with stopping_before_commit("updated/version="):
+        land(steady | {"b/orders/a.csv": orders(9)})
+    later = steady | {"b/orders/b.csv": orders(2, 4)}
+    updated, fresh = land(later), land(later, "fresh")
+
+    assert decoded(updated) == ["b/orders/b.csv"] and decoded(land(later)) == []
+    verdicts = "file_path verdict landed_rows unreadable_cells"
+    assert rows(updated.read("files"), verdicts) == rows(fresh.read("files"), verdicts)
+    assert rows(updated.read("unreadable_cells"), "cell") == ["R$ 5"]
+    assert rows(accepted(updated, ingest.ORDERS), "order_id") == ["1", "2", "4"]
+    assert rows(accepted(first, ingest.ORDERS), "order_id") == ["1", "2", "3"]
+    assert not Landing(spark, updated.path).has("rep_positions")
+
+
+def test_a_new_sheet_name_or_reader_decodes_the_files_it_bears_on(land, monkeypatch):
+    renamed = layouts_from_json('{"plan": {"sheet": "Folha 1"}}')
+    either = layouts_from_json('{"plan": {"sheet": ["Base de Clientes", "Folha 1"]}}')
+    delivery = files_of({"route_plan": [planned(1, 5)], "order_log": [order(1, 1, 5, 1)]}, renamed)
+    assert accepted(land(delivery), ingest.PLAN).isEmpty()
+    corrected = land({}, layouts=either)
+    assert decoded(corrected) == ["b1/plan/10.xlsx"]
+    assert rows(accepted(corrected, ingest.PLAN), "store_id") == ["1"]
+
+    monkeypatch.setattr(files, "code_version", lambda *parts: "next release")
+    assert decoded(land({}, layouts=either)) == sorted(delivery)
+
+
+def test_only_logic_counts_towards_a_code_version():
+    plain = logic_of('def f():\n    "One."\n    return 1')
+    assert logic_of('def f():\n    """Uno."""\n    # Why.\n    return (1)') == plain
+    assert logic_of('def f():\n    "One."\n    return 2') != plain
+
+
+def test_a_remapped_header_leaves_no_stale_figure(spark, tmp_path):
+    tables = five_stores() | {"order_log": [order(1, 1, 6, 100, gross_total="7")]}
+    write_files(tmp_path / "in", files_of(tables))
+    delivered, output = read_folder(spark, tmp_path / "in"), tmp_path / "out"
+    assert_row(refresh_from_files(delivered, output).totals(), "true", order_value=100)
+
+    remapped = layouts_from_json('{"orders": {"headers": {"order_total": "Valor total bruto"}}}')
+    run = refresh_from_files(delivered, output, layouts=remapped)
+    assert run.summary.notes["changed_settings"] == ["layouts"]
+    assert_row(run.totals(), "true", order_value=7)
+    assert_row(run.rep_totals(), "rep_id = '101'", order_value=7)
+
+    again = refresh_from_files(delivered, output, layouts=remapped)
+    assert again.summary.notes["files"] == {"reused": 9}
+    assert again.results.number == run.results.number
+
+
 def test_keys_are_numbered_afresh_only_when_a_gap_is_full(spark):
     earlier = local_table(spark, [("a", 10), ("d", 12)], "key string, number long")
 
@@ -149,11 +220,11 @@ def test_next_years_plan_without_codes_runs_from_a_folder_to_kpis(spark, tmp_pat
 def test_without_positions_a_run_stops_unless_they_are_optional(spark, tmp_path):
     feeds = {source.table: five_stores()[source.table] for source in ingest.FEEDS}
     write_files(tmp_path / "in", files_of(feeds))
-    files = read_folder(spark, tmp_path / "in")
+    delivered = read_folder(spark, tmp_path / "in")
     with pytest.raises(DataQualityError, match="mandatory sources are absent: positions"):
-        refresh_from_files(files, tmp_path / "out")
+        refresh_from_files(delivered, tmp_path / "out")
 
-    run = refresh_from_files(files, tmp_path / "out", Rules(mandatory_sources=()))
+    run = refresh_from_files(delivered, tmp_path / "out", Rules(mandatory_sources=()))
     columns = "rep_id end_date n3_id named_stores n_events planned visited_on_day n_stores"
     assert rows(run.rep_totals(), columns) == [
         ("101", date(2026, 10, 6), None, 0, 7, 3, 2, 4),
