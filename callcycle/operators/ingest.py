@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callcycle.functions import cells, paths
 from callcycle.operators import parsing
-from callcycle.relational import first_per_key, named, stack
+from callcycle.relational import Tally, first_per_key, named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.sources.landing import EXTRACT_CELLS, Landing
 from callcycle.sources.snapshots import snapshot_rows
@@ -22,7 +22,9 @@ from callcycle.storage.scratch import keep
 REPEATED_KEY = "repeated_key"
 # Columns that only serve to judge a row, and that accepted rows no longer need.
 _WORKING_COLUMNS = ("outcome", "line_digest", "note", "target_type")
-_CLAIM_COLUMNS = ("row_id", "source_file", "outcome", "key", "variant")
+# What judging adds to a row: the row that displaced it, and the reason if it is rejected.
+STANDING = ("kept_row_id", "reason")
+IS_WINNER = f"outcome = '{parsing.USABLE}' AND kept_row_id IS NULL"
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -35,6 +37,11 @@ def faulty(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome").isin(*parsing.FAULTS))
 
 
+def winners(judged: DataFrame) -> DataFrame:
+    """The usable rows, among some with their standing, that no other has displaced."""
+    return judged.where(IS_WINNER)
+
+
 @dataclass(frozen=True)
 class Source:
     """One kind of extract.
@@ -44,12 +51,16 @@ class Source:
         key: What identifies an accepted row, most selective column first for faster sorts.
         parse: Types raw rows and gives each an outcome.
         is_snapshot: Whether only the latest dated file is in force.
+        has_months: Whether its rows belong to months.
+        key_spans_months: Whether rows of different months can have the same key.
     """
 
     table: str
     key: tuple[str, ...]
     parse: Callable[[DataFrame, Rules], DataFrame]
     is_snapshot: bool = False
+    has_months: bool = True
+    key_spans_months: bool = False
 
     def in_force(self, raw: DataFrame) -> DataFrame:
         """The raw rows that count today: no superseded files and no older snapshots."""
@@ -69,33 +80,47 @@ class Source:
         """One typed row per key."""
         return first_per_key(usable(parsed), self.key).drop(*_WORKING_COLUMNS)
 
+    def standing(self, judged: DataFrame) -> DataFrame:
+        """:meth:`accepted` for rows that have their standing already, which takes no shuffle."""
+        return winners(judged).drop(*_WORKING_COLUMNS, *STANDING)
+
     def raw_cells(self) -> Column:
         """A landed row's cells by name, for whoever has to mend the file."""
         entries = ", ".join(f"'{cell}', string({cell})" for cell in EXTRACT_CELLS[self.table])
         return F.expr(f"map({entries})")
 
-    def claims(self, parsed: DataFrame) -> DataFrame:
-        """The rows that could be rejected, with the ``key`` that each contests, if any.
+    def claim(self) -> dict[str, Column]:
+        """The ``key`` that a row contests, if any, and its ``variant``.
 
-        A usable row loses unless it has the ``variant`` of the first row with its key.
+        The first row with a key displaces the others, and those of another variant are rejected.
         """
-        key = f"if(outcome = '{parsing.USABLE}', concat_ws('\\n', {', '.join(self.key)}), NULL)"
-        candidates = parsed.where(F.col("outcome").isin(parsing.USABLE, *parsing.FAULTS))
-        return candidates.withColumns({"key": F.expr(key), "variant": F.col("row_id")})
+        key = f"binary(concat_ws('\\n', {', '.join(self.key)}))"
+        contested = F.when(F.col("outcome") == parsing.USABLE, F.expr(key))
+        return {"key": contested, "variant": F.col("row_id")}
+
+    def suspects(self, parsed: DataFrame) -> DataFrame:
+        """The rows that decide which ones are rejected."""
+        return parsed.where(F.col("outcome").isin(parsing.USABLE, *parsing.FAULTS))
 
 
 class _EventSource(Source):
     """Cumulative extracts repeat whole lines by design, so a repeat is dropped, not rejected."""
 
-    def claims(self, parsed: DataFrame) -> DataFrame:
-        return faulty(parsed).withColumns({"key": F.hex("line_digest"), "variant": F.col("row_id")})
+    def claim(self) -> dict[str, Column]:
+        return {"key": F.col("line_digest"), "variant": F.lit(0)}
+
+    def suspects(self, parsed: DataFrame) -> DataFrame:
+        return faulty(parsed)
 
 
 class _RegistrySource(Source):
     """A store may be listed many times, as long as it is under one name."""
 
-    def claims(self, parsed: DataFrame) -> DataFrame:
-        return super().claims(parsed).withColumn("variant", F.xxhash64("store_name"))
+    def claim(self) -> dict[str, Column]:
+        return super().claim() | {"variant": F.xxhash64("store_name")}
+
+    def standing(self, judged: DataFrame) -> DataFrame:
+        return self.accepted(judged)
 
     def accepted(self, parsed: DataFrame) -> DataFrame:
         columns = named(
@@ -120,12 +145,14 @@ def _parse_plan_files(raw: DataFrame, rules: Rules) -> DataFrame:
 
 
 CHECKINS = _EventSource("checkin_log", ("line_digest",), parsing.parse_checkins)
-ORDERS = Source("order_log", ("order_id",), parsing.parse_orders)
+ORDERS = Source("order_log", ("order_id",), parsing.parse_orders, key_spans_months=True)
 PLAN = Source("route_plan", ("store_id", "month"), _parse_plan_files)
-POSITIONS = Source("rep_positions", ("rep_id",), parsing.parse_positions)
-ORG_BASE = Source("org_base", ("store_id",), parsing.parse_org_base, is_snapshot=True)
+POSITIONS = Source("rep_positions", ("rep_id",), parsing.parse_positions, has_months=False)
+ORG_BASE = Source(
+    "org_base", ("store_id",), parsing.parse_org_base, is_snapshot=True, has_months=False
+)
 REGISTRY = _RegistrySource(
-    "store_registry", ("store_id",), parsing.parse_registry, is_snapshot=True
+    "store_registry", ("store_id",), parsing.parse_registry, is_snapshot=True, has_months=False
 )
 TARGETS = Source(
     "store_targets", ("store_id", "month", "category", "metric"), parsing.parse_targets
@@ -141,40 +168,60 @@ BILLING_EXPORTS = (SUMMARY, BACKLOG, INVOICES)
 SOURCES = (*FEEDS, POSITIONS, ORG_BASE, REGISTRY, TARGETS, *BILLING_EXPORTS)
 
 
-def rejected(parsed: Mapping[Source, DataFrame]) -> DataFrame:
-    """The refused rows of any sources, each with its reason and, if a repeat, the row kept instead.
+def with_standing(parsed: Mapping[Source, DataFrame]) -> dict[Source, DataFrame]:
+    """Each source's rows, all of them, with their ``STANDING``.
 
     All sources are judged in one pass. Contested keys are normally few, and storing them lets Spark
-    see that and broadcast them, instead of shuffling every row to meet them.
+    see that and broadcast them, instead of shuffling every row to meet them. No task gets all the
+    rows of a key, however often it is repeated.
     """
-    claims = stack(
-        source.claims(rows).select(F.lit(source.table).alias("source_table"), *_CLAIM_COLUMNS)
-        for source, rows in parsed.items()
+    claims = {source: rows.withColumns(source.claim()) for source, rows in parsed.items()}
+    every_claim = stack(
+        rows.selectExpr(f"'{source.table}' AS source_table", "key", "variant", "row_id")
+        for source, rows in claims.items()
     )
-    winners = named(kept_row_id="min(row_id)", kept="min_by(variant, row_id)", n_rows="count(*)")
-    key = ["key", "source_table"]
-    claimed = claims.where("key IS NOT NULL").groupBy(*key).agg(*winners)
-    contested = keep(claimed.where("n_rows > 1"), "contested")
-    is_usable = f"outcome = '{parsing.USABLE}'"
-    return (
-        claims.join(contested, key, "left")
-        .where(f"if({is_usable}, variant != kept, row_id = coalesce(kept_row_id, row_id))")
-        .selectExpr(
-            "source_table",
-            "row_id",
-            "source_file",
-            f"if({is_usable}, '{REPEATED_KEY}', outcome) AS reason",
-            f"if({is_usable}, kept_row_id, NULL) AS kept_row_id",
-        )
+    firsts = named(first_row="min(row_id)", kept="min_by(variant, row_id)", n_claims="count(*)")
+    claimed = every_claim.where("key IS NOT NULL").groupBy("key", "source_table").agg(*firsts)
+    contested = keep(claimed.where("n_claims > 1"), "contested")
+    standing = named(
+        kept_row_id="nullif(first_row, row_id)",
+        reason=f"""CASE WHEN variant != kept THEN '{REPEATED_KEY}'
+                        WHEN first_row != row_id THEN NULL
+                        WHEN outcome IN {parsing.FAULTS} THEN outcome END""",
     )
 
+    def judged(source: Source) -> DataFrame:
+        own = contested.where(f"source_table = '{source.table}'")
+        return claims[source].join(own, "key", "left").select(*parsed[source].columns, *standing)
 
-def quarantine(parsed: Mapping[Source, DataFrame], landing: Landing) -> DataFrame:
-    """The rejected rows with their ``raw_cells``."""
-    refused = keep(rejected(parsed), "rejected")
+    return {source: judged(source) for source in parsed}
+
+
+def refusals(judged: Mapping[Source, DataFrame]) -> DataFrame:
+    """The rejected ones among rows with their standing."""
     return stack(
+        rows.where("reason IS NOT NULL").selectExpr(
+            f"'{source.table}' AS source_table", "row_id", "source_file", "reason", "kept_row_id"
+        )
+        for source, rows in judged.items()
+    )
+
+
+def rejected(parsed: Mapping[Source, DataFrame]) -> DataFrame:
+    """The refused rows of any sources, each with its reason and, if a repeat, the row kept."""
+    return refusals(with_standing({s: s.suspects(rows) for s, rows in parsed.items()}))
+
+
+def with_raw_cells(refused: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
+    """Rejected rows with their ``raw_cells``. Only landing tables that have any are ``read``."""
+    tally = Tally(refused, tables="collect_set(source_table)")
+    refused = keep(tally.rows, "rejected")
+    with_cells = (
         refused.where(F.col("source_table") == source.table)
-        .join(landing.read(source.table).drop("source_file"), "row_id")
+        .join(read(source.table).drop("source_file"), "row_id")
         .select(*refused.columns, source.raw_cells().alias("raw_cells"))
-        for source in parsed
+        for source in SOURCES
+        if source.table in tally.values()["tables"]
     )
+    no_rows = refused.limit(0).withColumn("raw_cells", F.lit(None).cast("map<string,string>"))
+    return stack([no_rows, *with_cells])

@@ -1,35 +1,80 @@
-"""Staging: landed extracts to typed tables, a quarantine, and findings on the files."""
+"""Staging: landed extracts to typed tables, a quarantine, and findings on the files.
+
+Every parsed row is stored by month with its standing, displaced ones too. A later run therefore
+parses only the files that changed, judges again only the keys that they hold or held, and writes
+only the months in which a row came, went or changed its standing. When a winner is withdrawn, the
+next row with its key is promoted. The result is always that of staging the same files afresh.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from callcycle.operators import ingest
-from callcycle.operators.ingest import Source
+from callcycle.operators import ingest, parsing
+from callcycle.operators.ingest import STANDING, Source
+from callcycle.plans.manifest import Manifest
+from callcycle.provenance import changed_settings, code_version
 from callcycle.quality import extracts
 from callcycle.quality.findings import enforce, review
-from callcycle.relational import stack
+from callcycle.relational import (
+    MONEY,
+    Tally,
+    named,
+    of_months,
+    row_hash,
+    stack,
+    with_known_months,
+)
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
-from callcycle.sources.landing import Landing
-from callcycle.sources.snapshots import snapshot_files
+from callcycle.sources.landing import FILE_KEY, Landing
 from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
 
+# The code that decides what a landed row is staged as.
+PARSER = """functions operators/ingest.py operators/parsing.py plans/staging.py
+            quality/extracts.py""".split()
+# The folder of footers, undated rows, and sources that have no months.
+_NO_MONTH = "none"
+_REASONS = (*parsing.FAULTS, ingest.REPEATED_KEY)
+
 
 @dataclass(frozen=True)
 class Staged:
-    """What a staging run wrote."""
+    """What staging holds after a run.
+
+    Attributes:
+        actions: How many files that run has ``read``, ``reused``, ``dropped`` and ``ignored``.
+        changed_settings: Which of ``layouts``, ``reader``, ``rules``, ``parser`` and ``sources``
+            differed from those of the run before. Any of them has all files read.
+    """
 
     version: Version
+    actions: Mapping[str, int] = field(default_factory=dict)
+    changed_settings: Collection[str] = ()
+
+    def rows(self, source: Source) -> DataFrame:
+        """Every parsed row of a source, with its standing."""
+        return self.version.read(f"rows/{source.table}")
 
     def accepted(self, source: Source) -> DataFrame:
         """A source's typed rows."""
-        return self.version.read(f"accepted/{source.table}")
+        accepted = _accepted(source, self.rows(source))
+        return with_known_months(accepted, self.digests(source)) if source.has_months else accepted
+
+    def digests(self, source: Source) -> dict[str, str]:
+        """A digest of the accepted rows of each month that has any."""
+        return self.version.notes["digests"].get(source.table, {})
+
+    def files(self) -> DataFrame:
+        """The manifest: each file with its fingerprint, and what the last change did with it."""
+        return self.version.read("files")
 
     def quarantine(self) -> DataFrame:
         """The rejected rows of all staged sources, with file, reason and raw cells."""
@@ -41,8 +86,18 @@ class Staged:
 
     def findings(self) -> DataFrame:
         """Everything that the checks found, rejected rows included."""
-        on_files = [self.version.read("findings")] if "findings" in self.version.schemas else []
-        return stack([*on_files, extracts.reject_findings(self.quarantine())])
+        return _all_findings(self.version.read("findings"), self.quarantine())
+
+    def doubtful_files(self) -> DataFrame:
+        """The extracts that a ``(1)`` copy doubles, and order files that fail their own footer."""
+        live = self.files().where("verdict = 'current'").select(FILE_KEY)
+        original = r"regexp_replace(source_file, r' \(1\)\.csv\z', '.csv') AS source_file"
+        copies = live.where("endswith(source_file, ' (1).csv')")
+        doubled = live.join(copies.selectExpr("source_table", original), FILE_KEY, "left_semi")
+        unbalanced = self.version.read("findings").where(
+            "check = 'control_totals' AND severity = 'fatal' AND source_table = 'order_log'"
+        )
+        return doubled.union(unbalanced.select(FILE_KEY)).distinct()
 
 
 def parse_sources(
@@ -62,61 +117,84 @@ def stage_sources(
     sources: Iterable[Source] = ingest.SOURCES,
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
+    force: bool = False,
 ) -> Staged:
-    """Read, check and stage sources as a new version under ``folder``.
+    """Bring the staging under ``folder`` in line with a landing zone, in one commit.
 
-    By default bad rows are quarantined and findings logged. In strict mode either stops the job
-    before anything is written.
-    """
-    return stage_parsed(landing, folder, parse_sources(landing, sources, rules), rules, strict)
-
-
-def stage_parsed(
-    landing: Landing,
-    folder: str,
-    parsed: Mapping[Source, DataFrame],
-    rules: Rules = DEFAULT_RULES,
-    strict: bool = False,
-) -> Staged:
-    """:func:`stage_sources` for rows that are already parsed."""
-    spark = landing.spark
+    Any files may have been added, replaced or withdrawn. If none was, nothing is written. By
+    default bad rows are quarantined and findings logged. In strict mode either stops the job before
+    anything is written, even if it lies in a file that was staged earlier.
 
-    def file_findings() -> list[DataFrame]:
-        found = list(extracts.source_findings(parsed, rules))
-        for table in (source.table for source in parsed if source.is_snapshot):
-            found.append(extracts.snapshot_findings(snapshot_files(table, landing.read(table))))
-        return found
+    Args:
+        force: Parse every file, even those that haven't changed.
+    """
+    spark, sources, versions = landing.spark, list(sources), Versions(landing.spark, folder)
+    settings = landing.settings() | {
+        "rules": json.loads(rules.to_json()),
+        "parser": code_version(*PARSER),
+        "sources": [source.table for source in sources],
+    }
+    earlier = versions.latest()
+    changed = changed_settings(earlier.notes.get("built_with", {}), settings) if earlier else []
+    if earlier and not changed and not force:
+        base = Staged(earlier)
+        manifest = Manifest(landing, sources, base.files())
+        if not manifest.touched:
+            if strict:
+                enforce(base.findings())
+            return Staged(earlier, manifest.actions)
+        revise = partial(_revision, landing, rules, base, manifest)
+        revisions = concurrently(spark, (partial(revise, source) for source in manifest.touched))
+    else:
+        base, list_files = None, partial(Manifest, landing, sources, None)
+        parse = partial(parse_sources, landing, sources, rules)
+        manifest, parsed = concurrently(spark, [list_files, parse])
+        judged = ingest.with_standing({source: _filed(rows) for source, rows in parsed.items()})
+        revisions = [_Revision(source, rows) for source, rows in judged.items()]
 
+    update = _Update(landing, rules, sources, base, manifest, revisions)
     if strict:
-        rejects = extracts.reject_findings(ingest.quarantine(parsed, landing))
-        enforce(stack([rejects, *file_findings()]))
+        update.enforce()
+    with versions.new(built_with=settings) as version:
+        update.write(version)
+    return Staged(version, manifest.actions, changed)
+
 
-    with Versions(spark, folder).new() as version:
-        staged = Staged(version)
+def successions(before: Staged, after: Staged) -> DataFrame:
+    """The events and orders that files dropped since ``before`` had brought, and their successors.
 
-        def write_accepted(source: Source) -> None:
-            rows = source.accepted(parsed[source])
-            # Sorted files let readers skip months, without the second shuffle that folders need.
-            if "month" in rows.columns:
-                rows = rows.sortWithinPartitions("month")
-            version.write(f"accepted/{source.table}", rows)
+    A row is ``replaced`` if another is now accepted under its key, and otherwise ``removed``.
+    """
 
-        def write_rows_and_profile() -> None:
-            concurrently(spark, (partial(write_accepted, source) for source in parsed))
-            if feeds := {source: parsed[source] for source in ingest.FEEDS if source in parsed}:
-                accepted = {source: staged.accepted(source) for source in feeds}
-                version.write("profile", extracts.file_profile(feeds, accepted))
+    def of(source: Source) -> DataFrame:
+        value = "order_total" if source is ingest.ORDERS else "NULL"
+        current = after.files().where(f"verdict = 'current' AND source_table = '{source.table}'")
+        lost = ingest.winners(before.rows(source)).join(current, "source_file", "left_anti")
+        heir = named(new_row_id="row_id", new_source_file="source_file", new_value=value)
+        heirs = ingest.winners(after.rows(source)).select(*source.key, *heir)
+        return lost.join(heirs, list(source.key), "left").selectExpr(
+            f"'{source.table}' AS source_table",
+            *("row_id", "source_file", "month"),
+            "if(new_row_id IS NULL, 'removed', 'replaced') AS action",
+            *("new_row_id", "new_source_file"),
+            f"cast(coalesce(new_value, 0) - {value} AS {MONEY}) AS value_change",
+        )
 
-        def write_findings() -> None:
-            if found := file_findings():
-                version.write("findings", stack(found))
+    return stack(map(of, (ingest.CHECKINS, ingest.ORDERS)))
 
-        def write_quarantine() -> None:
-            version.write("quarantine", ingest.quarantine(parsed, landing))
 
-        concurrently(spark, [write_rows_and_profile, write_findings, write_quarantine])
-        version.notes["findings"] = review(staged.findings(), strict=False)
-    return staged
+def file_restatements(before: Staged, after: Staged) -> DataFrame:
+    """Per plan, check-in and order file, its accepted rows and order value on both sides."""
+    sides = stack(
+        staged.accepted(source).selectExpr("*", f"'{source.table}' source_table", f"'{side}' side")
+        for side, staged in {"old": before, "new": after}.items()
+        for source in ingest.FEEDS
+    )
+    value = "cast(if(source_table = 'order_log', sum(if(side = '{}', order_total, 0)), NULL) AS {})"
+    return sides.groupBy(*FILE_KEY).agg(
+        *named(old_rows="count_if(side = 'old')", new_rows="count_if(side = 'new')"),
+        *named(old_value=value.format("old", MONEY), new_value=value.format("new", MONEY)),
+    )
 
 
 def quarantine_sources(
@@ -126,10 +204,219 @@ def quarantine_sources(
 
     In strict mode the job then fails if there is any row in it.
     """
-    parsed = {source: source.parsed(landing, rules) for source in ingest.SOURCES}
+    refused = ingest.rejected({source: source.parsed(landing, rules) for source in ingest.SOURCES})
     with Versions(landing.spark, folder).new() as version:
-        version.write("quarantine", ingest.quarantine(parsed, landing))
+        version.write("quarantine", ingest.with_raw_cells(refused, landing.read))
     quarantine = Staged(version).quarantine()
     if strict:
         enforce(extracts.reject_findings(quarantine))
     return quarantine
+
+
+@dataclass(frozen=True)
+class _Revision:
+    """The new rows of some of a source's months, or of all.
+
+    Attributes:
+        files: The files with a row that came, went or changed its standing.
+        only_arrivals: Whether no row of an unchanged file changed its standing.
+    """
+
+    source: Source
+    rows: DataFrame
+    months: Collection[str] | None = None
+    files: DataFrame | None = None
+    only_arrivals: bool = False
+
+    def of_its_files(self, rows: DataFrame) -> DataFrame:
+        """Of the source's whole rows, those of the affected files."""
+        nearby = of_months(rows, self.months) if self.only_arrivals else rows
+        if self.files is None:
+            return nearby
+        return nearby.join(self.files, "source_file", "left_semi").select(rows.columns)
+
+
+def _revision(
+    landing: Landing, rules: Rules, base: Staged, manifest: Manifest, source: Source
+) -> _Revision:
+    """Parse a source's changed files, and judge their keys, old and new, among the stored rows."""
+    differing, since = manifest.differing(source), manifest.stored_since(source)
+
+    def to_read(raw: DataFrame) -> DataFrame:
+        wanted = raw.join(differing.where("action = 'read'"), "source_file", "left_semi")
+        return wanted.limit(0) if since is None else wanted
+
+    raw = landing.read_for_parsing(source.table, to_read, since or 0)
+    parsed = Tally(_filed(source.parse(raw, rules)), months="collect_set(month)")
+    arrived, stored = keep(parsed.rows, source.table), base.rows(source)
+    held = base.version.read("file_months").join(differing, FILE_KEY, "left_semi")
+    months = {*parsed.values()["months"], *held.selectExpr("collect_set(month)").first()[0]}
+
+    gone = of_months(stored, months).join(differing, "source_file", "left_semi")
+    keys = keep(stack([gone, arrived]).select(*source.key).distinct(), "touched_keys")
+    staying = stored.join(differing, "source_file", "left_anti")
+    within_reach = staying if source.key_spans_months else of_months(staying, months)
+    rivals = keep(within_reach.join(keys, list(source.key), "left_semi"), "rivals")
+    contest = stack([arrived, rivals.withColumn("before", F.struct(*STANDING)).drop(*STANDING)])
+    judged = ingest.with_standing({source: contest})[source]
+
+    tally = Tally(
+        judged.where(~F.col("before").eqNullSafe(F.struct(*STANDING))),
+        months="collect_set(month)",
+        n_moved="count(before)",
+    )
+    changed = keep(tally.rows, "changed_rows")
+    months.update(tally.values()["months"])
+    moved = changed.where("before IS NOT NULL")
+    unmoved = of_months(staying, months).join(moved, "row_id", "left_anti")
+    files = stack([differing, moved.withColumn("source_table", F.lit(source.table))])
+    return _Revision(
+        source,
+        stack([unmoved, changed]).select(stored.columns),
+        months,
+        keep(files.select(FILE_KEY).distinct(), "affected_files"),
+        only_arrivals=not tally.values()["n_moved"],
+    )
+
+
+class _Update:
+    """Revised rows, and the tables about files that follow from them.
+
+    Those tables are renewed file by file, so unaffected files are neither profiled nor checked
+    again. Their methods take each source's whole rows, as they are about to be or as stored.
+    """
+
+    def __init__(
+        self,
+        landing: Landing,
+        rules: Rules,
+        sources: list[Source],
+        base: Staged | None,
+        manifest: Manifest,
+        revisions: list[_Revision],
+    ):
+        self._landing, self._rules, self._sources = landing, rules, sources
+        self._base, self._manifest = base, manifest
+        self._revisions = {revision.source: revision for revision in revisions}
+
+    def enforce(self) -> None:
+        rows = {source: self._rows_to_be(source) for source in self._sources}
+        on_files = self._findings(rows, self._file_months(rows))
+        enforce(_all_findings(on_files, self._quarantine(rows)))
+
+    def write(self, version: Version) -> None:
+        staged, spark = Staged(version), version.spark
+        writes = [partial(self._write_rows, version, source) for source in self._sources]
+        writes.append(partial(version.write, "files", self._manifest.files))
+        rows = dict(zip(self._sources, concurrently(spark, writes)))
+        writes = [self._write_findings, self._write_quarantine, self._write_profile]
+        concurrently(spark, (partial(write, version, rows) for write in writes))
+        version.notes["findings"] = review(staged.findings(), strict=False)
+
+    def _rows_to_be(self, source: Source) -> DataFrame:
+        if source not in self._revisions:
+            return self._base.rows(source)
+        revision = self._revisions[source]
+        if not self._base:
+            return revision.rows
+        kept = self._base.rows(source).where(~F.col("month").isin(sorted(revision.months)))
+        return stack([revision.rows, kept])
+
+    def _write_rows(self, version: Version, source: Source) -> DataFrame:
+        name, revision = f"rows/{source.table}", self._revisions.get(source)
+        if revision:
+            version.write(name, revision.rows, ["month"])
+        if self._base:
+            kept = self._base.version.folders(name).keys() - (revision.months if revision else ())
+            version.carry_over(name, self._base.version, kept)
+        return version.read(name)
+
+    def _write_findings(self, version: Version, rows: extracts.Parsed) -> None:
+        version.write("file_months", self._file_months(rows))
+        file_months = version.read("file_months")
+        sums = file_months.dropna().groupBy("source_table", "month").sum("digest")
+        write = partial(version.write, "findings", self._findings(rows, file_months))
+        digests = version.notes["digests"] = {}
+        for table, month, digest in concurrently(version.spark, [sums.collect, write])[0]:
+            digests.setdefault(table, {})[month] = str(digest)
+
+    def _write_quarantine(self, version: Version, rows: extracts.Parsed) -> None:
+        counts = {
+            f"{table} {reason}": f"count_if(source_table = '{table}' AND reason = '{reason}')"
+            for table in (source.table for source in self._sources)
+            for reason in _REASONS
+        }
+        tally = Tally(self._quarantine(rows), **counts)
+        version.write("quarantine", tally.rows)
+        version.notes["rejected"] = [[*case.split(), n] for case, n in tally.values().items() if n]
+
+    def _write_profile(self, version: Version, rows: extracts.Parsed) -> None:
+        if set(ingest.FEEDS) & set(self._sources):
+            feeds = {s: r for s, r in self._of_affected_files(rows).items() if s in ingest.FEEDS}
+            fresh = [extracts.file_profile(*_as_parsed_and_accepted(feeds))] if feeds else []
+            version.write("profile", self._renewed("profile", fresh))
+
+    def _file_months(self, rows: extracts.Parsed) -> DataFrame:
+        """Each file's months, with their data rows and a digest of the accepted ones."""
+
+        def hashed(source: Source, rows: DataFrame) -> DataFrame:
+            digest = F.when(F.expr(ingest.IS_WINNER), row_hash(rows.columns))
+            labels = named(source_table=F.lit(source.table), digest=digest)
+            return rows.select("source_file", "month", "outcome", *labels)
+
+        hashes = stack(hashed(*entry) for entry in self._of_affected_files(rows).items())
+        sums = named(n_rows=f"count_if(outcome != '{parsing.FOOTER}')", digest="sum(digest)")
+        return self._renewed("file_months", [hashes.groupBy(*FILE_KEY, "month").agg(*sums)])
+
+    def _findings(self, rows: extracts.Parsed, file_months: DataFrame) -> DataFrame:
+        affected, _ = _as_parsed_and_accepted(self._of_affected_files(rows))
+        dated = file_months.where(f"month != '{_NO_MONTH}'")
+        fresh = [
+            extracts.snapshot_findings(self._manifest.files.select(*FILE_KEY, "verdict")),
+            *extracts.findings_within_files(affected, self._rules),
+            *extracts.findings_across_files(*_as_parsed_and_accepted(rows), dated),
+        ]
+        placed = stack([*fresh, self._manifest.files.select(FILE_KEY).limit(0)])
+        return self._renewed("findings", [placed])
+
+    def _quarantine(self, rows: extracts.Parsed) -> DataFrame:
+        since = {
+            source.table: self._manifest.stored_since(source) or 0
+            for source, revision in self._revisions.items()
+            if revision.only_arrivals
+        }
+        refused = ingest.refusals(self._of_affected_files(rows))
+        fresh = ingest.with_raw_cells(refused, lambda t: self._landing.read(t, since.get(t, 0)))
+        return self._renewed("quarantine", [fresh])
+
+    def _of_affected_files(self, rows: extracts.Parsed) -> dict[Source, DataFrame]:
+        return {s: revision.of_its_files(rows[s]) for s, revision in self._revisions.items()}
+
+    def _renewed(self, name: str, fresh: list[DataFrame]) -> DataFrame:
+        """Fresh rows, and the earlier table's rows about the files that aren't affected."""
+        if not self._base:
+            return stack(fresh)
+        earlier = self._base.version.read(name).where("source_file IS NOT NULL")
+        affected = stack(revision.files for revision in self._revisions.values())
+        unaffected = earlier.join(affected, FILE_KEY, "left_anti")
+        return stack([unaffected, *fresh]).select(earlier.columns)
+
+
+def _filed(parsed: DataFrame) -> DataFrame:
+    """Parsed rows with the month folder that they are stored in."""
+    month = ["month"] if "month" in parsed.columns else []
+    return parsed.withColumn("month", F.coalesce(*month, F.lit(_NO_MONTH)))
+
+
+def _accepted(source: Source, rows: DataFrame) -> DataFrame:
+    return source.standing(rows if source.has_months else rows.drop("month"))
+
+
+def _as_parsed_and_accepted(stored: extracts.Parsed) -> tuple[extracts.Parsed, extracts.Parsed]:
+    month = F.expr(f"nullif(month, '{_NO_MONTH}')")
+    parsed = {source: rows.withColumn("month", month) for source, rows in stored.items()}
+    return parsed, {source: _accepted(source, rows) for source, rows in stored.items()}
+
+
+def _all_findings(on_files: DataFrame, quarantine: DataFrame) -> DataFrame:
+    return stack([extracts.reject_findings(quarantine), on_files.drop(*FILE_KEY)])

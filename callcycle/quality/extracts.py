@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from callcycle.operators.parsing import CONTROL_MEASURES
 from callcycle.quality.findings import FATAL, WARNING, as_findings
 from callcycle.relational import MONEY, first_per_key, money_sum, named, stack
 from callcycle.rules import DEFAULT_RULES, EVENT_KINDS, Rules
+from callcycle.sources.landing import FILE_KEY
 from callcycle.storage.scratch import keep
 
 Parsed = Mapping[Source, DataFrame]
@@ -34,7 +35,9 @@ def _tagged(source: Source, rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr(f"'{source.table}' AS source_table", "source_file", *columns)
 
 
-def unexpected_values(parsed: Parsed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def unexpected_values(
+    parsed: Parsed, rules: Rules = DEFAULT_RULES, per: Sequence[str] = ("source_table",)
+) -> DataFrame:
     """Each value outside its source's closed list, with the number of rows that have it."""
     domains = {
         ingest.CHECKINS: ("kind", EVENT_KINDS, FATAL),
@@ -49,8 +52,8 @@ def unexpected_values(parsed: Parsed, rules: Rules = DEFAULT_RULES) -> DataFrame
         return _tagged(source, strays, f"{column} AS found_value", f"'{severity}' AS severity")
 
     values = stack(outside(*pair) for pair in parsed.items()).where("found_value IS NOT NULL")
-    counts = values.groupBy("source_table", "found_value", "severity").count()
-    return counts.selectExpr("source_table", "found_value", "count AS n_rows", "severity")
+    counts = values.groupBy(*per, "found_value", "severity").count()
+    return counts.selectExpr(*per, "found_value", "count AS n_rows", "severity")
 
 
 def control_totals(parsed: Parsed, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -88,20 +91,21 @@ def control_totals(parsed: Parsed, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def control_total_findings(totals: DataFrame) -> DataFrame:
+def control_total_findings(totals: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """A footer that is wrong is fatal; one that is absent only warns."""
     severity = F.when(F.col("verdict") == "no_footer", WARNING).otherwise(FATAL)
-    return as_findings(totals.where("verdict != 'ok'"), "control_totals", "source_file", severity)
+    wrong = totals.where("verdict != 'ok'")
+    return as_findings(wrong, "control_totals", "source_file", severity, kept)
 
 
 def month_clashes(parsed: Parsed) -> DataFrame:
     """Months that a branch delivered in two files, and plan files that hold several months."""
     rows = stack(_tagged(s, rows.where(f"NOT {_IS_FOOTER}"), "month") for s, rows in parsed.items())
-    file_months = (
-        rows.groupBy("source_table", "source_file", "month")
-        .agg(*named(n_rows="count(month)", branch=paths.branch("source_file")))
-        .where("n_rows > 0")
-    )
+    return _clashes_among(rows.groupBy(*FILE_KEY, "month").agg(*named(n_rows="count(month)")))
+
+
+def _clashes_among(file_months: DataFrame) -> DataFrame:
+    file_months = file_months.where("n_rows > 0").withColumn("branch", paths.branch("source_file"))
     # These windows run over one row per file and month, not over the files' rows.
     files_with_month = F.count("*").over(Window.partitionBy("source_table", "branch", "month"))
     months_in_file = F.count("*").over(Window.partitionBy("source_table", "source_file"))
@@ -215,7 +219,10 @@ def billing_folder_findings(folders: DataFrame) -> DataFrame:
 
 
 def file_profile(parsed: Parsed, accepted: Parsed) -> DataFrame:
-    """Every row of each plan, check-in or order file, counted as dropped, rejected or kept."""
+    """Every row of each plan, check-in or order file, counted as dropped, rejected or kept.
+
+    Unless the parsed rows have their standing, they must be those of all files.
+    """
 
     def roles(source: Source, rows: DataFrame) -> Iterator[DataFrame]:
         value = "order_total" if source is ingest.ORDERS else f"cast(NULL AS {MONEY})"
@@ -224,8 +231,12 @@ def file_profile(parsed: Parsed, accepted: Parsed) -> DataFrame:
         yield _tagged(source, accepted[source], "'kept' AS role", *details)
         if source is ingest.CHECKINS:
             # Check-in lines lose their repeats before they are judged; other rows after.
-            unusable = first_per_key(rows.where(f"outcome != '{parsing.USABLE}'"), source.key)
-            yield _tagged(source, unusable, "'set_aside' AS role", "outcome")
+            unusable = rows.where(f"outcome != '{parsing.USABLE}'")
+            if "kept_row_id" in rows.columns:
+                firsts = unusable.where("kept_row_id IS NULL")
+            else:
+                firsts = first_per_key(unusable, source.key)
+            yield _tagged(source, firsts, "'set_aside' AS role", "outcome")
 
     counts = named(
         rows_read="count_if(role = 'read')",
@@ -255,24 +266,34 @@ def reject_findings(quarantine: DataFrame) -> DataFrame:
     return as_findings(quarantine.withColumn("raw_cells", public), "rejected_rows", "source_file")
 
 
-def source_findings(parsed: Parsed, rules: Rules = DEFAULT_RULES) -> Iterator[DataFrame]:
-    """The findings of every check in this module that applies to these sources."""
+def findings_within_files(parsed: Parsed, rules: Rules = DEFAULT_RULES) -> Iterator[DataFrame]:
+    """The findings that depend on nothing but one file, each with that file's ``FILE_KEY``."""
+    if listed := _among(parsed, LISTED_SOURCES):
+        unexpected = unexpected_values(listed, rules, per=FILE_KEY)
+        yield as_findings(unexpected, "domains", "source_file", F.col("severity"), FILE_KEY)
+    if totalled := _among(parsed, TOTALLED_SOURCES):
+        yield control_total_findings(control_totals(totalled, rules), FILE_KEY)
+    if ingest.TARGETS in parsed:
+        useless = _tagged(ingest.TARGETS, files_without_revenue(parsed[ingest.TARGETS]), "n_rows")
+        yield as_findings(useless, "no_revenue_targets", "source_file", kept=FILE_KEY)
 
-    def among(sources: Iterable[Source]) -> Parsed:
-        return {source: parsed[source] for source in sources if source in parsed}
 
-    if listed := among(LISTED_SOURCES):
-        unexpected = unexpected_values(listed, rules)
-        yield as_findings(unexpected, "domains", "source_table", F.col("severity"))
-    if totalled := among(TOTALLED_SOURCES):
-        yield control_total_findings(control_totals(totalled, rules))
-    if monthly := among(MONTHLY_SOURCES):
-        yield month_clash_findings(month_clashes(monthly))
-    if len(among(ingest.BILLING_EXPORTS)) == len(ingest.BILLING_EXPORTS):
+def findings_across_files(
+    parsed: Parsed, accepted: Parsed, file_months: DataFrame
+) -> Iterator[DataFrame]:
+    """The findings that one file can raise against another.
+
+    Args:
+        file_months: Each file's ``n_rows`` per month, so that the feeds' rows needn't be read.
+    """
+    monthly = F.col("source_table").isin([source.table for source in MONTHLY_SOURCES])
+    yield month_clash_findings(_clashes_among(file_months.where(monthly)))
+    if len(_among(parsed, ingest.BILLING_EXPORTS)) == len(ingest.BILLING_EXPORTS):
         yield billing_folder_findings(billing_folders(parsed))
     for source, conflicts in ((ingest.PLAN, rep_conflicts), (ingest.ORG_BASE, org_name_conflicts)):
-        if source in parsed:
-            yield as_findings(conflicts(source.accepted(parsed[source])), "dependencies", "code")
-    if ingest.TARGETS in parsed:
-        useless = files_without_revenue(parsed[ingest.TARGETS])
-        yield as_findings(useless, "no_revenue_targets", "source_file")
+        if source in accepted:
+            yield as_findings(conflicts(accepted[source]), "dependencies", "code")
+
+
+def _among(parsed: Parsed, sources: Iterable[Source]) -> Parsed:
+    return {source: parsed[source] for source in sources if source in parsed}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,17 @@ log = logging.getLogger(__name__)
 
 
 def as_findings(
-    rows: DataFrame, check: str, subject: str, severity: Column | str = FATAL
+    rows: DataFrame,
+    check: str,
+    subject: str,
+    severity: Column | str = FATAL,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """Offending rows as ``check``, ``severity``, ``subject`` and ``detail`` (the row as JSON).
 
     Args:
         subject: SQL for what a row is about, such as its file or rep.
+        kept: Columns of the rows to keep beside those four.
     """
     return rows.select(
         *named(
@@ -30,7 +36,8 @@ def as_findings(
             severity=F.lit(severity),
             subject=f"string({subject})",
             detail="to_json(struct(*))",
-        )
+        ),
+        *kept,
     )
 
 
