@@ -13,18 +13,15 @@ from callcycle.operators import ingest
 from callcycle.plans.model import Model
 from callcycle.quality import billing, exceptions, extracts, organisation
 from callcycle.quality.findings import FATAL, WARNING, as_findings, review
-from callcycle.relational import stack
+from callcycle.relational import Tally, local_table, named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.sources.landing import SIDE_TABLES, Landing
 from callcycle.sources.listing import branch_deliveries
+from callcycle.storage.lists import read_lines, write_list
 from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
 
-_VISIT_LIST_COLUMNS = """
-    visit_date login user_name store_id store_name n_checkins n_checkouts n_pairs minutes
-    first_event last_event login_rep_id owner_rep_id
-""".split()
 _SUMMARY_LABELS = "store_name banner city n1_label n2_label n3_label n4_label".split()
 
 
@@ -49,40 +46,71 @@ def delivery_findings(deliveries: DataFrame) -> DataFrame:
     return as_findings(deliveries.where("verdict != 'ok'"), "deliveries", "branch", severity)
 
 
-def write_lists(version: Version, lists: Mapping[str, DataFrame]) -> None:
-    """Write CSV lists side by side. Empty ones are written too, so that none looks forgotten."""
-    writes = (partial(version.write_list, f"lists/{name}", rows) for name, rows in lists.items())
-    concurrently(version.spark, writes)
+def write_lists(version: Version, lists: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Write CSV lists side by side, and return their lengths.
 
+    Empty ones are written too, so that none looks forgotten.
+    """
 
-def exception_lists(model: Model) -> dict[str, DataFrame]:
-    """The exception lists of visits, logins, reps and orders, by file name."""
-    suspicious = exceptions.visit_exceptions(model.fact_visit, model.dim_store, model.rules)
-    visits = keep(suspicious.select("reason", *_VISIT_LIST_COLUMNS), "visit_exceptions")
-    return {
-        **{
-            f"visits_{reason}": visits.where(F.col("reason") == reason).drop("reason")
-            for reason in exceptions.visit_reasons(model.rules)
-        },
-        "unmapped_logins": exceptions.unmapped_logins(model.fact_visit),
-        "reps_without_checkins": exceptions.reps_without_checkins(model.dim_rep),
-        "orders_outside_window": exceptions.orders_outside_window(model.fact_order),
-    }
+    def write(name: str, rows: DataFrame) -> tuple[str, int]:
+        tally = Tally(rows, n_rows="count(*)")
+        write_list(tally.rows, f"{version.path}/lists/{name}")
+        return name, tally.values()["n_rows"]
+
+    return dict(concurrently(version.spark, (partial(write, *entry) for entry in lists.items())))
 
 
 def write_quality_report(model: Model, version: Version) -> DataFrame:
-    """Write the quality metrics and the exception lists, and return the metrics."""
+    """Write the lists of visits, logins, reps and orders, and write and return the quality metrics.
 
-    def write_metrics() -> None:
-        metrics = exceptions.quality_metrics(
-            model.fact_visit, model.fact_order, model.store_month, model.dim_rep, model.rules
-        )
-        version.write("quality_metrics", metrics)
+    Visits and orders are measured as they pass into their lists, so neither fact is read for that.
+    """
 
-    concurrently(model.spark, [write_metrics, lambda: write_lists(version, exception_lists(model))])
+    def visits() -> dict:
+        named_visits = exceptions.with_store_names(model.fact_visit, model.dim_store)
+        tally = Tally(named_visits, **exceptions.visit_metrics(model.rules))
+        suspicious = exceptions.per_reason(tally.rows, model.rules)
+        listed = keep(suspicious.select(exceptions.VISIT_COLUMNS), "visit_exceptions")
+        reasons = exceptions.visit_reasons(model.rules)
+        write_lists(version, {f"visits_{r}": listed.where(f"reason = '{r}'") for r in reasons})
+        return tally.values()
+
+    def others() -> dict:
+        orders = Tally(model.fact_order, **exceptions.ORDER_METRICS)
+        lists = {
+            "unmapped_logins": exceptions.unmapped_logins(model.fact_visit),
+            "reps_without_checkins": model.dim_rep.where("NOT uses_app"),
+            "orders_outside_window": exceptions.orders_outside_window(orders.rows),
+        }
+        return write_lists(version, lists) | orders.values()
+
+    def stores() -> dict:
+        return model.store_month.agg(*named(**exceptions.STORE_METRICS)).first().asDict()
+
+    parts = concurrently(model.spark, [visits, others, stores])
+    metrics = [metric for part in parts for metric in part.items()]
+    report = local_table(model.spark, metrics, "metric string, metric_value double")
+    version.write("quality_metrics", report.coalesce(1))
     return version.read("quality_metrics")
 
 
+def export_exception_lists(model: Model, folder: str) -> DataFrame:
+    """Write all twelve exception lists as a new version, and return their lines as read back.
+
+    A list's header is returned once, however many files the list takes.
+    """
+    with Versions(model.spark, folder).new() as version:
+        writes = [
+            lambda: write_quality_report(model, version),
+            lambda: write_lists(version, ownership_lists(model) | billing_lists(model)),
+        ]
+        concurrently(model.spark, writes)
+    name = r"regexp_extract(file_path, r'\A(?:visits_)?([^/]*)') AS list_name"
+    lines = read_lines(model.spark, f"{version.path}/lists")
+    lines = keep(lines.selectExpr(name, "csv_line", "is_header"), "list_lines")
+    return lines.where("is_header").distinct().union(lines.where("NOT is_header"))
+
+
 def build_quality_report(model: Model, folder: str) -> DataFrame:
     """Replace the quality report and all its lists with a new version, and return the metrics."""
     with Versions(model.spark, folder).new() as version:
@@ -97,6 +125,11 @@ def list_owner_mismatches(model: Model, folder: str) -> DataFrame:
     return mismatches
 
 
+def ownership_lists(model: Model) -> dict[str, DataFrame]:
+    """The list of stores that plan and hierarchy give to different reps, by file name."""
+    return {"owner_mismatches": organisation.owner_mismatches(model.plan, model.org_base)}
+
+
 def billing_lists(model: Model) -> dict[str, DataFrame]:
     """The lists of billing disagreements, by file name."""
     return {

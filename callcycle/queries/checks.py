@@ -25,8 +25,8 @@ def visit_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """Visits that are unpaired, too short, too long, off plan, on a day off or by another rep."""
     model = Model.from_landing(spark, folder, details=STORE_NAMES)
     model.share(*VISITS, "plan", "dim_store")
-    columns = "login store_id visit_date reason store_name minutes login_rep_id owner_rep_id"
-    return exceptions.visit_exceptions(model.fact_visit, model.dim_store).select(columns.split())
+    listed = exceptions.visit_exceptions(model.fact_visit, model.dim_store)
+    return listed.select(exceptions.VISIT_COLUMNS)
 
 
 def unmapped_logins(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,13 +47,24 @@ def orders_outside_window(spark: SparkSession, folder: str) -> DataFrame:
     return exceptions.orders_outside_window(model.fact_order)
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all exception lists, and return the quality metrics."""
+def _model_for_lists(spark: SparkSession, folder: str, *also_shared: str) -> Model:
     model = Model.from_landing(spark, folder, details=[*STORE_NAMES, "user_name", "order_id"])
-    model.share(*VISITS, "plan", "org_base", "orders", "fact_visit", "dim_store", "dim_rep")
+    shared = (*VISITS, "plan", "org_base", "orders", "fact_visit", "dim_store", "dim_rep")
+    return model.share(*shared, *also_shared)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the lists of visits, logins, reps and orders, and return the quality metrics."""
+    model = _model_for_lists(spark, folder)
     return reviews.build_quality_report(model, scratch_folder(spark, "quality"))
 
 
+def export_exception_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all twelve exception lists as CSV for spreadsheets, and return the lines written."""
+    model = _model_for_lists(spark, folder, "summary", "targets", "positions")
+    return reviews.export_exception_lists(model, scratch_folder(spark, "lists"))
+
+
 def check_org(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Reps and logins on which positions, hierarchy, plan and check-ins disagree."""
     model = Model.from_landing(spark, folder, details=["supervisor"], timed=False)

@@ -27,7 +27,7 @@ def _if_like(text: str, pattern: str, value: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {value} END"
 
 
-# How a cell is read; @ stands for the column.
+# How a cell is read or written; @ stands for the column.
 SHORTHANDS = {
     "trimmed": _TRIMMED,
     "as_text": _unless_placeholder(f"upper({_SPACED})"),
@@ -47,6 +47,9 @@ SHORTHANDS = {
     ),
     "folded": f"upper(strip_accents({_SPACED}))",
     "is_live": "NOT contains(@, '/_versions/')",
+    "csv_text": """if(regexp_matches(@, '[;"]'), '"' || replace(@, '"', '""') || '"', @)""",
+    "csv_number": "replace(@::DECIMAL(38,4)::VARCHAR, '.', ',')",
+    "csv_flag": "CASE WHEN @ THEN 'True' WHEN NOT @ THEN 'False' END",
 }
 
 

@@ -15,6 +15,7 @@ from callcycle.plans import reports
 from callcycle.plans.model import Model
 from callcycle.quality import audits
 from callcycle.sources.landing import Landing
+from callcycle.storage.lists import BYTE_ORDER_MARK
 from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Versions
 from tests.builders import IN, event, five_stores, order, placed, planned, position, registered
@@ -145,7 +146,7 @@ def test_store_lists_are_written_in_order(spark, landing, tmp_path, any_group_si
         "4;'-;101;09/10/2026;upcoming;70,00",
     ]
     folder = tmp_path / "lists/version=1/store_lists/view_level=N3/view_code=2110"
-    assert text_lines(folder) == [";".join(store_lists.EXPORT_FIELDS), *lines]
+    assert text_lines(folder) == [BYTE_ORDER_MARK + ";".join(store_lists.EXPORT_FIELDS), *lines]
     returned = listed.where("view_code = '2110'").withColumn("line", store_lists.export_line())
     assert rows(returned, "list_no line") == list(enumerate(lines, start=1))
 
