@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Collection
 from datetime import UTC, datetime
@@ -15,19 +14,21 @@ from callcycle.operators import facts, kpis
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.org import with_managers
 from callcycle.operators.visits import store_visits
+from callcycle.plans.digests import ALL, Digests, differing, month_digests
 from callcycle.plans.model import Model
 from callcycle.quality import integrity
 from callcycle.quality.findings import enforce
-from callcycle.relational import MONEY, local_table, named, row_hash, stack, sum_measures
+from callcycle.relational import MONEY, local_table, named, of_months, stack, sum_measures
 from callcycle.session import concurrently
 from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
 
 MONTHLY_TABLES = "fact_plan fact_visit fact_order dim_calendar store_month rep_daily".split()
 TIMELESS_TABLES = "dim_store dim_rep dim_view".split()
+TABLES = MONTHLY_TABLES + TIMELESS_TABLES
 # The inputs whose rows decide each table's. The small dimensions are judged on their own rows.
 _INPUTS = {
-    "fact_plan": ["fact_plan"],
+    "fact_plan": ["plan", "named_chains"],
     "fact_visit": ["plan", "events", "positions"],
     "fact_order": ["plan", "orders"],
     "dim_calendar": ["plan"],
@@ -35,8 +36,7 @@ _INPUTS = {
     "rep_daily": ["plan", "events", "orders", "positions"],
     **{name: [name] for name in TIMELESS_TABLES},
 }
-_MODEL_INPUTS = ["plan", "events", "orders", "positions", "fact_plan", *TIMELESS_TABLES]
-_ALL = "ALL"
+_ALL_INPUTS = sorted({name for names in _INPUTS.values() for name in names})
 _SIDES = ("old", "new")
 
 
@@ -50,14 +50,10 @@ def conservation(model: Model, months: Collection[str] | None = None) -> DataFra
     sources = (model.plan, model.events, model.orders)
     made = (model.fact_plan, model.fact_visit, model.fact_order)
     if months is not None:
-        sources, made = (tuple(_of_months(t, months) for t in side) for side in (sources, made))
+        sources, made = (tuple(of_months(t, months) for t in side) for side in (sources, made))
     return integrity.conservation(sources, made, model.dim_store)
 
 
-def _of_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
-    return rows.where(F.col("month").isin(sorted(months)))
-
-
 def additivity(model: Model) -> DataFrame:
     """The model's KPIs per level and per day measured against its month totals."""
     due = kpis.due_stores(model.plan, model.visit_months, model.months, model.rules)
@@ -79,90 +75,97 @@ def prove_additivity(model: Model) -> None:
 class Update:
     """What must be written to turn an earlier version of the nine tables into a model's.
 
-    Each month of each table is signed with digests of the very rows that it is made from, and with
-    the rules. A month whose signature stands is not rebuilt, and its visits aren't paired again.
+    Each month of each table is signed with digests of the very rows that it is made from, the rules
+    and the code. A month whose signature stands is not rebuilt, and its visits aren't paired again.
+    A rebuilt month is only written if its rows come out differently.
     """
 
-    def __init__(self, model: Model, earlier: Version | None):
-        self._model = model
+    def __init__(self, model: Model, earlier: Version | None, digests: Digests | None = None):
+        self._model, self._digests = model, digests or Digests(model)
         self._earlier = earlier if earlier and "signatures" in earlier.notes else None
         model.build_with(fact_visit=self._fact_visit, visits=lambda _: model.fact_visit)
 
-    @cached_property
-    def digests(self) -> dict[str, dict[str, str]]:
-        """For each input, a digest per month, or under ``ALL`` if it has no months."""
-        model = self._model
-        names = model.dim_store.select("store_id", "store_name")
-        inputs = {name: getattr(model, name) for name in _MODEL_INPUTS}
-        inputs["planned_names"] = model.plan.select(STORE_MONTH).join(names, "store_id")
-        hashes = stack(
-            rows.select(
-                *named(
-                    name=F.lit(name),
-                    month="month" if "month" in rows.columns else F.lit(_ALL),
-                    hash=row_hash(rows.columns),
-                )
-            )
-            for name, rows in inputs.items()
-        )
-        found = {name: {} for name in inputs}
-        for name, month, digest in hashes.groupBy("name", "month").sum("hash").collect():
-            found[name][month] = str(digest)
-        return found
-
     def stale(self, table: str) -> set[str]:
         """The table's months that are new, changed or gone; ``ALL`` for a changed dimension."""
         before = self._earlier.notes["signatures"][table] if self._earlier else {}
-        return {month for month, _ in self._signatures(table).items() ^ before.items()}
+        return differing(self._signatures[table], before)
 
     def prove(self) -> None:
         """Stop the job unless the months about to be written neither lose nor multiply anything."""
-        months = set().union(*map(self.stale, MONTHLY_TABLES))
+        months = self._stale_months() if self._earlier else None
         enforce(integrity.mismatch_findings(conservation(self._model, months), "conservation"))
 
     def write(self, version: Version) -> None:
-        """Write what is stale, stamped with the version's run id, and carry the rest over."""
-
-        def write_table(table: str) -> None:
-            name, stale, monthly = f"curated/{table}", self.stale(table), table in MONTHLY_TABLES
-            if stale or not self._earlier:
-                rows = getattr(self._model, table).withColumn("run_id", run_id)
-                if monthly:
-                    version.write(name, _of_months(rows, stale), ["month"])
-                else:
-                    version.write(name, rows)
-            if self._earlier and (monthly or not stale):
-                kept = self._signatures(table).keys() - stale
-                version.carry_over(name, self._earlier, kept if monthly else None)
-
-        run_id = F.lit(version.notes["run_id"])
-        signatures = {table: self._signatures(table) for table in _INPUTS}
-        version.notes.update(digests=self.digests, signatures=signatures)
-        concurrently(version.spark, (partial(write_table, table) for table in _INPUTS))
-
-    def _signatures(self, table: str) -> dict[str, str]:
-        rules = self._model.rules.fingerprint()
-        inputs = [self.digests[name] for name in _INPUTS[table]]
-        months = set().union(*inputs) - {_ALL} if table in MONTHLY_TABLES else {_ALL}
-
-        def signature(month: str) -> str:
-            digests = [found.get(month) or found.get(_ALL) for found in inputs]
-            return hashlib.sha256(f"{rules} {digests}".encode()).hexdigest()
-
-        return {month: signature(month) for month in months}
+        """Write what changed, stamped with the version's run id, and carry the rest over."""
+        part = self._model
+        if self._earlier:
+            part = part.of_months(self._stale_months()).share("activity")
+        concurrently(part.spark, (partial(self._write, version, part, table) for table in TABLES))
+        version.notes.update(digests=self._digests.of(_ALL_INPUTS), signatures=self._signatures)
+
+    @cached_property
+    def _signatures(self) -> dict[str, dict[str, str]]:
+        found = self._digests.of(_ALL_INPUTS)
+
+        def months(table: str) -> set[str]:
+            held = {month for name in _INPUTS[table] for month in found[name]}
+            return held - {ALL} if table in MONTHLY_TABLES else {ALL}
+
+        return {
+            table: {month: self._digests.signature(inputs, month) for month in months(table)}
+            for table, inputs in _INPUTS.items()
+        }
+
+    def _stale_months(self) -> set[str]:
+        return set().union(*map(self.stale, MONTHLY_TABLES))
+
+    def _write(self, version: Version, model: Model, table: str) -> None:
+        name, monthly = f"curated/{table}", table in MONTHLY_TABLES
+
+        def write(rows: DataFrame) -> None:
+            stamped = rows.withColumn("run_id", F.lit(version.notes["run_id"]))
+            version.write(name, stamped, ["month"] if monthly else [])
+
+        if not self._earlier or not monthly and self._dimension_changed(table):
+            write(getattr(model, table))
+        elif not monthly:
+            version.carry_over(name, self._earlier)
+        else:
+            if changed := self.stale(table):
+                new = keep(of_months(getattr(model, table), changed), table)
+                old = of_months(self._earlier.read(name), changed).drop("run_id")
+                if new.dtypes == old.dtypes:
+                    changed = differing(*month_digests({"old": old, "new": new}).values())
+                if changed:
+                    write(of_months(new, changed))
+            version.carry_over(name, self._earlier, self._signatures[table].keys() - changed)
+
+    def _dimension_changed(self, table: str) -> bool:
+        stored = self._earlier.read(f"curated/{table}").drop("run_id")
+        same_rows = self._earlier.notes["digests"].get(table) == self._digests.of([table])[table]
+        return not same_rows or stored.dtypes != getattr(self._model, table).dtypes
 
     def _fact_visit(self, model: Model) -> DataFrame:
         events, kept = model.events, []
         if self._earlier:
             stale = self.stale("fact_visit")
-            stored = self._earlier.read("curated/fact_visit").drop("run_id")
-            events = _of_months(events, stale)
-            kept.append(_of_months(stored, self._signatures("fact_visit").keys() - stale))
+            events = of_months(events, stale)
+            if standing := self._signatures["fact_visit"].keys() - stale:
+                stored = self._earlier.read("curated/fact_visit").drop("run_id")
+                kept.append(of_months(stored, standing))
         visits = store_visits(events, model.rules)
         fresh = facts.fact_visit(visits, model.plan, model.positions, model.rules)
         return stack([keep(fresh, "fact_visit"), *kept])
 
 
+def as_stored(model: Model, version: Version) -> Model:
+    """A model of the same sources that reads the nine tables from a version instead."""
+    stored = model.with_sources({})
+    recipes = {t: lambda _, t=t: version.read(f"curated/{t}").drop("run_id") for t in TABLES}
+    stored.build_with(plan=lambda _: model.plan, **recipes)
+    return stored
+
+
 def build_curated(model: Model, folder: str) -> Version:
     """Bring all nine tables up to date in one commit, rebuilding only the months that changed.
 
@@ -183,7 +186,7 @@ def restatement(before: Version, after: Version) -> DataFrame:
     """Per month, whether its check-ins or orders changed, and its stored figures on both sides."""
     old, new = (version.notes["digests"] for version in (before, after))
     feeds = ("events", "orders")
-    changed = {month for feed in feeds for month, _ in old[feed].items() ^ new[feed].items()}
+    changed = {month for feed in feeds for month in differing(old[feed], new[feed])}
     months = {month for side in (old, new) for name in (*feeds, "plan") for month in side[name]}
 
     def stores(version: Version, side: str) -> DataFrame:
@@ -225,4 +228,4 @@ def table_sizes(version: Version) -> DataFrame:
             counted = rows.agg(*named(month="'ALL'"), *measures)
         return counted.select(F.lit(name).alias("table_name"), "*")
 
-    return stack(sizes(name) for name in MONTHLY_TABLES + TIMELESS_TABLES)
+    return stack(sizes(name) for name in TABLES)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from callcycle.operators import (
     workdays,
 )
 from callcycle.operators.ordering import GroupOrder
-from callcycle.relational import as_local
+from callcycle.relational import as_local, of_months
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing
@@ -39,6 +39,20 @@ NAMED_ORG = ("plan", "positions", "org_base", "named_chains")
 BILLING = ("summary", "targets")
 CUBE = (*ACTIVITY, *VISITS, *BILLING, "visits", "periods")
 
+# The model's names for the sources that have months.
+MONTHLY_SOURCES = {
+    "plan": ingest.PLAN,
+    "events": ingest.CHECKINS,
+    "orders": ingest.ORDERS,
+    "targets": ingest.TARGETS,
+    "summary": ingest.SUMMARY,
+    "backlog": ingest.BACKLOG,
+    "invoices": ingest.INVOICES,
+}
+# The tables that more than one month has a say in.
+_ACROSS_MONTHS = """plan months chains named_chains dim_store dim_rep dim_view view_supervisors
+                    view_reps""".split()
+
 # What the KPIs read from each source. Parsing text is the costliest step of all, so a model read
 # straight from the landing zone only has further columns where they are asked for as *details*.
 _CORE_COLUMNS = {
@@ -151,6 +165,22 @@ class Model:
 
         return Model(self.spark, load, self.rules, self._timed)
 
+    def of_months(self, months: Collection[str]) -> Model:
+        """A model that computes only these months, with the very rows that this one has there."""
+
+        def inherited(name: str, _: Model):
+            table = getattr(self, name)
+            if not isinstance(table, DataFrame) or "month" not in table.columns:
+                return table
+            rows = of_months(table, months)
+            return as_local(rows) if table.isLocal() else rows
+
+        part = Model(self.spark, self._load, self.rules, self._timed)
+        part._stored = self._shared | self._recipes.keys()
+        names = {*MONTHLY_SOURCES, *_ACROSS_MONTHS, *part._stored}
+        part.build_with(**{name: partial(inherited, name) for name in names})
+        return part
+
     def build_with(self, **recipes: Callable[[Model], DataFrame]) -> None:
         """Make some tables in another way, such as from stored results, once they are needed."""
         self._recipes.update(recipes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from callcycle.quality.findings import as_findings, review
 from callcycle.relational import in_months_of, stack
 from callcycle.session import concurrently
 from callcycle.sources.listing import month_freshness
+from callcycle.storage.lists import write_csv
 from callcycle.storage.scratch import keep
 from callcycle.storage.versions import Version, Versions
 
@@ -53,7 +55,7 @@ class Reports:
         """All sections in one table: ``section`` names the one struct column that a row fills."""
         return stack(
             rows.select(
-                *VIEW_KEY,
+                *VIEW_MONTH,
                 F.lit(section).alias("section"),
                 F.expr(f"struct(* EXCEPT ({', '.join(VIEW_KEY)})) AS {section}"),
             )
@@ -128,15 +130,15 @@ def failed_views(reports: Reports, model: Model) -> DataFrame:
 def write_reports(reports: Reports, failed: DataFrame, version: Version) -> None:
     """Write one folder per view that passed the audits, and list and log those withheld."""
     sound = reports.as_one_table().join(failed, VIEW_KEY, "left_anti")
+    write_sound = partial(version.write, "reports", sound, VIEW_KEY)
+    concurrently(version.spark, [write_sound, partial(write_failures, failed, version)])
+
+
+def write_failures(failed: DataFrame, version: Version) -> None:
+    """List and log the views that are withheld."""
+    version.write("failed_views", failed)
     withheld = as_findings(failed, "failed_views", "view_level || ' ' || view_code")
-    *_, version.notes["failed_views"] = concurrently(
-        version.spark,
-        [
-            lambda: version.write("reports", sound, VIEW_KEY),
-            lambda: version.write("failed_views", failed),
-            lambda: review(withheld, strict=False),
-        ],
-    )
+    version.notes["failed_views"] = review(withheld, strict=False)
 
 
 def build_reports(model: Model, folder: str) -> Reports:
@@ -176,16 +178,26 @@ def export_store_lists(model: Model, folder: str) -> DataFrame:
     fields = [field.alias(name) for name, field in store_lists.export_fields().items()]
     lines = listed.repartitionByRange(*order).sortWithinPartitions(*order)
     with Versions(model.spark, folder).new() as version:
-        version.write_csv("store_lists", lines.select(*VIEW_KEY, *fields), partition_by=VIEW_KEY)
+        write_csv(lines.select(*VIEW_KEY, *fields), f"{version.path}/store_lists", VIEW_KEY)
     return listed
 
 
-def dashboard_documents(model: Model, figures: Figures, listings: DataFrame) -> DataFrame:
-    """Every view's JSON documents, each month stamped with how fresh its sources are."""
-    freshness = month_freshness(model.plan, model.events, model.orders, model.invoices, listings)
+def freshness_of(model: Model, listings: DataFrame) -> DataFrame:
+    """Per month, its newest source file and the last date that each feed reaches."""
+    return month_freshness(model.plan, model.events, model.orders, model.invoices, listings)
+
+
+def dashboard_documents(
+    model: Model, figures: Figures, freshness: DataFrame, reported: DataFrame
+) -> DataFrame:
+    """Every view's JSON documents, each month stamped with how fresh its sources are.
+
+    Args:
+        reported: All reported months, which each heading lists even if the model has only some.
+    """
     sections = [
         lambda: documents.heading_documents(
-            model.dim_view, model.months, model.periods, freshness, model.rules
+            model.dim_view, reported, model.periods, freshness, model.rules
         ),
         lambda: documents.rep_documents(model.roster, figures.cube, model.workdays),
         lambda: documents.store_documents(
@@ -198,7 +210,8 @@ def dashboard_documents(model: Model, figures: Figures, listings: DataFrame) ->
 
 def export_documents(model: Model, listings: DataFrame, folder: str) -> DataFrame:
     """Write each view's dashboard documents as JSON lines in its own folder, and return them."""
-    result = keep(dashboard_documents(model, compute_figures(model), listings), "documents")
+    figures, freshness = compute_figures(model), freshness_of(model, listings)
+    result = keep(dashboard_documents(model, figures, freshness, model.months), "documents")
     order = documents.DOCUMENT_KEY
     lines = result.repartitionByRange(*order).sortWithinPartitions(*order)
     with Versions(model.spark, folder).new() as version:
