@@ -1,6 +1,6 @@
 """Field-sales analytics on Spark: were planned stores visited, did they order, what was billed?"""
 
-from callcycle.errors import DataQualityError, PublishError
+from callcycle.errors import DataQualityError, DeliveryError, PublishError
 from callcycle.rules import Rules, WeekBand
 
-__all__ = ["DataQualityError", "PublishError", "Rules", "WeekBand"]
+__all__ = ["DataQualityError", "DeliveryError", "PublishError", "Rules", "WeekBand"]

@@ -1,5 +1,7 @@
 """The errors with which a job stops on purpose."""
 
+from pyspark.sql import DataFrame
+
 
 class DataQualityError(RuntimeError):
     """The data failed a check that the job is not allowed to pass over."""
@@ -7,3 +9,11 @@ class DataQualityError(RuntimeError):
 
 class PublishError(RuntimeError):
     """Publishing was refused, or what was written differs from its source."""
+
+
+class DeliveryError(PublishError):
+    """Some managers' folders could not be served. ``statuses`` is the table of all folders."""
+
+    def __init__(self, message: str, statuses: DataFrame):
+        super().__init__(message)
+        self.statuses = statuses
