@@ -1,4 +1,4 @@
-"""The command line for scheduled runs: ``land`` delivered files, ``refresh``, or ``run`` both."""
+"""The command line for scheduled runs: land delivered files, refresh, or do both."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from callcycle.errors import DataQualityError, PublishError
 from callcycle.plans.files import land_files
 from callcycle.plans.publishing import MODES, Publication
 from callcycle.plans.refresh import full_refresh, refresh_from_files
+from callcycle.plans.serving import DEFAULT_DATABASE, stored_slices
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import session_builder
 from callcycle.sources.inbox import read_folder
@@ -51,14 +52,20 @@ def _land_and_refresh(spark: SparkSession, options: argparse.Namespace) -> str:
     return run.results.path
 
 
+def _expirable(spark: SparkSession, options: argparse.Namespace) -> str:
+    unused = stored_slices(spark, f"{options.output}/runs").where("expirable")
+    return "\n".join(sorted(row.location for row in unused.select("location").collect()))
+
+
 def _run_settings(options: argparse.Namespace) -> dict:
     publication = Publication(
         destination=options.destination or f"{options.output}/published",
         mode=options.publish,
         rehearsal_destination=f"{options.output}/rehearsal",
         live_enabled=options.enable_live,
+        create_folders=not options.no_new_folders,
     )
-    chosen = {name: getattr(options, name) for name in ("rules", "strict", "force")}
+    chosen = {name: getattr(options, name) for name in ("rules", "strict", "force", "database")}
     return chosen | {"publication": publication}
 
 
@@ -82,6 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--publish", choices=MODES, default="plan")
     refreshing.add_argument("--destination", help="where the managers' folders are")
     refreshing.add_argument("--enable-live", action="store_true", help="required by --publish live")
+    refreshing.add_argument("--no-new-folders", action="store_true", help="fail absent folders")
+    refreshing.add_argument("--database", default=DEFAULT_DATABASE, help="for the curated tables")
 
     parser = argparse.ArgumentParser(prog="callcycle", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -91,4 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         ("run", _land_and_refresh, [landing, refreshing], "land and refresh in one go"),
     ]:
         commands.add_parser(name, parents=[common, *options], help=purpose).set_defaults(run=run)
+    expirable = commands.add_parser("expirable", help="list the curated folders no longer in use")
+    expirable.add_argument("output")
+    expirable.set_defaults(run=_expirable)
     return parser

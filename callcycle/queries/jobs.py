@@ -6,20 +6,25 @@ store that earlier state and then bring it up to date; the streaming ones replay
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callcycle.functions import paths
 from callcycle.operators import ingest
 from callcycle.operators.visits import VISIT_KEY, store_visits
-from callcycle.plans import curated, incremental, refresh
-from callcycle.plans.model import NAMED_ORG, Model
+from callcycle.plans import curated, incremental, refresh, serving, staging, stored_reports
+from callcycle.plans.files import land_files
+from callcycle.plans.model import MONTHLY_SOURCES, NAMED_ORG, Model
 from callcycle.plans.publishing import Publication
 from callcycle.rules import DEFAULT_RULES
 from callcycle.session import concurrently
 from callcycle.sources import inbox
 from callcycle.sources.landing import Landing
+from callcycle.sources.layouts import LANDING_LAYOUTS, layouts_from_json
 from callcycle.sources.listing import delivered_files
 from callcycle.storage.scratch import keep, scratch_folder
 from callcycle.streaming.checkins import CheckinIngest, VisitStream
@@ -28,24 +33,39 @@ from callcycle.streaming.progress import PlanProgress
 from callcycle.streaming.runner import replay
 
 _CURATED_INPUTS = (*NAMED_ORG, "events", "orders", "dim_store", "dim_rep")
+_REPORT_INPUTS = (*NAMED_ORG, *MONTHLY_SOURCES, "dim_store")
+# A correction of the layouts: two order columns change places, and plans get a second sheet name.
+CORRECTED_LAYOUTS = """{
+    "orders": {
+        "headers": {"order_total": "Valor total bruto", "gross_total": "Valor total do pedido"}
+    },
+    "plan": {"sheet": ["Base de Clientes", "Folha 1"]}
+}"""
+
+
+def _own_database() -> str:
+    """Scratch output is served under a name of its own, and never under that of the real tables."""
+    return f"scratch_{uuid.uuid4().hex}"
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole daily refresh, and return its totals per reported month."""
-    return refresh.full_refresh(spark, folder, scratch_folder(spark, "refresh")).totals()
+    output = scratch_folder(spark, "refresh")
+    return refresh.full_refresh(spark, folder, output, database=_own_database()).totals()
 
 
 def refresh_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Run everything on the delivered files alone, and return each rep's totals per month."""
-    files = inbox.whole_delivery(Landing(spark, folder))
-    return refresh.refresh_from_files(files, scratch_folder(spark, "refresh")).rep_totals()
+    files, output = inbox.whole_delivery(Landing(spark, folder)), scratch_folder(spark, "refresh")
+    return refresh.refresh_from_files(files, output, database=_own_database()).rep_totals()
 
 
 def publish_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily refresh, publish its documents as a rehearsal, and return its saved summary."""
     output = scratch_folder(spark, "refresh")
     rehearsal = Publication(f"{output}/published", "rehearsal", f"{output}/rehearsal")
-    return refresh.full_refresh(spark, folder, output, publication=rehearsal).summary.metrics()
+    options = {"publication": rehearsal, "database": _own_database()}
+    return refresh.full_refresh(spark, folder, output, **options).summary.metrics()
 
 
 def curated_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,21 +74,72 @@ def curated_tables(spark: SparkSession, folder: str) -> DataFrame:
     return curated.table_sizes(curated.build_curated(model, scratch_folder(spark, "curated")))
 
 
+def _first_and_latest(spark: SparkSession, folder: str, shared: tuple[str, ...]) -> list[Model]:
+    """The model of the check-ins and orders as first extracted, and that of the live extracts."""
+    landing, latest = Landing(spark, folder), Model.from_landing(spark, folder, details=None)
+    first = latest.with_sources(
+        {
+            source: source.accepted(
+                source.parse(incremental.earlier_extracts(landing, source), DEFAULT_RULES)
+            )
+            for source in (ingest.CHECKINS, ingest.ORDERS)
+        }
+    )
+    own = [name for name in shared if name in ("events", "orders", "dim_store", "dim_rep")]
+    common = [name for name in shared if name not in own]
+    first.build_with(**{name: lambda _, n=name: getattr(latest.share(n), n) for name in common})
+    return concurrently(spark, [partial(first.share, *own), partial(latest.share, *shared)])
+
+
 def refresh_changed_months(spark: SparkSession, folder: str) -> DataFrame:
     """Store the curated tables as first extracted, update them, and show how each month moved."""
-    landing, output = Landing(spark, folder), scratch_folder(spark, "curated")
-    latest = Model.from_landing(spark, folder, details=None)
-    first_extracts = {
-        source: source.accepted(
-            source.parse(incremental.earlier_extracts(landing, source), DEFAULT_RULES)
-        )
-        for source in (ingest.CHECKINS, ingest.ORDERS)
-    }
-    models = [latest.with_sources(first_extracts), latest]
-    concurrently(spark, (partial(model.share, *_CURATED_INPUTS) for model in models))
+    models = _first_and_latest(spark, folder, _CURATED_INPUTS)
+    output = scratch_folder(spark, "curated")
     return curated.restatement(*(curated.build_curated(model, output) for model in models))
 
 
+def refresh_changed_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the reports as first extracted, update them, and tell each manager what changed."""
+    listings, output = Landing(spark, folder).read("file_listing"), scratch_folder(spark, "reports")
+    models = _first_and_latest(spark, folder, _REPORT_INPUTS)
+    versions = [stored_reports.update_reports(model, listings, output) for model in models]
+    return stored_reports.document_changes(*versions)
+
+
+def serve_curated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve the tables as first extracted and twice as they are, and list every stored slice."""
+    first, latest = _first_and_latest(spark, folder, _CURATED_INPUTS)
+    output, database, versions = scratch_folder(spark, "curated"), _own_database(), []
+    for model in (first, latest, latest):
+        versions.append(curated.build_curated(model, output))
+        serving.serve(versions[-1], database)
+    slices = serving.with_served_rows(serving.stored_slices(spark, output), database)
+    run_no = F.array_position(F.lit([version.number for version in versions]), F.col("version"))
+    numbered = slices.withColumn("run_no", run_no.cast("int"))
+    return numbered.select("table_name", "month", "run_no", "n_rows", "expirable", "served_rows")
+
+
+def withdraw_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage both feeds, take out doubled and unbalanced files, and list the rows that went."""
+    output, feeds = scratch_folder(spark, "staging"), (ingest.CHECKINS, ingest.ORDERS)
+    before = staging.stage_sources(Landing(spark, folder), output, feeds)
+    remaining = Landing(spark, folder, withdrawn=keep(before.doubtful_files(), "withdrawn"))
+    return staging.successions(before, staging.stage_sources(remaining, output, feeds))
+
+
+def reload_changed_layouts(
+    spark: SparkSession, folder: str, *, corrections: str = CORRECTED_LAYOUTS
+) -> DataFrame:
+    """Stage the delivery, do so again under corrected layouts, and show how each file changed."""
+    files, output = inbox.whole_delivery(Landing(spark, folder)), scratch_folder(spark, "reload")
+    rules, staged = refresh.rules_for_files(DEFAULT_RULES), []
+    for layouts in (LANDING_LAYOUTS, layouts_from_json(corrections)):
+        landed = land_files(files, f"{output}/landing", datetime.now(UTC), layouts=layouts)
+        zone = Landing(spark, landed.path)
+        staged.append(staging.stage_sources(zone, f"{output}/staging", rules=rules))
+    return staging.file_restatements(*staged)
+
+
 def restage_changed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the previous listing, refresh to the latest, and tell what that did with each file."""
     landing = Landing(spark, folder)

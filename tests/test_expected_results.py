@@ -1,5 +1,8 @@
 """Every query whose result SQL can state, against that SQL, on the sample landing zone."""
 
+from collections import Counter, defaultdict
+from datetime import datetime
+from functools import partial
 from inspect import getmembers, isfunction
 
 import pyarrow as pa
@@ -7,6 +10,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from callcycle import Rules
+from callcycle.operators import ingest
+from callcycle.operators.documents import DOCUMENT_KEY
+from callcycle.plans.files import land_files
 from callcycle.plans.refresh import refresh_from_files
 from callcycle.queries import (
     checks,
@@ -19,10 +26,12 @@ from callcycle.queries import (
     studies,
 )
 from callcycle.queries.expected import SQL_FOLDER, expected_sql
+from callcycle.session import concurrently
 from callcycle.sources.inbox import whole_delivery
 from callcycle.sources.landing import EXTRACT_CELLS, Landing
+from callcycle.sources.layouts import LANDING_LAYOUTS, layouts_from_json
 from tests.builders import write_landing
-from tests.support import assert_same_rows, run_sql, started_ahead
+from tests.support import assert_same_rows, rows, run_sql, started_ahead
 
 QUERIES = {
     name: query
@@ -55,12 +64,15 @@ def test_query_matches_its_sql(results, folder, name):
 
 def write_as_first_extracted(folder, target) -> None:
     """Copy a landing zone, with each superseded feed file live in place of its successor."""
+    listing = pq.read_table(folder / "file_listing.parquet")
+    live_paths = pc.replace_substring(listing["file_path"], "/_versions/", "/earlier/")
+    pq.write_table(listing.set_column(3, "file_path", live_paths), target / "file_listing.parquet")
     for name in EXTRACT_CELLS:
         table = pq.read_table(folder / f"{name}.parquet")
         if name in ("checkin_log", "order_log"):
             paths = table["source_file"].to_pylist()
-            live_paths = [path.replace("/_versions/", "/") for path in paths]
-            replaced = {live for path, live in zip(paths, live_paths) if path != live}
+            live_paths = [path.replace("/_versions/", "/earlier/") for path in paths]
+            replaced = {path.replace("/_versions/", "/") for path in paths if "/_versions/" in path}
             table = table.set_column(1, "source_file", pa.array(live_paths))
             table = table.filter([path not in replaced for path in paths])
         pq.write_table(table, target / f"{name}.parquet")
@@ -93,9 +105,74 @@ def test_restated_months_match_the_sql_of_both_deliveries(spark, folder, tmp_pat
         assert row[1:] == (action, len(stores[1] - stores[0]), *visits, *visited, *value)
 
 
+def test_changed_reports_match_the_documents_of_both_deliveries(spark, folder, tmp_path):
+    write_as_first_extracted(folder, tmp_path)
+
+    def documents(tables):
+        built = reporting.view_documents(spark, tables).select(*DOCUMENT_KEY, "document")
+        return {tuple(key): document for *key, document in built.collect()}
+
+    update = partial(jobs.refresh_changed_reports, spark, folder)
+    found, old, new = concurrently(
+        spark, [update, partial(documents, tmp_path), partial(documents, folder)]
+    )
+    fates, reps = defaultdict(Counter), defaultdict(set)
+    for key in old.keys() | new.keys():
+        same = "unchanged" if old.get(key) == new.get(key) else "updated"
+        fate = "inserted" if key not in old else "deleted" if key not in new else same
+        fates[key[:3]][fate] += 1
+        reps[key[:3]] |= {key[-1]} - {None} if fate != "unchanged" else set()
+    assert rows(found) == [
+        (
+            *report,
+            "kept" if counts.keys() == {"unchanged"} else "rebuilt",
+            *(counts[fate] for fate in ("inserted", "updated", "deleted", "unchanged")),
+            len(reps[report]),
+            counts.total() - counts["deleted"],
+        )
+        for report, counts in sorted(fates.items())
+    ]
+    assert old != new
+
+
+def test_served_slices_match_the_sql_of_both_deliveries(spark, folder, tmp_path):
+    write_as_first_extracted(folder, tmp_path)
+    found = jobs.serve_curated_tables(spark, folder).collect()
+    sizes = (run_sql(expected_sql("curated_tables"), tables) for tables in (tmp_path, folder))
+    first, latest = (sorted(tuple(row.values())[:3] for row in side.to_pylist()) for side in sizes)
+    assert sorted((*row[:2], row.n_rows) for row in found if row.run_no == 1) == first
+    assert sorted((*row[:2], row.served_rows) for row in found if not row.expirable) == latest
+    assert {row.run_no for row in found} == {1, 2}
+    assert {row.served_rows for row in found if row.expirable} == {0}
+
+
+def test_corrected_layouts_restate_files_as_fresh_runs_would(spark, folder, tmp_path):
+    def afresh(name, layouts):
+        delivery = whole_delivery(Landing(spark, folder))
+        landed = land_files(delivery, tmp_path / name, datetime(2026, 12, 1), layouts=layouts)
+        zone, rules, sizes = Landing(spark, landed.path), Rules(link_plan_by="auto"), Counter()
+        for source in ingest.FEEDS:
+            for row in source.load(zone, rules).toArrow().to_pylist():
+                sizes[row["source_file"], "rows"] += 1
+                sizes[row["source_file"], "value"] += row.get("order_total", 0)
+        return sizes
+
+    corrected = layouts_from_json(jobs.CORRECTED_LAYOUTS)
+    runs = [partial(afresh, "old", LANDING_LAYOUTS), partial(afresh, "new", corrected)]
+    runs.append(partial(jobs.reload_changed_layouts, spark, folder))
+    *sides, found = concurrently(spark, runs)
+    found = found.fillna(0).collect()
+    assert {row.source_file for row in found} == {file for side in sides for file, _ in side}
+    for _, file, *figures in found:
+        assert figures == [side[file, measure] for measure in ("rows", "value") for side in sides]
+    assert sides[0] != sides[1]
+
+
 def test_a_run_from_files_matches_the_sql_of_what_it_landed(spark, folder, tmp_path):
     run = refresh_from_files(whole_delivery(Landing(spark, folder)), tmp_path / "out")
-    landed, unlinked = tmp_path / "out/landing/version=1", "999999"
+    zone = Landing(spark, tmp_path / "out/landing/version=1")
+    tables = {name: zone.read(name).toArrow().to_pylist() for name in EXTRACT_CELLS}
+    landed, unlinked = write_landing(tmp_path / "landed", **tables), "999999"
     chains = run_sql(expected_sql("resolve_org_chain"), landed).to_pylist()
 
     def code_of(name):
@@ -103,7 +180,6 @@ def test_a_run_from_files_matches_the_sql_of_what_it_landed(spark, folder, tmp_p
         return holders[0] if len(holders) == 1 else unlinked
 
     # The SQL knows neither unlisted cells nor plans without codes, so both are filled in for it.
-    tables = {name: pq.read_table(landed / f"{name}.parquet").to_pylist() for name in EXTRACT_CELLS}
     coded_files = {row["source_file"] for row in tables["route_plan"] if row["rep_code"]}
     for row in tables["route_plan"]:
         if row["source_file"] not in coded_files:

@@ -14,6 +14,7 @@ from callcycle.plans import curated, reviews
 from callcycle.plans.model import ACTIVITY, NAMED_ORG, ORG, Model
 from callcycle.plans.publishing import Publication, read_published
 from callcycle.plans.refresh import full_refresh
+from callcycle.plans.stored_reports import stored_datasets, stored_documents
 from callcycle.quality import integrity
 from callcycle.queries import checks
 from callcycle.sources.landing import Landing
@@ -30,7 +31,15 @@ from tests.builders import (
     planned,
     target,
 )
-from tests.support import assert_row, data_files, rows, stopping_before_commit, text_lines
+from tests.support import (
+    assert_row,
+    counting_jobs,
+    data_files,
+    json_rows,
+    rows,
+    stopping_before_commit,
+    text_lines,
+)
 
 
 def summaries(output):
@@ -49,8 +58,7 @@ def test_a_run_after_a_stop_completes_and_reuses_parsed_files(spark, scenario, t
     stopped, finished = summaries(tmp_path)
     assert (stopped["status"], finished["status"]) == ("failed", "ok")
     assert finished["publication"] == {"mode": "rehearsal", "views": {"new": 5}}
-    manifest = Versions(spark, tmp_path / "files/manifest").latest().read("files")
-    assert rows(manifest, "action") == ["reused"] * 3
+    assert (stopped["files"], finished["files"]) == ({"read": 9}, {"reused": 9})
 
     assert_row(results.read("month_totals"), "true", n_events=9, n_orders=6, planned=3, off_day=1)
     for name in curated.MONTHLY_TABLES + curated.TIMELESS_TABLES:
@@ -59,7 +67,7 @@ def test_a_run_after_a_stop_completes_and_reuses_parsed_files(spark, scenario, t
     assert [len(text_lines(lists / f"visits_{why}")) for why in ("unpaired", "long")] == [3, 1]
     assert text_lines(lists / "orders_outside_window")[1].endswith(";3;Aberto;70,0000")
     published = rows(read_published(spark, tmp_path / "rehearsal"), "document")
-    assert published and published == rows(results.read("documents"), "document")
+    assert published and published == rows(stored_documents(results), "document")
     assert not (tmp_path / "published").exists()
 
 
@@ -86,13 +94,35 @@ def test_two_months_are_published_with_stamps_and_only_changes_are_redone(spark,
 
     tables["checkin_log"].append(event(2, 7, "10:20", OUT))
     second = full_refresh(spark, landing(**tables), output, publication=rehearsal)
-    assert written_parts(second.results) == {
-        f"{table}/month=2026-10" for table in ("fact_visit", "store_month", "rep_daily")
-    }
-    visits = second.results.read("curated/fact_visit").where("minutes > 15")
+    # The 7th is no route day, so store months and daily scorecards come out the same.
+    assert written_parts(second.results) == {"fact_visit/month=2026-10"}
+    assert written_parts(second.results, "cube") == {"month=2026-10"}
+    assert written_parts(second.staged.version, "rows") == {"checkin_log/month=2026-10"}
+    assert second.summary.notes["files"] == {"read": 1, "reused": 10}
+    visits = spark.sql("SELECT * FROM curated.fact_visit WHERE minutes > 15")
     assert rows(visits, "month minutes") == [("2026-09", 45), ("2026-10", 20), ("2026-10", 30)]
     assert summaries(output)[1]["publication"]["views"] == {"replaced": 3, "unchanged": 2}
 
+    with counting_jobs(spark) as jobs:
+        third = full_refresh(spark, landing(**tables), output, publication=rehearsal)
+    assert len(jobs) <= 50 and third.results.number == second.results.number
+    assert rows(third.summary.metrics()) == rows(second.summary.metrics())
+    assert set(rows(third.summary.statuses(), "action")) == {"unchanged"}
+
+    (emptied,) = folder.glob("part-*")
+    emptied.write_text("")
+    forced = full_refresh(spark, landing(**tables), output, force=True, publication=rehearsal)
+    assert everything_of(forced.results) == everything_of(second.results)
+    assert forced.summary.notes["publication"]["views"] == {"replaced": 1, "unchanged": 4}
+    assert rows(forced.summary.metrics()) == rows(second.summary.metrics())
+
+
+def everything_of(results):
+    tables = {name: results.read(name).drop("run_id") for name in results.schemas}
+    tables |= {"documents": stored_documents(results), "reports": stored_datasets(results)}
+    lists = {path.name: set(text_lines(path)) for path in Path(results.path, "lists").iterdir()}
+    return {name: json_rows(table) for name, table in tables.items()} | lists
+
 
 def two_months():
     tables = five_stores()
@@ -105,8 +135,8 @@ def two_months():
     return tables
 
 
-def written_parts(version):
-    root = Path(version.path, "curated")
+def written_parts(version, folder="curated"):
+    root = Path(version.path, folder)
     return {str(file.parent.relative_to(root)) for file in data_files(root)}
 
 
@@ -121,7 +151,7 @@ def test_curated_tables_are_rebuilt_only_where_their_inputs_changed(spark, landi
     first = build()
     assert build().number == first.number
 
-    tables["order_log"].append(order(9, 1, 9, 25, month=9))
+    tables["order_log"].append(order(9, 1, 8, 25, month=9))
     tables["store_registry"][1]["store_name"] = "Renamed"
     tables["org_base"][-1]["n2_code"] = "21000"
     second = build()
@@ -159,7 +189,7 @@ def test_a_run_under_other_rules_passes_its_own_proofs_and_audits(spark, landing
     tables["order_log"][0]["gross_total"] = "120"
     run = full_refresh(spark, landing(**tables), tmp_path / "out", rules)
     assert_row(run.totals(), "true", planned=3, visited_to_date=1, with_order=2, order_value=1169)
-    assert set(rows(run.results.read("reports"), "view_code")) == {"20", "21000", "23000"}
+    assert set(rows(stored_datasets(run.results), "view_code")) == {"20", "21000", "23000"}
 
 
 def test_a_bad_rules_file_is_a_usage_error(tmp_path, capsys):
@@ -234,5 +264,5 @@ def test_billing_disagreements_are_listed_and_only_warn(spark, landing, tmp_path
     columns = "off_plan_revenue backlog_diffs budget_diffs target_budget"
     assert rows(summary, columns) == [(500, 1, 2, 400)]
     differences = text_lines(tmp_path / "out/version=1/lists/sellin_diffs")
-    assert "2026-10;3;backlog;true;0,0000;7,0000" in differences
+    assert "2026-10;3;backlog;True;0,0000;7,0000" in differences
     assert "sellin_without_plan" in caplog.text
