@@ -5,33 +5,67 @@ with one correction factor, the inner product of the vector and its normalised s
 divided by that factor are the vector plus an error of known length and random direction.
 
 Each vector is coded under two independent rotations. One vector's first code times another's second
-is then an unbiased estimate too, so both sides of a comparison can travel as codes.
+is then an unbiased estimate too, so both sides of a comparison can travel as codes. A short vector
+gets further codes, so that an index has at least ``MIN_SIGNS`` bits to choose from.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
+BLOCK_BITS = 128
+MIN_SIGNS = 512
+
+
+class _Rotation:
+    """A random rotation that takes memory in proportion to its size, and not to the square.
+
+    Each round shuffles the coordinates, flips some, and turns every block of them by a uniformly
+    random rotation. One block needs one round, and longer vectors enough for all to mix twice.
+    """
+
+    def __init__(self, size: int, random: np.random.Generator):
+        self._rounds = []
+        for _ in range(1 + 2 * math.ceil(math.log(size // BLOCK_BITS, BLOCK_BITS))):
+            turn, triangle = np.linalg.qr(random.standard_normal((BLOCK_BITS, BLOCK_BITS)))
+            turn = (turn * np.sign(np.diagonal(triangle))).astype(np.float32)
+            signs = random.choice(np.float32([-1, 1]), size)
+            self._rounds.append((random.permutation(size), signs, turn))
+
+    def forward(self, vectors: np.ndarray) -> np.ndarray:
+        for order, signs, turn in self._rounds:
+            blocks = (vectors.take(order, axis=1) * signs).reshape(-1, BLOCK_BITS)
+            vectors = (blocks @ turn).reshape(vectors.shape)
+        return vectors
+
+    def backward(self, vectors: np.ndarray) -> np.ndarray:
+        for order, signs, turn in reversed(self._rounds):
+            turned = (vectors.reshape(-1, BLOCK_BITS) @ turn.T).reshape(vectors.shape)
+            vectors = (turned * signs).take(np.argsort(order), axis=1)
+        return vectors
+
 
 class BinaryCoder:
     """Codes vectors of one dimension. Coders with the same arguments agree on any machine.
 
     Args:
-        n_bits: Bits per code: a multiple of 8, and no fewer than the dimension.
+        n_bits: Bits per code: a multiple of ``BLOCK_BITS``, and no fewer than the dimension.
     """
 
     def __init__(self, dimension: int, n_bits: int, seed: int):
-        gaussian = np.random.default_rng([seed, dimension]).standard_normal((2, n_bits, dimension))
-        columns, triangle = np.linalg.qr(gaussian)
-        # With these signs the columns are those of a uniformly random rotation of padded vectors.
-        self._rotations = columns * np.sign(np.diagonal(triangle, axis1=1, axis2=2))[:, None, :]
-        self._n_bits = n_bits
+        random = np.random.default_rng([seed, dimension])
+        n_codes = max(2, math.ceil(MIN_SIGNS / n_bits))
+        self._rotations = [_Rotation(n_bits, random) for _ in range(n_codes)]
+        self.dimension, self._n_bits = dimension, n_bits
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each unit vector, the bytes of both codes, and their two correction factors."""
-        rotated = np.stack([units @ rotation.T for rotation in self._rotations], axis=1)
-        factors = np.abs(rotated).sum(axis=2) / np.sqrt(self._n_bits)
-        return np.packbits(rotated.reshape(len(units), -1) > 0, axis=1), factors.astype(np.float32)
+        """For each unit vector, its codes' bytes, and the correction factors of the first two."""
+        padded = np.pad(units.astype(np.float32), ((0, 0), (0, self._n_bits - self.dimension)))
+        rotated = np.stack([rotation.forward(padded) for rotation in self._rotations], axis=1)
+        factors = np.abs(rotated[:, :2]).sum(axis=2) / math.sqrt(self._n_bits)
+        return np.packbits(rotated.reshape(len(units), -1) > 0, axis=1), factors
 
     def estimates(
         self, codes: np.ndarray, factors: np.ndarray, others: np.ndarray, other_factors: np.ndarray
@@ -53,6 +87,6 @@ class BinaryCoder:
         return np.sqrt(variance / (self._n_bits - 1))
 
     def _restore(self, codes: np.ndarray, factors: np.ndarray, which: int) -> np.ndarray:
-        signs = np.unpackbits(np.split(codes, 2, axis=1)[which], axis=1) * 2.0 - 1
-        restored = signs @ self._rotations[which] / np.sqrt(self._n_bits)
-        return (restored / factors[:, which, None]).astype(np.float32)
+        bits = np.unpackbits(np.split(codes, len(self._rotations), axis=1)[which], axis=1)
+        restored = self._rotations[which].backward(bits * np.float32(2) - 1)[:, : self.dimension]
+        return restored / (factors[:, which, None] * math.sqrt(self._n_bits))

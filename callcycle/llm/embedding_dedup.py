@@ -1,28 +1,31 @@
 """Groups of near-duplicate embeddings, screened by binary codes and confirmed exactly.
 
 1. Equal vectors of a label become one point, which is stored with its codes and their factors.
-2. Points of a label meet in the cells given by bands of their code bits. Bands widen as labels
-   grow, so cells stay small, and there are enough of them for a near pair to share one.
+2. Points of a label meet in the cells given by bands of their code bits. Each label has the bands
+   that suit its own size and spread, and always enough of them for a near pair to share one.
 3. Only codes are sent to the cells. An estimate whose confidence bound stays under the threshold
    settles its pair.
 4. The vectors of the points that still have an open pair are fetched, and those pairs are
    recomputed in double precision. Each task returns counts and a spanning forest, never the pairs.
 
 No link is under the threshold. With the default settings a pair right at the threshold is missed
-about once in a million, and a closer pair far less often.
+about once in a million at most, whatever its label's size, and a closer pair far less often. With
+``**EXACT`` none is, at the price of comparing each label's vectors block by block.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcycle.llm.binary_codes import BinaryCoder
+from callcycle.llm.bands import POOL_BITS, Bands
+from callcycle.llm.binary_codes import BLOCK_BITS, BinaryCoder
 from callcycle.llm.blocks import in_blocks, tiles
 from callcycle.llm.groups import component_roots, smallest_reachable_in_tile, with_component_id
 from callcycle.llm.ragged import Ragged
@@ -31,9 +34,14 @@ from callcycle.skew import salted_join
 from callcycle.storage.scratch import keep
 
 BLOCK_SIZE = 1024
-_MIN_CODE_BITS = 128
-_SKETCH = "struct<code: binary, factors: array<float>, cells: array<long>>"
-_SUSPECTS = "block long, partner long, band int, point long, in_block boolean, in_partner boolean"
+EXACT = {"confidence": math.inf, "band_miss": 0}
+_SKETCH = "struct<code: binary, factors: array<float>>"
+_SPACE = ["label", "dimension"]
+_TILE = ("block", "partner", "width", "band")
+_SUSPECTS = """block long, partner long, width long, band int, point long, in_block boolean,
+               in_partner boolean"""
+# The bytes of a code from which a label's spread is judged.
+_PROBE_BYTES = 7
 _TALLIES = "node long, lower long, n_links long"
 
 
@@ -48,8 +56,9 @@ def near_duplicate_groups(
 
     Vectors link if their labels and lengths are equal and their cosine reaches the threshold. A row
     links with nothing if its label is null, or its vector is null, empty, zero, or holds a null or
-    non-finite component. Repeated rows are separate vectors. A null id names no group. Other
-    columns are ignored, and an empty table gives an empty result.
+    non-finite component. Repeated rows are separate vectors. A null id names no group. A vector may
+    be of any length, and takes memory in proportion to it. Other columns are ignored, and an empty
+    table gives an empty result.
 
     Args:
         confidence: Standard deviations by which an estimate must fall short to settle its pair.
@@ -59,17 +68,15 @@ def near_duplicate_groups(
         ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id
         reachable, its own included) and ``kept`` (whether that is its own).
     """
-    if not 0 < threshold < 1 or not 0 < band_miss < 1:
-        raise ValueError("threshold and band_miss must be between 0 and 1")
+    if not 0 < threshold < 1 or not 0 <= band_miss < 1:
+        raise ValueError("threshold must be between 0 and 1, and band_miss from 0 to under 1")
     rows = vectors.select("vec_id", "label", "embedding")
     usable = F.expr(
         "label IS NOT NULL AND exists(embedding, x -> x != 0)"
         " AND forall(embedding, x -> abs(x) < double('infinity'))"
     ).eqNullSafe(True)
     comparable = rows.where(usable)
-    label_sizes = rows.where("label IS NOT NULL").groupBy("label").count()
-    largest = label_sizes.agg(F.max("count")).first()[0]
-    screen = _Screen(threshold, confidence, band_miss, seed, largest or 0)
+    screen = _Screen(threshold, confidence, Bands(threshold, band_miss, seed), seed)
 
     distinct = comparable.groupBy("label", "embedding").agg(*named(copies="count(*)"))
     sketch = F.arrow_udf(screen.sketch, _SKETCH)("embedding")
@@ -96,10 +103,39 @@ def near_duplicate_groups(
     return grouped.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
+def _entries(points: DataFrame, bands: Bands) -> DataFrame:
+    """Each point's codes once per band of its label, with its ``cell`` there."""
+    fare = BLOCK_SIZE / 4
+
+    @F.arrow_udf("long")
+    def cheapest_width(sizes: pa.Array, agreement: pa.Array) -> pa.Array:
+        return pa.array(bands.cheapest_widths(sizes.to_numpy(), agreement.to_numpy(), fare))
+
+    @F.arrow_udf("array<long>")
+    def cells(codes: pa.Array, widths: pa.Array) -> pa.Array:
+        codes, widths = Ragged.from_bytes(codes).values.reshape(len(codes), -1), widths.to_numpy()
+        n_bands = bands.counts[widths]
+        found, width_of = np.empty(n_bands.sum(), np.int64), widths.repeat(n_bands)
+        for width in np.unique(widths):
+            found[width_of == width] = bands.cells(codes[widths == width], width).ravel()
+        return Ragged.from_lengths(found, n_bands).to_lists()
+
+    probe = f"bigint(conv(hex(substring(code, 1, {_PROBE_BYTES})), 16, 10))"
+    leanings = [f"pow(avg(getbit(probe, {bit})) - 0.5, 2)" for bit in range(8 * _PROBE_BYTES)]
+    agreement = F.expr(f"0.5 + 2 * ({' + '.join(leanings)}) / {len(leanings)}")
+    spaces = points.withColumn("probe", F.expr(probe)).groupBy(*_SPACE)
+    measured = spaces.agg(*named(size="count(*)", agreement=agreement))
+    widths = keep(measured.select(*_SPACE, cheapest_width("size", "agreement").alias("width")))
+    codes = points.select(*_SPACE, "point", "code", "factors")
+    placed = salted_join(codes, widths, _SPACE, ["point"]).withColumn(
+        "cells", cells(F.substring("code", 1, POOL_BITS // 8), "width")
+    )
+    return keep(placed, "cells").select("*", F.posexplode("cells").alias("band", "cell"))
+
+
 def _tallies(points: DataFrame, screen: _Screen) -> DataFrame:
     """Per tile and linked point: its links there, and the smallest point that they reach."""
-    cell = ["label", "dimension", "band", "cell"]
-    entries = points.select("*", F.posexplode("cells").alias("band", "cell"))
+    cell, entries = [*_SPACE, "width", "band", "cell"], _entries(points, screen.bands)
     blocks = in_blocks(entries, cell, "point", F.struct("point", "code", "factors"), BLOCK_SIZE)
     divided = blocks.where("divided")
     partners = divided.selectExpr(*cell, "block AS partner")
@@ -115,42 +151,34 @@ def _tallies(points: DataFrame, screen: _Screen) -> DataFrame:
 
 
 class _Screen:
-    """The array work inside tasks, with the bands that suit the largest label."""
+    """The array work inside tasks."""
 
-    def __init__(
-        self, threshold: float, confidence: float, band_miss: float, seed: int, largest_label: int
-    ):
+    def __init__(self, threshold: float, confidence: float, bands: Bands, seed: int):
         self._threshold, self._confidence, self._seed = threshold, confidence, seed
-        self._band_bits = math.ceil(math.log2(max(1, largest_label / BLOCK_SIZE)))
-        # Each sign differs between two vectors with the probability angle / pi.
-        band_differs = 1 - (1 - math.acos(threshold) / math.pi) ** self._band_bits
-        self._n_bands = math.ceil(math.log(band_miss, band_differs)) if band_differs else 1
-        self._coders: dict[int, BinaryCoder] = {}
+        self.bands = bands
+        self._last_coder: BinaryCoder | None = None
 
     def sketch(self, embeddings: pa.Array) -> pa.Array:
-        """Each vector's codes, correction factors and cell in every band."""
+        """Each vector's codes and correction factors."""
         vectors, sketches = Ragged.from_lists(embeddings), [None] * len(embeddings)
         for dimension in np.unique(vectors.lengths).tolist():
             chosen = np.flatnonzero(vectors.lengths == dimension)
             matrix, norms = _scaled(vectors.take(chosen).values.reshape(-1, dimension))
-            codes, factors = self._coder(dimension).encode(matrix / norms[:, None])
-            for index, code, *rest in zip(chosen, codes, factors, self._cells(codes)):
-                sketches[index] = dict(zip(("code", "factors", "cells"), (code.tobytes(), *rest)))
+            encoded = self._coder(dimension).encode(matrix / norms[:, None])
+            for index, code, factors in zip(chosen, *encoded):
+                sketches[index] = {"code": code.tobytes(), "factors": factors}
         return pa.array(sketches)
 
     def suspects(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The points of each tile that have a pair which the codes can't rule out."""
         for tile in (row for batch in batches for row in batch.to_struct_array()):
-            block, partner, band = tile["block"], tile["partner"], tile["band"]
             members, others = tile["members"].values, tile["others"].values
-            dimension = tile["dimension"].as_py()
-            unsettled = self._open_pairs(members, others, dimension, band.as_py(), block == partner)
+            unsettled = self._open_pairs(members, others, tile["dimension"].as_py(), tile)
             ours = _points(members)[unsettled.any(axis=1)]
             theirs = _points(others)[unsettled.any(axis=0)]
             if len(points := np.union1d(ours, theirs)):
-                origin = {"block": block, "partner": partner, "band": band}
                 yield pa.record_batch(
-                    {name: pa.repeat(value, len(points)) for name, value in origin.items()}
+                    {name: pa.repeat(tile[name], len(points)) for name in _TILE}
                     | {"point": points}
                     | {"in_block": np.isin(points, ours), "in_partner": np.isin(points, theirs)}
                 )
@@ -161,8 +189,7 @@ class _Screen:
         members, others = (rows.filter(rows.field(side)) for side in ("in_block", "in_partner"))
         ours, our_norms = _scaled(_matrix(members, "embedding"))
         theirs, their_norms = _scaled(_matrix(others, "embedding"))
-        one_block = rows[0]["block"] == rows[0]["partner"]
-        links = self._open_pairs(members, others, ours.shape[1], rows[0]["band"].as_py(), one_block)
+        links = self._open_pairs(members, others, ours.shape[1], rows[0])
         for vector, norm, row in zip(ours, our_norms, links):
             row[row] = theirs[row] @ vector / (their_norms[row] * norm) >= self._threshold
 
@@ -174,31 +201,35 @@ class _Screen:
         return pa.table({"node": nodes, "lower": roots, "n_links": n_links})
 
     def _open_pairs(
-        self, members: pa.Array, others: pa.Array, dimension: int, band: int, one_block: bool
+        self, members: pa.Array, others: pa.Array, dimension: int, tile: pa.StructScalar
     ) -> np.ndarray:
         """Which pairs may reach the threshold. A pair is only open in the first band it shares."""
-        coder = self._coder(dimension)
+        coder, threshold = self._coder(dimension), self._threshold
         codes, factors = _codes(members), _matrix(members, "factors")
         other_codes, other_factors = _codes(others), _matrix(others, "factors")
-        margins = self._confidence * coder.deviations(factors, other_factors, self._threshold)
-        bounds = coder.estimates(codes, factors, other_codes, other_factors) + margins
-        unsettled = bounds >= self._threshold
-        for ours, theirs in zip(self._cells(codes).T[:band], self._cells(other_codes).T):
-            unsettled &= ours[:, None] != theirs
-        if one_block:
+        estimates = coder.estimates(codes, factors, other_codes, other_factors)
+
+        # The tile's widest margin settles nearly all pairs, and their own are only needed after it.
+        worst = (side.min(axis=0, keepdims=True) for side in (factors, other_factors))
+        unsettled = estimates >= threshold - self._confidence * coder.deviations(*worst, threshold)
+        if tile["block"] == tile["partner"]:
             unsettled &= _points(members)[:, None] < _points(others)
+        rows, columns = (np.flatnonzero(unsettled.any(axis=axis)) for axis in (1, 0))
+        deviations = coder.deviations(factors[rows], other_factors[columns], threshold)
+        still_open = estimates[np.ix_(rows, columns)] + self._confidence * deviations >= threshold
+
+        width, band = tile["width"].as_py(), tile["band"].as_py()
+        sides = (self.bands.cells(side, width).T for side in (codes[rows], other_codes[columns]))
+        for ours, theirs in islice(zip(*sides), band):
+            still_open &= ours[:, None] != theirs
+        unsettled[np.ix_(rows, columns)] &= still_open
         return unsettled
 
     def _coder(self, dimension: int) -> BinaryCoder:
-        if dimension not in self._coders:
-            needed = max(_MIN_CODE_BITS, dimension, self._n_bands * self._band_bits / 2)
-            self._coders[dimension] = BinaryCoder(dimension, 8 * math.ceil(needed / 8), self._seed)
-        return self._coders[dimension]
-
-    def _cells(self, codes: np.ndarray) -> np.ndarray:
-        bits = np.unpackbits(codes, axis=1)[:, : self._n_bands * self._band_bits]
-        bands = bits.reshape(len(codes), self._n_bands, self._band_bits)
-        return bands @ (1 << np.arange(self._band_bits))
+        if not self._last_coder or self._last_coder.dimension != dimension:
+            n_bits = BLOCK_BITS * math.ceil(dimension / BLOCK_BITS)
+            self._last_coder = BinaryCoder(dimension, n_bits, self._seed)
+        return self._last_coder
 
 
 def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

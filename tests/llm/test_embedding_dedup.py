@@ -1,11 +1,15 @@
 """Embedding groups against all pairs in numpy, and the estimates that screen them."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from callcycle.llm import embedding_dedup, queries
+from callcycle.llm.bands import Bands
 from callcycle.llm.binary_codes import BinaryCoder
+from callcycle.llm.embedding_dedup import BLOCK_SIZE, EXACT
 from callcycle.relational import local_table
 from tests.llm.support import components, sample_rows
 from tests.support import rows
@@ -24,13 +28,15 @@ def all_pairs(ids, vectors, labels) -> list[tuple]:
     return sorted((i, n, roots[i], i == roots[i]) for i, n in zip(ids.tolist(), links.sum(axis=1)))
 
 
-@pytest.mark.parametrize("cosine", [0.0, 0.5, 0.98, 1.0])
-def test_estimates_are_unbiased_and_within_their_bounds(cosine):
-    pair = np.zeros((2, 40))
+@pytest.mark.parametrize(
+    "cosine, dimension, n_bits", [*((c, 40, 128) for c in (0.0, 0.5, 0.98, 1.0)), (0.98, 300, 384)]
+)
+def test_estimates_are_unbiased_and_within_their_bounds(cosine, dimension, n_bits):
+    pair = np.zeros((2, dimension))
     pair[0, 0], pair[1, :2] = 1, (cosine, np.sqrt(1 - cosine**2))
     errors, deviations = [], []
     for seed in range(300):
-        coder = BinaryCoder(40, 128, seed)
+        coder = BinaryCoder(dimension, n_bits, seed)
         codes, factors = coder.encode(pair)
         errors.append(coder.estimates(codes, factors, codes, factors)[0, 1] - cosine)
         deviations.append(coder.deviations(factors, factors, cosine)[0, 1])
@@ -38,8 +44,58 @@ def test_estimates_are_unbiased_and_within_their_bounds(cosine):
     assert np.std(errors) < 1.1 * np.mean(deviations)
 
 
-@pytest.mark.parametrize("block_size", [embedding_dedup.BLOCK_SIZE, 40])
-def test_clusters_chains_and_copies_match_all_pairs(spark, monkeypatch, block_size):
+def sharing_a_direction(chance, n_vectors: int, mean_cosine: float) -> np.ndarray:
+    own = units(chance.normal(size=(n_vectors, 64)))
+    return units(np.sqrt(mean_cosine) * units(np.ones(64)) + np.sqrt(1 - mean_cosine) * own)
+
+
+def turned(chance, vectors: np.ndarray, cosine: float) -> np.ndarray:
+    aside = chance.normal(size=vectors.shape)
+    aside = units(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * aside
+
+
+@pytest.mark.parametrize("mean_cosine, most_work", [(0, 0.03), (0.7, 0.2)])
+def test_bands_spare_most_comparisons_and_keep_their_guarantee(mean_cosine, most_work):
+    chance, coder, bands = np.random.default_rng(2), BinaryCoder(64, 128, 0), Bands(0.98, 1e-6, 0)
+    vectors = sharing_a_direction(chance, 100_000, mean_cosine)
+    codes, near_codes = (coder.encode(side)[0] for side in (vectors, turned(chance, vectors, 0.98)))
+    ones = np.unpackbits(codes, axis=1).mean(axis=0)
+    agreement = np.mean(ones**2 + (1 - ones) ** 2, keepdims=True)
+    (width,) = bands.cheapest_widths(np.array([len(vectors)]), agreement, fare=256)
+    cells = bands.cells(codes, width)
+    # Of these pairs, all right at the threshold, 0.1 are expected to be missed.
+    assert (cells != bands.cells(near_codes, width)).all(axis=1).sum() <= 2
+    comparisons = sum((np.unique_counts(band).counts ** 2).sum() for band in cells.T)
+    assert comparisons < most_work * len(vectors) ** 2
+
+
+def test_each_label_has_bands_of_its_own_and_all_its_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_SIZE", 40)
+    chance = np.random.default_rng(3)
+    vectors = sharing_a_direction(chance, 1500, 0.5)
+    vectors = np.vstack([vectors, turned(chance, vectors[:300], 0.9801)])
+    ids, labels = list(range(len(vectors))), [int(n % 300 == 0) for n in range(len(vectors))]
+    table = local_table(spark, zip(ids, vectors.tolist(), labels), VECTORS)
+    with patch.object(embedding_dedup, "in_blocks", wraps=embedding_dedup.in_blocks) as blocking:
+        assert rows(embedding_dedup.near_duplicate_groups(table)) == all_pairs(ids, vectors, labels)
+    widths = dict(rows(blocking.call_args.args[0].select("label", "width").distinct()))
+    assert widths[0] > 5 and widths[1] == 0
+
+
+def test_very_long_vectors_link_like_any_others(spark):
+    chance = np.random.default_rng(4)
+    first = units(chance.normal(size=(1, 50_000)))
+    vectors = [*first, *turned(chance, first, 0.981), *turned(chance, first, 0.979), [1.0, 2.0]]
+    table = local_table(spark, [(n, list(vector), 1) for n, vector in enumerate(vectors)], VECTORS)
+    found = embedding_dedup.near_duplicate_groups(table)
+    assert rows(found, "n_links component_id") == [(0, 2), (0, 3), (1, 0), (1, 0)]
+
+
+@pytest.mark.parametrize(
+    "block_size, options", [(BLOCK_SIZE, {}), (40, {}), (150, EXACT)]
+)
+def test_clusters_chains_and_copies_match_all_pairs(spark, monkeypatch, block_size, options):
     monkeypatch.setattr(embedding_dedup, "BLOCK_SIZE", block_size)
     chance = np.random.default_rng(1)
     centre, across = np.linalg.qr(chance.normal(size=(24, 2)))[0].T
@@ -50,7 +106,8 @@ def test_clusters_chains_and_copies_match_all_pairs(spark, monkeypatch, block_si
     ids = chance.permutation(len(vectors)).tolist()
     labels = [int(n % 9 == 8) for n in range(len(vectors))]
     table = local_table(spark, zip(ids, vectors.tolist(), labels), VECTORS)
-    assert rows(embedding_dedup.near_duplicate_groups(table)) == all_pairs(ids, vectors, labels)
+    found = embedding_dedup.near_duplicate_groups(table, **options)
+    assert rows(found) == all_pairs(ids, vectors, labels)
 
 
 def test_odd_vectors_link_with_nothing(spark):
