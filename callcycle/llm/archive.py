@@ -27,6 +27,8 @@ from callcycle.storage.scratch import keep
 _MANIFEST = "_archive.json"
 # The most that Spark allows by default.
 _MAX_BUCKETS = 100_000
+# The forms of WARC-Payload-Digest that can be checked, in upper case.
+_KNOWN_DIGESTS = r"\A(SHA1:|SHA256:[0-9A-F]{64}\z)"
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,8 @@ class Archive:
     """Two tables that together hold WARC records.
 
     Attributes:
-        heads: Per record, its ``head``, its payload's ``address``, and ``holds_payload``, which is
-            false for a revisit that only refers to the payload.
+        heads: Per record, its ``head``, its payload's ``address``, ``holds_payload``, which is
+            false for a revisit that only refers to the payload, and any ``problem``.
         payloads: Per ``address``, the ``payload``.
     """
 
@@ -46,11 +48,35 @@ class Archive:
     def from_records(cls, records: DataFrame) -> Archive:
         """Archive existing records, such as those of :func:`warc.read_files`, exactly as they are.
 
-        Rows without a ``head`` are no records and are ignored. A null ``payload`` is empty.
+        A revisit gets the payload that it stands for. Each stated SHA-1 or hex SHA-256 is checked,
+        and :meth:`problems` lists the records that fail, which are archived all the same. Rows
+        without a ``head`` are no records and are ignored. A null ``payload`` is empty, a repeated
+        row is a second record, other columns are ignored, and no rows make an empty archive.
         """
-        payload = F.coalesce("payload", F.lit(b""))
+        payload, head = F.coalesce("payload", F.lit(b"")), F.col("head")
         records = records.where("head IS NOT NULL")
-        heads = records.select("head", *named(address=_address(payload), holds_payload="true"))
+        is_revisit = F.lower(warc.header_field(head, "WARC-Type")).eqNullSafe("revisit")
+        facts = named(
+            address=_address(payload),
+            sha1=F.upper(F.sha1(payload)),
+            holds_payload=~is_revisit | (F.length(payload) > 0),
+            stated=F.upper(F.trim(warc.header_field(head, "WARC-Payload-Digest"))),
+            record_id=warc.header_field(head, "WARC-Record-ID"),
+            refers_to=warc.header_field(head, "WARC-Refers-To"),
+        )
+        digests = "array('SHA1:' || base32, 'SHA1:' || sha1, 'SHA256:' || hex(address))"
+        described = (
+            keep(records.select("head", *facts), "records")
+            .withColumn("base32", warc.base32(F.col("sha1")))
+            .withColumn("content", F.expr(f"struct(address, {digests} AS digests)"))
+        )
+        holders, revisits = described.where("holds_payload"), described.where("NOT holds_payload")
+        resolved, stated = holders.unionByName(_with_originals(revisits, holders)), F.col("stated")
+        is_wrong = stated.rlike(_KNOWN_DIGESTS) & ~F.array_contains("digests", stated)
+        problem = F.when(F.isnull("address"), "unresolved_revisit").when(is_wrong, "wrong_digest")
+        heads = resolved.select("head", "holds_payload", "stated", "content.*").select(
+            "head", "address", "holds_payload", problem.alias("problem")
+        )
         return cls(heads, _distinct_payloads(records, payload))
 
     @classmethod
@@ -75,7 +101,8 @@ class Archive:
         joined = salted_join(captures, _first_captures(captures), ["address"], ["page_id", "uri"])
         revisits = (_capture() != F.col("first")) & (F.col("size") >= min_revisit_bytes)
         head = _head(revisits, f"{crawled_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
-        heads = joined.select(head.alias("head"), "address", (~revisits).alias("holds_payload"))
+        described = named(holds_payload=~revisits, problem="string(NULL)")
+        heads = joined.select(head.alias("head"), "address", *described)
         return cls(heads, _distinct_payloads(pages, payload))
 
     @classmethod
@@ -108,7 +135,8 @@ class Archive:
         """Each whole ``record``, with the full ``payload`` that it holds or revisits.
 
         Every payload is hashed again, and the job fails if one is missing or isn't what its address
-        says. The records of a very common payload are rebuilt by several tasks.
+        says. Only an unresolved revisit has a null payload. The records of a very common payload
+        are rebuilt by several tasks.
         """
         key = ["address"]
         common = HotKeys(self.heads, key)
@@ -119,12 +147,17 @@ class Archive:
             joined = joined.unionByName(common.join(heads, payloads, key, ["head"], "left"))
         fault = F.concat(F.lit("missing or damaged payload "), F.hex("address"))
         payload = F.col("payload")
-        verified = F.when(_address(payload) == F.col("address"), payload)
+        verified = F.when(_address(payload).eqNullSafe(F.col("address")), payload)
         checked = joined.withColumn("payload", verified.otherwise(F.raise_error(fault)))
         body = F.when(F.col("holds_payload"), payload).otherwise(F.lit(b""))
         record = F.concat("head", body, F.lit(warc.BLANK_LINE.encode()))
         return checked.select(record.alias("record"), "payload")
 
+    def problems(self) -> DataFrame:
+        """The ``record_id`` of each record with a ``wrong_digest`` or an ``unresolved_revisit``."""
+        record_id = warc.header_field(F.col("head"), "WARC-Record-ID").alias("record_id")
+        return self.heads.where("problem IS NOT NULL").select(record_id, "problem")
+
 
 def page_id_of(record_id: Column) -> Column:
     """The page id inside a record id that :meth:`Archive.from_pages` made; otherwise null."""
@@ -141,6 +174,17 @@ def _distinct_payloads(rows: DataFrame, payload: Column) -> DataFrame:
     return addressed.dropDuplicates(["address"])
 
 
+def _with_originals(revisits: DataFrame, holders: DataFrame) -> DataFrame:
+    """Give revisits the ``content`` that has their digest, or else that of the record they name."""
+    names = {"stated": F.explode("content.digests"), "refers_to": F.col("record_id")}
+    found = [f"by_{key}" for key in names]
+    for (key, name), column in zip(names.items(), found):
+        known = holders.select(name.alias(key), "content").groupBy(key)
+        originals = known.agg(F.min("content").alias(column))
+        revisits = salted_join(revisits, originals, [key], ["head"], "left")
+    return revisits.withColumn("content", F.coalesce(*found)).drop(*found)
+
+
 def _capture() -> Column:
     return F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "uri")
 

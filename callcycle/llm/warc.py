@@ -11,12 +11,17 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callcycle.storage.files import for_each_row, list_files, open_file, storage_of
+from callcycle.storage.folders import Location
+
 LINE_END = "\r\n"
 BLANK_LINE = LINE_END * 2
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -24,12 +29,10 @@ IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-p
 # Spark's digits for base 32, and those of RFC 4648.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-_FILE_ROWS = pa.schema(
-    {"path": pa.string(), "head": pa.binary(), "payload": pa.binary(), "problem": pa.string()}
-)
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 _HOLDS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
-_BYTES_PER_BATCH = 8 << 20
+# What Spark and this module leave beside the files that they write.
+_BOOKKEEPING = r"(\A|/)(_SUCCESS|\.[^/]*\.(crc|draft))\z"
 
 
 def header(first_line: str, fields: Mapping[str, Column | str]) -> Column:
@@ -60,43 +63,57 @@ def base32(sha1_hex: Column) -> Column:
 
 
 def write_files(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write the ``record`` column to a new folder, as one WARC file per task."""
-    unterminated = F.substring("record", 1, F.length("record") - len(BLANK_LINE))
-    lines = records.select(unterminated.cast("string"))
-    lines.write.text(folder, compression=compression, lineSep=BLANK_LINE)
-
+    """Write the ``record`` column to a new folder, as one WARC file per task that has any.
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path``, ``head`` and ``payload`` of each record in plain or gzipped WARC files.
+    With ``"gzip"`` a file is named ``.warc.gz`` and each record is a gzip member of its own, so
+    that a reader can start at any record's offset. With ``"none"`` it is a plain ``.warc``. A file
+    appears whole and only once, even if its task is retried, and ``_SUCCESS`` follows the last.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError(f"compression must be 'gzip' or 'none', not {compression!r}")
+    target = Location(records.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    target.make_folder()
+    location, zipped = target.qualified(), compression == "gzip"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contents = (record.as_py() for batch in batches for record in batch[0])
+        if (first := next(contents, None)) is None:
+            return
+        task, (storage, path) = TaskContext.get(), storage_of(location)
+        name = f"part-{task.partitionId():05}.warc{'.gz' * zipped}"
+        draft = f"{path}/.{name}.{task.taskAttemptId()}.draft"
+        with storage.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            for record in chain([first], contents):
+                stream.write(gzip.compress(record, compresslevel=6, mtime=0) if zipped else record)
+        storage.move(draft, f"{path}/{name}")
+        yield pa.record_batch({"file": [name]})
+
+    records.select("record").dropna().mapInArrow(write, "file string").count()
+    Location(records.sparkSession, f"{folder}/_SUCCESS").write_text("")
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``head`` and ``payload`` of each record in a folder's plain or gzipped files.
 
     A damaged file gives its records up to the damage, then one row with only a ``problem``. Each
-    file is read by one task and must be under 2 GB as stored; the format's custom is 1 GB.
+    file is streamed by one task, and may be of any size.
     """
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for name, content in (file for batch in batches for file in zip(*batch.columns)):
-            for row in _file_rows(content.as_buffer()):
-                rows.append(row | {"path": name.as_py()})
-                size += sum(map(len, row.values()))
-                if size >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, _FILE_ROWS)
-                    rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _FILE_ROWS)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "path string, head binary, payload binary, problem string")
-
-
-def _file_rows(content: pa.Buffer) -> Iterator[dict]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        while first_line := stream.readline():
-            yield _next_record(first_line, stream)
-    except (ValueError, EOFError, OSError, zlib.error) as damage:
-        yield {"problem": str(damage)}
+    files = list_files(spark, folder).where(~F.col("file_path").rlike(_BOOKKEEPING))
+    added = "head binary, payload binary, problem string"
+    return for_each_row(files.selectExpr("location AS path"), _file_rows, added)
+
+
+def _file_rows(file: dict) -> Iterator[dict]:
+    """An error of the storage is no damage of the file, so it fails the task."""
+    with io.BufferedReader(open_file(file["path"])) as stored:
+        stream = gzip.GzipFile(fileobj=stored) if stored.peek(2)[:2] == b"\x1f\x8b" else stored
+        try:
+            while first_line := stream.readline():
+                yield _next_record(first_line, stream)
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+            yield {"problem": str(damage)}
 
 
 def _next_record(first_line: bytes, stream: BinaryIO) -> dict[str, bytes]:
