@@ -6,9 +6,10 @@ runs or with another tool.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcycle.llm import (
@@ -26,6 +27,7 @@ from callcycle.llm import (
 from callcycle.llm.archive import Archive, page_id_of
 from callcycle.llm.divergence import TermProfiles
 from callcycle.llm.license_templates import BASE_TEMPLATES
+from callcycle.llm.neighbours import with_next
 from callcycle.llm.rule_ensemble import RuleEnsemble
 from callcycle.llm.sharding import assign_shards
 from callcycle.llm.text import or_empty, word_count
@@ -157,24 +159,36 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def revision_likeness(revisions: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add how like each ``text``'s fingerprint is to its ``edited_text``'s and to the next row's.
+def revision_likeness(docs: DataFrame, revise: Callable[[Column, Column], Column]) -> DataFrame:
+    """How like each document's fingerprint is to its revision's and to the next document's.
+
+    Documents follow each other as :func:`~callcycle.llm.neighbours.with_next` says, which also
+    settles nulls, repeats and empty tables. Texts of any length are fingerprinted whole, and the
+    next document's fingerprint is passed on, not made again.
 
     Args:
-        in_order: Says which row is next. That row's fingerprint is passed on, not made again.
+        revise: Gives the revision from a document's text and the next document's.
     """
-    marks = {"own": winnowing.fingerprint("text"), "edited": winnowing.fingerprint("edited_text")}
-    paired = revisions.withColumns(marks).withColumn("next", F.lead("own").over(in_order))
     results = {
-        "n_chars": F.length(or_empty("text")).cast("long"),
-        "edited_sha256": F.sha2(or_empty("edited_text"), 256),
+        "n_chars": F.length("text").cast("long"),
+        "edited_sha256": F.sha2("edited_text", 256),
         "fingerprint": winnowing.digest("own"),
         "edited_fingerprint": winnowing.digest("edited"),
         "near_edited": winnowing.resemblance("own", "edited"),
         "near_next": winnowing.resemblance("own", "next"),
         "n_marks": F.size("own"),
     }
-    return paired.withColumns(results).drop(*marks, "next")
+
+    def compare(rows: DataFrame, of_next: Callable[[str], Column]) -> DataFrame:
+        return (
+            rows.withColumn("next_text", of_next("text"))
+            .withColumn("edited_text", or_empty(revise(F.col("text"), F.col("next_text"))))
+            .withColumn("own", winnowing.fingerprint("text"))
+            .withColumn("edited", winnowing.fingerprint("edited_text"))
+            .withColumn("next", of_next("own"))
+        )
+
+    return with_next(docs, compare).select("doc_id", *named(**results))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

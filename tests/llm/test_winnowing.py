@@ -1,13 +1,15 @@
 """Winnowing against a plain Python version, and its guarantee."""
 
+import hashlib
 import random
 from functools import reduce
 from operator import xor
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from callcycle.llm import winnowing
+from callcycle.llm import queries, winnowing
 from callcycle.relational import local_table, named
 from tests.llm.support import assert_native, by_id, prose, words_of
 
@@ -77,3 +79,31 @@ def test_likeness_runs_from_unrelated_to_equal(spark):
 def test_characters_can_be_the_tokens(spark):
     text = prose(4, 50)
     assert compared(spark, [(text, text.replace(" ", ""))], gram=12, token=r"\S")[0].likeness == 1
+
+
+def plain_likeness(one: str, other: str) -> float:
+    ours, theirs = ({mark for _, mark in plain_marks(text, 5, 4)} for text in (one, other))
+    return len(ours & theirs) / len(ours | theirs) if ours | theirs else 1
+
+
+@pytest.mark.parametrize("n_docs", [0, 1, 2, 120])
+def test_likeness_to_the_revision_and_the_next_document_is_plain_jaccard(spark, n_docs):
+    odd = [prose(1, 5000), None, "", "é😀 " * 9, "é😀 " * 9]
+    texts = [*odd, *(prose(n // 2, 30) + prose(n, n) for n in range(n_docs))][:n_docs]
+    ids = [*range(7 * n_docs, 7, -7), None][:n_docs]
+    docs = local_table(spark, zip(ids, texts), "doc_id long, text string").repartition(3)
+
+    def spliced(text, next_text):
+        half = F.floor(F.length(text) / 2).cast("int")
+        return F.concat(F.left(text, F.length(text) - half), F.left(next_text, half))
+
+    result = queries.revision_likeness(docs.withColumn("guest", F.lit(1)), spliced)
+    assert_native(result)
+    found, texts = by_id(result), [text or "" for text in texts]
+    for doc_id, text, following in zip(ids, texts, texts[1:] + texts[:1]):
+        row, half = found.pop(doc_id), len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        assert row[1:3] == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert row.near_edited == plain_likeness(text, edited)
+        assert row.near_next == plain_likeness(text, following)
+    assert not found
