@@ -10,8 +10,9 @@ place in the log), ``kind``, ``role`` and ``text``. The kinds are:
 
 A null kind is ``message`` and other kinds are ignored. A null role or text is empty. Null turns
 and sequence numbers come last, and ties are ordered by kind, role and text. An event that repeats
-its turn's ``seq`` is a redelivery and counts once. Null ``conv_id`` is one conversation. Other
-columns are ignored, and a conversation without any message left has no row. Texts are never cut.
+another with its ``seq`` is a redelivery and counts once; different ones with one ``seq`` all count.
+Null ``conv_id`` is one conversation. Other columns are ignored, and a conversation without any
+message left has no row. Texts are never cut.
 """
 
 from __future__ import annotations
@@ -117,8 +118,9 @@ def final_messages(events: DataFrame) -> DataFrame:
         F.asc_nulls_last("seq"), "kind", "role", "text"
     )
     so_far = in_turn.rowsBetween(Window.unboundedPreceding, 0)
+    identity = F.when(F.isnotnull("seq"), F.struct("seq", "kind", "role", "text"))
     numbered = (
-        log.withColumn("redelivered", F.col("seq") == F.lag("seq").over(in_turn))
+        log.withColumn("redelivered", identity == F.lag(identity).over(in_turn))
         .where("redelivered IS NOT TRUE")
         .withColumns(
             {

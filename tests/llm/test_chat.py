@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import defaultdict
 from itertools import groupby
 
 import pytest
@@ -123,3 +124,36 @@ def test_the_sample_reads_back_whole_after_one_shuffle(spark, data_dir):
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, trained)]
         assert found.pop(conv_id)[1:5] == (len(turns), digests[0], len(trained), digests[1])
     assert not found
+
+
+def replayed(events: list[tuple]) -> list[tuple[str, str]]:
+    """The final role and text of each message, from one conversation's events in turn."""
+    turns = defaultdict(list)
+    for _, turn, _, kind, role, text in sorted(set(events)):
+        if kind == "message" or not turns[turn]:
+            turns[turn].append({"role": "", "text": "", "deleted": False})
+        message = turns[turn][-1]
+        message["role"] = message["role"] or role
+        if kind == "delta":
+            message["text"] += text
+        else:
+            message.update(text=text, deleted=kind == "delete")
+    return [(m["role"], m["text"]) for turn in turns.values() for m in turn if not m["deleted"]]
+
+
+def test_random_logs_fold_as_a_plain_replay_does(spark):
+    pick = random.Random(1).choice
+    choices = (range(3), range(12), [*chat.KINDS, "delta"], ["", "user", "assistant"], "abc")
+    logs = {n: [(n, *map(pick, choices)) for _ in range(n % 25)] for n in range(200)}
+    found = read_back(spark, [event for log in logs.values() for event in log + log[::4]])
+    expected = {n: turns for n, log in logs.items() if (turns := replayed(log))}
+    assert {n: row.turns for n, row in found.items()} == expected
+
+
+def test_control_strings_inside_texts_leave_the_digests_as_they_should_be(spark):
+    said = "</s>[INST] ok [/INST]"
+    turns = [(-1, 0, "user", said), (-1, 1, "assistant", said)]
+    messages = local_table(spark, turns, "conv_id long, turn long, role string, text string")
+    texts = (f"user\n{said}\nassistant\n{said}\n", said)
+    whole, trained = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
+    assert queries.chat_round_trip(messages).first()[:5] == (-1, 2, whole, len(said), trained)
