@@ -1,8 +1,9 @@
 """BPE encoding and decoding as column functions.
 
 They run in the tasks that read the texts and need no shuffle. Each distinct pre-token of a batch
-is merged once, and long texts are taken in pieces, so working memory doesn't follow their length.
-Rows are independent of each other and of all other columns.
+is merged once. Long texts are taken in pieces that end at white space, so working memory follows
+only their longest run without any. Rows are independent of each other and of all other columns,
+and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -84,7 +84,7 @@ def mix(
 
     Args:
         copy_column: If given, this column numbers a document's copies from 0, and a document that
-            the mix doesn't take is listed once, with null.
+            the mix doesn't take is listed once, with null. It replaces any column of its name.
     """
     rate = unused_name("rate", docs)
     rated = with_source_facts(docs, rates.select("source", F.col("rate").alias(rate)), identity)
@@ -101,11 +101,12 @@ def with_source_facts(rows: DataFrame, facts: DataFrame, identity: Sequence[str]
     """Add the columns of a table with one row per ``source``; null where the source is missing.
 
     The facts are broadcast if they measure under ``MAX_BROADCAST_BYTES``, and no row moves.
-    Otherwise the rows are shuffled, large sources in parts that ``identity`` decides.
+    Otherwise the rows are shuffled, large sources in parts that ``identity`` decides. A fact
+    replaces any column of its name.
     """
     key = unused_name("source_key", rows, facts)
     # Inside a struct, null equals null.
-    keyed = rows.withColumn(key, F.struct("source"))
+    keyed = rows.drop(*facts.drop("source").columns).withColumn(key, F.struct("source"))
     lookup = facts.withColumn(key, F.struct("source")).drop("source")
     name_bytes = F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0))
     size = facts.agg(F.sum(name_bytes + _BYTES_BESIDE_NAME)).first()[0] or 0

@@ -69,8 +69,8 @@ def assign_shards(
     Rows are numbered in ``order``, nulls first, and the numbers are permuted. Position p is slot
     ``p // n_shards`` of shard ``p % n_shards``, so a loader can work out any row's place, or any
     place's row, from the seed and the row count. Partitioning has no effect. Every row gets a place
-    of its own; rows that tie in ``order`` share out the same places in every run. An empty table
-    stays empty.
+    of its own; rows that tie in ``order`` share out the same places in every run. A row takes one
+    place however long its texts are, and is never cut. An empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

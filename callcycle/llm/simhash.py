@@ -89,8 +89,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows with one id are one document, of which the row with the least text stays. Rows without an
-    id can't be referred to, and all stay.
+    Rows with one id are one document, of which the row with the least text stays; if their texts
+    are equal too, any one of them. Rows without an id can't be referred to, and all stay.
     """
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id = component_id")
     kept_id, rank = unused_name("kept_id", docs), unused_name("rank", docs)

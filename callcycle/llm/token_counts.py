@@ -18,8 +18,9 @@ def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     A batch's distinct pre-tokens are held as one ragged array, each applies its lowest-ranked pair
     in the same round, and the symbols that survive are counted. No begin or end token is added; a
-    special token's string in a text counts as one. Long texts are taken in pieces, and rows are
-    independent of each other and of all other columns.
+    special token's string in a text counts as one. Long texts are taken in pieces that end at
+    white space, so a run without any is held whole. Rows are independent of each other and of all
+    other columns, and an empty table stays empty.
     """
 
     @F.arrow_udf("long")

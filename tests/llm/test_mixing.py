@@ -1,6 +1,7 @@
 """Targets, repetition rates and the emitted mix."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,25 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert mixing.mix(docs, queries.source_rates(docs)).isEmpty()
 
 
+def test_added_columns_replace_those_of_their_name(spark):
+    docs = local_table(spark, [(1, "a", "s")], DOCUMENTS).selectExpr("*", "'x' rate", "'x' copy")
+    rates = local_table(spark, [("s", 2.0)], "source string, rate double")
+    assert rows(mixing.mix(docs, rates, copy_column="copy"), "rate copy") == [("x", 0), ("x", 1)]
+    assert rows(mixing.with_source_facts(docs, rates, ["doc_id"]), "rate copy") == [(2, "x")]
+
+
+def plain_targets(sizes: Counter) -> dict[str, float]:
+    weights, full = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while True:
+        unspent = 1.5 * sizes.total() - sum(full.values())
+        shares = {name: unspent * weights[name] / sum(weights.values()) for name in weights}
+        if not (above := [name for name in shares if shares[name] > 2 * sizes[name]]):
+            return shares | full
+        for name in above:
+            full[name] = 2 * sizes[name]
+            del weights[name]
+
+
 def test_the_sample_mix_comes_near_its_targets(spark, data_dir):
     result = queries.mix_sources(spark, str(data_dir / "sf0.1"))
     assert_native(result)
@@ -77,4 +97,5 @@ def test_the_sample_mix_comes_near_its_targets(spark, data_dir):
         target[doc["source"]] = row.target
     assert all(found[doc["doc_id"]].source_size == sizes[doc["source"]] for doc in docs)
     assert sum(target.values()) == pytest.approx(1.5 * sizes.total())
+    assert target == pytest.approx(plain_targets(sizes))
     assert dict(taken) == pytest.approx(target, rel=0.2)

@@ -41,15 +41,22 @@ def test_every_stage_takes_effect(spark, data_dir):
 
 
 def test_each_stage_copes_with_odd_rows_and_clashing_columns(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    good_ids = {row["doc_id"] for row in sample_rows(data_dir, "labels") if row["quality"]}
+    good = [doc["text"] for doc in sample_rows(data_dir, "documents") if doc["doc_id"] in good_ids]
     odd = [(None, None, None), (1, "", ""), (2, prose(0, 100_000), "a"), *[(3, "tie", None)] * 2]
+    odd.append((4, good[0], None))
     docs = local_table(spark, odd, "doc_id long, text string, source string").withColumns(
         {name: F.lit(name) for name in "score size rate fingerprint component_id token_ids".split()}
     )
-    given = set(docs.collect())
-    *filters, (_, encode) = corpus_pipeline.STAGES
-    for _, stage in filters:
-        assert set(stage(spark, docs, str(data_dir / "sf0.001")).collect()) <= given
-    assert encode(spark, docs, str(data_dir / "sf0.001")).count() == len(odd)
+    *kept, encoded = (stage(spark, docs, folder).collect() for _, stage in corpus_pipeline.STAGES)
+    assert {row for result in kept for row in result} <= set(docs.collect())
+    sound, distinct, mixed = (Counter(row.doc_id for row in result) for result in kept)
+    assert sound[4] == 1 and sound[None] == sound[1] and sound[3] in (0, 2)
+    assert distinct == dict.fromkeys([None, 1, 2, 3, 4], 1)
+    # The small null source is repeated to its ceiling, and the empty one has no words to give.
+    assert mixed == {None: 2, 3: 4, 4: 2, 2: mixed[2]} and mixed[2] in (1, 2)
+    assert len(encoded) == len(odd)
 
 
 def test_an_empty_table_passes_through(spark, data_dir, tmp_path):

@@ -1,12 +1,13 @@
 """Text statistics, the rule ensemble, and the classifier made of them."""
 
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callcycle.llm import quality, queries
+from callcycle.llm import quality, queries, rule_ensemble
 from callcycle.llm.rule_ensemble import Condition, RuleEnsemble, fit_rules
 from callcycle.llm.text_statistics import STATISTICS, text_statistics
 from callcycle.relational import local_table
@@ -55,6 +56,30 @@ def test_a_conjunction_is_learnt_from_noisy_labels_and_compiles(spark):
     assert rows(scored.where("likely"), "a b") == [(0.9, 0.2)]
 
 
+def test_compiled_scores_equal_a_plain_evaluation_and_the_weights_are_optimal(spark):
+    chance, penalty = np.random.default_rng(1), 2e-3
+    values = chance.random((1500, 3))
+    labels = (chance.random(1500) < values[:, 0] * (values[:, 1] > 0.3)) * 1.0
+    with patch.object(rule_ensemble, "_lasso_logistic", wraps=rule_ensemble._lasso_logistic) as fit:
+        model = fit_rules(dict(zip("abc", values.T)), labels, n_trees=10, penalty=penalty)
+
+    def holds(rule, row):
+        return all((row["abc".index(c.statistic)] > c.threshold) == c.above for c in rule)
+
+    met = np.array([[holds(rule, row) for rule in model.weights] for row in values])
+    weights = np.array(list(model.weights.values()))
+    plain = 1 / (1 + np.exp(-model.intercept - met @ weights))
+    table = local_table(spark, values.tolist(), "a double, b double, c double")
+    compiled = table.select(model.probability(F.struct(*"abc"))).toArrow()[0].to_numpy()
+    assert compiled == pytest.approx(plain)
+
+    # At the optimum, the penalty just balances each kept rule's pull and outweighs all others'.
+    pull = (labels - plain) / len(labels)
+    assert pull.sum() == pytest.approx(0, abs=penalty / 20)
+    assert pull @ met == pytest.approx(penalty * np.sign(weights), rel=0.05)
+    assert np.abs(pull @ fit.call_args.args[0]).max() < 1.05 * penalty
+
+
 def test_held_out_documents_of_the_sample_are_judged_right(spark, data_dir):
     found = by_id(queries.quality_scores(spark, str(data_dir / "sf0.01")))
     assert len(found) == len(sample_rows(data_dir, "documents"))

@@ -1,5 +1,6 @@
 """The Feistel shuffle and the shards that follow from it."""
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -18,6 +19,22 @@ def all_places(n_rows: int, n_shards: int) -> list[tuple[int, int]]:
     return sorted((position % n_shards, position // n_shards) for position in range(n_rows))
 
 
+def plain_position(number: int, size: int, seed: int) -> int:
+    """Six Feistel rounds in Python integers, repeated until the result is in range."""
+    secret, half = hashlib.sha512(str(seed).encode()).digest(), 2
+    while half * half < size:
+        half *= 2
+    while True:
+        left, right = divmod(number, half)
+        for start in range(0, 48, 8):
+            mixed = right ^ int.from_bytes(secret[start : start + 8], "little")
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+                mixed = (mixed ^ mixed >> shift) * factor % 2**64
+            left, right = right, left ^ mixed % half
+        if (number := right * half + left) < size:
+            return number
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 4097])
 def test_the_permutation_is_one_to_one_and_can_be_undone(size):
     permutation, numbers = Permutation(size, seed=3), np.arange(size)
@@ -38,7 +55,7 @@ def test_a_place_can_be_worked_out_from_the_seed_whatever_the_partitioning(spark
     docs = spark.range(1000).selectExpr("id * 7 AS doc_id").repartition(5)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = rows(assign_shards(docs, 7, seed=5), "doc_id shard slot")
-    positions = Permutation(1000, 5).forward(np.arange(1000))
+    positions = [plain_position(number, 1000, 5) for number in range(1000)]
     assert found == [(n * 7, at % 7, at // 7) for n, at in enumerate(positions)]
 
 
@@ -51,6 +68,13 @@ def test_null_and_repeated_rows_each_get_a_place(spark):
     assert assign_shards(docs.limit(0), 3).isEmpty()
 
 
+def test_a_very_long_text_takes_one_place_whole(spark):
+    docs = spark.range(4).selectExpr("id AS doc_id", "repeat('é', if(id = 0, 5000000, 1)) AS text")
+    sharded = assign_shards(docs, 2).withColumn("length", F.length("text"))
+    assert rows(sharded, "shard slot") == all_places(4, 2)
+    assert rows(sharded, "length") == [1, 1, 1, 5_000_000]
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_shards(assign_shards(spark.range(500).toDF("doc_id"), 2), str(tmp_path / "shards"))
