@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. All
 but the last return rows of their input with the columns unchanged, whatever those are called. An
-empty table passes through all stages.
+empty table passes through all stages. Every stage works on whole texts, so a very long one is
+judged, fingerprinted, repeated and encoded like any other, and never cut.
 """
 
 from __future__ import annotations
