@@ -182,7 +182,8 @@ def with_standing(parsed: Mapping[Source, DataFrame]) -> dict[Source, DataFrame]
     )
     firsts = named(first_row="min(row_id)", kept="min_by(variant, row_id)", n_claims="count(*)")
     claimed = every_claim.where("key IS NOT NULL").groupBy("key", "source_table").agg(*firsts)
-    contested = keep(claimed.where("n_claims > 1"), "contested")
+    tally = Tally(claimed.where("n_claims > 1"), tables="collect_set(source_table)")
+    contested, tables = keep(tally.rows, "contested"), tally.values()["tables"]
     standing = named(
         kept_row_id="nullif(first_row, row_id)",
         reason=f"""CASE WHEN variant != kept THEN '{REPEATED_KEY}'
@@ -191,7 +192,8 @@ def with_standing(parsed: Mapping[Source, DataFrame]) -> dict[Source, DataFrame]
     )
 
     def judged(source: Source) -> DataFrame:
-        own = contested.where(f"source_table = '{source.table}'")
+        # Spark drops a join with a table that it can tell is empty.
+        own = contested.where(f"{source.table in tables} AND source_table = '{source.table}'")
         return claims[source].join(own, "key", "left").select(*parsed[source].columns, *standing)
 
     return {source: judged(source) for source in parsed}
@@ -215,13 +217,13 @@ def rejected(parsed: Mapping[Source, DataFrame]) -> DataFrame:
 def with_raw_cells(refused: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
     """Rejected rows with their ``raw_cells``. Only landing tables that have any are ``read``."""
     tally = Tally(refused, tables="collect_set(source_table)")
-    refused = keep(tally.rows, "rejected")
+    refused, tables = keep(tally.rows, "rejected"), tally.values()["tables"]
     with_cells = (
         refused.where(F.col("source_table") == source.table)
         .join(read(source.table).drop("source_file"), "row_id")
         .select(*refused.columns, source.raw_cells().alias("raw_cells"))
         for source in SOURCES
-        if source.table in tally.values()["tables"]
+        if source.table in tables
     )
     no_rows = refused.limit(0).withColumn("raw_cells", F.lit(None).cast("map<string,string>"))
     return stack([no_rows, *with_cells])

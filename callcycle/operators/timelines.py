@@ -11,7 +11,7 @@ from callcycle.operators.ordering import GroupOrder
 from callcycle.operators.revenue import invoice_days
 from callcycle.relational import named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
-from callcycle.storage.scratch import keep
+from callcycle.storage.scratch import keep_compact
 
 ENTRY_COLUMNS = "month store_id kind entry_no day_of_month n_records minutes amount".split()
 _CENTS = "decimal(28,2)"
@@ -52,7 +52,7 @@ def timeline_entries(
 
 def numbered_entries(entries: DataFrame) -> DataFrame:
     """Entries with ``entry_no`` within their store, month and kind, in place of the login."""
-    entries = keep(entries, "timeline_entries")
+    entries = keep_compact(entries, "timeline_entries")
     order = GroupOrder(entries, [*STORE_MONTH, "kind"], ["day_of_month", "login"])
     return order.numbered(entries, "entry_no").select(*ENTRY_COLUMNS, "rep_id")
 

@@ -16,7 +16,7 @@ from callcycle.operators.kpis import ORG_CODES, RATES
 from callcycle.operators.ordering import GroupOrder
 from callcycle.relational import MONEY, named
 from callcycle.rules import DEFAULT_RULES, Rules
-from callcycle.storage.scratch import keep
+from callcycle.storage.scratch import keep_compact
 
 VIEW_KEY = ["view_level", "view_code"]
 VIEW_MONTH = [*VIEW_KEY, "month"]
@@ -88,7 +88,7 @@ def view_roster(
             "n_stores",
         )
     )
-    reps = keep(reps, "roster")
+    reps = keep_compact(reps, "roster")
     display_order = [F.asc_nulls_last(column) for column in ("n3_name", "rep_name", "rep_id")]
     return GroupOrder(reps, VIEW_MONTH, display_order).numbered(reps, "list_no")
 

@@ -11,7 +11,7 @@ from callcycle.functions import paths
 from callcycle.operators.ingest import Source
 from callcycle.relational import Tally, named
 from callcycle.sources.landing import FILE_KEY, Landing
-from callcycle.storage.scratch import keep
+from callcycle.storage.scratch import keep_compact
 
 ACTIONS = ("read", "reused", "dropped", "ignored")
 
@@ -47,7 +47,7 @@ class Manifest:
                 for table in (source.table for source in sources)
             },
         )
-        self.files = keep(tally.rows, "manifest")
+        self.files = keep_compact(tally.rows, "manifest")
         self._counts = tally.values()
         self.actions = {name: self._counts[name] for name in ACTIONS if self._counts[name]}
         self.touched = [source for source in sources if source.table in self._counts["touched"]]
@@ -67,7 +67,7 @@ def _with_verdicts(files: DataFrame, sources: Sequence[Source]) -> DataFrame:
         return files.withColumn("verdict", F.lit("current"))
     table, dated = F.col("source_table"), paths.snapshot_date("source_file")
     latest = Tally(files, **{name: F.max(F.when(table == name, dated)) for name in snapshots})
-    files = keep(latest.rows, "live_files")
+    files = keep_compact(latest.rows, "live_files")
     verdict = F.when(~table.isin(snapshots), "current").when(dated.isNull(), "bad_name")
     for name, day in latest.values().items():
         verdict = verdict.when((table == name) & (dated == F.lit(day)), "current")

@@ -24,7 +24,7 @@ from callcycle.operators import (
     workdays,
 )
 from callcycle.operators.ordering import GroupOrder
-from callcycle.relational import as_local, of_months
+from callcycle.relational import as_local, in_few_tasks, of_months
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing
@@ -93,7 +93,7 @@ def _table(build: Callable) -> property:
             if name in model._shared and name not in model._stored:
                 table = model._tables[name]
                 if isinstance(table, DataFrame) and not table.isLocal():
-                    model._tables[name] = keep(table, name)
+                    model._tables[name] = in_few_tasks(keep(table, name))
                 model._stored.add(name)
         return model._tables[name]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +20,7 @@ from callcycle.relational import in_months_of, stack
 from callcycle.session import concurrently
 from callcycle.sources.listing import month_freshness
 from callcycle.storage.lists import write_csv
-from callcycle.storage.scratch import keep
+from callcycle.storage.scratch import keep, keep_compact
 from callcycle.storage.versions import Version, Versions
 
 # The model's tables that building reports reads more than once.
@@ -72,14 +73,14 @@ def listed_stores(model: Model) -> DataFrame:
     return planned.join(names, "store_id", "left")
 
 
-def compute_figures(model: Model) -> Figures:
+def compute_figures(model: Model, store_cube: Callable[[DataFrame], DataFrame] = keep) -> Figures:
     """The figures of the reported months, side by side with the tables that place them in views."""
     *figures, _ = concurrently(
         model.spark,
         [
-            lambda: keep(model.rep_cube(model.periods), "cube"),
-            lambda: keep(listed_stores(model), "stores"),
-            lambda: keep(in_months_of(model.timeline_entries, model.months), "entries"),
+            lambda: store_cube(model.rep_cube(model.periods)),
+            lambda: keep_compact(listed_stores(model), "stores"),
+            lambda: keep_compact(in_months_of(model.timeline_entries, model.months), "entries"),
             lambda: model.share("view_supervisors", "view_reps", "dim_view", "roster"),
         ],
     )
@@ -90,7 +91,7 @@ def assemble(model: Model, figures: Figures) -> Reports:
     """Deal the figures out to the views."""
     kpis = views.view_kpis(figures.cube, model.roster)
     total_periods = calendar.total_periods(model.periods)
-    totals = keep(views.view_totals(model.dim_view, kpis, total_periods), "totals")
+    totals = keep_compact(views.view_totals(model.dim_view, kpis, total_periods), "totals")
     route_days = F.broadcast(documents.route_day_labels(model.months, model.rules))
     rostered = model.roster.select(*VIEW_MONTH, "rep_id")
     return Reports(
@@ -124,7 +125,7 @@ def failed_views(reports: Reports, model: Model) -> DataFrame:
     failed = stack(
         rows.select(*VIEW_KEY, F.lit(audit).alias("audit")) for audit, rows in faults.items()
     )
-    return keep(failed.distinct(), "failed_views")
+    return keep_compact(failed.distinct(), "failed_views")
 
 
 def write_reports(reports: Reports, failed: DataFrame, version: Version) -> None:
@@ -153,7 +154,7 @@ def store_datasets(model: Model, store_months: DataFrame) -> tuple[DataFrame, Da
     """The reported months' store rows dealt out to the views, and the views that fail the audit."""
     datasets = store_months.join(model.view_reps, "rep_id")
     entitled = audits.entitled_stores(model.fact_plan, model.view_supervisors, model.months)
-    failed = keep(audits.isolation(datasets, entitled).select(VIEW_KEY), "failed_views")
+    failed = keep_compact(audits.isolation(datasets, entitled).select(VIEW_KEY), "failed_views")
     return datasets.drop("n3_id"), failed
 
 

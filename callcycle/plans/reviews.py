@@ -19,7 +19,7 @@ from callcycle.session import concurrently
 from callcycle.sources.landing import SIDE_TABLES, Landing
 from callcycle.sources.listing import branch_deliveries
 from callcycle.storage.lists import read_lines, write_list
-from callcycle.storage.scratch import keep
+from callcycle.storage.scratch import keep, keep_compact
 from callcycle.storage.versions import Version, Versions
 
 _SUMMARY_LABELS = "store_name banner city n1_label n2_label n3_label n4_label".split()
@@ -27,7 +27,7 @@ _SUMMARY_LABELS = "store_name banner city n1_label n2_label n3_label n4_label".s
 
 def preflight(landing: Landing, rules: Rules = DEFAULT_RULES, strict: bool = False) -> DataFrame:
     """Each branch's deliveries. In strict mode a missing one stops the job; a stale one warns."""
-    deliveries = keep(branch_deliveries(landing.read("file_listing"), rules), "deliveries")
+    deliveries = keep_compact(branch_deliveries(landing.listings(), rules), "deliveries")
     review(delivery_findings(deliveries), strict)
     return deliveries
 

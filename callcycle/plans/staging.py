@@ -34,7 +34,7 @@ from callcycle.relational import (
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.sources.landing import FILE_KEY, Landing
-from callcycle.storage.scratch import keep
+from callcycle.storage.scratch import keep, keep_compact
 from callcycle.storage.versions import Version, Versions
 
 # The code that decides what a landed row is staged as.
@@ -106,7 +106,7 @@ def parse_sources(
     """Parse sources side by side and keep the results, which several steps go on to read."""
 
     def parse(source: Source) -> tuple[Source, DataFrame]:
-        return source, keep(source.parsed(landing, rules), source.table)
+        return source, keep_compact(source.parsed(landing, rules), source.table)
 
     return dict(concurrently(landing.spark, (partial(parse, source) for source in sources)))
 
@@ -256,7 +256,7 @@ def _revision(
     keys = keep(stack([gone, arrived]).select(*source.key).distinct(), "touched_keys")
     staying = stored.join(differing, "source_file", "left_anti")
     within_reach = staying if source.key_spans_months else of_months(staying, months)
-    rivals = keep(within_reach.join(keys, list(source.key), "left_semi"), "rivals")
+    rivals = keep_compact(within_reach.join(keys, list(source.key), "left_semi"), "rivals")
     contest = stack([arrived, rivals.withColumn("before", F.struct(*STANDING)).drop(*STANDING)])
     judged = ingest.with_standing({source: contest})[source]
 
@@ -265,7 +265,7 @@ def _revision(
         months="collect_set(month)",
         n_moved="count(before)",
     )
-    changed = keep(tally.rows, "changed_rows")
+    changed = keep_compact(tally.rows, "changed_rows")
     months.update(tally.values()["months"])
     moved = changed.where("before IS NOT NULL")
     unmoved = of_months(staying, months).join(moved, "row_id", "left_anti")
@@ -274,7 +274,7 @@ def _revision(
         source,
         stack([unmoved, changed]).select(stored.columns),
         months,
-        keep(files.select(FILE_KEY).distinct(), "affected_files"),
+        keep_compact(files.select(FILE_KEY).distinct(), "affected_files"),
         only_arrivals=not tally.values()["n_moved"],
     )
 
@@ -360,7 +360,8 @@ class _Update:
         """Each file's months, with their data rows and a digest of the accepted ones."""
 
         def hashed(source: Source, rows: DataFrame) -> DataFrame:
-            digest = F.when(F.expr(ingest.IS_WINNER), row_hash(rows.columns))
+            counts = F.expr(ingest.IS_WINNER) if source.has_months else F.lit(False)
+            digest = F.when(counts, row_hash(rows.drop(*STANDING).columns))
             labels = named(source_table=F.lit(source.table), digest=digest)
             return rows.select("source_file", "month", "outcome", *labels)
 

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MONEY = "decimal(28,4)"
+_BYTES_WORTH_A_TASK = 512 << 10
 _MONTHS: WeakKeyDictionary[DataFrame, dict[str, list[str]]] = WeakKeyDictionary()
 
 
@@ -101,6 +102,17 @@ def first_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn("rank_in_key", rank).where("rank_in_key = 1").drop("rank_in_key")
 
 
+def in_few_tasks(scan: DataFrame) -> DataFrame:
+    """A scan of files in no more tasks than their bytes are worth; a large one is left alone.
+
+    Spark gives even the smallest files a task each. It also drops the shuffles of whatever it knows
+    to be in one task, which spares small tables most of their jobs.
+    """
+    n_tasks = 1 + scan._jdf.queryExecution().analyzed().stats().sizeInBytes() // _BYTES_WORTH_A_TASK
+    is_small = n_tasks < scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(n_tasks) if is_small else scan
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a freshly aggregated lookup for a join whose other side may have a hot key.
 

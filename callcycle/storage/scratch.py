@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callcycle.relational import in_few_tasks
 from callcycle.storage.folders import Location
 
 _application_folders: dict[str, str] = {}
@@ -54,6 +55,11 @@ def keep(rows: DataFrame, purpose: str = "table") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def keep_compact(rows: DataFrame, purpose: str) -> DataFrame:
+    """:func:`keep` a table that many steps read, and that is read in few tasks if it is small."""
+    return in_few_tasks(keep(rows, purpose))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

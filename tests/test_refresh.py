@@ -18,6 +18,7 @@ from callcycle.plans.stored_reports import stored_datasets, stored_documents
 from callcycle.quality import integrity
 from callcycle.queries import checks
 from callcycle.sources.landing import Landing
+from callcycle.storage.linked import LinkedTable
 from callcycle.storage.versions import Versions
 from tests.builders import (
     IN,
@@ -96,7 +97,7 @@ def test_two_months_are_published_with_stamps_and_only_changes_are_redone(spark,
     second = full_refresh(spark, landing(**tables), output, publication=rehearsal)
     # The 7th is no route day, so store months and daily scorecards come out the same.
     assert written_parts(second.results) == {"fact_visit/month=2026-10"}
-    assert written_parts(second.results, "cube") == {"month=2026-10"}
+    assert second.summary.notes["rebuilt_reports"] == ["2026-10"]
     assert written_parts(second.staged.version, "rows") == {"checkin_log/month=2026-10"}
     assert second.summary.notes["files"] == {"read": 1, "reused": 10}
     visits = spark.sql("SELECT * FROM curated.fact_visit WHERE minutes > 15")
@@ -119,7 +120,7 @@ def test_two_months_are_published_with_stamps_and_only_changes_are_redone(spark,
 
 def everything_of(results):
     tables = {name: results.read(name).drop("run_id") for name in results.schemas}
-    tables |= {"documents": stored_documents(results), "reports": stored_datasets(results)}
+    tables |= {name: LinkedTable(results, name).read() for name in results.links}
     lists = {path.name: set(text_lines(path)) for path in Path(results.path, "lists").iterdir()}
     return {name: json_rows(table) for name, table in tables.items()} | lists
 

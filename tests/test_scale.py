@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callcycle.operators import facts, ingest, kpis, timelines
+from callcycle.plans import reports
 from callcycle.plans.model import Model
 from callcycle.quality import exceptions, integrity
 from callcycle.queries import performance
@@ -43,6 +44,14 @@ def third_on_one_key(column, which=0):
     return f"string(if(id % 3 = {which}, 0, id)) AS {column}"
 
 
+@pytest.fixture(scope="module")
+def model(spark, scenario) -> Model:
+    """The five-store scenario, planned as if its tables were too large for a single task."""
+    with patch("callcycle.relational._BYTES_WORTH_A_TASK", 1):
+        whole = Model.from_landing(spark, scenario, details=None)
+        return whole.share(*reports.SHARED_TABLES, "backlog", "registry", "activity", "dim_store")
+
+
 @pytest.fixture
 def many(spark):
     with settings(spark, AS_IF_LARGE):
