@@ -20,6 +20,7 @@ from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import session_builder
 from callcycle.sources.inbox import read_folder
 from callcycle.sources.layouts import LANDING_LAYOUTS, layouts_from_json
+from callcycle.storage.retention import unused_folders
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +54,12 @@ def _land_and_refresh(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _expirable(spark: SparkSession, options: argparse.Namespace) -> str:
-    unused = stored_slices(spark, f"{options.output}/runs").where("expirable")
-    return "\n".join(sorted(row.location for row in unused.select("location").collect()))
+    """Whole versions that are no longer used, and the unused curated slices of the others."""
+    outputs = (f"{options.output}/{name}" for name in ("landing", "staging", "runs"))
+    versions = {folder for output in outputs for folder in unused_folders(spark, output)}
+    slices = stored_slices(spark, f"{options.output}/runs").where("expirable").collect()
+    parts = {s.location for s in slices if s.location.rpartition("/curated/")[0] not in versions}
+    return "\n".join(sorted(versions | parts))
 
 
 def _run_settings(options: argparse.Namespace) -> dict:
@@ -100,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
         ("run", _land_and_refresh, [landing, refreshing], "land and refresh in one go"),
     ]:
         commands.add_parser(name, parents=[common, *options], help=purpose).set_defaults(run=run)
-    expirable = commands.add_parser("expirable", help="list the curated folders no longer in use")
+    expirable = commands.add_parser("expirable", help="list the folders that are no longer in use")
     expirable.add_argument("output")
     expirable.set_defaults(run=_expirable)
     return parser

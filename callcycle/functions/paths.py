@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 COMPANY_WIDE_BRANCH = "shared"
 
 
-def from_url(url: str) -> Column:
-    """A path that Spark reports with percent escapes, as it is written without them."""
-    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
-
-
 def branch(path: str) -> Column:
     """The branch that delivered the file."""
     return F.substring_index(path, "/", 1)

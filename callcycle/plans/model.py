@@ -24,7 +24,7 @@ from callcycle.operators import (
     workdays,
 )
 from callcycle.operators.ordering import GroupOrder
-from callcycle.relational import as_local, in_few_tasks, of_months
+from callcycle.relational import Tally, as_local, in_few_tasks, of_months, with_known_months
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing
@@ -81,6 +81,14 @@ def _columns_read(source: ingest.Source, rules: Rules, timed: bool) -> list[str]
     return columns
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """A stored copy. Where others filter by the table's months, those are noted on the way."""
+    if name not in ("plan", "summary"):
+        return in_few_tasks(keep(table, name))
+    tally = Tally(table, months="collect_set(month)")
+    return with_known_months(in_few_tasks(keep(tally.rows, name)), tally.values()["months"])
+
+
 def _table(build: Callable) -> property:
     """A property that is built once, by whichever thread asks first, and stored if shared."""
 
@@ -93,7 +101,7 @@ def _table(build: Callable) -> property:
             if name in model._shared and name not in model._stored:
                 table = model._tables[name]
                 if isinstance(table, DataFrame) and not table.isLocal():
-                    model._tables[name] = in_few_tasks(keep(table, name))
+                    model._tables[name] = _stored(table, name)
                 model._stored.add(name)
         return model._tables[name]
 

@@ -9,16 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callcycle.errors import DeliveryError
 from callcycle.functions import flags
 from callcycle.operators import calendar, documents, store_lists, stores, timelines, views
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.views import VIEW_KEY, VIEW_MONTH
+from callcycle.plans import publishing
 from callcycle.plans.model import CUBE, NAMED_ORG, Model
 from callcycle.quality import audits
 from callcycle.quality.findings import as_findings, review
-from callcycle.relational import in_months_of, stack
+from callcycle.relational import MONEY, in_months_of, money_sum, named, stack
 from callcycle.session import concurrently
 from callcycle.sources.listing import month_freshness
+from callcycle.storage.datasets import FOLDER_KEY, Datasets
 from callcycle.storage.lists import write_csv
 from callcycle.storage.scratch import keep, keep_compact
 from callcycle.storage.versions import Version, Versions
@@ -158,6 +161,24 @@ def store_datasets(model: Model, store_months: DataFrame) -> tuple[DataFrame, Da
     return datasets.drop("n3_id"), failed
 
 
+def repair_store_datasets(model: Model, destination: str) -> DataFrame:
+    """Restore each view's store months at a destination, without creating any manager's folder.
+
+    Returns each view's status, with the ``total_value`` that its folder holds afterwards.
+    """
+    datasets, failed = store_datasets(model, in_months_of(model.store_month, model.months))
+    live = publishing.Publication(destination, "live", live_enabled=True, create_folders=False)
+    try:
+        statuses = publishing.publish(datasets, model.dim_view, live, failed)
+    except DeliveryError as error:
+        statuses = error.statuses
+    found = Datasets(model.spark, destination, datasets.drop(*VIEW_KEY).schema, "parquet").rows()
+    totals = found.groupBy(*FOLDER_KEY).agg(*named(total=money_sum("month_value")))
+    total_value = f"cast(if(error IS NULL, coalesce(total, 0), NULL) AS {MONEY}) AS total_value"
+    current = statuses.where("action != 'retired'").join(totals, FOLDER_KEY, "left")
+    return current.selectExpr(*statuses.drop("error").columns, total_value)
+
+
 def export_timelines(model: Model, folder: str) -> None:
     """Write the nested timelines of every planned store and month, reported or not."""
     nested = timelines.nested_timelines(model.plan.select(STORE_MONTH), model.timeline_entries)

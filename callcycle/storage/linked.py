@@ -34,6 +34,10 @@ class LinkedTable(StoredTable):
         version.links[name] = {"number": number, "key": key, "partition_by": partition_by}
         return cls(version, name)
 
+    def numbers_in_use(self) -> set[int]:
+        """The table's own versions that this state is made of."""
+        return {version.number for version in self._live_versions()}
+
     def _latest(self) -> Version | None:
         return self._link["number"] and self._versions.get(self._link["number"])
 

@@ -2,8 +2,8 @@
 
 Each run writes a new numbered folder and commits it by adding one marker file. Readers take the
 newest committed folder, so they never see half a result and a stopped run needs no cleaning up.
-An output has one writer at a time. Old versions are left to the storage's retention policy,
-which must spare those that the newest one has ``carried`` parts from.
+An output has one writer at a time. Nothing is ever removed. The newest version may have ``carried``
+parts of older ones, so only those that :mod:`callcycle.storage.retention` lists can go.
 """
 
 from __future__ import annotations
@@ -122,21 +122,22 @@ class Versions:
 
     def latest(self) -> Version | None:
         """The version in force, if any run has finished."""
-        return next(filter(None, map(self.get, sorted(self._numbers(), reverse=True))), None)
+        return next(filter(None, map(self.get, reversed(self.numbers()))), None)
 
     def committed(self) -> list[Version]:
         """All versions that are still there, oldest first."""
-        return list(filter(None, map(self.get, sorted(self._numbers()))))
+        return list(filter(None, map(self.get, self.numbers())))
 
     @contextmanager
     def new(self, **notes: Any) -> Iterator[Version]:
         """Start a version, and commit it if the block ends without an error."""
-        version = Version(self.spark, self.root, max(self._numbers(), default=0) + 1, notes)
+        version = Version(self.spark, self.root, max(self.numbers(), default=0) + 1, notes)
         Location(self.spark, version.path).make_folder()
         yield version
         saved = {name: getattr(version, name) for name in ("notes", "schemas", "carried", "links")}
         Location(self.spark, f"{version.path}/{_MARKER}").write_text(json.dumps(saved, default=str))
 
-    def _numbers(self) -> list[int]:
+    def numbers(self) -> list[int]:
+        """The numbers of all folders in order, committed or not."""
         names = Location(self.spark, self.root).child_names()
-        return [int(match[1]) for match in map(_FOLDER.fullmatch, names) if match]
+        return sorted(int(match[1]) for match in map(_FOLDER.fullmatch, names) if match)
