@@ -105,7 +105,7 @@ def near_duplicate_groups(
 
 def _entries(points: DataFrame, bands: Bands) -> DataFrame:
     """Each point's codes once per band of its label, with its ``cell`` there."""
-    fare = BLOCK_SIZE / 4
+    fare = BLOCK_SIZE / 2
 
     @F.arrow_udf("long")
     def cheapest_width(sizes: pa.Array, agreement: pa.Array) -> pa.Array:

@@ -55,14 +55,14 @@ def turned(chance, vectors: np.ndarray, cosine: float) -> np.ndarray:
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
 
-@pytest.mark.parametrize("mean_cosine, most_work", [(0, 0.03), (0.7, 0.2)])
+@pytest.mark.parametrize("mean_cosine, most_work", [(0, 0.05), (0.7, 0.25)])
 def test_bands_spare_most_comparisons_and_keep_their_guarantee(mean_cosine, most_work):
     chance, coder, bands = np.random.default_rng(2), BinaryCoder(64, 128, 0), Bands(0.98, 1e-6, 0)
     vectors = sharing_a_direction(chance, 100_000, mean_cosine)
     codes, near_codes = (coder.encode(side)[0] for side in (vectors, turned(chance, vectors, 0.98)))
     ones = np.unpackbits(codes, axis=1).mean(axis=0)
     agreement = np.mean(ones**2 + (1 - ones) ** 2, keepdims=True)
-    (width,) = bands.cheapest_widths(np.array([len(vectors)]), agreement, fare=256)
+    (width,) = bands.cheapest_widths(np.array([len(vectors)]), agreement, fare=BLOCK_SIZE / 2)
     cells = bands.cells(codes, width)
     # Of these pairs, all right at the threshold, 0.1 are expected to be missed.
     assert (cells != bands.cells(near_codes, width)).all(axis=1).sum() <= 2
