@@ -24,7 +24,7 @@ from callcycle.operators import (
     workdays,
 )
 from callcycle.operators.ordering import GroupOrder
-from callcycle.relational import Tally, as_local, in_few_tasks, of_months, with_known_months
+from callcycle.relational import Tally, as_local, compacted, of_months, with_known_months
 from callcycle.rules import DEFAULT_RULES, Rules
 from callcycle.session import concurrently
 from callcycle.sources.landing import Landing
@@ -84,9 +84,9 @@ def _columns_read(source: ingest.Source, rules: Rules, timed: bool) -> list[str]
 def _stored(table: DataFrame, name: str) -> DataFrame:
     """A stored copy. Where others filter by the table's months, those are noted on the way."""
     if name not in ("plan", "summary"):
-        return in_few_tasks(keep(table, name))
+        return compacted(keep(table, name))
     tally = Tally(table, months="collect_set(month)")
-    return with_known_months(in_few_tasks(keep(tally.rows, name)), tally.values()["months"])
+    return with_known_months(compacted(keep(tally.rows, name)), tally.values()["months"])
 
 
 def _table(build: Callable) -> property:

@@ -265,8 +265,8 @@ def _revision(
         months="collect_set(month)",
         n_moved="count(before)",
     )
-    changed = keep_compact(tally.rows, "changed_rows")
-    months.update(tally.values()["months"])
+    changed, counts = keep_compact(tally.rows, "changed_rows"), tally.values()
+    months.update(counts["months"])
     moved = changed.where("before IS NOT NULL")
     unmoved = of_months(staying, months).join(moved, "row_id", "left_anti")
     files = stack([differing, moved.withColumn("source_table", F.lit(source.table))])
@@ -275,7 +275,7 @@ def _revision(
         stack([unmoved, changed]).select(stored.columns),
         months,
         keep_compact(files.select(FILE_KEY).distinct(), "affected_files"),
-        only_arrivals=not tally.values()["n_moved"],
+        only_arrivals=not counts["n_moved"],
     )
 
 
@@ -301,15 +301,19 @@ class _Update:
 
     def enforce(self) -> None:
         rows = {source: self._rows_to_be(source) for source in self._sources}
-        on_files = self._findings(rows, self._file_months(rows))
-        enforce(_all_findings(on_files, self._quarantine(rows)))
+        enforce(_all_findings(self._findings(rows), self._quarantine(rows)))
 
     def write(self, version: Version) -> None:
         staged, spark = Staged(version), version.spark
         writes = [partial(self._write_rows, version, source) for source in self._sources]
         writes.append(partial(version.write, "files", self._manifest.files))
         rows = dict(zip(self._sources, concurrently(spark, writes)))
-        writes = [self._write_findings, self._write_quarantine, self._write_profile]
+        writes = [
+            self._write_findings,
+            self._write_quarantine,
+            self._write_profile,
+            self._write_file_months,
+        ]
         concurrently(spark, (partial(write, version, rows) for write in writes))
         version.notes["findings"] = review(staged.findings(), strict=False)
 
@@ -331,15 +335,16 @@ class _Update:
             version.carry_over(name, self._base.version, kept)
         return version.read(name)
 
-    def _write_findings(self, version: Version, rows: extracts.Parsed) -> None:
+    def _write_file_months(self, version: Version, rows: extracts.Parsed) -> None:
         version.write("file_months", self._file_months(rows))
-        file_months = version.read("file_months")
-        sums = file_months.dropna().groupBy("source_table", "month").sum("digest")
-        write = partial(version.write, "findings", self._findings(rows, file_months))
+        sums = version.read("file_months").dropna().groupBy("source_table", "month").sum("digest")
         digests = version.notes["digests"] = {}
-        for table, month, digest in concurrently(version.spark, [sums.collect, write])[0]:
+        for table, month, digest in sums.collect():
             digests.setdefault(table, {})[month] = str(digest)
 
+    def _write_findings(self, version: Version, rows: extracts.Parsed) -> None:
+        version.write("findings", self._findings(rows))
+
     def _write_quarantine(self, version: Version, rows: extracts.Parsed) -> None:
         counts = {
             f"{table} {reason}": f"count_if(source_table = '{table}' AND reason = '{reason}')"
@@ -369,9 +374,9 @@ class _Update:
         sums = named(n_rows=f"count_if(outcome != '{parsing.FOOTER}')", digest="sum(digest)")
         return self._renewed("file_months", [hashes.groupBy(*FILE_KEY, "month").agg(*sums)])
 
-    def _findings(self, rows: extracts.Parsed, file_months: DataFrame) -> DataFrame:
+    def _findings(self, rows: extracts.Parsed) -> DataFrame:
         affected, _ = _as_parsed_and_accepted(self._of_affected_files(rows))
-        dated = file_months.where(f"month != '{_NO_MONTH}'")
+        dated = self._file_months(rows).where(f"month != '{_NO_MONTH}'")
         fresh = [
             extracts.snapshot_findings(self._manifest.files.select(*FILE_KEY, "verdict")),
             *extracts.findings_within_files(affected, self._rules),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from weakref import WeakKeyDictionary
@@ -13,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MONEY = "decimal(28,4)"
-_BYTES_WORTH_A_TASK = 512 << 10
+_BYTES_WORTH_A_TASK = 256 << 10
+_OBSERVATION_SECONDS = 20
 _MONTHS: WeakKeyDictionary[DataFrame, dict[str, list[str]]] = WeakKeyDictionary()
 
 
@@ -61,11 +63,17 @@ class Tally:
         self.rows = rows.observe(self._observation, *self._aggregates)
 
     def values(self) -> dict:
-        """The aggregates by name, once the write has ended."""
-        # Spark drops the observation along with any part of a plan that turns out to be empty.
-        if self._observation._jo.getRow().length() == 0:
-            return self._source.agg(*self._aggregates).first().asDict()
-        return self._observation.get
+        """The aggregates by name, once the write has ended.
+
+        Spark drops the observation with any part of a plan that turns out to be empty, and an
+        overloaded event queue may lose it. The aggregates are then computed after all.
+        """
+        observed, deadline = self._observation._jo, time.monotonic() + _OBSERVATION_SECONDS
+        while not (arrived := observed.future().isCompleted()) and time.monotonic() < deadline:
+            time.sleep(0.01)
+        if arrived and observed.getRow().length():
+            return self._observation.get
+        return self._source.agg(*self._aggregates).first().asDict()
 
 
 def sum_measures(rows: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
@@ -102,15 +110,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn("rank_in_key", rank).where("rank_in_key = 1").drop("rank_in_key")
 
 
-def in_few_tasks(scan: DataFrame) -> DataFrame:
-    """A scan of files in no more tasks than their bytes are worth; a large one is left alone.
+def compacted(scan: DataFrame) -> DataFrame:
+    """A scan of files, in one task if all their bytes are worth no more than that.
 
     Spark gives even the smallest files a task each. It also drops the shuffles of whatever it knows
     to be in one task, which spares small tables most of their jobs.
     """
-    n_tasks = 1 + scan._jdf.queryExecution().analyzed().stats().sizeInBytes() // _BYTES_WORTH_A_TASK
-    is_small = n_tasks < scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(n_tasks) if is_small else scan
+    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return scan.coalesce(1) if size < _BYTES_WORTH_A_TASK else scan
 
 
 def splittable(lookup: DataFrame) -> DataFrame:

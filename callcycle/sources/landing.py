@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcycle.functions import paths
-from callcycle.relational import in_few_tasks, local_table, named, row_hash, stack
+from callcycle.relational import compacted, local_table, named, row_hash, stack
 from callcycle.storage.folders import Location
 from callcycle.storage.linked import LinkedTable
 from callcycle.storage.versions import Version
@@ -157,7 +157,7 @@ class Landing:
 
     def listings(self) -> DataFrame:
         """The listings of the delivery folders."""
-        return in_few_tasks(self.read("file_listing"))
+        return compacted(self.read("file_listing"))
 
     def live_files(self, tables: Sequence[str]) -> DataFrame:
         """The extracts with rows in some tables, unless superseded, with ``stored_in``.

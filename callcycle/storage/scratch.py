@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callcycle.relational import in_few_tasks
+from callcycle.relational import compacted
 from callcycle.storage.folders import Location
 
 _application_folders: dict[str, str] = {}
@@ -56,8 +56,8 @@ def keep(rows: DataFrame, purpose: str = "table") -> DataFrame:
 
 
 def keep_compact(rows: DataFrame, purpose: str) -> DataFrame:
-    """:func:`keep` a table that many steps read, and that is read in few tasks if it is small."""
-    return in_few_tasks(keep(rows, purpose))
+    """:func:`keep` a table that many steps read, and that is read in one task if it is tiny."""
+    return compacted(keep(rows, purpose))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from callcycle.relational import in_few_tasks, local_table, stack
+from callcycle.relational import compacted, local_table, stack
 from callcycle.storage.folders import Location
 
 _MARKER = "_COMMITTED.json"
@@ -79,7 +79,7 @@ class Version:
             self.spark.read.load([f"{base}/{p}" for p in held], "parquet", schema, basePath=base)
             for base, held in parts.items()
         ]
-        rows = in_few_tasks(stack(scans)) if scans else local_table(self.spark, [], schema)
+        rows = compacted(stack(scans)) if scans else local_table(self.spark, [], schema)
         return rows.select(schema.names)
 
     def carry_over(self, name: str, earlier: Version, months: Iterable[str] | None = None) -> None:
