@@ -92,6 +92,9 @@ def forecast_month(cases: DataFrame, month: str | None) -> Forecast:
         LogisticRegression(regParam=0.01, tol=1e-5),
     ]
     model = Pipeline(stages=steps).fit(training)
+    # The training summary holds the session, which Spark 4.1 can't send to tasks once anything has
+    # been observed in it.
+    model.stages[-1]._java_obj.setSummary(cases.sparkSession._jvm.scala.Option.empty())
     # A model that has only seen stores without orders has no second class.
     probability = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
     score = F.round(probability, _SCORE_DIGITS).alias("score")
