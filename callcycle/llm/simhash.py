@@ -38,6 +38,7 @@ BLOCK_SIZE = 1024
 CROWD_SIZE = 8192
 N_CUTS = 3
 BYTES_PER_STEP = 1 << 20
+MAX_BROADCAST_IDS = 2_000_000
 _BUCKET = ["segment", "value"]
 _PAIRS_PER_STEP = 1 << 19
 _SPACE = re.compile(rb"\s")
@@ -90,17 +91,28 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each group, with all its columns.
 
     Rows with one id are one document, of which the row with the least text stays; if their texts
-    are equal too, any one of them. Rows without an id can't be referred to, and all stay.
+    are equal too, the one that is least as JSON. Rows without an id can't be referred to, and all
+    stay.
+
+    Everything is decided on ids and fingerprints. Texts are only shuffled if their id repeats, or
+    if more than ``MAX_BROADCAST_IDS`` ids have rows to lose.
     """
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id = component_id")
-    kept_id, rank = unused_name("kept_id", docs), unused_name("rank", docs)
-    # Ranking comes first: Spark cuts a much-repeated id down in each map task.
-    in_id = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
-    with_id = docs.where("doc_id IS NOT NULL").withColumn(rank, F.row_number().over(in_id))
-    kept = with_id.where(F.col(rank) == 1).join(
-        firsts.select(F.col("doc_id").alias(kept_id)), F.col("doc_id") == F.col(kept_id), "semi"
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
+    judged_id = unused_name("judged_id", docs)
+    per_id = groups.groupBy(F.col("doc_id").alias(judged_id)).agg(
+        *named(stays="bool_or(doc_id = component_id)", n_rows="count(*)")
     )
-    return kept.drop(rank).union(docs.where("doc_id IS NULL"))
+    losing = keep(per_id.where("NOT stays OR n_rows > 1").drop("n_rows"), "losing_ids")
+    n_losing, n_repeated = losing.selectExpr("count(*)", "count_if(stays)").first()
+    same_id = F.col("doc_id") == F.col(judged_id)
+    if n_losing > MAX_BROADCAST_IDS:
+        # Repeats and null ids are taken out first, as either could be a hot key of the join.
+        single = _one_row_per_id(docs.where("doc_id IS NOT NULL"))
+        kept = single.join(losing.where("NOT stays").hint("merge"), same_id, "anti")
+        return kept.union(docs.where("doc_id IS NULL"))
+    untouched = docs.join(F.broadcast(losing), same_id, "anti")
+    repeated = docs.join(F.broadcast(losing.where("stays")), same_id, "semi")
+    return untouched.union(_one_row_per_id(repeated)) if n_repeated else untouched
 
 
 def candidate_tiles(distinct: DataFrame, max_distance: int) -> DataFrame:
@@ -129,6 +141,13 @@ def candidate_tiles(distinct: DataFrame, max_distance: int) -> DataFrame:
     return stack(part.select("members", "others") for part in found)
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Spark takes the filter into each map task, which cuts a much-repeated id down there."""
+    rank = unused_name("rank", docs)
+    in_id = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), F.to_json(F.struct("*")))
+    return docs.withColumn(rank, F.row_number().over(in_id)).where(F.col(rank) == 1).drop(rank)
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
     votes, n_shingles = np.zeros(64, np.int64), 0
     for shingles in _shingles(text, shingle_words):

@@ -93,7 +93,13 @@ def test_a_crowd_is_not_compared_all_with_all_and_loses_no_pair(spark):
     assert sum(len(members) * len(others) for members, others in tiles) < len(prints) ** 2 / 40
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.fixture(params=["few ids lose rows", "many ids lose rows"])
+def any_number_of_losers(request, monkeypatch):
+    if request.param == "many ids lose rows":
+        monkeypatch.setattr(simhash, "MAX_BROADCAST_IDS", 0)
+
+
+def test_one_row_of_each_group_stays(spark, any_number_of_losers):
     text = prose(5, 3000)
     docs = [(4, text), (2, text.upper()), (2, text.upper()), (7, text + " more"), (9, prose(6, 50))]
     docs += [(5, None), (6, ""), (None, text)]
@@ -106,6 +112,23 @@ def test_one_row_of_each_group_stays(spark):
     assert rows(kept, "doc_id rank") == [(2, 0), (5, 0), (9, 0), (None, 0)]
 
 
+def test_the_row_that_stays_for_a_repeated_id_is_the_same_in_any_order(spark, any_number_of_losers):
+    first, second, third = sorted(prose(seed, 80) for seed in range(3))
+    docs = [(1, first, "b"), (1, first, "a"), (1, second, "a"), (1, None, "a")]
+    docs += [(2, first, "a"), (2, first, "b"), (3, third, None), *[(None, third, "c")] * 2]
+    expected = [(1, first, "a"), (3, third, None), *[(None, third, "c")] * 2]
+    for order in (docs, docs[::-1]):
+        table = local_table(spark, order, "doc_id long, text string, stays string")
+        table = table.withColumns({name: F.lit(0) for name in ("judged_id", "a.b")})
+        assert rows(simhash.drop_near_duplicates(table), "doc_id text stays") == expected
+
+
+def test_texts_with_distinct_ids_are_not_shuffled(spark, data_dir):
+    docs = queries.read_table(spark, str(data_dir / "sf0.01"), "documents")
+    plan = simhash.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_an_empty_table_stays_empty(spark):
     assert simhash.drop_near_duplicates(local_table(spark, [], DOCUMENTS)).isEmpty()
 
