@@ -1,9 +1,13 @@
-"""Statistics of a text that tell prose from junk in any language."""
+"""Statistics of a text that tell prose from junk in any language.
+
+Many texts are measured at once, as flat arrays of their words, lines and characters. Working memory
+follows ``BYTES_PER_STEP`` or the longest text, whatever the size of Spark's batches.
+"""
 
 from __future__ import annotations
 
 import unicodedata
-from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from callcycle.llm.ragged import slices_by_cost
 from callcycle.llm.text import readable
 
 STATISTICS = (
@@ -32,6 +37,9 @@ STATISTICS = (
 # Punctuation that ordinary sentences are full of; all other marks count as symbols.
 _PROSE_MARKS = ".,;:'\"-()?"
 _SHORT_WORD = 3
+_CLASSES = _OTHER, _CAPITAL, _LETTER, _DIGIT, _SYMBOL, _STOP = range(6)
+
+BYTES_PER_STEP = 1 << 18
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -39,62 +47,92 @@ def text_statistics(text: Column | str) -> Column:
 
     @F.arrow_udf(f"struct<{', '.join(f'{name}: double' for name in STATISTICS)}>")
     def measure_text(texts: pa.Array) -> pa.Array:
-        measured = [
-            _word_statistics(one) | _line_statistics(one) | _character_statistics(one)
-            for one in texts
-        ]
-        for row in measured:
-            row["words_per_line"] = _share(row["n_words"], row["n_lines"])
-            row["stops_per_word"] = _share(row["n_stops"], row["n_words"])
-        return pa.array(measured, pa.struct([(name, pa.float64()) for name in STATISTICS]))
+        measured = np.zeros((len(STATISTICS), len(texts)))
+        for chosen in slices_by_cost(pc.binary_length(texts).to_numpy(), BYTES_PER_STEP):
+            found = _statistics(texts[chosen])
+            measured[:, chosen] = [found[name] for name in STATISTICS]
+        return pa.StructArray.from_arrays(list(measured), STATISTICS)
 
     return measure_text(readable(text))
 
 
-def _share(part: float, whole: float) -> float:
-    return part / whole if whole else 0.0
+def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+    found = _word_statistics(texts) | _line_statistics(texts) | _character_statistics(texts)
+    return found | {
+        "words_per_line": _share(found["n_words"], found["n_lines"]),
+        "stops_per_word": _share(found["n_stops"], found["n_words"]),
+    }
+
+
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return np.divide(part, whole, out=np.zeros(len(whole)), where=whole > 0)
 
 
-def _non_empty(pieces: pa.ListScalar) -> pa.Array:
-    return pieces.values.filter(pc.binary_length(pieces.values).to_numpy() > 0)
+def _non_empty(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The non-empty pieces of all texts, and the text that each belongs to."""
+    pieces, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+    filled = pc.binary_length(pieces).to_numpy() > 0
+    return pieces.filter(filled), owners[filled]
 
 
-def _word_statistics(text: pa.Scalar) -> dict[str, float]:
-    words = _non_empty(pc.ascii_split_whitespace(text))
+def _numbered(pieces: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids that only the equal pieces of one text share, and the text that each id belongs to."""
+    spellings = pieces.dictionary_encode().indices.to_numpy()
+    coded = pa.array(owners << 32 | spellings).dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_numpy() >> 32
+
+
+def _word_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+    per_text = partial(np.bincount, minlength=len(texts))
+    words, owners = _non_empty(pc.ascii_split_whitespace(texts))
     lengths = pc.utf8_length(words).to_numpy()
-    ids = words.dictionary_encode().indices.to_numpy().astype(np.int64)
-    counts = np.bincount(ids)
-    pairs = np.sort(ids[:-1] * len(counts) + ids[1:])
+    ids, owner_of_id = _numbered(words, owners)
+    top_counts = np.zeros(len(texts), np.int64)
+    np.maximum.at(top_counts, owner_of_id, np.bincount(ids))
+    # Texts share no id, so a pair that spans two of them neither stutters nor repeats.
+    pairs = np.sort(ids[:-1] << 32 | ids[1:])
+    repeats = pairs[1:][pairs[:-1] == pairs[1:]]
+    n_words = per_text(owners)
     return {
-        "n_words": len(words),
-        "mean_word_length": _share(lengths.sum(), len(words)),
-        "short_word_share": _share(np.count_nonzero(lengths <= _SHORT_WORD), len(words)),
-        "distinct_word_share": _share(len(counts), len(words)),
-        "top_word_share": _share(counts.max(initial=0), len(words)),
-        "stutter_share": _share(np.count_nonzero(ids[:-1] == ids[1:]), len(pairs)),
-        "repeated_pair_share": _share(np.count_nonzero(pairs[:-1] == pairs[1:]), len(pairs)),
+        "n_words": n_words,
+        "mean_word_length": _share(per_text(owners, lengths), n_words),
+        "short_word_share": _share(per_text(owners[lengths <= _SHORT_WORD]), n_words),
+        "distinct_word_share": _share(per_text(owner_of_id), n_words),
+        "top_word_share": _share(top_counts, n_words),
+        "stutter_share": _share(per_text(owners[1:][ids[:-1] == ids[1:]]), n_words - 1),
+        "repeated_pair_share": _share(per_text(owner_of_id[repeats >> 32]), n_words - 1),
     }
 
 
-def _line_statistics(text: pa.Scalar) -> dict[str, float]:
-    lines = _non_empty(pc.split_pattern(text, "\n"))
-    n_repeats = len(lines) - len(lines.unique())
-    return {"n_lines": len(lines), "repeated_line_share": _share(n_repeats, len(lines))}
+def _line_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+    lines, owners = _non_empty(pc.split_pattern(texts, "\n"))
+    n_lines = np.bincount(owners, minlength=len(texts))
+    n_distinct = np.bincount(_numbered(lines, owners)[1], minlength=len(texts))
+    return {"n_lines": n_lines, "repeated_line_share": _share(n_lines - n_distinct, n_lines)}
 
 
-def _character_statistics(text: pa.Scalar) -> dict[str, float]:
-    code_points = np.frombuffer(text.as_py().encode("utf-32-le"), "<u4")
-    classes = Counter()
-    for code_point, count in zip(*(part.tolist() for part in np.unique_counts(code_points))):
-        character = chr(code_point)
-        kind = character if character in _PROSE_MARKS else unicodedata.category(character)
-        classes[kind] += count
-    letters = sum(count for name, count in classes.items() if name[0] in "LM")
-    symbols = sum(count for name, count in classes.items() if name[0] in "PS")
+def _character_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+    code_points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4")
+    present = np.flatnonzero(np.bincount(code_points))
+    classes = np.zeros(present.max(initial=0) + 1, np.uint8)
+    classes[present] = [_class_of(chr(code_point)) for code_point in present]
+    lengths = pc.utf8_length(texts).to_numpy()
+    cells = np.repeat(np.arange(len(texts)) * len(_CLASSES), lengths) + classes[code_points]
+    counts = np.bincount(cells, minlength=len(texts) * len(_CLASSES)).reshape(-1, len(_CLASSES)).T
+    letters = counts[_CAPITAL] + counts[_LETTER]
     return {
-        "letter_share": _share(letters, len(code_points)),
-        "upper_case_share": _share(classes["Lu"], letters),
-        "digit_share": _share(classes["Nd"], len(code_points)),
-        "symbol_share": _share(symbols, len(code_points)),
-        "n_stops": classes["."],
+        "letter_share": _share(letters, lengths),
+        "upper_case_share": _share(counts[_CAPITAL], letters),
+        "digit_share": _share(counts[_DIGIT], lengths),
+        "symbol_share": _share(counts[_SYMBOL], lengths),
+        "n_stops": counts[_STOP],
     }
+
+
+def _class_of(character: str) -> int:
+    if character in _PROSE_MARKS:
+        return _STOP if character == "." else _OTHER
+    category = unicodedata.category(character)
+    if category[0] in "LM":
+        return _CAPITAL if category == "Lu" else _LETTER
+    return _DIGIT if category == "Nd" else _SYMBOL if category[0] in "PS" else _OTHER

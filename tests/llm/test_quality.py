@@ -1,6 +1,10 @@
 """Text statistics, the rule ensemble, and the classifier made of them."""
 
+import random
+import unicodedata
 import zlib
+from collections import Counter
+from itertools import pairwise
 from unittest.mock import patch
 
 import numpy as np
@@ -11,7 +15,7 @@ from callcycle.llm import quality, queries, rule_ensemble
 from callcycle.llm.rule_ensemble import Condition, RuleEnsemble, fit_rules
 from callcycle.llm.text_statistics import STATISTICS, text_statistics
 from callcycle.relational import local_table
-from tests.llm.support import DOCUMENTS, by_id, prose, sample_rows
+from tests.llm.support import DOCUMENTS, by_id, prose, sample_rows, words_of
 from tests.support import rows
 
 LABELS = "doc_id long, quality int"
@@ -42,6 +46,39 @@ def test_statistics_of_a_small_text_and_of_none(spark):
     assert found[1].measured == found[2].measured == (0,) * len(STATISTICS)
 
 
+def plain_statistics(text: str) -> list[float]:
+    words, lines = words_of(text), [line for line in text.split("\n") if line]
+    pairs = list(pairwise(words))
+    kinds = [unicodedata.category(one) for one in text if one not in ".,;:'\"-()?"]
+    n_letters = sum(kind[0] in "LM" for kind in kinds)
+    fractions = {
+        "n_words": (len(words), 1),
+        "mean_word_length": (sum(map(len, words)), len(words)),
+        "short_word_share": (sum(len(word) <= 3 for word in words), len(words)),
+        "distinct_word_share": (len(set(words)), len(words)),
+        "top_word_share": (max(Counter(words).values(), default=0), len(words)),
+        "stutter_share": (sum(first == second for first, second in pairs), len(pairs)),
+        "repeated_pair_share": (len(pairs) - len(set(pairs)), len(pairs)),
+        "words_per_line": (len(words), len(lines)),
+        "repeated_line_share": (len(lines) - len(set(lines)), len(lines)),
+        "letter_share": (n_letters, len(text)),
+        "upper_case_share": (kinds.count("Lu"), n_letters),
+        "digit_share": (kinds.count("Nd"), len(text)),
+        "symbol_share": (sum(kind[0] in "PS" for kind in kinds), len(text)),
+        "stops_per_word": (text.count("."), len(words)),
+    }
+    return [part / whole if whole else 0 for part, whole in map(fractions.get, STATISTICS)]
+
+
+def test_texts_measured_together_equal_each_measured_plainly(spark):
+    chance, letters = random.Random(0), "aaB  \n\n\t.#1é\u0301\u00a0٣😀\0"
+    texts = ["".join(chance.choices(letters, k=chance.randrange(40))) for _ in range(2000)]
+    texts += ["a a", "a a", "", " ", "a", prose(0, 200_000), *(prose(n, 900) for n in range(200))]
+    table = local_table(spark, enumerate(texts), "doc_id long, text string").coalesce(1)
+    found = by_id(table.select("doc_id", text_statistics("text").alias("measured")))
+    assert [list(found[n].measured) for n in range(len(texts))] == [*map(plain_statistics, texts)]
+
+
 def test_a_conjunction_is_learnt_from_noisy_labels_and_compiles(spark):
     chance = np.random.default_rng(0)
     statistics = dict(zip("abcd", chance.random((4, 4000))))
