@@ -146,6 +146,7 @@ def total_periods(periods: DataFrame) -> DataFrame:
     last_past = F.max(F.when(~F.col("future"), F.col("end_date"))).over(month)
     return (
         periods.where("scope = 'month'")
+        .coalesce(1)
         .withColumn("total_date", F.coalesce(last_past, F.min("end_date").over(month)))
         .where("end_date = total_date")
         .drop("total_date")

@@ -18,7 +18,7 @@ from callcycle.operators.calendar import DAY_SET
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.operators.org import with_managers
 from callcycle.operators.stores import window_total
-from callcycle.relational import MONEY, money_sum, named, stack, sum_measures
+from callcycle.relational import MONEY, gathered, money_sum, named, stack, sum_measures
 from callcycle.rules import DEFAULT_RULES, Rules
 
 ADDITIVE_KPIS = {
@@ -126,7 +126,7 @@ def clustered(rows: DataFrame, by: str = "rep_id") -> DataFrame:
     holds a row per group and period instead of one per store and period. Unlike a repartition, a
     rebalance still divides a very large group between tasks.
     """
-    return rows.hint("rebalance", by, "month")
+    return gathered(rows, by, "month")
 
 
 def org_rollup(

@@ -20,7 +20,7 @@ from callcycle.quality import integrity
 from callcycle.quality.findings import enforce
 from callcycle.relational import MONEY, local_table, named, of_months, stack, sum_measures
 from callcycle.session import concurrently
-from callcycle.storage.scratch import keep
+from callcycle.storage.scratch import keep, keep_compact
 from callcycle.storage.versions import Version, Versions
 
 MONTHLY_TABLES = "fact_plan fact_visit fact_order dim_calendar store_month rep_daily".split()
@@ -155,7 +155,7 @@ class Update:
                 kept.append(of_months(stored, standing))
         visits = store_visits(events, model.rules)
         fresh = facts.fact_visit(visits, model.plan, model.positions, model.rules)
-        return stack([keep(fresh, "fact_visit"), *kept])
+        return stack([keep_compact(fresh, "fact_visit"), *kept])
 
 
 def as_stored(model: Model, version: Version) -> Model:

@@ -120,14 +120,33 @@ def compacted(scan: DataFrame) -> DataFrame:
     return scan.coalesce(1) if size < _BYTES_WORTH_A_TASK else scan
 
 
+def gathered(rows: DataFrame, *by: str) -> DataFrame:
+    """The rows with each group in one task, unless it is so large that Spark divides it.
+
+    Rows that are made from a few bytes in all share a single task instead, which needs no shuffle.
+    """
+    is_tiny = _reads_less_than(rows, _BYTES_WORTH_A_TASK)
+    return rows.coalesce(1) if is_tiny else rows.hint("rebalance", *by)
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a freshly aggregated lookup for a join whose other side may have a hot key.
 
     Adaptive execution can only split a skewed join that reads both sides straight from a shuffle,
     and an aggregate on the join key would be fused into the join's stage. Rebalancing ends that
-    stage first, which also shows Spark the lookup's real size in case it can be broadcast.
+    stage first, which also shows Spark the lookup's real size in case it can be broadcast. One that
+    is made from a few bytes is left as it is, since Spark broadcasts it from the start.
     """
-    return lookup.hint("rebalance")
+    limit = min(lookup.sparkSession._jconf.autoBroadcastJoinThreshold(), _BYTES_WORTH_A_TASK)
+    return lookup if _reads_less_than(lookup, limit) else lookup.hint("rebalance")
+
+
+def _reads_less_than(rows: DataFrame, n_bytes: int) -> bool:
+    """Whether all of a table's inputs together are known to be smaller than this."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while n_bytes > 0 and scans.hasNext():
+        n_bytes -= scans.next().stats().sizeInBytes()
+    return n_bytes > 0
 
 
 def months_of(rows: DataFrame, where: str = "true") -> list[str]:

@@ -196,7 +196,7 @@ class Landing:
         Parsing costs far more than reading, and a few megabytes of Parquet would otherwise be
         parsed by a single task. Larger tables are not shuffled.
         """
-        rows = select(self.read(table, since))
+        rows = select(compacted(self.read(table, since)))
         location = Location(self.spark, self.path(table))
         cores = self.spark.sparkContext.defaultParallelism
         large = cores * _BYTES_FILLING_A_CORE

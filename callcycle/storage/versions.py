@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from callcycle.relational import compacted, local_table, stack
+from callcycle.relational import compacted, gathered, local_table, stack
 from callcycle.storage.folders import Location
 
 _MARKER = "_COMMITTED.json"
@@ -62,7 +62,7 @@ class Version:
         Spark splits the partitions that turn out large.
         """
         if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
+            rows = gathered(rows, *partition_by)
         writer = rows.write.mode("append").partitionBy(*partition_by)
         writer.parquet(f"{self.path}/{name}", compression="zstd")
         self.schemas[name] = rows.schema.jsonValue()

@@ -267,3 +267,9 @@ def test_billing_disagreements_are_listed_and_only_warn(spark, landing, tmp_path
     differences = text_lines(tmp_path / "out/version=1/lists/sellin_diffs")
     assert "2026-10;3;backlog;True;0,0000;7,0000" in differences
     assert "sellin_without_plan" in caplog.text
+
+
+def test_a_first_run_over_a_small_landing_zone_takes_few_jobs(spark, data_dir, tmp_path):
+    with counting_jobs(spark) as jobs:
+        full_refresh(spark, data_dir / "sf0.001", tmp_path)
+    assert len(jobs) <= 250

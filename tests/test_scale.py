@@ -13,6 +13,7 @@ from callcycle.plans import reports
 from callcycle.plans.model import Model
 from callcycle.quality import exceptions, integrity
 from callcycle.queries import performance
+from callcycle.relational import gathered, splittable
 from callcycle.skew import HotKeys
 from callcycle.sources.landing import Landing
 from callcycle.storage.scratch import keep
@@ -130,8 +131,26 @@ def test_a_hot_rep_is_divided_between_tasks(many):
     assert len({row["task"] for row in tasks if row["rep_id"] == "0"}) > 1
 
 
+def test_rows_are_only_gathered_without_a_shuffle_if_all_their_inputs_are_tiny(spark, many):
+    tiny = keep(spark.range(10))
+    assert "Exchange" not in plan_of(gathered(tiny.union(tiny), "id"))
+    assert rows(gathered(tiny, "id")) == rows(tiny)
+    of_unknown_size = spark.createDataFrame([(1,)], "id long")
+    for table in (tiny.union(many), tiny.join(many, "id", "semi"), tiny.union(of_unknown_size)):
+        assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(gathered(table, "id"))
+
+
+def test_a_tiny_lookup_is_only_rebalanced_where_nothing_is_broadcast(spark):
+    lookup = keep(spark.range(10)).coalesce(1).groupBy("id").count()
+    plan = plan_of(spark.range(10**9).join(splittable(lookup), "id", "left"))
+    assert "BroadcastHashJoin" in plan and "REBALANCE" not in plan
+    with settings(spark, AS_IF_LARGE):
+        assert "REBALANCE" in plan_of(splittable(lookup))
+
+
 def test_the_cube_only_broadcasts_tables_that_the_calendar_bounds(model, many):
-    plan = plan_of(model.rep_cube(model.periods))
+    with patch("callcycle.relational._BYTES_WORTH_A_TASK", 1):
+        plan = plan_of(model.rep_cube(model.periods))
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "Python" not in plan
     keys = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", plan)
     assert {name for key in keys for name in re.findall(r"(\w+)#", key)} == {"month", "days"}
