@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callcycle.functions import paths
 from callcycle.operators.ingest import Source
-from callcycle.relational import Tally, named
+from callcycle.relational import Tally, named, row_hash
 from callcycle.sources.landing import FILE_KEY, Landing
 from callcycle.storage.scratch import keep_compact
 
@@ -25,6 +25,7 @@ class Manifest:
             any other's ``dropped`` or ``ignored``. A file that is gone has only an action.
         actions: The number of files per action.
         touched: The sources in which any file differs.
+        digest: Stands for all files that are there now, whatever was there before.
     """
 
     def __init__(self, landing: Landing, sources: Sequence[Source], earlier: DataFrame | None):
@@ -41,6 +42,7 @@ class Manifest:
         tally = Tally(
             both.select(*now.columns, *named(differs=f"NOT ({same})", action=action)),
             touched="collect_set(if(differs, source_table, NULL))",
+            digest=F.sum(F.when(F.isnotnull("verdict"), row_hash([*FILE_KEY, "fingerprint"]))),
             **{name: f"count_if(action = '{name}')" for name in ACTIONS},
             **{
                 table: f"min(if(action = 'read' AND source_table = '{table}', stored_in, NULL))"
@@ -51,6 +53,7 @@ class Manifest:
         self._counts = tally.values()
         self.actions = {name: self._counts[name] for name in ACTIONS if self._counts[name]}
         self.touched = [source for source in sources if source.table in self._counts["touched"]]
+        self.digest = str(self._counts["digest"] or 0)
 
     def differing(self, source: Source) -> DataFrame:
         """The files of a source that are new, changed or gone."""

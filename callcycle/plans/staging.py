@@ -155,7 +155,7 @@ def stage_sources(
     update = _Update(landing, rules, sources, base, manifest, revisions)
     if strict:
         update.enforce()
-    with versions.new(built_with=settings) as version:
+    with versions.new(built_with=settings, built_from=manifest.digest) as version:
         update.write(version)
     return Staged(version, manifest.actions, changed)
 

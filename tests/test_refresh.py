@@ -117,6 +117,13 @@ def test_two_months_are_published_with_stamps_and_only_changes_are_redone(spark,
     assert forced.summary.notes["publication"]["views"] == {"replaced": 1, "unchanged": 4}
     assert rows(forced.summary.metrics()) == rows(second.summary.metrics())
 
+    # The registry has no months, and the listing doesn't show this edit.
+    tables["store_registry"] = [row | {"store_name": "NEW"} for row in tables["store_registry"]]
+    renamed = full_refresh(spark, landing(**tables), output, publication=rehearsal)
+    assert "NEW" in rows(spark.table("curated.dim_store"), "store_name")
+    assert any('"NEW"' in document.upper() for document in text_lines(folder))
+    assert not any(part.startswith("fact_") for part in written_parts(renamed.results))
+
 
 def everything_of(results):
     tables = {name: results.read(name).drop("run_id") for name in results.schemas}
