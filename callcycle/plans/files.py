@@ -29,9 +29,8 @@ CSV_KINDS = ("checkins", "orders")
 WORKBOOK_KINDS = ("plan", "positions", "targets")
 # A row id is its file's number, followed by this many bits for its line.
 _LINE_BITS = 32
-# The code that decides what a file's bytes land as.
-_READER = """functions/cells.py plans/files.py sources/csv_records.py sources/scan.py
-             sources/workbooks.py""".split()
+# With its imports, the code that decides what a file's bytes land as.
+READER = "plans/files.py"
 _BAD_CELLS = "file_path string, row_no long, field string, cell string"
 
 
@@ -93,7 +92,7 @@ def land_files(
     base = earlier if earlier and earlier.links and not force else None
     settings = {
         "layouts": {kind: asdict(layout) for kind, layout in layouts.items()},
-        "reader": code_version(*_READER),
+        "reader": code_version(READER),
     }
     sorted_out = inbox.sorted_out(files, layouts)
     in_place = sorted_out.where("left_out IS NULL")

@@ -37,9 +37,8 @@ from callcycle.sources.landing import FILE_KEY, Landing
 from callcycle.storage.scratch import keep, keep_compact
 from callcycle.storage.versions import Version, Versions
 
-# The code that decides what a landed row is staged as.
-PARSER = """functions operators/ingest.py operators/parsing.py plans/staging.py
-            quality/extracts.py""".split()
+# With its imports, the code that decides what a landed row is staged as.
+PARSER = "plans/staging.py"
 # The folder of footers, undated rows, and sources that have no months.
 _NO_MONTH = "none"
 _REASONS = (*parsing.FAULTS, ingest.REPEATED_KEY)
@@ -131,7 +130,7 @@ def stage_sources(
     spark, sources, versions = landing.spark, list(sources), Versions(landing.spark, folder)
     settings = landing.settings() | {
         "rules": json.loads(rules.to_json()),
-        "parser": code_version(*PARSER),
+        "parser": code_version(PARSER),
         "sources": [source.table for source in sources],
     }
     earlier = versions.latest()

@@ -6,24 +6,39 @@ import ast
 import hashlib
 import json
 import logging
+import re
 from collections.abc import Mapping
 from functools import cache
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 log = logging.getLogger(__name__)
 
+_IMPORT = re.compile(r"^ *((?:from \S+ )?import .+)$", re.MULTILINE)
+
 
 def digest_of(*values: object) -> str:
     """A digest of anything that JSON can hold; dates and decimals count by their text."""
     return hashlib.sha256(json.dumps(values, default=str, sort_keys=True).encode()).hexdigest()
 
 
-def code_version(*parts: str) -> str:
-    """A digest of the logic in some of this library's packages or files, such as ``operators``.
+@cache
+def code_version(module: str) -> str:
+    """A digest of the logic in a file of this library and in all the files that it builds on.
 
-    Nobody has to remember to raise it. Comments, docstrings and formatting don't count.
+    Nobody has to remember to raise it, or to list those files. Comments, docstrings and formatting
+    don't count.
     """
-    return digest_of(*map(_logic_digest, parts))
+    return digest_of({file: _logic(file) for file in modules_behind(module)})
+
+
+def modules_behind(module: str) -> set[str]:
+    """A file such as ``plans/staging.py``, and the library's files that it imports at any depth."""
+    found, newest = set(), {module}
+    while newest:
+        found |= newest
+        newest = set().union(*map(_imported_by, newest)) - found
+    return found
 
 
 def changed_settings(before: Mapping[str, object], now: Mapping[str, object]) -> list[str]:
@@ -44,10 +59,21 @@ def logic_of(source: str) -> str:
     return ast.unparse(tree)
 
 
+def _file(module: str) -> Traversable:
+    return resources.files(__package__).joinpath(module)
+
+
 @cache
-def _logic_digest(part: str) -> str:
-    entry = resources.files(__package__).joinpath(part)
-    if not entry.is_dir():
-        return digest_of(logic_of(entry.read_text("utf-8")))
-    modules = sorted(child.name for child in entry.iterdir() if child.name.endswith(".py"))
-    return code_version(*(f"{part}/{module}" for module in modules))
+def _logic(module: str) -> str:
+    return logic_of(_file(module).read_text("utf-8"))
+
+
+def _imported_by(module: str) -> set[str]:
+    """The library's files that a module imports. In its logic, an import is always one line."""
+    names = []
+    for node in ast.parse("\n".join(_IMPORT.findall(_logic(module)))).body:
+        parent = [node.module] if isinstance(node, ast.ImportFrom) else []
+        names += [*parent, *(".".join([*parent, alias.name]) for alias in node.names)]
+    own = (name.partition(".")[2] for name in names if name.startswith(f"{__package__}."))
+    files = (f"{name.replace('.', '/')}.py" for name in own)
+    return {file for file in files if _file(file).is_file()}

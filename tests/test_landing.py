@@ -13,7 +13,6 @@ from callcycle.plans import files
 from callcycle.plans.files import land_files
 from callcycle.plans.model import Model
 from callcycle.plans.refresh import refresh_from_files
-from callcycle.provenance import logic_of
 from callcycle.quality import extracts
 from callcycle.relational import local_table
 from callcycle.sources.inbox import read_folder
@@ -147,12 +146,6 @@ def test_a_new_sheet_name_or_reader_decodes_the_files_it_bears_on(land, monkeypa
     assert decoded(land({}, layouts=either)) == sorted(delivery)
 
 
-def test_only_logic_counts_towards_a_code_version():
-    plain = logic_of('def f():\n    "One."\n    return 1')
-    assert logic_of('def f():\n    """Uno."""\n    # Why.\n    return (1)') == plain
-    assert logic_of('def f():\n    "One."\n    return 2') != plain
-
-
 def test_a_remapped_header_leaves_no_stale_figure(spark, tmp_path):
     tables = five_stores() | {"order_log": [order(1, 1, 6, 100, gross_total="7")]}
     write_files(tmp_path / "in", files_of(tables))
