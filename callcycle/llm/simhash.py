@@ -217,7 +217,9 @@ def _blocks_sharing_a_variant(zeros: DataFrame, ones: DataFrame, width: int) ->
             )
         )
 
-    matches = variants(zeros, 0, "block").join(variants(ones, 1, "partner"), "signature")
+    # Spark sizes the variants by the blocks that they multiply from, and would broadcast millions.
+    partners = variants(ones, 1, "partner").hint("merge")
+    matches = variants(zeros, 0, "block").join(partners, "signature")
     values_differ = F.shiftright("signature", 40) % 64 < width
     return matches.where(values_differ | (F.col("block") < F.col("partner"))).drop("signature")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from callcycle.llm import groups, queries, simhash
 from callcycle.relational import local_table
+from callcycle.storage.scratch import keep
 from tests.llm.support import DOCUMENTS, by_id, components, prose, sample_rows, words_of
 from tests.support import rows
 
@@ -140,3 +141,15 @@ def test_the_sample_matches_all_pairs(spark, data_dir):
     assert len(set(roots.values())) < len(roots)
     expected = [(doc_id, f"{prints[doc_id]:016x}", roots[doc_id]) for doc_id in sorted(prints)]
     assert rows(queries.simhash_groups(spark, str(data_dir / "sf0.01"))) == expected
+
+
+@pytest.fixture(scope="module")
+def index_joins(spark):
+    """How the index of a small table is joined, and on which column."""
+    distinct = keep(spark.range(2000).selectExpr("xxhash64(id) AS fingerprint"))
+    plan = simhash.candidate_tiles(distinct, 3)._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"(\w+Join) \[(\w+)#", plan)
+
+
+def test_the_variants_of_a_small_index_are_not_broadcast(index_joins):
+    assert [how for how, key in index_joins if key == "signature"] == ["SortMergeJoin"]
