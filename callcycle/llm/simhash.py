@@ -129,13 +129,15 @@ def candidate_tiles(distinct: DataFrame, max_distance: int) -> DataFrame:
         blocks = _segment_blocks(distinct, n_segments, width, cut)
         sizes = blocks.where("divided").groupBy(_BUCKET).agg(*named(size="sum(size(members))"))
         crowds = sizes.where(F.col("size") > CROWD_SIZE)
+        # There are about two blocks per fingerprint, each far larger in memory than on disk.
+        paired = blocks.hint("merge")
         if cut == N_CUTS - 1 or crowds.count() == 0:
-            found.append(tiles(blocks, _blocks_sharing_a_variant(blocks, blocks, width), blocks))
+            found.append(tiles(blocks, _blocks_sharing_a_variant(blocks, blocks, width), paired))
             break
         crowded, ordinary = (blocks.join(crowds, _BUCKET, how) for how in ("semi", "anti"))
         sides = [(ordinary, blocks), (crowded, ordinary)]
         pairs = stack(_blocks_sharing_a_variant(zeros, ones, width) for zeros, ones in sides)
-        found.append(tiles(ordinary, pairs, blocks))
+        found.append(tiles(ordinary, pairs, paired))
         members = crowded.select(F.explode("members").alias("fingerprint"))
         distinct = keep(members.distinct(), "crowded_fingerprints")
     return stack(part.select("members", "others") for part in found)

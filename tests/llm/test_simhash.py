@@ -153,3 +153,7 @@ def index_joins(spark):
 
 def test_the_variants_of_a_small_index_are_not_broadcast(index_joins):
     assert [how for how, key in index_joins if key == "signature"] == ["SortMergeJoin"]
+
+
+def test_the_blocks_of_a_small_index_are_not_broadcast(index_joins):
+    assert [how for how, key in index_joins if key != "signature"] == ["SortMergeJoin"] * 2
