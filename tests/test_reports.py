@@ -1,5 +1,6 @@
 """Manager reports: what they hold, and that the audits catch what they mustn't."""
 
+import gzip
 import json
 from dataclasses import replace
 from datetime import date
@@ -185,3 +186,14 @@ def test_documents_carry_the_whole_report(spark, scenario, model, built, tmp_pat
     for row in cube:
         position_in_list = periods.index((row.scope, str(row.start_date), str(row.end_date)))
         assert all(values[position_in_list] == row[name] for name, values in rep["kpis"].items())
+
+
+def test_compressed_documents_are_the_same_lines_in_the_same_order(
+    spark, scenario, model, tmp_path
+):
+    listings = Landing(spark, scenario).read("file_listing")
+    exported = reports.export_documents(model, listings, tmp_path, gzip=True)
+    expected = exported.where("view_code = '2110'").orderBy("month", "section", "page", "rep_id")
+    parts = sorted(tmp_path.glob("version=1/documents/view_level=N3/view_code=2110/part-*"))
+    lines = b"".join(gzip.decompress(part.read_bytes()) for part in parts).decode().splitlines()
+    assert len(lines) == 4 and lines == [row.document for row in expected.collect()]
