@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from callcycle.operators import facts, ingest, kpis, timelines
 from callcycle.plans import reports
 from callcycle.plans.model import Model
-from callcycle.quality import exceptions, integrity
+from callcycle.quality import exceptions, integrity, organisation
 from callcycle.queries import performance
 from callcycle.relational import gathered, splittable
 from callcycle.skew import HotKeys
@@ -190,3 +190,10 @@ def test_parsers_are_small_enough_for_the_jvm_to_compile(spark, scenario, source
 def test_a_deciding_cell_is_parsed_once(spark, scenario):
     plan = plan_of(ingest.CHECKINS.load(Landing(spark, scenario)))
     assert plan.count("regexp_replace(event_time") == 1
+
+
+def test_the_overlap_is_counted_without_a_group_per_store_and_month(many):
+    feed = keep(many.selectExpr("string(id % 10) AS store_id", "string(id % 7) AS month"))
+    overlap = organisation.key_overlap(feed.where("store_id < 4 AND month < 5"), feed, feed)
+    assert not re.search(r"keys=\[store_id#\d+, month#\d+\]", plan_of(overlap))
+    assert rows(overlap, "n_stores stores_on_plan months_without_plan") == [(10, 4, "5,6")] * 2
