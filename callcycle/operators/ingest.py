@@ -15,6 +15,7 @@ from callcycle.functions import cells, paths
 from callcycle.operators import parsing
 from callcycle.relational import Tally, first_per_key, named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
+from callcycle.sieve import sparse_join
 from callcycle.sources.landing import EXTRACT_CELLS, Landing
 from callcycle.sources.snapshots import snapshot_rows
 from callcycle.storage.scratch import keep
@@ -171,9 +172,9 @@ SOURCES = (*FEEDS, POSITIONS, ORG_BASE, REGISTRY, TARGETS, *BILLING_EXPORTS)
 def with_standing(parsed: Mapping[Source, DataFrame]) -> dict[Source, DataFrame]:
     """Each source's rows, all of them, with their ``STANDING``.
 
-    All sources are judged in one pass. Contested keys are normally few, and storing them lets Spark
-    see that and broadcast them, instead of shuffling every row to meet them. No task gets all the
-    rows of a key, however often it is repeated.
+    All sources are judged in one pass. Contested keys are normally a small share, so only the rows
+    that may have one are shuffled to meet them. No task gets all the rows of a key, however often
+    it is repeated.
     """
     claims = {source: rows.withColumns(source.claim()) for source, rows in parsed.items()}
     every_claim = stack(
@@ -192,9 +193,13 @@ def with_standing(parsed: Mapping[Source, DataFrame]) -> dict[Source, DataFrame]
     )
 
     def judged(source: Source) -> DataFrame:
-        # Spark drops a join with a table that it can tell is empty.
-        own = contested.where(f"{source.table in tables} AND source_table = '{source.table}'")
-        return claims[source].join(own, "key", "left").select(*parsed[source].columns, *standing)
+        if source.table in tables:
+            own = contested.where(f"source_table = '{source.table}'")
+            rows = sparse_join(claims[source], own, ["key"], "left")
+        else:
+            # Spark drops a join with a table that it can tell is empty.
+            rows = claims[source].join(contested.where("false"), "key", "left")
+        return rows.select(*parsed[source].columns, *standing)
 
     return {source: judged(source) for source in parsed}
 
@@ -218,12 +223,11 @@ def with_raw_cells(refused: DataFrame, read: Callable[[str], DataFrame]) -> Data
     """Rejected rows with their ``raw_cells``. Only landing tables that have any are ``read``."""
     tally = Tally(refused, tables="collect_set(source_table)")
     refused, tables = keep(tally.rows, "rejected"), tally.values()["tables"]
-    with_cells = (
-        refused.where(F.col("source_table") == source.table)
-        .join(read(source.table).drop("source_file"), "row_id")
-        .select(*refused.columns, source.raw_cells().alias("raw_cells"))
-        for source in SOURCES
-        if source.table in tables
-    )
+
+    def with_cells(source: Source) -> DataFrame:
+        own = refused.where(F.col("source_table") == source.table)
+        landed = sparse_join(read(source.table).drop("source_file"), own, ["row_id"], "inner")
+        return landed.select(*refused.columns, source.raw_cells().alias("raw_cells"))
+
     no_rows = refused.limit(0).withColumn("raw_cells", F.lit(None).cast("map<string,string>"))
-    return stack([no_rows, *with_cells])
+    return stack([no_rows, *(with_cells(source) for source in SOURCES if source.table in tables)])

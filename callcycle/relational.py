@@ -125,8 +125,7 @@ def gathered(rows: DataFrame, *by: str) -> DataFrame:
 
     Rows that are made from a few bytes in all share a single task instead, which needs no shuffle.
     """
-    is_tiny = _reads_less_than(rows, _BYTES_WORTH_A_TASK)
-    return rows.coalesce(1) if is_tiny else rows.hint("rebalance", *by)
+    return rows.coalesce(1) if is_tiny(rows) else rows.hint("rebalance", *by)
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -141,6 +140,16 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup if _reads_less_than(lookup, limit) else lookup.hint("rebalance")
 
 
+def is_broadcast(lookup: DataFrame) -> bool:
+    """Whether a stored table is so small that Spark joins it without shuffling the other side."""
+    return _reads_less_than(lookup, lookup.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether a table is made from so few bytes that they are worth no more than one task."""
+    return _reads_less_than(rows, _BYTES_WORTH_A_TASK)
+
+
 def _reads_less_than(rows: DataFrame, n_bytes: int) -> bool:
     """Whether all of a table's inputs together are known to be smaller than this."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
