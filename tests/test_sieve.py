@@ -1,10 +1,14 @@
 """Sifting changes no result, and keeps the rows that it can't affect out of the shuffles."""
 
+from unittest.mock import patch
+
 import pytest
 
 from callcycle import sieve
 from callcycle.operators import ingest
-from callcycle.sources.landing import COLUMNS
+from callcycle.plans import staging
+from callcycle.relational import local_table
+from callcycle.sources.landing import COLUMNS, Landing, schema_of
 from callcycle.storage.scratch import keep
 from tests.support import rows, settings
 
@@ -69,3 +73,19 @@ def test_only_rejected_rows_are_shuffled_to_get_their_cells(spark, lines):
     quarantine = ingest.with_raw_cells(refused, lambda _: lines)
     assert rows(quarantine, "row_id raw_cells.store_code") == [(0, "1"), (1, "2"), (2, "3")]
     assert 0 < shuffled_rows(quarantine) < 100
+
+
+def test_successors_are_found_without_shuffling_the_rows_that_stay(spark, lines, tmp_path):
+    lines.write.parquet(str(tmp_path / "checkin_log.parquet"))
+    local_table(spark, [], schema_of("order_log")).write.parquet(f"{tmp_path}/order_log.parquet")
+    feeds, early = (ingest.CHECKINS, ingest.ORDERS), [("checkin_log", "b/checkins/early.csv")]
+    before, after = (
+        staging.stage_sources(Landing(spark, tmp_path, gone), tmp_path / "out", feeds)
+        for gone in (None, local_table(spark, early, "source_table string, source_file string"))
+    )
+    with patch("callcycle.relational._BYTES_WORTH_A_TASK", 1):
+        successors = staging.successions(before, after)
+    found = rows(successors, "row_id action new_row_id")
+    assert found == [(n, "replaced", N_LINES + n) for n in range(10)]
+    assert rows(after.accepted(ingest.CHECKINS), "row_id") == list(range(10, N_LINES + 10))
+    assert 0 < shuffled_rows(successors) < 200
