@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from callcycle.functions import cells, paths
 from callcycle.operators import parsing
-from callcycle.relational import Tally, first_per_key, named, stack
+from callcycle.relational import Tally, first_per_key, is_tiny, named, stack
 from callcycle.rules import DEFAULT_RULES, Rules
-from callcycle.sieve import sparse_join
+from callcycle.sieve import sparse_join, split_repeats
 from callcycle.sources.landing import EXTRACT_CELLS, Landing
 from callcycle.sources.snapshots import snapshot_rows
 from callcycle.storage.scratch import keep
@@ -75,7 +75,11 @@ class Source:
 
     def load(self, landing: Landing, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """The accepted rows, straight from the landing table."""
-        return self.accepted(self.parsed(landing, rules))
+        return self.ingested(landing.read_for_parsing(self.table, self.in_force), rules)
+
+    def ingested(self, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        """The accepted ones among some landed rows."""
+        return self.accepted(self.parse(raw, rules))
 
     def accepted(self, parsed: DataFrame) -> DataFrame:
         """One typed row per key."""
@@ -107,6 +111,14 @@ class Source:
 class _EventSource(Source):
     """Cumulative extracts repeat whole lines by design, so a repeat is dropped, not rejected."""
 
+    def ingested(self, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        """Only lines that may agree on who, when, where and what are digested and shuffled."""
+        if is_tiny(raw):
+            return super().ingested(raw, rules)
+        alike, single = split_repeats(raw, ["login", "event_time", "store_code", "event_kind"])
+        unrivalled = usable(self.parse(single, rules)).drop(*_WORKING_COLUMNS)
+        return unrivalled.unionByName(super().ingested(alike, rules))
+
     def claim(self) -> dict[str, Column]:
         return {"key": F.col("line_digest"), "variant": F.lit(0)}
 

@@ -155,9 +155,10 @@ class Model:
         timed = timed or rules.minimum_minutes is not None
 
         def load(source: ingest.Source) -> DataFrame:
-            parsed = source.parsed(landing, rules)
-            with_repeats = source is ingest.CHECKINS and not timed
-            rows = ingest.usable(parsed) if with_repeats else source.accepted(parsed)
+            if source is ingest.CHECKINS and not timed:
+                rows = ingest.usable(source.parsed(landing, rules))
+            else:
+                rows = source.load(landing, rules)
             if details is None:
                 return rows
             wanted = {*_columns_read(source, rules, timed), *details}

@@ -89,3 +89,15 @@ def test_successors_are_found_without_shuffling_the_rows_that_stay(spark, lines,
     assert found == [(n, "replaced", N_LINES + n) for n in range(10)]
     assert rows(after.accepted(ingest.CHECKINS), "row_id") == list(range(10, N_LINES + 10))
     assert 0 < shuffled_rows(successors) < 200
+
+
+def test_only_lines_that_look_alike_are_shuffled_to_drop_repeats(spark, lines):
+    first = lines.where("row_id = 0")
+    annotated = first.withColumns({"row_id": first.row_id - 1, "other_cells": first.login})
+    raw = keep(lines.union(annotated))
+    with patch("callcycle.relational._BYTES_WORTH_A_TASK", 1):
+        events = ingest.CHECKINS.ingested(raw)
+    found = rows(events)
+    assert len(found) == N_LINES + 1
+    assert found == rows(ingest.CHECKINS.accepted(ingest.CHECKINS.parse(raw)))
+    assert 0 < shuffled_rows(events) < 100
