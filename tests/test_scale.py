@@ -18,7 +18,7 @@ from callcycle.skew import HotKeys
 from callcycle.sources.landing import Landing
 from callcycle.storage.scratch import keep
 from callcycle.storage.tables import StoredTable
-from tests.support import rows, settings
+from tests.support import data_files, rows, settings
 
 # Nothing is small enough to broadcast, and a partition of a few kilobytes counts as large.
 AS_IF_LARGE = {
@@ -197,3 +197,22 @@ def test_the_overlap_is_counted_without_a_group_per_store_and_month(many):
     overlap = organisation.key_overlap(feed.where("store_id < 4 AND month < 5"), feed, feed)
     assert not re.search(r"keys=\[store_id#\d+, month#\d+\]", plan_of(overlap))
     assert rows(overlap, "n_stores stores_on_plan months_without_plan") == [(10, 4, "5,6")] * 2
+
+
+@pytest.fixture
+def small_groups(spark):
+    """24 small groups, in a session whose partitions are so few that Spark would divide them."""
+    limits = {
+        "spark.sql.shuffle.partitions": 2,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+    }
+    table = spark.range(0, 48_000, 1, 8).selectExpr("string(id % 24) folder", "xxhash64(id) value")
+    with settings(spark, AS_IF_LARGE | limits):
+        with patch("callcycle.relational._GROUPS_PER_PARTITION", 1):
+            yield table
+
+
+def test_small_folders_get_one_file_each_however_many_there_are(spark, small_groups, tmp_path):
+    table = StoredTable(spark, tmp_path, partition_by=["folder"], n_folders=24)
+    table.rewrite(small_groups)
+    assert len(data_files(tmp_path)) == 24 and table.read().count() == 48_000
