@@ -16,6 +16,7 @@ from callcycle.queries import performance
 from callcycle.relational import gathered, splittable
 from callcycle.skew import HotKeys
 from callcycle.sources.landing import Landing
+from callcycle.storage.datasets import Datasets
 from callcycle.storage.scratch import keep
 from callcycle.storage.tables import StoredTable
 from tests.support import data_files, rows, settings
@@ -216,3 +217,9 @@ def test_small_folders_get_one_file_each_however_many_there_are(spark, small_gro
     table = StoredTable(spark, tmp_path, partition_by=["folder"], n_folders=24)
     table.rewrite(small_groups)
     assert len(data_files(tmp_path)) == 24 and table.read().count() == 48_000
+
+
+def test_small_datasets_get_one_file_each_however_many_there_are(spark, small_groups, tmp_path):
+    datasets = Datasets(spark, f"{tmp_path}/new", small_groups.select("value").schema, "parquet")
+    datasets.write(small_groups.withColumn("view_level", F.lit("N3")), n_folders=24)
+    assert len(data_files(tmp_path)) == 24 and datasets.rows().count() == 48_000
