@@ -1,10 +1,11 @@
 """Helpers for comparing results and for changing session settings."""
 
+import io
 import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from inspect import signature
 from pathlib import Path
 from unittest.mock import patch
@@ -13,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from callcycle.storage.folders import Location
 
@@ -141,3 +142,39 @@ def stopping_before_commit(path_part: str) -> Iterator[None]:
     with patch.object(Location, "write_text", failing):
         with pytest.raises((Stopped, StreamingQueryException), match="stopped before the commit"):
             yield
+
+
+@contextmanager
+def parquet_writes() -> Iterator[dict[str, DataFrame]]:
+    """Gives the tables that the block writes as Parquet, by their path."""
+    written, write = {}, DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str, **options) -> None:
+        written[path] = writer._df
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield written
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain()
+    return text.getvalue()
+
+
+def shuffled_rows(table: DataFrame) -> int:
+    """Compute a table, and tell how many rows were written to shuffles for it."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        is_shuffle, children = node.nodeName() == "Exchange", node.children()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan())
