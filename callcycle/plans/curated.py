@@ -97,9 +97,8 @@ class Update:
 
     def write(self, version: Version) -> None:
         """Write what changed, stamped with the version's run id, and carry the rest over."""
-        part = self._model
-        if self._earlier:
-            part = part.of_months(self._stale_months()).share("activity")
+        part = self._model.of_months(self._stale_months()) if self._earlier else self._model
+        part.share("activity")
         concurrently(part.spark, (partial(self._write, version, part, table) for table in TABLES))
         version.notes.update(digests=self._digests.of(_ALL_INPUTS), signatures=self._signatures)
 
