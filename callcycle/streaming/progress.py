@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callcycle.functions import dates, flags
+from callcycle.functions import dates, daysets, flags
 from callcycle.operators import ingest
 from callcycle.operators.facts import STORE_MONTH
 from callcycle.relational import in_months_of, named, splittable, stack
@@ -64,11 +64,8 @@ class PlanProgress:
         )
 
     def _apply(self, activity: DataFrame, batch: Batch) -> None:
-        in_time = F.when(F.col("is_order"), flags.is_in_window("day", self._rules))
         stores = in_months_of(self._stores, activity)
-        matched = stores.join(activity.distinct(), STORE_MONTH)
-        found = matched.where(in_time.otherwise(F.expr("day = planned_date"))).drop("day")
-        with runner.cached(found.distinct()) as contacts:
+        with runner.cached(_contacts(stores, activity, self._rules)) as contacts:
             self._contacts.append(contacts, batch)
             known = self._contacts.read_partitions(contacts)
             # The first batch lists every route; later ones only recount those with news.
@@ -79,6 +76,25 @@ class PlanProgress:
             self.progress.replace(_count_routes(rows), batch=batch)
 
 
+def _contacts(stores: DataFrame, activity: DataFrame, rules: Rules) -> DataFrame:
+    """A row for each store that was visited on its day, and one for each that ordered in time.
+
+    The activity is reduced to sets of days by the key of the join, so it is shuffled only once and
+    the busiest store brings a single row.
+    """
+    days = activity.withColumn("days", daysets.only("day")).groupBy(*STORE_MONTH)
+    visited, ordered = (f"bit_or(if({kind}, days, 0))" for kind in ("NOT is_order", "is_order"))
+    window = daysets.starting("planned_date", rules.window_days + 1)
+    in_time = F.when(F.col("is_order"), window.bitwiseAND(F.col("ordered")))
+    on_the_day = daysets.only("planned_date").bitwiseAND(F.col("visited"))
+    return (
+        stores.join(days.agg(*named(visited=visited, ordered=ordered)), STORE_MONTH)
+        .withColumn("is_order", F.explode(F.lit([False, True])))
+        .where(in_time.otherwise(on_the_day) != 0)
+        .drop("visited", "ordered")
+    )
+
+
 def _count_routes(stores_and_contacts: DataFrame) -> DataFrame:
     stores = stores_and_contacts.groupBy("store_id", *ROUTE).agg(
         *named(visited="count_if(NOT is_order) > 0", ordered="count_if(is_order) > 0")

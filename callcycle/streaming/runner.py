@@ -26,6 +26,8 @@ _STATE_SETTINGS = {
     ),
     # A batch then saves its own changes instead of a snapshot of all state.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows, which only progress reports show, costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = threading.Lock()
 
