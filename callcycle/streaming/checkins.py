@@ -17,6 +17,9 @@ from callcycle.session import concurrently
 from callcycle.storage.tables import Batch, StoredTable
 from callcycle.streaming import runner
 
+# The month that lines without a readable time are remembered under.
+_UNDATED = "none"
+
 
 def daily_activity(events: DataFrame) -> DataFrame:
     """Per date, the events of each kind, the distinct logins and stores, and the last event."""
@@ -34,13 +37,15 @@ def daily_activity(events: DataFrame) -> DataFrame:
 class CheckinIngest:
     """Stages check-ins continuously into ``events`` and ``quarantine``, and keeps ``activity``.
 
-    A repeated line is dropped however late it comes, so the stream's state holds a 32-byte digest
-    of every line seen, on the executors' disks. A batch reads back only its own dates' events.
+    A repeated line is dropped however late it comes, so a table holds a 32-byte digest of every
+    line seen. A repeat has its original's time, so a batch meets only the digests of its own
+    months, and a restart loads none. It reads back only its own dates' events.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self._spark, self._folder, self._rules = spark, folder, rules
         self.events = StoredTable(spark, f"{folder}/events", partition_by=["event_date"])
+        self._seen = StoredTable(spark, f"{folder}/seen", partition_by=["month"])
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         self.activity = StoredTable(spark, f"{folder}/activity", key=["event_date"])
 
@@ -49,10 +54,25 @@ class CheckinIngest:
         raw, raw_cells = ingest.CHECKINS.in_force(checkin_log), ingest.CHECKINS.raw_cells()
         parsed = parsing.parse_checkins(raw, self._rules, raw_cells=raw_cells)
         if_faulty = F.when(F.col("outcome").isin(*parsing.FAULTS), F.col("raw_cells"))
-        lines = parsed.withColumn("raw_cells", if_faulty).dropDuplicates(["line_digest"])
+        lines = parsed.withColumn("raw_cells", if_faulty).fillna(_UNDATED, "month")
         return runner.start(lines, self._apply, self._folder, interval)
 
-    def _apply(self, lines: DataFrame, batch: Batch) -> None:
+    def _unseen(self, lines: DataFrame, batch: Batch) -> DataFrame:
+        """One copy of each line that no earlier batch had, even if this batch is a replay."""
+        firsts = first_per_key(lines, ["line_digest"])
+        if not self._seen.version():
+            return firsts
+        earlier = self._seen.read_partitions(lines).where(F.col("batch") < batch.number)
+        return firsts.join(earlier, "line_digest", "left_anti")
+
+    def _apply(self, arrived: DataFrame, batch: Batch) -> None:
+        if batch.number > 0 and not self._seen.version():
+            raise RuntimeError(f"{self._folder} has no table of seen lines; start in a new folder")
+        with runner.cached(self._unseen(arrived, batch)) as lines:
+            self._stage(lines, batch)
+
+    def _stage(self, lines: DataFrame, batch: Batch) -> None:
+        digests = lines.selectExpr("line_digest", "month", f"{batch.number}L AS batch")
         accepted = ingest.usable(lines).drop("outcome", "line_digest", "raw_cells")
         rejected = ingest.faulty(lines).selectExpr(
             "row_id", "source_file", "outcome AS reason", "raw_cells"
@@ -65,7 +85,8 @@ class CheckinIngest:
             self.activity.replace(daily_activity(touched), batch=batch)
 
         quarantine = partial(self.quarantine.append, rejected, batch)
-        concurrently(self._spark, [stage_and_count, quarantine])
+        remember = partial(self._seen.append, digests, batch)
+        concurrently(self._spark, [stage_and_count, quarantine, remember])
 
 
 class VisitStream:
