@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcycle.functions import cells
-from callcycle.relational import named, stack
+from callcycle.relational import is_tiny, named, stack
+from callcycle.session import shuffle_partitions
 from callcycle.sources.csv_records import csv_lines, csv_records
 from callcycle.sources.layouts import INBOX_LAYOUTS, Layout
 from callcycle.sources.workbooks import workbook_records
@@ -148,7 +149,11 @@ def scan_files(files: DataFrame, layouts: Mapping[str, Layout] = INBOX_LAYOUTS)
         headers="coalesce(max(cells) FILTER (WHERE row_no = 1), array())",
         has_cells="count(array_max(cells)) > 0",
     )
-    judged = keep(records.groupBy("file_path", "source_kind").agg(*summary), "scanned_files")
+    per_file = records.groupBy("file_path", "source_kind").agg(*summary)
+    if not is_tiny(records):
+        # Matching headers is much work on few bytes, which Spark would merge into a single task.
+        per_file = per_file.repartition(shuffle_partitions(files.sparkSession), "file_path")
+    judged = keep(per_file, "scanned_files")
     unreadable = judged.where("problem IS NOT NULL").select("file_path")
     return Scan(judged, records.join(unreadable, "file_path", "left_anti"), layouts)
 
